@@ -1,0 +1,84 @@
+"""What a task does with the block of binned vessels that Spark hands it."""
+
+import numpy as np
+import pyarrow as pa
+
+from wakeline.functions.arrays import softmax
+from wakeline.functions.scores import PROBABILITY_FLOOR
+from wakeline.learning.boosting import trees
+from wakeline.learning.boosting.binning import coarse_bins
+from wakeline.learning.boosting.settings import Fit
+from wakeline.learning.boosting.trees import COUNT, Splits, Tree
+from wakeline.learning.draws import uniform
+
+
+class Block:
+    """Binned vessels, with the raw scores that one fit's trees have given them so far."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, fit: Fit, scores: np.ndarray) -> None:
+        self.settings, self.scores = fit.settings, scores
+        self.ships, self.labels = rows["ship"].to_numpy(), rows["label"].to_numpy()
+        self.held_out = rows["fold"].to_numpy() == fit.fold
+        stored = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8)
+        self.bins = coarse_bins(fit.settings.bins)[stored].reshape(len(rows), -1)
+
+    def sample(self, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and the sums of the vessels that ``tree`` learns from."""
+        used = ~self.held_out
+        if self.settings.row_sample < 1:
+            used &= uniform(self.ships, self.settings.seed, tree.number) < self.settings.row_sample
+        sums = trees.vessel_sums(self.scores[used], self.labels[used], self.settings)
+        return self.bins[used], sums
+
+    def add(self, tree: Tree) -> None:
+        """Add a finished tree's scores."""
+        self.scores = self.scores + tree.scores()[tree.locate(self.bins)]
+
+    def tallies(self) -> np.ndarray:
+        """The held-out vessels' total log loss, followed by their confusion counts."""
+        scores, labels = self.scores[self.held_out], self.labels[self.held_out]
+        n_classes = scores.shape[1]
+        truth = softmax(scores)[np.arange(len(labels)), labels]
+        loss = trees.on_grid(-np.log(np.maximum(truth, PROBABILITY_FLOOR))).sum()
+        confusion = np.bincount(labels * n_classes + scores.argmax(axis=1), minlength=n_classes**2)
+        return np.append(loss, confusion)
+
+
+class SingleBlock:
+    """Training vessels that are one block, whose histograms need no merging across tasks.
+
+    Of two sibling nodes only the smaller is counted; the other is what remains of their parent.
+    """
+
+    def __init__(self, block: Block) -> None:
+        self.block = block
+
+    def grow(self, tree: Tree) -> None:
+        """Grow ``tree`` until it is finished."""
+        bins, sums = self.block.sample(tree)
+        usable, n_bins = bins.take(tree.columns, axis=1), tree.settings.bins + 1
+        nodes = np.zeros(len(bins), int)
+        level = trees.accumulate(trees.histograms(usable, sums, nodes, 1, n_bins))
+        while True:
+            above = tree.open
+            tree.grow(trees.best_splits(level, tree.settings))
+            if len(tree.open) == 0:
+                return
+            nodes = trees.descend(bins, nodes, tree.feature, tree.cut, tree.left)
+            firsts, pair = np.unique((tree.open - 1) | 1, return_inverse=True)
+            smaller = firsts + (tree.sums[firsts + 1, COUNT] < tree.sums[firsts, COUNT])
+            slots = tree.slots(smaller)[nodes]
+            counted = trees.accumulate(trees.histograms(usable, sums, slots, len(smaller), n_bins))
+            parents = tree.slots(tree.left[above])[firsts]
+            below = np.empty((len(level), len(pair), *level.shape[2:]))
+            for slot, (node, at) in enumerate(zip(tree.open, pair)):
+                if node == smaller[at]:
+                    below[:, slot] = counted[:, at]
+                else:
+                    np.subtract(level[:, parents[at]], counted[:, at], out=below[:, slot])
+            level = below
+
+    def add(self, tree: Tree) -> np.ndarray:
+        """Add a finished tree, and return the held-out tallies."""
+        self.block.add(tree)
+        return self.block.tallies()

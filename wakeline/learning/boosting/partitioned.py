@@ -1,0 +1,116 @@
+"""Boosting on training vessels that are spread over the cluster.
+
+Each level of a tree is one Spark job. Tasks add up their own vessels' gradients per node, feature
+and bin, a shuffle merges those histograms, and one task per node finds its best split. Only the
+splits leave the cluster.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wakeline.functions.arrays import from_matrix, to_matrix
+from wakeline.learning.boosting import trees
+from wakeline.learning.boosting.blocks import Block
+from wakeline.learning.boosting.settings import Fit
+from wakeline.learning.boosting.trees import COUNT, Splits, Tree
+from wakeline.workspace import ScratchTable
+
+# Scores are stored after this many trees; in between, tasks apply the newer trees as they read.
+STORE_EVERY = 16
+
+_SPLIT_SCHEMA = "slot LONG, gain DOUBLE, column LONG, cut LONG, left ARRAY<DOUBLE>, all ARRAY<DOUBLE>"
+
+Blocks = Iterator[tuple[pa.RecordBatch, Block]]
+
+
+class PartitionedVessels:
+    """A materialized table of binned vessels, with the scores that one fit has given them."""
+
+    def __init__(self, binned: DataFrame, fit: Fit, n_classes: int) -> None:
+        self._fit, self._n_classes = fit, n_classes
+        self._table = binned.withColumn("scores", F.array_repeat(F.lit(0.0), n_classes))
+        self._stored: ScratchTable | None = None
+        self._newer_trees: list[Tree] = []
+
+    def grow(self, tree: Tree) -> None:
+        """Grow ``tree`` until it is finished."""
+        while len(tree.open):
+            tree.grow(self._best_splits(tree))
+
+    def add(self, tree: Tree) -> np.ndarray:
+        """Add a finished tree, and return the held-out tallies."""
+        self._newer_trees.append(tree)
+        if len(self._newer_trees) == STORE_EVERY:
+            self._store_scores()
+
+        def tally(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+            for _, block in blocks:
+                tallies = block.tallies()
+                yield pa.record_batch({"place": np.arange(len(tallies)), "tally": tallies})
+
+        totals = self._map(tally, "place LONG, tally DOUBLE").groupBy("place").sum("tally")
+        return totals.toArrow().sort_by("place")["sum(tally)"].to_numpy()
+
+    def close(self) -> None:
+        """Release the stored scores."""
+        if self._stored is not None:
+            self._stored.release()
+
+    def _map(
+        self, work: Callable[[Blocks], Iterator[pa.RecordBatch]], schema: StructType | str
+    ) -> DataFrame:
+        """Run ``work`` on every partition's blocks, with their scores brought up to date."""
+        fit, newer_trees = self._fit, list(self._newer_trees)
+
+        def load(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, Block]:
+            block = Block(batch, fit, to_matrix(batch["scores"]))
+            for tree in newer_trees:
+                block.add(tree)
+            return batch, block
+
+        return self._table.mapInArrow(lambda batches: work(map(load, batches)), schema)
+
+    def _best_splits(self, tree: Tree) -> Splits:
+        settings, cell = tree.settings, ["slot", "bin", "column"]
+        names = [f"sum{number}" for number in range(self._n_classes + 1)]
+        shape = (len(names), len(tree.open), settings.bins + 1, len(tree.columns))
+
+        def count(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for _, block in blocks:
+                bins, sums = block.sample(tree)
+                slots = tree.slots(tree.open)[tree.locate(bins)]
+                total += trees.histograms(bins.take(tree.columns, axis=1), sums, slots, *shape[1:3])
+            filled = total[COUNT] > 0
+            # Every node needs an answer, even a root whose sample is empty.
+            filled[:, 0, 0] = True
+            yield pa.record_batch([*np.nonzero(filled), *total[:, filled]], names=[*cell, *names])
+
+        def choose(cells: pa.Table) -> pa.Table:
+            histogram = np.zeros((len(names), 1, *shape[2:]))
+            places = cells["bin"].to_numpy(), cells["column"].to_numpy()
+            histogram[:, 0, *places] = [cells[name].to_numpy() for name in names]
+            best = trees.best_splits(trees.accumulate(histogram), settings)
+            columns = [cells["slot"][:1], *best[:3], *map(from_matrix, best[3:])]
+            return pa.table(columns, ["slot", "gain", "column", "cut", "left", "all"])
+
+        schema = ", ".join([*(f"{c} LONG" for c in cell), *(f"{name} DOUBLE" for name in names)])
+        merged = self._map(count, schema).groupBy(*cell).agg(*(F.sum(n).alias(n) for n in names))
+        best = merged.groupBy("slot").applyInArrow(choose, _SPLIT_SCHEMA).toArrow().sort_by("slot")
+        plain = [best[name].to_numpy() for name in ("gain", "column", "cut")]
+        return Splits(*plain, to_matrix(best["left"]), to_matrix(best["all"]))
+
+    def _store_scores(self) -> None:
+        def rescore(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+            for batch, block in blocks:
+                yield batch.drop_columns("scores").append_column("scores", from_matrix(block.scores))
+
+        schema = "ship LONG, label INT, fold INT, bins BINARY, scores ARRAY<DOUBLE>"
+        stored = ScratchTable(self._map(rescore, schema), "boosting")
+        self.close()
+        self._stored, self._table, self._newer_trees = stored, stored.rows, []

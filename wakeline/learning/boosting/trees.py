@@ -1,0 +1,193 @@
+"""The arithmetic of one boosting round: gradient sums, the best split of a node, and the tree.
+
+A vessel contributes a row of *sums*: its loss gradient for every class but the last (they add up
+to zero), the loss curvature, and a count of 1. All are multiples of ``RESOLUTION``, so they add
+up exactly and a model does not depend on how Spark partitions or orders the vessels.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from wakeline.functions.arrays import softmax
+from wakeline.learning.boosting.settings import MAX_BINS, Boosting
+
+RESOLUTION = 2.0**-20
+CURVATURE, COUNT = -2, -1
+
+# Newton steps are cut off here, since a leaf of confidently wrong vessels has no curvature.
+MAX_STEP = 4.0
+
+# Work is done on arrays of about this many cells, which stay in the processor's cache.
+_CHUNK_CELLS = 32_768
+
+
+class Splits(NamedTuple):
+    """The best split of each of some nodes; ``gain`` is 0 where there is none."""
+
+    gain: np.ndarray
+    column: np.ndarray
+    cut: np.ndarray
+    left_sums: np.ndarray
+    sums: np.ndarray
+
+
+def on_grid(values: np.ndarray) -> np.ndarray:
+    """Round to multiples of ``RESOLUTION``."""
+    return np.rint(values / RESOLUTION) * RESOLUTION
+
+
+def vessel_sums(scores: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
+    """Each vessel's sums. The curvature is the Hessian's trace, which bounds it for all classes."""
+    gradient = softmax(scores)
+    curvature = np.maximum(1 - (gradient**2).sum(axis=1), RESOLUTION)
+    gradient[np.arange(len(labels)), labels] -= 1
+    sums = np.column_stack([gradient[:, :-1], curvature, np.ones(len(labels))])
+    if settings.class_weights is not None:
+        sums[:, :COUNT] *= np.take(settings.class_weights, labels)[:, None]
+    return on_grid(sums)
+
+
+def histograms(
+    bins: np.ndarray, sums: np.ndarray, slots: np.ndarray, n_slots: int, n_bins: int
+) -> np.ndarray:
+    """Add up the sums of the vessels whose slot is not negative, by (sum, slot, bin, column)."""
+    width, n_sums = bins.shape[1], sums.shape[1]
+    rows = np.flatnonzero(slots >= 0)
+    # Two sums ride in one complex number, which halves the scattered additions.
+    paired = np.zeros((len(rows), n_sums + n_sums % 2))
+    paired[:, :n_sums] = sums[rows]
+    paired = paired.view(complex)
+    totals = np.zeros((paired.shape[1], n_slots * n_bins * width), complex)
+    origins = np.arange(n_slots)[:, None] * (n_bins * width) + np.arange(width)
+    step = max(1, 2 * _CHUNK_CELLS // width)
+    for start in range(0, len(rows), step):
+        chunk = rows[start : start + step]
+        cells = origins[slots[chunk]]
+        cells += bins[chunk] * np.int32(width)
+        for total, values in zip(totals, paired[start : start + step].T):
+            np.add.at(total, cells.ravel(), np.repeat(values, width))
+    unpaired = np.stack([totals.real, totals.imag], axis=1)
+    return unpaired.reshape(-1, n_slots, n_bins, width)[:n_sums]
+
+
+def accumulate(histogram: np.ndarray) -> np.ndarray:
+    """Turn sums per bin, in place, into sums of all bins up to it."""
+    for current in range(1, histogram.shape[2]):
+        histogram[:, :, current] += histogram[:, :, current - 1]
+    return histogram
+
+
+def best_splits(cumulative: np.ndarray, settings: Boosting) -> Splits:
+    """Per slot of accumulated histograms, the cut that lowers the loss most."""
+    _, n_slots, n_bins, width = cumulative.shape
+    sums = cumulative[:, :, -1, 0]
+    left = cumulative.reshape(-1, n_slots, n_bins * width)
+    best, allowed = np.empty(n_slots, int), np.empty(n_slots, bool)
+    step = max(1, _CHUNK_CELLS // (n_bins * width))
+    for start in range(0, n_slots, step):
+        chunk = slice(start, start + step)
+        sides = np.empty((len(left), 2, *left[0, chunk].shape), np.float32)
+        sides[:, 0] = left[:, chunk]
+        np.subtract(sums[:, chunk, None], left[:, chunk], out=sides[:, 1])
+        large = sides[COUNT] >= settings.min_leaf_rows
+        large &= sides[CURVATURE] >= settings.min_leaf_weight
+        merit = _merit(sides, settings)
+        merit = (merit[0] + merit[1]) * (large[0] & large[1])
+        best[chunk], allowed[chunk] = merit.argmax(axis=1), merit.max(axis=1) > 0
+    chosen = left[:, np.arange(n_slots), best]
+    merit = _merit(np.stack([chosen, sums - chosen, sums], axis=1), settings)
+    gain = allowed * (merit[0] + merit[1] - merit[2]) / 2
+    return Splits(gain, best % width, best // width, chosen.T, sums.T)
+
+
+def _pulls(sums: np.ndarray, settings: Boosting) -> list[np.ndarray]:
+    """Each class's gradient, shrunk by the L1 penalty."""
+    gradients = [*sums[:CURVATURE], -sums[:CURVATURE].sum(axis=0)]
+    if settings.l1 == 0:
+        return gradients
+    return [gradient - gradient.clip(-settings.l1, settings.l1) for gradient in gradients]
+
+
+def _merit(sums: np.ndarray, settings: Boosting) -> np.ndarray:
+    """Twice the loss that a leaf with these sums saves."""
+    first, *others = _pulls(sums, settings)
+    merit = np.square(first)
+    for pull in others:
+        merit += np.square(pull)
+    merit /= sums[CURVATURE] + (settings.l2 + RESOLUTION)
+    return merit
+
+
+def descend(
+    values: np.ndarray, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray
+) -> np.ndarray:
+    """Move each vessel one level down from ``nodes``, whose last axis runs over the vessels.
+
+    Values above the cut go right, and missing ones left. A leaf is its own left child.
+    """
+    cells = np.arange(len(values)) * values.shape[1] + feature[nodes]
+    return left[nodes] + (values.take(cells) > cut[nodes])
+
+
+class Tree:
+    """A tree on binned features that grows a level at a time.
+
+    ``open`` lists the nodes of the lowest level that may still be split; the tree is finished
+    once it is empty. ``columns`` are the features that the tree may use.
+    """
+
+    def __init__(self, number: int, n_features: int, settings: Boosting) -> None:
+        self.number, self.settings, self.depth = number, settings, 0
+        shuffled = np.random.default_rng([settings.seed, number]).permutation(n_features)
+        self.columns = np.sort(shuffled[: max(1, round(settings.feature_sample * n_features))])
+        self.feature, self.left = np.zeros(1, int), np.zeros(1, int)
+        self.cut, self.gain = np.full(1, MAX_BINS), np.zeros(1)
+        self.sums = np.empty((0, 0))
+        self.open = np.zeros(1, int)
+
+    def grow(self, splits: Splits) -> None:
+        """Make the worthwhile ones of the ``open`` nodes' best splits."""
+        settings, n_nodes = self.settings, len(self.left)
+        if n_nodes == 1:
+            self.sums = splits.sums
+        spare_leaves = (settings.leaves or 2**settings.depth) - (n_nodes + 1) // 2
+        made = np.argsort(-splits.gain, kind="stable")[:spare_leaves]
+        made = np.sort(made[splits.gain[made] > settings.min_gain + RESOLUTION])
+        parents, children = self.open[made], n_nodes + np.arange(2 * len(made))
+
+        self.feature = np.concatenate([self.feature, np.zeros_like(children)])
+        self.cut = np.concatenate([self.cut, np.full_like(children, MAX_BINS)])
+        self.left = np.concatenate([self.left, children])
+        self.gain = np.concatenate([self.gain, np.zeros(len(children))])
+        self.feature[parents] = self.columns[splits.column[made]]
+        self.cut[parents], self.gain[parents] = splits.cut[made], splits.gain[made]
+        self.left[parents] = children[::2]
+        sums = np.hstack([splits.left_sums, splits.sums - splits.left_sums])[made]
+        sums = sums.reshape(len(children), self.sums.shape[1])
+        self.sums = np.concatenate([self.sums, sums])
+
+        self.depth += 1
+        has_room = self.depth < settings.depth and len(made) < spare_leaves
+        divisible = sums[:, COUNT] >= 2 * settings.min_leaf_rows
+        divisible &= sums[:, CURVATURE] >= 2 * settings.min_leaf_weight
+        self.open = children[divisible & has_room]
+
+    def slots(self, nodes: np.ndarray) -> np.ndarray:
+        """For every node of the tree, its place in ``nodes``, or -1."""
+        places = np.full(len(self.left), -1)
+        places[nodes] = np.arange(len(nodes))
+        return places
+
+    def locate(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each vessel falls in."""
+        nodes = np.zeros(len(bins), int)
+        for _ in range(self.depth):
+            nodes = descend(bins, nodes, self.feature, self.cut, self.left)
+        return nodes
+
+    def scores(self) -> np.ndarray:
+        """Per node and class, what the tree adds to the raw score of a vessel that ends there."""
+        pulls = np.column_stack(_pulls(self.sums.T, self.settings))
+        steps = -pulls / (self.sums[:, [CURVATURE]] + self.settings.l2 + RESOLUTION)
+        return on_grid(self.settings.rate * steps.clip(-MAX_STEP, MAX_STEP))

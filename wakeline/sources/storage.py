@@ -1,0 +1,100 @@
+"""Paths on any file system that Spark can reach, and folders that know when they are complete."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Written last into a folder. Spark skips names that start with an underscore when it reads.
+MARKER = "_COMPLETE"
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder. ``location / name`` is a child of it."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system and path."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        """Whether there is anything here."""
+        filesystem, path = self.resolve()
+        return filesystem.exists(path)
+
+    def write_text(self, text: str) -> None:
+        """Make this a small UTF-8 file."""
+        filesystem, path = self.resolve()
+        stream = filesystem.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
+        filesystem, path = self.resolve()
+        stream = filesystem.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def fingerprint(self) -> str:
+        """A text that changes when files are added, removed or rewritten here."""
+        filesystem, path = self.resolve()
+        status, content = filesystem.getFileStatus(path), filesystem.getContentSummary(path)
+        facts = (status.getModificationTime(), content.getFileCount(), content.getLength())
+        return " ".join([status.getPath().toString(), *map(str, facts)])
+
+    def parquet_bytes(self) -> int:
+        """The total size of the partition folders of the Parquet table here."""
+        filesystem, pattern = (self / "*=*").resolve()
+        partitions = filesystem.globStatus(pattern) or []
+        return sum(filesystem.getContentSummary(part.getPath()).getLength() for part in partitions)
+
+    def mark_complete(self, origin: str = "") -> None:
+        """Record that this folder is whole, and what it was made from."""
+        (self / MARKER).write_text(origin)
+
+    def is_complete(self, origin: str | None = None) -> bool:
+        """Whether this folder is whole and, if ``origin`` is given, was made from it."""
+        marker = self / MARKER
+        return marker.exists() and (origin is None or marker.read_text() == origin)
+
+    def complete_children(self) -> list[str]:
+        """The names of the complete folders directly inside this one."""
+        filesystem, pattern = (self / "*" / MARKER).resolve()
+        markers = filesystem.globStatus(pattern) or []
+        return [marker.getPath().getParent().getName() for marker in markers]
+
+    def write_table(self, name: str, rows: DataFrame, origin: str = "") -> DataFrame:
+        """Store ``rows`` as the Parquet table ``name`` in this folder, and read them back.
+
+        An earlier or half-written table of that name is replaced.
+        """
+        rows.write.parquet((self / name).uri, mode="overwrite")
+        (self / name).mark_complete(origin)
+        return self.spark.read.schema(rows.schema).parquet((self / name).uri)
+
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The Parquet table ``name`` in this folder, which must be complete."""
+        if not (self / name).is_complete():
+            raise FileNotFoundError(f"no complete table at {(self / name).uri}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet((self / name).uri)
+
+    def resume_table(self, name: str, origin: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name``, built only if no earlier run has finished it from ``origin``."""
+        if (self / name).is_complete(origin):
+            return self.read_table(name)
+        return self.write_table(name, build(), origin)
