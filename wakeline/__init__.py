@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task-side code travels with its tasks, so executors need NumPy, pandas and Arrow but no copy
 # of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,9 @@ from wakeline.functions.formulas import Formulas
 DEFAULT_YEAR = 1900
 SECONDS_PER_DAY = 86_400
 
+# Six 64-bit words have a bit for every day of a year.
+_DATE_WORDS = 6
+
 _TIME_SHAPE = r"\A[0-9]{4} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
@@ -32,20 +35,29 @@ def calendar_parts(moment: str) -> Formulas:
 
 
 def time_profile(moment: str, date: str, hour: str) -> Formulas:
-    """Aggregates that say when a vessel reports.
+    """Aggregates that say when a vessel reports, within one year.
 
     The commonest hour is the lowest on ties. ``diff_second`` is what is left of the track's time
-    span after its whole days. A group's state holds at most 24 hours and one year's dates,
-    however many reports it has.
+    span after its whole days.
+
+    The state is a count per hour and a bit per date. Unlike ``mode`` and distinct counts, it has a
+    fixed width, so the whole feature aggregate runs as generated code with one shuffle and no sort.
     """
+    per_hour = f"array({', '.join(f'count(if({hour} = {h}, 1, NULL))' for h in range(24))})"
+    commonest = f"int(array_position({per_hour}, array_max({per_hour})) - 1)"
+    day = f"pmod(unix_date({date}), {64 * _DATE_WORDS})"
+    date_words = [
+        f"bit_count(bit_or(if({day} div 64 = {word}, shiftleft(1L, {day} % 64), 0L)))"
+        for word in range(_DATE_WORDS)
+    ]
     span = f"timestampdiff(SECOND, min({moment}), max({moment}))"
     leftover = f"({span} % {SECONDS_PER_DAY})"
     return {
-        "mode_hour": f"mode({hour}, true)",
+        "mode_hour": f"if(min({hour}) IS NULL, NULL, {commonest})",
         "hour_max": f"max({hour})",
         "hour_min": f"min({hour})",
-        "hour_nunique": f"bigint(size(collect_set({hour})))",
-        "date_nunique": f"bigint(size(collect_set({date})))",
+        "hour_nunique": f"bigint(bit_count(ifnull(bit_or(shiftleft(1L, {hour})), 0L)))",
+        "date_nunique": f"bigint({' + '.join(date_words)})",
         "diff_day": f"{span} div {SECONDS_PER_DAY}",
         "diff_second": leftover,
         "diff_second_025": f"{leftover} * 0.25D",

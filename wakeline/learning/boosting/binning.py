@@ -41,7 +41,8 @@ def bin_features(labelled: DataFrame) -> Binned:
         return pa.array([row.tobytes() for row in bins], pa.binary())
 
     bins = F.arrow_udf(to_bins, "binary")("features").alias("bins")
-    return Binned(labelled.select("ship", "label", "fold", bins), per_feature["n"][0].as_py(), edges)
+    n_vessels = per_feature["n"][0].as_py()
+    return Binned(labelled.select("ship", "label", "fold", bins), n_vessels, edges)
 
 
 def coarse_bins(n_bins: int) -> np.ndarray:

@@ -5,10 +5,18 @@ import pyarrow as pa
 
 from wakeline.functions.arrays import softmax
 from wakeline.functions.scores import PROBABILITY_FLOOR
-from wakeline.learning.boosting import trees
 from wakeline.learning.boosting.binning import coarse_bins
 from wakeline.learning.boosting.settings import Fit
-from wakeline.learning.boosting.trees import COUNT, Splits, Tree
+from wakeline.learning.boosting.trees import (
+    COUNT,
+    Histograms,
+    Splits,
+    Tree,
+    descend,
+    in_pairs,
+    on_grid,
+    vessel_sums,
+)
 from wakeline.learning.draws import uniform
 
 
@@ -22,24 +30,26 @@ class Block:
         stored = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8)
         self.bins = coarse_bins(fit.settings.bins)[stored].reshape(len(rows), -1)
 
-    def sample(self, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
-        """The bins and the sums of the vessels that ``tree`` learns from."""
+    def sample(self, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which vessels ``tree`` learns from, and all vessels' usable bins and paired sums."""
         used = ~self.held_out
         if self.settings.row_sample < 1:
             used &= uniform(self.ships, self.settings.seed, tree.number) < self.settings.row_sample
-        sums = trees.vessel_sums(self.scores[used], self.labels[used], self.settings)
-        return self.bins[used], sums
+        bins = self.bins
+        if self.settings.feature_sample < 1:
+            bins = bins.take(tree.columns, axis=1)
+        return used, bins, in_pairs(vessel_sums(self.scores, self.labels, self.settings))
 
-    def add(self, tree: Tree) -> None:
-        """Add a finished tree's scores."""
-        self.scores = self.scores + tree.scores()[tree.locate(self.bins)]
+    def add(self, tree: Tree, leaves: np.ndarray) -> None:
+        """Add a finished tree's scores, given each vessel's leaf."""
+        self.scores = self.scores + tree.scores().take(leaves, axis=0)
 
     def tallies(self) -> np.ndarray:
         """The held-out vessels' total log loss, followed by their confusion counts."""
-        scores, labels = self.scores[self.held_out], self.labels[self.held_out]
-        n_classes = scores.shape[1]
+        scores = np.asfortranarray(self.scores.compress(self.held_out, axis=0))
+        labels, n_classes = self.labels[self.held_out], scores.shape[1]
         truth = softmax(scores)[np.arange(len(labels)), labels]
-        loss = trees.on_grid(-np.log(np.maximum(truth, PROBABILITY_FLOOR))).sum()
+        loss = on_grid(-np.log(np.maximum(truth, PROBABILITY_FLOOR))).sum()
         confusion = np.bincount(labels * n_classes + scores.argmax(axis=1), minlength=n_classes**2)
         return np.append(loss, confusion)
 
@@ -53,32 +63,44 @@ class SingleBlock:
     def __init__(self, block: Block) -> None:
         self.block = block
 
-    def grow(self, tree: Tree) -> None:
-        """Grow ``tree`` until it is finished."""
-        bins, sums = self.block.sample(tree)
-        usable, n_bins = bins.take(tree.columns, axis=1), tree.settings.bins + 1
-        nodes = np.zeros(len(bins), int)
-        level = trees.accumulate(trees.histograms(usable, sums, nodes, 1, n_bins))
+    def boost(self, tree: Tree) -> np.ndarray:
+        """Grow ``tree``, add its scores, and return the held-out tallies."""
+        used, bins, pairs = self.block.sample(tree)
+        layout = self.block.scores.shape[1] + 1, bins.shape[1], tree.settings
+        nodes, searched = np.zeros(len(bins), int), tree.open
+        level, slots = Histograms(1, *layout), tree.slots(searched)
+        level.add(bins, pairs, np.where(used, 0, -1))
+        level.accumulate()
         while True:
-            above = tree.open
-            tree.grow(trees.best_splits(level, tree.settings))
+            first = slots[searched[0]]
+            found = level.best_splits(first)
+            tree.grow(Splits(*(part[slots[tree.open] - first] for part in found)))
+            nodes = descend(self.block.bins, nodes, tree.feature, tree.cut, tree.left)
             if len(tree.open) == 0:
-                return
-            nodes = trees.descend(bins, nodes, tree.feature, tree.cut, tree.left)
-            firsts, pair = np.unique((tree.open - 1) | 1, return_inverse=True)
-            smaller = firsts + (tree.sums[firsts + 1, COUNT] < tree.sums[firsts, COUNT])
-            slots = tree.slots(smaller)[nodes]
-            counted = trees.accumulate(trees.histograms(usable, sums, slots, len(smaller), n_bins))
-            parents = tree.slots(tree.left[above])[firsts]
-            below = np.empty((len(level), len(pair), *level.shape[2:]))
-            for slot, (node, at) in enumerate(zip(tree.open, pair)):
-                if node == smaller[at]:
-                    below[:, slot] = counted[:, at]
-                else:
-                    np.subtract(level[:, parents[at]], counted[:, at], out=below[:, slot])
-            level = below
-
-    def add(self, tree: Tree) -> np.ndarray:
-        """Add a finished tree, and return the held-out tallies."""
-        self.block.add(tree)
+                break
+
+            helpers, counted, derived = _share_out(tree)
+            above, above_slots = level, slots
+            searched, n_counted = [*counted, *derived], len(helpers) + len(counted)
+            level = Histograms(len(helpers) + len(searched), *layout)
+            slots = tree.slots([*helpers, *searched])
+            level.add(bins, pairs, np.where(used, tree.slots([*helpers, *counted])[nodes], -1))
+            level.accumulate(slice(n_counted))
+            for node in derived:
+                parent = above.cells[:, above_slots[tree.parent(node)]]
+                sibling = level.cells[:, slots[_sibling(node)]]
+                np.subtract(parent, sibling, out=level.cells[:, slots[node]])
+        self.block.add(tree, nodes)
         return self.block.tallies()
+
+
+def _sibling(node: int) -> int:
+    return node + 1 if node % 2 else node - 1
+
+
+def _share_out(tree: Tree) -> tuple[list[int], list[int], list[int]]:
+    """Leaves counted only for a sibling's sake, open nodes to count, and open nodes to derive."""
+    sizes, open_nodes = tree.sums[:, COUNT].tolist(), tree.open.tolist()
+    derived = [n for n in open_nodes if (sizes[n], n) > (sizes[_sibling(n)], _sibling(n))]
+    helpers = sorted(set(map(_sibling, derived)).difference(open_nodes))
+    return helpers, sorted(set(open_nodes).difference(derived)), derived

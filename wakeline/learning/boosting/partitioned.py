@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.arrays import from_matrix, to_matrix
-from wakeline.learning.boosting import trees
 from wakeline.learning.boosting.blocks import Block
 from wakeline.learning.boosting.settings import Fit
-from wakeline.learning.boosting.trees import COUNT, Splits, Tree
+from wakeline.learning.boosting.trees import Histograms, Splits, Tree, in_pairs
 from wakeline.workspace import ScratchTable
 
 # Scores are stored after this many trees; in between, tasks apply the newer trees as they read.
 STORE_EVERY = 16
 
-_SPLIT_SCHEMA = "slot LONG, gain DOUBLE, column LONG, cut LONG, left ARRAY<DOUBLE>, all ARRAY<DOUBLE>"
+_SPLIT_SCHEMA = (
+    "slot LONG, gain DOUBLE, column LONG, cut LONG, left ARRAY<DOUBLE>, all ARRAY<DOUBLE>"
+)
 
 Blocks = Iterator[tuple[pa.RecordBatch, Block]]
 
@@ -37,13 +38,10 @@ class PartitionedVessels:
         self._stored: ScratchTable | None = None
         self._newer_trees: list[Tree] = []
 
-    def grow(self, tree: Tree) -> None:
-        """Grow ``tree`` until it is finished."""
+    def boost(self, tree: Tree) -> np.ndarray:
+        """Grow ``tree``, add its scores, and return the held-out tallies."""
         while len(tree.open):
             tree.grow(self._best_splits(tree))
-
-    def add(self, tree: Tree) -> np.ndarray:
-        """Add a finished tree, and return the held-out tallies."""
         self._newer_trees.append(tree)
         if len(self._newer_trees) == STORE_EVERY:
             self._store_scores()
@@ -70,32 +68,35 @@ class PartitionedVessels:
         def load(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, Block]:
             block = Block(batch, fit, to_matrix(batch["scores"]))
             for tree in newer_trees:
-                block.add(tree)
+                block.add(tree, tree.locate(block.bins))
             return batch, block
 
         return self._table.mapInArrow(lambda batches: work(map(load, batches)), schema)
 
     def _best_splits(self, tree: Tree) -> Splits:
-        settings, cell = tree.settings, ["slot", "bin", "column"]
+        cell = ["bin", "slot", "column"]
         names = [f"sum{number}" for number in range(self._n_classes + 1)]
-        shape = (len(names), len(tree.open), settings.bins + 1, len(tree.columns))
+        layout = len(names), len(tree.columns), tree.settings
 
         def count(blocks: Blocks) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
+            level = Histograms(len(tree.open), *layout)
             for _, block in blocks:
-                bins, sums = block.sample(tree)
-                slots = tree.slots(tree.open)[tree.locate(bins)]
-                total += trees.histograms(bins.take(tree.columns, axis=1), sums, slots, *shape[1:3])
-            filled = total[COUNT] > 0
+                used, bins, pairs = block.sample(tree)
+                slots = tree.slots(tree.open)[tree.locate(block.bins)]
+                level.add(bins, pairs, np.where(used, slots, -1))
+            cells = level.cells.swapaxes(2, 3)
+            filled = cells.any(axis=3)
             # Every node needs an answer, even a root whose sample is empty.
-            filled[:, 0, 0] = True
-            yield pa.record_batch([*np.nonzero(filled), *total[:, filled]], names=[*cell, *names])
+            filled[0, :, 0] = True
+            sums = level.unpaired(cells[filled])
+            yield pa.record_batch([*np.nonzero(filled), *sums.T], names=[*cell, *names])
 
         def choose(cells: pa.Table) -> pa.Table:
-            histogram = np.zeros((len(names), 1, *shape[2:]))
-            places = cells["bin"].to_numpy(), cells["column"].to_numpy()
-            histogram[:, 0, *places] = [cells[name].to_numpy() for name in names]
-            best = trees.best_splits(trees.accumulate(histogram), settings)
+            node = Histograms(1, *layout)
+            sums = np.column_stack([cells[name].to_numpy() for name in names])
+            node.cells[cells["bin"].to_numpy(), 0, :, cells["column"].to_numpy()] = in_pairs(sums).T
+            node.accumulate()
+            best = node.best_splits()
             columns = [cells["slot"][:1], *best[:3], *map(from_matrix, best[3:])]
             return pa.table(columns, ["slot", "gain", "column", "cut", "left", "all"])
 
@@ -108,7 +109,8 @@ class PartitionedVessels:
     def _store_scores(self) -> None:
         def rescore(blocks: Blocks) -> Iterator[pa.RecordBatch]:
             for batch, block in blocks:
-                yield batch.drop_columns("scores").append_column("scores", from_matrix(block.scores))
+                scores = from_matrix(block.scores)
+                yield batch.drop_columns("scores").append_column("scores", scores)
 
         schema = "ship LONG, label INT, fold INT, bins BINARY, scores ARRAY<DOUBLE>"
         stored = ScratchTable(self._map(rescore, schema), "boosting")

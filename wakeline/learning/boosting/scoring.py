@@ -76,7 +76,7 @@ def score_boosted(vessels: DataFrame, fitted: DataFrame, n_classes: int = N_CLAS
                     raw = _raw_scores(forest, to_matrix(unseen["features"]))
                     tags = [np.full(len(raw), tag, np.int32) for tag in (model, fold, best_round)]
                     own = unseen.drop_columns("features").columns
-                    yield pa.record_batch([*own, *tags, *raw.T, *softmax(raw).T], names=schema.names)
+                    yield pa.record_batch([*own, *tags, *raw.T, *softmax(raw).T], schema.names)
 
     return vessels.mapInArrow(score, schema)
 

@@ -101,9 +101,8 @@ def _boost(
     grown, history, best = [], [], 0
     for number in range(settings.rounds):
         tree = Tree(number, len(edges), settings)
-        vessels.grow(tree)
+        history.append(_measure(vessels.boost(tree)))
         grown.append(tree)
-        history.append(_measure(vessels.add(tree)))
         if settings.metric is None or _is_better(history[-1], history[best], settings.metric):
             best = number
         if settings.patience is not None and number - best >= settings.patience:

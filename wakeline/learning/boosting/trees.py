@@ -5,6 +5,9 @@ to zero), the loss curvature, and a count of 1. All are multiples of ``RESOLUTIO
 up exactly and a model does not depend on how Spark partitions or orders the vessels.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +22,7 @@ CURVATURE, COUNT = -2, -1
 MAX_STEP = 4.0
 
 # Work is done on arrays of about this many cells, which stay in the processor's cache.
-_CHUNK_CELLS = 32_768
+_CHUNK_CELLS = 65_536
 
 
 class Splits(NamedTuple):
@@ -39,71 +42,81 @@ def on_grid(values: np.ndarray) -> np.ndarray:
 
 def vessel_sums(scores: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
     """Each vessel's sums. The curvature is the Hessian's trace, which bounds it for all classes."""
-    gradient = softmax(scores)
-    curvature = np.maximum(1 - (gradient**2).sum(axis=1), RESOLUTION)
-    gradient[np.arange(len(labels)), labels] -= 1
-    sums = np.column_stack([gradient[:, :-1], curvature, np.ones(len(labels))])
+    shares = softmax(np.asfortranarray(scores))
+    sums = np.ones((len(labels), shares.shape[1] + 1), order="F")
+    sums[:, :CURVATURE] = shares[:, :-1] - (np.arange(shares.shape[1] - 1)[:, None] == labels).T
+    sums[:, CURVATURE] = np.maximum(1 - np.square(shares).sum(axis=1), RESOLUTION)
     if settings.class_weights is not None:
         sums[:, :COUNT] *= np.take(settings.class_weights, labels)[:, None]
     return on_grid(sums)
 
 
-def histograms(
-    bins: np.ndarray, sums: np.ndarray, slots: np.ndarray, n_slots: int, n_bins: int
-) -> np.ndarray:
-    """Add up the sums of the vessels whose slot is not negative, by (sum, slot, bin, column)."""
-    width, n_sums = bins.shape[1], sums.shape[1]
-    rows = np.flatnonzero(slots >= 0)
-    # Two sums ride in one complex number, which halves the scattered additions.
-    paired = np.zeros((len(rows), n_sums + n_sums % 2))
-    paired[:, :n_sums] = sums[rows]
-    paired = paired.view(complex)
-    totals = np.zeros((paired.shape[1], n_slots * n_bins * width), complex)
-    origins = np.arange(n_slots)[:, None] * (n_bins * width) + np.arange(width)
-    step = max(1, 2 * _CHUNK_CELLS // width)
-    for start in range(0, len(rows), step):
-        chunk = rows[start : start + step]
-        cells = origins[slots[chunk]]
-        cells += bins[chunk] * np.int32(width)
-        for total, values in zip(totals, paired[start : start + step].T):
-            np.add.at(total, cells.ravel(), np.repeat(values, width))
-    unpaired = np.stack([totals.real, totals.imag], axis=1)
-    return unpaired.reshape(-1, n_slots, n_bins, width)[:n_sums]
-
-
-def accumulate(histogram: np.ndarray) -> np.ndarray:
-    """Turn sums per bin, in place, into sums of all bins up to it."""
-    for current in range(1, histogram.shape[2]):
-        histogram[:, :, current] += histogram[:, :, current - 1]
-    return histogram
-
-
-def best_splits(cumulative: np.ndarray, settings: Boosting) -> Splits:
-    """Per slot of accumulated histograms, the cut that lowers the loss most."""
-    _, n_slots, n_bins, width = cumulative.shape
-    sums = cumulative[:, :, -1, 0]
-    left = cumulative.reshape(-1, n_slots, n_bins * width)
-    best, allowed = np.empty(n_slots, int), np.empty(n_slots, bool)
-    step = max(1, _CHUNK_CELLS // (n_bins * width))
-    for start in range(0, n_slots, step):
-        chunk = slice(start, start + step)
-        sides = np.empty((len(left), 2, *left[0, chunk].shape), np.float32)
-        sides[:, 0] = left[:, chunk]
-        np.subtract(sums[:, chunk, None], left[:, chunk], out=sides[:, 1])
-        large = sides[COUNT] >= settings.min_leaf_rows
-        large &= sides[CURVATURE] >= settings.min_leaf_weight
-        merit = _merit(sides, settings)
-        merit = (merit[0] + merit[1]) * (large[0] & large[1])
-        best[chunk], allowed[chunk] = merit.argmax(axis=1), merit.max(axis=1) > 0
-    chosen = left[:, np.arange(n_slots), best]
-    merit = _merit(np.stack([chosen, sums - chosen, sums], axis=1), settings)
-    gain = allowed * (merit[0] + merit[1] - merit[2]) / 2
-    return Splits(gain, best % width, best // width, chosen.T, sums.T)
+def in_pairs(sums: np.ndarray) -> np.ndarray:
+    """Rows of sums as complex numbers, by (pair, row), which halves the scattered additions."""
+    padded = np.zeros((len(sums), sums.shape[1] + sums.shape[1] % 2))
+    padded[:, : sums.shape[1]] = sums
+    return padded.view(complex).T
+
+
+class Histograms:
+    """Some nodes' sums per feature bin, as ``cells`` by (bin, slot, pair, column)."""
+
+    def __init__(self, n_slots: int, n_sums: int, width: int, settings: Boosting) -> None:
+        self.n_sums, self.settings = n_sums, settings
+        self.cells = np.zeros((settings.bins + 1, n_slots, (n_sums + 1) // 2, width), complex)
+
+    def add(self, bins: np.ndarray, pairs: np.ndarray, slots: np.ndarray) -> None:
+        """Add the vessels whose slot is not negative."""
+        _, n_slots, n_pairs, width = self.cells.shape
+        flat, rows = self.cells.reshape(-1), np.flatnonzero(slots >= 0)
+        origins = np.arange(n_slots)[:, None] * (n_pairs * width) + np.arange(width)
+        step = max(1, _CHUNK_CELLS // width)
+        for start in range(0, len(rows), step):
+            chunk = rows[start : start + step]
+            places = bins.take(chunk, axis=0).astype(np.intp)
+            places *= self.cells[0].size
+            places += origins.take(slots[chunk], axis=0)
+            for pair, values in enumerate(pairs):
+                np.add.at(flat[pair * width :], places.ravel(), values[chunk].repeat(width))
+
+    def accumulate(self, slots: slice = slice(None)) -> None:
+        """Turn the sums per bin into sums of all bins up to it."""
+        for below, above in pairwise(self.cells.view(float)[:, slots]):
+            above += below
+
+    def best_splits(self, first_slot: int = 0) -> Splits:
+        """Per accumulated slot from ``first_slot`` on, the cut that lowers the loss most."""
+        settings, cells = self.settings, self.cells[:, first_slot:]
+        n_bins, n_slots, n_pairs, width = cells.shape
+        best, allowed = np.empty(n_slots, int), np.empty(n_slots, bool)
+        step = max(1, _CHUNK_CELLS // (2 * n_bins * width))
+        for start in range(0, n_slots, step):
+            left = cells[:, start : start + step]
+            sides = np.array([left[:-1], left[-1] - left[:-1]], np.complex64)[..., None]
+            sides = sides.view(np.float32).transpose(3, 5, 0, 2, 1, 4)
+            sides = sides.reshape(2 * n_pairs, 2, left.shape[1], -1)[: self.n_sums]
+            large = sides[COUNT] >= settings.min_leaf_rows
+            large &= sides[CURVATURE] >= settings.min_leaf_weight
+            merit = _merit(sides, settings)
+            merit = (merit[0] + merit[1]) * (large[0] & large[1])
+            best[start : start + step] = merit.argmax(axis=1)
+            allowed[start : start + step] = merit.any(axis=1)
+
+        cut, column = np.divmod(best, width)
+        chosen = self.unpaired(cells[cut, np.arange(n_slots), :, column])
+        sums = self.unpaired(cells[-1, :, :, 0])
+        merit = _merit(np.array([chosen, sums - chosen, sums]).T, settings)
+        gain = allowed * (merit[:, 0] + merit[:, 1] - merit[:, 2]) / 2
+        return Splits(gain, column, cut, chosen, sums)
+
+    def unpaired(self, cells: np.ndarray) -> np.ndarray:
+        """Rows of pairs as rows of sums."""
+        return np.ascontiguousarray(cells).view(float)[:, : self.n_sums]
 
 
 def _pulls(sums: np.ndarray, settings: Boosting) -> list[np.ndarray]:
     """Each class's gradient, shrunk by the L1 penalty."""
-    gradients = [*sums[:CURVATURE], -sums[:CURVATURE].sum(axis=0)]
+    gradients = [*sums[:CURVATURE], -reduce(np.add, sums[:CURVATURE])]
     if settings.l1 == 0:
         return gradients
     return [gradient - gradient.clip(-settings.l1, settings.l1) for gradient in gradients]
@@ -126,7 +139,7 @@ def descend(
 
     Values above the cut go right, and missing ones left. A leaf is its own left child.
     """
-    cells = np.arange(len(values)) * values.shape[1] + feature[nodes]
+    cells = np.arange(0, values.size, values.shape[1]) + feature[nodes]
     return left[nodes] + (values.take(cells) > cut[nodes])
 
 
@@ -139,8 +152,10 @@ class Tree:
 
     def __init__(self, number: int, n_features: int, settings: Boosting) -> None:
         self.number, self.settings, self.depth = number, settings, 0
-        shuffled = np.random.default_rng([settings.seed, number]).permutation(n_features)
-        self.columns = np.sort(shuffled[: max(1, round(settings.feature_sample * n_features))])
+        self.columns = np.arange(n_features)
+        if settings.feature_sample < 1:
+            shuffled = np.random.default_rng([settings.seed, number]).permutation(n_features)
+            self.columns = np.sort(shuffled[: max(1, round(settings.feature_sample * n_features))])
         self.feature, self.left = np.zeros(1, int), np.zeros(1, int)
         self.cut, self.gain = np.full(1, MAX_BINS), np.zeros(1)
         self.sums = np.empty((0, 0))
@@ -173,7 +188,11 @@ class Tree:
         divisible &= sums[:, CURVATURE] >= 2 * settings.min_leaf_weight
         self.open = children[divisible & has_room]
 
-    def slots(self, nodes: np.ndarray) -> np.ndarray:
+    def parent(self, node: int) -> int:
+        """The node above; left children have odd numbers."""
+        return (self.left == (node - 1) | 1).argmax()
+
+    def slots(self, nodes: Sequence[int] | np.ndarray) -> np.ndarray:
         """For every node of the tree, its place in ``nodes``, or -1."""
         places = np.full(len(self.left), -1)
         places[nodes] = np.arange(len(nodes))

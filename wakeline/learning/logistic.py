@@ -74,12 +74,13 @@ def logistic_fold_scores(
         start = np.zeros((n_classes, seen[0].width + 1))
         searches[fold] = _Search(~np.isin(np.arange(n_classes), present), start, start)
 
+    def predict(fold: int, values: np.ndarray) -> np.ndarray:
+        return softmax(searches[fold].raw_scores(values))
+
     for _ in range(MAX_PASSES):
         unfinished = {fold: search for fold, search in searches.items() if not search.converged}
         if not unfinished:
-            return score_folds(
-                vessels, folds, lambda fold, values: softmax(searches[fold].raw_scores(values)), n_classes
-            )
+            return score_folds(vessels, folds, predict, n_classes)
         for search, sums in zip(unfinished.values(), _add_up(training, unfinished)):
             search.advance(sums, penalty)
     raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")
@@ -94,7 +95,10 @@ def _add_up(training: DataFrame, searches: Mapping[int, _Search]) -> np.ndarray:
             folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
             values = to_matrix(batch["features"])
             total += np.concatenate(
-                [_sums(s, values[folds != fold], labels[folds != fold]) for fold, s in searches.items()]
+                [
+                    _sums(search, values[folds != fold], labels[folds != fold])
+                    for fold, search in searches.items()
+                ]
             )
         if np.ndim(total):
             yield pa.record_batch({"place": np.arange(len(total)), "part": total})
@@ -110,6 +114,9 @@ def _sums(search: _Search, values: np.ndarray, labels: np.ndarray) -> np.ndarray
     loss = (np.logaddexp.reduce(raw, axis=1) - raw[np.arange(len(labels)), labels]).sum()
     gradient = (shares - np.eye(len(classes))[labels]).T @ design
     hessian = np.block(
-        [[(design.T * shares[:, a] * ((a == b) - shares[:, b])) @ design for b in classes] for a in classes]
+        [
+            [(design.T * shares[:, a] * ((a == b) - shares[:, b])) @ design for b in classes]
+            for a in classes
+        ]
     )
     return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])

@@ -93,7 +93,8 @@ def _walk_samples(
         copies = np.empty(neighbours.shape, int)
         for sample in range(n_samples):
             for fold in folds:
-                copies[fits == fold] = bootstrap_copies(neighbours[fits == fold], seed, fold, sample)
+                own = fits == fold
+                copies[own] = bootstrap_copies(neighbours[own], seed, fold, sample)
             met = np.minimum((copies * in_training).cumsum(axis=1), k)
             votes = np.einsum("vn,vnc->vc", np.diff(met, axis=1, prepend=0), classes)
             # An empty sample has no opinion.

@@ -101,7 +101,7 @@ def with_top_two(rows: DataFrame, scores: Scores, ranked_by: Scores | None = Non
 
 
 def apply_margin_rule(ranked: DataFrame, alpha: Column) -> DataFrame:
-    """Add ``pred_class`` to the result of ``with_top_two``, settling calls closer than ``alpha``."""
+    """Add ``pred_class`` to the result of ``with_top_two``, settling margins under ``alpha``."""
     top, second, margin = map(F.col, ("top_class", "second_class", "margin"))
     return ranked.withColumn("pred_class", rules.settle_close_call(top, second, margin, alpha))
 
@@ -117,10 +117,13 @@ def search_margin(
     return mark_best(trials, F.col("macro_f1"), ["step"], by)
 
 
-def search_cascade(stacked: DataFrame, models: Sequence[Scores], alphas: Sequence[float]) -> DataFrame:
+def search_cascade(
+    stacked: DataFrame, models: Sequence[Scores], alphas: Sequence[float]
+) -> DataFrame:
     """The cascade's macro-F1 for every ``alpha``; the first with the best one ``is_best``."""
     alpha = F.col("alpha")
-    decisions = _for_each_alpha(stacked, alphas).withColumn("pred_class", rules.cascade(models, alpha))
+    expanded = _for_each_alpha(stacked, alphas)
+    decisions = expanded.withColumn("pred_class", rules.cascade(models, alpha))
     n_trusted = F.count_if(rules.is_confident(models[0], alpha)).alias("n_trusted")
     trials = f1_scores(decisions, ["step", "alpha"], n_trusted, n_classes=len(models[0]))
     trials = trials.select("step", "alpha", "n_trusted", "macro_f1")

@@ -1,48 +1,59 @@
 """Shannon entropy over exact values, and what one coordinate tells about the other."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakeline.functions.formulas import Formulas, as_columns
 
-# A variable is one or two numeric formulas. It is observed in the rows where none is null.
-Variables = Mapping[str, Sequence[str]]
+
+class Variable(NamedTuple):
+    """One column or a pair, observed in the rows where they and the ``alongside`` are not null."""
+
+    columns: tuple[str, ...]
+    alongside: tuple[str, ...] = ()
+
 
 # Both coordinates and each one alone, over the reports that have a whole position.
-POSITION_VARIABLES: Variables = {
-    "h_x": ("if(y IS NULL, NULL, x)",),
-    "h_y": ("if(x IS NULL, NULL, y)",),
-    "h_xy": ("x", "y"),
+POSITION_VARIABLES = {
+    "h_x": Variable(("x",), alongside=("y",)),
+    "h_y": Variable(("y",), alongside=("x",)),
+    "h_xy": Variable(("x", "y")),
 }
 
 
-def signal_variables(signals: Sequence[str]) -> Variables:
+def signal_variables(signals: Sequence[str]) -> dict[str, Variable]:
     """One variable ``{signal}_ent`` per signal."""
-    return {f"{signal}_ent": (signal,) for signal in signals}
+    return {f"{signal}_ent": Variable((signal,)) for signal in signals}
 
 
-def entropies(rows: DataFrame, keys: Sequence[str], variables: Variables) -> DataFrame:
+def entropies(rows: DataFrame, keys: Sequence[str], variables: Mapping[str, Variable]) -> DataFrame:
     """One row per group, with each variable's entropy in bits; null if it is never observed.
 
     Values are counted first, spread over the cluster by value, so no task sees a whole track.
+    Variables over the same columns share those rows.
     """
-    outcomes = []
-    for number, parts in enumerate(variables.values()):
-        first, second = parts if len(parts) == 2 else (parts[0], "0")
-        outcomes.append(f"struct({number} AS variable, double({first}) a, double({second}) b)")
-    counts = (
-        rows.selectExpr(*keys, f"inline(array({', '.join(outcomes)}))")
-        .groupBy(*keys, "variable", "a", "b")
-        .agg(F.expr("count(*) AS copies"))
-    )
+    kinds = list(dict.fromkeys(variable.columns for variable in variables.values()))
+    outcomes = [
+        f"struct({kind} AS kind, double({columns[0]}) AS a, double({(*columns, 0)[1]}) AS b)"
+        for kind, columns in enumerate(kinds)
+    ]
+    counters: Formulas = {}
     formulas: Formulas = {}
-    for number, name in enumerate(variables):
-        c = f"if(variable = {number} AND a IS NOT NULL AND b IS NOT NULL, copies, NULL)"
-        entropy = f"log2(sum({c})) - sum({c} * log2({c})) / sum({c})"
-        formulas[name] = f"if(count({c}) = 1, 0D, {entropy})"
-    return counts.groupBy(*keys).agg(*as_columns(formulas))
+    for name, variable in variables.items():
+        counter = "_".join(["copies", *variable.alongside])
+        present = " AND ".join(f"{part} IS NOT NULL" for part in ("a", "b", *variable.alongside))
+        counters[counter] = f"count_if({present})"
+        c = f"if(kind = {kinds.index(variable.columns)} AND {counter} > 0, {counter}, NULL)"
+        formulas[name] = f"if(count({c}) = 1, 0D, log2(sum({c})) - sum({c} * log2({c})) / sum({c}))"
+    return (
+        rows.selectExpr("*", f"inline(array({', '.join(outcomes)}))")
+        .groupBy(*keys, "kind", "a", "b")
+        .agg(*as_columns(counters))
+        .groupBy(*keys)
+        .agg(*as_columns(formulas))
+    )
 
 
 def position_information() -> Formulas:

@@ -1,11 +1,15 @@
 """Reduce every track to one row of features.
 
-All features with a fixed-size state come from a single aggregate. Quantiles, spectra and
-entropies are separate blocks, each computed only if the feature set has one of its columns. The
-blocks end up partitioned by the same keys, so joining them moves no reports.
+Features come in blocks: the main aggregate, motion aggregates, quantiles, spectra and entropies.
+A block is computed only if the feature set has one of its columns, and reads only the columns that
+it needs. The blocks end up partitioned by the same keys, so joining them moves no reports.
+
+The basic set is the main aggregate alone, and so also works on a stream. The motion aggregates are
+kept apart because Spark generates no code for an aggregate with over 100 fields of state.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +54,19 @@ def track_features(
     if features.by_components:
         reports = with_velocity(reports).withColumn("d", F.col("d_rad"))
 
-    needed = {*features.columns, *_GEOMETRY_INPUTS}
-    aggregates = {name: sql for name, sql in _aggregates(features).items() if name in needed}
-    table = with_calendar(reports, year).groupBy(*keys).agg(*as_columns(extras | aggregates))
-    for block in _blocks(reports, features, keys):
-        table = table.join(block, keys, "left")
-
-    derived = _derived_formulas()
-    columns = [f"{derived[name]} AS {name}" if name in derived else name for name in features.columns]
+    derived = _geometry_formulas()
+    needed = set(features.columns)
+    if needed.intersection(derived):
+        needed.update(_GEOMETRY_INPUTS)
+    main = extras | _among(needed, _main_formulas())
+    aggregates = main, _among(needed, _motion_formulas(features))
+    tracks = with_calendar(reports, year).groupBy(*keys)
+    blocks = [tracks.agg(*as_columns(formulas)) for formulas in aggregates if formulas]
+    blocks += _distribution_blocks(reports, features, keys)
+    table = reduce(lambda joined, block: joined.join(block, keys, "left"), blocks)
+
+    derived |= entropy.position_information()
+    columns = [f"{derived.get(name, name)} AS {name}" for name in features.columns]
     return table.selectExpr(*keys, *extras, *columns)
 
 
@@ -79,15 +88,26 @@ def one_row_per_feature(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return long.select(*others, text_list(names)[F.col("place")].alias("name"), "value")
 
 
-def _aggregates(features: FeatureSet) -> Formulas:
-    signals = (*SIGNALS, *COMPONENTS) if features.by_components else SIGNALS
-    formulas = first_values([*signals, "hour", "weekday"])
-    formulas |= time_profile("ts", "report_date", "hour")
+def _among(names: Collection[str], formulas: Formulas) -> Formulas:
+    return {name: formula for name, formula in formulas.items() if name in names}
+
+
+def _signal_formulas(signals: Sequence[str]) -> Formulas:
+    formulas = first_values(signals)
     for signal in signals:
         formulas |= moments(signal, f"{signal}_{{}}")
-    if features.by_components:
-        return formulas | regime_moments("v_sin") | regime_moments("v_cos", "_cos")
-    return formulas | regime_moments("v")
+    return formulas
+
+
+def _main_formulas() -> Formulas:
+    times = first_values(["hour", "weekday"]) | time_profile("ts", "report_date", "hour")
+    return _signal_formulas(SIGNALS) | times
+
+
+def _motion_formulas(features: FeatureSet) -> Formulas:
+    if not features.by_components:
+        return regime_moments("v")
+    return _signal_formulas(COMPONENTS) | regime_moments("v_sin") | regime_moments("v_cos", "_cos")
 
 
 def _quantile_series(features: FeatureSet) -> Formulas:
@@ -98,13 +118,15 @@ def _quantile_series(features: FeatureSet) -> Formulas:
     return series
 
 
-def _blocks(reports: DataFrame, features: FeatureSet, keys: Sequence[str]) -> list[DataFrame]:
+def _distribution_blocks(
+    reports: DataFrame, features: FeatureSet, keys: Sequence[str]
+) -> list[DataFrame]:
     wanted = set(features.columns).intersection
     series = _quantile_series(features)
     series = {name: value for name, value in series.items() if wanted(quantile_names([name]))}
     signals = [signal for signal in SIGNALS if wanted(summary_formulas(signal))]
     variables = entropy.signal_variables(SIGNALS)
-    variables = {name: parts for name, parts in variables.items() if wanted([name])}
+    variables = {name: variable for name, variable in variables.items() if wanted([name])}
     if wanted(entropy.position_information()):
         variables |= entropy.POSITION_VARIABLES
 
@@ -118,8 +140,8 @@ def _blocks(reports: DataFrame, features: FeatureSet, keys: Sequence[str]) -> li
     return blocks
 
 
-def _derived_formulas() -> Formulas:
+def _geometry_formulas() -> Formulas:
     formulas = geometry.corner_terms() | geometry.box_shape() | geometry.corner_interactions()
     for signal in SIGNALS:
         formulas |= geometry.quarter_points(signal) | geometry.eighth_points(signal)
-    return formulas | entropy.position_information()
+    return formulas

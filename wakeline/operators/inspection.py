@@ -44,7 +44,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     is_missing = " AND ".join(f"{slot} IS NULL" for slot in slots)
     counts = counts.selectExpr("place", f"{is_missing} AS missing", "count")
     # An empty count per column keeps the columns of an empty table in the profile.
-    blanks = table.sparkSession.range(len(cells), numPartitions=1).selectExpr("int(id)", "true", "0L")
+    places = table.sparkSession.range(len(cells), numPartitions=1)
+    blanks = places.selectExpr("int(id) AS place", "true AS missing", "0L AS count")
     profile = {
         "n_rows": "sum(count)",
         "n_columns": str(len(cells)),

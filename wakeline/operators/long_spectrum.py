@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wakeline.limits import GROUP_ROWS
@@ -80,15 +80,21 @@ def long_track_spectra(tracks: Groups, signals: Sequence[str]) -> DataFrame:
         values = np.abs(np.fft.ifft(_join_tiles(tiles, band), axis=0))[places < band.n]
         # A missing value has spread to every bin as NaN, which must survive in bin 0 too.
         values[bins == 0] *= 0
-        return pd.DataFrame({**dict(zip(keys, key)), "bin": bins, **dict(zip(magnitudes, values.T))})
+        return pd.DataFrame(dict(zip(keys, key), bin=bins) | dict(zip(magnitudes, values.T)))
 
     placed = _place_on_grid(tracks, signals)
     tile_schema = placed.selectExpr(*band_keys, "band AS origin", "binary(NULL) AS cells").schema
     bin_fields = [f"double(NULL) AS {name}" for name in magnitudes]
     bin_schema = placed.selectExpr(*keys, "pos AS bin", *bin_fields).schema
-    tiles = placed.groupBy(*band_keys).applyInPandas(transform_columns, tile_schema)
-    tiles = tiles.groupBy(*band_keys).applyInPandas(convolve_rows, tile_schema)
-    return tiles.groupBy(*band_keys).applyInPandas(restore_columns, bin_schema)
+    # A band is as much work however well it compresses, so Spark must not merge tasks by size.
+    n_tasks = 3 * tracks.n_pieces
+
+    def by_band(rows: DataFrame) -> GroupedData:
+        return rows.repartition(n_tasks, *band_keys).groupBy(*band_keys)
+
+    tiles = by_band(placed).applyInPandas(transform_columns, tile_schema)
+    tiles = by_band(tiles).applyInPandas(convolve_rows, tile_schema)
+    return by_band(tiles).applyInPandas(restore_columns, bin_schema)
 
 
 def _place_on_grid(tracks: Groups, signals: Sequence[str]) -> DataFrame:
@@ -99,8 +105,12 @@ def _place_on_grid(tracks: Groups, signals: Sequence[str]) -> DataFrame:
     band_cells = GROUP_ROWS.of(scanned.sparkSession)
     return (
         scanned.selectExpr(*tracks.keys, "pos", "n", *shifted, "ceil(sqrt(2 * n)) AS side")
+        # Keeping four significant bits leaves only small prime factors, which the FFT is fast on.
+        .withColumn("step", F.expr("shiftleft(1L, greatest(int(log2(side)) - 3, 0))"))
+        .withColumn("side", F.expr("ceil(side / step) * step"))
         .withColumn("width", F.expr(f"greatest({band_cells} div side, 1)"))
         .withColumn("band", F.expr("pos % side div width"))
+        .drop("step")
     )
 
 

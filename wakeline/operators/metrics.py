@@ -100,7 +100,8 @@ def _one_against_rest(scores: DataFrame, by: Sequence[str], n_classes: int) -> D
 
 def _auc_of_counts(counts: Groups) -> DataFrame:
     ranked = scan_groups(counts, ["score"], {"beaten": sum_before("negatives")})
-    wins, pairs = "sum(positives * (beaten + negatives / 2D))", "1D * sum(positives) * sum(negatives)"
+    wins = "sum(positives * (beaten + negatives / 2D))"
+    pairs = "double(sum(positives)) * sum(negatives)"
     totals = {
         "n_positive": "sum(positives)",
         "n_negative": "sum(negatives)",

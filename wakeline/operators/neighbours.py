@@ -9,6 +9,7 @@ rows per query.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -90,7 +91,8 @@ def nearest_neighbours(
         masks = _chunks(cells.within, cells, to_matrix(features), reach * radius.to_numpy())
         return pa.concat_arrays([_cell_lists(mask) for mask in masks])
 
-    visits = {"cells": F.arrow_udf(first_cells, "array<int>")("features"), "radius": F.lit(math.inf)}
+    nearest = F.arrow_udf(first_cells, "array<int>")("features")
+    visits = {"cells": nearest, "radius": F.lit(math.inf)}
     first_visits = materialize(queries.withColumns(visits))
     found = materialize(_closest(_search(first_visits, candidates, k), keys, k).drop("rank"))
 
@@ -108,7 +110,7 @@ def _assign_cells(candidates: DataFrame, n_cells: int) -> tuple[DataFrame, Cells
     cells = Cells(pivots, np.zeros(len(pivots), int))
 
     def home_cell(features: pa.Array) -> pa.Array:
-        squared = _chunks(lambda points: _squared_distances(points, pivots), cells, to_matrix(features))
+        squared = _chunks(partial(_squared_distances, others=pivots), cells, to_matrix(features))
         return pa.array(np.concatenate([chunk.argmin(axis=1) for chunk in squared]), pa.int32())
 
     placed = materialize(candidates.withColumn("cell", F.arrow_udf(home_cell, "int")("features")))
@@ -118,7 +120,7 @@ def _assign_cells(candidates: DataFrame, n_cells: int) -> tuple[DataFrame, Cells
 
 
 def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """For every query and block of the ``cells`` it visits, the ``k`` best within its ``radius``."""
+    """Per query and block of the ``cells`` it visits, the ``k`` best within its ``radius``."""
     block_rows = min(GROUP_ROWS.of(visits.sparkSession), MAX_BLOCK_ROWS)
     keys = [column for column in visits.columns if column not in ("features", "cells", "radius")]
     carried = [column for column in candidates.columns if column not in ("features", "cell")]

@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.formulas import Formulas, as_columns, double
-from wakeline.operators.skew import Groups, group_sum, scan_groups, split_by_size, sum_before
+from wakeline.limits import GROUP_ROWS
+from wakeline.operators.skew import (
+    Groups,
+    group_sum,
+    lookup_join,
+    scan_groups,
+    split_by_size,
+    sum_before,
+)
 from wakeline.workspace import materialize
 
 PERCENTS = tuple(range(5, 100, 5))
 
+# The sketch that narrows the exact search is off by at most one rank in this many.
+_SKETCH_ACCURACY = 5_000
+
 
 def quantile_names(series: Sequence[str], percents: Sequence[int] = PERCENTS) -> list[str]:
     """The columns that ``exact_quantiles`` gives for these series."""
@@ -69,6 +80,7 @@ def _grids_by_ranking(
     """Groups of any size: rank the distinct values and keep those at the wanted ranks."""
     values = ", ".join(f"double({value})" for value in series.values())
     long = rows.selectExpr(*keys, f"posexplode(array({values})) AS (series, value)")
+    long = _merge_unneeded_values(long, [*keys, "series"], percents)
     # Nulls stay, with a count of 0, so that a group without any value still gets its row.
     counts = long.groupBy(*keys, "series", "value").agg(F.count("value").alias("copies"))
     ranked = scan_groups(
@@ -92,6 +104,27 @@ def _grids_by_ranking(
     return found.groupBy(*keys).agg(*as_columns(grids))
 
 
+def _merge_unneeded_values(rows: DataFrame, keys: list[str], percents: Sequence[int]) -> DataFrame:
+    """Leave far fewer distinct values to rank, without changing any of the wanted quantiles.
+
+    A sketch gives, around each quantile, a narrow bracket that is sure to contain it. A value
+    between two brackets is raised to the start of the next. That keeps the values' number and
+    order, and every value inside a bracket.
+    """
+    margin = 3 / _SKETCH_ACCURACY + 2 / GROUP_ROWS.of(rows.sparkSession)
+    ends = [percent / 100 + side * margin for percent in sorted(percents) for side in (-1, 1)]
+    shares = ", ".join(double(min(max(end, 0), 1)) for end in ends)
+    sketch = F.expr(f"percentile_approx(value, array({shares}), {_SKETCH_ACCURACY}) AS ends")
+    placed = lookup_join(rows, rows.groupBy(*keys).agg(sketch), keys).withColumn("start", F.lit(0))
+    # A binary search for the first bracket that ends at or above the value.
+    for level in range(len(percents).bit_length(), 0, -1):
+        further = f"start + {2**level}"
+        step = F.expr(f"if(value > get(ends, {further} - 1), {further}, start)")
+        placed = placed.withColumn("start", step)
+    merged = "least(greatest(value, get(ends, start)), element_at(ends, -1))"
+    return placed.selectExpr(*keys, f"if(value IS NULL, NULL, {merged}) AS value")
+
+
 def approximate_quantiles(
     rows: DataFrame,
     keys: Sequence[str],

@@ -16,7 +16,8 @@ from wakeline.operators.features import one_row_per_feature
 
 def fill_missing(table: DataFrame, names: Sequence[str], value: float = 0.0) -> DataFrame:
     """Make the features doubles, with ``value`` for those that are null or not finite."""
-    filled = {name: f"ifnull({finite(f'double({quoted(name)})')}, {double(value)})" for name in names}
+    numbers = {name: finite(f"double({quoted(name)})") for name in names}
+    filled = {name: f"ifnull({number}, {double(value)})" for name, number in numbers.items()}
     return table.withColumns(as_mapping(filled))
 
 

@@ -29,7 +29,8 @@ SUMMARY_PERCENTS = {"p5": 5, "p25": 25, "median": 50, "p75": 75, "p95": 95}
 def speed_series(points: DataFrame, keys: Sequence[str] = SHIP) -> DataFrame:
     """Every report's place, speed and heading, with its track's mean and mean working speed."""
     scans = {"pos": POSITION, **_mean_scans("v", "v"), **_mean_scans("work", regimes("v")["work"])}
-    scanned = scan_groups(split_by_size(points.select(*keys, "seq", "v", "d"), keys), ["seq"], scans)
+    tracks = split_by_size(points.select(*keys, "seq", "v", "d"), keys)
+    scanned = scan_groups(tracks, ["seq"], scans)
     means = {"v_mean": _mean("v"), "v_work_mean": _mean("work")}
     return scanned.select(*keys, "seq", "pos", "v", "d", *as_columns(means))
 

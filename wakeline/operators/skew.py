@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wakeline.functions.formulas import as_columns, quoted
 from wakeline.limits import BROADCAST_BYTES, GROUP_ROWS
@@ -22,6 +23,9 @@ from wakeline.workspace import materialize
 # Any key outside the heaviest 10,000 holds less than a ten-thousandth of the rows.
 HEAVIEST_KEYS = 10_000
 
+# Up to this many hot groups are told apart by a plain filter, which reaches the Parquet scan.
+NAMED_GROUPS = 16
+
 # Beyond this many pieces the pieces grow instead, and their windows spill to disk.
 MAX_PIECES = 100_000
 
@@ -29,7 +33,7 @@ MAX_PIECES = 100_000
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join possibly skewed ``rows`` to a ``lookup`` of flat columns with one row per key.
+    """Join possibly skewed ``rows`` to a ``lookup`` that has one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is measured and, if
     small, broadcast. Otherwise only its rows for the heaviest keys are, and the rest is shuffled.
@@ -51,9 +55,11 @@ def lookup_join(
 
 
 def _measure_bytes(table: DataFrame) -> int:
-    texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
-    widths = [str(8 * (len(table.columns) + 1)), *(f"ifnull(octet_length({t}), 0)" for t in texts)]
-    return table.selectExpr(f"ifnull(sum(0L + {' + '.join(widths)}), 0)").first()[0]
+    widths = [f"{8 * (len(table.columns) + 1)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            widths.append(f"ifnull(octet_length(string({quoted(field.name)})), 0)")
+    return table.selectExpr(f"ifnull(sum({' + '.join(widths)}), 0)").first()[0]
 
 
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,6 +76,11 @@ class Groups:
     hot: DataFrame | None = None
     hot_rows: int = 0
 
+    @property
+    def n_pieces(self) -> int:
+        """How many tasks the hot rows are worth."""
+        return min(math.ceil(self.hot_rows / GROUP_ROWS.of(self.ordinary.sparkSession)), MAX_PIECES)
+
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> Groups:
     """Count the rows per non-null key, and set the groups above ``GROUP_ROWS`` apart.
@@ -79,12 +90,19 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> Groups:
     """
     keys = tuple(keys)
     oversized = _oversized(rows, keys)
-    hot_rows = oversized.selectExpr("sum(_rows)").first()[0]
-    if hot_rows is None:
+    named = oversized.take(NAMED_GROUPS + 1)
+    if not named:
         return Groups(keys, rows)
-    sized = lookup_join(rows, oversized, keys)
+    if len(named) <= NAMED_GROUPS:
+        matches = (reduce(operator.and_, (F.col(k) == group[k] for k in keys)) for group in named)
+        is_hot = reduce(operator.or_, matches)
+        return Groups(keys, rows.where(~is_hot), rows.where(is_hot), sum(g["_rows"] for g in named))
+
+    oversized = materialize(oversized)
+    sized = lookup_join(rows, oversized, keys).select(*rows.columns, "_rows")
     ordinary = sized.where("_rows IS NULL").drop("_rows")
-    return Groups(keys, ordinary, sized.where("_rows IS NOT NULL").drop("_rows"), hot_rows)
+    hot = sized.where("_rows IS NOT NULL").drop("_rows")
+    return Groups(keys, ordinary, hot, oversized.selectExpr("sum(_rows)").first()[0])
 
 
 @dataclass(frozen=True)
@@ -161,8 +179,7 @@ def scan_hot_groups(groups: Groups, order: Sequence[str], scans: Mapping[str, Sc
     They are cut into ranges of ``order``. Only one summary row per piece is brought together, to
     work out what each piece inherits from the others.
     """
-    n_pieces = math.ceil(groups.hot_rows / GROUP_ROWS.of(groups.hot.sparkSession))
-    ranges = groups.hot.repartitionByRange(min(n_pieces, MAX_PIECES), *groups.keys, *order)
+    ranges = groups.hot.repartitionByRange(groups.n_pieces, *groups.keys, *order)
     # Range bounds are sampled, so the cut is stored to make both of its uses agree.
     pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
     piece_keys = [*groups.keys, "_piece"]
@@ -177,7 +194,8 @@ def scan_hot_groups(groups: Groups, order: Sequence[str], scans: Mapping[str, Sc
         for name, scan in scans.items()
     }
     per_piece = pieces.groupBy(*piece_keys).agg(*as_columns(summaries))
-    per_piece = per_piece.select(*piece_keys, *as_columns(inherited))
+    # Left to choose, Spark may send a small hot group to the one task that has its summaries.
+    per_piece = per_piece.select(*piece_keys, *as_columns(inherited)).hint("shuffle_hash")
     return pieces.join(per_piece, piece_keys).select(*groups.hot.columns, *as_columns(stitched))
 
 

@@ -25,7 +25,8 @@ def with_random_folds(vessels: DataFrame, n_folds: int = 5, seed: int = 0) -> Da
 
 def with_stratified_folds(vessels: DataFrame, n_folds: int = 5, seed: int = 42) -> DataFrame:
     """Add a shuffled ``fold``; within each ``label`` the folds' sizes differ by at most one."""
-    dealt = with_position(vessels.withColumn("ticket", _ticket(seed)), ["label"], ["ticket", "ship"])
+    shuffled = vessels.withColumn("ticket", _ticket(seed))
+    dealt = with_position(shuffled, ["label"], ["ticket", "ship"])
     return dealt.withColumn("fold", F.expr(f"int(pos % {n_folds})")).drop("ticket", "pos")
 
 

@@ -47,7 +47,9 @@ from wakeline.workspace import fan_out, materialize, run_concurrently
 _TWENTY_FOLDS = partial(with_stratified_folds, n_folds=20, seed=2020)
 
 
-def classify_basic_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_basic_cv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Basic features and five-fold boosted trees that stop on held-out macro-F1."""
     output, table = output_folder(spark, output_dir), all_vessels(spark, data_dir)
     verdicts = _average_folds(output, table, BASIC, presets.STOPPED_ON_F1, n_folds=5)
@@ -181,8 +183,10 @@ def classify_weighted_blend(
         .withColumn("vote", ensembles.blend_vote(models))
         .withColumns({name: F.when(F.col("label").isNotNull(), own[name]) for name in own})
     )
-    votes = ensembles.name_decisions(ensembles.count_votes(ballots, [*IDENTITY, *own], F.col("vote")))
-    return _conclude(output, materialize(votes.select(*IDENTITY, *class_names("votes"), *own, "pred")))
+    votes = ensembles.count_votes(ballots, [*IDENTITY, *own], F.col("vote"))
+    verdicts = ensembles.name_decisions(votes)
+    verdicts = verdicts.select(*IDENTITY, *class_names("votes"), *own, "pred")
+    return _conclude(output, materialize(verdicts))
 
 
 def classify_from_track_files(
@@ -222,7 +226,8 @@ def _average_folds(
     output: Location, table: DataFrame, features: FeatureSet, learner: Boosting, n_folds: int
 ) -> DataFrame:
     """Cross-validate one learner, report its importances, and average its fold models."""
-    vessels = learning_table(table, features.columns, partial(with_stratified_folds, n_folds=n_folds))
+    split = partial(with_stratified_folds, n_folds=n_folds)
+    vessels = learning_table(table, features.columns, split)
     fitted, scores = cross_validate(vessels, [learner])
     reporting.report_importances(output, fitted, features.columns)
     scores = scores.withColumn("best_round", F.expr("if(fold IS NULL, NULL, best_round)"))

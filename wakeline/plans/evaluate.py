@@ -11,16 +11,12 @@ from wakeline.functions.gear import gear_name
 from wakeline.functions.scores import argmax, class_columns, class_names, sigmoid
 from wakeline.learning import presets
 from wakeline.operators import ensembles, importances, metrics
+from wakeline.plans.inputs import stored_scores
 from wakeline.sources.csv_files import read_rankings, write_rankings
 from wakeline.sources.outputs import output_folder
 from wakeline.sources.tables import combine_sources, read_table
 
 
-def stored_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The usable rows of ``oof_scores`` or ``test_scores``, with one column per class."""
-    return ensembles.usable_scores(read_table(spark, data_dir, name))
-
-
 def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = read_table(spark, data_dir, "scored_vessels")
     return ensembles.with_truth(stored_scores(spark, data_dir, "oof_scores"), truth)
@@ -96,10 +92,13 @@ def blend_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensembles.summarize_blend(blend_weight_search(spark, data_dir))
 
 
-def rank_importances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank each model's features by mean importance, save the rankings as CSV and read them back."""
+def rank_importances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank each model's features by mean importance, save that as CSV and read it back."""
     ranked = importances.rank_features(read_table(spark, data_dir, "fold_importances"))
-    return read_rankings(spark, write_rankings(output_folder(spark, output_dir), "rankings", ranked))
+    path = write_rankings(output_folder(spark, output_dir), "rankings", ranked)
+    return read_rankings(spark, path)
 
 
 def compare_importances(spark: SparkSession, data_dir: str) -> DataFrame:

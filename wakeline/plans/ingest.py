@@ -60,7 +60,7 @@ def delivery_folders(output: Location, data_dir: str) -> Location:
 
 
 def audit_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file: lines that load, why others fail, and whether its name is its vessel's."""
+    """Per delivered file: lines that load, why others fail, and whether it is rightly named."""
     return audit_deliveries(read_table(spark, data_dir, "track_files"))
 
 
@@ -78,7 +78,8 @@ def consolidated_points_csv(
         path = write_points_csv(output, f"{source}.csv", points)
         return read_points_csv(spark, path, labelled=source == "train")
 
-    return combine_sources(dict(zip(POINT_TABLES, run_concurrently(spark, round_trip, POINT_TABLES))))
+    tables = run_concurrently(spark, round_trip, POINT_TABLES)
+    return combine_sources(dict(zip(POINT_TABLES, tables)))
 
 
 def merge_redelivered_tracks(

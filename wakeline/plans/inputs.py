@@ -1,13 +1,14 @@
-"""The feature tables that many jobs start from."""
+"""The feature and score tables that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning.validation import Split, learning_table
+from wakeline.operators.ensembles import usable_scores
 from wakeline.operators.feature_sets import BASIC, FeatureSet
 from wakeline.operators.features import vessel_features
 from wakeline.operators.scaling import standardize
 from wakeline.operators.splits import with_ordered_folds
-from wakeline.sources.tables import read_points
+from wakeline.sources.tables import read_points, read_table
 from wakeline.workspace import materialize
 
 
@@ -29,3 +30,8 @@ def labelled_folds(spark: SparkSession, data_dir: str, split: Split) -> DataFram
 def standard_folds(vessels: DataFrame) -> DataFrame:
     """The learning table of standardised basic features, with five folds in id order."""
     return learning_table(standardize(vessels, BASIC.columns), BASIC.columns, with_ordered_folds)
+
+
+def stored_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The usable rows of ``oof_scores`` or ``test_scores``, with one column per class."""
+    return usable_scores(read_table(spark, data_dir, name))

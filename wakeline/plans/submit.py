@@ -10,7 +10,8 @@ from wakeline.functions import scores as rules
 from wakeline.functions.gear import gear_name
 from wakeline.functions.scores import TIE, class_columns
 from wakeline.operators import ensembles
-from wakeline.plans.evaluate import blend_weight_search, stored_scores, tune_cascade
+from wakeline.plans.evaluate import blend_weight_search, tune_cascade
+from wakeline.plans.inputs import stored_scores
 from wakeline.plans.reporting import publish
 from wakeline.sources.csv_files import write_csv
 from wakeline.sources.outputs import output_folder
@@ -23,7 +24,8 @@ def average_fold_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Per model, predict the class with the highest mean probability over its folds."""
-    means = ensembles.average_scores(stored_scores(spark, data_dir, "test_scores"), ["model", "ship"])
+    scores = stored_scores(spark, data_dir, "test_scores")
+    means = ensembles.average_scores(scores, ["model", "ship"])
     verdicts = materialize(means.withColumn("pred", gear_name(rules.argmax(class_columns(), TIE))))
     publish(output_folder(spark, output_dir), verdicts, per="model")
     return verdicts
@@ -70,7 +72,8 @@ def blend_vote_submission(
     stacked = ensembles.stack(stored_scores(spark, data_dir, "test_scores"), ["ship", "fold"])
     trials = blend_weight_search(spark, data_dir)
     ballots = ensembles.with_best_weights(stacked.where("complete"), trials)
-    votes = ensembles.count_votes(ballots, ["ship"], ensembles.blend_vote(ensembles.stacked_models()))
+    vote = ensembles.blend_vote(ensembles.stacked_models())
+    votes = ensembles.count_votes(ballots, ["ship"], vote)
     output = output_folder(spark, output_dir)
     return _publish_with_gaps(output, data_dir, ensembles.name_decisions(votes))
 

@@ -46,7 +46,8 @@ def _features(spark: SparkSession, data_dir: str, *blocks: Iterable[str]) -> Dat
 def parse_report_times(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each report's timestamp and calendar fields, and whether its time text is valid."""
     timed = with_calendar(_reports(spark, data_dir), year)
-    return timed.selectExpr("ship", "seq", "ts IS NOT NULL AS is_valid", "ts", *calendar_parts("ts"))
+    is_valid = "ts IS NOT NULL AS is_valid"
+    return timed.selectExpr("ship", "seq", is_valid, "ts", *calendar_parts("ts"))
 
 
 def velocity_components(spark: SparkSession, data_dir: str) -> DataFrame:

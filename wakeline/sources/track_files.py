@@ -57,7 +57,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fault`` and, where it has none, its fields; empty fields are null."""
     fields = F.when(F.col("fault").isNull(), F.split("text", ","))
     split = lines.withColumn("fault", line_fault()).withColumn("fields", fields)
-    kinds = {"ship": "bigint", **dict.fromkeys(SIGNALS, "double"), "time": "string", "type": "string"}
+    numbers = dict.fromkeys(SIGNALS, "double")
+    kinds = {"ship": "bigint", **numbers, "time": "string", "type": "string"}
     values = {
         name: F.expr(f"{kind}(nullif(get(fields, {place}), ''))")
         for place, (name, kind) in enumerate(kinds.items())
@@ -144,7 +145,8 @@ def lay_out_deliveries(deliveries: DataFrame, folder: Location) -> DataFrame:
         # Spark's writers cannot name their files, so each task writes its own through Arrow.
         target, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         for batch in batches:
-            for file_id, kind, content in zip(batch["file_id"], batch["labelled"], batch["content"]):
+            files = zip(batch["file_id"], batch["labelled"], batch["content"])
+            for file_id, kind, content in files:
                 subfolder = os.path.join(base, FOLDERS[kind.as_py()])
                 # Readers skip hidden names, so a lost task never leaves half a file to be read.
                 draft = f"{subfolder}/.{uuid.uuid4().hex}"

@@ -14,7 +14,9 @@ from wakeline.sources.track_files import accepted_points, all_points, ingested_t
 from wakeline.streaming.running import Running, start
 
 
-def ingest_deliveries(deliveries: DataFrame, output: Location, interval: str | None = None) -> Running:
+def ingest_deliveries(
+    deliveries: DataFrame, output: Location, interval: str | None = None
+) -> Running:
     """Append each delivery's lines to the two point tables or to the quarantine, exactly once.
 
     The stream has no state and no shuffle. Spark's file sink logs the files of every batch, so

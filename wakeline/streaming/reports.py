@@ -52,7 +52,9 @@ def maintain_features(reports: DataFrame, output: Location, interval: str | None
     return Running([start(writer, output, "features", interval)], table.read)
 
 
-def maintain_daily_activity(feed: DataFrame, output: Location, interval: str | None = None) -> Running:
+def maintain_daily_activity(
+    feed: DataFrame, output: Location, interval: str | None = None
+) -> Running:
     """Keep each vessel's daily counts of working and idle reports in the table ``days``.
 
     The state holds, per report, its newest message and every date that any of its messages gave.
@@ -92,4 +94,5 @@ def maintain_daily_activity(feed: DataFrame, output: Location, interval: str | N
         days.upsert(add_up(lookup_join(on_dates, touched, DAY, "left_semi")), batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(store)
-    return Running([start(writer, output, "days", interval)], lambda: days.read().where("n_reports > 0"))
+    query = start(writer, output, "days", interval)
+    return Running([query], lambda: days.read().where("n_reports > 0"))
