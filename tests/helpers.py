@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.gear import GEAR_CLASSES
+from wakeline.sources.storage import Location
 from wakeline.sources.tables import SCHEMAS
 
 SEINE, GILLNET, TRAWL = GEAR_CLASSES
@@ -99,6 +100,11 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return found
 
 
+def stored(spark: SparkSession, path: Path) -> DataFrame:
+    """The current version of a table in an output folder."""
+    return Location(spark, str(path)).read_table()
+
+
 def csv_rows(path: Path) -> list[list[str]]:
     """The rows of a CSV file, or of all parts of a folder that Spark wrote."""
     rows = []

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.helpers import assert_probabilities, assert_same, csv_rows, macro_f1, run_sql
+from tests.helpers import assert_probabilities, assert_same, csv_rows, macro_f1, run_sql, stored
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.plans import classify, ingest_sql
 from wakeline.plans.features_sql import VESSEL_LABELS
@@ -151,22 +151,14 @@ def test_the_weighted_blend(run):
 
 
 def test_the_chain_from_files_uses_newest_tracks_and_resumes(spark, awkward_dir, tmp_path):
-    def files(table):
-        return set((tmp_path / table).glob("*.parquet"))
-
     first = classify.classify_from_track_files(spark, awkward_dir, str(tmp_path)).toArrow()
     assert_probabilities(first.to_pandas())
     newest_tracks = f"""
-        SELECT if(labelled, 'train', 'test') AS source, ship, count(*) AS n_points FROM (
-            SELECT * FROM ({ingest_sql.ACCEPTED_LINES}) JOIN track_files USING (file_id, labelled)
-            QUALIFY 1 = rank()
-                OVER (PARTITION BY labelled, ship ORDER BY delivered_at DESC, file_id DESC)
-        ) GROUP BY labelled, ship
-        HAVING NOT labelled OR arg_min_null(type, seq) IN {GEAR_CLASSES}"""
+        SELECT source, ship, count(*) AS n_points FROM ({ingest_sql.NEWEST_TRACKS}) GROUP BY 1, 2
+        HAVING source = 'test' OR arg_min_null(type, seq) IN {GEAR_CLASSES}"""
     assert_same(first.select(["source", "ship", "n_points"]), run_sql(awkward_dir, newest_tracks))
 
-    before = {table: files(table) for table in ("labelled_points", "basic_features", "models")}
-    (tmp_path / "models" / MARKER).unlink()
+    (tmp_path / "models" / "v000001" / MARKER).unlink()
     assert_same(classify.classify_from_track_files(spark, awkward_dir, str(tmp_path)), first)
-    assert [files(table) == before[table] for table in before] == [True, True, False]
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
+    assert [again.parent.name for again in tmp_path.rglob("v000002")] == ["models"]
+    assert stored(spark, tmp_path / "quarantine").count() > 0

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.helpers import assert_same
+from tests.helpers import assert_same, csv_rows
 from wakeline import cli
+from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.plans import evaluate
 
 
@@ -15,12 +16,26 @@ def test_a_job_takes_options_and_stores_its_result(spark, tiny_dir, tmp_path, ca
 
 def test_a_job_writes_its_files_to_the_output_folder(spark, tiny_dir, tmp_path):
     cli.main(["rank_importances", tiny_dir, str(tmp_path)])
-    (ranking,) = (tmp_path / "rankings" / "model=0").glob("part-*.csv")
+    (ranking,) = tmp_path.glob("rankings/v000001/model=0/part-*.csv")
     header, *lines = ranking.read_text(encoding="utf-8").splitlines()
     assert header == "name,score,n_folds,rank"
     assert [int(line.rsplit(",", 1)[1]) for line in lines] == list(range(1, len(lines) + 1))
 
 
+def test_from_csv_folders_to_predictions(spark, tmp_path):
+    # These track files are made up for the test: the speed gives the gear away.
+    for ship in range(126):
+        label = ship % 3
+        gear, folder = (f",{GEAR_CLASSES[label]}", "labelled") if ship < 120 else ("", "unlabelled")
+        lines = [f"{ship},{n},{n},{3 * label + n / 9},90,1110 1{n}:00:00{gear}" for n in range(4)]
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"{ship}.csv").write_bytes("\n".join(["header", *lines]).encode())
+    cli.main(["point_tables_from_folders", str(tmp_path), str(tmp_path / "data")])
+    cli.main(["classify_basic_cv", str(tmp_path / "data"), str(tmp_path / "out")])
+    predictions = sorted(csv_rows(*tmp_path.glob("out/predictions_*")))
+    assert predictions == [[str(ship), GEAR_CLASSES[ship % 3]] for ship in range(120, 126)]
+
+
 def test_every_job_has_help(capsys):
     assert "classify_basic_cv" in cli.build_parser().format_help()
     for name in cli.jobs():

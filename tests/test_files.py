@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,7 @@ from tests.helpers import (
     csv_rows,
     frame,
     points_frame,
+    stored,
     track,
     write_table,
 )
@@ -50,19 +52,14 @@ def test_track_folders_load_by_position_and_quarantine_the_rest(spark, tmp_path)
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content.encode())
     out = tmp_path / "out"
-    ingest.ingest_track_folders(spark, str(tmp_path / "in"), str(out))
-    (out / "labelled_points" / MARKER).unlink()
-    points = by_key(
-        ingest.ingest_track_folders(spark, str(tmp_path / "in"), str(out)),
-        "labelled",
-        "ship",
-        "seq",
-    )
+    for _ in range(2):
+        loaded = ingest.ingest_track_folders(spark, str(tmp_path / "in"), str(out))
+    points = by_key(loaded, "labelled", "ship", "seq")
 
     assert set(points) == {(True, 7, 0), (True, 7, 2), (True, 8, 0), (False, 7, 0)}
     assert points[True, 7, 0][4:] == (1.5, 2, 3, 90, "1110 11:58:19", TRAWL)
     assert points[True, 7, 2][4:] == (0, None, None, 0, None, None)
-    assert set(map(tuple, spark.read.parquet(str(out / "quarantine")).collect())) == {
+    assert set(map(tuple, stored(spark, out / "quarantine").collect())) == {
         (7, 1, True, "bad_width", "7,oops"),
         (7, 1, False, "bad_ship", "x,9,9,9,9,t"),
         (7, 2, False, "bad_number", "7,9,9,1e3,9,t"),
@@ -93,17 +90,19 @@ def test_deliveries_are_laid_out_in_a_folder_with_an_odd_name(spark, tiny_dir, t
 
 @settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(' \t\r\n",\\#\0\ufeff渔a'), min_size=40))
-@example(['"', '""', "\\", '\\"', "\r", "\r\n", "a\n", " ", "null", "\\N", "x" * 100_000])
+@example(['"\0', '"', '""', "\\", '\\"', "\r", "\r\n", "a\n", " ", "null", "\\N", "x" * 100_000])
 def test_any_text_survives_the_points_csv(spark, folder, texts):
     points = points_frame(spark, track(1, time=texts, type=texts[::-1]))
-    path = csv_files.write_points_csv(folder, "points", points)
-    back = csv_files.read_points_csv(spark, path, labelled=True)
+    with folder.new_version() as version:
+        csv_files.write_points_csv(points, version.uri)
+    back = csv_files.read_points_csv(spark, version.uri, labelled=True)
     assert_same(back, points.replace("", None))
 
 
-def test_the_points_csv_has_an_unnamed_index_and_exact_numbers(spark, folder, tmp_path):
+def test_the_points_csv_has_an_unnamed_index_and_exact_numbers(spark, tmp_path):
     points = points_frame(spark, track(2**63 - 1, x=[0.1 + 0.2, 5e-324, 1.7e308])).coalesce(1)
-    path = csv_files.write_points_csv(folder, "points", points)
+    path = str(tmp_path / "points")
+    csv_files.write_points_csv(points, path)
     assert csv_rows(tmp_path / "points")[0] == ["", "ship", "x", "y", "v", "d", "time", "type"]
     assert csv_files.read_points_csv(spark, path, labelled=True).collect() == points.collect()
 
@@ -111,7 +110,8 @@ def test_the_points_csv_has_an_unnamed_index_and_exact_numbers(spark, folder, tm
 def test_prediction_files_are_headerless_and_timestamps_keep_them_apart(spark, folder, tmp_path):
     predictions = frame(spark, [(1, TRAWL), (2, SEINE)], "ship BIGINT, pred STRING")
     for _ in range(2):
-        outputs.write_predictions(folder, predictions, timestamped=True, single_file=True)
+        path = outputs.timestamped(folder, "predictions")
+        outputs.write_predictions(predictions, path, single_file=True)
     written = list(tmp_path.glob("predictions_*"))
     assert len(written) == 2 and len(list(written[0].glob("part-*"))) == 1
     assert sorted(csv_rows(written[0])) == [["1", TRAWL], ["2", SEINE]]
@@ -122,6 +122,17 @@ def test_a_report_is_refused_rather_than_cut_short(spark, folder):
         outputs.write_report(folder, "huge", spark.range(outputs.MAX_REPORT_ROWS + 1))
 
 
+def test_a_stopped_rewrite_leaves_the_earlier_table_and_other_files(spark, folder, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    folder.write_table(spark.range(3))
+    with pytest.raises(KeyboardInterrupt), folder.new_version() as version:
+        spark.range(5).write.parquet(version.uri)
+        raise KeyboardInterrupt
+    assert folder.read_table().count() == 3
+    folder.write_table(spark.range(7))
+    assert folder.read_table().count() == 7 and (tmp_path / "notes.txt").exists()
+
+
 class TestStoredTable:
     @pytest.fixture
     def rows(self, spark):
@@ -141,20 +152,24 @@ class TestStoredTable:
         for row in [(1, 5, "a"), (1, 3, "late"), (3, 1, "b"), (1, 4, "late"), (3, 1, None)]:
             table.upsert(rows(row))
         assert self.values(table) == {1: "a", 2: "seed", 3: None}
-        assert not any("changes/version=0" in file for file in table.read().inputFiles())
+        assert not any("/changes/0/" in file for file in table.read().inputFiles())
 
     def test_an_unfinished_upsert_is_invisible_and_can_be_redone(self, table, rows, tmp_path):
-        table.upsert(rows((1, 1, "half")), version=0)
-        (tmp_path / "changes" / "version=0" / MARKER).unlink()
+        table.upsert(rows((1, 1, "half")), batch=0)
+        (tmp_path / "changes" / "0" / "v000001" / MARKER).unlink()
         assert self.values(table) == {1: "seed", 2: "seed"}
-        table.upsert(rows((2, 1, "whole")), version=0)
+        table.upsert(rows((2, 1, "whole")), batch=0)
         assert self.values(table) == {1: "seed", 2: "whole"}
 
+    def test_a_gap_in_the_batches_is_refused(self, table, rows):
+        with pytest.raises(FileNotFoundError, match="lacks batch 0"):
+            table.upsert(rows((1, 1, "orphan")), batch=4)
+
     def test_a_replay_writes_nothing(self, table, rows, tmp_path):
-        table.upsert(rows((1, 1, "once")), version=0)
+        table.upsert(rows((1, 1, "once")), batch=0)
         before = files_under(tmp_path)
         table.seed(rows((9, 9, "again")))
-        table.upsert(rows((1, 1, "once")), version=0)
+        table.upsert(rows((1, 1, "once")), batch=0)
         assert files_under(tmp_path) == before
 
 
@@ -173,41 +188,37 @@ def test_merging_files_in_separate_runs_ignores_their_order(spark, tmp_path):
 
 
 def test_a_refresh_builds_on_earlier_feeds_and_rewrites_only_touched_vessels(spark, tmp_path):
-    stored = [row[:-1] for row in track(1, x=[1.0, 2.0]) + track(2, x=[7.0])]
+    reports = [row[:-1] for row in track(1, x=[1.0, 2.0]) + track(2, x=[7.0])]
     for run, (seq, x) in enumerate([(0, 10.0), (5, 100.0), (5, 100.0)]):
         data = tmp_path / f"run{run}"
-        write_table(data, "test_points", stored)
+        write_table(data, "test_points", reports)
         write_table(data, "report_feed", [(seq, datetime(2022, 10, 1), 1, seq, x)])
         table = features.refresh_track_features(spark, str(data), str(tmp_path / "out"))
     rows = table.select("ship", "refreshed", "x_sum").collect()
     assert sorted(map(tuple, rows)) == [(1, True, 112), (2, False, 7)]
-    changes = spark.read.parquet(str(tmp_path / "out" / "basic_features" / "changes"))
+    changes = spark.read.parquet(str(tmp_path / "out" / "basic_features" / "changes" / "*" / "*"))
     assert {row.ship for row in changes.collect()} == {1}
 
 
-def test_the_feature_store_is_reused_only_while_it_is_whole_and_current(
-    spark, tiny_dir, folder, tmp_path
-):
+def test_the_feature_store_is_reused_only_while_it_is_whole_and_current(spark, tiny_dir, folder):
     points, chosen = read_points(spark, tiny_dir), BASIC.narrowed(["v_mean", "x_count"])
-    store = tmp_path / "features"
 
     def build(origin):
         table = stored_features(folder, points, chosen, origin).toArrow()
-        return table, set(store.glob("source=*/*.parquet"))
+        return table, Path(folder.current().uri)
 
-    first, files = build("monday")
-    description = json.loads((store / "_description.json").read_text(encoding="utf-8"))
+    first, version = build("monday")
+    description = json.loads((version / "description.json").read_text(encoding="utf-8"))
     assert description["features"]["columns"] == ["v_mean", "x_count"]
     assert description["classes"][2] == TRAWL
-    assert build("monday")[1] == files
+    assert build("monday")[1] == version
 
-    for lost in (lambda: store / MARKER, lambda: next(store.glob("source=test/*.parquet"))):
-        lost().unlink()
-        rebuilt, new_files = build("monday")
-        assert new_files.isdisjoint(files)
+    for lost in (MARKER, "tables/source=test/*.parquet"):
+        damaged = build(lost)[1]
+        next(damaged.glob(lost)).unlink()
+        rebuilt, newest = build(lost)
+        assert version < damaged < newest
         assert_same(rebuilt, first)
-        files = new_files
-    assert build("tuesday")[1].isdisjoint(files)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -9,7 +9,7 @@ from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.learning import base_learners
 from wakeline.learning.logistic import logistic_fold_scores
 from wakeline.learning.naive_bayes import naive_bayes_fold_scores
-from wakeline.plans import evaluate, learners, prepare
+from wakeline.plans import evaluate, learners, prepare, submit
 
 LEARNING_SCHEMA = "source STRING, ship BIGINT, label INT, fold INT, features ARRAY<DOUBLE>"
 
@@ -74,12 +74,24 @@ def test_the_meta_forest_follows_its_models(spark, small_dir, tmp_path):
     assert macro_f1(train.label, train.pred) >= 0.8
     stacked = evaluate.stack_scores(spark, small_dir).toPandas()
     stacked = stacked[stacked.complete & (stacked.source == "test")]
-    assert len(stacked) == len(test) == len(csv_rows(tmp_path / "predictions"))
+    assert len(stacked) == len(test) == len(csv_rows(*tmp_path.glob("predictions_*")))
     both = test.merge(stacked, on="ship")
     summed = both.filter(regex="^m._p.$").to_numpy().reshape(-1, 3, 3).sum(axis=1)
     assert np.mean(np.take(GEAR_CLASSES, summed.argmax(axis=1)) == both.pred) >= 0.8
 
 
+def test_stored_scores_feed_evaluation_and_submission(spark, small_dir, tmp_path):
+    scores = learners.store_fold_scores(spark, small_dir, str(tmp_path)).toPandas()
+    per_vessel = scores.groupby(["source", "ship"]).size()
+    assert set(per_vessel["train"]) == {3} and set(per_vessel["test"]) == {15}
+    overall = evaluate.macro_f1_report(spark, str(tmp_path)).where("scope = 'all'").collect()
+    assert [row.n_vessels for row in overall] == [len(per_vessel["train"])] * 3
+    assert all(0.55 <= row.macro_f1 < 0.95 for row in overall)
+    assert submit.blend_vote_submission(spark, str(tmp_path)).count() == len(per_vessel["test"])
+    assert evaluate.margin_decisions(spark, str(tmp_path)).count() == len(per_vessel["train"])
+    assert evaluate.rank_importances(spark, str(tmp_path)).count() == 3 * 80
+
+
 def test_a_saved_model_scores_raw_points_as_the_fitted_one_did(spark, small_dir, tmp_path):
     verdicts = learners.score_with_saved_model(spark, small_dir, str(tmp_path))
     rows = verdicts.toPandas()

@@ -2,9 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, by_key, csv_rows, frame, write_table
+from wakeline.learning.evaluator import MacroF1Evaluator
 from wakeline.operators import ensembles, metrics
 from wakeline.plans import evaluate, submit
 from wakeline.sources.tables import read_table
@@ -17,6 +21,23 @@ def test_macro_f1_weighs_classes_equally(spark):
     assert (row.f1_2, row.f1_3, row.macro_f1) == (0, None, pytest.approx(0.452381))
 
 
+def test_the_evaluator_steers_an_mllib_search(spark):
+    vessels = spark.range(60).select(
+        array_to_vector(F.array(F.col("id") % 3)).alias("features"),
+        F.expr("double(id % 3) AS gear"),
+        F.expr("int(id % 2) AS fold"),
+    )
+    tree = DecisionTreeClassifier(labelCol="gear")
+    search = CrossValidator(
+        estimator=tree,
+        estimatorParamMaps=[{tree.maxDepth: 0}, {tree.maxDepth: 2}],
+        evaluator=MacroF1Evaluator(label="gear"),
+        numFolds=2,
+        foldCol="fold",
+    )
+    assert search.fit(vessels).avgMetrics == pytest.approx([1 / 6, 1])
+
+
 def test_a_tied_vote_goes_to_the_lowest_class(spark):
     ballots = frame(spark, [(1, vote) for vote in (2, 2, 1, 1, 0)], "ship BIGINT, choice INT")
     row = ensembles.count_votes(ballots, ["ship"], F.col("choice")).first()
@@ -66,7 +87,8 @@ def test_every_vessel_is_predicted_or_listed_as_left_out(spark, awkward_dir, tmp
     rows = job(spark, awkward_dir, str(tmp_path)).collect()
     (written,) = tmp_path.glob("predictions_*")
     assert sorted(csv_rows(written)) == sorted([str(row.ship), row.pred] for row in rows)
-    left_out = [int(ship) for (ship,) in csv_rows(tmp_path / "left_out") if ship != "ship"]
+    (listed,) = tmp_path.glob("left_out_*")
+    left_out = [int(ship) for (ship,) in csv_rows(listed) if ship != "ship"]
     ships = {row.ship for row in read_table(spark, awkward_dir, "test_scores").collect()}
     assert left_out and sorted(left_out + [row.ship for row in rows]) == sorted(ships)
 

@@ -6,7 +6,17 @@ from math import inf, isfinite, sqrt
 import numpy as np
 import pytest
 
-from tests.helpers import SEINE, TRAWL, assert_same, by_key, csv_rows, frame, points_frame, track
+from tests.helpers import (
+    SEINE,
+    TRAWL,
+    assert_same,
+    by_key,
+    csv_rows,
+    frame,
+    points_frame,
+    stored,
+    track,
+)
 from wakeline import limits
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.operators import inspection, labels, scaling, selection, splits
@@ -50,7 +60,7 @@ def test_draws_are_repeatable_and_ignore_track_length(spark):
 
 def test_the_stored_dictionary_decodes_what_it_encoded(spark, awkward_dir, tmp_path):
     encoded = prepare.encode_labels(spark, awkward_dir, str(tmp_path))
-    dictionary = spark.read.parquet(str(tmp_path / "label_dictionary"))
+    dictionary = stored(spark, tmp_path / "label_dictionary")
     assert_same(labels.decode(encoded.drop("type"), dictionary).select(encoded.columns), encoded)
 
 

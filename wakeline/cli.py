@@ -75,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job, and store the rows it returns as the Parquet table ``results/<job>``."""
+    """Run a job, store its rows as the Parquet table ``results/<job>``, and print the path."""
     options = vars(build_parser().parse_args(arguments))
     name, output_dir = options.pop("job"), options["output_dir"]
     job = jobs()[name]
@@ -85,6 +85,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
-    results = Location(spark, output_dir) / "results"
-    results.write_table(name, job(spark, **options))
-    print((results / name).uri)
+    result = Location(spark, output_dir) / "results" / name
+    result.write_table(job(spark, **options))
+    print(result.current().uri)

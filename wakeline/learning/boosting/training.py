@@ -32,6 +32,7 @@ FITTED_SCHEMA = pa.schema(
         **dict.fromkeys(METRICS, pa.list_(pa.float64())),
         "confusion": pa.list_(pa.int64()),
         "gains": pa.list_(pa.float64()),
+        "n_splits": pa.list_(pa.int64()),
         "forest": FOREST_TYPE,
     }
 )
@@ -45,7 +46,7 @@ def fit_boosted(labelled: DataFrame, fits: Sequence[Fit], n_classes: int = N_CLA
     - ``model``, ``fold``, and ``n_train`` and ``n_valid``, the vessels outside and inside it;
     - ``log_loss``, ``error_rate`` and ``macro_f1`` on the held-out fold after every round run;
     - ``best_round``, the last one kept, counted from 1, and the held-out ``confusion`` after it;
-    - ``gains``, the loss that each feature's splits saved, and the trees as a ``forest``.
+    - per feature, its ``n_splits`` and their ``gains`` in loss, and the trees as a ``forest``.
     """
     return materialize(fit_binned(bin_features(labelled), fits, n_classes))
 
@@ -109,6 +110,8 @@ def _boost(
             break
 
     kept, confusion = grown[: best + 1], history[best]["confusion"]
+    features = np.concatenate([tree.feature for tree in kept])
+    gains = np.concatenate([tree.gain for tree in kept])
     row = {
         "model": fit.model,
         "fold": fit.fold,
@@ -117,7 +120,8 @@ def _boost(
         "best_round": len(kept),
         **{metric: [measures[metric] for measures in history] for metric in METRICS},
         "confusion": confusion.ravel(),
-        "gains": sum(np.bincount(tree.feature, tree.gain, len(edges)) for tree in kept),
+        "gains": np.bincount(features, gains, len(edges)),
+        "n_splits": np.bincount(features[gains > 0], minlength=len(edges)),
         "forest": export_forest(kept, thresholds(edges, settings.bins)),
     }
     return pa.RecordBatch.from_pylist([row], FITTED_SCHEMA)

@@ -140,3 +140,10 @@ def feature_importances(fitted: DataFrame, names: Sequence[str]) -> DataFrame:
     gains = gains.selectExpr("model", "fold", "total", "posexplode(gains) AS (place, gain)")
     name = text_list(names)[F.col("place")].alias("name")
     return gains.select(name, "model", "fold", F.expr("if(total = 0, 0D, gain / total) AS score"))
+
+
+def split_counts(fitted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per fit and feature ``name``, the number of splits on it, as ``score``."""
+    counts = fitted.selectExpr("model", "fold", "posexplode(n_splits) AS (place, n)")
+    name = text_list(names)[F.col("place")].alias("name")
+    return counts.select(name, "model", "fold", F.col("n").cast("double").alias("score"))

@@ -1,19 +1,22 @@
-"""A k-nearest-neighbour join that never forms all pairs.
+"""A k-nearest-neighbour join that emits at most k rows per query and block.
 
 Candidates are grouped into the Voronoi cells of a bounded number of pivots. A query first
 searches the cells nearest to it, which gives it k neighbours and so a radius. It then visits only
 the further cells whose border lies within that radius, so nothing closer can be missed (Lu, Shen,
-Chen and Ooi, 2012). Crowded cells are cut into blocks on both sides, and a task returns at most k
-rows per query.
+Chen and Ooi, 2012). Crowded cells are cut into blocks on both sides.
+
+With dozens of independent features, a full radius reaches into most cells, and exactness costs
+almost as much arithmetic as comparing all pairs. A ``reach`` below 1 avoids that.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -24,7 +27,7 @@ from wakeline.operators.skew import salt
 from wakeline.workspace import materialize
 
 # Bounds the pivot table that every task receives.
-MAX_CELLS = 16_384
+MAX_CELLS = 4_096
 
 # Most queries, and most candidates, in one task's block.
 MAX_BLOCK_ROWS = 16_384
@@ -104,19 +107,13 @@ def nearest_neighbours(
 
 
 def _assign_cells(candidates: DataFrame, n_cells: int) -> tuple[DataFrame, Cells]:
-    """Draw pivots from the candidates, so that cells are small where candidates are dense."""
-    drawn = candidates.orderBy(F.xxhash64("neighbour")).limit(n_cells).select("features")
-    pivots = np.unique(to_matrix(drawn.toArrow()["features"]), axis=0)
-    cells = Cells(pivots, np.zeros(len(pivots), int))
-
-    def home_cell(features: pa.Array) -> pa.Array:
-        squared = _chunks(partial(_squared_distances, others=pivots), cells, to_matrix(features))
-        return pa.array(np.concatenate([chunk.argmin(axis=1) for chunk in squared]), pa.int32())
-
-    placed = materialize(candidates.withColumn("cell", F.arrow_udf(home_cell, "int")("features")))
-    counts = placed.groupBy("cell").count().toArrow()
-    cells.sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return placed, cells
+    """A few k-means steps from random candidates, so cells are small where candidates are dense."""
+    vectors = candidates.withColumn("vector", array_to_vector("features"))
+    means = KMeans(k=max(n_cells, 2), initMode="random", maxIter=3, seed=0)
+    model = means.setFeaturesCol("vector").setPredictionCol("cell").fit(vectors)
+    pivots = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes[: len(pivots)])
+    return materialize(model.transform(vectors).drop("vector")), Cells(pivots, sizes)
 
 
 def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:

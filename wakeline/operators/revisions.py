@@ -36,9 +36,3 @@ def newest_tracks(points: DataFrame, manifest: DataFrame) -> DataFrame:
     files = points.select(*track).distinct().join(manifest.select(*FILE_RECENCY), "file_id")
     winners = newest_rows(files, ["labelled", "ship"], FILE_RECENCY).select(*track)
     return lookup_join(points, winners, track, "left_semi")
-
-
-def apply_messages(points: DataFrame, messages: DataFrame) -> DataFrame:
-    """Replace or add the reports that ``messages`` state; these hold each report at most once."""
-    kept = points.join(messages, list(REPORT), "left_anti")
-    return kept.unionByName(messages.select(*points.columns))

@@ -14,6 +14,8 @@ from wakeline.operators.skew import (
     POSITION,
     Groups,
     Scan,
+    group_max,
+    group_min,
     group_sum,
     last_before,
     scan_groups,
@@ -44,7 +46,7 @@ def count_crossings(
     """
     tracks = split_by_size(points.select(*keys, "seq", *signals), keys)
     records = _records({s: {"n_values": f"count({s})", **_crossings(s)} for s in signals})
-    counted = _with_neighbours(tracks, signals).groupBy(*keys).agg(records.alias("records"))
+    counted = _in_context(tracks, signals).groupBy(*keys).agg(records.alias("records"))
     return counted.select(*keys, F.inline("records"))
 
 
@@ -65,7 +67,7 @@ def summarize_series(
     }
     series = {signal: signal for signal in signals}
     wide = (
-        _with_neighbours(tracks, signals)
+        _in_context(tracks, signals)
         .groupBy(*keys)
         .agg(*as_columns(aggregates))
         .join(exact_quantiles(tracks, series, list(SUMMARY_PERCENTS.values())), keys)
@@ -92,10 +94,12 @@ def _mean(name: str) -> str:
     return f"try_divide({name}_total, {name}_present)"
 
 
-def _with_neighbours(tracks: Groups, signals: Sequence[str]) -> DataFrame:
+def _in_context(tracks: Groups, signals: Sequence[str]) -> DataFrame:
+    """Reports with their place, previous values and track totals; Spark prunes what goes unused."""
     scans = {"pos": POSITION}
     for signal in signals:
         scans |= {f"{signal}_before": last_before(signal), **_mean_scans(signal, signal)}
+        scans |= {f"{signal}_low": group_min(signal), f"{signal}_high": group_max(signal)}
     return scan_groups(tracks, ["seq"], scans)
 
 
@@ -109,14 +113,13 @@ def _crossings(signal: str) -> Formulas:
 
 def _spread(signal: str) -> Formulas:
     variance = f"if(min({signal}) = max({signal}), 0D, var_pop({signal}))"
-    present = f"FILTER (WHERE {signal} IS NOT NULL)"
     return {
         "mean": f"avg({signal})",
         "std": f"sqrt({variance})",
         "var": variance,
         "mean_abs": f"avg(abs({signal}))",
-        "max_pos": f"min_by(pos, struct(-{signal}, pos)) {present}",
-        "min_pos": f"min_by(pos, struct({signal}, pos)) {present}",
+        "max_pos": f"min(if({signal} = {signal}_high, pos, NULL))",
+        "min_pos": f"min(if({signal} = {signal}_low, pos, NULL))",
         "max_value": f"max({signal})",
         "min_value": f"min({signal})",
     }

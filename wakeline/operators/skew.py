@@ -160,6 +160,11 @@ def group_min(value: str) -> Scan:
     return Scan("min", value, earlier_rows_only=False)
 
 
+def group_max(value: str) -> Scan:
+    """The highest ``value`` of the whole group."""
+    return Scan("max", value, earlier_rows_only=False)
+
+
 POSITION = sum_before("1")
 GROUP_SIZE = group_sum("1")
 

@@ -31,18 +31,17 @@ from wakeline.operators.feature_sets import BASIC, CACHE, FeatureSet
 from wakeline.operators.features import vessel_features
 from wakeline.operators.metrics import exact_auc
 from wakeline.operators.reports import VESSEL
-from wakeline.operators.revisions import newest_tracks
 from wakeline.operators.scaling import standardize
 from wakeline.operators.splits import with_holdout, with_ordered_folds, with_stratified_folds
 from wakeline.plans import reporting
 from wakeline.plans.features import cached_features
-from wakeline.plans.ingest import delivery_folders
+from wakeline.plans.ingest import point_tables_from_deliveries
 from wakeline.plans.inputs import all_vessels
 from wakeline.plans.prepare import MIN_IMPORTANCE, stored_importances
-from wakeline.sources import track_files
 from wakeline.sources.outputs import output_folder, write_report
 from wakeline.sources.storage import Location
-from wakeline.workspace import fan_out, materialize, run_concurrently
+from wakeline.sources.tables import POINT_TABLES, fingerprint_tables
+from wakeline.workspace import fan_out, materialize
 
 _TWENTY_FOLDS = partial(with_stratified_folds, n_folds=20, seed=2020)
 
@@ -53,7 +52,7 @@ def classify_basic_cv(
     """Basic features and five-fold boosted trees that stop on held-out macro-F1."""
     output, table = output_folder(spark, output_dir), all_vessels(spark, data_dir)
     verdicts = _average_folds(output, table, BASIC, presets.STOPPED_ON_F1, n_folds=5)
-    return _conclude(output, verdicts.drop("best_round"), timestamped=False)
+    return _conclude(output, verdicts.drop("best_round"))
 
 
 def classify_basic_logloss_cv(
@@ -62,7 +61,7 @@ def classify_basic_logloss_cv(
     """Basic features and five-fold boosted trees that stop on held-out log loss."""
     output, table = output_folder(spark, output_dir), all_vessels(spark, data_dir)
     verdicts = _average_folds(output, table, BASIC, presets.STOPPED_ON_LOSS, n_folds=5)
-    return _conclude(output, verdicts, timestamped=False)
+    return _conclude(output, verdicts)
 
 
 def classify_selected_cv(
@@ -198,24 +197,18 @@ def classify_from_track_files(
     deliveries resumes after the last one that was finished.
     """
     output = output_folder(spark, output_dir)
-    folders = delivery_folders(output, data_dir)
-    resume = partial(output.resume_table, origin=folders.uri)
-
-    lines = track_files.ingested_tables(track_files.read_track_folders(spark, folders.uri))
-    stored = run_concurrently(spark, lambda name: resume(name, build=lambda: lines[name]), lines)
-    points = track_files.all_points(dict(zip(lines, stored)))
-
-    def compute_features() -> DataFrame:
-        tracks = newest_tracks(points, folders.read_table("manifest"))
-        tracks = tracks.withColumn("source", F.expr("if(labelled, 'train', 'test')"))
-        return vessel_features(tracks, BASIC, extras={"n_points": "count(*)"})
-
-    table = resume("basic_features", build=compute_features)
+    points = point_tables_from_deliveries(spark, data_dir, output.uri)
+    origin = fingerprint_tables(spark, output.uri, *POINT_TABLES.values())
+    table = (output / "vessel_features").resume_table(
+        origin, lambda: vessel_features(points, BASIC, extras={"n_points": "count(*)"})
+    )
     vessels = learning_table(table, BASIC.columns, with_stratified_folds)
-    fitted = resume("models", build=lambda: fit_folds(vessels, [presets.STOPPED_ON_F1]))
+    fitted = (output / "models").resume_table(
+        origin, lambda: fit_folds(vessels, [presets.STOPPED_ON_F1])
+    )
     scores = score_boosted(fan_out(vessels), fitted)
     verdicts = materialize(decide(scores, [*VESSEL, "n_points", "label", "fold"]))
-    return _conclude(output, verdicts, timestamped=False)
+    return _conclude(output, verdicts)
 
 
 def _standard_cache(output: Location, data_dir: str) -> DataFrame:
@@ -274,7 +267,7 @@ def _hold_out(
     return verdicts
 
 
-def _conclude(output: Location, verdicts: DataFrame, timestamped: bool = True) -> DataFrame:
+def _conclude(output: Location, verdicts: DataFrame) -> DataFrame:
     reporting.report_f1(output, verdicts)
-    reporting.publish_unlabelled(output, verdicts, timestamped)
+    reporting.publish_unlabelled(output, verdicts)
     return verdicts

@@ -97,8 +97,9 @@ def rank_importances(
 ) -> DataFrame:
     """Rank each model's features by mean importance, save that as CSV and read it back."""
     ranked = importances.rank_features(read_table(spark, data_dir, "fold_importances"))
-    path = write_rankings(output_folder(spark, output_dir), "rankings", ranked)
-    return read_rankings(spark, path)
+    with (output_folder(spark, output_dir) / "rankings").new_version() as version:
+        write_rankings(ranked, version.uri)
+    return read_rankings(spark, version.uri)
 
 
 def compare_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.operators import inspection
 from wakeline.operators.reports import clean_signals
 from wakeline.operators.series import speed_series
 from wakeline.sources.tables import POINT_TABLES, combine_sources, read_table
 
 
+def preview_points(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
+    """The first reports of each point table, by ship and file order."""
+    previews = {
+        source: inspection.preview(read_table(spark, data_dir, name), ["ship", "seq"], n_rows)
+        for source, name in POINT_TABLES.items()
+    }
+    return clean_signals(combine_sources(previews))
+
+
+def gear_class_tracks(spark: SparkSession, data_dir: str, gear: str = GEAR_CLASSES[2]) -> DataFrame:
+    """The whole tracks of all vessels that ever report one ``gear``, such as the trawlers."""
+    points = clean_signals(read_table(spark, data_dir, "train_points"))
+    return inspection.keep_tracks(points, points.where(points["type"] == gear))
+
+
 def sample_class_paths(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The positions of ten randomly drawn vessels per gear class, one row per report."""
     points = clean_signals(read_table(spark, data_dir, "train_points"))

@@ -2,6 +2,16 @@
 
 from wakeline.plans.tracks_sql import reports
 
+POINT_PREVIEW = " UNION ALL BY NAME ".join(
+    f"""(SELECT '{source}' AS source, * EXCLUDE (ts) FROM {reports(f"{source}_points")}
+        ORDER BY ship, seq LIMIT 5)"""
+    for source in ("train", "test")
+)
+
+TRAWLER_TRACKS = f"""
+SELECT * EXCLUDE (ts) FROM {reports("train_points")}
+WHERE ship IN (SELECT ship FROM train_points WHERE type = '拖网')"""
+
 SPEED_PROFILES = f"""
 SELECT ship, seq, row_number() OVER (PARTITION BY ship ORDER BY seq) - 1 AS pos, v, d,
     avg(v) OVER (PARTITION BY ship) AS v_mean,

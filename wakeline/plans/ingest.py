@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.inspection import audit_deliveries, preview, table_shape
 from wakeline.operators.reports import clean_signals
-from wakeline.operators.revisions import FILE_RECENCY, newest_groups
+from wakeline.operators.revisions import FILE_RECENCY, newest_groups, newest_tracks
 from wakeline.sources import track_files
 from wakeline.sources.csv_files import read_points_csv, write_points_csv
 from wakeline.sources.outputs import output_folder, write_report
 from wakeline.sources.storage import Location
 from wakeline.sources.stored_tables import StoredGroups
-from wakeline.sources.tables import POINT_TABLES, combine_sources, fingerprint_tables, read_table
+from wakeline.sources.tables import (
+    POINT_TABLES,
+    as_table,
+    combine_sources,
+    fingerprint_tables,
+    read_points,
+    read_table,
+)
 from wakeline.workspace import run_concurrently
 
 
@@ -24,16 +31,7 @@ def ingest_track_folders(
     Returns one row per accepted line. Rejected lines go to the table ``quarantine``, and the
     tables' shapes and first rows are reported. A rerun replaces all three tables.
     """
-    output = output_folder(spark, output_dir)
-    tables = track_files.ingested_tables(track_files.read_track_folders(spark, data_dir))
-
-    def store(name: str) -> DataFrame:
-        stored = output.write_table(name, tables[name])
-        write_report(output, f"{name}_shape", table_shape(stored))
-        write_report(output, f"{name}_first_rows", preview(stored, ["file_id", "seq"]))
-        return stored
-
-    return track_files.all_points(dict(zip(tables, run_concurrently(spark, store, tables))))
+    return _load_folders(output_folder(spark, output_dir), data_dir)
 
 
 def ingest_track_files(
@@ -41,22 +39,41 @@ def ingest_track_files(
 ) -> DataFrame:
     """Lay the deliveries in ``track_files`` out as CSV folders, and load those.
 
-    Returns one row per accepted line. Repeated lines and redelivered files all stay.
+    Returns one row per accepted line. Repeated lines and redelivered files all stay. A rerun on
+    the same deliveries resumes after the last table that was finished.
     """
     output = output_folder(spark, output_dir)
-    return ingest_track_folders(spark, delivery_folders(output, data_dir).uri, output.uri)
+    folders = _delivery_folders(output, data_dir)
+    return _load_folders(output, folders.uri, origin=folders.uri)
 
 
-def delivery_folders(output: Location, data_dir: str) -> Location:
-    """The deliveries as CSV folders in ``output``, laid out unless an earlier run has.
+def point_tables_from_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the folders ``labelled`` and ``unlabelled`` into the point tables that other jobs read.
 
-    Each state of the deliveries gets its own folder, so files of an older one are never read.
+    ``output_dir`` then serves as their data folder. Where a vessel occurs in several files of a
+    folder, the one with the highest ``file_id`` is its track.
     """
-    origin = fingerprint_tables(output.spark, data_dir, "track_files")
-    folder = output / f"deliveries-{hashlib.sha256(origin.encode()).hexdigest()[:12]}"
-    if not (folder / "manifest").is_complete():
-        track_files.lay_out_deliveries(read_table(output.spark, data_dir, "track_files"), folder)
-    return folder
+    output = output_folder(spark, output_dir)
+    tracks = newest_groups(_load_folders(output, data_dir), ["labelled", "ship"], ["file_id"])
+    return _store_point_tables(output, tracks)
+
+
+def point_tables_from_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn ``track_files`` into the point tables that other jobs read, from each newest file.
+
+    ``output_dir`` then serves as their data folder. A rerun on the same deliveries resumes.
+    """
+    output = output_folder(spark, output_dir)
+    folders = _delivery_folders(output, data_dir)
+    if all((output / name).current(folders.uri) for name in POINT_TABLES.values()):
+        return read_points(spark, output.uri)
+    points = _load_folders(output, folders.uri, origin=folders.uri)
+    tracks = newest_tracks(points, (folders / "manifest").read_table())
+    return _store_point_tables(output, tracks, origin=folders.uri)
 
 
 def audit_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +86,16 @@ def consolidated_points_csv(
 ) -> DataFrame:
     """Export both point tables as CSV with a leading index column, and read them back.
 
-    Non-finite numbers and empty texts come back as null, and everything else unchanged.
+    Non-finite numbers and empty texts come back as null, and everything else unchanged. A rerun
+    replaces both exports.
     """
     output = output_folder(spark, output_dir)
 
     def round_trip(source: str) -> DataFrame:
         points = clean_signals(read_table(spark, data_dir, POINT_TABLES[source]))
-        path = write_points_csv(output, f"{source}.csv", points)
-        return read_points_csv(spark, path, labelled=source == "train")
+        with (output / f"{source}_csv").new_version() as version:
+            write_points_csv(points, version.uri)
+        return read_points_csv(spark, version.uri, labelled=source == "train")
 
     tables = run_concurrently(spark, round_trip, POINT_TABLES)
     return combine_sources(dict(zip(POINT_TABLES, tables)))
@@ -101,3 +120,33 @@ def merge_redelivered_tracks(
     table.seed(points.selectExpr("*", *undelivered))
     table.upsert(newest_groups(delivered, ["ship"], FILE_RECENCY))
     return table.read().drop("delivered_at")
+
+
+def _load_folders(output: Location, path: str, origin: str = "") -> DataFrame:
+    tables = track_files.ingested_tables(track_files.read_track_folders(output.spark, path))
+
+    def store(name: str) -> DataFrame:
+        stored = (output / name).resume_table(origin, lambda: tables[name])
+        write_report(output, f"{name}_shape", table_shape(stored))
+        write_report(output, f"{name}_first_rows", preview(stored, ["file_id", "seq"]))
+        return stored
+
+    return track_files.all_points(dict(zip(tables, run_concurrently(output.spark, store, tables))))
+
+
+def _store_point_tables(output: Location, tracks: DataFrame, origin: str = "") -> DataFrame:
+    for name, kind in (("train_points", "labelled"), ("test_points", "NOT labelled")):
+        (output / name).write_table(as_table(tracks.where(kind), name), origin)
+    return read_points(output.spark, output.uri)
+
+
+def _delivery_folders(output: Location, data_dir: str) -> Location:
+    """The deliveries as CSV folders in ``output``, laid out unless an earlier run has.
+
+    Each state of the deliveries gets its own folder, so files of an older one are never read.
+    """
+    origin = fingerprint_tables(output.spark, data_dir, "track_files")
+    folder = output / f"deliveries-{hashlib.sha256(origin.encode()).hexdigest()[:12]}"
+    if not (folder / "manifest").current():
+        track_files.lay_out_deliveries(read_table(output.spark, data_dir, "track_files"), folder)
+    return folder

@@ -27,6 +27,11 @@ ACCEPTED_LINES = f"""
 SELECT file_id, seq, labelled, ship, x, y, v, d, time, type
 FROM {_LINES} WHERE verdict = 'accepted'"""
 
+NEWEST_TRACKS = f"""
+SELECT if(labelled, 'train', 'test') AS source, ship, seq, x, y, v, d, time, type
+FROM {_LINES} WHERE verdict = 'accepted'
+QUALIFY rank() OVER (PARTITION BY labelled, ship ORDER BY delivered_at DESC, file_id DESC) = 1"""
+
 _VERDICTS = ("accepted", "bad_width", "bad_ship", "bad_number")
 
 TRACK_FILE_AUDIT = f"""

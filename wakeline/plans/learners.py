@@ -23,22 +23,23 @@ from wakeline.learning.validation import (
     fit_holdout,
     labelled,
     learning_table,
+    split_counts,
 )
 from wakeline.operators import ensembles
-from wakeline.operators.feature_sets import BASIC
+from wakeline.operators.feature_sets import BASIC, by_name
 from wakeline.operators.reports import VESSEL
 from wakeline.operators.scaling import standardize
-from wakeline.operators.splits import with_holdout
+from wakeline.operators.splits import with_holdout, with_stratified_folds
 from wakeline.plans import reporting
 from wakeline.plans.evaluate import stack_scores
 from wakeline.plans.inputs import all_vessels, standard_folds
 from wakeline.sources.outputs import output_folder
 from wakeline.sources.storage import Location
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import as_table, read_table
 from wakeline.workspace import materialize
 
 # The part of a vessel's search radius that the approximate neighbour search covers.
-APPROXIMATE_REACH = 0.3
+APPROXIMATE_REACH = 0.4
 
 # Naive Bayes probabilities closer than this are a tie.
 POSTERIOR_TIE = 1e-6
@@ -110,6 +111,33 @@ def approx_nearest_vessels(
     return neighbour_votes.labelled_neighbours(_standard_vectors(spark, data_dir), reach=reach)
 
 
+def store_fold_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_set: str = "spectral"
+) -> DataFrame:
+    """Cross-validate three boosted learners, and store the tables that evaluation starts from.
+
+    ``output_dir`` then serves as the data folder of the evaluation and submission jobs, so rules
+    and blends can be tried without fitting again. Importances are split counts, and the raw scores
+    are those of model 0. Returns every score that was given.
+    """
+    output, features = output_folder(spark, output_dir), by_name(feature_set)
+    table = all_vessels(spark, data_dir, features)
+    vessels = learning_table(table, features.columns, with_stratified_folds)
+    fitted, scores = cross_validate(vessels, presets.STACKED_LEARNERS)
+    lists = {"probs": F.array(*class_names("p")), "scores": F.array(*class_names("z"))}
+    scores = materialize(scores.withColumns({**lists, "fold": F.col("fit_fold")}))
+    tables = {
+        "scored_vessels": labelled(vessels),
+        "oof_scores": labelled(scores),
+        "raw_scores": labelled(scores).where("model = 0"),
+        "test_scores": scores.where("source = 'test'"),
+        "fold_importances": split_counts(fitted, features.columns),
+    }
+    for name, rows in tables.items():
+        (output / name).write_table(as_table(rows, name))
+    return scores.select(*VESSEL, "label", "model", "fold", *class_names())
+
+
 def stacked_meta_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -126,7 +154,7 @@ def stacked_meta_forest(
 
     scored = base_learners.fit_and_score(base_learners.random_forest(), labelled(vessels), vessels)
     verdicts = materialize(scored.withColumn("pred", gear_name(argmax(class_columns()))))
-    reporting.publish_unlabelled(output_folder(spark, output_dir), verdicts, timestamped=False)
+    reporting.publish_unlabelled(output_folder(spark, output_dir), verdicts)
     return verdicts
 
 
@@ -147,7 +175,7 @@ def score_with_saved_model(
     drift = F.greatest(*(F.abs(p - F.col("before")[c]) for c, p in enumerate(class_columns())))
     compared = after.join(before, list(VESSEL)).withColumn("same_as_fitted", drift <= TIE)
     verdicts = materialize(compared.drop("before"))
-    reporting.publish_unlabelled(output, verdicts, timestamped=False)
+    reporting.publish_unlabelled(output, verdicts)
     return verdicts
 
 
@@ -157,5 +185,5 @@ def apply_saved_model(
     """Classify the tracks in ``test_points`` with nothing but the model saved in ``model_dir``."""
     classifier = GearClassifier.load(Location(spark, str(model_dir)))
     verdicts = materialize(classifier.classify(read_table(spark, data_dir, "test_points")))
-    reporting.publish(output_folder(spark, output_dir), verdicts, timestamped=False)
+    reporting.publish(output_folder(spark, output_dir), verdicts)
     return verdicts

@@ -9,22 +9,20 @@ from wakeline.functions.gear import gear_label
 from wakeline.learning.validation import feature_importances, labelled
 from wakeline.operators.importances import rank_features
 from wakeline.operators.metrics import f1_scores, predicted_shares, with_scopes
-from wakeline.sources.outputs import write_predictions, write_report
+from wakeline.sources.outputs import timestamped, write_predictions, write_report
 from wakeline.sources.storage import Location
 
 
-def publish(
-    output: Location, predictions: DataFrame, timestamped: bool = True, per: str | None = None
-) -> None:
+def publish(output: Location, predictions: DataFrame, per: str | None = None) -> None:
     """Write the prediction file of materialized ``predictions``, and report their class shares."""
     by = [per] if per else []
-    write_predictions(output, predictions, timestamped, per)
+    write_predictions(predictions, timestamped(output, "predictions"), per)
     write_report(output, "class_shares", predicted_shares(predictions, by).orderBy(*by, "pred"))
 
 
-def publish_unlabelled(output: Location, verdicts: DataFrame, timestamped: bool = True) -> None:
+def publish_unlabelled(output: Location, verdicts: DataFrame) -> None:
     """``publish`` the verdicts on the vessels of source ``test``."""
-    publish(output, verdicts.where("source = 'test'"), timestamped)
+    publish(output, verdicts.where("source = 'test'"))
 
 
 def report_f1(output: Location, verdicts: DataFrame) -> None:

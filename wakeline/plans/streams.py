@@ -58,7 +58,7 @@ def stream_classify_track_files(
     The first run fits a classifier on ``train_points`` and saves it; later runs use that one.
     """
     output = output_folder(spark, output_dir)
-    if not (output / "model").is_complete():
+    if not (output / "model").current():
         fitted = fit_holdout(labelled_folds(spark, data_dir, with_holdout), presets.HOLDOUT)
         GearClassifier(fitted, BASIC).save(output / "model")
     files = stream_table(spark, data_dir, "track_files")

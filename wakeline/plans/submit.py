@@ -14,7 +14,7 @@ from wakeline.plans.evaluate import blend_weight_search, tune_cascade
 from wakeline.plans.inputs import stored_scores
 from wakeline.plans.reporting import publish
 from wakeline.sources.csv_files import write_csv
-from wakeline.sources.outputs import output_folder
+from wakeline.sources.outputs import output_folder, timestamped
 from wakeline.sources.storage import Location
 from wakeline.sources.tables import read_table
 from wakeline.workspace import materialize
@@ -47,7 +47,7 @@ def cascade_submission(
 ) -> DataFrame:
     """Tune the confidence cascade out of fold, and apply it to the unlabelled vessels.
 
-    Vessels that lack one of the three models are listed in ``left_out``.
+    Vessels that lack one of the three models are listed in ``left_out_<time>``.
     """
     best = tune_cascade(spark, data_dir).where("is_best").first()
     percent = F.lit(best and best.alpha_percent).cast("int")
@@ -67,7 +67,7 @@ def blend_vote_submission(
 ) -> DataFrame:
     """Blend each fold's three models by that fold's best weights, and let the folds vote.
 
-    Vessels on which no fold can vote are listed in ``left_out``.
+    Vessels on which no fold can vote are listed in ``left_out_<time>``.
     """
     stacked = ensembles.stack(stored_scores(spark, data_dir, "test_scores"), ["ship", "fold"])
     trials = blend_weight_search(spark, data_dir)
@@ -82,5 +82,5 @@ def _publish_with_gaps(output: Location, data_dir: str, verdicts: DataFrame) ->
     verdicts = materialize(verdicts)
     publish(output, verdicts)
     ships = read_table(output.spark, data_dir, "test_scores").select("ship").distinct()
-    write_csv(output, "left_out", ships.join(verdicts, "ship", "left_anti"))
+    write_csv(ships.join(verdicts, "ship", "left_anti"), timestamped(output, "left_out"))
     return verdicts

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.sources.storage import Location
-
 # UTF-8 with doubled quotes and no trimming, so that any text survives a round trip.
 CSV_DIALECT = {
     "encoding": "UTF-8",
@@ -20,28 +18,22 @@ _POINT_FIELDS = "seq BIGINT, ship BIGINT, x DOUBLE, y DOUBLE, v DOUBLE, d DOUBLE
 _RANKING_FIELDS = "name STRING, score DOUBLE, n_folds BIGINT, rank INT, model INT"
 
 
-def write_csv(
-    folder: Location, name: str, rows: DataFrame, header: bool = True, per: str | None = None
-) -> str:
-    """Write ``rows`` as the CSV table ``name``, replacing an earlier one, and return its path.
-
-    With ``per``, each value of that column gets its own subfolder.
-    """
-    writer = rows.write.options(header=header, **CSV_DIALECT).mode("overwrite")
-    (writer.partitionBy(per) if per else writer).csv((folder / name).uri)
-    return (folder / name).uri
+def write_csv(rows: DataFrame, path: str, header: bool = True, per: str | None = None) -> None:
+    """Write ``rows`` to a new folder. With ``per``, each value of that column gets a subfolder."""
+    writer = rows.write.options(header=header, **CSV_DIALECT)
+    (writer.partitionBy(per) if per else writer).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:
-    """Read CSV by position. A row that does not fit ``schema`` is an error."""
-    reader = spark.read.options(header=header, multiLine=True, mode="FAILFAST", **CSV_DIALECT)
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV with a header, by position. A row that does not fit ``schema`` is an error."""
+    reader = spark.read.options(header=True, multiLine=True, mode="FAILFAST", **CSV_DIALECT)
     return reader.schema(schema).csv(path)
 
 
-def write_points_csv(folder: Location, name: str, points: DataFrame) -> str:
+def write_points_csv(points: DataFrame, path: str) -> None:
     """Write a point table, with ``seq`` as the unnamed leading index column."""
     fields = ["ship", "x", "y", "v", "d", "time", *(["type"] if "type" in points.columns else [])]
-    return write_csv(folder, name, points.select(F.col("seq").alias(""), *fields))
+    write_csv(points.select(F.col("seq").alias(""), *fields), path)
 
 
 def read_points_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
@@ -50,11 +42,11 @@ def read_points_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame
     return points.select("ship", *(column for column in points.columns if column != "ship"))
 
 
-def write_rankings(folder: Location, name: str, rankings: DataFrame) -> str:
+def write_rankings(rankings: DataFrame, path: str) -> None:
     """Write one file per model with its features, the most important first."""
     fields = rankings.select("name", "score", "n_folds", "rank", "model")
     ordered = fields.repartition("model").sortWithinPartitions("model", "rank")
-    return write_csv(folder, name, ordered, per="model")
+    write_csv(ordered, path, per="model")
 
 
 def read_rankings(spark: SparkSession, path: str) -> DataFrame:

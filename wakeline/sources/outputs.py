@@ -35,19 +35,19 @@ def write_report(output: Location, name: str, summary: DataFrame) -> list[Row]:
     return rows
 
 
+def timestamped(output: Location, name: str) -> str:
+    """A path in ``output`` that carries the current time, so that earlier runs keep theirs."""
+    return (output / f"{name}_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}").uri
+
+
 def write_predictions(
-    output: Location,
-    predictions: DataFrame,
-    timestamped: bool = False,
-    per: str | None = None,
-    single_file: bool = False,
-) -> str:
-    """Write headerless ``ship,class`` lines under ``predictions``, and return the path.
-
-    A timestamped name keeps the predictions of earlier runs. With ``per``, each value of that
-    column gets its own subfolder. ``single_file`` writes through one task, for small fleets.
+    predictions: DataFrame, path: str, per: str | None = None, single_file: bool = False
+) -> None:
+    """Write headerless UTF-8 ``ship,class`` lines to a new folder.
+
+    With ``per``, each value of that column gets its own subfolder. ``single_file`` writes through
+    one task, for small fleets.
     """
-    stamp = f"_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}" if timestamped else ""
     lines = predictions.select("ship", "pred", *([per] if per else []))
-    lines = lines.repartition(1) if single_file else lines
-    return write_csv(output, f"predictions{stamp}", lines, header=False, per=per)
+    write_csv(lines.repartition(1) if single_file else lines, path, header=False, per=per)
+    logger.info("predictions are in %s", path)

@@ -1,15 +1,24 @@
-"""Paths on any file system that Spark can reach, and folders that know when they are complete."""
+"""Paths on any file system that Spark can reach, and outputs that are replaced in one step.
 
-from collections.abc import Callable
+An output is a folder of versions ``v000001``, ``v000002`` and so on, of which the highest one with
+a ``_COMPLETE`` file counts. A rerun writes the next version, so a stop at any point leaves the
+earlier result whole, and nothing that was in an output folder before is ever removed.
+"""
+
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Written last into a folder. Spark skips names that start with an underscore when it reads.
+# Written last into a version. Spark skips names that start with an underscore when it reads.
 MARKER = "_COMPLETE"
 
+_ANY_VERSION = "v" + "[0-9]" * 6
+
 
 @dataclass(frozen=True)
 class Location:
@@ -49,52 +58,64 @@ class Location:
         finally:
             stream.close()
 
+    def write_json(self, document: dict) -> None:
+        """Make this a small JSON file."""
+        self.write_text(json.dumps(document, ensure_ascii=False, indent=1))
+
+    def read_json(self) -> dict:
+        """The content of this small JSON file."""
+        return json.loads(self.read_text())
+
+    def size(self) -> int:
+        """The total bytes of the files here; 0 if there are none."""
+        filesystem, path = self.resolve()
+        return filesystem.getContentSummary(path).getLength() if self.exists() else 0
+
     def fingerprint(self) -> str:
         """A text that changes when files are added, removed or rewritten here."""
         filesystem, path = self.resolve()
-        status, content = filesystem.getFileStatus(path), filesystem.getContentSummary(path)
-        facts = (status.getModificationTime(), content.getFileCount(), content.getLength())
-        return " ".join([status.getPath().toString(), *map(str, facts)])
-
-    def parquet_bytes(self) -> int:
-        """The total size of the partition folders of the Parquet table here."""
-        filesystem, pattern = (self / "*=*").resolve()
-        partitions = filesystem.globStatus(pattern) or []
-        return sum(filesystem.getContentSummary(part.getPath()).getLength() for part in partitions)
-
-    def mark_complete(self, origin: str = "") -> None:
-        """Record that this folder is whole, and what it was made from."""
-        (self / MARKER).write_text(origin)
-
-    def is_complete(self, origin: str | None = None) -> bool:
-        """Whether this folder is whole and, if ``origin`` is given, was made from it."""
-        marker = self / MARKER
-        return marker.exists() and (origin is None or marker.read_text() == origin)
-
-    def complete_children(self) -> list[str]:
-        """The names of the complete folders directly inside this one."""
-        filesystem, pattern = (self / "*" / MARKER).resolve()
-        markers = filesystem.globStatus(pattern) or []
-        return [marker.getPath().getParent().getName() for marker in markers]
-
-    def write_table(self, name: str, rows: DataFrame, origin: str = "") -> DataFrame:
-        """Store ``rows`` as the Parquet table ``name`` in this folder, and read them back.
-
-        An earlier or half-written table of that name is replaced.
+        status = filesystem.getFileStatus(path)
+        return f"{status.getPath().toString()} {status.getModificationTime()} {self.size()}"
+
+    @contextmanager
+    def new_version(self, origin: str = "") -> Iterator["Location"]:
+        """The folder to write this output's next version to; it counts once the block succeeds.
+
+        ``origin`` records what the version is made from.
         """
-        rows.write.parquet((self / name).uri, mode="overwrite")
-        (self / name).mark_complete(origin)
-        return self.spark.read.schema(rows.schema).parquet((self / name).uri)
-
-    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The Parquet table ``name`` in this folder, which must be complete."""
-        if not (self / name).is_complete():
-            raise FileNotFoundError(f"no complete table at {(self / name).uri}")
+        version = self / f"v{max(self._version_numbers(), default=0) + 1:06d}"
+        yield version
+        (version / MARKER).write_text(origin)
+
+    def current(self, origin: str | None = None) -> "Location | None":
+        """This output's newest complete version, unless it was made from another ``origin``."""
+        for number in sorted(self._version_numbers(), reverse=True):
+            version = self / f"v{number:06d}"
+            if (version / MARKER).exists():
+                return version if origin in (None, (version / MARKER).read_text()) else None
+        return None
+
+    def _version_numbers(self) -> list[int]:
+        filesystem, pattern = (self / _ANY_VERSION).resolve()
+        folders = filesystem.globStatus(pattern) or []
+        return [int(folder.getPath().getName()[1:]) for folder in folders]
+
+    def write_table(self, rows: DataFrame, origin: str = "") -> DataFrame:
+        """Replace this output by ``rows`` as Parquet, and read them back."""
+        with self.new_version(origin) as version:
+            rows.write.parquet(version.uri)
+        return self.spark.read.schema(rows.schema).parquet(version.uri)
+
+    def read_table(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current version of this Parquet output."""
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"no complete table at {self.uri}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet((self / name).uri)
+        return reader.parquet(version.uri)
 
-    def resume_table(self, name: str, origin: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table ``name``, built only if no earlier run has finished it from ``origin``."""
-        if (self / name).is_complete(origin):
-            return self.read_table(name)
-        return self.write_table(name, build(), origin)
+    def resume_table(self, origin: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """This Parquet output, built unless it was finished from the same, non-empty ``origin``."""
+        if origin and self.current(origin):
+            return self.read_table()
+        return self.write_table(build(), origin)

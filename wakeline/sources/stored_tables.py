@@ -1,18 +1,18 @@
 """Parquet tables that take upserts.
 
-An upsert writes only its own rows, into a new numbered folder that counts once it is marked
-complete. So it costs nothing per untouched row, a stop never leaves half a change visible, and
-repeating it is harmless. Reading picks the newest row per key. A table has one writer at a time.
+An upsert writes only its own rows, as the next numbered batch, which counts once it is complete.
+So it costs nothing per untouched row, a stop never leaves half a change visible, and repeating it
+is harmless. Reading picks the newest row per key. A table has one writer at a time.
 
-    seed/               the rows that the table started with
-    changes/version=N/  one upsert
-    merged/version=N/   all upserts up to N in one; older folders are no longer read
+    seed/       the rows that the table started with
+    changes/N/  batch N
+    merged/     all batches up to some N in one; those are then no longer read
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wakeline.operators.revisions import newest_groups, newest_rows
@@ -21,12 +21,14 @@ from wakeline.sources.storage import Location
 
 MERGE_EVERY = 32
 
+_MERGED_BATCHES = "_batches"
+
 
 class StoredTable:
     """A table with one row per key.
 
     Any upserted row replaces the seed's. Among upserted rows, the highest ``recency`` columns win,
-    and then the later upsert.
+    and then the later batch.
     """
 
     def __init__(
@@ -38,36 +40,41 @@ class StoredTable:
         merge_every: int = MERGE_EVERY,
     ) -> None:
         self.location, self.schema, self.keys = location, schema, list(keys)
-        self._recency, self._merge_every = [*recency, "version"], merge_every
+        self._recency, self._merge_every = [*recency, "batch"], merge_every
 
     def seed(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has."""
-        if not (self.location / "seed").is_complete():
-            self._write("seed", rows)
+        if not (self.location / "seed").current():
+            (self.location / "seed").write_table(rows.select(*self.schema.names))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add or replace ``rows``, which hold each key once, and return them as stored.
 
-        A stream passes its batch id as ``version``, so that a replayed batch is not stored twice.
+        A stream passes its batch id, so that a replayed batch is not stored twice.
         """
-        stored = self._versions("changes")
-        version = max(stored, default=-1) + 1 if version is None else version
-        folder = f"changes/version={version}"
-        if version in stored:
+        live, next_batch = self._live_changes()
+        batch = next_batch if batch is None else batch
+        changes = self.location / "changes" / str(batch)
+        if batch > next_batch:
+            raise FileNotFoundError(f"{self.location.uri} lacks batch {next_batch}")
+        if batch < next_batch:
             # The batch must still run, because that is what advances the stream's state.
             rows.write.format("noop").mode("append").save()
-            return self.location.read_table(folder, self.schema)
-        written = self._write(folder, rows)
-        if version - max(self._versions("merged"), default=-1) >= self._merge_every:
-            self._write(f"merged/version={version}", self._changes())
-        return written
+            return changes.read_table(self.schema)
+
+        if len(live) >= self._merge_every:
+            with (self.location / "merged").new_version() as merged:
+                self._resolve(live).sortWithinPartitions(*self.keys).write.parquet(merged.uri)
+                (merged / _MERGED_BATCHES).write_text(str(batch))
+        numbered = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
+        return changes.write_table(numbered.sortWithinPartitions(*self.keys)).drop("batch")
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the Parquet scans."""
-        changes = self._changes()
-        if not (self.location / "seed").is_complete():
+        changes = self._resolve(self._live_changes()[0]).select(*self.schema.names)
+        if not (self.location / "seed").current():
             return changes
-        kept = self._without(self.location.read_table("seed", self.schema), changes)
+        kept = self._without((self.location / "seed").read_table(self.schema), changes)
         return kept.unionByName(changes).select(*self.schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -76,31 +83,19 @@ class StoredTable:
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.keys, "left_anti")
 
-    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
-        ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.keys)
-        return self.location.write_table(folder, ordered)
-
-    def _versions(self, kind: str) -> list[int]:
-        names = (self.location / kind).complete_children()
-        return sorted(int(name.removeprefix("version=")) for name in names)
-
-    def _changes(self) -> DataFrame:
-        merged = self._versions("merged")[-1:]
-        later = [version for version in self._versions("changes") if [version] > merged]
-        live = {"merged": merged, "changes": later}
-        parts = [self._read_versions(kind, versions) for kind, versions in live.items() if versions]
-        if not parts:
-            return self.location.spark.createDataFrame([], self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(merged) + len(later) > 1:
-            rows = self._newest(rows)
-        return rows.select(*self.schema.names)
-
-    def _read_versions(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folder = self.location / kind
-        schema = StructType([*self.schema, StructField("version", LongType())])
-        reader = self.location.spark.read.schema(schema).option("basePath", folder.uri)
-        return reader.parquet(*((folder / f"version={version}").uri for version in versions))
+    def _live_changes(self) -> tuple[list[str], int]:
+        """The folders that together hold all upserts, and the number of the next batch."""
+        folders, batch = [], 0
+        if merged := (self.location / "merged").current():
+            folders, batch = [merged.uri], int((merged / _MERGED_BATCHES).read_text())
+        while changes := (self.location / "changes" / str(batch)).current():
+            folders, batch = [*folders, changes.uri], batch + 1
+        return folders, batch
+
+    def _resolve(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch", LongType())])
+        rows = self.location.spark.read.schema(schema).parquet(*folders)
+        return self._newest(rows) if len(folders) > 1 else rows
 
 
 class StoredGroups(StoredTable):

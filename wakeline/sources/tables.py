@@ -1,6 +1,7 @@
 """The input tables, read with declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. The
+output folder of a job that writes some of these tables is a data folder too.
 """
 
 from collections.abc import Iterable, Mapping
@@ -8,6 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.sources.storage import Location
 
@@ -32,28 +34,34 @@ SCHEMAS = {
 POINT_TABLES = {"train": "train_points", "test": "test_points"}
 
 
-def table_path(data_dir: str, name: str) -> str:
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where a data folder keeps a table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    folder = Location(spark, str(data_dir))
+    return (folder / name).current() or folder / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(locate_table(spark, data_dir, name).uri)
+
+
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """The columns of ``rows`` that make up the table ``name``."""
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def fingerprint_tables(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A text that changes with the named tables, so that stale results are not reused."""
-    return "\n".join(Location(spark, table_path(data_dir, name)).fingerprint() for name in names)
+    return "\n".join(locate_table(spark, data_dir, name).fingerprint() for name in names)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """A table as a stream that picks up its files, and any that are added later."""
+    """The files of ``<name>.parquet``, and any that are added to it later, as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet((Location(spark, str(data_dir)) / f"{{{name}}}.parquet").uri)
 
 
 def combine_sources(tables: Mapping[str, DataFrame]) -> DataFrame:

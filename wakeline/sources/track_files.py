@@ -156,4 +156,4 @@ def lay_out_deliveries(deliveries: DataFrame, folder: Location) -> DataFrame:
             yield batch.drop_columns("content")
 
     manifest = deliveries.mapInArrow(write_files, deliveries.drop("content").schema)
-    return folder.write_table("manifest", manifest)
+    return (folder / "manifest").write_table(manifest)
