@@ -161,4 +161,4 @@ def test_the_chain_from_files_uses_newest_tracks_and_resumes(spark, awkward_dir,
     (tmp_path / "models" / "v000001" / MARKER).unlink()
     assert_same(classify.classify_from_track_files(spark, awkward_dir, str(tmp_path)), first)
     assert [again.parent.name for again in tmp_path.rglob("v000002")] == ["models"]
-    assert stored(spark, tmp_path / "quarantine").count() > 0
+    assert stored(spark, tmp_path / "loaded").where("table = 'quarantine'").count() > 0

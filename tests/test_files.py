@@ -59,13 +59,15 @@ def test_track_folders_load_by_position_and_quarantine_the_rest(spark, tmp_path)
     assert set(points) == {(True, 7, 0), (True, 7, 2), (True, 8, 0), (False, 7, 0)}
     assert points[True, 7, 0][4:] == (1.5, 2, 3, 90, "1110 11:58:19", TRAWL)
     assert points[True, 7, 2][4:] == (0, None, None, 0, None, None)
-    assert set(map(tuple, stored(spark, out / "quarantine").collect())) == {
+    quarantine = stored(spark, out / "loaded").where("table = 'quarantine'")
+    rejected = quarantine.select("file_id", "seq", "labelled", "fault", "text").collect()
+    assert set(map(tuple, rejected)) == {
         (7, 1, True, "bad_width", "7,oops"),
         (7, 1, False, "bad_ship", "x,9,9,9,9,t"),
         (7, 2, False, "bad_number", "7,9,9,1e3,9,t"),
     }
-    assert csv_rows(out / "reports" / "labelled_points_shape.csv")[1] == ["3", "10"]
-    assert len(csv_rows(out / "reports" / "unlabelled_points_first_rows.csv")) == 2
+    assert ["labelled_points", "3", "10"] in csv_rows(out / "reports" / "loaded_shapes.csv")
+    assert len(csv_rows(out / "reports" / "loaded_first_rows.csv")) == 1 + 4
 
 
 def test_a_file_read_in_splits_keeps_its_line_order(spark, tmp_path, set_limit):

@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_probabilities, assert_same, macro_f1, run_sql, write_table
+from tests.helpers import assert_probabilities, assert_same, macro_f1, run_sql, stored, write_table
 from wakeline.learning.classifier import GearClassifier
 from wakeline.operators.revisions import FILE_RECENCY, newest_groups
-from wakeline.plans import features_sql, ingest_sql, streams, streams_sql
+from wakeline.plans import features_sql, ingest, ingest_sql, streams, streams_sql
 from wakeline.sources.storage import Location
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.sources.track_files import accepted_points, split_lines
@@ -46,6 +46,15 @@ def test_restarts_neither_lose_nor_double(spark, awkward_dir, tmp_path, job, tab
     assert_same(result, run_sql(awkward_dir, sql), tolerance=1e-7)
 
 
+def test_streamed_and_batch_loading_quarantine_the_same_lines(spark, awkward_dir, tmp_path):
+    streams.stream_ingest_track_files(spark, awkward_dir, str(tmp_path))
+    ingest.ingest_track_files(spark, awkward_dir, str(tmp_path))
+    streamed = spark.read.parquet(str(tmp_path / "streamed")).where("fault IS NOT NULL")
+    assert_same(streamed, stored(spark, tmp_path / "loaded").where("fault IS NOT NULL"))
+    audit = ingest.audit_track_files(spark, awkward_dir)
+    assert streamed.count() == audit.selectExpr("sum(n_lines - accepted)").first()[0] > 0
+
+
 def test_streamed_verdicts_equal_batch_scoring_with_the_first_model(spark, awkward_dir, tmp_path):
     job = streams.stream_classify_track_files
     verdicts = run_with_restarts(spark, job, "track_files", awkward_dir, tmp_path)
@@ -70,7 +79,7 @@ def test_a_correction_withdraws_a_day_while_the_stream_runs(spark, tmp_path):
         write_table(tmp_path / "staged", "report_feed", [message], str(msg_id))
         staged = tmp_path / "staged" / "report_feed.parquet" / f"part-{msg_id}.parquet"
         staged.rename(tmp_path / "report_feed.parquet" / staged.name)
-        running.queries[0].processAllAvailable()
+        running.query.processAllAvailable()
         return [tuple(row) for row in running.read().collect()]
 
     (tmp_path / "report_feed.parquet").mkdir()
@@ -83,4 +92,4 @@ def test_a_correction_withdraws_a_day_while_the_stream_runs(spark, tmp_path):
         assert deliver(3, 6, 9.0, "1002 10:00:00") == corrected
         assert deliver(4, 8, 9.0, "") == []
     finally:
-        running.stop()
+        running.query.stop()

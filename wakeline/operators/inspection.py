@@ -13,9 +13,10 @@ from wakeline.sources.track_files import FAULTS, parse_lines, split_lines
 from wakeline.workspace import materialize
 
 
-def table_shape(table: DataFrame) -> DataFrame:
-    """One row with ``n_rows`` and ``n_columns``."""
-    return table.selectExpr("count(*) AS n_rows", f"{len(table.columns)} AS n_columns")
+def table_shapes(tables: DataFrame, name: str) -> DataFrame:
+    """``n_rows`` and ``n_columns`` of tables that are told apart by the column ``name``."""
+    shape = {"n_rows": "count(*)", "n_columns": str(len(tables.columns) - 1)}
+    return tables.groupBy(name).agg(*as_columns(shape))
 
 
 def preview(table: DataFrame, order: Sequence[str], n_rows: int = 5) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.inspection import audit_deliveries, preview, table_shape
+from wakeline.operators.inspection import audit_deliveries, preview, table_shapes
 from wakeline.operators.reports import clean_signals
 from wakeline.operators.revisions import FILE_RECENCY, newest_groups, newest_tracks
 from wakeline.sources import track_files
@@ -28,8 +28,8 @@ def ingest_track_folders(
 ) -> DataFrame:
     """Load the CSV files in the folders ``labelled`` and ``unlabelled`` into two point tables.
 
-    Returns one row per accepted line. Rejected lines go to the table ``quarantine``, and the
-    tables' shapes and first rows are reported. A rerun replaces all three tables.
+    Returns one row per accepted line. The tables are stored in ``loaded``, beside a quarantine of
+    the rejected lines, and their shapes and first rows are reported. A rerun replaces all three.
     """
     return _load_folders(output_folder(spark, output_dir), data_dir)
 
@@ -123,15 +123,16 @@ def merge_redelivered_tracks(
 
 
 def _load_folders(output: Location, path: str, origin: str = "") -> DataFrame:
-    tables = track_files.ingested_tables(track_files.read_track_folders(output.spark, path))
-
-    def store(name: str) -> DataFrame:
-        stored = (output / name).resume_table(origin, lambda: tables[name])
-        write_report(output, f"{name}_shape", table_shape(stored))
-        write_report(output, f"{name}_first_rows", preview(stored, ["file_id", "seq"]))
-        return stored
-
-    return track_files.all_points(dict(zip(tables, run_concurrently(output.spark, store, tables))))
+    def route() -> DataFrame:
+        # Many small files would otherwise give many small parts. A file's lines stay together.
+        lines = track_files.read_track_folders(output.spark, path).hint("rebalance", "file_id")
+        return track_files.route_lines(lines)
+
+    loaded = (output / "loaded").resume_table(origin, route, per="table")
+    points = track_files.routed_points(loaded)
+    write_report(output, "loaded_shapes", table_shapes(loaded.drop("fault", "text"), "table"))
+    write_report(output, "loaded_first_rows", preview(points, ["file_id", "labelled", "seq"]))
+    return points
 
 
 def _store_point_tables(output: Location, tracks: DataFrame, origin: str = "") -> DataFrame:

@@ -100,10 +100,13 @@ class Location:
         folders = filesystem.globStatus(pattern) or []
         return [int(folder.getPath().getName()[1:]) for folder in folders]
 
-    def write_table(self, rows: DataFrame, origin: str = "") -> DataFrame:
-        """Replace this output by ``rows`` as Parquet, and read them back."""
+    def write_table(self, rows: DataFrame, origin: str = "", per: str | None = None) -> DataFrame:
+        """Replace this output by ``rows`` as Parquet, and read them back.
+
+        With ``per``, each value of that column gets its own subfolder.
+        """
         with self.new_version(origin) as version:
-            rows.write.parquet(version.uri)
+            rows.write.parquet(version.uri, partitionBy=per)
         return self.spark.read.schema(rows.schema).parquet(version.uri)
 
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
@@ -114,8 +117,10 @@ class Location:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(version.uri)
 
-    def resume_table(self, origin: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def resume_table(
+        self, origin: str, build: Callable[[], DataFrame], per: str | None = None
+    ) -> DataFrame:
         """This Parquet output, built unless it was finished from the same, non-empty ``origin``."""
         if origin and self.current(origin):
             return self.read_table()
-        return self.write_table(build(), origin)
+        return self.write_table(build(), origin, per)

@@ -7,7 +7,7 @@ and ``seq`` numbers the other lines after the header from 0, whether they load o
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,13 +26,16 @@ FOLDERS = {True: "labelled", False: "unlabelled"}
 # Why a line is rejected; the first that applies counts.
 FAULTS = ("bad_width", "bad_ship", "bad_number")
 
+POINT_COLUMNS = ("file_id", "seq", "labelled", "ship", *SIGNALS, "time", "type")
+
 _SHIP = r"\A[0-9]{1,18},"
 _SHIP_AND_NUMBERS = _SHIP + r"(?:(?:-?[0-9]+(?:\.[0-9]+)?|NaN)?,){4}"
 
 
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by one row per data line, with ``seq`` and ``text``."""
-    filled = F.filter(F.split("content", r"[\r\n]"), lambda line: F.trim(line) != "")
+    texts = F.split(F.replace("content", F.lit("\r"), F.lit("\n")), "\n")
+    filled = F.filter(texts, lambda text: F.trim(text) != "")
     lines = files.select("*", F.posexplode(filled).alias("place", "text")).drop("content")
     return _without_header(lines)
 
@@ -55,43 +58,45 @@ def line_fault() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fault`` and, where it has none, its fields; empty fields are null."""
-    fields = F.when(F.col("fault").isNull(), F.split("text", ","))
-    split = lines.withColumn("fault", line_fault()).withColumn("fields", fields)
+    checked = lines.withColumn("fault", line_fault())
+    return _with_fields(checked, F.when(F.col("fault").isNull(), F.col("text")))
+
+
+def accepted_points(lines: DataFrame, *carried: str) -> DataFrame:
+    """The reports on the lines that load, with any ``carried`` columns of their files."""
+    accepted = lines.where(line_fault().isNull())
+    return _with_fields(accepted, F.col("text")).select(*POINT_COLUMNS, *carried)
+
+
+def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
     numbers = dict.fromkeys(SIGNALS, "double")
     kinds = {"ship": "bigint", **numbers, "time": "string", "type": "string"}
     values = {
-        name: F.expr(f"{kind}(nullif(get(fields, {place}), ''))")
+        name: F.expr(f"try_cast(nullif(get(fields, {place}), '') AS {kind})")
         for place, (name, kind) in enumerate(kinds.items())
     }
+    split = lines.withColumn("fields", F.split(text, ","))
     return clean_signals(split.withColumns(values).drop("fields"))
 
 
-def accepted_points(lines: DataFrame, *carried: str) -> DataFrame:
-    """The reports on the lines that load, with any ``carried`` columns of their files."""
-    parsed = parse_lines(lines).where("fault IS NULL")
-    return parsed.select("file_id", "seq", "labelled", "ship", *SIGNALS, "time", "type", *carried)
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that do not load, with their place and their ``fault``."""
-    faulted = lines.select("file_id", "seq", "labelled", line_fault().alias("fault"), "text")
-    return faulted.where("fault IS NOT NULL")
-
+def route_lines(lines: DataFrame) -> DataFrame:
+    """Parse the lines, and name the ``table`` that each belongs in.
 
-def ingested_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """What loading ``lines`` writes: the two point tables and the quarantine, by table name."""
-    points = accepted_points(lines)
-    return {
-        "labelled_points": points.where("labelled"),
-        "unlabelled_points": points.where("NOT labelled").drop("type"),
-        "quarantine": rejected_lines(lines),
-    }
+    That is ``labelled_points``, ``unlabelled_points`` or ``quarantine``, where a line keeps its
+    ``fault`` and its ``text``. Writing partitioned by ``table`` fills all three in one pass.
+    """
+    points = "if(labelled, 'labelled_points', 'unlabelled_points')"
+    return parse_lines(lines).selectExpr(
+        *POINT_COLUMNS,
+        "fault",
+        "if(fault IS NULL, NULL, text) AS text",
+        f"if(fault IS NULL, {points}, 'quarantine') AS table",
+    )
 
 
-def all_points(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Both point tables of ``ingested_tables`` in one."""
-    labelled, unlabelled = tables["labelled_points"], tables["unlabelled_points"]
-    return labelled.unionByName(unlabelled, allowMissingColumns=True)
+def routed_points(routed: DataFrame) -> DataFrame:
+    """The two point tables among the stored result of ``route_lines``."""
+    return routed.where(F.col("table") != "quarantine").select(*POINT_COLUMNS)
 
 
 def read_track_folders(spark: SparkSession, path: str) -> DataFrame:

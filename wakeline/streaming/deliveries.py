@@ -10,7 +10,7 @@ from wakeline.learning.classifier import GearClassifier
 from wakeline.operators.revisions import FILE_RECENCY, newest_rows
 from wakeline.sources.storage import Location
 from wakeline.sources.stored_tables import StoredTable
-from wakeline.sources.track_files import accepted_points, all_points, ingested_tables, split_lines
+from wakeline.sources.track_files import accepted_points, route_lines, routed_points, split_lines
 from wakeline.streaming.running import Running, start
 
 
@@ -19,19 +19,14 @@ def ingest_deliveries(
 ) -> Running:
     """Append each delivery's lines to the two point tables or to the quarantine, exactly once.
 
-    The stream has no state and no shuffle. Spark's file sink logs the files of every batch, so
-    readers never see a batch twice or in part.
+    All three are in the folder ``streamed``. The stream has no state and no shuffle. Spark's file
+    sink logs the files of every batch, so readers of that folder never see one twice or in part.
     """
-    tables = ingested_tables(split_lines(deliveries))
-    queries = []
-    for name, rows in tables.items():
-        writer = rows.writeStream.format("parquet").option("path", (output / name).uri)
-        queries.append(start(writer, output, name, interval))
-
-    def stored(name: str) -> DataFrame:
-        return output.spark.read.schema(tables[name].schema).parquet((output / name).uri)
-
-    return Running(queries, lambda: all_points({name: stored(name) for name in tables}))
+    routed, path = route_lines(split_lines(deliveries)), (output / "streamed").uri
+    writer = routed.writeStream.format("parquet").partitionBy("table").option("path", path)
+    query = start(writer, output, "streamed", interval)
+    reader = output.spark.read.schema(routed.schema)
+    return Running(query, lambda: routed_points(reader.parquet(path)))
 
 
 def classify_deliveries(
@@ -55,4 +50,4 @@ def classify_deliveries(
         verdicts.upsert(newest_rows(scored, ["ship"], FILE_RECENCY), batch_id)
 
     query = start(points.writeStream.foreachBatch(store), output, "verdicts", interval)
-    return Running([query], lambda: verdicts.read().drop("delivered_at"))
+    return Running(query, lambda: verdicts.read().drop("delivered_at"))

@@ -37,7 +37,7 @@ def upsert_reports(
         table.upsert(newest_rows(batch, REPORT, MESSAGE_RECENCY), batch_id)
 
     query = start(messages.writeStream.foreachBatch(store), output, "reports", interval)
-    return Running([query], lambda: table.read().drop("received_at"))
+    return Running(query, lambda: table.read().drop("received_at"))
 
 
 def maintain_features(reports: DataFrame, output: Location, interval: str | None = None) -> Running:
@@ -49,7 +49,7 @@ def maintain_features(reports: DataFrame, output: Location, interval: str | None
     features = track_features(reports, BASIC)
     table = StoredTable(output / "features", features.schema, ["ship"])
     writer = features.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return Running([start(writer, output, "features", interval)], table.read)
+    return Running(start(writer, output, "features", interval), table.read)
 
 
 def maintain_daily_activity(
@@ -95,4 +95,4 @@ def maintain_daily_activity(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(store)
     query = start(writer, output, "days", interval)
-    return Running([query], lambda: days.read().where("n_reports > 0"))
+    return Running(query, lambda: days.read().where("n_reports > 0"))

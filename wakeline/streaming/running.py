@@ -1,6 +1,6 @@
 """Starting streams and reading what they have stored."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,30 +11,24 @@ from wakeline.sources.storage import Location
 
 @dataclass(frozen=True)
 class Running:
-    """Started queries, and a function that reads their stored result as of now."""
+    """A started query, and a function that reads its stored result as of now."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def drained(self) -> DataFrame:
-        """Wait for the queries to end, and read the result."""
+        """Wait for the query to end, and read the result."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            self.stop()
+            self.query.stop()
         return self.read()
 
-    def stop(self) -> None:
-        """Stop the queries. Starting again with the same output resumes from here."""
-        for query in self.queries:
-            query.stop()
-
 
 def start(
     writer: DataStreamWriter, output: Location, name: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that records its progress in ``output``.
+    """Start a query that records its progress in ``output``, and resumes from there.
 
     It polls every ``interval``, such as ``"1 minute"``. Without one, it ends once it has caught up.
     """
