@@ -78,16 +78,21 @@ def test_the_first_split_and_its_scores_equal_an_exhaustive_search(spark, l1, l2
     np.testing.assert_allclose(fit.forest.scores[3:], [*leaf(left)[1], *leaf(~left)[1]], atol=1e-5)
 
 
-def test_partitioned_vessels_grow_the_same_trees(spark, vessels, set_limit, monkeypatch):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_partitioned_vessels_grow_the_same_trees(spark, vessels, set_limit, monkeypatch, crowded):
     learners = [
         Boosting(rounds=3, depth=4, leaves=7, rate=0.5, l1=0.1, class_weights=(3, 5, 2.5)),
-        Boosting(rounds=5, depth=2, row_sample=0.7, feature_sample=0.6, metric="macro_f1"),
+        Boosting(rounds=5, depth=2, bins=9, row_sample=0.7, feature_sample=0.6, metric="macro_f1"),
+        Boosting(min_gain=1e6, metric="error_rate", patience=1),
     ]
     copied = fit_all(vessels, *learners)
     set_limit(limits.TRAINING_BYTES, 0)
     monkeypatch.setattr(partitioned, "STORE_EVERY", 2)
-    assert fit_all(vessels.repartition(3), *learners) == copied
-    assert not list(Path(shared_folder(spark)).glob("boosting-*"))
+    if crowded:
+        monkeypatch.setattr(partitioned, "MERGE_FAN_IN", 2)
+        monkeypatch.setattr(partitioned, "HISTOGRAM_BYTES", 8000)
+    assert fit_all(vessels.repartition(5), *learners) == copied
+    assert not list(Path(shared_folder(spark)).glob("scratch-*"))
 
 
 def test_scoring_raw_features_reproduces_the_held_out_curve(vessels):

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.arrays import to_matrix
+from wakeline.functions.arrays import to_bytes, to_matrix
 from wakeline.functions.formulas import as_columns, finite
 from wakeline.learning.boosting.settings import MAX_BINS
 
@@ -37,8 +37,7 @@ def bin_features(labelled: DataFrame) -> Binned:
     def to_bins(features: pa.Array) -> pa.Array:
         matrix = to_matrix(features)
         bins = np.column_stack([np.searchsorted(*pair) + 1 for pair in zip(edges, matrix.T)])
-        bins = np.where(np.isnan(matrix), 0, bins).astype(np.uint8)
-        return pa.array([row.tobytes() for row in bins], pa.binary())
+        return to_bytes(np.where(np.isnan(matrix), 0, bins).astype(np.uint8))
 
     bins = F.arrow_udf(to_bins, "binary")("features").alias("bins")
     n_vessels = per_feature["n"][0].as_py()

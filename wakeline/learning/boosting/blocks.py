@@ -3,19 +3,19 @@
 import numpy as np
 import pyarrow as pa
 
-from wakeline.functions.arrays import softmax
+from wakeline.functions.arrays import softmax, to_numbers
 from wakeline.functions.scores import PROBABILITY_FLOOR
 from wakeline.learning.boosting.binning import coarse_bins
 from wakeline.learning.boosting.settings import Fit
 from wakeline.learning.boosting.trees import (
     COUNT,
     Histograms,
+    Sample,
     Splits,
     Tree,
     descend,
-    in_pairs,
     on_grid,
-    vessel_sums,
+    paired_sums,
 )
 from wakeline.learning.draws import uniform
 
@@ -27,18 +27,18 @@ class Block:
         self.settings, self.scores = fit.settings, scores
         self.ships, self.labels = rows["ship"].to_numpy(), rows["label"].to_numpy()
         self.held_out = rows["fold"].to_numpy() == fit.fold
-        stored = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8)
-        self.bins = coarse_bins(fit.settings.bins)[stored].reshape(len(rows), -1)
+        stored = to_numbers(rows["bins"], np.uint8)
+        merged = stored.tobytes().translate(coarse_bins(fit.settings.bins))
+        self.bins = np.frombuffer(merged, np.uint8).reshape(stored.shape)
 
-    def sample(self, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which vessels ``tree`` learns from, and all vessels' usable bins and paired sums."""
-        used = ~self.held_out
+    def sample(self, tree: Tree) -> Sample:
+        """What ``tree`` learns from."""
+        used, bins = ~self.held_out, self.bins
         if self.settings.row_sample < 1:
             used &= uniform(self.ships, self.settings.seed, tree.number) < self.settings.row_sample
-        bins = self.bins
         if self.settings.feature_sample < 1:
             bins = bins.take(tree.columns, axis=1)
-        return used, bins, in_pairs(vessel_sums(self.scores, self.labels, self.settings))
+        return Sample(used, bins, paired_sums(self.scores, self.labels, self.settings))
 
     def add(self, tree: Tree, leaves: np.ndarray) -> None:
         """Add a finished tree's scores, given each vessel's leaf."""
@@ -53,54 +53,49 @@ class Block:
         confusion = np.bincount(labels * n_classes + scores.argmax(axis=1), minlength=n_classes**2)
         return np.append(loss, confusion)
 
-
-class SingleBlock:
-    """Training vessels that are one block, whose histograms need no merging across tasks.
-
-    Of two sibling nodes only the smaller is counted; the other is what remains of their parent.
-    """
-
-    def __init__(self, block: Block) -> None:
-        self.block = block
-
-    def boost(self, tree: Tree) -> np.ndarray:
-        """Grow ``tree``, add its scores, and return the held-out tallies."""
-        used, bins, pairs = self.block.sample(tree)
-        layout = self.block.scores.shape[1] + 1, bins.shape[1], tree.settings
-        nodes, searched = np.zeros(len(bins), int), tree.open
-        level, slots = Histograms(1, *layout), tree.slots(searched)
-        level.add(bins, pairs, np.where(used, 0, -1))
+    def grow_alone(self, tree: Tree) -> np.ndarray:
+        """Grow ``tree`` where there is no other block to merge with; return each vessel's leaf."""
+        sample, nodes = self.sample(tree), np.zeros(len(self.bins), int)
+        level, slots = Histograms(tree, 1, self.scores.shape[1]), tree.slots(tree.open)
+        level.add(sample, nodes)
         level.accumulate()
         while True:
-            first = slots[searched[0]]
+            first = slots[tree.open].min()
             found = level.best_splits(first)
             tree.grow(Splits(*(part[slots[tree.open] - first] for part in found)))
-            nodes = descend(self.block.bins, nodes, tree.feature, tree.cut, tree.left)
+            nodes = descend(self.bins, nodes, tree.feature, tree.cut, tree.left)
             if len(tree.open) == 0:
-                break
-
-            helpers, counted, derived = _share_out(tree)
-            above, above_slots = level, slots
-            searched, n_counted = [*counted, *derived], len(helpers) + len(counted)
-            level = Histograms(len(helpers) + len(searched), *layout)
-            slots = tree.slots([*helpers, *searched])
-            level.add(bins, pairs, np.where(used, tree.slots([*helpers, *counted])[nodes], -1))
-            level.accumulate(slice(n_counted))
-            for node in derived:
-                parent = above.cells[:, above_slots[tree.parent(node)]]
-                sibling = level.cells[:, slots[_sibling(node)]]
-                np.subtract(parent, sibling, out=level.cells[:, slots[node]])
-        self.block.add(tree, nodes)
-        return self.block.tallies()
+                return nodes
+            level, slots = self._level_below(level, slots, tree, sample, nodes)
+
+    def _level_below(
+        self,
+        above: Histograms,
+        above_slots: np.ndarray,
+        tree: Tree,
+        sample: Sample,
+        nodes: np.ndarray,
+    ) -> tuple[Histograms, np.ndarray]:
+        """Accumulated histograms with the open nodes in the last slots, and each node's slot.
+
+        Of two siblings only the smaller is counted, even if it is a leaf. The larger is what
+        remains of their parent.
+        """
+        sizes, open_nodes = tree.sums[:, COUNT].tolist(), tree.open.tolist()
+        larger = [n for n in open_nodes if (sizes[n], n) > (sizes[_sibling(n)], _sibling(n))]
+        leaves = sorted(set(map(_sibling, larger)).difference(open_nodes))
+        counted = leaves + sorted(set(open_nodes).difference(larger))
+
+        level = Histograms(tree, len(counted) + len(larger), self.scores.shape[1])
+        level.add(sample, tree.slots(counted)[nodes])
+        level.accumulate(slice(len(counted)))
+        slots = tree.slots(counted + larger)
+        for node in larger:
+            parent = above.cells[:, above_slots[tree.parent(node)]]
+            sibling = level.cells[:, slots[_sibling(node)]]
+            np.subtract(parent, sibling, out=level.cells[:, slots[node]])
+        return level, slots
 
 
 def _sibling(node: int) -> int:
     return node + 1 if node % 2 else node - 1
-
-
-def _share_out(tree: Tree) -> tuple[list[int], list[int], list[int]]:
-    """Leaves counted only for a sibling's sake, open nodes to count, and open nodes to derive."""
-    sizes, open_nodes = tree.sums[:, COUNT].tolist(), tree.open.tolist()
-    derived = [n for n in open_nodes if (sizes[n], n) > (sizes[_sibling(n)], _sibling(n))]
-    helpers = sorted(set(map(_sibling, derived)).difference(open_nodes))
-    return helpers, sorted(set(open_nodes).difference(derived)), derived

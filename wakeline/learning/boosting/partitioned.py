@@ -1,118 +1,153 @@
 """Boosting on training vessels that are spread over the cluster.
 
-Each level of a tree is one Spark job. Tasks add up their own vessels' gradients per node, feature
-and bin, a shuffle merges those histograms, and one task per node finds its best split. Only the
-splits leave the cluster.
+A group of fits advances in step, so that one pass over the vessels deepens the current tree of
+each. Tasks add up their own vessels' gradients per node, feature and bin; shuffles merge those
+histograms node by node and find the best splits. Only the splits leave the cluster.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wakeline.functions.arrays import from_matrix, to_matrix
+from wakeline.functions.arrays import from_matrix, to_bytes, to_matrix, to_numbers
 from wakeline.learning.boosting.blocks import Block
-from wakeline.learning.boosting.settings import Fit
-from wakeline.learning.boosting.trees import Histograms, Splits, Tree, in_pairs
+from wakeline.learning.boosting.progress import Progress
+from wakeline.learning.boosting.trees import Histograms, Splits, Tree
 from wakeline.workspace import ScratchTable
 
-# Scores are stored after this many trees; in between, tasks apply the newer trees as they read.
-STORE_EVERY = 16
+# Scores are stored after this many rounds; in between, tasks apply the newer trees as they read.
+STORE_EVERY = 8
 
+# A pass takes on further fits only while a task's histograms stay under this size.
+HISTOGRAM_BYTES = 256 * 2**20
+
+# A node's histograms from more partitions than this are merged in two steps.
+MERGE_FAN_IN = 64
+
+_SCORED_SCHEMA = "ship LONG, label INT, fold INT, bins BINARY, scores ARRAY<DOUBLE>"
+_HISTOGRAM_SCHEMA = "fit LONG, slot LONG, cells BINARY"
 _SPLIT_SCHEMA = (
-    "slot LONG, gain DOUBLE, column LONG, cut LONG, left ARRAY<DOUBLE>, all ARRAY<DOUBLE>"
+    "fit LONG, slot LONG, gain DOUBLE, column LONG, cut LONG, "
+    "left_sums ARRAY<DOUBLE>, sums ARRAY<DOUBLE>"
 )
 
-Blocks = Iterator[tuple[pa.RecordBatch, Block]]
+Batches = Iterator[pa.RecordBatch]
+
+# Gives a batch of vessels as the block of the fit with this number, with its scores up to date.
+Loader = Callable[[pa.RecordBatch, int], Block]
 
 
-class PartitionedVessels:
-    """A materialized table of binned vessels, with the scores that one fit has given them."""
+class PartitionedBoosting:
+    """Runs a group of fits on a materialized table of binned vessels."""
 
-    def __init__(self, binned: DataFrame, fit: Fit, n_classes: int) -> None:
-        self._fit, self._n_classes = fit, n_classes
-        self._table = binned.withColumn("scores", F.array_repeat(F.lit(0.0), n_classes))
+    def __init__(self, binned: DataFrame, fits: Sequence[Progress], n_classes: int) -> None:
+        self._fits, self._n_classes = fits, n_classes
+        self._table = binned.withColumn("scores", F.array_repeat(F.lit(0.0), len(fits) * n_classes))
+        self._n_partitions = binned.rdd.getNumPartitions()
         self._stored: ScratchTable | None = None
-        self._newer_trees: list[Tree] = []
-
-    def boost(self, tree: Tree) -> np.ndarray:
-        """Grow ``tree``, add its scores, and return the held-out tallies."""
-        while len(tree.open):
-            tree.grow(self._best_splits(tree))
-        self._newer_trees.append(tree)
-        if len(self._newer_trees) == STORE_EVERY:
-            self._store_scores()
-
-        def tally(blocks: Blocks) -> Iterator[pa.RecordBatch]:
-            for _, block in blocks:
-                tallies = block.tallies()
+        self._newer_rounds: list[Mapping[int, Tree]] = []
+
+    def run(self) -> None:
+        """Add rounds until every fit has finished."""
+        try:
+            while trees := {n: f.next_tree() for n, f in enumerate(self._fits) if not f.finished}:
+                if len(self._newer_rounds) == STORE_EVERY:
+                    self._store_scores()
+                while growing := self._next_pass(trees):
+                    self._deepen(growing)
+                self._newer_rounds.append(trees)
+                for number, tallies in zip(trees, self._tallies(list(trees))):
+                    self._fits[number].record(trees[number], tallies)
+        finally:
+            if self._stored is not None:
+                self._stored.release()
+
+    def _next_pass(self, trees: Mapping[int, Tree]) -> dict[int, Tree]:
+        """As many of the unfinished trees as one pass has room for."""
+        chosen, room = {}, HISTOGRAM_BYTES
+        for number, tree in trees.items():
+            n_cells = len(tree.open) * len(tree.columns) * tree.settings.bins
+            room -= 8 * (self._n_classes + 1) * n_cells
+            if n_cells and (room >= 0 or not chosen):
+                chosen[number] = tree
+        return chosen
+
+    def _deepen(self, trees: Mapping[int, Tree]) -> None:
+        """Grow each of the trees by one level."""
+        n_classes = self._n_classes
+
+        def count(batches: Batches, load: Loader) -> Batches:
+            levels = {n: Histograms(tree, len(tree.open), n_classes) for n, tree in trees.items()}
+            for batch in batches:
+                for number, tree in trees.items():
+                    block = load(batch, number)
+                    slots = tree.slots(tree.open)[tree.locate(block.bins)]
+                    levels[number].add(block.sample(tree), slots)
+            for number, level in levels.items():
+                cells = level.cells.swapaxes(0, 1)
+                slots = np.arange(len(cells))
+                nodes = {"fit": np.full_like(slots, number), "slot": slots}
+                yield pa.record_batch({**nodes, "cells": to_bytes(cells)})
+
+        def merge(parts: pa.Table) -> pa.Table:
+            total = to_numbers(parts["cells"], complex).sum(axis=0, keepdims=True)
+            return parts.select(["fit", "slot"])[:1].append_column("cells", to_bytes(total))
+
+        def choose(parts: pa.Table) -> pa.Table:
+            node = Histograms(trees[parts["fit"][0].as_py()], 1, n_classes)
+            node.cells.flat = to_numbers(parts["cells"], complex).sum(axis=0)
+            node.accumulate()
+            best = [part if part.ndim == 1 else from_matrix(part) for part in node.best_splits()]
+            columns = [parts["fit"][:1], parts["slot"][:1], *best]
+            return pa.table(columns, ["fit", "slot", *Splits._fields])
+
+        histograms = self._map(count, _HISTOGRAM_SCHEMA)
+        if self._n_partitions > MERGE_FAN_IN:
+            lane = F.spark_partition_id() % math.isqrt(self._n_partitions)
+            lanes = histograms.withColumn("lane", lane).groupBy("fit", "slot", "lane")
+            histograms = lanes.applyInArrow(merge, _HISTOGRAM_SCHEMA)
+        best = histograms.groupBy("fit", "slot").applyInArrow(choose, _SPLIT_SCHEMA).toArrow()
+        for number, found in best.sort_by("slot").to_pandas().groupby("fit"):
+            trees[number].grow(Splits(*(np.stack(found[name]) for name in Splits._fields)))
+
+    def _tallies(self, numbers: Sequence[int]) -> np.ndarray:
+        """The held-out tallies of each of these fits."""
+
+        def tally(batches: Batches, load: Loader) -> Batches:
+            for batch in batches:
+                tallies = np.concatenate([load(batch, number).tallies() for number in numbers])
                 yield pa.record_batch({"place": np.arange(len(tallies)), "tally": tallies})
 
         totals = self._map(tally, "place LONG, tally DOUBLE").groupBy("place").sum("tally")
-        return totals.toArrow().sort_by("place")["sum(tally)"].to_numpy()
-
-    def close(self) -> None:
-        """Release the stored scores."""
-        if self._stored is not None:
-            self._stored.release()
-
-    def _map(
-        self, work: Callable[[Blocks], Iterator[pa.RecordBatch]], schema: StructType | str
-    ) -> DataFrame:
-        """Run ``work`` on every partition's blocks, with their scores brought up to date."""
-        fit, newer_trees = self._fit, list(self._newer_trees)
-
-        def load(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, Block]:
-            block = Block(batch, fit, to_matrix(batch["scores"]))
-            for tree in newer_trees:
-                block.add(tree, tree.locate(block.bins))
-            return batch, block
-
-        return self._table.mapInArrow(lambda batches: work(map(load, batches)), schema)
-
-    def _best_splits(self, tree: Tree) -> Splits:
-        cell = ["bin", "slot", "column"]
-        names = [f"sum{number}" for number in range(self._n_classes + 1)]
-        layout = len(names), len(tree.columns), tree.settings
-
-        def count(blocks: Blocks) -> Iterator[pa.RecordBatch]:
-            level = Histograms(len(tree.open), *layout)
-            for _, block in blocks:
-                used, bins, pairs = block.sample(tree)
-                slots = tree.slots(tree.open)[tree.locate(block.bins)]
-                level.add(bins, pairs, np.where(used, slots, -1))
-            cells = level.cells.swapaxes(2, 3)
-            filled = cells.any(axis=3)
-            # Every node needs an answer, even a root whose sample is empty.
-            filled[0, :, 0] = True
-            sums = level.unpaired(cells[filled])
-            yield pa.record_batch([*np.nonzero(filled), *sums.T], names=[*cell, *names])
-
-        def choose(cells: pa.Table) -> pa.Table:
-            node = Histograms(1, *layout)
-            sums = np.column_stack([cells[name].to_numpy() for name in names])
-            node.cells[cells["bin"].to_numpy(), 0, :, cells["column"].to_numpy()] = in_pairs(sums).T
-            node.accumulate()
-            best = node.best_splits()
-            columns = [cells["slot"][:1], *best[:3], *map(from_matrix, best[3:])]
-            return pa.table(columns, ["slot", "gain", "column", "cut", "left", "all"])
-
-        schema = ", ".join([*(f"{c} LONG" for c in cell), *(f"{name} DOUBLE" for name in names)])
-        merged = self._map(count, schema).groupBy(*cell).agg(*(F.sum(n).alias(n) for n in names))
-        best = merged.groupBy("slot").applyInArrow(choose, _SPLIT_SCHEMA).toArrow().sort_by("slot")
-        plain = [best[name].to_numpy() for name in ("gain", "column", "cut")]
-        return Splits(*plain, to_matrix(best["left"]), to_matrix(best["all"]))
+        return totals.toArrow().sort_by("place")["sum(tally)"].to_numpy().reshape(len(numbers), -1)
 
     def _store_scores(self) -> None:
-        def rescore(blocks: Blocks) -> Iterator[pa.RecordBatch]:
-            for batch, block in blocks:
-                scores = from_matrix(block.scores)
+        numbers = range(len(self._fits))
+
+        def rescore(batches: Batches, load: Loader) -> Batches:
+            for batch in batches:
+                scores = from_matrix(np.hstack([load(batch, number).scores for number in numbers]))
                 yield batch.drop_columns("scores").append_column("scores", scores)
 
-        schema = "ship LONG, label INT, fold INT, bins BINARY, scores ARRAY<DOUBLE>"
-        stored = ScratchTable(self._map(rescore, schema), "boosting")
-        self.close()
-        self._stored, self._table, self._newer_trees = stored, stored.rows, []
+        earlier, self._stored = self._stored, ScratchTable(self._map(rescore, _SCORED_SCHEMA))
+        self._table, self._newer_rounds = self._stored.rows, []
+        self._n_partitions = self._table.rdd.getNumPartitions()
+        if earlier is not None:
+            earlier.release()
+
+    def _map(self, work: Callable[[Batches, Loader], Batches], schema: str) -> DataFrame:
+        fits, newer_rounds = [progress.fit for progress in self._fits], self._newer_rounds
+
+        def load(batch: pa.RecordBatch, number: int) -> Block:
+            scores = np.hsplit(to_matrix(batch["scores"]), len(fits))[number]
+            block = Block(batch, fits[number], scores)
+            for trees in newer_rounds:
+                if number in trees:
+                    block.add(trees[number], trees[number].locate(block.bins))
+            return block
+
+        return self._table.mapInArrow(lambda batches: work(batches, load), schema)

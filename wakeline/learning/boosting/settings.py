@@ -64,7 +64,9 @@ class Boosting:
                 0 < self.row_sample <= 1 and 0 < self.feature_sample <= 1
             ),
             f"metric must be one of {METRICS}": self.metric not in (None, *METRICS),
-            "patience needs a metric": self.patience is not None and self.metric is None,
+            "patience must be at least 1 and needs a metric": (
+                self.patience is not None and (self.patience < 1 or self.metric is None)
+            ),
         }
         if found := [message for message, present in problems.items() if present]:
             raise ValueError("; ".join(found))

@@ -1,7 +1,7 @@
 """Fit any number of boosted models, such as all folds of all settings, on one binned table."""
 
 from collections.abc import Sequence
-from contextlib import closing
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,33 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.functions.gear import N_CLASSES
-from wakeline.learning.boosting.binning import Binned, bin_features, thresholds
-from wakeline.learning.boosting.blocks import Block, SingleBlock
-from wakeline.learning.boosting.partitioned import PartitionedVessels
-from wakeline.learning.boosting.scoring import FOREST_TYPE, export_forest
-from wakeline.learning.boosting.settings import METRICS, Fit
-from wakeline.learning.boosting.trees import Tree
+from wakeline.learning.boosting.binning import Binned, bin_features
+from wakeline.learning.boosting.blocks import Block
+from wakeline.learning.boosting.partitioned import PartitionedBoosting
+from wakeline.learning.boosting.progress import FITTED_SCHEMA, Progress
+from wakeline.learning.boosting.settings import Fit
 from wakeline.limits import TRAINING_BYTES
-from wakeline.workspace import materialize, run_concurrently
+from wakeline.workspace import materialize
+
+# Most fits that share their passes; each adds its class scores to every vessel's row.
+FITS_IN_STEP = 20
 
 # Bytes of a binned vessel beyond one per feature: its id, label, fold and scores.
 _VESSEL_OVERHEAD = 48
 
-FITTED_SCHEMA = pa.schema(
-    {
-        "model": pa.int32(),
-        "fold": pa.int32(),
-        "n_train": pa.int64(),
-        "n_valid": pa.int64(),
-        "best_round": pa.int32(),
-        **dict.fromkeys(METRICS, pa.list_(pa.float64())),
-        "confusion": pa.list_(pa.int64()),
-        "gains": pa.list_(pa.float64()),
-        "n_splits": pa.list_(pa.int64()),
-        "forest": FOREST_TYPE,
-    }
-)
-
 
 def fit_boosted(labelled: DataFrame, fits: Sequence[Fit], n_classes: int = N_CLASSES) -> DataFrame:
     """Run ``fits`` on materialized vessels with ``ship``, ``label``, ``fold`` and ``features``.
@@ -55,7 +42,7 @@ def fit_binned(binned: Binned, fits: Sequence[Fit], n_classes: int = N_CLASSES)
     """``fit_boosted`` on vessels that are already binned; the result is not yet materialized.
 
     Spark partitions the vessels and merges their histograms. Where the binned table is measured to
-    be under ``TRAINING_BYTES``, scheduling those jobs would cost more than running them, so Spark
+    be under ``TRAINING_BYTES``, those histograms would be larger than the table, so Spark
     partitions the fits instead and gives each task a copy. Both plans grow the same trees.
     """
     spark = binned.vessels.sparkSession
@@ -65,85 +52,30 @@ def fit_binned(binned: Binned, fits: Sequence[Fit], n_classes: int = N_CLASSES)
 
 
 def _partition_vessels(binned: Binned, fits: Sequence[Fit], n_classes: int) -> DataFrame:
-    spark = binned.vessels.sparkSession
-    table = materialize(binned.vessels).persist()
-
-    def run(fit: Fit) -> pa.RecordBatch:
-        with closing(PartitionedVessels(table, fit, n_classes)) as vessels:
-            return _boost(vessels, fit, binned.edges, binned.n_vessels)
-
-    try:
-        return spark.createDataFrame(pa.Table.from_batches(run_concurrently(spark, run, fits)))
-    finally:
-        table.unpersist()
+    table, results = materialize(binned.vessels), []
+    for group in batched(fits, FITS_IN_STEP):
+        running = [Progress(fit, binned.edges, binned.n_vessels) for fit in group]
+        PartitionedBoosting(table, running, n_classes).run()
+        results += [progress.result() for progress in running]
+    return table.sparkSession.createDataFrame(pa.Table.from_batches(results))
 
 
 def _partition_fits(binned: Binned, fits: list[Fit], n_classes: int) -> DataFrame:
     vessels, n_vessels, edges = binned
     n_tasks = min(len(fits), 8 * vessels.sparkSession.sparkContext.defaultParallelism)
 
-    def run(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        scores = np.zeros((len(block), n_classes))
-        return pa.Table.from_batches(
-            _boost(SingleBlock(Block(block, fit, scores)), fit, edges, n_vessels)
-            for fit in fits[key[0].as_py() :: n_tasks]
-        )
+    def boost(rows: pa.Table, fit: Fit) -> pa.RecordBatch:
+        block = Block(rows, fit, np.zeros((len(rows), n_classes)))
+        progress = Progress(fit, edges, n_vessels)
+        while not progress.finished:
+            tree = progress.next_tree()
+            block.add(tree, block.grow_alone(tree))
+            progress.record(tree, block.tallies())
+        return progress.result()
+
+    def run(task: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(boost(rows, fit) for fit in fits[task[0].as_py() :: n_tasks])
 
     copies = vessels.withColumn("task", F.expr(f"explode(sequence(0, {n_tasks - 1}))"))
     tasks = copies.repartitionById(n_tasks, "task").groupBy("task")
     return tasks.applyInArrow(run, from_arrow_schema(FITTED_SCHEMA))
-
-
-def _boost(
-    vessels: "SingleBlock | PartitionedVessels", fit: Fit, edges: np.ndarray, n_vessels: int
-) -> pa.RecordBatch:
-    """Add trees until the rounds or the patience run out, and describe the fit."""
-    settings = fit.settings
-    grown, history, best = [], [], 0
-    for number in range(settings.rounds):
-        tree = Tree(number, len(edges), settings)
-        history.append(_measure(vessels.boost(tree)))
-        grown.append(tree)
-        if settings.metric is None or _is_better(history[-1], history[best], settings.metric):
-            best = number
-        if settings.patience is not None and number - best >= settings.patience:
-            break
-
-    kept, confusion = grown[: best + 1], history[best]["confusion"]
-    features = np.concatenate([tree.feature for tree in kept])
-    gains = np.concatenate([tree.gain for tree in kept])
-    row = {
-        "model": fit.model,
-        "fold": fit.fold,
-        "n_train": n_vessels - confusion.sum(),
-        "n_valid": confusion.sum(),
-        "best_round": len(kept),
-        **{metric: [measures[metric] for measures in history] for metric in METRICS},
-        "confusion": confusion.ravel(),
-        "gains": np.bincount(features, gains, len(edges)),
-        "n_splits": np.bincount(features[gains > 0], minlength=len(edges)),
-        "forest": export_forest(kept, thresholds(edges, settings.bins)),
-    }
-    return pa.RecordBatch.from_pylist([row], FITTED_SCHEMA)
-
-
-def _measure(tallies: np.ndarray) -> dict:
-    """The held-out ``confusion`` and ``METRICS``; the metrics are ``None`` for an empty fold."""
-    confusion = tallies[1:].astype(np.int64).reshape(round((len(tallies) - 1) ** 0.5), -1)
-    n_vessels, hits = confusion.sum(), confusion.diagonal()
-    if n_vessels == 0:
-        return {"confusion": confusion, **dict.fromkeys(METRICS)}
-    mentions = confusion.sum(axis=0) + confusion.sum(axis=1)
-    return {
-        "confusion": confusion,
-        "log_loss": tallies[0] / n_vessels,
-        "error_rate": (n_vessels - hits.sum()) / n_vessels,
-        "macro_f1": np.mean(2 * hits[mentions > 0] / mentions[mentions > 0]),
-    }
-
-
-def _is_better(new: dict, best: dict, metric: str) -> bool:
-    if new[metric] is None:
-        # Without held-out vessels nothing speaks against another round.
-        return True
-    return new[metric] > best[metric] if metric == "macro_f1" else new[metric] < best[metric]

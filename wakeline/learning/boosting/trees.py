@@ -25,6 +25,14 @@ MAX_STEP = 4.0
 _CHUNK_CELLS = 65_536
 
 
+class Sample(NamedTuple):
+    """Which of a block's vessels a tree has ``used``, their usable bins, and their paired sums."""
+
+    used: np.ndarray
+    bins: np.ndarray
+    pairs: np.ndarray
+
+
 class Splits(NamedTuple):
     """The best split of each of some nodes; ``gain`` is 0 where there is none."""
 
@@ -40,43 +48,41 @@ def on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values / RESOLUTION) * RESOLUTION
 
 
-def vessel_sums(scores: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
-    """Each vessel's sums. The curvature is the Hessian's trace, which bounds it for all classes."""
-    shares = softmax(np.asfortranarray(scores))
-    sums = np.ones((len(labels), shares.shape[1] + 1), order="F")
-    sums[:, :CURVATURE] = shares[:, :-1] - (np.arange(shares.shape[1] - 1)[:, None] == labels).T
+def paired_sums(scores: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
+    """The vessels' sums by (pair, vessel); two to a complex number halves the scattered additions.
+
+    The curvature is the Hessian's trace, which bounds it for all classes at once.
+    """
+    shares, n_sums = softmax(np.asfortranarray(scores)), scores.shape[1] + 1
+    padded = np.ones((len(labels), n_sums + n_sums % 2), order="F")
+    sums = padded[:, :n_sums]
+    sums[:, :CURVATURE] = shares[:, :-1] - (np.arange(n_sums - 2)[:, None] == labels).T
     sums[:, CURVATURE] = np.maximum(1 - np.square(shares).sum(axis=1), RESOLUTION)
     if settings.class_weights is not None:
         sums[:, :COUNT] *= np.take(settings.class_weights, labels)[:, None]
-    return on_grid(sums)
-
-
-def in_pairs(sums: np.ndarray) -> np.ndarray:
-    """Rows of sums as complex numbers, by (pair, row), which halves the scattered additions."""
-    padded = np.zeros((len(sums), sums.shape[1] + sums.shape[1] % 2))
-    padded[:, : sums.shape[1]] = sums
-    return padded.view(complex).T
+    return np.ascontiguousarray(on_grid(padded)).view(complex).T
 
 
 class Histograms:
-    """Some nodes' sums per feature bin, as ``cells`` by (bin, slot, pair, column)."""
+    """The sums per feature bin of some of a tree's nodes, by (bin, slot, pair, column)."""
 
-    def __init__(self, n_slots: int, n_sums: int, width: int, settings: Boosting) -> None:
-        self.n_sums, self.settings = n_sums, settings
-        self.cells = np.zeros((settings.bins + 1, n_slots, (n_sums + 1) // 2, width), complex)
+    def __init__(self, tree: "Tree", n_slots: int, n_classes: int) -> None:
+        self.n_sums, self.settings = n_classes + 1, tree.settings
+        shape = (tree.settings.bins + 1, n_slots, (self.n_sums + 1) // 2, len(tree.columns))
+        self.cells = np.zeros(shape, complex)
 
-    def add(self, bins: np.ndarray, pairs: np.ndarray, slots: np.ndarray) -> None:
-        """Add the vessels whose slot is not negative."""
+    def add(self, sample: Sample, slots: np.ndarray) -> None:
+        """Add each used vessel to its slot, unless that is negative."""
         _, n_slots, n_pairs, width = self.cells.shape
-        flat, rows = self.cells.reshape(-1), np.flatnonzero(slots >= 0)
+        flat, rows = self.cells.reshape(-1), np.flatnonzero(sample.used & (slots >= 0))
         origins = np.arange(n_slots)[:, None] * (n_pairs * width) + np.arange(width)
         step = max(1, _CHUNK_CELLS // width)
         for start in range(0, len(rows), step):
             chunk = rows[start : start + step]
-            places = bins.take(chunk, axis=0).astype(np.intp)
+            places = sample.bins.take(chunk, axis=0).astype(np.intp)
             places *= self.cells[0].size
             places += origins.take(slots[chunk], axis=0)
-            for pair, values in enumerate(pairs):
+            for pair, values in enumerate(sample.pairs):
                 np.add.at(flat[pair * width :], places.ravel(), values[chunk].repeat(width))
 
     def accumulate(self, slots: slice = slice(None)) -> None:
@@ -92,6 +98,7 @@ class Histograms:
         step = max(1, _CHUNK_CELLS // (2 * n_bins * width))
         for start in range(0, n_slots, step):
             left = cells[:, start : start + step]
+            # Cuts are compared in single precision, laid out by (sum, side, slot, cut and column).
             sides = np.array([left[:-1], left[-1] - left[:-1]], np.complex64)[..., None]
             sides = sides.view(np.float32).transpose(3, 5, 0, 2, 1, 4)
             sides = sides.reshape(2 * n_pairs, 2, left.shape[1], -1)[: self.n_sums]
@@ -103,13 +110,13 @@ class Histograms:
             allowed[start : start + step] = merit.any(axis=1)
 
         cut, column = np.divmod(best, width)
-        chosen = self.unpaired(cells[cut, np.arange(n_slots), :, column])
-        sums = self.unpaired(cells[-1, :, :, 0])
+        chosen = self._unpaired(cells[cut, np.arange(n_slots), :, column])
+        sums = self._unpaired(cells[-1, :, :, 0])
         merit = _merit(np.array([chosen, sums - chosen, sums]).T, settings)
         gain = allowed * (merit[:, 0] + merit[:, 1] - merit[:, 2]) / 2
         return Splits(gain, column, cut, chosen, sums)
 
-    def unpaired(self, cells: np.ndarray) -> np.ndarray:
+    def _unpaired(self, cells: np.ndarray) -> np.ndarray:
         """Rows of pairs as rows of sums."""
         return np.ascontiguousarray(cells).view(float)[:, : self.n_sums]
 

@@ -31,4 +31,4 @@ BROADCAST_BYTES = Limit("spark.wakeline.maxBroadcastBytes", 32 * 2**20)
 WHOLE_FILE_BYTES = Limit("spark.wakeline.maxWholeFileBytes", 16 * 2**20)
 
 # Largest binned training table that is copied to every task that fits a boosted model.
-TRAINING_BYTES = Limit("spark.wakeline.maxTrainingBytes", 128 * 2**20)
+TRAINING_BYTES = Limit("spark.wakeline.maxTrainingBytes", 64 * 2**20)

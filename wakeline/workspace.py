@@ -55,9 +55,9 @@ def fan_out(rows: DataFrame) -> DataFrame:
 class ScratchTable:
     """A cached table with a written copy behind it, for state that an iteration keeps replacing."""
 
-    def __init__(self, rows: DataFrame, purpose: str) -> None:
+    def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
-        self._location = Location(spark, new_folder(spark, purpose))
+        self._location = Location(spark, new_folder(spark, "scratch"))
         rows.write.parquet(self._location.uri)
         self.rows = spark.read.schema(rows.schema).parquet(self._location.uri).persist()
 
