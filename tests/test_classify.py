@@ -44,9 +44,9 @@ def assert_cross_validated(rows, n_folds):
     assert 0.55 <= macro_f1(train.label, train.pred) < 0.95
 
 
-def assert_tuned(rows, judged, alphas, rule):
-    """``alpha`` is the first with the best macro-F1 on the ``judged`` rows, and decides all."""
-    f1 = np.array([macro_f1(rows.label[judged], names(rule(alpha)[judged])) for alpha in alphas])
+def assert_tuned(rows, known, alphas, rule):
+    """``alpha`` is the first with the best macro-F1 on the ``known`` rows, and decides all."""
+    f1 = np.array([macro_f1(rows.label[known], names(rule(alpha)[known])) for alpha in alphas])
     best = alphas[np.argmax(f1 >= f1.max() - 1e-12)]
     np.testing.assert_allclose(rows.alpha, best)
     assert rows.pred.tolist() == names(rule(best))

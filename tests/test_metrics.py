@@ -93,7 +93,7 @@ def test_every_vessel_is_predicted_or_listed_as_left_out(spark, awkward_dir, tmp
     assert left_out and sorted(left_out + [row.ship for row in rows]) == sorted(ships)
 
 
-def test_without_judged_vessels_nothing_is_tuned(spark, tmp_path):
+def test_without_labelled_vessels_nothing_is_tuned(spark, tmp_path):
     write_table(tmp_path, "scored_vessels", [(1, 0, None)])
     write_table(tmp_path, "oof_scores", [(1, model, [0.2, 0.3, 0.5]) for model in range(3)])
     write_table(tmp_path, "test_scores", [(2, model, 0, [0.2, 0.3, 0.5]) for model in range(3)])

@@ -7,7 +7,7 @@ from tests.helpers import by_key, frame
 from wakeline import limits
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.learning.draws import bootstrap_copies
-from wakeline.learning.neighbour_votes import bagged_neighbour_fold_scores
+from wakeline.learning.neighbour_votes import Bagging, bagged_neighbour_fold_scores
 from wakeline.operators.feature_sets import BASIC
 from wakeline.operators.neighbours import nearest_neighbours
 from wakeline.plans import learners, prepare
@@ -87,19 +87,20 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, small_dir):
 def test_bagged_votes_equal_a_search_of_each_whole_sample(spark):
     rng = np.random.default_rng(2)
     values, ids = rng.normal(size=(130, 2)), np.arange(120)
-    labels, folds = rng.integers(0, 3, 120), ids % 3
+    # Each fold is a region of its own, so most of a vessel's nearest neighbours may not vote on it.
+    labels, folds = rng.integers(0, 3, 120), (values[:120, 0] > 0.5).astype(int)
     rows = [("train", int(i), int(labels[i]), int(folds[i]), values[i]) for i in ids]
     rows += [("test", i, None, None, values[120 + i]) for i in range(10)]
     schema = "source STRING, ship BIGINT, label INT, fold INT, features ARRAY<DOUBLE>"
-    # Lists this short run out for most vessels, which must then be searched again.
-    scores = bagged_neighbour_fold_scores(frame(spark, rows, schema), n_samples=4, first_depth=10)
+    scores = bagged_neighbour_fold_scores(frame(spark, rows, schema), Bagging(n_samples=4), depth=5)
     found = by_key(scores, "source", "ship", "fit_fold")
+    tickets = spark.range(120).selectExpr("xxhash64(id)").toArrow().column(0).to_numpy()
 
-    assert len(found) == 120 + 10 * 3
+    assert len(found) == 120 + 10 * 2
     for (source, ship, fold), row in found.items():
         point, votes = values[ship + 120 * (source == "test")], np.zeros(3)
         for sample in range(4):
-            members = np.repeat(ids, bootstrap_copies(ids, 0, fold, sample) * (folds != fold))
+            members = np.repeat(ids, bootstrap_copies(tickets, 0, fold, sample) * (folds != fold))
             nearest = members[by_distance(point, values[members], members)[0][:5]]
             votes += np.bincount(labels[nearest], minlength=3)
         np.testing.assert_allclose([row.p0, row.p1, row.p2], votes / 20)

@@ -69,8 +69,8 @@ def test_streamed_verdicts_equal_batch_scoring_with_the_first_model(spark, awkwa
 def test_streamed_verdicts_are_accurate(spark, small_dir):
     rows = streams.stream_classify_track_files(spark, small_dir).toPandas()
     assert_probabilities(rows)
-    judged = rows.dropna(subset="label")
-    assert macro_f1(judged.label, judged.pred) >= 0.55
+    known = rows.dropna(subset="label")
+    assert macro_f1(known.label, known.pred) >= 0.55
 
 
 def test_a_correction_withdraws_a_day_while_the_stream_runs(spark, tmp_path):

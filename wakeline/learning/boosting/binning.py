@@ -1,5 +1,6 @@
 """Quantile bins, which shrink every feature value to one byte before training."""
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from wakeline.functions.arrays import to_bytes, to_matrix
 from wakeline.functions.formulas import as_columns, finite
 from wakeline.learning.boosting.settings import MAX_BINS
+from wakeline.workspace import fan_in
+
+# Features are sketched this many at a time, because Spark sorts a task's rows beyond 128 sketches.
+_SLICE = 120
 
 
 class Binned(NamedTuple):
@@ -19,19 +24,18 @@ class Binned(NamedTuple):
     n_vessels: int
     edges: np.ndarray
 
+    @property
+    def n_bytes(self) -> int:
+        """The table's size: per vessel, a byte per feature and its id, label, fold and scores."""
+        return self.n_vessels * (len(self.edges) + 48)
+
 
 def bin_features(labelled: DataFrame) -> Binned:
     """Find every feature's quantiles over all vessels, and replace the values by their bins.
 
     Bin 0 holds missing values, and bin b those up to edge b - 1 that no lower bin holds.
     """
-    shares = ", ".join(f"{edge / MAX_BINS}D" for edge in range(1, MAX_BINS))
-    quantiles = f"percentile_approx({finite('value')}, array({shares}))"
-    sketch = {"n": "count(*)", "edges": f"ifnull({quantiles}, array_repeat(0D, {MAX_BINS - 1}))"}
-    values = labelled.select(F.posexplode("features").alias("feature", "value"))
-    per_feature = values.groupBy("feature").agg(*as_columns(sketch)).toArrow().sort_by("feature")
-    if len(per_feature) == 0:
-        raise ValueError("there are no labelled vessels to learn from")
+    per_feature = _sketch_features(labelled).toArrow().sort_by("feature")
     edges = to_matrix(per_feature["edges"])
 
     def to_bins(features: pa.Array) -> pa.Array:
@@ -44,6 +48,23 @@ def bin_features(labelled: DataFrame) -> Binned:
     return Binned(labelled.select("ship", "label", "fold", bins), n_vessels, edges)
 
 
+def _sketch_features(labelled: DataFrame) -> DataFrame:
+    """Per ``feature``, the number ``n`` of vessels and its quantiles as ``edges``."""
+    widths = labelled.select(F.size("features")).take(1)
+    if not widths:
+        raise ValueError("there are no labelled vessels to learn from")
+    shares = ", ".join(f"{edge / MAX_BINS}D" for edge in range(1, MAX_BINS))
+    quantiles = f"percentile_approx({finite('value')}, array({shares}))"
+    sketch = {"n": "count(*)", "edges": f"ifnull({quantiles}, array_repeat(0D, {MAX_BINS - 1}))"}
+
+    def sketch_slice(start: int) -> DataFrame:
+        values = F.posexplode(F.slice("features", start + 1, _SLICE)).alias("place", "value")
+        feature = (F.col("place") + start).alias("feature")
+        return fan_in(labelled).select(values).groupBy(feature).agg(*as_columns(sketch))
+
+    return reduce(DataFrame.unionByName, map(sketch_slice, range(0, widths[0][0], _SLICE)))
+
+
 def coarse_bins(n_bins: int) -> np.ndarray:
     """For each stored bin, the one of ``n_bins`` that it merges into; missing values keep 0."""
     return (1 + (np.arange(MAX_BINS + 1) - 1) * n_bins // MAX_BINS).astype(np.uint8)

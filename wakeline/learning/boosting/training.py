@@ -21,8 +21,8 @@ from wakeline.workspace import materialize
 # Most fits that share their passes; each adds its class scores to every vessel's row.
 FITS_IN_STEP = 20
 
-# Bytes of a binned vessel beyond one per feature: its id, label, fold and scores.
-_VESSEL_OVERHEAD = 48
+# Every partition sends its histograms on every pass, so partitions should not be much smaller.
+PARTITION_BYTES = 128 * 2**20
 
 
 def fit_boosted(labelled: DataFrame, fits: Sequence[Fit], n_classes: int = N_CLASSES) -> DataFrame:
@@ -45,14 +45,15 @@ def fit_binned(binned: Binned, fits: Sequence[Fit], n_classes: int = N_CLASSES)
     be under ``TRAINING_BYTES``, those histograms would be larger than the table, so Spark
     partitions the fits instead and gives each task a copy. Both plans grow the same trees.
     """
-    spark = binned.vessels.sparkSession
-    if binned.n_vessels * (len(binned.edges) + _VESSEL_OVERHEAD) <= TRAINING_BYTES.of(spark):
+    if binned.n_bytes <= TRAINING_BYTES.of(binned.vessels.sparkSession):
         return _partition_fits(binned, list(fits), n_classes)
     return _partition_vessels(binned, fits, n_classes)
 
 
 def _partition_vessels(binned: Binned, fits: Sequence[Fit], n_classes: int) -> DataFrame:
-    table, results = materialize(binned.vessels), []
+    cores = binned.vessels.sparkSession.sparkContext.defaultParallelism
+    table = materialize(binned.vessels.coalesce(max(cores, binned.n_bytes // PARTITION_BYTES)))
+    results = []
     for group in batched(fits, FITS_IN_STEP):
         running = [Progress(fit, binned.edges, binned.n_vessels) for fit in group]
         PartitionedBoosting(table, running, n_classes).run()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from wakeline.functions.arrays import softmax, to_matrix
 from wakeline.functions.gear import N_CLASSES
 from wakeline.learning.validation import fold_numbers, labelled, score_folds
+from wakeline.workspace import fan_in
 
 MAX_PASSES = 100
 
@@ -103,7 +104,7 @@ def _add_up(training: DataFrame, searches: Mapping[int, _Search]) -> np.ndarray:
         if np.ndim(total):
             yield pa.record_batch({"place": np.arange(len(total)), "part": total})
 
-    parts = training.mapInArrow(add_partition, "place LONG, part DOUBLE")
+    parts = fan_in(training).mapInArrow(add_partition, "place LONG, part DOUBLE")
     totals = parts.groupBy("place").sum("part").toArrow().sort_by("place")["sum(part)"]
     return totals.to_numpy().reshape(len(searches), -1)
 

@@ -1,7 +1,7 @@
 """Classifying vessels by the gear of the labelled vessels most like them."""
 
-from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,51 +39,54 @@ def neighbour_vote(found: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     return counted.withColumn("pred_class", argmax(class_columns("votes", n_classes)))
 
 
+class Bagging(NamedTuple):
+    """``n_samples`` voters, each over the ``k`` nearest members of its own bootstrap sample."""
+
+    k: int = 5
+    n_samples: int = 10
+    seed: int = 0
+    n_classes: int = N_CLASSES
+
+
 def bagged_neighbour_fold_scores(
-    vessels: DataFrame,
-    k: int = 5,
-    n_samples: int = 10,
-    seed: int = 0,
-    first_depth: int = 32,
-    n_classes: int = N_CLASSES,
+    vessels: DataFrame, bagging: Bagging = Bagging(), depth: int = 32
 ) -> DataFrame:
-    """Fold scores of ``n_samples`` k-neighbour voters, each over its own bootstrap sample.
+    """The fold scores of a learning table, as the mean of the voters' class shares.
 
-    A sample only says how many copies of each vessel it holds, so one neighbour search serves all
-    folds and samples: each walks down a vessel's list until it has met ``k`` copies. Vessels for
-    which some walk runs off the list are searched again, four times as deep.
+    A sample only says how many copies of each vessel it holds, so one search for ``depth``
+    neighbours serves all folds and samples: each walks down a vessel's list until it has met k
+    copies. Where a walk runs off the list, that fold's training vessels alone are searched, ever
+    deeper, so the result is that of searching every whole sample.
     """
     folds = fold_numbers(vessels)
+    # Hashed ids break ties evenly between folds, which may follow the order of the real ids.
     candidates = labelled(vessels).selectExpr(
-        "ship AS neighbour", "label AS neighbour_label", "fold AS neighbour_fold", "features"
+        "xxhash64(ship) neighbour", "label neighbour_label", "fold neighbour_fold", "features"
     )
-    n_candidates = candidates.count()
-    waiting, depth, finished = vessels, first_depth, []
-    while True:
-        found = nearest_neighbours(waiting.select(*VESSEL, "features"), candidates, depth)
-        walked = _walk_samples(waiting, found, folds, k, n_samples, seed, n_classes)
-        if depth >= n_candidates:
-            finished.append(walked)
-            break
-        walked = materialize(walked)
-        short = walked.where("NOT complete").select(*VESSEL)
-        finished.append(walked.join(short, list(VESSEL), "left_anti"))
-        if short.isEmpty():
-            break
-        waiting, depth = materialize(waiting.join(short, list(VESSEL), "left_semi")), 4 * depth
+
+    def search(waiting: DataFrame, among: DataFrame, n_nearest: int, fits: list[int]) -> DataFrame:
+        found = nearest_neighbours(waiting.select(*VESSEL, "features"), among, n_nearest)
+        return materialize(_walk_samples(with_fit_folds(waiting, fits), found, bagging))
+
+    walked = search(vessels, candidates, depth, folds)
+    finished, short = [walked.where("complete")], walked.where("NOT complete")
+    for (fold,) in short.select("fit_fold").distinct().collect():
+        training = candidates.where(f"neighbour_fold != {fold}")
+        left, n_training, deeper = short.where(f"fit_fold = {fold}"), training.count(), 0
+        while deeper < n_training and not left.isEmpty():
+            deeper = 2 * max(deeper, depth)
+            waiting = materialize(vessels.join(left, list(VESSEL), "left_semi"))
+            again = search(waiting, training, deeper, [fold])
+            finished.append(again.where("complete"))
+            left = again.where("NOT complete")
+        # What is left has samples of fewer than k vessels, all of which have voted.
+        finished.append(left)
     return reduce(DataFrame.unionByName, finished).drop("complete")
 
 
-def _walk_samples(
-    vessels: DataFrame,
-    found: DataFrame,
-    folds: Sequence[int],
-    k: int,
-    n_samples: int,
-    seed: int,
-    n_classes: int,
-) -> DataFrame:
-    """Fold scores from neighbour lists, ``complete`` where every sample met ``k`` copies."""
+def _walk_samples(vessels: DataFrame, found: DataFrame, bagging: Bagging) -> DataFrame:
+    """Score each vessel and ``fit_fold``; it is ``complete`` if every sample has met k copies."""
+    k, n_samples, seed, n_classes = bagging
 
     def walk(fit_fold: pa.Array, ids: pa.Array, labels: pa.Array, homes: pa.Array) -> pa.Array:
         fits, neighbours = fit_fold.to_numpy(), to_matrix(ids)
@@ -92,7 +95,7 @@ def _walk_samples(
         shares, complete = np.zeros((len(fits), n_classes)), np.ones(len(fits), bool)
         copies = np.empty(neighbours.shape, int)
         for sample in range(n_samples):
-            for fold in folds:
+            for fold in np.unique(fits).tolist():
                 own = fits == fold
                 copies[own] = bootstrap_copies(neighbours[own], seed, fold, sample)
             met = np.minimum((copies * in_training).cumsum(axis=1), k)
@@ -106,9 +109,8 @@ def _walk_samples(
 
     entry = F.struct("rank", "neighbour", "neighbour_label", "neighbour_fold")
     lists = found.groupBy(*VESSEL).agg(F.sort_array(F.collect_list(entry)).alias("list"))
-    rows = with_fit_folds(vessels.drop("features").join(lists, list(VESSEL)), folds)
     result = F.arrow_udf(walk, "struct<shares: array<double>, complete: boolean>")(
         "fit_fold", "list.neighbour", "list.neighbour_label", "list.neighbour_fold"
     )
-    walked = rows.withColumn("result", result).select("*", "result.*").drop("list", "result")
-    return spread_shares(walked, n_classes)
+    walked = vessels.drop("features").join(lists, list(VESSEL)).withColumn("result", result)
+    return spread_shares(walked.select("*", "result.*").drop("list", "result"), n_classes)

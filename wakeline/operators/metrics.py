@@ -15,7 +15,7 @@ from wakeline.functions.formulas import Formulas, as_columns
 from wakeline.functions.gear import N_CLASSES
 from wakeline.functions.scores import PROBABILITY_FLOOR, TIE, argmax, class_columns, pick
 from wakeline.operators.skew import Groups, scan_groups, split_by_size, sum_before
-from wakeline.workspace import materialize
+from wakeline.workspace import fan_in, materialize
 
 
 def with_scopes(rows: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def approximate_auc(
     keys = (*by, "class_id")
     n_points, accuracy = round(2 / max_error), round(10 / max_error)
     shares = f"array({', '.join(f'{share}D' for share in (np.arange(n_points) + 0.5) / n_points)})"
-    sketches = _one_against_rest(scores, by, n_classes).groupBy(*keys, "positive")
+    sketches = _one_against_rest(fan_in(scores), by, n_classes).groupBy(*keys, "positive")
     sketches = sketches.agg(
         *as_columns({"n": "count(*)", "points": f"percentile_approx(score, {shares}, {accuracy})"})
     )

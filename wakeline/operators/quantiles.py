@@ -15,7 +15,7 @@ from wakeline.operators.skew import (
     split_by_size,
     sum_before,
 )
-from wakeline.workspace import materialize
+from wakeline.workspace import fan_in, materialize
 
 PERCENTS = tuple(range(5, 100, 5))
 
@@ -115,7 +115,8 @@ def _merge_unneeded_values(rows: DataFrame, keys: list[str], percents: Sequence[
     ends = [percent / 100 + side * margin for percent in sorted(percents) for side in (-1, 1)]
     shares = ", ".join(double(min(max(end, 0), 1)) for end in ends)
     sketch = F.expr(f"percentile_approx(value, array({shares}), {_SKETCH_ACCURACY}) AS ends")
-    placed = lookup_join(rows, rows.groupBy(*keys).agg(sketch), keys).withColumn("start", F.lit(0))
+    brackets = fan_in(rows).groupBy(*keys).agg(sketch)
+    placed = lookup_join(rows, brackets, keys).withColumn("start", F.lit(0))
     # A binary search for the first bracket that ends at or above the value.
     for level in range(len(percents).bit_length(), 0, -1):
         further = f"start + {2**level}"

@@ -17,12 +17,12 @@ from wakeline.sources.outputs import output_folder
 from wakeline.sources.tables import combine_sources, read_table
 
 
-def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = read_table(spark, data_dir, "scored_vessels")
     return ensembles.with_truth(stored_scores(spark, data_dir, "oof_scores"), truth)
 
 
-def _judged_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = ensembles.stack(stored_scores(spark, data_dir, "oof_scores"), ["ship"])
     truth = read_table(spark, data_dir, "scored_vessels")
     return ensembles.with_truth(stacked.where("complete"), truth)
@@ -30,23 +30,24 @@ def _judged_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's F1 per class and their plain mean, per fold and over all vessels."""
-    decisions = _judged_scores(spark, data_dir).withColumn("pred_class", argmax(class_columns()))
+    decisions = _labelled_scores(spark, data_dir).withColumn("pred_class", argmax(class_columns()))
     return metrics.f1_scores(metrics.with_scopes(decisions), ["model", "scope"])
 
 
 def loss_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's log loss and error rate, per fold and over all vessels."""
-    return metrics.losses(metrics.with_scopes(_judged_scores(spark, data_dir)), ["model", "scope"])
+    scores = _labelled_scores(spark, data_dir)
+    return metrics.losses(metrics.with_scopes(scores), ["model", "scope"])
 
 
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model ranks each class against the rest: the exact area under the ROC curve."""
-    return metrics.exact_auc(_judged_scores(spark, data_dir), ["model"])
+    return metrics.exact_auc(_labelled_scores(spark, data_dir), ["model"])
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str, max_error: float = 0.002) -> DataFrame:
     """The same area to within ``max_error``, from a single pass over the scores."""
-    return metrics.approximate_auc(_judged_scores(spark, data_dir), ["model"], max_error)
+    return metrics.approximate_auc(_labelled_scores(spark, data_dir), ["model"], max_error)
 
 
 def margin_decisions(spark: SparkSession, data_dir: str, alpha: float = 0.0003) -> DataFrame:
@@ -60,7 +61,7 @@ def margin_decisions(spark: SparkSession, data_dir: str, alpha: float = 0.0003)
 
 def tune_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the macro-F1 that each of ten close-call margins gives, and the best of them."""
-    ranked = ensembles.with_top_two(_judged_scores(spark, data_dir), class_columns())
+    ranked = ensembles.with_top_two(_labelled_scores(spark, data_dir), class_columns())
     return ensembles.search_margin(ranked, presets.PROBABILITY_MARGINS, ["model"])
 
 
@@ -76,7 +77,7 @@ def stack_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro-F1 of trusting model 0 alone above each confidence from 50% to 80%."""
-    stacked, models = _judged_stack(spark, data_dir), ensembles.stacked_models()
+    stacked, models = _labelled_stack(spark, data_dir), ensembles.stacked_models()
     trials = ensembles.search_cascade(stacked, models, presets.CASCADE_CONFIDENCES)
     percent = "int(round(alpha * 100)) AS alpha_percent"
     return trials.selectExpr(percent, "n_trusted", "macro_f1", "is_best")
@@ -84,7 +85,7 @@ def tune_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold, the macro-F1 of all 66 ways to weight three models in tenths, and the best."""
-    return ensembles.search_blend(_judged_stack(spark, data_dir), ensembles.stacked_models())
+    return ensembles.search_blend(_labelled_stack(spark, data_dir), ensembles.stacked_models())
 
 
 def blend_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ _F1 = """2 * count(*) FILTER (label = {0} AND pred = {0})
 _MACRO_F1 = f"list_avg([{each(_F1, CLASSES)}])"
 
 _TRUTH = "(SELECT * FROM scored_vessels WHERE label IN (0, 1, 2))"
-_JUDGED = f"(SELECT * FROM {usable('oof_scores')} JOIN {_TRUTH} USING (ship))"
-_JUDGED_STACK = f"(SELECT * FROM {stacked('oof_scores')} JOIN {_TRUTH} USING (ship) WHERE complete)"
-_SCOPED = f"(SELECT *, {best_class()} AS pred, unnest([fold::VARCHAR, 'all']) scope FROM {_JUDGED})"
+_KNOWN = f"(SELECT * FROM {usable('oof_scores')} JOIN {_TRUTH} USING (ship))"
+_KNOWN_STACK = f"(SELECT * FROM {stacked('oof_scores')} JOIN {_TRUTH} USING (ship) WHERE complete)"
+_SCOPED = f"(SELECT *, {best_class()} AS pred, unnest([fold::VARCHAR, 'all']) scope FROM {_KNOWN})"
 
 _RANKING = f"list_sort([{each('struct_pack(p := p{0}, c := {0})', CLASSES)}], 'DESC')"
 
@@ -76,7 +76,7 @@ SELECT model, class_id, count(*) FILTER (label = class_id) AS n_positive,
 FROM (
     SELECT *, rank() OVER (PARTITION BY model, class_id ORDER BY p)
         + (count(*) OVER (PARTITION BY model, class_id, p) - 1) / 2 AS mid_rank
-    FROM (SELECT *, unnest([0, 1, 2]) AS class_id, unnest([p0, p1, p2]) AS p FROM {_JUDGED})
+    FROM (SELECT *, unnest([0, 1, 2]) AS class_id, unnest([p0, p1, p2]) AS p FROM {_KNOWN})
 ) GROUP BY model, class_id"""
 
 MARGIN_DECISIONS = f"""
@@ -92,7 +92,7 @@ MARGIN_SEARCH = _with_best(
     FROM (
         SELECT *, step / 100000 AS alpha, ranking[1].p - ranking[2].p < alpha AS close,
             if(close, least(ranking[1].c, ranking[2].c), ranking[1].c) AS pred
-        FROM (SELECT *, {_RANKING} AS ranking, unnest(range(1, 11))::INT AS step FROM {_JUDGED})
+        FROM (SELECT *, {_RANKING} AS ranking, unnest(range(1, 11))::INT AS step FROM {_KNOWN})
     ) GROUP BY model, step, alpha""",
     group="PARTITION BY model",
     order="step",
@@ -106,7 +106,7 @@ CASCADE_SEARCH = _with_best(
     f"""SELECT alpha_percent, count(*) FILTER (trusted) AS n_trusted, {_MACRO_F1} AS macro_f1 FROM (
         SELECT *, greatest(m0_p0, m0_p1, m0_p2) > alpha_percent / 100 AS trusted,
             {cascade("trusted")} AS pred
-        FROM (SELECT *, unnest(range(50, 81))::INT AS alpha_percent FROM {_JUDGED_STACK})
+        FROM (SELECT *, unnest(range(50, 81))::INT AS alpha_percent FROM {_KNOWN_STACK})
     ) GROUP BY alpha_percent""",
     group="",
     order="alpha_percent",
@@ -115,7 +115,7 @@ CASCADE_SEARCH = _with_best(
 BLEND_WEIGHT_SEARCH = _with_best(
     f"""SELECT fold, w0, w1, w2, {_MACRO_F1} AS macro_f1 FROM (
         SELECT *, pair // 11 AS w0, pair % 11 AS w1, 10 - w0 - w1 AS w2, {BLEND_VOTE} AS pred
-        FROM (SELECT *, unnest(range(121))::INT AS pair FROM {_JUDGED_STACK}) WHERE w2 >= 0
+        FROM (SELECT *, unnest(range(121))::INT AS pair FROM {_KNOWN_STACK}) WHERE w2 >= 0
     ) GROUP BY fold, w0, w1, w2""",
     group="PARTITION BY fold",
     order="w0, w1",

@@ -1,7 +1,5 @@
 """Jobs that load track files and keep the point tables."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.inspection import audit_deliveries, preview, table_shapes
@@ -146,8 +144,7 @@ def _delivery_folders(output: Location, data_dir: str) -> Location:
 
     Each state of the deliveries gets its own folder, so files of an older one are never read.
     """
-    origin = fingerprint_tables(output.spark, data_dir, "track_files")
-    folder = output / f"deliveries-{hashlib.sha256(origin.encode()).hexdigest()[:12]}"
+    folder = output / f"deliveries-{fingerprint_tables(output.spark, data_dir, 'track_files')}"
     if not (folder / "manifest").current():
         track_files.lay_out_deliveries(read_table(output.spark, data_dir, "track_files"), folder)
     return folder

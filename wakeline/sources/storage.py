@@ -71,12 +71,6 @@ class Location:
         filesystem, path = self.resolve()
         return filesystem.getContentSummary(path).getLength() if self.exists() else 0
 
-    def fingerprint(self) -> str:
-        """A text that changes when files are added, removed or rewritten here."""
-        filesystem, path = self.resolve()
-        status = filesystem.getFileStatus(path)
-        return f"{status.getPath().toString()} {status.getModificationTime()} {self.size()}"
-
     @contextmanager
     def new_version(self, origin: str = "") -> Iterator["Location"]:
         """The folder to write this output's next version to; it counts once the block succeeds.

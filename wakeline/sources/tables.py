@@ -51,8 +51,11 @@ def as_table(rows: DataFrame, name: str) -> DataFrame:
 
 
 def fingerprint_tables(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A text that changes with the named tables, so that stale results are not reused."""
-    return "\n".join(locate_table(spark, data_dir, name).fingerprint() for name in names)
+    """A short text that changes with any file of the named tables. No file is opened."""
+    paths = [locate_table(spark, data_dir, name).uri for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = "hex(ifnull(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return files.selectExpr(digest).first()[0]
 
 
 def stream_table(

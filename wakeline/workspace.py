@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from wakeline.sources.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+MAX_PARTIAL_STATES = 8_192
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,10 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir() or ""
+    if named and not (in_use and urlsplit(named).path.strip("/") in in_use):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="wakeline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
@@ -52,6 +57,15 @@ def fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def fan_in(rows: DataFrame) -> DataFrame:
+    """Bound the partitions ahead of an aggregate whose state is large, such as a sketch.
+
+    Each partition sends its state to the one task that merges the group, so that task's load would
+    otherwise grow with the table.
+    """
+    return rows.coalesce(MAX_PARTIAL_STATES)
+
+
 class ScratchTable:
     """A cached table with a written copy behind it, for state that an iteration keeps replacing."""
 
