@@ -23,7 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    return build_session("local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

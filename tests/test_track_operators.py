@@ -157,6 +157,16 @@ def test_exact_quantiles_equal_numpy(spark, set_limit, group_rows):
     assert set(found[9][1:]) == {None}
 
 
+def test_exact_quantiles_of_a_track_scattered_over_many_partitions(spark):
+    series = {"rising": "id", "spiky": "pow(xxhash64(id) % 1000003, 5)", "steps": "id * 7 % 4"}
+    series |= {f"one_in_{n}": f"if(id % {n} = 0, sqrt(id), NULL)" for n in (79, 81, 997, 150_000)}
+    columns = [f"double({value}) AS {name}" for name, value in series.items()]
+    rows = spark.range(0, 400_003, 1, 200).selectExpr("0 AS ship", *columns)
+    found = exact_quantiles(split_by_size(rows, SHIP), {name: name for name in series}).first()
+    expected = np.nanpercentile(rows.drop("ship").toArrow().to_pandas(), PERCENTS, axis=0)
+    np.testing.assert_allclose(found[1:], expected.T.ravel(), rtol=1e-10)
+
+
 def assert_within_one_percent(quantiles, values):
     n = len(values)
     assert quantiles == sorted(quantiles) and len(quantiles) == len(PERCENTS)

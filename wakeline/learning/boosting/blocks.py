@@ -6,17 +6,16 @@ import pyarrow as pa
 from wakeline.functions.arrays import softmax, to_numbers
 from wakeline.functions.scores import PROBABILITY_FLOOR
 from wakeline.learning.boosting.binning import coarse_bins
-from wakeline.learning.boosting.settings import Fit
-from wakeline.learning.boosting.trees import (
+from wakeline.learning.boosting.histograms import (
     COUNT,
     Histograms,
     Sample,
     Splits,
-    Tree,
-    descend,
     on_grid,
     paired_sums,
 )
+from wakeline.learning.boosting.settings import Fit
+from wakeline.learning.boosting.trees import Tree, descend
 from wakeline.learning.draws import uniform
 
 
@@ -56,7 +55,7 @@ class Block:
     def grow_alone(self, tree: Tree) -> np.ndarray:
         """Grow ``tree`` where there is no other block to merge with; return each vessel's leaf."""
         sample, nodes = self.sample(tree), np.zeros(len(self.bins), int)
-        level, slots = Histograms(tree, 1, self.scores.shape[1]), tree.slots(tree.open)
+        level, slots = tree.new_histograms(1, self.scores.shape[1]), tree.slots(tree.open)
         level.add(sample, nodes)
         level.accumulate()
         while True:
@@ -86,7 +85,7 @@ class Block:
         leaves = sorted(set(map(_sibling, larger)).difference(open_nodes))
         counted = leaves + sorted(set(open_nodes).difference(larger))
 
-        level = Histograms(tree, len(counted) + len(larger), self.scores.shape[1])
+        level = tree.new_histograms(len(counted) + len(larger), self.scores.shape[1])
         level.add(sample, tree.slots(counted)[nodes])
         level.accumulate(slice(len(counted)))
         slots = tree.slots(counted + larger)

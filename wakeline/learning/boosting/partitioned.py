@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.arrays import from_matrix, to_bytes, to_matrix, to_numbers
 from wakeline.learning.boosting.blocks import Block
+from wakeline.learning.boosting.histograms import Splits
 from wakeline.learning.boosting.progress import Progress
-from wakeline.learning.boosting.trees import Histograms, Splits, Tree
+from wakeline.learning.boosting.trees import Tree
 from wakeline.workspace import ScratchTable
 
 # Scores are stored after this many rounds; in between, tasks apply the newer trees as they read.
@@ -81,7 +82,7 @@ class PartitionedBoosting:
         n_classes = self._n_classes
 
         def count(batches: Batches, load: Loader) -> Batches:
-            levels = {n: Histograms(tree, len(tree.open), n_classes) for n, tree in trees.items()}
+            levels = {n: t.new_histograms(len(t.open), n_classes) for n, t in trees.items()}
             for batch in batches:
                 for number, tree in trees.items():
                     block = load(batch, number)
@@ -98,7 +99,7 @@ class PartitionedBoosting:
             return parts.select(["fit", "slot"])[:1].append_column("cells", to_bytes(total))
 
         def choose(parts: pa.Table) -> pa.Table:
-            node = Histograms(trees[parts["fit"][0].as_py()], 1, n_classes)
+            node = trees[parts["fit"][0].as_py()].new_histograms(1, n_classes)
             node.cells.flat = to_numbers(parts["cells"], complex).sum(axis=0)
             node.accumulate()
             best = [part if part.ndim == 1 else from_matrix(part) for part in node.best_splits()]

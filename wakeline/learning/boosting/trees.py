@@ -1,143 +1,19 @@
-"""The arithmetic of one boosting round: gradient sums, the best split of a node, and the tree.
-
-A vessel contributes a row of *sums*: its loss gradient for every class but the last (they add up
-to zero), the loss curvature, and a count of 1. All are multiples of ``RESOLUTION``, so they add
-up exactly and a model does not depend on how Spark partitions or orders the vessels.
-"""
+"""One tree of a boosted model, as arrays over its nodes."""
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 
-from wakeline.functions.arrays import softmax
+from wakeline.learning.boosting.histograms import (
+    COUNT,
+    CURVATURE,
+    RESOLUTION,
+    Histograms,
+    Splits,
+    leaf_scores,
+)
 from wakeline.learning.boosting.settings import MAX_BINS, Boosting
 
-RESOLUTION = 2.0**-20
-CURVATURE, COUNT = -2, -1
-
-# Newton steps are cut off here, since a leaf of confidently wrong vessels has no curvature.
-MAX_STEP = 4.0
-
-# Work is done on arrays of about this many cells, which stay in the processor's cache.
-_CHUNK_CELLS = 65_536
-
-
-class Sample(NamedTuple):
-    """Which of a block's vessels a tree has ``used``, their usable bins, and their paired sums."""
-
-    used: np.ndarray
-    bins: np.ndarray
-    pairs: np.ndarray
-
-
-class Splits(NamedTuple):
-    """The best split of each of some nodes; ``gain`` is 0 where there is none."""
-
-    gain: np.ndarray
-    column: np.ndarray
-    cut: np.ndarray
-    left_sums: np.ndarray
-    sums: np.ndarray
-
-
-def on_grid(values: np.ndarray) -> np.ndarray:
-    """Round to multiples of ``RESOLUTION``."""
-    return np.rint(values / RESOLUTION) * RESOLUTION
-
-
-def paired_sums(scores: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
-    """The vessels' sums by (pair, vessel); two to a complex number halves the scattered additions.
-
-    The curvature is the Hessian's trace, which bounds it for all classes at once.
-    """
-    shares, n_sums = softmax(np.asfortranarray(scores)), scores.shape[1] + 1
-    padded = np.ones((len(labels), n_sums + n_sums % 2), order="F")
-    sums = padded[:, :n_sums]
-    sums[:, :CURVATURE] = shares[:, :-1] - (np.arange(n_sums - 2)[:, None] == labels).T
-    sums[:, CURVATURE] = np.maximum(1 - np.square(shares).sum(axis=1), RESOLUTION)
-    if settings.class_weights is not None:
-        sums[:, :COUNT] *= np.take(settings.class_weights, labels)[:, None]
-    return np.ascontiguousarray(on_grid(padded)).view(complex).T
-
-
-class Histograms:
-    """The sums per feature bin of some of a tree's nodes, by (bin, slot, pair, column)."""
-
-    def __init__(self, tree: "Tree", n_slots: int, n_classes: int) -> None:
-        self.n_sums, self.settings = n_classes + 1, tree.settings
-        shape = (tree.settings.bins + 1, n_slots, (self.n_sums + 1) // 2, len(tree.columns))
-        self.cells = np.zeros(shape, complex)
-
-    def add(self, sample: Sample, slots: np.ndarray) -> None:
-        """Add each used vessel to its slot, unless that is negative."""
-        _, n_slots, n_pairs, width = self.cells.shape
-        flat, rows = self.cells.reshape(-1), np.flatnonzero(sample.used & (slots >= 0))
-        origins = np.arange(n_slots)[:, None] * (n_pairs * width) + np.arange(width)
-        step = max(1, _CHUNK_CELLS // width)
-        for start in range(0, len(rows), step):
-            chunk = rows[start : start + step]
-            places = sample.bins.take(chunk, axis=0).astype(np.intp)
-            places *= self.cells[0].size
-            places += origins.take(slots[chunk], axis=0)
-            for pair, values in enumerate(sample.pairs):
-                np.add.at(flat[pair * width :], places.ravel(), values[chunk].repeat(width))
-
-    def accumulate(self, slots: slice = slice(None)) -> None:
-        """Turn the sums per bin into sums of all bins up to it."""
-        for below, above in pairwise(self.cells.view(float)[:, slots]):
-            above += below
-
-    def best_splits(self, first_slot: int = 0) -> Splits:
-        """Per accumulated slot from ``first_slot`` on, the cut that lowers the loss most."""
-        settings, cells = self.settings, self.cells[:, first_slot:]
-        n_bins, n_slots, n_pairs, width = cells.shape
-        best, allowed = np.empty(n_slots, int), np.empty(n_slots, bool)
-        step = max(1, _CHUNK_CELLS // (2 * n_bins * width))
-        for start in range(0, n_slots, step):
-            left = cells[:, start : start + step]
-            # Cuts are compared in single precision, laid out by (sum, side, slot, cut and column).
-            sides = np.array([left[:-1], left[-1] - left[:-1]], np.complex64)[..., None]
-            sides = sides.view(np.float32).transpose(3, 5, 0, 2, 1, 4)
-            sides = sides.reshape(2 * n_pairs, 2, left.shape[1], -1)[: self.n_sums]
-            large = sides[COUNT] >= settings.min_leaf_rows
-            large &= sides[CURVATURE] >= settings.min_leaf_weight
-            merit = _merit(sides, settings)
-            merit = (merit[0] + merit[1]) * (large[0] & large[1])
-            best[start : start + step] = merit.argmax(axis=1)
-            allowed[start : start + step] = merit.any(axis=1)
-
-        cut, column = np.divmod(best, width)
-        chosen = self._unpaired(cells[cut, np.arange(n_slots), :, column])
-        sums = self._unpaired(cells[-1, :, :, 0])
-        merit = _merit(np.array([chosen, sums - chosen, sums]).T, settings)
-        gain = allowed * (merit[:, 0] + merit[:, 1] - merit[:, 2]) / 2
-        return Splits(gain, column, cut, chosen, sums)
-
-    def _unpaired(self, cells: np.ndarray) -> np.ndarray:
-        """Rows of pairs as rows of sums."""
-        return np.ascontiguousarray(cells).view(float)[:, : self.n_sums]
-
-
-def _pulls(sums: np.ndarray, settings: Boosting) -> list[np.ndarray]:
-    """Each class's gradient, shrunk by the L1 penalty."""
-    gradients = [*sums[:CURVATURE], -reduce(np.add, sums[:CURVATURE])]
-    if settings.l1 == 0:
-        return gradients
-    return [gradient - gradient.clip(-settings.l1, settings.l1) for gradient in gradients]
-
-
-def _merit(sums: np.ndarray, settings: Boosting) -> np.ndarray:
-    """Twice the loss that a leaf with these sums saves."""
-    first, *others = _pulls(sums, settings)
-    merit = np.square(first)
-    for pull in others:
-        merit += np.square(pull)
-    merit /= sums[CURVATURE] + (settings.l2 + RESOLUTION)
-    return merit
-
 
 def descend(
     values: np.ndarray, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray
@@ -168,6 +44,10 @@ class Tree:
         self.sums = np.empty((0, 0))
         self.open = np.zeros(1, int)
 
+    def new_histograms(self, n_slots: int, n_classes: int) -> Histograms:
+        """Empty histograms over this tree's columns."""
+        return Histograms(n_slots, len(self.columns), n_classes, self.settings)
+
     def grow(self, splits: Splits) -> None:
         """Make the worthwhile ones of the ``open`` nodes' best splits."""
         settings, n_nodes = self.settings, len(self.left)
@@ -214,6 +94,4 @@ class Tree:
 
     def scores(self) -> np.ndarray:
         """Per node and class, what the tree adds to the raw score of a vessel that ends there."""
-        pulls = np.column_stack(_pulls(self.sums.T, self.settings))
-        steps = -pulls / (self.sums[:, [CURVATURE]] + self.settings.l2 + RESOLUTION)
-        return on_grid(self.settings.rate * steps.clip(-MAX_STEP, MAX_STEP))
+        return leaf_scores(self.sums, self.settings)

@@ -21,8 +21,8 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Most rows of one group (a track, a class, a model) that go to a single task.
-GROUP_ROWS = Limit("spark.wakeline.maxGroupRows", 250_000)
+# Largest group (a track, a class, a model) that is handled in one piece.
+GROUP_ROWS = Limit("spark.wakeline.maxGroupRows", 65_536)
 
 # Largest lookup table that is broadcast.
 BROADCAST_BYTES = Limit("spark.wakeline.maxBroadcastBytes", 32 * 2**20)

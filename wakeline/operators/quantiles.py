@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.formulas import Formulas, as_columns, double
-from wakeline.limits import GROUP_ROWS
 from wakeline.operators.skew import (
     Groups,
     group_sum,
@@ -82,7 +81,12 @@ def _grids_by_ranking(
     long = rows.selectExpr(*keys, f"posexplode(array({values})) AS (series, value)")
     long = _merge_unneeded_values(long, [*keys, "series"], percents)
     # Nulls stay, with a count of 0, so that a group without any value still gets its row.
-    counts = long.groupBy(*keys, "series", "value").agg(F.count("value").alias("copies"))
+    counters = {
+        "copies": "count(value)",
+        "raised": "count_if(original < value)",
+        "lowered": "count_if(original > value)",
+    }
+    counts = long.groupBy(*keys, "series", "value").agg(*as_columns(counters))
     ranked = scan_groups(
         split_by_size(materialize(counts), [*keys, "series"]),
         ["value"],
@@ -90,7 +94,8 @@ def _grids_by_ranking(
     )
     touches = f"rank <= {_rank_above('n', 'p')} AND {_rank_below('n', 'p')} < rank + copies"
     touched = f"filter({_array(percents)}, p -> n = 0 OR ({touches}))"
-    quantile = _interpolated("min(value)", "max(value)", "max(n)", "percent")
+    below, above = (_value_at(rank("n", "percent")) for rank in (_rank_below, _rank_above))
+    quantile = _interpolated(below, above, "max(n)", "percent")
     found = (
         ranked.selectExpr("*", f"explode({touched}) AS percent")
         .groupBy(*keys, "series", "percent")
@@ -104,18 +109,28 @@ def _grids_by_ranking(
     return found.groupBy(*keys).agg(*as_columns(grids))
 
 
+def _value_at(rank: str) -> str:
+    """The aggregate for the value at a rank. A sketch that broke its bound cannot go unnoticed."""
+    return f"""max(CASE
+        WHEN {rank} BETWEEN rank + raised AND rank + copies - lowered - 1 THEN value
+        WHEN {rank} BETWEEN rank AND rank + copies - 1 THEN raise_error('quantile outside bracket')
+    END)"""
+
+
 def _merge_unneeded_values(rows: DataFrame, keys: list[str], percents: Sequence[int]) -> DataFrame:
     """Leave far fewer distinct values to rank, without changing any of the wanted quantiles.
 
     A sketch gives, around each quantile, a narrow bracket that is sure to contain it. A value
-    between two brackets is raised to the start of the next. That keeps the values' number and
-    order, and every value inside a bracket.
+    outside the brackets is raised to the start of the next, or lowered to the end of the last.
+    That keeps the values' number and order, and every value inside a bracket.
     """
-    margin = 3 / _SKETCH_ACCURACY + 2 / GROUP_ROWS.of(rows.sparkSession)
+    # The margin covers the sketch's error and both neighbours of a quantile, given enough values.
+    # A series with fewer, such as a rare regime of a long track, gets no brackets.
+    margin, is_long = 5 / _SKETCH_ACCURACY, F.count("value") > _SKETCH_ACCURACY
     ends = [percent / 100 + side * margin for percent in sorted(percents) for side in (-1, 1)]
     shares = ", ".join(double(min(max(end, 0), 1)) for end in ends)
-    sketch = F.expr(f"percentile_approx(value, array({shares}), {_SKETCH_ACCURACY}) AS ends")
-    brackets = fan_in(rows).groupBy(*keys).agg(sketch)
+    sketch = F.expr(f"percentile_approx(value, array({shares}), {_SKETCH_ACCURACY})")
+    brackets = fan_in(rows).groupBy(*keys).agg(F.when(is_long, sketch).alias("ends"))
     placed = lookup_join(rows, brackets, keys).withColumn("start", F.lit(0))
     # A binary search for the first bracket that ends at or above the value.
     for level in range(len(percents).bit_length(), 0, -1):
@@ -123,7 +138,8 @@ def _merge_unneeded_values(rows: DataFrame, keys: list[str], percents: Sequence[
         step = F.expr(f"if(value > get(ends, {further} - 1), {further}, start)")
         placed = placed.withColumn("start", step)
     merged = "least(greatest(value, get(ends, start)), element_at(ends, -1))"
-    return placed.selectExpr(*keys, f"if(value IS NULL, NULL, {merged}) AS value")
+    values = {"value": f"if(value IS NULL, NULL, {merged})", "original": "value"}
+    return placed.select(*keys, *as_columns(values))
 
 
 def approximate_quantiles(

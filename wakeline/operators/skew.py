@@ -26,7 +26,10 @@ HEAVIEST_KEYS = 10_000
 # Up to this many hot groups are told apart by a plain filter, which reaches the Parquet scan.
 NAMED_GROUPS = 16
 
-# Beyond this many pieces the pieces grow instead, and their windows spill to disk.
+# A piece of a hot group may be this many times the size of the largest ordinary group.
+PIECE_GROWTH = 16
+
+# Beyond this many pieces they grow further, and their windows spill to disk.
 MAX_PIECES = 100_000
 
 
@@ -78,8 +81,11 @@ class Groups:
 
     @property
     def n_pieces(self) -> int:
-        """How many tasks the hot rows are worth."""
-        return min(math.ceil(self.hot_rows / GROUP_ROWS.of(self.ordinary.sparkSession)), MAX_PIECES)
+        """How many tasks the hot rows are worth; pieces grow once every core has two."""
+        spark = self.ordinary.sparkSession
+        n_smallest = math.ceil(self.hot_rows / GROUP_ROWS.of(spark))
+        enough = max(2 * spark.sparkContext.defaultParallelism, n_smallest // PIECE_GROWTH)
+        return min(n_smallest, enough, MAX_PIECES)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> Groups:

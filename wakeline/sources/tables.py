@@ -62,9 +62,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The files of ``<name>.parquet``, and any that are added to it later, as a stream."""
+    folder = Location(spark, str(data_dir))
+    if not (folder / f"{name}.parquet").exists():
+        raise FileNotFoundError(f"no {name}.parquet in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet((Location(spark, str(data_dir)) / f"{{{name}}}.parquet").uri)
+    return reader.parquet((folder / f"{{{name}}}.parquet").uri)
 
 
 def combine_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
