@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.gear import GEAR_CLASSES
-from wakeline.sources.storage import Location
 from wakeline.sources.tables import SCHEMAS
+from wakeline.storage import Location
 
 SEINE, GILLNET, TRAWL = GEAR_CLASSES
 

@@ -7,7 +7,7 @@ from tests.helpers import assert_probabilities, assert_same, csv_rows, macro_f1,
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.plans import classify, ingest_sql
 from wakeline.plans.features_sql import VESSEL_LABELS
-from wakeline.sources.storage import MARKER
+from wakeline.storage import MARKER
 
 ALL_VESSELS = f"""SELECT 'train' AS source, ship FROM ({VESSEL_LABELS}) WHERE label IS NOT NULL
     UNION SELECT 'test', ship FROM test_points"""

@@ -26,10 +26,10 @@ from wakeline.operators.feature_sets import BASIC
 from wakeline.plans import features, ingest
 from wakeline.sources import csv_files, outputs
 from wakeline.sources.feature_store import stored_features
-from wakeline.sources.storage import MARKER, Location
 from wakeline.sources.stored_tables import StoredTable
 from wakeline.sources.tables import read_points
 from wakeline.sources.track_files import read_track_folder
+from wakeline.storage import MARKER, Location
 
 
 @pytest.fixture

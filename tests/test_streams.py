@@ -9,10 +9,10 @@ import pytest
 from tests.helpers import assert_probabilities, assert_same, macro_f1, run_sql, stored, write_table
 from wakeline.learning.classifier import GearClassifier
 from wakeline.operators.revisions import FILE_RECENCY, newest_groups
+from wakeline.operators.track_lines import accepted_points, split_lines
 from wakeline.plans import features_sql, ingest, ingest_sql, streams, streams_sql
-from wakeline.sources.storage import Location
 from wakeline.sources.tables import read_table, stream_table
-from wakeline.sources.track_files import accepted_points, split_lines
+from wakeline.storage import Location
 from wakeline.streaming.reports import maintain_daily_activity
 
 

@@ -7,13 +7,14 @@ from pyspark import TaskContext
 
 from tests.helpers import assert_same, run_sql
 from wakeline import limits
+from wakeline.operators import track_lines
 from wakeline.operators.reports import SHIP, clean_signals
 from wakeline.operators.skew import split_by_size
 from wakeline.operators.spectrum import spectra
 from wakeline.plans import ingest_sql, tracks_sql
 from wakeline.sources import track_files
-from wakeline.sources.storage import Location
 from wakeline.sources.tables import read_table
+from wakeline.storage import Location
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def test_laying_out_deliveries_writes_each_file_once(spark, awkward_dir, unrelia
     folder = Location(spark, str(tmp_path))
     manifest = track_files.lay_out_deliveries(unreliable("track_files"), folder)
     assert manifest.count() == len(list(tmp_path.glob("*labelled/*.csv")))
-    points = track_files.accepted_points(track_files.read_track_folders(spark, str(tmp_path)))
+    points = track_lines.accepted_points(track_files.read_track_folders(spark, str(tmp_path)))
     assert_same(points, run_sql(awkward_dir, ingest_sql.ACCEPTED_LINES))
 
 

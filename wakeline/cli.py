@@ -21,7 +21,7 @@ from wakeline.plans import (
     tuning,
 )
 from wakeline.session import build_session
-from wakeline.sources.storage import Location
+from wakeline.storage import Location
 
 JOB_MODULES = (
     ingest,
@@ -61,6 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input")
         command.add_argument("output_dir", help="folder for the result, reports and predictions")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a session setting"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "output_dir":
                 required = parameter.default is parameter.empty
@@ -84,7 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
-    spark = build_session(options.pop("master"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = build_session(options.pop("master"), settings)
     result = Location(spark, output_dir) / "results" / name
     result.write_table(job(spark, **options))
     print(result.current().uri)

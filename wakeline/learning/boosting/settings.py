@@ -1,5 +1,6 @@
 """What a boosted-tree fit is asked to do."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -78,3 +79,8 @@ class Fit(NamedTuple):
     model: int
     fold: int
     settings: Boosting
+
+
+def every_fit(learners: Sequence[Boosting], folds: Sequence[int]) -> list[Fit]:
+    """One fit per learner and fold; ``model`` is the learner's place in the list."""
+    return [Fit(model, fold, learner) for model, learner in enumerate(learners) for fold in folds]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.arrays import from_matrix, to_matrix
 from wakeline.functions.formulas import as_columns
 from wakeline.functions.gear import N_CLASSES
-from wakeline.functions.scores import argmax, class_columns, class_names
 from wakeline.learning.draws import bootstrap_copies
 from wakeline.learning.validation import fold_numbers, labelled, spread_shares, with_fit_folds
+from wakeline.operators.ensembles import count_votes
 from wakeline.operators.neighbours import nearest_neighbours
 from wakeline.operators.reports import VESSEL
 from wakeline.workspace import materialize
@@ -29,14 +29,11 @@ def labelled_neighbours(vessels: DataFrame, k: int = 5, reach: float = 1.0) -> D
 
 def neighbour_vote(found: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Per ship of ``labelled_neighbours``: who they are, their votes and the winning class."""
-    names = class_names("votes", n_classes)
-    ballot = {
+    voters = {
         "neighbours": "sort_array(collect_list(struct(rank, neighbour))).neighbour",
         "max_distance": "max(distance)",
-        **{name: f"int(count_if(label = {label}))" for label, name in enumerate(names)},
     }
-    counted = found.groupBy("ship").agg(*as_columns(ballot))
-    return counted.withColumn("pred_class", argmax(class_columns("votes", n_classes)))
+    return count_votes(found, ["ship"], F.col("label"), *as_columns(voters), n_classes=n_classes)
 
 
 class Bagging(NamedTuple):

@@ -19,7 +19,7 @@ from wakeline.functions.formulas import as_vector, text_list
 from wakeline.functions.gear import gear_name
 from wakeline.functions.scores import argmax, class_columns, class_names
 from wakeline.learning.boosting.scoring import score_boosted
-from wakeline.learning.boosting.settings import Boosting, Fit
+from wakeline.learning.boosting.settings import Boosting, Fit, every_fit
 from wakeline.learning.boosting.training import fit_boosted
 from wakeline.operators.ensembles import average_scores
 from wakeline.workspace import fan_out, materialize
@@ -100,9 +100,7 @@ def score_folds(
 
 def fit_folds(vessels: DataFrame, learners: Sequence[Boosting]) -> DataFrame:
     """Fit every learner once per fold; ``model`` is the learner's place in the list."""
-    folds = fold_numbers(vessels)
-    fits = [Fit(model, fold, learner) for model, learner in enumerate(learners) for fold in folds]
-    return fit_boosted(labelled(vessels), fits)
+    return fit_boosted(labelled(vessels), every_fit(learners, fold_numbers(vessels)))
 
 
 def cross_validate(vessels: DataFrame, learners: Sequence[Boosting]) -> Validated:

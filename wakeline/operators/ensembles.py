@@ -50,12 +50,16 @@ def average_scores(scores: DataFrame, keys: Sequence[str], n_classes: int = N_CL
 
 
 def count_votes(
-    ballots: DataFrame, keys: Sequence[str], vote: Column, n_classes: int = N_CLASSES
+    ballots: DataFrame,
+    keys: Sequence[str],
+    vote: Column,
+    *extras: Column,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
-    """Per key, the ``votes`` for each class and the winning ``pred_class``, lowest on ties."""
+    """Per key: any ``extras``, each class's ``votes``, and the lowest winning ``pred_class``."""
     names = class_names("votes", n_classes)
     counts = {name: f"int(count_if(vote = {label}))" for label, name in enumerate(names)}
-    counted = ballots.withColumn("vote", vote).groupBy(*keys).agg(*as_columns(counts))
+    counted = ballots.withColumn("vote", vote).groupBy(*keys).agg(*extras, *as_columns(counts))
     return counted.withColumn("pred_class", rules.argmax(class_columns("votes", n_classes)))
 
 

@@ -1,4 +1,4 @@
-"""A first look at the data: table profiles, file audits, class balance and sample paths."""
+"""A first look at the data: table profiles, class balance and sample paths."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.formulas import as_columns
 from wakeline.functions.gear import GEAR_CLASSES, gear_label, gear_name
-from wakeline.functions.times import parse_time
 from wakeline.operators.skew import lookup_join
-from wakeline.sources.track_files import FAULTS, parse_lines, split_lines
 from wakeline.workspace import materialize
 
 
@@ -57,27 +55,6 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return counts.union(blanks).groupBy(name).agg(*as_columns(profile))
 
 
-def audit_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per delivered file: how many lines load, why the others fail, and whose reports it holds."""
-    lines = parse_lines(split_lines(deliveries.select("file_id", "labelled", "content")))
-    counts = {
-        "n_lines": "count(*)",
-        "accepted": "count_if(fault IS NULL)",
-        **{fault: f"count_if(fault = '{fault}')" for fault in FAULTS},
-        "bad_times": "count_if(fault IS NULL AND ts IS NULL)",
-    }
-    timed = lines.withColumn("ts", parse_time(F.col("time")))
-    per_ship = timed.groupBy("file_id", "ship").agg(*as_columns(counts))
-    totals = {**{name: f"sum({name})" for name in counts}, "n_ships": "count(ship)"}
-    per_file = per_ship.groupBy("file_id").agg(*as_columns(totals), F.max("ship").alias("ship"))
-    audit = {
-        **{name: f"ifnull({name}, 0)" for name in totals},
-        "name_matches": "ifnull(n_ships = 1 AND file_name = string(ship) || '.csv', false)",
-    }
-    files = deliveries.select("file_id", "file_name").join(per_file, "file_id", "left")
-    return files.select("file_id", *as_columns(audit))
-
-
 def gear_balance(points: DataFrame) -> DataFrame:
     """Per gear ``type`` of a first report, the number and the share of vessels and of reports."""
     vessels = points.groupBy("ship", "type").agg(F.min("seq").alias("seq"), F.count("*").alias("n"))

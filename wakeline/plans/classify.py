@@ -39,8 +39,8 @@ from wakeline.plans.ingest import point_tables_from_deliveries
 from wakeline.plans.inputs import all_vessels
 from wakeline.plans.prepare import MIN_IMPORTANCE, stored_importances
 from wakeline.sources.outputs import output_folder, write_report
-from wakeline.sources.storage import Location
 from wakeline.sources.tables import POINT_TABLES, fingerprint_tables
+from wakeline.storage import Location
 from wakeline.workspace import fan_out, materialize
 
 _TWENTY_FOLDS = partial(with_stratified_folds, n_folds=20, seed=2020)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.inspection import audit_deliveries, preview, table_shapes
+from wakeline.operators import track_lines
+from wakeline.operators.inspection import preview, table_shapes
 from wakeline.operators.reports import clean_signals
 from wakeline.operators.revisions import FILE_RECENCY, newest_groups, newest_tracks
 from wakeline.sources import track_files
 from wakeline.sources.csv_files import read_points_csv, write_points_csv
 from wakeline.sources.outputs import output_folder, write_report
-from wakeline.sources.storage import Location
 from wakeline.sources.stored_tables import StoredGroups
 from wakeline.sources.tables import (
     POINT_TABLES,
@@ -18,6 +18,7 @@ from wakeline.sources.tables import (
     read_points,
     read_table,
 )
+from wakeline.storage import Location
 from wakeline.workspace import run_concurrently
 
 
@@ -76,7 +77,7 @@ def point_tables_from_deliveries(
 
 def audit_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines that load, why others fail, and whether it is rightly named."""
-    return audit_deliveries(read_table(spark, data_dir, "track_files"))
+    return track_lines.audit_deliveries(read_table(spark, data_dir, "track_files"))
 
 
 def consolidated_points_csv(
@@ -108,8 +109,8 @@ def merge_redelivered_tracks(
     ``train_points``. Later runs add to it, and the order in which files are merged does not matter.
     """
     points = clean_signals(read_table(spark, data_dir, "train_points"))
-    lines = track_files.split_lines(read_table(spark, data_dir, "track_files").where("labelled"))
-    delivered = track_files.accepted_points(lines, "delivered_at")
+    lines = track_lines.split_lines(read_table(spark, data_dir, "track_files").where("labelled"))
+    delivered = track_lines.accepted_points(lines, "delivered_at")
     delivered = delivered.select(*points.columns, *FILE_RECENCY)
 
     location = output_folder(spark, output_dir) / "tracks"
@@ -124,10 +125,10 @@ def _load_folders(output: Location, path: str, origin: str = "") -> DataFrame:
     def route() -> DataFrame:
         # Many small files would otherwise give many small parts. A file's lines stay together.
         lines = track_files.read_track_folders(output.spark, path).hint("rebalance", "file_id")
-        return track_files.route_lines(lines)
+        return track_lines.route_lines(lines)
 
     loaded = (output / "loaded").resume_table(origin, route, per="table")
-    points = track_files.routed_points(loaded)
+    points = track_lines.routed_points(loaded)
     write_report(output, "loaded_shapes", table_shapes(loaded.drop("fault", "text"), "table"))
     write_report(output, "loaded_first_rows", preview(points, ["file_id", "labelled", "seq"]))
     return points

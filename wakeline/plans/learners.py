@@ -34,8 +34,8 @@ from wakeline.plans import reporting
 from wakeline.plans.evaluate import stack_scores
 from wakeline.plans.inputs import all_vessels, standard_folds
 from wakeline.sources.outputs import output_folder
-from wakeline.sources.storage import Location
 from wakeline.sources.tables import as_table, read_table
+from wakeline.storage import Location
 from wakeline.workspace import materialize
 
 # The part of a vessel's search radius that the approximate neighbour search covers.

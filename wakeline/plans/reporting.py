@@ -10,7 +10,7 @@ from wakeline.learning.validation import feature_importances, labelled
 from wakeline.operators.importances import rank_features
 from wakeline.operators.metrics import f1_scores, predicted_shares, with_scopes
 from wakeline.sources.outputs import timestamped, write_predictions, write_report
-from wakeline.sources.storage import Location
+from wakeline.storage import Location
 
 
 def publish(output: Location, predictions: DataFrame, per: str | None = None) -> None:

@@ -15,8 +15,8 @@ from wakeline.plans.inputs import stored_scores
 from wakeline.plans.reporting import publish
 from wakeline.sources.csv_files import write_csv
 from wakeline.sources.outputs import output_folder, timestamped
-from wakeline.sources.storage import Location
 from wakeline.sources.tables import read_table
+from wakeline.storage import Location
 from wakeline.workspace import materialize
 
 

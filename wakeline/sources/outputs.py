@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wakeline.sources.csv_files import write_csv
-from wakeline.sources.storage import Location
+from wakeline.storage import Location
 from wakeline.workspace import new_folder
 
 MAX_REPORT_ROWS = 10_000

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wakeline.operators.revisions import newest_groups, newest_rows
 from wakeline.operators.skew import lookup_join
-from wakeline.sources.storage import Location
+from wakeline.storage import Location
 
 MERGE_EVERY = 32
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.sources.storage import Location
+from wakeline.storage import Location
 
 _REPORT = "ship BIGINT, seq BIGINT, x DOUBLE, y DOUBLE, v DOUBLE, d DOUBLE, time STRING"
 

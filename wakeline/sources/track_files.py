@@ -1,103 +1,22 @@
-"""Per-vessel CSV files, read from folders or from a table of deliveries.
+"""Folders of per-vessel CSV files: reading their lines, and writing deliveries into them."""
 
-A track file has a header and then ``ship,x,y,v,d,time`` lines, with ``,type`` if labelled. Header
-names vary, so only position counts. There is no quoting. Lines of nothing but spaces are ignored,
-and ``seq`` numbers the other lines after the header from 0, whether they load or not.
-"""
-
-import os
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.limits import WHOLE_FILE_BYTES
-from wakeline.operators.reports import SIGNALS, clean_signals
 from wakeline.operators.skew import with_position
-from wakeline.sources.storage import Location
+from wakeline.operators.track_lines import split_lines, without_header
+from wakeline.storage import Location
 from wakeline.workspace import materialize
 
 # The subfolder for labelled and for unlabelled files.
 FOLDERS = {True: "labelled", False: "unlabelled"}
 
-# Why a line is rejected; the first that applies counts.
-FAULTS = ("bad_width", "bad_ship", "bad_number")
-
-POINT_COLUMNS = ("file_id", "seq", "labelled", "ship", *SIGNALS, "time", "type")
-
-_SHIP = r"\A[0-9]{1,18},"
-_SHIP_AND_NUMBERS = _SHIP + r"(?:(?:-?[0-9]+(?:\.[0-9]+)?|NaN)?,){4}"
-
-
-def split_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by one row per data line, with ``seq`` and ``text``."""
-    texts = F.split(F.replace("content", F.lit("\r"), F.lit("\n")), "\n")
-    filled = F.filter(texts, lambda text: F.trim(text) != "")
-    lines = files.select("*", F.posexplode(filled).alias("place", "text")).drop("content")
-    return _without_header(lines)
-
-
-def _without_header(lines: DataFrame) -> DataFrame:
-    return lines.where("place > 0").withColumn("seq", F.expr("place - 1L")).drop("place")
-
-
-def line_fault() -> Column:
-    """Which of the ``FAULTS`` a line has, from its ``text`` and ``labelled``; null if none."""
-    text = F.col("text")
-    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    return (
-        F.when(commas != F.when(F.col("labelled"), 6).otherwise(5), "bad_width")
-        .when(text.rlike(_SHIP_AND_NUMBERS), F.lit(None))
-        .when(text.rlike(_SHIP), "bad_number")
-        .otherwise("bad_ship")
-    )
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fault`` and, where it has none, its fields; empty fields are null."""
-    checked = lines.withColumn("fault", line_fault())
-    return _with_fields(checked, F.when(F.col("fault").isNull(), F.col("text")))
-
-
-def accepted_points(lines: DataFrame, *carried: str) -> DataFrame:
-    """The reports on the lines that load, with any ``carried`` columns of their files."""
-    accepted = lines.where(line_fault().isNull())
-    return _with_fields(accepted, F.col("text")).select(*POINT_COLUMNS, *carried)
-
-
-def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
-    numbers = dict.fromkeys(SIGNALS, "double")
-    kinds = {"ship": "bigint", **numbers, "time": "string", "type": "string"}
-    values = {
-        name: F.expr(f"try_cast(nullif(get(fields, {place}), '') AS {kind})")
-        for place, (name, kind) in enumerate(kinds.items())
-    }
-    split = lines.withColumn("fields", F.split(text, ","))
-    return clean_signals(split.withColumns(values).drop("fields"))
-
-
-def route_lines(lines: DataFrame) -> DataFrame:
-    """Parse the lines, and name the ``table`` that each belongs in.
-
-    That is ``labelled_points``, ``unlabelled_points`` or ``quarantine``, where a line keeps its
-    ``fault`` and its ``text``. Writing partitioned by ``table`` fills all three in one pass.
-    """
-    points = "if(labelled, 'labelled_points', 'unlabelled_points')"
-    return parse_lines(lines).selectExpr(
-        *POINT_COLUMNS,
-        "fault",
-        "if(fault IS NULL, NULL, text) AS text",
-        f"if(fault IS NULL, {points}, 'quarantine') AS table",
-    )
-
-
-def routed_points(routed: DataFrame) -> DataFrame:
-    """The two point tables among the stored result of ``route_lines``."""
-    return routed.where(F.col("table") != "quarantine").select(*POINT_COLUMNS)
-
 
 def read_track_folders(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of the files in ``path``'s ``labelled`` and ``unlabelled`` subfolders."""
@@ -131,7 +50,7 @@ def read_track_folder(spark: SparkSession, path: str, labelled: bool) -> DataFra
             F.monotonically_increasing_id().alias("row"),
         )
         placed = with_position(materialize(ordered), ["file_id"], ["split", "row"], "place")
-        lines = lines.unionByName(_without_header(placed.drop("split", "row")))
+        lines = lines.unionByName(without_header(placed.drop("split", "row")))
     return lines.select("file_id", "seq", F.lit(labelled).alias("labelled"), "text")
 
 
@@ -152,7 +71,7 @@ def lay_out_deliveries(deliveries: DataFrame, folder: Location) -> DataFrame:
         for batch in batches:
             files = zip(batch["file_id"], batch["labelled"], batch["content"])
             for file_id, kind, content in files:
-                subfolder = os.path.join(base, FOLDERS[kind.as_py()])
+                subfolder = f"{base}/{FOLDERS[kind.as_py()]}"
                 # Readers skip hidden names, so a lost task never leaves half a file to be read.
                 draft = f"{subfolder}/.{uuid.uuid4().hex}"
                 with target.open_output_stream(draft) as stream:

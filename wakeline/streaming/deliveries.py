@@ -8,9 +8,9 @@ from wakeline.functions.scores import class_names
 from wakeline.functions.statistics import first_values
 from wakeline.learning.classifier import GearClassifier
 from wakeline.operators.revisions import FILE_RECENCY, newest_rows
-from wakeline.sources.storage import Location
+from wakeline.operators.track_lines import accepted_points, route_lines, routed_points, split_lines
 from wakeline.sources.stored_tables import StoredTable
-from wakeline.sources.track_files import accepted_points, route_lines, routed_points, split_lines
+from wakeline.storage import Location
 from wakeline.streaming.running import Running, start
 
 

@@ -13,8 +13,8 @@ from wakeline.operators.features import track_features
 from wakeline.operators.reports import clean_signals, with_calendar
 from wakeline.operators.revisions import MESSAGE_RECENCY, REPORT, newest_rows
 from wakeline.operators.skew import lookup_join
-from wakeline.sources.storage import Location
 from wakeline.sources.stored_tables import StoredTable
+from wakeline.storage import Location
 from wakeline.streaming.running import Running, start
 
 DAY = ("report_date", "ship")

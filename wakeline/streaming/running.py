@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wakeline.sources.storage import Location
+from wakeline.storage import Location
 
 
 @dataclass(frozen=True)

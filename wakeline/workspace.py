@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.sources.storage import Location
+from wakeline.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
