@@ -5,12 +5,20 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
 from wakeline.limits import Limit
 from wakeline.session import build_session
 
+# Every example is a Spark job, so there are few, and they are the same in every run.
+hypothesis_settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=[*HealthCheck]
+)
+hypothesis_settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     # Every task gets a second attempt, as it would on a cluster.
-    return build_session("local[*, 2]", settings)
+    return build_session("local[8, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.helpers import (
@@ -90,7 +90,6 @@ def test_deliveries_are_laid_out_in_a_folder_with_an_odd_name(spark, tiny_dir, t
     assert len(list(out.glob("deliveries-*/*labelled/*.csv"))) == 11
 
 
-@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(' \t\r\n",\\#\0\ufeff渔a'), min_size=40))
 @example(['"\0', '"', '""', "\\", '\\"', "\r", "\r\n", "a\n", " ", "null", "\\N", "x" * 100_000])
 def test_any_text_survives_the_points_csv(spark, folder, texts):

@@ -43,11 +43,16 @@ def test_the_join_is_exact_with_ties_copies_and_outliers(spark, set_limit, block
         np.testing.assert_allclose([row.distance for row in own], distances[:5])
 
 
-@pytest.mark.parametrize("n_candidates", [0, 3])
+@pytest.mark.parametrize("n_candidates", [0, 1, 3])
 def test_fewer_candidates_than_neighbours(spark, n_candidates):
     assert len(join(spark, np.zeros((2, 3)), np.eye(3)[:n_candidates], k=5)) == 2 * n_candidates
 
 
+def test_identical_candidates_are_taken_by_id(spark):
+    found = join(spark, np.zeros((1, 3)), np.ones((50, 3)), k=9)
+    assert [found[0, rank].neighbour for rank in range(1, 10)] == list(range(9))
+
+
 def true_neighbours(spark, data_dir):
     """Per unlabelled ship, the labelled vessels with their distances, nearest first."""
     standard = prepare.standardize_features(spark, data_dir).toPandas()

@@ -6,7 +6,7 @@ from math import ceil, floor, nan
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.helpers import assert_same, by_key, points_frame, run_sql, track
@@ -98,7 +98,6 @@ def test_features_do_not_depend_on_row_order_or_partitions(spark, tiny_dir):
     assert_same(track_features(scattered, EVERYTHING), track_features(points, EVERYTHING), 1e-7)
 
 
-@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(
         st.lists(st.none() | st.integers(-40, 40).map(lambda n: n / 4), min_size=1, max_size=30),

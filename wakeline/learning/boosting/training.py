@@ -46,7 +46,7 @@ def fit_binned(binned: Binned, fits: Sequence[Fit], n_classes: int = N_CLASSES)
     partitions the fits instead and gives each task a copy. Both plans grow the same trees.
     """
     if binned.n_bytes <= TRAINING_BYTES.of(binned.vessels.sparkSession):
-        return _partition_fits(binned, list(fits), n_classes)
+        return _partition_fits(binned, fits, n_classes)
     return _partition_vessels(binned, fits, n_classes)
 
 
@@ -61,8 +61,10 @@ def _partition_vessels(binned: Binned, fits: Sequence[Fit], n_classes: int) -> D
     return table.sparkSession.createDataFrame(pa.Table.from_batches(results))
 
 
-def _partition_fits(binned: Binned, fits: list[Fit], n_classes: int) -> DataFrame:
+def _partition_fits(binned: Binned, fits: Sequence[Fit], n_classes: int) -> DataFrame:
     vessels, n_vessels, edges = binned
+    # Long fits start first, so that short ones fill the cores at the end.
+    fits = sorted(fits, key=lambda fit: -fit.settings.rounds * fit.settings.depth)
     n_tasks = min(len(fits), 8 * vessels.sparkSession.sparkContext.defaultParallelism)
 
     def boost(rows: pa.Table, fit: Fit) -> pa.RecordBatch:

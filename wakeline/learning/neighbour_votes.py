@@ -16,7 +16,7 @@ from wakeline.learning.validation import fold_numbers, labelled, spread_shares,
 from wakeline.operators.ensembles import count_votes
 from wakeline.operators.neighbours import nearest_neighbours
 from wakeline.operators.reports import VESSEL
-from wakeline.workspace import materialize
+from wakeline.workspace import materialize, run_concurrently
 
 
 def labelled_neighbours(vessels: DataFrame, k: int = 5, reach: float = 1.0) -> DataFrame:
@@ -46,7 +46,7 @@ class Bagging(NamedTuple):
 
 
 def bagged_neighbour_fold_scores(
-    vessels: DataFrame, bagging: Bagging = Bagging(), depth: int = 32
+    vessels: DataFrame, bagging: Bagging = Bagging(), depth: int = 40
 ) -> DataFrame:
     """The fold scores of a learning table, as the mean of the voters' class shares.
 
@@ -66,19 +66,24 @@ def bagged_neighbour_fold_scores(
         return materialize(_walk_samples(with_fit_folds(waiting, fits), found, bagging))
 
     walked = search(vessels, candidates, depth, folds)
-    finished, short = [walked.where("complete")], walked.where("NOT complete")
-    for (fold,) in short.select("fit_fold").distinct().collect():
+    short = walked.where("NOT complete")
+
+    def finish(fold: int) -> DataFrame:
         training = candidates.where(f"neighbour_fold != {fold}")
-        left, n_training, deeper = short.where(f"fit_fold = {fold}"), training.count(), 0
-        while deeper < n_training and not left.isEmpty():
-            deeper = 2 * max(deeper, depth)
+        n_training, n_nearest = training.count(), 0
+        finished, left = [], short.where(f"fit_fold = {fold}")
+        while n_nearest < n_training and not left.isEmpty():
+            n_nearest = 2 * max(n_nearest, depth)
             waiting = materialize(vessels.join(left, list(VESSEL), "left_semi"))
-            again = search(waiting, training, deeper, [fold])
+            again = search(waiting, training, n_nearest, [fold])
             finished.append(again.where("complete"))
             left = again.where("NOT complete")
         # What is left has samples of fewer than k vessels, all of which have voted.
-        finished.append(left)
-    return reduce(DataFrame.unionByName, finished).drop("complete")
+        return reduce(DataFrame.unionByName, finished, left)
+
+    unfinished = [row.fit_fold for row in short.select("fit_fold").distinct().collect()]
+    rest = run_concurrently(vessels.sparkSession, finish, unfinished)
+    return reduce(DataFrame.unionByName, rest, walked.where("complete")).drop("complete")
 
 
 def _walk_samples(vessels: DataFrame, found: DataFrame, bagging: Bagging) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wakeline.functions.arrays import to_lists, to_matrix
@@ -33,7 +34,7 @@ MAX_CELLS = 4_096
 MAX_BLOCK_ROWS = 16_384
 
 # Distances are computed for about this many pairs at a time.
-_CHUNK_PAIRS = 1_000_000
+_CHUNK_PAIRS = 200_000
 
 # Generous relative error of squared distances computed by matrix product.
 _ROUNDING = 1e-12
@@ -79,12 +80,11 @@ def nearest_neighbours(
     keys = [column for column in queries.columns if column != "features"]
     # Of any number of identical candidates, only the first k can ever be chosen.
     copy = F.row_number().over(Window.partitionBy("features").orderBy("neighbour"))
-    candidates = materialize(candidates.withColumn("copy", copy).where(f"copy <= {k}").drop("copy"))
-    n_candidates = candidates.count()
-    if n_candidates == 0:
-        empty = queries.sparkSession.createDataFrame([], _match_schema(queries, candidates))
-        return _closest(empty, keys, k)
-    candidates, cells = _assign_cells(candidates, min(math.isqrt(n_candidates), MAX_CELLS))
+    candidates = materialize(candidates.withColumn("copy", copy).where(f"copy <= {k}"))
+    candidates, cells = _assign_cells(candidates.drop("copy"), candidates.where("copy = 1"))
+    if not cells.sizes.any():
+        schema = _match_schema(queries, candidates.drop("cell"))
+        return _closest(queries.sparkSession.createDataFrame([], schema), keys, k)
 
     def first_cells(features: pa.Array) -> pa.Array:
         masks = _chunks(lambda points: cells.nearest(points, 4 * k), cells, to_matrix(features))
@@ -106,14 +106,20 @@ def nearest_neighbours(
     return _closest(found.unionByName(_search(later_visits, candidates, k)), keys, k)
 
 
-def _assign_cells(candidates: DataFrame, n_cells: int) -> tuple[DataFrame, Cells]:
-    """A few k-means steps from random candidates, so cells are small where candidates are dense."""
-    vectors = candidates.withColumn("vector", array_to_vector("features"))
-    means = KMeans(k=max(n_cells, 2), initMode="random", maxIter=3, seed=0)
-    model = means.setFeaturesCol("vector").setPredictionCol("cell").fit(vectors)
-    pivots = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(pivots)])
-    return materialize(model.transform(vectors).drop("vector")), Cells(pivots, sizes)
+def _assign_cells(candidates: DataFrame, distinct: DataFrame) -> tuple[DataFrame, Cells]:
+    """Add each candidate's ``cell``, by a few k-means steps over the ``distinct`` candidates."""
+    n_cells = min(math.isqrt(distinct.count()), MAX_CELLS)
+    if n_cells < 2:
+        pivots = np.array([row.features for row in distinct.take(1)])
+        placed = candidates.withColumn("cell", F.lit(0))
+    else:
+        vector = array_to_vector("features").alias("vector")
+        means = KMeans(k=n_cells, initMode="random", maxIter=3, seed=0)
+        model = means.setFeaturesCol("vector").setPredictionCol("cell").fit(distinct.select(vector))
+        pivots = np.array(model.clusterCenters())
+        placed = materialize(model.transform(candidates.select("*", vector)).drop("vector"))
+    sizes = dict(placed.groupBy("cell").count().collect())
+    return placed, Cells(pivots, np.array([sizes.get(cell, 0) for cell in range(len(pivots))]))
 
 
 def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -144,16 +150,18 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         F.col("features").alias("point"),
     )
 
+    schema = _match_schema(visits.select(*keys), offered.select(*carried))
+
     def match(asked: pa.Table, block: pa.Table) -> pa.Table:
         query, candidate, distance = _best_pairs(asked, block, k)
         sides = [asked.select(keys).take(query), block.select(carried).take(candidate)]
         columns = [column for side in sides for column in side.columns]
-        return pa.table([*columns, pa.array(distance)], [*keys, *carried, "distance"])
+        return pa.table([*columns, pa.array(distance)], schema=to_arrow_schema(schema))
 
     blocks = asking.groupBy("asked_cell", "lane", "block").cogroup(
         offered.groupBy("cell", "lane", "block")
     )
-    return blocks.applyInArrow(match, _match_schema(visits.select(*keys), offered.select(*carried)))
+    return blocks.applyInArrow(match, schema)
 
 
 def _best_pairs(asked: pa.Table, block: pa.Table, k: int) -> tuple[np.ndarray, ...]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.formulas import Formulas, as_columns
 from wakeline.functions.motion import regimes
+from wakeline.functions.statistics import moments
 from wakeline.operators.entropy import entropies, signal_variables
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.reports import SHIP, SIGNALS
@@ -114,7 +115,7 @@ def _crossings(signal: str) -> Formulas:
 def _spread(signal: str) -> Formulas:
     variance = f"if(min({signal}) = max({signal}), 0D, var_pop({signal}))"
     return {
-        "mean": f"avg({signal})",
+        **moments(signal, "{}", ["mean"]),
         "std": f"sqrt({variance})",
         "var": variance,
         "mean_abs": f"avg(abs({signal}))",
