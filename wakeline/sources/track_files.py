@@ -1,11 +1,13 @@
 """Folders of per-vessel CSV files: reading their lines, and writing deliveries into them."""
 
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.limits import WHOLE_FILE_BYTES
@@ -41,19 +43,37 @@ def read_track_folder(spark: SparkSession, path: str, labelled: bool) -> DataFra
 
     whole = spark.read.text(path, wholetext=True).where(~is_large)
     lines = split_lines(whole.select(file_id, F.col("value").alias("content")))
-    large = spark.read.text(path).where(is_large & (F.trim("value") != ""))
+    large = spark.read.text(path).where(is_large)
     if not large.isEmpty():
-        ordered = large.select(
-            file_id,
-            F.col("value").alias("text"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        placed = with_position(materialize(ordered), ["file_id"], ["split", "row"], "place")
-        lines = lines.unionByName(without_header(placed.drop("split", "row")))
+        lines = lines.unionByName(_number_split_lines(large, file_id))
     return lines.select("file_id", "seq", F.lit(labelled).alias("labelled"), "text")
 
 
+def _number_split_lines(lines: DataFrame, file_id: Column) -> DataFrame:
+    """What ``split_lines`` gives, for files that Spark's line reader has read in splits.
+
+    That reader drops a byte order mark. It is put back where it was all that a file's first line
+    held, because such a line is not blank and so is the header.
+    """
+    text, split = F.col("value").alias("text"), F.col("_metadata.file_block_start").alias("split")
+    path = F.when(split == 0, F.col("_metadata.file_path")).alias("path")
+    row = F.monotonically_increasing_id().alias("row")
+    ordered = materialize(lines.select(file_id, text, split, row, path))
+
+    opening = F.min(F.struct("row", "text")).alias("opening")
+    firsts = ordered.where("split = 0").groupBy("path").agg(opening)
+    # At most one row per large file, all of which Spark has listed here anyway.
+    blank = firsts.where("trim(opening.text) = ''").select("path", "opening.row").collect()
+    marked = [first.row for first in blank if _starts_with_mark(lines.sparkSession, first.path)]
+    filled = ordered.where((F.trim("text") != "") | F.col("row").isin(marked)).drop("path")
+    placed = with_position(filled, ["file_id"], ["split", "row"], "place")
+    return without_header(placed.drop("split", "row"))
+
+
+def _starts_with_mark(spark: SparkSession, uri: str) -> bool:
+    return Location(spark, unquote(uri)).read_bytes(len(BOM_UTF8)) == BOM_UTF8
+
+
 def lay_out_deliveries(deliveries: DataFrame, folder: Location) -> DataFrame:
     """Write each delivery as ``<file_id>.csv`` into the subfolder for its kind.
 

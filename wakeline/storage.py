@@ -40,6 +40,11 @@ class Location:
         filesystem, path = self.resolve()
         return filesystem.exists(path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        filesystem, path = (self / pattern).resolve()
+        return [found.getPath().getName() for found in filesystem.globStatus(path) or []]
+
     def write_text(self, text: str) -> None:
         """Make this a small UTF-8 file."""
         filesystem, path = self.resolve()
@@ -49,15 +54,19 @@ class Location:
         finally:
             stream.close()
 
-    def read_text(self) -> str:
-        """The content of this small UTF-8 file."""
+    def read_bytes(self, limit: int = 2**31 - 1) -> bytes:
+        """The content of this file, up to ``limit`` bytes."""
         filesystem, path = self.resolve()
         stream = filesystem.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def write_json(self, document: dict) -> None:
         """Make this a small JSON file."""
         self.write_text(json.dumps(document, ensure_ascii=False, indent=1))
@@ -90,9 +99,7 @@ class Location:
         return None
 
     def _version_numbers(self) -> list[int]:
-        filesystem, pattern = (self / _ANY_VERSION).resolve()
-        folders = filesystem.globStatus(pattern) or []
-        return [int(folder.getPath().getName()[1:]) for folder in folders]
+        return [int(name[1:]) for name in self.names(_ANY_VERSION)]
 
     def write_table(self, rows: DataFrame, origin: str = "", per: str | None = None) -> DataFrame:
         """Replace this output by ``rows`` as Parquet, and read them back.
