@@ -1,5 +1,6 @@
 """Track folders, CSV exchange, stored tables and the feature store."""
 
+import csv
 import json
 from datetime import datetime
 from pathlib import Path
@@ -84,6 +85,33 @@ def test_a_file_read_in_splits_keeps_its_line_order(spark, tmp_path, set_limit):
     assert len(found) == 3001 and all(row.text == f"line {row.seq}" for row in found.values())
 
 
+def test_a_byte_order_mark_counts_the_same_in_small_and_large_files(spark, tmp_path, set_limit):
+    folder = tmp_path / "odd name 100%"
+    folder.mkdir()
+    for number, start in enumerate(["\ufeff\n", "\ufeff \r\nh\n", "\ufeffh\n", "\nh\n", " \n"]):
+        (folder / f"{number}.csv").write_bytes(f"{start}a\nb\n".encode())
+    whole = sorted(read_track_folder(spark, str(folder), False).collect())
+    assert "".join(row.text for row in whole) == "ab" + "hab" + "ab" + "ab" + "b"
+    set_limit(limits.WHOLE_FILE_BYTES, 0)
+    assert sorted(read_track_folder(spark, str(folder), False).collect()) == whole
+
+
+@pytest.mark.parametrize("odd_text", ['a "net", 5 m', 'line\r\n\n"' + "end\n" * 1500], ids=len)
+def test_one_large_csv_is_read_in_many_splits(spark, tmp_path, set_limit, odd_text):
+    reports = track(1, type=[odd_text if n % 500 == 7 else TRAWL for n in range(1500)])
+    with open(tmp_path / "train.csv", "w", encoding="utf-8-sig", newline="") as file:
+        lines = [(seq, ship, *others) for ship, seq, *others in reports]
+        csv.writer(file).writerows([["", "ship", *"xyvd", "time", "type"], *lines])
+    set_limit(limits.GROUP_ROWS, 500)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        points = csv_files.read_points_csv(spark, str(tmp_path / "train.csv"), labelled=True)
+        assert sorted(points.collect()) == reports
+        assert "\n" in odd_text or points.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_deliveries_are_laid_out_in_a_folder_with_an_odd_name(spark, tiny_dir, tmp_path):
     out = tmp_path / "渔船 100% #1"
     assert ingest.ingest_track_files(spark, tiny_dir, str(out)).count() > 0

@@ -3,31 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.skew import last_before, scan_groups, split_by_size, sum_before
+from wakeline.storage import Location
+from wakeline.workspace import materialize
+
 # UTF-8 with doubled quotes and no trimming, so that any text survives a round trip.
 CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+_STRICT = {**CSV_DIALECT, "mode": "FAILFAST"}
+
+# 1 for a line that opens or closes a quoted field without doing the other.
+_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+
 _POINT_FIELDS = "seq BIGINT, ship BIGINT, x DOUBLE, y DOUBLE, v DOUBLE, d DOUBLE, time STRING"
 _RANKING_FIELDS = "name STRING, score DOUBLE, n_folds BIGINT, rank INT, model INT"
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True, per: str | None = None) -> None:
     """Write ``rows`` to a new folder. With ``per``, each value of that column gets a subfolder."""
-    writer = rows.write.options(header=header, **CSV_DIALECT)
+    writer = rows.write.options(header=header, lineSep="\n", **CSV_DIALECT)
     (writer.partitionBy(per) if per else writer).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV with a header, by position. A row that does not fit ``schema`` is an error."""
-    reader = spark.read.options(header=True, multiLine=True, mode="FAILFAST", **CSV_DIALECT)
-    return reader.schema(schema).csv(path)
+    """Read CSV with a header, by position. A row that does not fit ``schema`` is an error.
+
+    A file of any size is read in parallel splits. Spark can do that only where every line is a
+    record, so a first pass looks for quoted line breaks, and any such lines are joined up here.
+    """
+    if spark.read.text(path).where(f"{_ODD_QUOTES} = 1").count() == 0:
+        return spark.read.options(header=True, **_STRICT).schema(schema).csv(path)
+    fields = F.from_csv("record", schema, _STRICT).alias("fields")
+    return _records(spark, path).select(fields).select("fields.*")
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` after the header. One starts where an even number of quotes has passed."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        "value",
+    )
+    order, is_filled = ["split", "row"], r"int(value NOT IN ('', '\r'))"
+    passed = {"quotes": sum_before(_ODD_QUOTES), "filled": sum_before(is_filled)}
+    counted = scan_groups(split_by_size(materialize(lines), ["file"]), order, passed)
+
+    start = "if(quotes % 2 = 0, struct(filled, row), NULL)"
+    files = split_by_size(materialize(counted), ["file"])
+    started = scan_groups(files, order, {"earlier": last_before(start)})
+    records = started.groupBy("file", F.expr(f"ifnull({start}, earlier) AS start")).agg(
+        F.expr("sort_array(collect_list(struct(split, row, value))).value AS lines")
+    )
+    record = F.regexp_replace(F.array_join("lines", "\n"), r"\r\z", "").alias("record")
+    return records.where("start.filled > 0").select(record).where("record != ''")
 
 
 def write_points_csv(points: DataFrame, path: str) -> None:
@@ -51,5 +87,24 @@ def write_rankings(rankings: DataFrame, path: str) -> None:
 
 def read_rankings(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_rankings`` wrote."""
-    rankings = read_csv(spark, path, _RANKING_FIELDS).fillna({"name": ""})
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", **_STRICT)
+    rankings = reader.schema(_RANKING_FIELDS).csv(path).fillna({"name": ""})
     return rankings.select("model", "name", "n_folds", "score", "rank")
+
+
+def read_importances(spark: SparkSession, path: str, model: int) -> DataFrame:
+    """Any ranking whose header has ``name`` and ``score``, as an importance table.
+
+    ``path`` is a CSV file, a folder of them, or a stored output such as ``rankings``. A ranking
+    that does not say which model it is of counts as that of ``model``. A name that is listed with
+    several scores gets their mean, as if they came from several folds.
+    """
+    location = Location(spark, str(path))
+    reader = spark.read.options(header=True, multiLine=True, **_STRICT)
+    ranking = reader.csv((location.current() or location).uri)
+    return ranking.selectExpr(
+        "ifnull(name, '') AS name",
+        f"int({'model' if 'model' in ranking.columns else model}) AS model",
+        "hash(score) AS fold",
+        "double(score) AS score",
+    )
