@@ -16,6 +16,7 @@ from tests.helpers import (
     points_frame,
     stored,
     track,
+    write_table,
 )
 from wakeline import limits
 from wakeline.functions.gear import GEAR_CLASSES
@@ -130,6 +131,16 @@ def test_components_of_a_single_training_vessel_are_zero(spark):
 
 def test_important_names_of_no_feature_are_reported(spark, awkward_dir, tmp_path):
     prepare.select_important_features(spark, awkward_dir, str(tmp_path), threshold=-1.0)
-    names = {row[0] for row in csv_rows(tmp_path / "reports" / "unmatched_feature_names.csv")}
+    names = {row[0] for row in csv_rows(tmp_path / "reports/unmatched_feature_names/v000001")}
     assert {"x_max ", "V_MEAN"} <= names and "x_max" not in names
     assert prepare.select_important_features(spark, awkward_dir, threshold=1e9).count() == 0
+
+
+def test_any_number_of_unknown_names_is_ignored_and_reported(spark, tmp_path):
+    unknown = {f"stale_{n}" for n in range(10_001)}
+    write_table(tmp_path, "fold_importances", [(name, 0, 0, 500.0) for name in [*unknown, "x_max"]])
+    write_table(tmp_path, "train_points", track(1, x=[2.0, 5.0]))
+    kept = prepare.select_important_features(spark, str(tmp_path), str(tmp_path))
+    assert kept.collect() == [(1, "x_max", 500, 5)]
+    reported = csv_rows(tmp_path / "reports/unmatched_feature_names/v000001")
+    assert {row[0] for row in reported} == {"name", *unknown}
