@@ -3,6 +3,7 @@
 Features come in blocks: the main aggregate, motion aggregates, quantiles, spectra and entropies.
 A block is computed only if the feature set has one of its columns, and reads only the columns that
 it needs. The blocks end up partitioned by the same keys, so joining them moves no reports.
+Aggregates shuffle only partial results, and quantiles and spectra share one shuffle of the reports.
 
 The basic set is the main aggregate alone, and so also works on a stream. The motion aggregates are
 kept apart because Spark generates no code for an aggregate with over 100 fields of state.
@@ -133,10 +134,11 @@ def _distribution_blocks(
     blocks = [entropy.entropies(reports, keys, variables)] if variables else []
     if series or signals:
         tracks = split_by_size(reports, keys)
+        collected = tracks.collected("seq", series | dict(zip(signals, signals)))
         if series:
-            blocks.append(exact_quantiles(tracks, series))
+            blocks.append(exact_quantiles(tracks, series, collected=collected))
         if signals:
-            blocks.append(summarize_spectra(tracks, signals))
+            blocks.append(summarize_spectra(tracks, signals, collected))
     return blocks
 
 

@@ -28,14 +28,24 @@ def quantile_names(series: Sequence[str], percents: Sequence[int] = PERCENTS) ->
 
 
 def exact_quantiles(
-    groups: Groups, series: Mapping[str, str], percents: Sequence[int] = PERCENTS
+    groups: Groups,
+    series: Mapping[str, str],
+    percents: Sequence[int] = PERCENTS,
+    collected: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group, with a column ``{name}_{percent}`` per series and whole percent.
 
     ``series`` maps names to formulas, whose nulls are skipped. With the n values sorted, a
-    quantile lies at position (n - 1) * percent / 100, interpolated linearly.
+    quantile lies at position (n - 1) * percent / 100, interpolated linearly. Operators that are
+    given the same ``Groups.collected`` series share one shuffle.
     """
-    grids = _grids_by_sorting(groups.ordinary, groups.keys, series, percents)
+    if collected is None:
+        values = {name: f"collect_list(double({value}))" for name, value in series.items()}
+        lists = groups.ordinary.groupBy(*groups.keys).agg(*as_columns(values))
+    else:
+        values = {name: f"array_compact(track.{name})" for name in series}
+        lists = collected.select(*groups.keys, *as_columns(values))
+    grids = _grids_by_sorting(lists, groups.keys, series, percents)
     if groups.hot is not None:
         grids = grids.unionByName(_grids_by_ranking(groups.hot, groups.keys, series, percents))
     places = [f"{name}[{place}]" for name in series for place in range(len(percents))]
@@ -60,7 +70,7 @@ def _array(percents: Sequence[int]) -> str:
 
 
 def _grids_by_sorting(
-    rows: DataFrame, keys: Sequence[str], series: Mapping[str, str], percents: Sequence[int]
+    lists: DataFrame, keys: Sequence[str], series: Mapping[str, str], percents: Sequence[int]
 ) -> DataFrame:
     """Groups of a checked size: sort each one's values and read the quantiles off."""
     grids: Formulas = {}
@@ -69,8 +79,8 @@ def _grids_by_sorting(
         below, above = f"{name}[{_rank_below(n, 'p')}]", f"{name}[{_rank_above(n, 'p')}]"
         grid = f"transform({_array(percents)}, p -> {_interpolated(below, above, n, 'p')})"
         grids[name] = f"CASE WHEN {n} > 0 THEN {grid} END"
-    values = {name: f"sort_array(collect_list(double({value})))" for name, value in series.items()}
-    return rows.groupBy(*keys).agg(*as_columns(values)).select(*keys, *as_columns(grids))
+    ordered = {name: f"sort_array({name})" for name in series}
+    return lists.select(*keys, *as_columns(ordered)).select(*keys, *as_columns(grids))
 
 
 def _grids_by_ranking(

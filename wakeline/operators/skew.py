@@ -87,6 +87,12 @@ class Groups:
         enough = max(2 * spark.sparkContext.defaultParallelism, n_smallest // PIECE_GROWTH)
         return min(n_smallest, enough, MAX_PIECES)
 
+    def collected(self, order: str, series: Mapping[str, str]) -> DataFrame:
+        """Each ordinary group as one row, whose ``track`` lists the ``series`` by ``order``."""
+        fields = ", ".join(f"double({value}) AS {name}" for name, value in series.items())
+        track = F.expr(f"sort_array(collect_list(struct({order}, {fields}))) AS track")
+        return self.ordinary.groupBy(*self.keys).agg(track)
+
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> Groups:
     """Count the rows per non-null key, and set the groups above ``GROUP_ROWS`` apart.

@@ -43,13 +43,19 @@ def summary_formulas(signal: str) -> Formulas:
     }
 
 
-def summarize_spectra(tracks: Groups, signals: Sequence[str] = SIGNALS) -> DataFrame:
-    """One row per track, with the ``summary_formulas`` of every signal."""
+def summarize_spectra(
+    tracks: Groups, signals: Sequence[str] = SIGNALS, collected: DataFrame | None = None
+) -> DataFrame:
+    """One row per track, with the ``summary_formulas`` of every signal.
+
+    Operators that are given the same ``Groups.collected`` tracks share one shuffle.
+    """
     formulas: Formulas = {}
     for signal in signals:
         formulas |= summary_formulas(signal)
     aggregates = as_columns(formulas)
-    summaries = _short_track_spectra(tracks, signals).groupBy(*tracks.keys).agg(*aggregates)
+    short = _short_track_spectra(tracks, signals, collected)
+    summaries = short.groupBy(*tracks.keys).agg(*aggregates)
     if tracks.hot is None:
         return summaries
     bins = materialize(long_track_spectra(tracks, signals))
@@ -58,12 +64,12 @@ def summarize_spectra(tracks: Groups, signals: Sequence[str] = SIGNALS) -> DataF
     return summaries.unionByName(bins.groupBy(*tracks.keys).agg(*aggregates))
 
 
-def _short_track_spectra(tracks: Groups, signals: Sequence[str]) -> DataFrame:
+def _short_track_spectra(
+    tracks: Groups, signals: Sequence[str], series: DataFrame | None = None
+) -> DataFrame:
     """The bins of the tracks that fit one task, each with its spectrum's ``{signal}_top``."""
-    fields = ", ".join(f"double({signal}) AS {signal}" for signal in signals)
-    series = tracks.ordinary.groupBy(*tracks.keys).agg(
-        F.expr(f"sort_array(collect_list(struct(seq, {fields}))) AS track")
-    )
+    if series is None:
+        series = tracks.collected("seq", dict(zip(signals, signals)))
     transform = F.arrow_udf(_magnitudes, "array<double>")
     names = [f"{signal}_preq" for signal in signals]
     lists = series.select(
