@@ -19,7 +19,7 @@ from wakeline.sources.tables import (
     read_table,
 )
 from wakeline.storage import Location
-from wakeline.workspace import run_concurrently
+from wakeline.workspace import materialize, run_concurrently
 
 
 def ingest_track_folders(
@@ -117,7 +117,7 @@ def merge_redelivered_tracks(
     table = StoredGroups(location, delivered.schema, ["ship"], FILE_RECENCY)
     undelivered = ["CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at", "bigint(NULL) AS file_id"]
     table.seed(points.selectExpr("*", *undelivered))
-    table.upsert(newest_groups(delivered, ["ship"], FILE_RECENCY))
+    table.upsert(newest_groups(materialize(delivered), ["ship"], FILE_RECENCY))
     return table.read().drop("delivered_at")
 
 
