@@ -47,6 +47,12 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Over 4,000 labelled vessels, and over 400 labelled deliveries."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables that are dense with edge cases."""

@@ -1,22 +1,21 @@
-"""Boosted trees: the split search, the settings, and the two execution plans."""
+"""Boosted trees: the split search, the settings, and how the work is spread."""
 
 from dataclasses import replace
 from itertools import product
-from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.helpers import by_key, frame
 from wakeline import limits
-from wakeline.functions.scores import class_names
-from wakeline.learning.boosting import partitioned
-from wakeline.learning.boosting.scoring import score_boosted
+from wakeline.functions.scores import argmax, class_columns, class_names
+from wakeline.learning.boosting import training
+from wakeline.learning.boosting.scoring import Scorer, score_boosted
 from wakeline.learning.boosting.settings import Boosting, Fit
-from wakeline.learning.boosting.training import fit_boosted
+from wakeline.learning.boosting.training import PROPOSERS, fit_boosted, shard_of
 from wakeline.learning.draws import bootstrap_copies, uniform
-from wakeline.operators.metrics import losses
-from wakeline.workspace import shared_folder
+from wakeline.learning.validation import refit_on_all
+from wakeline.operators.metrics import f1_scores, losses
 
 SCHEMA = "ship BIGINT, label INT, fold INT, features ARRAY<DOUBLE>"
 
@@ -29,18 +28,22 @@ def vessels_frame(spark, values, labels):
     return frame(spark, rows, SCHEMA)
 
 
-@pytest.fixture(scope="module")
-def vessels(spark):
+def fleet(spark, n):
     """Feature 0 is noise, 1 and 2 interact, 3 tells by being missing, and 4 is always missing."""
     rng = np.random.default_rng(0)
-    values = rng.normal(size=(600, 5))
+    values = rng.normal(size=(n, 5))
     labels = (values[:, 1] > 0) * (1 + (values[:, 2] > 0.4))
-    labels = np.where(rng.random(600) < 0.1, rng.integers(0, 3, 600), labels)
-    values[(labels == 2) & (rng.random(600) < 0.5), 3] = np.nan
+    labels = np.where(rng.random(n) < 0.1, rng.integers(0, 3, n), labels)
+    values[(labels == 2) & (rng.random(n) < 0.5), 3] = np.nan
     values[:, 4] = np.nan
     return vessels_frame(spark, values, labels)
 
 
+@pytest.fixture(scope="module")
+def vessels(spark):
+    return fleet(spark, 600)
+
+
 def fit_all(vessels, *learners, **options):
     fits = [Fit(model, 0, learner) for model, learner in enumerate(learners)]
     return sorted(fit_boosted(vessels, fits, **options).collect(), key=lambda row: row.model)
@@ -56,43 +59,78 @@ def test_the_first_split_and_its_scores_equal_an_exhaustive_search(spark, l1, l2
     values = rng.integers(0, 6, (200, 4)).astype(float)
     labels = (values[:, 2] + rng.integers(0, 3, 200)).astype(int) // 3
     stump = Boosting(rounds=1, depth=1, rate=1.0, bins=255, l1=l1, l2=l2, class_weights=weights)
-    (fit,) = fit_all(vessels_frame(spark, values, labels), stump)
+    vessels = vessels_frame(spark, values, labels)
+    (fit,) = fit_all(vessels, stump)
 
-    training = np.arange(200) % 4 != 0
-    weight = np.take(weights, labels) * training
+    is_training = np.arange(200) % 4 != 0
+    proposing = np.array([row[0] == 0 for row in vessels.select(shard_of(PROPOSERS)).collect()])
+    weight = np.take(weights, labels) * is_training
     gradients = (1 / 3 - np.eye(3)[labels]) * weight[:, None]
 
-    def leaf(side):
+    def leaf(side, share=1.0):
         pull = gradients[side].sum(axis=0)
-        pull = np.sign(pull) * np.maximum(abs(pull) - l1, 0)
-        curvature = weight[side].sum() * 2 / 3 + l2
+        pull = np.sign(pull) * np.maximum(abs(pull) - l1 * share, 0)
+        curvature = weight[side].sum() * 2 / 3 + l2 * share
         return pull @ pull / curvature, -pull / curvature
 
     def merit(split):
-        left = values[:, split[0]] <= split[1]
-        return leaf(left)[0] + leaf(~left)[0]
+        """The split is chosen on the proposing shard, while the scores come from all shards."""
+        left, share = values[:, split[0]] <= split[1], proposing[is_training].mean()
+        return leaf(proposing & left, share)[0] + leaf(proposing & ~left, share)[0]
 
     feature, threshold = max(product(range(4), range(5)), key=merit)
     left = values[:, feature] <= threshold
-    assert (fit.forest.feature[0], fit.forest.threshold[0]) == (feature, threshold)
+    assert (fit.forest.feature[0], fit.forest.threshold[0]) == (feature, threshold + 0.5)
     np.testing.assert_allclose(fit.forest.scores[3:], [*leaf(left)[1], *leaf(~left)[1]], atol=1e-5)
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_partitioned_vessels_grow_the_same_trees(spark, vessels, set_limit, monkeypatch, crowded):
+def test_trees_depend_neither_on_partitioning_nor_on_other_fits(vessels, monkeypatch):
     learners = [
-        Boosting(rounds=3, depth=4, leaves=7, rate=0.5, l1=0.1, class_weights=(3, 5, 2.5)),
+        Boosting(rounds=20, depth=4, leaves=7, rate=0.5, l1=0.1, class_weights=(3, 5, 2.5)),
         Boosting(rounds=5, depth=2, bins=9, row_sample=0.7, feature_sample=0.6, metric="macro_f1"),
         Boosting(min_gain=1e6, metric="error_rate", patience=1),
     ]
-    copied = fit_all(vessels, *learners)
-    set_limit(limits.TRAINING_BYTES, 0)
-    monkeypatch.setattr(partitioned, "STORE_EVERY", 2)
-    if crowded:
-        monkeypatch.setattr(partitioned, "MERGE_FAN_IN", 2)
-        monkeypatch.setattr(partitioned, "HISTOGRAM_BYTES", 8000)
-    assert fit_all(vessels.repartition(5), *learners) == copied
-    assert not list(Path(shared_folder(spark)).glob("scratch-*"))
+    together = fit_all(vessels, *learners)
+    monkeypatch.setattr(training, "FITS_IN_STEP", 1)
+    assert fit_all(vessels.repartition(5), *learners) == together
+
+
+@pytest.mark.parametrize(("shard_rows", "most_seen"), [(8192, 200), (50, 75)])
+def test_no_task_sees_more_than_a_shard(vessels, monkeypatch, shard_rows, most_seen):
+    kind, n_passes = type(vessels), []
+    map_in_arrow = kind.mapInArrow
+
+    def watched(shards, work, schema):
+        def guarded(batches):
+            batches = list(batches)
+            n_vessels = sum(len(ids) // 8 for batch in batches for ids in batch["ship"].to_pylist())
+            if n_vessels > most_seen:
+                raise AssertionError(f"a task was given {n_vessels} vessels")
+            return work(iter(batches))
+
+        n_passes.append(schema)
+        return map_in_arrow(shards, guarded, schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", watched)
+    fit = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=32))], shard_rows=shard_rows).first()
+    assert len(n_passes) == 6 and fit.n_train + fit.n_valid == 600 and fit.error_rate[-1] < 0.15
+
+
+def test_large_models_are_scored_in_groups(vessels, set_limit):
+    fitted = fit_boosted(vessels, [Fit(0, fold, Boosting(rounds=3)) for fold in range(3)])
+    at_once = sorted(score_boosted(vessels, fitted).collect())
+    set_limit(limits.BROADCAST_BYTES, 1)
+    assert sorted(Scorer(fitted).score(vessels).collect()) == at_once
+
+
+def test_a_refit_learns_from_every_vessel_and_measures_them_all(vessels):
+    learner = Boosting(rounds=16, rate=0.9, metric="log_loss")
+    fitted = refit_on_all(vessels.selectExpr("*", "fold = 0 AS held_out"), learner)
+    fit, scores = fitted.first(), score_boosted(vessels.drop("fold"), fitted)
+    assert (fit.n_train, fit.best_round) == (600, fit_all(vessels, learner)[0].best_round)
+    f1 = f1_scores(scores.withColumn("pred_class", argmax(class_columns()))).first().macro_f1
+    curves = fit.train_log_loss[-1], fit.train_error_rate[-1], fit.train_macro_f1[-1]
+    assert curves == pytest.approx((*losses(scores).first()[1:], f1), abs=1e-6)
 
 
 def test_scoring_raw_features_reproduces_the_held_out_curve(vessels):
@@ -109,15 +147,17 @@ def test_scoring_raw_features_reproduces_the_held_out_curve(vessels):
         assert fit.gains[1] > fit.gains[0] and fit.gains[3] > 0 and fit.gains[4] == 0
 
 
-def test_held_out_labels_never_shape_the_trees(vessels):
-    relabelled = vessels.selectExpr("ship", "if(fold = 0, 1, label) AS label", "fold", "features")
+def test_held_out_vessels_never_shape_the_trees(vessels):
+    changed = "if(fold = 0, 1, label) label", "if(fold = 0, reverse(features), features) features"
+    relabelled = vessels.selectExpr("ship", "fold", *changed)
     learner = Boosting(rounds=5)
     assert fit_all(relabelled, learner)[0].forest == fit_all(vessels, learner)[0].forest
 
 
-def test_settings_limit_the_trees(vessels):
-    free = Boosting(rounds=5, depth=8, min_leaf_weight=0.0)
-    limited = [{"depth": 2}, {"leaves": 6}, {"min_leaf_rows": 100}, {"min_gain": 1e6}, {"bins": 2}]
+def test_settings_limit_the_trees(spark):
+    vessels = fleet(spark, PROPOSERS * 600)
+    free = Boosting(rounds=5, depth=8, min_leaf_weight=0.0, l2=0.0)
+    limited = [{"depth": 2}, {"leaves": 6}, {"min_leaf_rows": 400}, {"min_gain": 1e6}, {"bins": 2}]
     fits = fit_all(vessels, free, *(replace(free, **change) for change in limited))
     unlimited, shallow, six_leaves, big_leaves, unsplit, two_bins = fits
     assert leaves_per_tree(unlimited).min() > 10 and max(unlimited.forest.depths) == 8
@@ -125,7 +165,9 @@ def test_settings_limit_the_trees(vessels):
     assert set(leaves_per_tree(six_leaves)) == {6}
     assert leaves_per_tree(big_leaves).max() <= 4
     assert set(leaves_per_tree(unsplit)) == {1} and sum(unsplit.gains) == 0
-    assert len({t for t in two_bins.forest.threshold if np.isfinite(t)}) <= 4
+    # Two bins of three features, and those and a gap in a fourth, make 24 cells.
+    assert leaves_per_tree(two_bins).max() <= 24 and max(two_bins.forest.depths) <= 5
+    assert max(six_leaves.forest.depths) > 3
 
 
 def test_class_weights_favour_their_class(vessels):

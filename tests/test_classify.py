@@ -5,9 +5,11 @@ import pytest
 
 from tests.helpers import assert_probabilities, assert_same, csv_rows, macro_f1, run_sql, stored
 from wakeline.functions.gear import GEAR_CLASSES
-from wakeline.plans import classify, ingest_sql
+from wakeline.learning import presets
+from wakeline.plans import classify, evaluate, ingest_sql, prepare
 from wakeline.plans.features_sql import VESSEL_LABELS
-from wakeline.storage import MARKER
+from wakeline.plans.prepare import stored_importances
+from wakeline.storage import MARKER, Location
 
 ALL_VESSELS = f"""SELECT 'train' AS source, ship FROM ({VESSEL_LABELS}) WHERE label IS NOT NULL
     UNION SELECT 'test', ship FROM test_points"""
@@ -116,6 +118,69 @@ def test_close_calls_tuned_on_a_holdout(run, job, fraction, lowest_alpha):
     assert_tuned(rows, held_out, alphas, margin_rule(rows[["s0", "s1", "s2"]].to_numpy()))
 
 
+def test_a_holdout_fit_runs_all_its_rounds():
+    assert (presets.HOLDOUT.rounds, presets.HOLDOUT.patience) == (1000, None)
+
+
+def test_from_two_csv_files(spark, small_dir, tmp_path):
+    for source in ("train", "test"):
+        points = run_sql(small_dir, f"FROM {source}_points").to_pandas().set_index("seq")
+        points.to_csv(tmp_path / f"{source}.csv", index_label="")
+    rows = classify.classify_from_csv(spark, str(tmp_path), str(tmp_path)).toArrow()
+    reports = "SELECT 'train' AS source, ship FROM train_points UNION ALL "
+    counted = f"""SELECT source, ship, count(*) AS n_points FROM ({ALL_VESSELS})
+        JOIN ({reports} SELECT 'test', ship FROM test_points) USING (source, ship) GROUP BY 1, 2"""
+    assert_same(rows.select(["source", "ship", "n_points"]), run_sql(small_dir, counted))
+    assert_probabilities(rows.to_pandas())
+    assert_cross_validated(rows.to_pandas(), 5)
+    assert len(csv_rows(*tmp_path.glob("predictions_*"))) == rows["label"].null_count
+
+
+def test_a_second_run_learns_from_the_ranking_of_the_first(run, tmp_path):
+    rows = run(classify.classify_from_ranking_file, ["alpha_search"])
+    header, *ranking = csv_rows(tmp_path / "all_features" / "reports" / "feature_importance.csv")
+    scores = {name: float(score) for name, score in ranking}
+    assert header == ["name", "score"] and sum(scores.values()) == pytest.approx(100)
+    kept = {name: score for name, score in scores.items() if score > 1}
+    assert 0 < len(kept) < len(scores) == 80
+    assert list(zip(rows.kept[0], rows.kept_scores[0])) == list(kept.items())
+    second = csv_rows(tmp_path / "reports" / "feature_importance.csv")
+    assert {row[0] for row in second} == {"name", *kept}
+
+    held_out = rows[rows.held_out.eq(True)]
+    _, _, reported = csv_rows(tmp_path / "reports" / "macro_f1.csv")
+    assert 0.45 <= macro_f1(held_out.label, held_out.pred) == pytest.approx(float(reported[-1]))
+
+
+def test_a_stored_ranking_selects_as_the_table_behind_it_does(spark, awkward_dir, tmp_path):
+    evaluate.rank_importances(spark, awkward_dir, str(tmp_path))
+    output, ranking = Location(spark, str(tmp_path)), str(tmp_path / "rankings")
+    from_file = stored_importances(output, "no data folder", 100, ranking)
+    assert from_file and from_file == stored_importances(output, awkward_dir, 100)
+    none = classify.classify_from_ranking_file(spark, awkward_dir, threshold=1e12, ranking=ranking)
+    assert none.collect() == [] and none.columns[-3:] == ["pred", "kept", "kept_scores"]
+
+
+def test_learned_class_names_come_back_verbatim(spark, small_dir, tmp_path):
+    rows = classify.classify_with_label_dictionary(spark, small_dir, str(tmp_path)).toPandas()
+    dictionary = stored(spark, tmp_path / "label_dictionary").toPandas().set_index("label").type
+    probs, train = np.stack(rows.probs), rows[rows.source == "train"]
+    encoded = prepare.encode_labels(spark, small_dir).where("label IS NOT NULL").collect()
+    assert dict(zip(train.ship, train.label)) == {row.ship: row.label for row in encoded}
+    assert probs.shape[1] == len(dictionary) > 3
+    np.testing.assert_allclose(probs.sum(axis=1), 1)
+    assert rows.pred_label.tolist() == probs.argmax(axis=1).tolist()
+    assert rows.pred.tolist() == dictionary[rows.pred_label].tolist()
+    truth, guess = train.label.to_numpy()[:, None], train.pred_label.to_numpy()[:, None]
+    common = train.label.value_counts().index[:3].to_numpy()
+    mentions = (truth == common).sum(axis=0) + (guess == common).sum(axis=0)
+    assert np.mean(2 * ((truth == common) & (guess == common)).sum(axis=0) / mentions) >= 0.55
+
+
+def test_the_chain_from_files_is_accurate(spark, large_dir):
+    assert_cross_validated(classify.classify_from_track_files(spark, large_dir).toPandas(), 5)
+
+
 def test_the_stacked_cascade(run):
     rows = run(classify.classify_stacked_cascade, ["alpha_search"])
     assert_cross_validated(rows, 5)

@@ -1,5 +1,7 @@
 """The neighbour join and the voters built on it, against comparing all pairs."""
 
+from itertools import repeat
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from wakeline import limits
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.learning.draws import bootstrap_copies
 from wakeline.learning.neighbour_votes import Bagging, bagged_neighbour_fold_scores
+from wakeline.operators.cell_index import CellIndex
 from wakeline.operators.feature_sets import BASIC
 from wakeline.operators.neighbours import nearest_neighbours
 from wakeline.plans import learners, prepare
@@ -19,12 +22,12 @@ def by_distance(point, others, ids):
     return order, distances[order]
 
 
-def join(spark, points, others, k):
+def join(spark, points, others, k, probes=None):
     queries = frame(spark, enumerate(points.tolist()), "ship BIGINT, features ARRAY<DOUBLE>")
     candidates = frame(
         spark, enumerate(others.tolist()), "neighbour BIGINT, features ARRAY<DOUBLE>"
     )
-    return by_key(nearest_neighbours(queries, candidates, k), "ship", "rank")
+    return by_key(nearest_neighbours(queries, candidates, k, probes), "ship", "rank")
 
 
 @pytest.mark.parametrize("block_rows", [10, 10_000])
@@ -53,6 +56,28 @@ def test_identical_candidates_are_taken_by_id(spark):
     assert [found[0, rank].neighbour for rank in range(1, 10)] == list(range(9))
 
 
+def test_larger_fleets_are_searched_in_smaller_shares(spark, set_limit):
+    set_limit(limits.GROUP_ROWS, 256)
+    rng = np.random.default_rng(1)
+    # Twenty features that follow six hidden ones, as those of real tracks follow a few habits.
+    mixing, shares = rng.normal(size=(6, 20)), []
+    points = rng.normal(size=(100, 6)) @ mixing
+    for n_candidates in (2_000, 20_000):
+        others = rng.normal(size=(n_candidates, 6)) @ mixing
+        fifth = [by_distance(point, others, np.arange(n_candidates))[1][4] for point in points]
+        members = frame(spark, zip(others, repeat(0)), "features ARRAY<DOUBLE>, cell BIGINT")
+        index = CellIndex.build(members)
+        schema = "features ARRAY<DOUBLE>, radius DOUBLE, cell BIGINT"
+        visits = index.leaves_within(frame(spark, zip(points, fifth, repeat(0)), schema))
+        sizes = dict(index.members.groupBy("cell").count().collect())
+        assert max(sizes.values()) <= 256
+        shares.append(sum(sizes[row.cell] for row in visits.collect()) / (100 * n_candidates))
+    assert shares[1] < shares[0] / 2
+
+    found = join(spark, points, others, k=5, probes=learners.APPROXIMATE_PROBES).values()
+    assert sum(row.distance <= fifth[row.ship] + 1e-9 for row in found) >= 0.9 * 500
+
+
 def true_neighbours(spark, data_dir):
     """Per unlabelled ship, the labelled vessels with their distances, nearest first."""
     standard = prepare.standardize_features(spark, data_dir).toPandas()
@@ -76,10 +101,10 @@ def test_the_vote_is_that_of_the_five_nearest(spark, awkward_dir):
     assert not found
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, small_dir):
-    found = learners.approx_nearest_vessels(spark, small_dir).toPandas().sort_values("rank")
+def test_approximate_neighbours_are_nearly_all_true_ones(spark, large_dir):
+    found = learners.approx_nearest_vessels(spark, large_dir).toPandas().sort_values("rank")
     hits = []
-    for ship, ranked in true_neighbours(spark, small_dir).items():
+    for ship, ranked in true_neighbours(spark, large_dir).items():
         own = found[found.ship == ship]
         assert own["rank"].tolist() == [1, 2, 3, 4, 5] and own.neighbour.is_unique
         truth = ranked.set_index("ship").loc[own.neighbour]

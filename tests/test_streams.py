@@ -4,6 +4,7 @@ import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_probabilities, assert_same, macro_f1, run_sql, stored, write_table
@@ -66,11 +67,39 @@ def test_streamed_verdicts_equal_batch_scoring_with_the_first_model(spark, awkwa
     assert_same(verdicts.drop("label"), batch)
 
 
-def test_streamed_verdicts_are_accurate(spark, small_dir):
-    rows = streams.stream_classify_track_files(spark, small_dir).toPandas()
+def test_streamed_verdicts_are_accurate(spark, large_dir, tmp_path):
+    rows = streams.stream_classify_track_files(spark, large_dir, str(tmp_path)).toPandas()
     assert_probabilities(rows)
     known = rows.dropna(subset="label")
-    assert macro_f1(known.label, known.pred) >= 0.55
+    assert len(known) >= 400 and macro_f1(known.label, known.pred) >= 0.7
+    model = GearClassifier.load(Location(spark, str(tmp_path / "model"))).fitted.first()
+    assert model.n_train == len(run_sql(large_dir, features_sql.VESSEL_LABELS)["label"].drop_null())
+
+
+def test_a_batch_of_one_vessel_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    def deliver(part, ships, speed):
+        when, time = datetime(2022, 10, 1, part), "1001 10:00:00"
+        messages = [(ship, when, ship, 0, 0.0, 0.0, speed, 0.0, time) for ship in ships]
+        write_table(tmp_path, "report_feed", messages, str(part))
+        return streams.stream_daily_activity(spark, str(tmp_path), str(out))
+
+    out = tmp_path / "out"
+    deliver(0, range(50), speed=0.0)
+    others = {
+        file: file.read_bytes()
+        for file in out.glob("*/v000001/bucket=*/*.parquet")
+        if 7 not in pq.ParquetFile(file).read()["ship"].to_pylist()
+    }
+    # The other buckets are corrupted on purpose, so that reading any of them would fail.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    days = deliver(1, [7], speed=3.0)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) > 20 and len(list(out.glob("*/v000002/bucket=*"))) == 2
+    assert not list(out.glob("progress/*/state"))
+    assert {row.ship: row.n_work for row in days.collect()} == {n: n == 7 for n in range(50)}
 
 
 def test_a_correction_withdraws_a_day_while_the_stream_runs(spark, tmp_path):

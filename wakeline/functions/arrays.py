@@ -26,18 +26,6 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def to_bytes(numbers: np.ndarray) -> pa.Array:
-    """Each entry along the first axis as one binary value, which Spark moves in a single copy."""
-    return pa.array([entry.tobytes() for entry in numbers], pa.binary())
-
-
-def to_numbers(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    """A non-empty column made by ``to_bytes`` as a matrix."""
-    whole = pa.concat_arrays(values.chunks if isinstance(values, pa.ChunkedArray) else [values])
-    content = whole.buffers()[-1][: whole.total_values_length]
-    return np.frombuffer(content, kind).reshape(len(whole), -1)
-
-
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Class probabilities from a matrix of raw scores."""
     odds = np.exp(scores - scores.max(axis=-1, keepdims=True))

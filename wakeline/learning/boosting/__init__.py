@@ -1,5 +1,5 @@
-"""Multiclass gradient-boosted trees on quantile histograms.
+"""Multiclass gradient-boosted trees on vessels that are spread over the cluster.
 
-MLlib's boosted trees are binary, and have no penalties, leaf limit or patience. Here Spark bins
-the features, adds up the gradient histograms and applies the trees, with NumPy inside the tasks.
+MLlib's boosted trees are binary, have no penalties, leaf limit or patience, and spend a Spark job
+on every level of every tree. Here all folds and settings share three passes per block of rounds.
 """

@@ -1,14 +1,12 @@
-"""How far a fit has come: its trees, its held-out curve, and when to stop."""
-
-import math
+"""How far a fit has come: its trees, its learning curves, and when to stop."""
 
 import numpy as np
 import pyarrow as pa
 
-from wakeline.learning.boosting.binning import thresholds
-from wakeline.learning.boosting.scoring import FOREST_TYPE, export_forest
+from wakeline.learning.boosting.forests import FOREST_TYPE, Forest, first_trees, join_forests
 from wakeline.learning.boosting.settings import METRICS, Fit
-from wakeline.learning.boosting.trees import Tree
+
+CURVES = (*METRICS, *(f"train_{metric}" for metric in METRICS))
 
 FITTED_SCHEMA = pa.schema(
     {
@@ -17,7 +15,7 @@ FITTED_SCHEMA = pa.schema(
         "n_train": pa.int64(),
         "n_valid": pa.int64(),
         "best_round": pa.int32(),
-        **dict.fromkeys(METRICS, pa.list_(pa.float64())),
+        **dict.fromkeys(CURVES, pa.list_(pa.float64())),
         "confusion": pa.list_(pa.int64()),
         "gains": pa.list_(pa.float64()),
         "n_splits": pa.list_(pa.int64()),
@@ -27,66 +25,59 @@ FITTED_SCHEMA = pa.schema(
 
 
 class Progress:
-    """One fit's trees so far, and the held-out measures after each."""
+    """One fit's trees so far, and the measures on both sides of its fold after each."""
 
-    def __init__(self, fit: Fit, edges: np.ndarray, n_vessels: int) -> None:
-        self.fit, self._edges, self._n_vessels = fit, edges, n_vessels
-        self._trees: list[Tree] = []
+    def __init__(self, fit: Fit, n_train: int) -> None:
+        self.fit, self.n_train = fit, n_train
+        self._blocks: list[Forest] = []
         self._history: list[dict] = []
         self._best_round = 0
 
     @property
     def finished(self) -> bool:
         """Whether the rounds or the patience have run out."""
-        settings, rounds = self.fit.settings, len(self._trees)
+        settings, rounds = self.fit.settings, len(self._history)
         return rounds == settings.rounds or rounds - self._best_round == settings.patience
 
-    def next_tree(self) -> Tree:
-        """A tree for the next round, yet to be grown."""
-        return Tree(len(self._trees), len(self._edges), self.fit.settings)
+    def record(self, block: Forest, tallies: np.ndarray) -> None:
+        """Take a block of trees and their tallies, round by round until the fit has finished."""
+        self._blocks.append(block)
+        for (trained, held_out), (train_loss, loss) in zip(*tallies):
+            measures = dict(zip(CURVES, _measure(held_out, loss) + _measure(trained, train_loss)))
+            self._history.append(measures | {"confusion": held_out.astype(np.int64)})
+            best = self._history[self._best_round - 1]
+            if self._best_round == 0 or _is_better(measures, best, self.fit.settings.metric):
+                self._best_round = len(self._history)
+            if self.finished:
+                break
 
-    def record(self, tree: Tree, tallies: np.ndarray) -> None:
-        """Take a grown tree, and the held-out tallies with its scores added."""
-        self._trees.append(tree)
-        self._history.append(_measure(tallies))
-        best = self._history[self._best_round - 1]
-        if self._best_round == 0 or _is_better(self._history[-1], best, self.fit.settings.metric):
-            self._best_round = len(self._trees)
-
-    def result(self) -> pa.RecordBatch:
+    def result(self, n_features: int) -> pa.RecordBatch:
         """The fit's row of ``FITTED_SCHEMA``, with the trees up to the best round."""
-        kept = self._trees[: self._best_round]
-        confusion = self._history[self._best_round - 1]["confusion"]
-        forest = export_forest(kept, thresholds(self._edges, self.fit.settings.bins))
-        gains = np.concatenate([tree.gain for tree in kept])
+        forest = first_trees(join_forests(self._blocks), self._best_round)
+        confusion, gains = self._history[self._best_round - 1]["confusion"], forest.pop("gain")
         row = {
             "model": self.fit.model,
             "fold": self.fit.fold,
-            "n_train": self._n_vessels - confusion.sum(),
+            "n_train": self.n_train,
             "n_valid": confusion.sum(),
             "best_round": self._best_round,
-            **{metric: [measures[metric] for measures in self._history] for metric in METRICS},
+            **{curve: [measures[curve] for measures in self._history] for curve in CURVES},
             "confusion": confusion.ravel(),
-            "gains": np.bincount(forest["feature"], gains, len(self._edges)),
-            "n_splits": np.bincount(forest["feature"][gains > 0], minlength=len(self._edges)),
-            "forest": forest,
+            "gains": np.bincount(forest["feature"], gains, n_features),
+            "n_splits": np.bincount(forest["feature"][gains > 0], minlength=n_features),
+            "forest": forest | {"scores": forest["scores"].ravel()},
         }
         return pa.RecordBatch.from_pylist([row], FITTED_SCHEMA)
 
 
-def _measure(tallies: np.ndarray) -> dict:
-    """The held-out ``confusion`` and ``METRICS``; the metrics are ``None`` for an empty fold."""
-    confusion = tallies[1:].astype(np.int64).reshape(math.isqrt(len(tallies) - 1), -1)
+def _measure(confusion: np.ndarray, losses: np.ndarray) -> tuple[float | None, ...]:
+    """The ``METRICS`` of one side of a fold; ``None`` if it has no vessels."""
     n_vessels, hits = confusion.sum(), confusion.diagonal()
     if n_vessels == 0:
-        return {"confusion": confusion, **dict.fromkeys(METRICS)}
+        return (None,) * len(METRICS)
     mentions = confusion.sum(axis=0) + confusion.sum(axis=1)
-    return {
-        "confusion": confusion,
-        "log_loss": tallies[0] / n_vessels,
-        "error_rate": (n_vessels - hits.sum()) / n_vessels,
-        "macro_f1": np.mean(2 * hits[mentions > 0] / mentions[mentions > 0]),
-    }
+    f1 = 2 * hits[mentions > 0] / mentions[mentions > 0]
+    return losses.sum() / n_vessels, (n_vessels - hits.sum()) / n_vessels, f1.sum() / len(f1)
 
 
 def _is_better(new: dict, best: dict, metric: str | None) -> bool:

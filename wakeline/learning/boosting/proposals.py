@@ -1,0 +1,78 @@
+"""The splits that one shard of the vessels proposes for a tree."""
+
+import numpy as np
+
+from wakeline.learning.boosting.forests import Forest
+from wakeline.learning.boosting.gradients import split_gains
+from wakeline.learning.boosting.settings import Boosting
+
+# Cuts are rated about this many at a time, so that their sums stay in the processor's cache.
+_CHUNK_CUTS = 8_192
+
+
+class SplitFinder:
+    """Greedy splits of some training vessels, between the quantile bins of their features."""
+
+    def __init__(self, values: np.ndarray, n_bins: int) -> None:
+        self._values = np.fmax(np.ascontiguousarray(values.T), -np.inf)
+        self._order = self._values.argsort(axis=1, kind="stable")
+        ordered = np.take_along_axis(self._values, self._order, axis=1)
+        ranks = np.arange(len(values)) * (ordered != np.roll(ordered, 1, axis=1))
+        bins = np.maximum.accumulate(ranks, axis=1) * n_bins // max(len(values), 1)
+        self._bins = np.empty(bins.shape, np.int16)
+        np.put_along_axis(self._bins, self._order, bins + (ordered > -np.inf), axis=1)
+
+    def outline(
+        self, sums: np.ndarray, used: np.ndarray, columns: np.ndarray, settings: Boosting
+    ) -> Forest:
+        """One tree without scores, grown level by level on the ``used`` vessels and ``columns``."""
+        room = 2 * used.sum() + 1
+        feature, left, threshold = np.zeros(room, int), np.arange(room), np.full(room, np.inf)
+        nodes, order, n_nodes, depth = np.zeros(len(used), int), self._order[columns], 1, 0
+        while depth < settings.depth and used.any():
+            # Each row of ``order`` lists the vessels in use by node, then by that row's feature.
+            keys = np.where(used, nodes, n_nodes).astype(np.min_scalar_type(n_nodes))
+            by_node = keys.take(order).argsort(axis=1, kind="stable")[:, : used.sum()]
+            order = order.take(by_node + np.arange(0, order.size, order.shape[1])[:, None])
+            rows, cuts = self._best_cuts(order, columns, nodes[order[0]], sums, settings)
+            if len(cuts) == 0:
+                break
+            parents = nodes[order[0, cuts]]
+            below, above = (self._values[columns[rows], order[rows, at]] for at in (cuts, cuts + 1))
+            feature[parents], left[parents] = columns[rows], n_nodes + 2 * np.arange(len(parents))
+            threshold[parents] = np.fmin(below / 2 + above / 2, np.nextafter(above, -np.inf))
+            n_nodes, depth = n_nodes + 2 * len(parents), depth + 1
+            used = used & (left[nodes] != nodes)
+            goes_right = self._values[feature[nodes], np.arange(len(nodes))] > threshold[nodes]
+            nodes = left[nodes] + goes_right
+        arrays = {"feature": feature, "left": left, "threshold": threshold}
+        tree = {"roots": np.array([0]), "depths": np.array([depth])}
+        return tree | {name: values[:n_nodes] for name, values in arrays.items()}
+
+    def _best_cuts(
+        self,
+        order: np.ndarray,
+        columns: np.ndarray,
+        nodes: np.ndarray,
+        sums: np.ndarray,
+        settings: Boosting,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each node worth splitting, the row of ``order`` and the place to cut it after."""
+        first, end = (nodes.searchsorted(nodes, side) for side in ("left", "right"))
+        running = np.zeros((len(sums), 1, len(nodes) + 1))
+        sums.take(order[:1], axis=1).cumsum(axis=2, out=running[..., 1:])
+        before = running.take(first, axis=2)
+        whole = running.take(end, axis=2) - before
+
+        gains, step = np.empty(order.shape), max(1, _CHUNK_CUTS // len(nodes))
+        for start in range(0, len(order), step):
+            left = sums.take(order[start : start + step], axis=1).cumsum(axis=2)
+            left -= before
+            gains[start : start + step] = split_gains(left, whole, settings)
+        bins = self._bins.take(order + self._bins.shape[1] * columns[:, None])
+        gains[:, :-1] *= bins[:, :-1] != bins[:, 1:]
+
+        best = gains.max(axis=0)
+        cuts = np.lexsort((-best, nodes))[first == np.arange(len(nodes))]
+        cuts = cuts[best[cuts] > 0]
+        return gains[:, cuts].argmax(axis=0), cuts

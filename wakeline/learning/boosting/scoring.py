@@ -1,94 +1,99 @@
-"""Fitted trees as plain columns, and scoring vessels with them.
+"""Score vessels with fitted forests."""
 
-A *forest* lists the nodes of all its trees. A node sends a vessel to ``left`` unless its value of
-``feature`` is above ``threshold``, and then to the next node. A leaf points to itself.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from wakeline.functions.arrays import softmax, to_matrix
 from wakeline.functions.gear import N_CLASSES
 from wakeline.functions.scores import class_names
-from wakeline.learning.boosting.trees import Tree, descend
-
-Forest = dict[str, np.ndarray]
-
-FOREST_TYPE = pa.struct(
-    {
-        **dict.fromkeys(("roots", "depths", "feature", "left"), pa.list_(pa.int64())),
-        **dict.fromkeys(("threshold", "scores"), pa.list_(pa.float64())),
-    }
-)
+from wakeline.learning.boosting.forests import Forest, find_leaves
+from wakeline.limits import BROADCAST_BYTES
 
 # About this many (tree, vessel) pairs walk down together.
 _CHUNK_WALKS = 32_768
 
 
-def export_forest(trees: Sequence[Tree], thresholds: np.ndarray) -> Forest:
-    """Join trees into a forest that works on feature values rather than bins."""
-    sizes = np.array([len(tree.left) for tree in trees])
-    roots = np.cumsum(sizes) - sizes
-    return {
-        "roots": roots,
-        "depths": np.array([tree.depth for tree in trees]),
-        "feature": np.concatenate([tree.feature for tree in trees]),
-        "left": np.concatenate([tree.left + root for tree, root in zip(trees, roots)]),
-        "threshold": np.concatenate([thresholds[tree.feature, tree.cut] for tree in trees]),
-        "scores": np.concatenate([tree.scores().ravel() for tree in trees]),
-    }
+class Scorer:
+    """The forests of some fits, broadcast once for any number of tables.
+
+    The forests are measured first. Beyond the broadcast limit they go out in several groups, each
+    with its own pass over the vessels.
+    """
+
+    def __init__(self, fitted: DataFrame, n_classes: int = N_CLASSES) -> None:
+        self._n_classes = n_classes
+        self._groups = [_broadcast(group) for group in _within_limit(fitted)]
+
+    def score(self, vessels: DataFrame) -> DataFrame:
+        """Score ``vessels`` with the fits that never saw them.
+
+        A vessel with a ``fold`` is scored by the fits that held that fold out; one without, by all.
+        Each row has the vessel's columns but ``features``, the fit's ``model``, ``fit_fold`` and
+        ``best_round``, raw scores ``z0``, ``z1``, ... and probabilities ``p0``, ``p1``, ....
+        """
+        per_class = class_names("z", self._n_classes) + class_names("p", self._n_classes)
+        added = dict.fromkeys(("model", "fit_fold", "best_round"), "int")
+        added |= dict.fromkeys(per_class, "double")
+        nulls = [f"{kind}(NULL) AS {name}" for name, kind in added.items()]
+        schema = vessels.drop("features").selectExpr("*", *nulls).schema
+
+        def score_group(group: Broadcast) -> DataFrame:
+            return vessels.mapInArrow(lambda rows: _score(rows, group.value, schema.names), schema)
+
+        return reduce(DataFrame.union, map(score_group, self._groups))
 
 
 def score_boosted(vessels: DataFrame, fitted: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
-    """Score ``vessels`` with the fits that never saw them.
+    """``Scorer.score`` for a single table."""
+    return Scorer(fitted, n_classes).score(vessels)
 
-    A vessel with a ``fold`` is scored by the fits that held that fold out; one without, by all.
-    Each result row has the vessel's columns but ``features``, the fit's ``model``, ``fit_fold``
-    and ``best_round``, raw scores ``z0``, ``z1``, ... and probabilities ``p0``, ``p1``, ....
-    """
+
+def _within_limit(fitted: DataFrame) -> list[DataFrame]:
+    """The fits in groups whose forests stay under the limit, or that are a single fit."""
+    n_bytes = "8L * (3L * size(forest.left) + size(forest.scores))"
+    groups, room = [], 0
+    for model, fold, size in sorted(fitted.selectExpr("model", "fold", n_bytes).collect()):
+        if size > room:
+            groups.append([])
+            room = BROADCAST_BYTES.of(fitted.sparkSession)
+        groups[-1].append(f"array({model}, {fold})")
+        room -= size
+    return [fitted.where(f"array(model, fold) IN ({', '.join(group)})") for group in groups]
+
+
+def _broadcast(fitted: DataFrame) -> Broadcast:
     described = fitted.select("model", "fold", "best_round", "forest").toArrow()
     forests = [
         {name: values.values.to_numpy() for name, values in forest.items()}
         for forest in described["forest"]
     ]
     fits = [tuple(fit.values()) for fit in described.drop_columns("forest").to_pylist()]
-    # A forest's size is bounded by its rounds and leaves, whatever the number of vessels.
-    shared = vessels.sparkSession.sparkContext.broadcast(list(zip(fits, forests)))
-
-    added = {
-        **dict.fromkeys(("model", "fit_fold", "best_round"), "int"),
-        **dict.fromkeys(class_names("z", n_classes) + class_names("p", n_classes), "double"),
-    }
-    nulls = [f"{kind}(NULL) AS {name}" for name, kind in added.items()]
-    schema = vessels.drop("features").selectExpr("*", *nulls).schema
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (model, fold, best_round), forest in shared.value:
-                unseen = batch
-                if "fold" in batch.schema.names:
-                    unseen = batch.filter(pc.equal(batch["fold"], fold).fill_null(True))
-                if len(unseen):
-                    raw = _raw_scores(forest, to_matrix(unseen["features"]))
-                    tags = [np.full(len(raw), tag, np.int32) for tag in (model, fold, best_round)]
-                    own = unseen.drop_columns("features").columns
-                    yield pa.record_batch([*own, *tags, *raw.T, *softmax(raw).T], schema.names)
-
-    return vessels.mapInArrow(score, schema)
+    return fitted.sparkSession.sparkContext.broadcast(list(zip(fits, forests)))
+
+
+def _score(
+    batches: Iterator[pa.RecordBatch], fits: list[tuple[tuple, Forest]], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for (model, fold, best_round), forest in fits:
+            unseen = batch
+            if "fold" in batch.schema.names:
+                unseen = batch.filter(pc.equal(batch["fold"], fold).fill_null(True))
+            if len(unseen):
+                raw = _raw_scores(forest, to_matrix(unseen["features"]))
+                tags = [np.full(len(raw), tag, np.int32) for tag in (model, fold, best_round)]
+                own = unseen.drop_columns("features").columns
+                yield pa.record_batch([*own, *tags, *raw.T, *softmax(raw).T], names)
 
 
 def _raw_scores(forest: Forest, values: np.ndarray) -> np.ndarray:
     leaf_scores = forest["scores"].reshape(len(forest["left"]), -1)
-    total = np.zeros((len(values), leaf_scores.shape[1]))
     step = max(1, _CHUNK_WALKS // len(values))
-    for start in range(0, len(forest["roots"]), step):
-        chunk = slice(start, start + step)
-        nodes = np.repeat(forest["roots"][chunk, None], len(values), axis=1)
-        for _ in range(forest["depths"][chunk].max()):
-            nodes = descend(values, nodes, forest["feature"], forest["threshold"], forest["left"])
-        total += leaf_scores.take(nodes, axis=0).sum(axis=0)
-    return total
+    chunks = (slice(start, start + step) for start in range(0, len(forest["roots"]), step))
+    return sum(leaf_scores.take(find_leaves(forest, values, trees), 0).sum(0) for trees in chunks)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Features are binned once into this many quantile bins; bin 0 is for missing values.
 MAX_BINS = 255
 
 METRICS = ("log_loss", "error_rate", "macro_f1")
@@ -18,7 +17,7 @@ class Boosting:
         rounds: Most trees to grow. Each tree scores all classes.
         rate: Factor on every tree's scores.
         depth: Most splits from the root to a leaf.
-        leaves: Most leaves per tree; on each level the best splits are made first.
+        leaves: Most leaves per tree; the best splits are made first.
         bins: Quantile bins per feature, which give the candidate thresholds.
         min_leaf_rows: Fewest training vessels in a leaf.
         min_leaf_weight: Least loss curvature in a leaf; vessels already fitted well have little.
@@ -37,7 +36,7 @@ class Boosting:
     rate: float = 0.1
     depth: int = 6
     leaves: int | None = None
-    bins: int = 32
+    bins: int = MAX_BINS
     min_leaf_rows: int = 1
     min_leaf_weight: float = 1.0
     min_gain: float = 0.0

@@ -1,6 +1,6 @@
 """Classifying vessels by the gear of the labelled vessels most like them."""
 
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.arrays import from_matrix, to_matrix
+from wakeline.functions.arrays import from_matrix, to_lists, to_matrix
 from wakeline.functions.formulas import as_columns
 from wakeline.functions.gear import N_CLASSES
 from wakeline.learning.draws import bootstrap_copies
@@ -16,14 +16,14 @@ from wakeline.learning.validation import fold_numbers, labelled, spread_shares,
 from wakeline.operators.ensembles import count_votes
 from wakeline.operators.neighbours import nearest_neighbours
 from wakeline.operators.reports import VESSEL
-from wakeline.workspace import materialize, run_concurrently
+from wakeline.workspace import materialize
 
 
-def labelled_neighbours(vessels: DataFrame, k: int = 5, reach: float = 1.0) -> DataFrame:
+def labelled_neighbours(vessels: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
     """For each unlabelled ``ship``, its ``k`` nearest labelled vessels and their labels."""
     queries = vessels.where("source = 'test'").select("ship", "features")
     candidates = labelled(vessels).selectExpr("ship AS neighbour", "label", "features")
-    found = nearest_neighbours(queries, candidates, k, reach)
+    found = nearest_neighbours(queries, candidates, k, probes)
     return found.select("ship", "rank", "neighbour", "label", "distance")
 
 
@@ -52,8 +52,8 @@ def bagged_neighbour_fold_scores(
 
     A sample only says how many copies of each vessel it holds, so one search for ``depth``
     neighbours serves all folds and samples: each walks down a vessel's list until it has met k
-    copies. Where a walk runs off the list, that fold's training vessels alone are searched, ever
-    deeper, so the result is that of searching every whole sample.
+    copies. Where a walk runs off the list, each of that fold's samples is searched for its own k
+    nearest, so the result is that of searching every whole sample and no list is ever longer.
     """
     folds = fold_numbers(vessels)
     # Hashed ids break ties evenly between folds, which may follow the order of the real ids.
@@ -61,32 +61,43 @@ def bagged_neighbour_fold_scores(
         "xxhash64(ship) neighbour", "label neighbour_label", "fold neighbour_fold", "features"
     )
 
-    def search(waiting: DataFrame, among: DataFrame, n_nearest: int, fits: list[int]) -> DataFrame:
-        found = nearest_neighbours(waiting.select(*VESSEL, "features"), among, n_nearest)
-        return materialize(_walk_samples(with_fit_folds(waiting, fits), found, bagging))
-
-    walked = search(vessels, candidates, depth, folds)
-    short = walked.where("NOT complete")
-
-    def finish(fold: int) -> DataFrame:
-        training = candidates.where(f"neighbour_fold != {fold}")
-        n_training, n_nearest = training.count(), 0
-        finished, left = [], short.where(f"fit_fold = {fold}")
-        while n_nearest < n_training and not left.isEmpty():
-            n_nearest = 2 * max(n_nearest, depth)
-            waiting = materialize(vessels.join(left, list(VESSEL), "left_semi"))
-            again = search(waiting, training, n_nearest, [fold])
-            finished.append(again.where("complete"))
-            left = again.where("NOT complete")
-        # What is left has samples of fewer than k vessels, all of which have voted.
-        return reduce(DataFrame.unionByName, finished, left)
-
+    found = nearest_neighbours(vessels.select(*VESSEL, "features"), candidates, depth)
+    scoring = with_fit_folds(vessels, folds)
+    walked = materialize(_walk_samples(scoring, found, VESSEL, depth, bagging))
+    short, keys = walked.where("NOT complete"), [*VESSEL, "fit_fold"]
     unfinished = [row.fit_fold for row in short.select("fit_fold").distinct().collect()]
-    rest = run_concurrently(vessels.sparkSession, finish, unfinished)
-    return reduce(DataFrame.unionByName, rest, walked.where("complete")).drop("complete")
+    if not unfinished:
+        return walked.drop("complete")
+
+    waiting = materialize(scoring.join(short, keys, "left_semi"))
+    nearest = _nearest_in_samples(waiting, candidates, unfinished, bagging)
+    # A walk that is still short has a sample of fewer than k vessels, all of which have voted.
+    rest = _walk_samples(waiting, nearest, keys, bagging.k * bagging.n_samples, bagging)
+    return walked.where("complete").unionByName(rest).drop("complete")
+
+
+def _nearest_in_samples(
+    waiting: DataFrame, candidates: DataFrame, folds: Sequence[int], bagging: Bagging
+) -> DataFrame:
+    """Per vessel and ``fit_fold``, the k nearest members of each of that fold's samples."""
+    k, n_samples, seed, _ = bagging
+    numbers = np.array([fold * n_samples + sample for fold in folds for sample in range(n_samples)])
+
+    def drawn_into(ids: pa.Array, homes: pa.Array) -> pa.Array:
+        draws = [bootstrap_copies(ids.to_numpy(), seed, *divmod(n, n_samples)) for n in numbers]
+        inside = (np.transpose(draws) > 0) & (homes.to_numpy()[:, None] != numbers // n_samples)
+        return to_lists(numbers[np.nonzero(inside)[1]], inside.sum(axis=1))
 
+    samples = F.arrow_udf(drawn_into, "array<long>")("neighbour", "neighbour_fold")
+    own = f"sequence(fit_fold * {n_samples}, (fit_fold + 1) * {n_samples} - 1)"
+    queries = waiting.selectExpr(*VESSEL, "fit_fold", "features", f"explode({own}) AS sample")
+    members = candidates.withColumn("sample", F.explode(samples))
+    return nearest_neighbours(queries, members, k, within="sample")
 
-def _walk_samples(vessels: DataFrame, found: DataFrame, bagging: Bagging) -> DataFrame:
+
+def _walk_samples(
+    vessels: DataFrame, found: DataFrame, keys: Sequence[str], width: int, bagging: Bagging
+) -> DataFrame:
     """Score each vessel and ``fit_fold``; it is ``complete`` if every sample has met k copies."""
     k, n_samples, seed, n_classes = bagging
 
@@ -109,10 +120,14 @@ def _walk_samples(vessels: DataFrame, found: DataFrame, bagging: Bagging) -> Dat
         columns = [from_matrix(shares / (k * n_samples)), pa.array(complete)]
         return pa.StructArray.from_arrays(columns, ["shares", "complete"])
 
-    entry = F.struct("rank", "neighbour", "neighbour_label", "neighbour_fold")
-    lists = found.groupBy(*VESSEL).agg(F.sort_array(F.collect_list(entry)).alias("list"))
-    result = F.arrow_udf(walk, "struct<shares: array<double>, complete: boolean>")(
-        "fit_fold", "list.neighbour", "list.neighbour_label", "list.neighbour_fold"
+    fields = ["neighbour", "neighbour_label", "neighbour_fold"]
+    listed = F.sort_array(F.collect_set(F.struct("distance", *fields))).alias("list")
+    # Lists are filled up to ``width`` with vessels of the held-out fold, which never vote.
+    padded = (
+        F.expr(f"slice(ifnull(list.{name}, array()) || array_repeat({fill}, {width}), 1, {width})")
+        for name, fill in zip(fields, ["0L", "0", "fit_fold"])
     )
-    walked = vessels.drop("features").join(lists, list(VESSEL)).withColumn("result", result)
+    result = F.arrow_udf(walk, "struct<shares: array<double>, complete: boolean>")
+    joined = vessels.drop("features").join(found.groupBy(*keys).agg(listed), list(keys), "left")
+    walked = joined.withColumn("result", result("fit_fold", *padded))
     return spread_shares(walked.select("*", "result.*").drop("list", "result"), n_classes)

@@ -22,8 +22,9 @@ STOPPED_ON_F1 = replace(LEAFY, rounds=5000, metric="macro_f1", patience=100)
 STOPPED_ON_LOSS = replace(STOPPED_ON_F1, metric="log_loss")
 SAMPLED = replace(STOPPED_ON_LOSS, depth=6, leaves=50, row_sample=0.8, feature_sample=0.8)
 SAMPLED_WIDE = replace(SAMPLED, depth=7, leaves=70, metric="error_rate", patience=500)
-HOLDOUT = replace(SHALLOW, rounds=1000, metric="log_loss", patience=100)
-HOLDOUT_PENALISED = replace(HOLDOUT, l2=20.0)
+HOLDOUT = replace(SHALLOW, rounds=1000, metric="log_loss")
+HOLDOUT_STOPPED = replace(HOLDOUT, patience=100)
+HOLDOUT_PENALISED = replace(HOLDOUT_STOPPED, l2=20.0)
 DEEP_STOPPED = replace(DEEP, metric="log_loss", patience=20)
 WEIGHTED_LEAFY = replace(LEAFY, rounds=200, rate=0.3, leaves=20, class_weights=CLASS_WEIGHTS)
 WEIGHTED_SHALLOW = replace(SHALLOW, rounds=800, rate=0.4, depth=5, class_weights=CLASS_WEIGHTS)

@@ -7,6 +7,7 @@ every fold's model, and ``fit_fold`` says which model it was.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.arrays import from_matrix, to_matrix
 from wakeline.functions.formulas import as_vector, text_list
-from wakeline.functions.gear import gear_name
+from wakeline.functions.gear import N_CLASSES, gear_name
 from wakeline.functions.scores import argmax, class_columns, class_names
 from wakeline.learning.boosting.scoring import score_boosted
 from wakeline.learning.boosting.settings import Boosting, Fit, every_fit
@@ -98,15 +99,19 @@ def score_folds(
     return spread_shares(scored.drop("features"), n_classes)
 
 
-def fit_folds(vessels: DataFrame, learners: Sequence[Boosting]) -> DataFrame:
+def fit_folds(
+    vessels: DataFrame, learners: Sequence[Boosting], n_classes: int = N_CLASSES
+) -> DataFrame:
     """Fit every learner once per fold; ``model`` is the learner's place in the list."""
-    return fit_boosted(labelled(vessels), every_fit(learners, fold_numbers(vessels)))
+    return fit_boosted(labelled(vessels), every_fit(learners, fold_numbers(vessels)), n_classes)
 
 
-def cross_validate(vessels: DataFrame, learners: Sequence[Boosting]) -> Validated:
+def cross_validate(
+    vessels: DataFrame, learners: Sequence[Boosting], n_classes: int = N_CLASSES
+) -> Validated:
     """Fit boosted learners per fold, and give their fold scores."""
-    fitted = fit_folds(vessels, learners)
-    return Validated(fitted, score_boosted(fan_out(vessels), fitted))
+    fitted = fit_folds(vessels, learners, n_classes)
+    return Validated(fitted, score_boosted(fan_out(vessels), fitted, n_classes))
 
 
 def fit_holdout(vessels: DataFrame, learner: Boosting) -> DataFrame:
@@ -115,6 +120,14 @@ def fit_holdout(vessels: DataFrame, learner: Boosting) -> DataFrame:
     return fit_boosted(sides, [Fit(model=0, fold=1, settings=learner)])
 
 
+def refit_on_all(vessels: DataFrame, learner: Boosting) -> DataFrame:
+    """Let the ``held_out`` vessels pick the rounds, then fit one model on all labelled vessels."""
+    [rounds] = fit_holdout(vessels, learner).select("best_round").first()
+    settled = replace(learner, rounds=rounds, metric=None, patience=None)
+    everyone = labelled(vessels).withColumn("fold", F.lit(0))
+    return fit_boosted(everyone, [Fit(model=0, fold=1, settings=settled)])
+
+
 def decide(
     scores: DataFrame,
     keys: Sequence[str] = IDENTITY,

@@ -30,5 +30,5 @@ BROADCAST_BYTES = Limit("spark.wakeline.maxBroadcastBytes", 32 * 2**20)
 # Largest track file that is read in one piece.
 WHOLE_FILE_BYTES = Limit("spark.wakeline.maxWholeFileBytes", 16 * 2**20)
 
-# Largest binned training table that is copied to every task that fits a boosted model.
-TRAINING_BYTES = Limit("spark.wakeline.maxTrainingBytes", 64 * 2**20)
+# Buckets of a new bucketed table; a change rewrites the buckets that it touches.
+TABLE_BUCKETS = Limit("spark.wakeline.tableBuckets", 32)

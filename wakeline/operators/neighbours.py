@@ -1,72 +1,40 @@
-"""A k-nearest-neighbour join that emits at most k rows per query and block.
+"""A k-nearest-neighbour join over a tree of cells, which emits at most k rows per query and leaf.
 
-Candidates are grouped into the Voronoi cells of a bounded number of pivots. A query first
-searches the cells nearest to it, which gives it k neighbours and so a radius. It then visits only
-the further cells whose border lies within that radius, so nothing closer can be missed (Lu, Shen,
-Chen and Ooi, 2012). Crowded cells are cut into blocks on both sides.
-
-With dozens of independent features, a full radius reaches into most cells, and exactness costs
-almost as much arithmetic as comparing all pairs. A ``reach`` below 1 avoids that.
+The approximate search probes a fixed number of leaves, so its cost per query does not grow with
+the candidates. The exact one probes a few to get a radius, and then visits only the cells whose
+border lies within that radius, so nothing closer can be missed (Lu, Shen, Chen and Ooi, 2012).
+With dozens of features that is most cells of a small fleet, and a falling share of a larger one.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wakeline.functions.arrays import to_lists, to_matrix
-from wakeline.limits import GROUP_ROWS
-from wakeline.operators.skew import salt
+from wakeline.functions.arrays import to_matrix
+from wakeline.operators.cell_index import (
+    ROUNDING,
+    CellIndex,
+    meet_in_cells,
+    row_chunks,
+    squared_distances,
+    squared_norms,
+)
 from wakeline.workspace import materialize
 
-# Bounds the pivot table that every task receives.
-MAX_CELLS = 4_096
-
-# Most queries, and most candidates, in one task's block.
-MAX_BLOCK_ROWS = 16_384
-
-# Distances are computed for about this many pairs at a time.
-_CHUNK_PAIRS = 200_000
-
-# Generous relative error of squared distances computed by matrix product.
-_ROUNDING = 1e-12
-
-
-class Cells(NamedTuple):
-    """Each cell's pivot and its number of candidates."""
-
-    pivots: np.ndarray
-    sizes: np.ndarray
-
-    def nearest(self, points: np.ndarray, k: int) -> np.ndarray:
-        """Per point, a mask of the closest cells that together hold ``k`` candidates."""
-        order = _squared_distances(points, self.pivots).argsort(axis=1)
-        sizes = self.sizes[order]
-        mask = np.empty(order.shape, bool)
-        np.put_along_axis(mask, order, sizes.cumsum(axis=1) - sizes < k, axis=1)
-        return mask
-
-    def within(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Per point, a mask of the cells that can reach into its radius."""
-        squared = _squared_distances(points, self.pivots)
-        home = self.pivots[squared.argmin(axis=1)]
-        scale = (_squared_norms(points) + _squared_norms(home) + radii**2)[:, None]
-        allowance = _ROUNDING * (scale + _squared_norms(self.pivots))
-        spacing = np.sqrt(_squared_distances(home, self.pivots) + allowance)
-        lead = squared - squared.min(axis=1, keepdims=True)
-        return lead <= 2 * spacing * radii[:, None] + allowance
+# Leaves that the exact search probes for its radius.
+FIRST_PROBES = 2
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, reach: float = 1.0
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 5,
+    probes: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates by Euclidean distance between their ``features``.
 
@@ -74,146 +42,60 @@ def nearest_neighbours(
     unique id ``neighbour``, which breaks ties, and other columns that are passed on. The result
     has the columns of both but ``features``, with ``distance`` and ``rank`` from 1.
 
-    With ``reach`` below 1, only cells within that part of a query's radius are visited. The
-    result is then approximate, but no neighbour is over 1 / ``reach`` times as far as it should be.
+    With ``probes``, only so many leaves are searched and the result is approximate. With
+    ``within``, an integer column of both sides, a query sees only candidates with its own value.
     """
     keys = [column for column in queries.columns if column != "features"]
+    root = (F.col(within) if within else F.lit(0)).cast("long")
+    queries = queries.withColumn("cell", root)
     # Of any number of identical candidates, only the first k can ever be chosen.
-    copy = F.row_number().over(Window.partitionBy("features").orderBy("neighbour"))
-    candidates = materialize(candidates.withColumn("copy", copy).where(f"copy <= {k}"))
-    candidates, cells = _assign_cells(candidates.drop("copy"), candidates.where("copy = 1"))
-    if not cells.sizes.any():
-        schema = _match_schema(queries, candidates.drop("cell"))
-        return _closest(queries.sparkSession.createDataFrame([], schema), keys, k)
-
-    def first_cells(features: pa.Array) -> pa.Array:
-        masks = _chunks(lambda points: cells.nearest(points, 4 * k), cells, to_matrix(features))
-        return pa.concat_arrays([_cell_lists(mask) for mask in masks])
-
-    def reachable_cells(features: pa.Array, radius: pa.Array) -> pa.Array:
-        masks = _chunks(cells.within, cells, to_matrix(features), reach * radius.to_numpy())
-        return pa.concat_arrays([_cell_lists(mask) for mask in masks])
-
-    nearest = F.arrow_udf(first_cells, "array<int>")("features")
-    visits = {"cells": nearest, "radius": F.lit(math.inf)}
-    first_visits = materialize(queries.withColumns(visits))
-    found = materialize(_closest(_search(first_visits, candidates, k), keys, k).drop("rank"))
-
+    copy = F.row_number().over(Window.partitionBy("cell", "features").orderBy("neighbour"))
+    eligible = candidates.withColumn("cell", root).withColumn("copy", copy).where(f"copy <= {k}")
+    index = CellIndex.build(eligible.drop("copy", *([within] if within else [])))
+
+    probed = index.nearest_leaves(queries, probes or FIRST_PROBES, k)
+    found = _search(probed.withColumn("radius", F.lit(math.inf)), index.members, keys, k)
+    if probes or not index.levels:
+        return found
     radii = found.groupBy(*keys).agg(F.max("distance").alias("radius"))
-    reachable = F.arrow_udf(reachable_cells, "array<int>")("features", "radius")
-    later_visits = first_visits.drop("radius").join(radii, keys)
-    later_visits = materialize(later_visits.withColumn("cells", F.array_except(reachable, "cells")))
-    return _closest(found.unionByName(_search(later_visits, candidates, k)), keys, k)
-
-
-def _assign_cells(candidates: DataFrame, distinct: DataFrame) -> tuple[DataFrame, Cells]:
-    """Add each candidate's ``cell``, by a few k-means steps over the ``distinct`` candidates."""
-    n_cells = min(math.isqrt(distinct.count()), MAX_CELLS)
-    if n_cells < 2:
-        pivots = np.array([row.features for row in distinct.take(1)])
-        placed = candidates.withColumn("cell", F.lit(0))
-    else:
-        vector = array_to_vector("features").alias("vector")
-        means = KMeans(k=n_cells, initMode="random", maxIter=3, seed=0)
-        model = means.setFeaturesCol("vector").setPredictionCol("cell").fit(distinct.select(vector))
-        pivots = np.array(model.clusterCenters())
-        placed = materialize(model.transform(candidates.select("*", vector)).drop("vector"))
-    sizes = dict(placed.groupBy("cell").count().collect())
-    return placed, Cells(pivots, np.array([sizes.get(cell, 0) for cell in range(len(pivots))]))
-
-
-def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Per query and block of the ``cells`` it visits, the ``k`` best within its ``radius``."""
-    block_rows = min(GROUP_ROWS.of(visits.sparkSession), MAX_BLOCK_ROWS)
-    keys = [column for column in visits.columns if column not in ("features", "cells", "radius")]
-    carried = [column for column in candidates.columns if column not in ("features", "cell")]
-    visits = visits.withColumn("cell", F.explode("cells")).drop("cells")
-
-    n_parts = F.ceil(F.count("*") / block_rows).cast("int")
-    layout = visits.groupBy("cell").agg(n_parts.alias("lanes"))
-    layout = layout.join(candidates.groupBy("cell").agg(n_parts.alias("blocks")), "cell")
-    # At most MAX_CELLS rows.
-    layout = F.broadcast(layout)
-    asking = visits.join(layout, "cell").select(
-        F.col("cell").alias("asked_cell"),
-        salt(F.col("lanes"), *keys).alias("lane"),
-        F.expr("explode(sequence(0, blocks - 1)) AS block"),
-        *keys,
-        F.col("features").alias("point"),
-        "radius",
-    )
-    offered = candidates.join(layout, "cell").select(
-        "cell",
-        F.expr("explode(sequence(0, lanes - 1)) AS lane"),
-        salt(F.col("blocks"), "neighbour").alias("block"),
-        *carried,
-        F.col("features").alias("point"),
-    )
-
-    schema = _match_schema(visits.select(*keys), offered.select(*carried))
+    visits = index.leaves_within(materialize(queries.join(radii, keys)))
+    return _search(visits, index.members, keys, k)
+
+
+def _search(visits: DataFrame, members: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Per query, the ``k`` best within its ``radius`` among the members of the cells it visits."""
+    carried = members.drop("features", "cell")
+    carried_names = carried.columns
+    fields = [*visits.select(*keys).schema, *carried.schema, StructField("distance", DoubleType())]
 
     def match(asked: pa.Table, block: pa.Table) -> pa.Table:
         query, candidate, distance = _best_pairs(asked, block, k)
-        sides = [asked.select(keys).take(query), block.select(carried).take(candidate)]
+        sides = [asked.select(keys).take(query), block.select(carried_names).take(candidate)]
         columns = [column for side in sides for column in side.columns]
-        return pa.table([*columns, pa.array(distance)], schema=to_arrow_schema(schema))
+        return pa.table([*columns, pa.array(distance)], [*keys, *carried_names, "distance"])
 
-    blocks = asking.groupBy("asked_cell", "lane", "block").cogroup(
-        offered.groupBy("cell", "lane", "block")
-    )
-    return blocks.applyInArrow(match, schema)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", "neighbour"))
+    matches = meet_in_cells(visits, members, match, StructType(fields))
+    return matches.withColumn("rank", rank).where(f"rank <= {k}")
 
 
 def _best_pairs(asked: pa.Table, block: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     """Row numbers in both tables and the distance, for each query's best candidates."""
     pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(asked) == 0 or len(block) == 0:
+    if len(block) == 0:
         return pairs[0]
-    points, others = to_matrix(asked["point"]), to_matrix(block["point"])
+    points, others = to_matrix(asked["features"]), to_matrix(block["features"])
     radii, ids = asked["radius"].to_numpy(), block["neighbour"].to_numpy()
     last = min(k, len(others)) - 1
-    for rows in _row_chunks(len(points), len(others)):
+    for rows in row_chunks(len(points), len(others)):
         # A matrix product shortlists; exact differences then decide, so that ties stay ties.
-        rough = _squared_distances(points[rows], others)
+        rough = squared_distances(points[rows], others)
         limit = np.minimum(np.partition(rough, last, axis=1)[:, last], radii[rows] ** 2)
-        limit += _ROUNDING * (_squared_norms(points[rows]) + np.abs(limit))
+        limit += ROUNDING * (squared_norms(points[rows]) + np.abs(limit))
         query, candidate = np.nonzero(rough <= limit[:, None])
         query = rows[query]
-        distance = np.sqrt(_squared_norms(points[query] - others[candidate]))
+        distance = np.sqrt(squared_norms(points[query] - others[candidate]))
         order = np.lexsort((ids[candidate], distance, query))
         kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         pairs.append((query[kept], candidate[kept], distance[kept]))
     return tuple(np.concatenate(part) for part in zip(*pairs))
-
-
-def _closest(matches: DataFrame, keys: list[str], k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", "neighbour"))
-    return matches.withColumn("rank", rank).where(f"rank <= {k}")
-
-
-def _match_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
-    fields = [field for field in (*queries.schema, *candidates.schema) if field.name != "features"]
-    fields = [StructField(field.name, field.dataType) for field in fields]
-    return StructType([*fields, StructField("distance", DoubleType())])
-
-
-def _squared_norms(points: np.ndarray) -> np.ndarray:
-    return np.square(points).sum(axis=1)
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return _squared_norms(points)[:, None] - 2 * points @ others.T + _squared_norms(others)
-
-
-def _row_chunks(n_rows: int, n_partners: int) -> list[np.ndarray]:
-    return np.array_split(np.arange(n_rows), max(1, n_rows * n_partners // _CHUNK_PAIRS))
-
-
-def _chunks(compute: Callable, cells: Cells, *arrays: np.ndarray) -> Iterator[np.ndarray]:
-    """Apply a points-by-cells computation to a few rows of the arrays at a time."""
-    for rows in _row_chunks(len(arrays[0]), len(cells.pivots)):
-        yield compute(*(array[rows] for array in arrays))
-
-
-def _cell_lists(mask: np.ndarray) -> pa.Array:
-    return to_lists(np.nonzero(mask)[1].astype(np.int32), mask.sum(axis=1))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import scores as rules
-from wakeline.functions.gear import gear_name
+from wakeline.functions.gear import gear_label, gear_name
 from wakeline.functions.scores import class_columns, class_names
+from wakeline.functions.statistics import first_values
 from wakeline.learning import presets
 from wakeline.learning.boosting.scoring import score_boosted
 from wakeline.learning.boosting.settings import Boosting
@@ -26,10 +27,10 @@ from wakeline.learning.validation import (
     labelled,
     learning_table,
 )
-from wakeline.operators import ensembles, feature_sets
-from wakeline.operators.feature_sets import BASIC, CACHE, FeatureSet
-from wakeline.operators.features import vessel_features
-from wakeline.operators.metrics import exact_auc
+from wakeline.operators import ensembles, feature_sets, labels
+from wakeline.operators.feature_sets import BASIC, CACHE, SPECTRAL, FeatureSet
+from wakeline.operators.features import track_features, vessel_features
+from wakeline.operators.metrics import exact_auc, f1_scores, with_scopes
 from wakeline.operators.reports import VESSEL
 from wakeline.operators.scaling import standardize
 from wakeline.operators.splits import with_holdout, with_ordered_folds, with_stratified_folds
@@ -38,13 +39,19 @@ from wakeline.plans.features import cached_features
 from wakeline.plans.ingest import point_tables_from_deliveries
 from wakeline.plans.inputs import all_vessels
 from wakeline.plans.prepare import MIN_IMPORTANCE, stored_importances
-from wakeline.sources.outputs import output_folder, write_report
-from wakeline.sources.tables import POINT_TABLES, fingerprint_tables
+from wakeline.sources.csv_files import read_points_csv
+from wakeline.sources.outputs import output_folder, report_file, write_report
+from wakeline.sources.tables import POINT_TABLES, combine_sources, fingerprint_tables, read_points
 from wakeline.storage import Location
 from wakeline.workspace import fan_out, materialize
 
 _TWENTY_FOLDS = partial(with_stratified_folds, n_folds=20, seed=2020)
 
+_HOLDOUT_SCHEMA = (
+    "source STRING, ship LONG, label INT, held_out BOOLEAN, s0 DOUBLE, s1 DOUBLE, s2 DOUBLE, "
+    "alpha DOUBLE, pred STRING"
+)
+
 
 def classify_basic_cv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -69,10 +76,14 @@ def classify_selected_cv(
     data_dir: str,
     output_dir: str | None = None,
     threshold: float = MIN_IMPORTANCE,
+    ranking: str | None = None,
 ) -> DataFrame:
-    """The spectral features that an earlier run found important, and ten-fold boosted trees."""
+    """The spectral features that an earlier run found important, and ten-fold boosted trees.
+
+    Importances come from ``fold_importances``, or from a ``ranking`` that another job wrote.
+    """
     output = output_folder(spark, output_dir)
-    features = feature_sets.SPECTRAL.narrowed(stored_importances(output, data_dir, threshold))
+    features = SPECTRAL.narrowed(stored_importances(output, data_dir, threshold, ranking))
     if not features.columns:
         raise ValueError(f"no spectral feature has a stored importance above {threshold}")
     table = all_vessels(spark, data_dir, features)
@@ -104,14 +115,16 @@ def classify_spectral_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Spectral features, one boosted model on an 80/20 split, and a tuned close-call rule."""
-    return _hold_out(output_folder(spark, output_dir), data_dir, feature_sets.SPECTRAL)
+    table = all_vessels(spark, data_dir, SPECTRAL)
+    return _hold_out(output_folder(spark, output_dir), table, SPECTRAL)
 
 
 def classify_entropy_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Entropy features, one boosted model on an 80/20 split, and a tuned close-call rule."""
-    return _hold_out(output_folder(spark, output_dir), data_dir, feature_sets.ENTROPY)
+    table = all_vessels(spark, data_dir, feature_sets.ENTROPY)
+    return _hold_out(output_folder(spark, output_dir), table, feature_sets.ENTROPY)
 
 
 def classify_quantile_holdout(
@@ -120,7 +133,7 @@ def classify_quantile_holdout(
     """Quantile features, one penalised model on a 70/30 split, and a tuned close-call rule."""
     return _hold_out(
         output_folder(spark, output_dir),
-        data_dir,
+        all_vessels(spark, data_dir, feature_sets.QUANTILE),
         feature_sets.QUANTILE,
         learner=presets.HOLDOUT_PENALISED,
         fraction=0.3,
@@ -211,6 +224,96 @@ def classify_from_track_files(
     return _conclude(output, verdicts)
 
 
+def classify_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_csv: str | None = None,
+    test_csv: str | None = None,
+) -> DataFrame:
+    """Basic features and five-fold boosted trees, from two consolidated CSV files.
+
+    They are ``train.csv`` and ``test.csv`` in the data folder unless other paths are given, with
+    the columns that ``consolidated_points_csv`` writes. Each is read in parallel splits.
+    """
+    output, folder = output_folder(spark, output_dir), Location(spark, str(data_dir))
+    tables = {
+        source: read_points_csv(spark, path or (folder / f"{source}.csv").uri, source == "train")
+        for source, path in {"train": train_csv, "test": test_csv}.items()
+    }
+    table = vessel_features(combine_sources(tables), BASIC, extras={"n_points": "count(*)"})
+    vessels = learning_table(materialize(table), BASIC.columns, with_stratified_folds)
+    fitted, scores = cross_validate(vessels, [presets.STOPPED_ON_F1])
+    reporting.report_importances(output, fitted, BASIC.columns)
+    return _conclude(output, materialize(decide(scores, [*VESSEL, "n_points", "label", "fold"])))
+
+
+def classify_from_ranking_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = 1.0,
+    ranking: str | None = None,
+) -> DataFrame:
+    """The spectral holdout job on the features that score above ``threshold`` in a ranking file.
+
+    Without a ``ranking``, a first run on all features writes one, in percent, to the subfolder
+    ``all_features``. Every row lists the features ``kept``; there are no rows if none is.
+    """
+    output, runs = output_folder(spark, output_dir), {}
+    table = all_vessels(spark, data_dir, SPECTRAL)
+    if ranking is None:
+        runs["all_features"] = _hold_out(output / "all_features", table, SPECTRAL)
+        ranking = report_file(output / "all_features", reporting.RANKING).uri
+    scores = stored_importances(output, data_dir, threshold, ranking)
+    kept = sorted(scores, key=lambda name: (-scores[name], name))
+
+    verdicts = spark.createDataFrame([], _HOLDOUT_SCHEMA)
+    if kept:
+        narrowed = table.select(*VESSEL, "label", *kept)
+        verdicts = runs["kept_features"] = _hold_out(output, narrowed, SPECTRAL.narrowed(kept))
+    if runs:
+        held_out = {run: rows.where("held_out").drop("source") for run, rows in runs.items()}
+        decisions = combine_sources(held_out).withColumn("pred_class", gear_label(F.col("pred")))
+        measured = f1_scores(decisions.withColumnRenamed("source", "run"), ["run"])
+        write_report(output, "macro_f1", measured.orderBy("run"))
+    return verdicts.select(
+        "*",
+        F.lit(kept).cast("array<string>").alias("kept"),
+        F.lit([scores[name] for name in kept]).cast("array<double>").alias("kept_scores"),
+    )
+
+
+def classify_with_label_dictionary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Basic features and five-fold boosted trees, over whatever gear names the tracks state.
+
+    The names are numbered in the table ``label_dictionary``, and ``probs`` follows its order.
+    """
+    output, points = output_folder(spark, output_dir), read_points(spark, data_dir)
+    table = materialize(track_features(points, BASIC, VESSEL, first_values(["type"])))
+    dictionary = (output / "label_dictionary").write_table(labels.label_dictionary(table))
+    n_classes = dictionary.count()
+    encoded = labels.encode(table, dictionary).drop("type")
+    vessels = learning_table(encoded, BASIC.columns, with_stratified_folds)
+
+    scores = cross_validate(vessels, [presets.STOPPED_ON_F1], n_classes).scores
+    probs = F.array(*class_names("p", n_classes))
+    decided = ensembles.average_scores(scores, IDENTITY, n_classes).select(
+        F.struct(*IDENTITY, probs.alias("probs")).alias("vessel"),
+        (F.array_position(probs, F.array_max(probs)) - 1).cast("int").alias("label"),
+    )
+    named = labels.decode(decided, dictionary)
+    verdicts = materialize(named.selectExpr("vessel.*", "label AS pred_label", "type AS pred"))
+
+    decisions = with_scopes(labelled(verdicts).withColumnRenamed("pred_label", "pred_class"))
+    measured = f1_scores(decisions, ["scope"], n_classes=n_classes)
+    write_report(output, "macro_f1", measured.orderBy("scope"))
+    reporting.publish_unlabelled(output, verdicts)
+    return verdicts
+
+
 def _standard_cache(output: Location, data_dir: str) -> DataFrame:
     return standardize(cached_features(output, data_dir), CACHE.columns)
 
@@ -246,14 +349,13 @@ def _settle(
 
 def _hold_out(
     output: Location,
-    data_dir: str,
+    table: DataFrame,
     features: FeatureSet,
     learner: Boosting = presets.HOLDOUT,
     fraction: float = 0.2,
     alphas: Sequence[float] = presets.SQUASHED_MARGINS,
 ) -> DataFrame:
     """Fit one model and score all vessels. Only held-out ones tune the margin and are measured."""
-    table = all_vessels(output.spark, data_dir, features)
     vessels = learning_table(table, features.columns, partial(with_holdout, fraction=fraction))
     fitted = fit_holdout(vessels, learner)
     reporting.report_importances(output, fitted, features.columns)

@@ -1,14 +1,17 @@
-"""The feature and score tables that many jobs start from."""
+"""The tables and models that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.learning.validation import Split, learning_table
+from wakeline.learning import presets
+from wakeline.learning.classifier import GearClassifier
+from wakeline.learning.validation import Split, learning_table, refit_on_all
 from wakeline.operators.ensembles import usable_scores
 from wakeline.operators.feature_sets import BASIC, FeatureSet
 from wakeline.operators.features import vessel_features
 from wakeline.operators.scaling import standardize
-from wakeline.operators.splits import with_ordered_folds
+from wakeline.operators.splits import with_holdout, with_ordered_folds
 from wakeline.sources.tables import read_points, read_table
+from wakeline.storage import Location
 from wakeline.workspace import materialize
 
 
@@ -32,6 +35,14 @@ def standard_folds(vessels: DataFrame) -> DataFrame:
     return learning_table(standardize(vessels, BASIC.columns), BASIC.columns, with_ordered_folds)
 
 
+def saved_classifier(folder: Location, data_dir: str) -> GearClassifier:
+    """The classifier in ``folder``; if there is none, one is fitted on all labelled vessels."""
+    if not folder.current():
+        vessels = labelled_folds(folder.spark, data_dir, with_holdout)
+        GearClassifier(refit_on_all(vessels, presets.HOLDOUT_STOPPED), BASIC).save(folder)
+    return GearClassifier.load(folder)
+
+
 def stored_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The usable rows of ``oof_scores`` or ``test_scores``, with one column per class."""
     return usable_scores(read_table(spark, data_dir, name))

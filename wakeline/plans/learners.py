@@ -32,14 +32,14 @@ from wakeline.operators.scaling import standardize
 from wakeline.operators.splits import with_holdout, with_stratified_folds
 from wakeline.plans import reporting
 from wakeline.plans.evaluate import stack_scores
-from wakeline.plans.inputs import all_vessels, standard_folds
+from wakeline.plans.inputs import all_vessels, saved_classifier, standard_folds
 from wakeline.sources.outputs import output_folder
-from wakeline.sources.tables import as_table, read_table
+from wakeline.sources.tables import as_table, read_points, read_table
 from wakeline.storage import Location
 from wakeline.workspace import materialize
 
-# The part of a vessel's search radius that the approximate neighbour search covers.
-APPROXIMATE_REACH = 0.4
+# Cells that the approximate neighbour search looks into, whatever the size of the fleet.
+APPROXIMATE_PROBES = 16
 
 # Naive Bayes probabilities closer than this are a tie.
 POSTERIOR_TIE = 1e-6
@@ -105,10 +105,10 @@ def nearest_neighbour_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_vessels(
-    spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH
+    spark: SparkSession, data_dir: str, probes: int = APPROXIMATE_PROBES
 ) -> DataFrame:
     """Five similar labelled vessels per unlabelled one, searching only the likeliest cells."""
-    return neighbour_votes.labelled_neighbours(_standard_vectors(spark, data_dir), reach=reach)
+    return neighbour_votes.labelled_neighbours(_standard_vectors(spark, data_dir), probes=probes)
 
 
 def store_fold_scores(
@@ -163,27 +163,36 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Fit a classifier on an 80/20 split, save it as ``model``, and score with the reloaded copy.
 
-    ``same_as_fitted`` checks, for every vessel, that saving has changed no probability.
+    The copy starts from the raw points, with the feature list that was saved. ``same_as_fitted``
+    checks, for every vessel, that this has changed no probability.
     """
     output = output_folder(spark, output_dir)
     vessels = learning_table(all_vessels(spark, data_dir), BASIC.columns, with_holdout)
-    classifier = GearClassifier(fit_holdout(vessels, presets.HOLDOUT), BASIC)
+    classifier = GearClassifier(fit_holdout(vessels, presets.HOLDOUT_STOPPED), BASIC)
     classifier.save(output / "model")
 
-    before = classifier.score(vessels).select(*VESSEL, F.array(*class_names()).alias("before"))
-    after = GearClassifier.load(output / "model").score(vessels)
+    fitted_scores = F.array(*class_names()).alias("before")
+    before = classifier.score(vessels).select(*VESSEL, "label", "held_out", fitted_scores)
+    after = GearClassifier.load(output / "model").classify(read_points(spark, data_dir), VESSEL)
     drift = F.greatest(*(F.abs(p - F.col("before")[c]) for c, p in enumerate(class_columns())))
-    compared = after.join(before, list(VESSEL)).withColumn("same_as_fitted", drift <= TIE)
+    compared = before.join(after, list(VESSEL)).withColumn("same_as_fitted", drift <= TIE)
     verdicts = materialize(compared.drop("before"))
     reporting.publish_unlabelled(output, verdicts)
     return verdicts
 
 
 def apply_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Classify the tracks in ``test_points`` with nothing but the model saved in ``model_dir``."""
-    classifier = GearClassifier.load(Location(spark, str(model_dir)))
+    """Classify the tracks in ``test_points`` with nothing but the model saved in ``model_dir``.
+
+    By default that is the output folder's ``model``, which the first run fits on ``train_points``.
+    """
+    output = output_folder(spark, output_dir)
+    if model_dir is None:
+        classifier = saved_classifier(output / "model", data_dir)
+    else:
+        classifier = GearClassifier.load(Location(spark, str(model_dir)))
     verdicts = materialize(classifier.classify(read_table(spark, data_dir, "test_points")))
-    reporting.publish(output_folder(spark, output_dir), verdicts)
+    reporting.publish(output, verdicts)
     return verdicts

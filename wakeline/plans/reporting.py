@@ -12,6 +12,8 @@ from wakeline.operators.metrics import f1_scores, predicted_shares, with_scopes
 from wakeline.sources.outputs import timestamped, write_predictions, write_report
 from wakeline.storage import Location
 
+RANKING = "feature_importance"
+
 
 def publish(output: Location, predictions: DataFrame, per: str | None = None) -> None:
     """Write the prediction file of materialized ``predictions``, and report their class shares."""
@@ -32,9 +34,9 @@ def report_f1(output: Location, verdicts: DataFrame) -> None:
 
 
 def report_importances(output: Location, fitted: DataFrame, names: Sequence[str]) -> None:
-    """Report the features by their mean importance over the fits, highest first."""
+    """Report the features by their mean percent of a fit's importance, highest first."""
     ranking = rank_features(feature_importances(fitted, names)).orderBy("rank")
-    write_report(output, "feature_importance", ranking.select("name", "score"))
+    write_report(output, RANKING, ranking.selectExpr("name", "100 * score AS score"))
 
 
 def report_alphas(output: Location, trials: DataFrame) -> float | None:

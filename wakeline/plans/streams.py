@@ -6,12 +6,7 @@ processes only those. With an ``interval`` it keeps polling for new files instea
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.learning import presets
-from wakeline.learning.classifier import GearClassifier
-from wakeline.learning.validation import fit_holdout
-from wakeline.operators.feature_sets import BASIC
-from wakeline.operators.splits import with_holdout
-from wakeline.plans.inputs import labelled_folds
+from wakeline.plans.inputs import saved_classifier
 from wakeline.sources.outputs import output_folder
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.streaming import deliveries, reports
@@ -55,12 +50,9 @@ def stream_classify_track_files(
 ) -> DataFrame:
     """Classify each vessel as its track file is delivered, keeping the verdict on its newest file.
 
-    The first run fits a classifier on ``train_points`` and saves it; later runs use that one.
+    The first run fits a classifier on all of ``train_points`` and saves it; later runs use it.
     """
     output = output_folder(spark, output_dir)
-    if not (output / "model").current():
-        fitted = fit_holdout(labelled_folds(spark, data_dir, with_holdout), presets.HOLDOUT)
-        GearClassifier(fitted, BASIC).save(output / "model")
+    classifier = saved_classifier(output / "model", data_dir)
     files = stream_table(spark, data_dir, "track_files")
-    classifier = GearClassifier.load(output / "model")
     return deliveries.classify_deliveries(files, classifier, output, interval).drained()

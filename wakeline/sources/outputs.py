@@ -23,6 +23,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return folder
 
 
+def report_file(output: Location, name: str) -> Location:
+    """Where ``write_report`` saves a summary."""
+    return output / "reports" / f"{name}.csv"
+
+
 def write_report(output: Location, name: str, summary: DataFrame) -> list[Row]:
     """Log a summary of a few rows, save it as the file ``reports/<name>.csv``, and return it."""
     rows = summary.limit(MAX_REPORT_ROWS + 1).collect()
@@ -30,7 +35,7 @@ def write_report(output: Location, name: str, summary: DataFrame) -> list[Row]:
         raise ValueError(f"report {name} has over {MAX_REPORT_ROWS} rows; write it as a table")
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows([summary.columns, *rows])
-    (output / "reports" / f"{name}.csv").write_text(text.getvalue())
+    report_file(output, name).write_text(text.getvalue())
     logger.info("%s\n%s", name, text.getvalue())
     return rows
 

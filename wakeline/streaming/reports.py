@@ -12,12 +12,13 @@ from wakeline.operators.feature_sets import BASIC
 from wakeline.operators.features import track_features
 from wakeline.operators.reports import clean_signals, with_calendar
 from wakeline.operators.revisions import MESSAGE_RECENCY, REPORT, newest_rows
-from wakeline.operators.skew import lookup_join
+from wakeline.sources.bucketed_tables import BucketedTable
 from wakeline.sources.stored_tables import StoredTable
 from wakeline.storage import Location
 from wakeline.streaming.running import Running, start
 
-DAY = ("report_date", "ship")
+# Stored reports are bucketed in stretches of this many places of a track.
+STRETCH, STRETCH_REPORTS = ("ship", "stretch"), 65_536
 
 
 def upsert_reports(
@@ -57,42 +58,33 @@ def maintain_daily_activity(
 ) -> Running:
     """Keep each vessel's daily counts of working and idle reports in the table ``days``.
 
-    The state holds, per report, its newest message and every date that any of its messages gave.
-    A changed report is entered on the newest date and withdrawn from the others, in the table
-    ``entries``. The days it touched are then added up afresh, so no rounding error accumulates.
+    The stream has no state. The table ``messages`` holds each report's newest message. Both tables
+    are bucketed by ship and by ``stretch`` of its track, so a batch reads and rewrites only the
+    buckets that it touches, even of the longest track. Their days are added up afresh, so no
+    rounding error accumulates and a replayed batch changes nothing.
     """
-    state = {
-        "newest": f"max_by(struct(report_date, v), struct({', '.join(MESSAGE_RECENCY)}))",
-        "dates": "collect_set(report_date)",
-    }
-    changes = (
-        with_calendar(clean_signals(feed))
-        .groupBy(*REPORT)
-        .agg(*as_columns(state))
-        .withColumn("report_date", F.explode("dates"))
-        .selectExpr(*DAY, "seq", "report_date <=> newest.report_date AS counts", "newest.v")
-    )
-    work, idle = regimes("if(counts, v, NULL)").values()
-    totals = {
-        "n_reports": "count_if(counts)",
-        "n_work": f"count({work})",
-        "n_idle": f"count({idle})",
-        "v_work_mean": f"avg({work})",
-    }
+    stretch = F.expr(f"seq div {STRETCH_REPORTS} AS stretch")
+    dated = with_calendar(clean_signals(feed))
+    arriving = dated.select(*REPORT, stretch, "report_date", "v", *MESSAGE_RECENCY)
+    work, idle = regimes("v").values()
+    counts = {"n_reports": "count(*)", "n_work": f"count({work})", "n_idle": f"count({idle})"}
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ship", "report_date").agg(*as_columns(totals))
+        by_day = rows.where("report_date IS NOT NULL").groupBy(*STRETCH, "report_date")
+        return by_day.agg(*as_columns({**counts, "v_work_sum": f"sum({work})"}))
 
-    entries = StoredTable(output / "entries", changes.schema, [*DAY, "seq"])
-    days = StoredTable(output / "days", add_up(changes).schema, DAY)
+    messages = BucketedTable(output / "messages", arriving.schema, STRETCH)
+    days = BucketedTable(output / "days", add_up(arriving).schema, STRETCH, messages.n_buckets)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        touched = entries.upsert(batch, batch_id).select(*DAY).distinct()
-        # At most a year's dates; entries are sorted by date, so the scan skips all others.
-        dates = touched.agg(F.collect_set("report_date")).first()[0]
-        on_dates = entries.read().where(F.col("report_date").isin(dates))
-        days.upsert(add_up(lookup_join(on_dates, touched, DAY, "left_semi")), batch_id)
-
-    writer = changes.writeStream.outputMode("update").foreachBatch(store)
-    query = start(writer, output, "days", interval)
-    return Running(query, lambda: days.read().where("n_reports > 0"))
+    def store(batch: DataFrame, _: int) -> None:
+        touched = messages.buckets_of(batch)
+        known = messages.read(touched).unionByName(batch)
+        messages.replace(touched, newest_rows(known, REPORT, MESSAGE_RECENCY))
+        days.replace(touched, add_up(messages.read(touched)))
+
+    def read() -> DataFrame:
+        totals = {name: f"sum({name})" for name in counts}
+        totals["v_work_mean"] = "try_divide(sum(v_work_sum), sum(n_work))"
+        return days.read().groupBy("ship", "report_date").agg(*as_columns(totals))
+
+    return Running(start(arriving.writeStream.foreachBatch(store), output, "days", interval), read)

@@ -10,8 +10,6 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.storage import Location
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 MAX_PARTIAL_STATES = 8_192
@@ -66,22 +64,6 @@ def fan_in(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_PARTIAL_STATES)
 
 
-class ScratchTable:
-    """A cached table with a written copy behind it, for state that an iteration keeps replacing."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        self._location = Location(spark, new_folder(spark, "scratch"))
-        rows.write.parquet(self._location.uri)
-        self.rows = spark.read.schema(rows.schema).parquet(self._location.uri).persist()
-
-    def release(self) -> None:
-        """Free the cache and remove the folder that this object wrote."""
-        self.rows.unpersist()
-        filesystem, path = self._location.resolve()
-        filesystem.delete(path, True)
-
-
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
