@@ -9,8 +9,9 @@ import pytest
 from tests.llm.corpora import PAGES, prose, stored_rows, table
 from wakeline.limits import BROADCAST_BYTES, GROUP_ROWS
 from wakeline.llm import jobs
+from wakeline.llm.articles import article_of
 from wakeline.llm.html_outline import Outline
-from wakeline.llm.main_text import article_of, extract_main_text
+from wakeline.llm.main_text import extract_main_text
 
 STORY = "<h1>Title</h1><p>First words of the story.</p><p>And its last words.</p>"
 TOLD = "Title First words of the story. And its last words."
@@ -34,6 +35,12 @@ SINGLE_PAGES = {
     f"<table><tr><td><a href=a>Home</a> | <a href=b>News</a><td>{STORY}</table>": TOLD,
     f"<article>{STORY}<div class=ad>Buy</div><p hidden>x<p style='display: none'>y</article>": TOLD,
     "<article><p>See<span class=ad>Buy</span> this:<p><a href=x>a source</a>": "See this: a source",
+    f"<div class=a>Buy this now</div><div class=b>{STORY}</div><div class=c><p>{REMARK}": TOLD,
+    f"<article>{STORY}</article><article><p>{REMARK}</article>": TOLD,
+    f"<div><div class=part>{STORY}</div><div class=part><p>More.</div></div>End": f"{TOLD} More.",
+    "<main><h1>Title</h1><article><p>Its text</article></main>End": "Title Its text",
+    "<div class=a><header><h1>Title</h1></header><p>Its text</div>End": "Title Its text",
+    "<header><h1>Site</h1></header><div><h2>Title</h2><p>Its text</div>": "Title Its text",
     "<b><p>one</b> two</p></div></i><p>three <![odd]> <": "one two three <",
     "<div>" * 5000 + "deep": "deep",
 }
@@ -71,7 +78,8 @@ def test_templates_are_learned_per_host(spark, set_limit, broadcast_bytes):
     set_limit(GROUP_ROWS, 10)
     long_text = " ".join(prose(50_000, seed=0))
     cases = [(f"https://Site.example/{n}", *site_page(n)) for n in range(20)]
-    cases += [(f"https://copies.example/{n}", f"<nav>{n}</nav>{STORY}", TOLD) for n in range(9)]
+    styled = STORY.replace("<p>", "<p class=text>")
+    cases += [(f"https://copies.example/{n}", f"<nav>{n}</nav>{styled}", TOLD) for n in range(9)]
     cases += [
         ("https://other.example/", "<div>Since 1901</div><div>Mine</div>", "Since 1901 Mine"),
         ("https://site.example/long", f"<p>{long_text}", long_text),

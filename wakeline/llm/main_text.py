@@ -5,32 +5,19 @@ Subtrees that recur on many are the site's template and are deleted. Furniture t
 page to page, or whose host has too few pages to show it, is recognised by its markup.
 """
 
-from collections import Counter
-from collections.abc import Collection, Iterable
-from itertools import accumulate, compress
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.articles import article_of
 from wakeline.llm.batches import Batches, by_size
-from wakeline.llm.html_outline import HEADINGS, PROSE, Element, Outline
+from wakeline.llm.html_outline import Outline
 from wakeline.llm.words import ascii_lower, or_empty
 from wakeline.operators.skew import lookup_join
 from wakeline.workspace import materialize
 
 SLICE_BYTES = 4 * 2**20
 
-# An element whose text lies in links to this share is a menu. Inside an article, it must also have
-# this many entries.
-MENU_LINK_SHARE, MENU_ENTRIES = 0.7, 3
-
-# What looks like furniture is the article only if it is declared so, or has a title or this length.
-MIN_UNTITLED_CHARS = 500
-
-# In the search for the article, each reason to doubt a block multiplies its length by this.
-DOUBT = 0.02
-
 # Every page is counted as having this subtree, which no hash equals, to give its host's size.
 _ANY_PAGE = -1
 
@@ -85,91 +72,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     return joined.mapInArrow(extract, "page_id LONG, url STRING, text STRING")
 
 
-def article_of(page: Outline, template: Collection[int]) -> str:
-    """What is left of a page without its site's ``template`` subtrees and other furniture."""
-    blocks = page.blocks
-    readable = [not block.element.is_furniture for block in blocks]
-    recurring = [element for element in page.elements if element.subtree in template]
-    menus = _menus(page)
-    suspects = [element for element in page.elements if element.is_suspect] + menus
-    body = _article_body(page, readable, _inside(page, recurring), _inside(page, suspects))
-    if body is None:
-        return ""
-
-    around_body = list(_lineage(body))
-    declared = next((element for element in around_body if element.is_declared), None)
-    article, spared = declared or body, set(around_body)
-    own = (block.element for block in blocks[body.first : body.end])
-    own_styles = {""} | {element.names for element in own if element.subtree not in template}
-    link_lists = {menu for menu in menus if menu.end - menu.first >= MENU_ENTRIES}
-
-    def is_running_text(element: Element) -> bool:
-        """An article may well repeat a sentence of other articles, or cite a link."""
-        within = article.first <= element.first and element.end <= article.end
-        is_plain = element.tag in PROSE and element.names in own_styles
-        return within and is_plain and not element.is_suspect and element not in link_lists
-
-    deleted = (e for e in recurring + suspects if e not in spared and not is_running_text(e))
-    kept = [is_text and not gone for is_text, gone in zip(readable, _inside(page, deleted))]
-    scope = slice(declared.first, declared.end) if declared else slice(None)
-    return " ".join(block.text for block in compress(blocks[scope], kept[scope]))
-
-
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = ascii_lower(F.regexp_extract(or_empty("url"), r"://([^/?#]*)", 1))
     page_id = F.col("page_id").cast("long")
     return pages.select(page_id, "url", host.alias("host"), or_empty("html").alias("html"))
-
-
-def _lineage(element: Element | None) -> Iterable[Element]:
-    while element is not None:
-        yield element
-        element = element.parent
-
-
-def _inside(page: Outline, elements: Iterable[Element]) -> list[int]:
-    """Per block, how many of the elements enclose it."""
-    changes = [0] * (len(page.blocks) + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return list(accumulate(changes[:-1]))
-
-
-def _menus(page: Outline) -> list[Element]:
-    chars = [0, *accumulate(len(block.text) for block in page.blocks)]
-    linked = [0, *accumulate(block.link_chars for block in page.blocks)]
-    return [
-        element
-        for element in page.elements
-        if element.tag not in HEADINGS
-        and element.first < element.end
-        and linked[element.end] - linked[element.first]
-        >= MENU_LINK_SHARE * (chars[element.end] - chars[element.first])
-    ]
-
-
-def _article_body(
-    page: Outline, readable: list[bool], recurring: list[int], suspect: list[int]
-) -> Element | None:
-    """The container with the most running text that is likely to be the page's own, if any."""
-    containers: dict[Element, Element] = {}
-    for element in reversed(page.elements):
-        holds_prose = element.tag not in PROSE or element.tag == "td"
-        containers[element] = element if holds_prose else containers[element.parent]
-
-    declared = _inside(page, (element for element in page.elements if element.is_declared))
-    scores: Counter[Element] = Counter()
-    for place in compress(range(len(readable)), readable):
-        block = page.blocks[place]
-        doubts = (recurring[place] > 0) + 2 * suspect[place] - 2 * (declared[place] > 0)
-        scores[containers[block.element]] += len(block.text) * DOUBT**doubts
-    body = max(scores, key=scores.get, default=None)
-    if body is None or any(declared[body.first : body.end]):
-        return body
-    if any(element.is_declared for element in page.elements) and not any(declared):
-        return None
-    blocks = page.blocks[body.first : body.end]
-    is_titled = any(block.element.tag == "h1" for block in blocks)
-    is_long = sum(len(block.text) for block in blocks) >= MIN_UNTITLED_CHARS
-    return body if is_titled or is_long or not all(suspect[body.first : body.end]) else None
