@@ -1,8 +1,11 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. To
+run them all: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.llm.decontamination import drop_contaminated
@@ -10,6 +13,7 @@ from wakeline.llm.jobs import TRAINING_MIXTURE, read_corpus_table, store_tokens
 from wakeline.llm.mixing import mix_documents
 from wakeline.llm.near_duplicates import drop_near_duplicates
 from wakeline.llm.quality import drop_low_quality
+from wakeline.session import build_session
 from wakeline.sources.outputs import output_folder
 
 
@@ -62,3 +66,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in preparing:
         docs = (output / "stages" / name).write_table(stage(spark, docs, sf_dir))
     return (output / "stages" / last_name).write_table(last_stage(spark, docs, sf_dir, output.uri))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), *sys.argv[1:])
