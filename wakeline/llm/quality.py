@@ -132,7 +132,7 @@ def _accuracy(rule: int, good: Mapping[tuple, float], bad: Mapping[tuple, float]
 
 
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Judge the documents (``doc_id``, ``text``) with a model fitted on all of them.
+    """Rate the documents (``doc_id``, ``text``) with a model fitted on all of them.
 
     Returns per row ``doc_id``, the counts of ``measure_texts``, the rules' ``votes``, the posterior
     ``quality``, whether ``BASE_FAILURE`` holds as ``base_failed``, and ``kept``: no base failure
