@@ -123,9 +123,7 @@ def merge_redelivered_tracks(
 
 def _load_folders(output: Location, path: str, origin: str = "") -> DataFrame:
     def route() -> DataFrame:
-        # Many small files would otherwise give many small parts. A file's lines stay together.
-        lines = track_files.read_track_folders(output.spark, path).hint("rebalance", "file_id")
-        return track_lines.route_lines(lines)
+        return track_lines.route_lines(track_files.read_track_folders(output.spark, path))
 
     loaded = (output / "loaded").resume_table(origin, route, per="table")
     points = track_lines.routed_points(loaded)

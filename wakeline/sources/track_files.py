@@ -19,6 +19,9 @@ from wakeline.workspace import materialize
 # The subfolder for labelled and for unlabelled files.
 FOLDERS = {True: "labelled", False: "unlabelled"}
 
+# Small files are read this many bytes to a task, so that they do not give as many small outputs.
+TASK_BYTES = 128 * 2**20
+
 
 def read_track_folders(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of the files in ``path``'s ``labelled`` and ``unlabelled`` subfolders."""
@@ -42,7 +45,8 @@ def read_track_folder(spark: SparkSession, path: str, labelled: bool) -> DataFra
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
 
     whole = spark.read.text(path, wholetext=True).where(~is_large)
-    lines = split_lines(whole.select(file_id, F.col("value").alias("content")))
+    n_tasks = max(spark.sparkContext.defaultParallelism, Location(spark, path).size() // TASK_BYTES)
+    lines = split_lines(whole.select(file_id, F.col("value").alias("content")).coalesce(n_tasks))
     large = spark.read.text(path).where(is_large)
     if not large.isEmpty():
         lines = lines.unionByName(_number_split_lines(large, file_id))
