@@ -15,7 +15,7 @@ The plan is the same at every size, and a fit does not depend on how its input i
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import batched, cycle, islice
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from wakeline.learning.boosting.gradients import COUNT, settle
 from wakeline.learning.boosting.progress import Progress
 from wakeline.learning.boosting.settings import Fit
 from wakeline.learning.boosting.shards import Shard
-from wakeline.workspace import materialize, run_concurrently
+from wakeline.workspace import CONCURRENT_JOBS, materialize, run_concurrently
 
 # Shards that propose the splits of a block, and so the fewest shards.
 PROPOSERS = 4
@@ -38,9 +38,9 @@ PROPOSERS = 4
 # A block has as many rounds as all before it, within these bounds; early trees change scores most.
 SHORTEST_BLOCK, LONGEST_BLOCK = 16, 64
 
-# Most fits that share their passes. With the block's length, this bounds the trees that a pass
-# hands to its tasks.
-FITS_IN_STEP = 10
+# Most fits that share their passes, which bounds the trees that a pass hands to its tasks, and the
+# fewest that are worth passes of their own.
+FITS_IN_STEP, FEWEST_IN_STEP = 32, 5
 
 # A shard is one row, with each of these arrays as one binary value.
 _ARRAYS = {"ship": "i8", "label": "i4", "fold": "i4", "features": "f8", "scores": "f8"}
@@ -81,7 +81,11 @@ def fit_boosted(
         results = pa.Table.from_batches(progress.result(n_features) for progress in running)
         return materialize(spark.createDataFrame(results).coalesce(1))
 
-    return reduce(DataFrame.union, run_concurrently(spark, run, batched(fits, FITS_IN_STEP)))
+    # Groups run side by side, so that a few shards still keep all cores busy.
+    n_lanes = min(spark.sparkContext.defaultParallelism // len(numbers) + 1, CONCURRENT_JOBS)
+    n_groups = max(math.ceil(len(fits) / FITS_IN_STEP), min(n_lanes, len(fits) // FEWEST_IN_STEP))
+    groups = [fits[first::n_groups] for first in range(n_groups)]
+    return reduce(DataFrame.union, run_concurrently(spark, run, groups))
 
 
 def shard_of(n_shards: int) -> Column:
