@@ -18,6 +18,9 @@ BITS = (0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 
 BLOCK_IDS = 1024
 
+# Selectors are compared for this many blocks at a time, which stay in the processor's cache.
+_CACHED_BLOCKS = 64
+
 _SELECTOR_SHIFT = np.uint64(60)
 
 # Every slot count divides this, so costs per id can be compared as whole numbers.
@@ -42,7 +45,8 @@ def pack(ids: np.ndarray) -> Packed:
     padded = np.pad(blocks, ((0, 0), (0, max(SLOTS)))).ravel()
     block_starts = np.arange(n_blocks + 1) * stride
 
-    cheapest = _cheapest_selectors(padded)
+    stretches = np.split(padded, block_starts[_CACHED_BLOCKS:-1:_CACHED_BLOCKS])
+    cheapest = np.concatenate([_cheapest_selectors(stretch) for stretch in stretches])
     starts = _word_starts(cheapest, block_starts[:-1], _block_sizes(len(ids)))
     selectors = cheapest[starts]
     words = selectors.astype(np.uint64) << _SELECTOR_SHIFT

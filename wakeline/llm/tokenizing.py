@@ -1,22 +1,24 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wakeline.llm.batches import offsets_of
 
 # A worker forgets the pieces that it has encoded once they take this many bytes.
-MEMORY_BYTES = 48 * 2**20
+MEMORY_BYTES = 64 * 2**20
 
 # Pieces that the library is given at a time; it keeps some hundred bytes for each token.
-PIECES_PER_CALL = 10_000
+PIECES_PER_CALL = 2_000
 
 _IDS = pa.list_(pa.uint32())
 
@@ -33,7 +35,7 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._memory = _Memory()
         parts = json.loads(definition)
         self._added = [token["content"].encode() for token in parts["added_tokens"]]
         self._by_word = _encodes_words_apart(parts)
@@ -45,7 +47,7 @@ class TextEncoder:
             ids = pa.array([text.ids for text in encoded], _IDS)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         pieces, first_pieces = self._split(texts)
-        ids = self._look_up(pieces)
+        ids = self._memory.ids_of(pieces, self._encode_pieces)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_pieces]
 
     @cached_property
@@ -89,20 +91,14 @@ class TextEncoder:
         buffers = pa.py_buffer(cuts), pa.py_buffer(content)
         return pa.StringArray.from_buffers(len(cuts) - 1, *buffers), np.searchsorted(cuts, bounds)
 
-    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
-        if self._pieces.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        # Codes follow first appearance, so the known pieces keep theirs.
-        n_known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        starts = range(n_known, len(coded.dictionary), PIECES_PER_CALL)
-        fresh = [self._encode_pieces(coded.dictionary.slice(at, PIECES_PER_CALL)) for at in starts]
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *fresh])
-        return self._ids.take(coded.indices[n_known:])
-
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        # The library is faster on longer strings, and cuts between a letter and a blank by itself.
+        after_letter = pc.utf8_is_alpha(pc.utf8_slice_codeunits(pieces[:-1], -1))
+        joins = pc.and_(after_letter, pc.starts_with(pieces[1:], " "))
+        run_bounds = np.flatnonzero(~np.pad(joins.to_numpy(zero_copy_only=False), 1))
+        runs = pc.binary_join(pa.ListArray.from_arrays(run_bounds.astype(np.int32), pieces), "")
         [encoded] = self._library.encode_batch_fast(
-            [pieces.to_pylist()], is_pretokenized=True, add_special_tokens=False
+            [runs.to_pylist()], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoded.ids, np.uint32)
         piece_bounds = offsets_of(pc.binary_length(pieces).to_numpy())
@@ -110,6 +106,42 @@ class TextEncoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
+class _Memory:
+    """The ids of pieces that were encoded before, found by their hashes and then compared."""
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """Each piece's ids. Only distinct pieces that are not remembered go to ``encode``."""
+        if self._pieces.nbytes + self._ids.nbytes + 12 * len(self._hashes) > MEMORY_BYTES:
+            self._forget()
+        coded = pieces.dictionary_encode()
+        spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        by_hash = hashes.argsort()
+        slots = self._hashes.searchsorted(hashes[by_hash])
+        places = np.empty(len(hashes), np.int32)
+        places[by_hash] = self._places[slots]
+
+        differs = pc.not_equal(self._pieces.take(places), coded.dictionary)
+        is_new = differs.to_numpy(zero_copy_only=False)[by_hash]
+        new, fresh = by_hash[is_new], coded.dictionary.take(by_hash[is_new])
+        starts = range(0, len(fresh), PIECES_PER_CALL)
+        encoded = [encode(fresh.slice(start, PIECES_PER_CALL)) for start in starts]
+        places[new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, fresh])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        return self._ids.take(places).take(coded.indices)
+
+    def _forget(self) -> None:
+        """Keep only the empty piece, under the highest hash, where every search can end."""
+        self._pieces, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+
 def _is_among(content: np.ndarray, members: bytes | set[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))[content]
 
