@@ -24,6 +24,8 @@ BENCHMARK = [
     (9, " ".join(QUESTION)),
     (10, " ".join(QUESTION[5:])),
     (11, "Wer hat Ärger?"),
+    (14, "same id"),
+    (15, " ".join(QUESTION[:8]) + " differs"),
     (12, None),
     (13, " ?! "),
     (None, "item without an id"),
@@ -40,7 +42,8 @@ DOCS = [
     (8, " ".join(prose(50_000, seed=3) + QUESTION)),
     (9, "-- an item without an id"),
     (9, "-- an item without an id"),
-    (9, "clean text under the same id"),
+    (9, "another text under the same id"),
+    (9, "and a clean one"),
     (None, "wer hat Ärger"),
     (None, "clean"),
 ]
@@ -68,7 +71,7 @@ def brute_force(docs: list[tuple], benchmark: list[tuple]) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**20, 1000])
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 2000])
 def test_report_equals_brute_force_in_one_pass_or_several(spark, set_limit, broadcast_bytes):
     set_limit(BROADCAST_BYTES, broadcast_bytes)
     report = contamination_report(table(spark, DOCS, DOCUMENTS), table(spark, BENCHMARK, ITEMS))

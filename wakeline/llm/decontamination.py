@@ -5,23 +5,28 @@ up where it is read, and each hit is verified on the words themselves, so only h
 """
 
 import math
+import re
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.limits import BROADCAST_BYTES
 from wakeline.llm.joins import document_key, with_decisions
-from wakeline.llm.words import ascii_lower, count_of, words_of
+from wakeline.llm.words import or_empty, words_of
 from wakeline.workspace import materialize
 
 # ASCII characters other than letters and digits separate words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-WORD = f"[^{_SEPARATORS}]+"
+SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+_SEPARATOR = f"[{re.escape(SEPARATORS)}]"
+_WORD = f"[^{re.escape(SEPARATORS)}]+"
 
-# Bytes that a broadcast window takes besides its words and item ids.
-_WINDOW_OVERHEAD = 96
+_WINDOW = "slice(words, start + 1, width)"
+
+# Bytes that a broadcast word or item id takes besides its characters.
+_ENTRY_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,7 @@ def contamination_report(
     found = _findings(docs, benchmark, rule).drop("n_words")
     report = with_decisions(docs.select("doc_id", "text"), found, document_key()).select(
         "doc.doc_id",
-        count_of("doc.text", WORD).alias("n_words"),
+        F.size(_normalised_words("doc.text")).cast("long").alias("n_words"),
         F.expr("ifnull(n_hit, 0) AS n_hit"),
         F.expr("ifnull(spans, array()) AS spans"),
         F.expr("ifnull(items, array()) AS items"),
@@ -82,7 +87,7 @@ def remove_benchmark_spans(
     Texts without a hit, null ones included, and all other columns stay as they are.
     """
     found = _findings(docs, benchmark, rule).select("key", "spans")
-    pieces = words_of("doc.text", f"{WORD}[{_SEPARATORS}]*")
+    pieces = words_of("doc.text", f"{_WORD}{_SEPARATOR}*")
     marked = with_decisions(docs, found, document_key()).withColumn(
         "pieces", F.when(F.col("spans").isNotNull(), pieces)
     )
@@ -91,34 +96,32 @@ def remove_benchmark_spans(
             array_prepend(spans.end, 0), array_append(spans.start, size(pieces)),
             (start, end) -> slice(pieces, start + 1, end - start))), '')"""
     )
-    cut = F.concat(F.regexp_extract("doc.text", f"^[{_SEPARATORS}]*", 0), between_spans)
+    cut = F.concat(F.regexp_extract("doc.text", f"^{_SEPARATOR}*", 0), between_spans)
     cleaned = F.col("doc").withField("text", F.coalesce(cut, "doc.text"))
     return marked.select(cleaned.alias("doc")).select("doc.*")
 
 
-def _normalised_words() -> Column:
-    return words_of(ascii_lower("text"), WORD).alias("words")
+def _normalised_words(text: str = "text") -> Column:
+    """The lower-cased words. Mapping characters and splitting is twice as fast as matching."""
+    blanks = " " * len(SEPARATORS)
+    plain = F.translate(or_empty(text), ascii_uppercase + SEPARATORS, ascii_lowercase + blanks)
+    return F.array_remove(F.split(plain, " "), "").alias("words")
+
+
+def _with_starts(texts: DataFrame, width: str) -> DataFrame:
+    """A row per ``start`` of so many consecutive ``words``."""
+    starts = f"if(size(words) >= {width}, sequence(0, size(words) - {width}), NULL)"
+    return texts.withColumn("start", F.explode(F.expr(starts)))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window`` with its ``hash``, its ``width`` and the ``items`` that hold it."""
+    """Each distinct ``window`` of words, with its ``width`` and the ``items`` that hold it."""
     items = benchmark.select(F.col("item_id").cast("string"), _normalised_words())
-    widths = items.withColumn("width", F.expr(f"least(greatest(size(words), 1), {window_words})"))
-    windows = _windows(widths).groupBy("hash", "width", _window_text().alias("window"))
+    sized = items.withColumn("width", F.expr(f"least(greatest(size(words), 1), {window_words})"))
+    windows = _with_starts(sized, "width").groupBy(F.expr(_WINDOW).alias("window"), "width")
     return windows.agg(F.collect_set("item_id").alias("items"))
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """A row per ``start`` of ``width`` consecutive ``words``, with their ``hash``."""
-    starts = "if(size(words) >= width, sequence(0, size(words) - width), NULL)"
-    placed = texts.withColumn("start", F.explode(F.expr(starts)))
-    return placed.withColumn("hash", F.expr("xxhash64(slice(words, start + 1, width))"))
-
-
-def _window_text() -> Column:
-    return F.expr("array_join(slice(words, start + 1, width), ' ')")
-
-
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """A row per occurrence of a benchmark window in a document.
 
@@ -126,21 +129,24 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     costs far less than shuffling a row for each of its words.
     """
     known = materialize(_benchmark_windows(benchmark, window_words))
-    n_bytes, widths = known.selectExpr(
-        f"""sum({_WINDOW_OVERHEAD} + octet_length(window)
-            + aggregate(items, 0L, (total, id) -> total + 16 + octet_length(id)))""",
-        "collect_set(width)",
-    ).first()
-    n_shares = max(1, math.ceil((n_bytes or 0) / max(1, BROADCAST_BYTES.of(docs.sparkSession))))
+    size = f"aggregate(window || items, 0L, (n, entry) -> n + {_ENTRY_BYTES} + octet_length(entry))"
+    n_bytes, widths = known.selectExpr(f"ifnull(sum({size}), 0)", "collect_set(width)").first()
+    n_shares = max(1, math.ceil(n_bytes / max(1, BROADCAST_BYTES.of(docs.sparkSession))))
+
+    # Short items have widths of their own. Those within a factor of two are hashed on the same
+    # number of leading words, so that a place in a document takes only a few lookups.
+    leads = sorted({min(w for w in widths if w.bit_length() == n.bit_length()) for n in widths})
+    leads = F.lit(leads).cast("array<int>")
+    lead = F.array_max(F.filter(leads, lambda n_words: n_words <= F.col("width")))
+    known = known.withColumn("hash", F.xxhash64(F.slice("window", 1, lead)))
 
     texts = docs.select(document_key().alias("key"), _normalised_words())
-    scanned = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    # Not an equality, which would become a join key and be computed for every window.
-    verified = F.array_contains(F.array("window"), _window_text())
+    scanned = _with_starts(texts.withColumn("lead", F.explode(leads)), "lead")
+    scanned = scanned.withColumn("hash", F.expr("xxhash64(slice(words, start + 1, lead))"))
 
     def look_up(share: int) -> DataFrame:
-        part = known.where(F.pmod("hash", F.lit(n_shares)) == share).drop("width")
-        hits = scanned.join(F.broadcast(part), "hash").where(verified)
+        part = known.where(F.pmod("hash", F.lit(n_shares)) == share)
+        hits = scanned.join(F.broadcast(part), "hash").where(f"window = {_WINDOW}")
         columns = ["key", "bigint(size(words)) AS n_words", "start", "width", "items"]
         return materialize(hits.selectExpr(*columns))
 
