@@ -42,6 +42,7 @@ SINGLE_PAGES = {
     "<div class=a><header><h1>Title</h1></header><p>Its text</div>End": "Title Its text",
     "<header><h1>Site</h1></header><div><h2>Title</h2><p>Its text</div>": "Title Its text",
     "<b><p>one</b> two</p></div></i><p>three <![odd]> <": "one two three <",
+    "<P title='a > b'>one<svg/> two<SCRIPT>1 < 2</script >!<div CLASS=ad>x<a b='": "one two!",
     "<div>" * 5000 + "deep": "deep",
 }
 

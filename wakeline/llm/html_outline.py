@@ -1,9 +1,9 @@
 """A web page as its blocks of text, and the tree of the elements that enclose them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import xxhash
 
@@ -16,10 +16,9 @@ INLINE = frozenset(
 # Tags without content or an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Tags of code, media and controls, which may stand inside a paragraph without ending it.
+# Tags of media and controls, which may stand inside a paragraph without ending it.
 EMBEDDED = frozenset(
-    """audio button canvas iframe input label noscript object script select style svg template
-    textarea title video""".split()
+    "audio button canvas iframe input label noscript object select svg template video".split()
 )
 
 # Tags and roles whose content is never part of an article.
@@ -59,6 +58,18 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# A page is a run of these. Only tags and text matter; code, titles and comments are skipped.
+_TOKEN = re.compile(
+    r"""  <(script|style|textarea|title)[\s/>] .*? (?:</\1[^>]*>|\Z)
+        | <!-- .*? (?:-->|\Z)
+        | <[!?] [^>]* >?
+        | <(/?) ([a-z][^\s/>]*) ((?: [^=>]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*+) >?
+        | ([^<]+|<)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile(r"(?i)\b(?:class|hidden|id|itemprop|role|style)\b")
+_HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -92,30 +103,34 @@ class Block:
     element: Element
 
 
-class Outline(HTMLParser):
+class Outline:
     """The ``blocks`` of a page, and its declared or non-empty ``elements``, children first.
 
     Stray end tags are ignored and missing ones are implied, so any text parses.
     """
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._current = Element("", None, 0)
         # Every open tag with the element that it started, which inline tags do not.
         self._open: list[tuple[str, Element | None]] = [("", self._current)]
-        self._n_open = Counter([""])
+        self._n_open = defaultdict(int, {"": 1})
         self._pending: list[str] = []
         self._link_chars = 0
         # While an inline piece of furniture is open, the number of open tags outside it.
         self._muted_at: int | None = None
-        # The parser rejects marked sections that it does not know; browsers see a comment.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
-        self.handle_endtag("")
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        for _, slash, tag, attributes, text in _TOKEN.findall(html):
+            if text:
+                self._add_text(unescape(text))
+            elif tag:
+                if not slash:
+                    self._start_tag(tag.lower(), _parse_attributes(attributes))
+                if slash or f" {attributes}".endswith((" /", '"/', "'/")):
+                    self._end_tag(tag.lower())
+        self._end_tag("")
+
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._pending.append(" ")
         elif tag not in INLINE:
@@ -124,18 +139,18 @@ class Outline(HTMLParser):
         if tag in VOID:
             return
         if tag == "a" and self._n_open["a"]:
-            self.handle_endtag("a")
+            self._end_tag("a")
         element = None
         if tag not in INLINE:
-            element = self._current = self._describe(tag, dict(attrs))
-        elif attrs and self._muted_at is None:
-            inline = self._describe(tag, dict(attrs))
+            element = self._current = self._describe(tag, attributes)
+        elif attributes and self._muted_at is None:
+            inline = self._describe(tag, attributes)
             if inline.is_furniture != self._current.is_furniture or inline.is_suspect:
                 self._muted_at = len(self._open)
         self._open.append((tag, element))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag == "p":
             self._end_block()
         if not self._n_open[tag] or tag in ("body", "html"):
@@ -147,38 +162,28 @@ class Outline(HTMLParser):
         while self._end_innermost() != tag:
             pass
 
-    def handle_data(self, data: str) -> None:
-        if self._muted_at is None and self._current.tag not in ("script", "style"):
-            self._pending.append(data)
+    def _add_text(self, text: str) -> None:
+        if self._muted_at is None:
+            self._pending.append(text)
             if self._n_open["a"]:
-                self._link_chars += len(data.strip())
-
-    def _describe(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent = self._current
-        element = Element(tag, parent, len(self.blocks))
-        role = attributes.get("role")
-        element.names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip()
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)} | {tag}
-        style = (attributes.get("style") or "").replace(" ", "").lower()
-        element.is_furniture = (
-            parent.is_furniture
-            or tag in FURNITURE_TAGS
-            or role in FURNITURE_ROLES
-            or "hidden" in attributes
-            or "display:none" in style
-            or "visibility:hidden" in style
-        )
-        in_code = self._n_open["pre"] or self._n_open["code"]
-        element.is_suspect = not (in_code or tag in ("html", "body", "main")) and (
-            tag == "form"
-            or not words.isdisjoint(FURNITURE_WORDS)
-            or ("header" in words and not (self._n_open["article"] or words & ARTICLE_WORDS))
-        )
-        element.is_declared = (
-            tag in ("article", "main")
-            or role in ("article", "main")
-            or attributes.get("itemprop") == "articleBody"
-        )
+                self._link_chars += len(text.strip())
+
+    def _describe(self, tag: str, attributes: dict[str, str]) -> Element:
+        element, words = Element(tag, self._current, len(self.blocks)), {tag}
+        element.is_furniture = self._current.is_furniture or tag in FURNITURE_TAGS
+        element.is_declared = tag in ("article", "main")
+        if attributes:
+            role, style = attributes.get("role"), attributes.get("style", "")
+            element.names = f"{attributes.get('class', '')} {attributes.get('id', '')}".strip()
+            words.update(map(str.lower, _NAME_WORD.findall(element.names)))
+            is_hidden = "hidden" in attributes or _HIDING_STYLE.search(style) is not None
+            element.is_furniture |= is_hidden or role in FURNITURE_ROLES
+            element.is_declared |= role in ("article", "main")
+            element.is_declared |= attributes.get("itemprop") == "articleBody"
+        is_masthead = "header" in words and not (self._n_open["article"] or words & ARTICLE_WORDS)
+        if tag == "form" or is_masthead or not words.isdisjoint(FURNITURE_WORDS):
+            in_code = self._n_open["pre"] or self._n_open["code"]
+            element.is_suspect = not (in_code or tag in ("html", "body", "main"))
         return element
 
     def _imply_ends(self, tag: str) -> None:
@@ -207,3 +212,10 @@ class Outline(HTMLParser):
                 self._current.content.append(str(element.subtree))
                 self.elements.append(element)
         return tag
+
+
+def _parse_attributes(text: str) -> dict[str, str]:
+    """A tag's attributes, or none if they cannot tell anything about it."""
+    if not (text and _TELLING_ATTRIBUTE.search(text)):
+        return {}
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
