@@ -23,8 +23,10 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFr
     return lookup_join(packed, decisions, ["key"])
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """Inner join on ``key`` that spreads each key's rows over all partitions by ``salt_by``.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on ``key`` that spreads each key's rows over partitions by ``salt_by``.
 
     A lookup row is copied only to the partitions that ask for it, and nothing is broadcast, so
     this suits lookups with wide rows.
@@ -32,4 +34,4 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> D
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(n_salts)))
     asked = salted.select(key, "salt").distinct().join(lookup.hint("merge"), key)
-    return salted.join(asked.hint("merge"), [key, "salt"]).drop("salt")
+    return salted.join(asked.hint("merge"), [key, "salt"], how).drop("salt")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.batches import Batches, by_size, from_rows
+from wakeline.llm.joins import salted_join
 from wakeline.llm.task_files import make_folder, open_file, publish
 from wakeline.llm.warc_records import Chunk, base32, read_chunks, write_record
 from wakeline.operators.skew import lookup_join
@@ -129,11 +130,18 @@ def index_records(chunks: DataFrame) -> DataFrame:
     revisit has the payload of its response, or nulls if that is not in the table.
     """
     ends = chunks.where("is_last AND record_type IN ('response', 'revisit')")
-    ends = ends.withColumn("n_bytes", F.expr("offset + length(data)")).drop("data")
-    ends = materialize(ends.withColumn("holder", F.coalesce("refers_to_record", "record_id")))
-    payloads = ends.where("record_type = 'response'").groupBy("holder")
-    payloads = payloads.agg(F.min(F.struct("page_id", "n_bytes", "digest")).alias("payload"))
-    return lookup_join(ends, payloads, ["holder"]).selectExpr(
+    payload = F.expr("struct(page_id, offset + length(data) AS n_bytes, digest)")
+    ends = materialize(ends.withColumn("payload", payload).drop("data"))
+    responses = ends.where("record_type = 'response'")
+    held = responses.groupBy(F.col("record_id").alias("refers_to_record"))
+    revisits = salted_join(
+        ends.where("record_type = 'revisit'").drop("payload"),
+        held.agg(F.min("payload").alias("payload")),
+        "refers_to_record",
+        salt_by="record_id",
+        how="left",
+    )
+    return responses.unionByName(revisits).selectExpr(
         "page_id",
         "payload.n_bytes AS payload_bytes",
         "payload.digest AS payload_digest",
