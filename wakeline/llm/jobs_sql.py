@@ -3,18 +3,21 @@
 _LOWERED = "translate(ifnull({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED.format('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED.format('text')}, '[^\x20\x09-\x0D]+')"
+_PLACED_WORDS = "(SELECT doc_id, unnest(words) word, generate_subscripts(words, 1) place FROM docs)"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words FROM benchmark),
 docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 known AS (
     SELECT item, least(len(words), 13) AS width,
-        unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS passage
+        unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - width + 2)])
+            AS passage
     FROM items WHERE len(words) > 0),
 scanned AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT width FROM known)),
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage
+    FROM {_PLACED_WORDS}, (SELECT DISTINCT width FROM known)
+    WINDOW ahead AS (PARTITION BY doc_id, width ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)),
 hits AS (
     SELECT doc_id, item, unnest(range(place, place + width)) AS hit
     FROM scanned JOIN known USING (passage))
@@ -41,9 +44,9 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 DUPLICATE_GROUPS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM docs WHERE len(words) > 0),
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM {_PLACED_WORDS}
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 1 OR count(*) OVER ahead = 5),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 held AS (FROM shingles JOIN sizes USING (doc_id)),
