@@ -25,8 +25,12 @@ class SplitFinder:
     def outline(
         self, sums: np.ndarray, used: np.ndarray, columns: np.ndarray, settings: Boosting
     ) -> Forest:
-        """One tree without scores, grown level by level on the ``used`` vessels and ``columns``."""
+        """One tree without scores, grown level by level on the ``used`` vessels and ``columns``.
+
+        A branch stops growing once its worst split is too poor to make the leaf limit.
+        """
         room = 2 * used.sum() + 1
+        worst_gain = np.full(room, np.inf)
         feature, left, threshold = np.zeros(room, int), np.arange(room), np.full(room, np.inf)
         nodes, order, n_nodes, depth = np.zeros(len(used), int), self._order[columns], 1, 0
         while depth < settings.depth and used.any():
@@ -34,17 +38,21 @@ class SplitFinder:
             keys = np.where(used, nodes, n_nodes).astype(np.min_scalar_type(n_nodes))
             by_node = keys.take(order).argsort(axis=1, kind="stable")[:, : used.sum()]
             order = order.take(by_node + np.arange(0, order.size, order.shape[1])[:, None])
-            rows, cuts = self._best_cuts(order, columns, nodes[order[0]], sums, settings)
+            rows, cuts, gains = self._best_cuts(order, columns, nodes[order[0]], sums, settings)
             if len(cuts) == 0:
                 break
             parents = nodes[order[0, cuts]]
             below, above = (self._values[columns[rows], order[rows, at]] for at in (cuts, cuts + 1))
             feature[parents], left[parents] = columns[rows], n_nodes + 2 * np.arange(len(parents))
             threshold[parents] = np.fmin(below / 2 + above / 2, np.nextafter(above, -np.inf))
-            n_nodes, depth = n_nodes + 2 * len(parents), depth + 1
+            inherited = np.minimum(worst_gain[parents], gains).repeat(2)
+            worst_gain[n_nodes : n_nodes + len(inherited)] = inherited
+            n_nodes, depth = n_nodes + len(inherited), depth + 1
             used = used & (left[nodes] != nodes)
             goes_right = self._values[feature[nodes], np.arange(len(nodes))] > threshold[nodes]
             nodes = left[nodes] + goes_right
+            if settings.leaves and n_nodes // 2 >= settings.leaves:
+                used &= worst_gain[nodes] > np.sort(worst_gain[1:n_nodes:2])[-settings.leaves]
         arrays = {"feature": feature, "left": left, "threshold": threshold}
         tree = {"roots": np.array([0]), "depths": np.array([depth])}
         return tree | {name: values[:n_nodes] for name, values in arrays.items()}
@@ -56,8 +64,8 @@ class SplitFinder:
         nodes: np.ndarray,
         sums: np.ndarray,
         settings: Boosting,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each node worth splitting, the row of ``order`` and the place to cut it after."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node worth splitting: the row of ``order``, the place to cut after, and the gain."""
         first, end = (nodes.searchsorted(nodes, side) for side in ("left", "right"))
         running = np.zeros((len(sums), 1, len(nodes) + 1))
         sums.take(order[:1], axis=1).cumsum(axis=2, out=running[..., 1:])
@@ -75,4 +83,4 @@ class SplitFinder:
         best = gains.max(axis=0)
         cuts = np.lexsort((-best, nodes))[first == np.arange(len(nodes))]
         cuts = cuts[best[cuts] > 0]
-        return gains[:, cuts].argmax(axis=0), cuts
+        return gains[:, cuts].argmax(axis=0), cuts, best[cuts]

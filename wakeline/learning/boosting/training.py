@@ -40,7 +40,7 @@ SHORTEST_BLOCK, LONGEST_BLOCK = 16, 64
 
 # Most fits that share their passes, which bounds the trees that a pass hands to its tasks, and the
 # fewest that are worth passes of their own.
-FITS_IN_STEP, FEWEST_IN_STEP = 32, 5
+FITS_IN_STEP, FEWEST_IN_STEP = 32, 2
 
 # A shard is one row, with each of these arrays as one binary value.
 _ARRAYS = {"ship": "i8", "label": "i4", "fold": "i4", "features": "f8", "scores": "f8"}
