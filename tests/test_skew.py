@@ -53,16 +53,28 @@ def test_without_hot_groups_the_input_is_untouched(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, rows, set_limit, how):
+@pytest.mark.parametrize("broadcast_bytes, is_salted", [(10, True), (100, False)])
+def test_a_lookup_too_large_to_broadcast_joins_the_same(
+    spark, rows, set_limit, how, broadcast_bytes, is_salted
+):
     rows = rows.withColumn("key", F.expr("if(seq % 5 = 0, NULL, key)"))
     lookup = spark.range(0, 30, 2).selectExpr("id AS key", "concat('n', id) AS name")
     set_limit(limits.GROUP_ROWS, 100)
-    set_limit(limits.BROADCAST_BYTES, 10)
+    set_limit(limits.BROADCAST_BYTES, broadcast_bytes)
     joined = skew.lookup_join(rows, lookup, ["key"], how)
     assert "SortMergeJoin" in physical_plan(joined)
+    assert ("_origin" in physical_plan(joined)) == is_salted
     assert_same(joined, rows.join(lookup, "key", how))
 
 
+def test_without_hot_keys_a_large_lookup_takes_one_plain_join(spark, rows, set_limit):
+    set_limit(limits.BROADCAST_BYTES, 10)
+    lookup = spark.range(0, 30, 2).selectExpr("id AS key", "concat('n', id) AS name")
+    joined = skew.lookup_join(rows, lookup, ["key"])
+    assert physical_plan(joined).count("Join") == 1 and "Broadcast" not in physical_plan(joined)
+    assert_same(joined, rows.join(lookup, "key", "left"))
+
+
 def test_long_texts_count_towards_the_broadcast_limit(spark, rows, set_limit):
     set_limit(limits.BROADCAST_BYTES, 1000)
     for length, join in ((10, "BroadcastHashJoin"), (1000, "SortMergeJoin")):

@@ -39,30 +39,45 @@ def lookup_join(
     """Join possibly skewed ``rows`` to a ``lookup`` that has one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is measured and, if
-    small, broadcast. Otherwise only its rows for the heaviest keys are, and the rest is shuffled.
+    small, broadcast. Otherwise it is shuffled, but for its rows for the heaviest keys. Those are
+    measured in turn, and are broadcast or, if too wide for that, joined with a salt.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    if _measure_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     heaviest = _oversized(rows, keys).orderBy(F.desc("_rows"), *keys).limit(HEAVIEST_KEYS)
     heaviest = materialize(heaviest.select(*(F.col(key).alias(f"_heavy_{key}") for key in keys)))
+    if heaviest.isEmpty():
+        return rows.join(lookup.hint("merge"), keys, how)
+
     is_heavy = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_heavy_{k}")) for k in keys))
     light_rows = rows.join(F.broadcast(heaviest), is_heavy, "left_anti")
     heavy_rows = rows.join(F.broadcast(heaviest), is_heavy, "left_semi")
-    heavy_lookup = lookup.join(F.broadcast(heaviest), is_heavy, "left_semi")
-    return light_rows.join(lookup.hint("merge"), keys, how).unionByName(
-        heavy_rows.join(F.broadcast(heavy_lookup), keys, how)
-    )
+    heavy_lookup = materialize(lookup.join(F.broadcast(heaviest), is_heavy, "left_semi"))
+    if _fits_broadcast(heavy_lookup):
+        heavy = heavy_rows.join(F.broadcast(heavy_lookup), keys, how)
+    else:
+        heavy = _join_by_origin(heavy_rows, heavy_lookup, keys, how)
+    return light_rows.join(lookup.hint("merge"), keys, how).unionByName(heavy)
+
+
+def _join_by_origin(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffled join in which a key's rows stay as far apart as the partitions they come from."""
+    # The salt is stored, so that both of its uses agree, also after an executor is lost.
+    salted = materialize(rows.withColumn("_origin", F.spark_partition_id()))
+    asked = salted.select(*keys, "_origin").distinct().join(lookup.hint("merge"), keys)
+    return salted.join(asked.hint("merge"), [*keys, "_origin"], how).drop("_origin")
 
 
-def _measure_bytes(table: DataFrame) -> int:
+def _fits_broadcast(table: DataFrame) -> bool:
     widths = [f"{8 * (len(table.columns) + 1)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             widths.append(f"ifnull(octet_length(string({quoted(field.name)})), 0)")
-    return table.selectExpr(f"ifnull(sum({' + '.join(widths)}), 0)").first()[0]
+    n_bytes = table.selectExpr(f"ifnull(sum({' + '.join(widths)}), 0)").first()[0]
+    return n_bytes <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
