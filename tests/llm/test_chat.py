@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tests.llm.corpora import stored_rows, table
 from wakeline.llm import jobs
 from wakeline.llm.chat import (
     PART_TYPE,
+    SECTION_TURNS,
     PartVisitor,
     escape,
     format_conversations,
@@ -112,6 +113,22 @@ def test_odd_and_very_long_conversations_are_read_back(spark):
     assert sum(row.formatted_chars for row in digests) == sum(len(row.text) for row in segments)
 
 
+def test_only_long_conversations_have_several_segments(spark):
+    rows = [
+        (1, 0, "user", "short"),
+        (1, 1, "assistant", "and done"),
+        (2, 0, "user", "long " * 100),
+        (2, 1, "assistant", "in characters"),
+        (None, 0, "user", "long"),
+        (None, SECTION_TURNS, "assistant", "in turn numbers"),
+    ]
+    formatted = format_conversations(text_turns(table(spark, rows, PLAIN)), segment_chars=200)
+    marks = Counter((row.conv_id, row.is_long) for row in formatted.collect())
+    assert marks == {(1, False): 1, (2, True): 2, (None, True): 2}
+    scattered = formatted.repartition(5, "text")
+    assert {row[:5] for row in digest_conversations(scattered).collect()} == brute_force(rows)
+
+
 def test_empty_table(spark):
     formatted = format_conversations(text_turns(table(spark, [], PLAIN)))
     assert digest_conversations(formatted).collect() == []

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.words import or_empty
+from wakeline.operators.skew import lookup_join
 
 PART_TYPE = (
     "STRUCT<type STRING, text STRING, uri STRING, width INT, height INT, seconds DOUBLE, pages INT>"
@@ -112,29 +113,32 @@ def format_conversations(
     Returns per ``conv_id`` and ``segment``, a key that sorts the segments: the ``text``, the
     ``loss_spans`` over the assistant's text parts, the ``attachments`` in order with the ``start``
     of their placeholder, and their ``attachment_tokens`` in all. Places count code points from 0
-    and exclude the end. A segment holds whole turns, and ends once it has ``segment_chars``.
+    and exclude the end. A segment holds whole turns, and ends once it has ``segment_chars``. Only a
+    conversation that ``is_long``, in characters or in its turn numbers, can have several.
 
     A null role, text or part list is empty. A part without a type is text, and one of an unknown
     type is a one-token ``<|attachment|>``. Every row is a turn, repeated ones too: rows are ordered
     by turn, null last, then by role and content. Rows without a ``conv_id`` are one conversation.
     """
-    visited = F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("parts")
-    rendered = turns.select("conv_id", "turn", or_empty("role").alias("role"), visited)
-    head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT))
-    rendered = rendered.select(
+    numbered = turns.select(
         "conv_id",
         "turn",
-        "role",
+        or_empty("role").alias("role"),
+        F.coalesce("parts", F.array()).alias("parts"),
+        F.xxhash64("conv_id").alias("key"),
         F.expr(f"ifnull(turn div {SECTION_TURNS}, {2**63 - 1}) AS section"),
-        F.concat(head, F.array_join("parts.piece", "\n"), F.lit(END)).alias("text"),
-        _placed(F.col("parts"), F.length(head)).alias("parts"),
     )
-
-    order = ["turn", "role", "text", "parts"]
-    section = Window.partitionBy("conv_id", "section").orderBy(*order)
+    is_long = f"min(section) < max(section) OR sum(length(text)) > {segment_chars} AS is_long"
+    measured = _rendered(numbered, visitor).groupBy("key").agg(F.expr(is_long))
+    marked = lookup_join(numbered, measured.where("is_long"), ["key"])
+    marked = marked.withColumn("is_long", F.isnotnull("is_long"))
+
+    # With the mark among the keys, a filter on it is applied ahead of the shuffle.
+    keys = ["conv_id", "section", "is_long"]
+    section = Window.partitionBy(*keys).orderBy("turn", "role", "text", "parts")
     so_far = F.sum(F.length("text")).over(section.rowsBetween(Window.unboundedPreceding, 0))
-    placed = rendered.withColumn("offset", so_far - F.length("text"))
-    segments = placed.groupBy("conv_id", "section", F.expr(f"offset div {segment_chars} AS number"))
+    placed = _rendered(marked, visitor).withColumn("offset", so_far - F.length("text"))
+    segments = placed.groupBy(*keys, F.expr(f"offset div {segment_chars} AS number"))
     in_order = "sort_array(collect_list(struct(offset, role, text, parts))) AS turns"
     segments = segments.agg(F.expr(in_order))
 
@@ -146,12 +150,14 @@ def format_conversations(
     assembled = segments.selectExpr(
         "conv_id",
         "struct(section, number) AS segment",
+        "is_long",
         "array_join(turns.text, '') AS text",
         f"{parts} AS parts",
     )
     return assembled.selectExpr(
         "conv_id",
         "segment",
+        "is_long",
         "text",
         """transform(filter(parts, part -> part.trained),
             part -> struct(part.start AS start, part.end AS end)) AS loss_spans""",
@@ -179,6 +185,14 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
     return formatted.withColumns({"turns": turns, "loss_text": F.array_join(masked, "")})
 
 
+def _rendered(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
+    """Each turn with its formatted ``text``, and its ``parts`` as places in that text."""
+    visited = turns.withColumn("parts", F.transform("parts", visitor.visit))
+    head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT))
+    text = F.concat(head, F.array_join("parts.piece", "\n"), F.lit(END))
+    return visited.withColumns({"text": text, "parts": _placed(F.col("parts"), F.length(head))})
+
+
 def _size(measure: Column) -> Column:
     return F.when((measure > 0) & (measure < 2**31), measure).otherwise(1)
 

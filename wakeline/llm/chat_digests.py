@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.batches import Batches, by_size, from_rows
@@ -30,23 +31,28 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """A row of ``DIGEST_SCHEMA`` per conversation, from nothing but its text and loss spans.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break, and
-    ``loss_sha256`` the text under the loss mask. SHA-256 cannot be merged from parts, so a
-    conversation's segments stream through one task in order, one at a time.
+    ``loss_sha256`` the text under the loss mask. An ordinary conversation is one row, and is hashed
+    where it lies. SHA-256 cannot be merged from parts, so the segments of a long one stream through
+    one task in order, one at a time.
     """
     segments = parse_conversations(formatted).selectExpr(
         "bigint(conv_id) AS conv_id",
         "segment",
+        "is_long",
         r"binary(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '')) AS turns",
         "binary(loss_text) AS loss",
         "size(turns) AS n_turns",
         "length(loss_text) AS loss_chars",
         "length(text) AS formatted_chars",
     )
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.mapInArrow(
+    hashes = {"turns_sha256": F.sha2("turns", 256), "loss_sha256": F.sha2("loss", 256)}
+    ordinary = segments.where("NOT is_long").withColumns(hashes).select(DIGEST_SCHEMA.names)
+    long_ones = segments.where("is_long").repartition("conv_id")
+    streamed = long_ones.sortWithinPartitions("conv_id", "segment").mapInArrow(
         lambda batches: from_rows(_digests(batches), DIGEST_SCHEMA, SLICE_BYTES),
         from_arrow_schema(DIGEST_SCHEMA),
     )
+    return ordinary.unionByName(streamed)
 
 
 def _digests(batches: Batches) -> Iterator[tuple[dict, int]]:
