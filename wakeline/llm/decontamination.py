@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.limits import BROADCAST_BYTES
 from wakeline.llm.joins import document_key, with_decisions
 from wakeline.llm.words import or_empty, words_of
+from wakeline.operators.skew import lookup_join
 from wakeline.workspace import materialize
 
 # ASCII characters other than letters and digits separate words.
@@ -60,9 +61,12 @@ def contamination_report(
     benchmark every document is clean.
     """
     found = _findings(docs, benchmark, rule).drop("n_words")
-    report = with_decisions(docs.select("doc_id", "text"), found, document_key()).select(
-        "doc.doc_id",
-        F.size(_normalised_words("doc.text")).cast("long").alias("n_words"),
+    # Words are counted first, so that no text is shuffled however many documents have hits.
+    n_words = F.size(_normalised_words()).cast("long").alias("n_words")
+    counted = materialize(docs.select("doc_id", document_key().alias("key"), n_words))
+    report = lookup_join(counted, found, ["key"]).select(
+        "doc_id",
+        "n_words",
         F.expr("ifnull(n_hit, 0) AS n_hit"),
         F.expr("ifnull(spans, array()) AS spans"),
         F.expr("ifnull(items, array()) AS items"),
@@ -101,10 +105,10 @@ def remove_benchmark_spans(
     return marked.select(cleaned.alias("doc")).select("doc.*")
 
 
-def _normalised_words(text: str = "text") -> Column:
+def _normalised_words() -> Column:
     """The lower-cased words. Mapping characters and splitting is twice as fast as matching."""
     blanks = " " * len(SEPARATORS)
-    plain = F.translate(or_empty(text), ascii_uppercase + SEPARATORS, ascii_lowercase + blanks)
+    plain = F.translate(or_empty("text"), ascii_uppercase + SEPARATORS, ascii_lowercase + blanks)
     return F.array_remove(F.split(plain, " "), "").alias("words")
 
 
