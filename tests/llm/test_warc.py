@@ -29,6 +29,7 @@ ROWS = [
     (8, "http://f.example/", LONG),
     (8, "http://f.example/", LONG),
     (9, "http://g.example/", LONG),
+    (9, "http://g.example/", LONG),
     (-1, "", "x" * 2000),
 ]
 
@@ -39,10 +40,11 @@ def sha1(payload: bytes) -> str:
 
 def brute_force(pages: list[tuple], min_bytes: int = 0) -> Counter:
     firsts, records = {}, Counter()
-    for page_id, _, html in sorted(set(pages), key=lambda page: (page[0] is None, page[0])):
+    for page_id, _, html in sorted(pages, key=lambda page: (page[0] is None, page[0])):
         payload = (html or "").encode()
-        first = firsts.setdefault(payload, page_id) if len(payload) >= min_bytes else page_id
-        kind = ("response", None) if first == page_id else ("revisit", first)
+        is_revisit = payload in firsts and len(payload) >= min_bytes
+        first = firsts.setdefault(payload, page_id)
+        kind = ("revisit", first) if is_revisit else ("response", None)
         records[page_id, len(payload), sha1(payload), *kind] += 1
     return records
 
@@ -59,10 +61,11 @@ def test_payloads_survive_in_chunks_of_any_size(spark, tmp_path, min_bytes):
     index = index_records(chunks).collect()
     assert Counter(row[:5] for row in index) == brute_force(ROWS, min_bytes)
     assert all(row.verified for row in index)
+    assert chunks.select("record_id").distinct().count() == len(ROWS)
     assert "http://d.example/a%20b%0D%0AWARC-Type:%20x" in {row.url for row in index}
 
-    payload = b""
-    for chunk in chunks.where("page_id = 8").orderBy("chunk_no").collect():
+    payload, response = b"", chunks.where("page_id = 8 AND record_type = 'response'")
+    for chunk in response.orderBy("chunk_no").collect():
         assert chunk.offset == len(payload) and len(chunk.data) <= 777
         payload += chunk.data
         assert chunk.digest == sha1(payload)

@@ -5,12 +5,13 @@ size therefore takes one chunk of memory in a shuffle, in a writer and in a read
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
+from uuid import NAMESPACE_URL, uuid3
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -66,8 +67,8 @@ def write_archives(
     page with the smallest id gets a response record and the others revisit it.
 
     Null html is an empty payload, a null url is ``about:blank``, and blanks and control characters
-    in a url are percent-encoded. A null id counts as the largest. Rows that are equal in all three
-    columns are one record. An empty table gives no archive.
+    in a url are percent-encoded. A null id counts as the largest. Every row gets its own record,
+    repeated ones too. An empty table gives no archive.
     """
     date = f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     records = _records(pages)
@@ -83,9 +84,10 @@ def write_archives(
             waiting = groupby(stream, itemgetter("record_id"))
             for number, first in enumerate(waiting):
                 name = f"{TaskContext.get().partitionId():07d}-{number:05d}.warc.gz"
+                n_records = 0
                 with publish(folder, name) as archive:
-                    for n_records, (_, record) in enumerate(chain([first], waiting), 1):
-                        _write_page(archive, record, date)
+                    for _, page in chain([first], waiting):
+                        n_records += _write_page(archive, page, date, min_revisit_bytes)
                         if archive.tell() >= archive_bytes:
                             break
                 yield pa.record_batch({"file": [name], "n_records": [n_records]})
@@ -193,15 +195,32 @@ def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     return numbered.selectExpr("record_id", "chunk_no", data)
 
 
-def _write_page(archive: BinaryIO, rows: Iterator[dict], date: str) -> None:
-    """Write one record from its head row and chunk rows, of which any may be repeated."""
-    distinct = (next(equal) for _, equal in groupby(rows, itemgetter("chunk_no")))
-    first = next(distinct)
-    head = first["head"]
+def _write_page(archive: BinaryIO, rows: Iterator[dict], date: str, min_revisit_bytes: int) -> int:
+    """Write a record for each time that a page's head and chunk rows occur, and count them."""
+    numbered = (equal for _, equal in groupby(rows, itemgetter("chunk_no")))
+    heads = next(numbered)
+    record_id, head = itemgetter("record_id", "head")(next(heads))
+    n_repeats = sum(1 for _ in heads)
+    payload, repeat_head = (next(equal)["data"] for equal in numbered), head
+    if n_repeats and head["n_bytes"] < min_revisit_bytes:
+        payload = list(payload)
+    elif head["original_id"] is None:
+        repeat_head = head | {"original_id": record_id, "original_url": head["url"]}
+
+    _write_capture(archive, record_id, head, payload, date)
+    for repeat in range(n_repeats):
+        repeat_id = uuid3(NAMESPACE_URL, f"{record_id}{repeat}").urn
+        _write_capture(archive, f"<{repeat_id}>", repeat_head, payload, date)
+    return 1 + n_repeats
+
+
+def _write_capture(
+    archive: BinaryIO, record_id: str, head: dict, payload: Iterable[bytes], date: str
+) -> None:
     is_revisit = head["original_id"] is not None
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": first["record_id"],
+        "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": _one_line(head["url"]),
         "WARC-Payload-Digest": f"sha1:{base32(bytes.fromhex(head['sha1']))}",
@@ -219,8 +238,7 @@ def _write_page(archive: BinaryIO, rows: Iterator[dict], date: str) -> None:
         fields["WARC-Refers-To-Date"] = date
         write_record(archive, fields, len(http), [http])
     else:
-        block = chain([http], map(itemgetter("data"), distinct))
-        write_record(archive, fields, len(http) + head["n_bytes"], block)
+        write_record(archive, fields, len(http) + head["n_bytes"], chain([http], payload))
 
 
 def _one_line(url: str) -> str:
