@@ -69,10 +69,11 @@ def test_groups_equal_brute_force(spark):
 
 def test_filter_keeps_one_document_of_each_group(spark):
     rows = [(3, "same"), (2, "Same"), (2, "Same"), (None, "same"), (5, None), (6, None), (7, "own")]
+    rows += [(7, "another text under that id"), (None, "same")]
     docs = table(spark, rows, DOCUMENTS)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row[:2] for row in kept.collect()) == Counter(rows[1:])
+    assert Counter(row[:2] for row in kept.collect()) == Counter(rows[2:])
 
 
 def test_empty_table(spark):

@@ -52,10 +52,17 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows of the documents that ``near_duplicate_groups`` keeps."""
-    dropped = near_duplicate_groups(docs, settings).where("NOT kept").select("doc_id")
+    """The rows of the documents that ``near_duplicate_groups`` keeps.
+
+    Of rows that repeat both an id and a text, one stays, and the same one in every run.
+    """
+    ids = near_duplicate_groups(docs, settings).groupBy("doc_id", "kept").count()
+    affected = materialize(ids.where("NOT kept OR count > 1"))
     packed = docs.select(F.struct("*").alias("doc"), "doc_id")
-    return lookup_join(packed, dropped, ["doc_id"], "left_anti").select("doc.*")
+    single = lookup_join(packed, affected.select("doc_id"), ["doc_id"], "left_anti")
+    repeated = lookup_join(packed, affected.where("kept").select("doc_id"), ["doc_id"], "left_semi")
+    once = repeated.groupBy("doc_id", "doc.text").agg(F.expr("min_by(doc, to_json(doc)) AS doc"))
+    return single.select("doc.*").union(once.select("doc.*"))
 
 
 class _PairCheck:
