@@ -4,20 +4,36 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tests.exhaustive_trees import assert_exhaustive
 from tests.helpers import by_key, frame
 from wakeline import limits
 from wakeline.functions.scores import argmax, class_columns, class_names
-from wakeline.learning.boosting import training
+from wakeline.learning import presets
+from wakeline.learning.boosting import growing, shard_sums, training
+from wakeline.learning.boosting.binning import Binning, bin_numbers, find_thresholds
+from wakeline.learning.boosting.fitted import as_of_round, list_nodes
 from wakeline.learning.boosting.scoring import Scorer, score_boosted
-from wakeline.learning.boosting.settings import Boosting, Fit
-from wakeline.learning.boosting.training import PROPOSERS, fit_boosted, shard_of
+from wakeline.learning.boosting.settings import Boosting, Fit, every_fit
+from wakeline.learning.boosting.training import fit_boosted
 from wakeline.learning.draws import bootstrap_copies, uniform
 from wakeline.learning.validation import refit_on_all
+from wakeline.ledger import Ledger
 from wakeline.operators.metrics import f1_scores, losses
+from wakeline.storage import Location
 
 SCHEMA = "ship BIGINT, label INT, fold INT, features ARRAY<DOUBLE>"
+NAMES = list("abcde")
+
+VARIED_LEARNERS = [
+    presets.DEEP,
+    presets.DEEP_PER_CLASS,
+    replace(presets.WEIGHTED_LEAFY, leaves=6, min_leaf_rows=5, min_gain=0.01),
+    Boosting(leaves=5, row_sample=0.8, resample_every=3, feature_sample=0.8, per_class=True, l1=0.1),
+]
 
 
 def vessels_frame(spark, values, labels):
@@ -63,25 +79,110 @@ def test_the_first_split_and_its_scores_equal_an_exhaustive_search(spark, l1, l2
     (fit,) = fit_all(vessels, stump)
 
     is_training = np.arange(200) % 4 != 0
-    proposing = np.array([row[0] == 0 for row in vessels.select(shard_of(PROPOSERS)).collect()])
     weight = np.take(weights, labels) * is_training
     gradients = (1 / 3 - np.eye(3)[labels]) * weight[:, None]
 
-    def leaf(side, share=1.0):
+    def leaf(side):
         pull = gradients[side].sum(axis=0)
-        pull = np.sign(pull) * np.maximum(abs(pull) - l1 * share, 0)
-        curvature = weight[side].sum() * 2 / 3 + l2 * share
+        pull = np.sign(pull) * np.maximum(abs(pull) - l1, 0)
+        curvature = weight[side].sum() * 2 / 3 + l2
         return pull @ pull / curvature, -pull / curvature
 
     def merit(split):
-        """The split is chosen on the proposing shard, while the scores come from all shards."""
-        left, share = values[:, split[0]] <= split[1], proposing[is_training].mean()
-        return leaf(proposing & left, share)[0] + leaf(proposing & ~left, share)[0]
+        left = values[:, split[0]] <= split[1]
+        return leaf(left)[0] + leaf(~left)[0]
 
     feature, threshold = max(product(range(4), range(5)), key=merit)
     left = values[:, feature] <= threshold
-    assert (fit.forest.feature[0], fit.forest.threshold[0]) == (feature, threshold + 0.5)
-    np.testing.assert_allclose(fit.forest.scores[3:], [*leaf(left)[1], *leaf(~left)[1]], atol=1e-5)
+    assert fit.forest.feature[0] == feature and 0 < fit.forest.threshold[0] - threshold - 0.5 < 1e-7
+    np.testing.assert_allclose(fit.forest.scores[3:], [*leaf(left)[1], *leaf(~left)[1]], atol=1e-9)
+
+
+def test_rounds_1_to_64_equal_an_exhaustive_search(spark):
+    # No more training vessels than bins, so every gap between two values is a candidate.
+    vessels, learners = fleet(spark, 320), [replace(own, rounds=64) for own in VARIED_LEARNERS]
+    nodes = list_nodes(fit_boosted(vessels, every_fit(learners, [0])), NAMES).toPandas()
+    rows = vessels.where("fold != 0").toPandas()
+    values = pd.DataFrame(rows.features.tolist(), rows.ship, NAMES, float)
+    for model, learner in enumerate(learners):
+        own = nodes[nodes.model == model]
+        assert set(own.boost_round) == set(range(1, 65))
+        assert_exhaustive(own, values, rows.label.to_numpy(), learner)
+
+
+@pytest.mark.parametrize(("shard_rows", "rounds", "depth"), [(300, 10, 3), (90, 1, 6)])
+def test_any_number_of_shards_gives_the_same_fits(
+    vessels, set_limit, monkeypatch, shard_rows, rounds, depth
+):
+    learners = [replace(own, rounds=rounds, depth=depth) for own in VARIED_LEARNERS]
+    learners += [replace(learners[0], split_classes=2, rate=2.0, metric="log_loss", patience=1)]
+    whole = fit_all(vessels, *learners)
+    set_limit(limits.SHARD_ROWS, shard_rows)
+    monkeypatch.setattr(growing, "FAN_IN", 3)
+    assert fit_all(vessels, *learners) == whole
+
+
+def test_fits_depend_neither_on_blocks_nor_on_kept_histograms(vessels, monkeypatch):
+    learners = [replace(own, rounds=12, metric="macro_f1", patience=4) for own in VARIED_LEARNERS]
+    in_one_block = fit_all(vessels, *learners)
+    monkeypatch.setattr(training, "BLOCK_ROUNDS", 5)
+    monkeypatch.setattr(shard_sums, "_KEPT_BYTES", 0)
+    assert fit_all(vessels, *learners) == in_one_block
+
+
+def test_a_stopped_fit_grows_no_finished_block_again(spark, vessels, monkeypatch, tmp_path):
+    learner, ledger, grown = Boosting(rounds=12), Ledger(Location(spark, str(tmp_path))), []
+    undisturbed = fit_all(vessels, learner)
+
+    def stopping_once(shards, rounds):
+        grown.append(rounds[0].start)
+        if len(grown) == 3:
+            raise InterruptedError
+        return growing.grow_block(shards, rounds)
+
+    monkeypatch.setattr(training, "BLOCK_ROUNDS", 4)
+    monkeypatch.setattr(training, "grow_block", stopping_once)
+    with pytest.raises(InterruptedError):
+        fit_all(vessels, learner, ledger=ledger)
+    assert fit_all(vessels, learner, ledger=ledger) == undisturbed and grown == [0, 4, 8, 8]
+
+
+def test_thresholds_cut_a_sample_into_even_bins_and_ignore_rounding_noise(spark):
+    rng = np.random.default_rng(5)
+    values = np.c_[rng.exponential(size=4000), rng.choice([0.3, 0.1 + 0.2, 1.0, np.nan], 4000)]
+    whole, sampled = Binning(9, 10, 4000), Binning(9, 10, 1000)
+    found = find_thresholds(vessels_frame(spark, values, [0] * 4000), [whole, sampled], 4000)
+    sizes = {own: np.bincount(bin_numbers(values, found[own])[:, 0]) for own in found}
+    assert sizes[whole].tolist() == [400] * 10 and 0 < np.ptp(sizes[sampled]) < 200
+    assert found[whole][1, :3] == pytest.approx([-np.inf, 0.65, np.inf])
+
+
+def test_every_round_is_scored_as_the_model_cut_back_to_it(vessels):
+    learners = [Boosting(rounds=5, depth=3, per_class=per_class) for per_class in (False, True)]
+    fitted = fit_boosted(vessels, every_fit(learners, [0]))
+    staged = Scorer(fitted).score_every_round(vessels)
+    shorter = fit_boosted(vessels, every_fit([replace(own, rounds=2) for own in learners], [0]))
+    kept = ["best_round", "gains", "covers", "n_splits", "forest"]
+    assert as_of_round(fitted, F.lit(2)).select(kept).exceptAll(shorter.select(kept)).isEmpty()
+    expected = sorted(score_boosted(vessels, shorter).collect())
+    assert sorted(staged.where("boost_round = 2").collect()) == expected and len(expected) == 300
+
+
+def test_a_thousand_classes_are_measured_and_scored_as_lists(spark):
+    values = np.random.default_rng(1).random((2400, 2))
+    labels = np.where(values[:, 0] < 0.5, values[:, 1] * 4, 4 + values[:, 1] * 996).astype(int)
+    vessels = vessels_frame(spark, values, labels)
+    fitted = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=6, rate=1, split_classes=16))], 1000)
+    fit, rows = fitted.drop("forest").first(), Scorer(fitted, 1000).score_as_lists(vessels).toArrow()
+    truth, shares = rows["label"].to_numpy(), np.stack(rows["probs"].to_numpy())
+    guess = shares.argmax(axis=1)
+    f1 = [
+        2 * np.sum((truth == c) & (guess == c)) / (np.sum(truth == c) + np.sum(guess == c))
+        for c in {*truth, *guess}
+    ]
+    assert shares.shape == (600, 1000) and np.mean((guess == truth)[truth < 4]) > 0.95
+    assert fit.macro_f1[-1] == pytest.approx(np.mean(f1))
+    assert fit.log_loss[-1] == pytest.approx(-np.log(shares[np.arange(600), truth]).mean())
 
 
 def test_trees_depend_neither_on_partitioning_nor_on_other_fits(vessels, monkeypatch):
@@ -95,15 +196,19 @@ def test_trees_depend_neither_on_partitioning_nor_on_other_fits(vessels, monkeyp
     assert fit_all(vessels.repartition(5), *learners) == together
 
 
-@pytest.mark.parametrize(("shard_rows", "most_seen"), [(8192, 200), (50, 75)])
-def test_no_task_sees_more_than_a_shard(vessels, monkeypatch, shard_rows, most_seen):
+@pytest.mark.parametrize(("shard_rows", "most_seen"), [(150, 200), (50, 75)])
+def test_no_task_sees_more_than_a_shard(vessels, monkeypatch, set_limit, shard_rows, most_seen):
     kind, n_passes = type(vessels), []
     map_in_arrow = kind.mapInArrow
 
     def watched(shards, work, schema):
+        if "features" in shards.columns:
+            # Binning streams the input where it lies, batch by batch.
+            return map_in_arrow(shards, work, schema)
+
         def guarded(batches):
             batches = list(batches)
-            n_vessels = sum(len(ids) // 8 for batch in batches for ids in batch["ship"].to_pylist())
+            n_vessels = sum(len(ids) // 8 for rows in batches for ids in rows["ships"].to_pylist())
             if n_vessels > most_seen:
                 raise AssertionError(f"a task was given {n_vessels} vessels")
             return work(iter(batches))
@@ -112,7 +217,8 @@ def test_no_task_sees_more_than_a_shard(vessels, monkeypatch, shard_rows, most_s
         return map_in_arrow(shards, guarded, schema)
 
     monkeypatch.setattr(kind, "mapInArrow", watched)
-    fit = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=32))], shard_rows=shard_rows).first()
+    set_limit(limits.SHARD_ROWS, shard_rows)
+    fit = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=2, depth=2))]).first()
     assert len(n_passes) == 6 and fit.n_train + fit.n_valid == 600 and fit.error_rate[-1] < 0.15
 
 
@@ -155,11 +261,12 @@ def test_held_out_vessels_never_shape_the_trees(vessels):
 
 
 def test_settings_limit_the_trees(spark):
-    vessels = fleet(spark, PROPOSERS * 600)
+    vessels = fleet(spark, 2400)
     free = Boosting(rounds=5, depth=8, min_leaf_weight=0.0, l2=0.0)
     limited = [{"depth": 2}, {"leaves": 6}, {"min_leaf_rows": 400}, {"min_gain": 1e6}, {"bins": 2}]
+    limited += [{"leaves": 12}]
     fits = fit_all(vessels, free, *(replace(free, **change) for change in limited))
-    unlimited, shallow, six_leaves, big_leaves, unsplit, two_bins = fits
+    unlimited, shallow, six_leaves, big_leaves, unsplit, two_bins, twelve_leaves = fits
     assert leaves_per_tree(unlimited).min() > 10 and max(unlimited.forest.depths) == 8
     assert max(shallow.forest.depths) == 2
     assert set(leaves_per_tree(six_leaves)) == {6}
@@ -167,13 +274,16 @@ def test_settings_limit_the_trees(spark):
     assert set(leaves_per_tree(unsplit)) == {1} and sum(unsplit.gains) == 0
     # Two bins of three features, and those and a gap in a fourth, make 24 cells.
     assert leaves_per_tree(two_bins).max() <= 24 and max(two_bins.forest.depths) <= 5
-    assert max(six_leaves.forest.depths) > 3
+    # Splits are made best first, so these trees are deeper than their leaves require.
+    assert min(twelve_leaves.forest.depths) > 4
 
 
 def test_class_weights_favour_their_class(vessels):
     learner = Boosting(rounds=10, depth=2)
-    plain, weighted = fit_all(vessels, learner, replace(learner, class_weights=(1, 200, 1)))
-    assert sum(weighted.confusion[1::3]) > sum(plain.confusion[1::3])
+    fits = every_fit([learner, replace(learner, class_weights=(1, 200, 1))], [0])
+    scores = score_boosted(vessels, fit_boosted(vessels, fits))
+    chosen = dict(scores.where(argmax(class_columns()) == 1).groupBy("model").count().collect())
+    assert chosen[1] > chosen[0]
 
 
 @pytest.mark.parametrize("n_classes", [2, 6])
@@ -187,8 +297,10 @@ def test_any_number_of_classes(spark, n_classes):
     assert np.mean(shares.argmax(axis=1) == scores.label) > 0.9
 
 
-def test_empty_sides_of_a_fold_do_not_stop_a_fit(spark):
-    vessel = vessels_frame(spark, np.ones((1, 2)), [2])
+@pytest.mark.parametrize("n_shards", [1, 3])
+def test_empty_sides_of_a_fold_do_not_stop_a_fit(spark, set_limit, n_shards):
+    set_limit(limits.SHARD_ROWS, 1)
+    vessel = vessels_frame(spark, np.ones((n_shards, 2)), [2] * 3).withColumn("fold", F.lit(0))
     learner = Boosting(rounds=4, metric="log_loss", patience=2)
     fits = by_key(fit_boosted(vessel, [Fit(0, 0, learner), Fit(0, 1, learner)]), "fold")
     assert (fits[0].n_train, fits[0].best_round) == (0, 1)
@@ -202,7 +314,16 @@ def test_fitting_without_vessels_is_refused(vessels):
 
 
 @pytest.mark.parametrize(
-    "change", [{"rounds": 0}, {"bins": 256}, {"row_sample": 0}, {"metric": "auc"}, {"patience": 3}]
+    "change",
+    [
+        {"rounds": 0},
+        {"bins": 256},
+        {"depth": 31},
+        {"row_sample": 0},
+        {"metric": "auc"},
+        {"patience": 3},
+        {"split_classes": 4, "per_class": True},
+    ],
 )
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):

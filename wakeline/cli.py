@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from wakeline.plans import (
     classify,
     evaluate,
+    explain,
     explore,
     features,
     ingest,
@@ -32,6 +33,7 @@ JOB_MODULES = (
     prepare,
     learners,
     tuning,
+    explain,
     classify,
     evaluate,
     submit,

@@ -1,5 +1,12 @@
 """Multiclass gradient-boosted trees on vessels that are spread over the cluster.
 
-MLlib's boosted trees are binary, have no penalties, leaf limit or patience, and spend a Spark job
-on every level of every tree. Here all folds and settings share three passes per block of rounds.
+MLlib's boosted trees are binary, have no penalties, leaf limit or patience, and give every fold and
+class Spark jobs of its own. Here they all share their passes over the vessels.
+
+    binning   candidate thresholds, shared by all shards of a fit
+    shards    the table of binned vessels and their scores
+    growing   splits and leaves, from sums over all shards
+    training  blocks of rounds, learning curves and stopping
+    scoring   probabilities from fitted trees
+    fitted    the table of fitted models, and the nodes of their trees
 """

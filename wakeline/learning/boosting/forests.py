@@ -1,7 +1,10 @@
 """Trees as plain arrays over their nodes.
 
-A node sends a vessel to ``left`` unless its value of ``feature`` is above ``threshold``, and then
-to the next node. Missing values go left. A leaf points to itself and has an infinite threshold.
+Nodes are listed by ``tree`` and ``node`` number; the root is 1, and n has the children 2n and
+2n + 1. A node sends a vessel to the place ``left`` unless its value of ``feature`` is above
+``threshold``, and then to the next place. Missing values go left. A leaf has no ``gain``, points to
+itself and has an infinite threshold. Its ``scores`` are what it adds to the raw scores of its
+tree's classes. The trees of a round follow one another in class order.
 """
 
 from collections.abc import Sequence
@@ -9,40 +12,89 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
+from wakeline.functions.arrays import from_matrix, to_matrix
+
 # ``roots`` and ``depths`` have an entry per tree, all other arrays one per node.
 Forest = dict[str, np.ndarray]
 
-OUTLINE_FIELDS = {
-    **dict.fromkeys(("roots", "depths", "feature", "left"), pa.list_(pa.int64())),
-    "threshold": pa.list_(pa.float64()),
+NODE_FIELDS = {
+    **dict.fromkeys(("tree", "node", "feature"), pa.int32()),
+    "n_vessels": pa.int64(),
+    **dict.fromkeys(("threshold", "gain", "cover", "residual"), pa.float64()),
 }
 
-# A stored forest also has ``scores``: per node and class, what it adds to the raw score.
-FOREST_TYPE = pa.struct({**OUTLINE_FIELDS, "scores": pa.list_(pa.float64())})
+# While fits are running, their trees are tables with a row per node.
+NODE_SCHEMA = pa.schema({"fit": pa.int32(), **NODE_FIELDS, "scores": pa.list_(pa.float64())})
+
+# A finished forest is one value, with the scores of all nodes in a row.
+FOREST_TYPE = pa.struct(
+    {
+        **dict.fromkeys(("roots", "depths", "left"), pa.list_(pa.int64())),
+        **{name: pa.list_(kind) for name, kind in NODE_FIELDS.items()},
+        "scores": pa.list_(pa.float64()),
+    }
+)
+
+_PER_NODE = (*NODE_FIELDS, "scores")
+
+
+def linked(nodes: Forest) -> Forest:
+    """Add ``roots``, ``depths`` and ``left`` to nodes that are listed in order."""
+    places, is_root, is_split = np.arange(len(nodes["node"])), nodes["node"] == 1, nodes["gain"] > 0
+    # Ahead of a split's children come all roots so far, and the children of all earlier splits.
+    left = np.where(is_split, is_root.cumsum() + 2 * (is_split.cumsum() - 1), places)
+    depths = np.log2(np.maximum.reduceat(nodes["node"], places[is_root])).astype(int)
+    return nodes | {"roots": places[is_root], "depths": depths, "left": left}
 
 
 def join_forests(forests: Sequence[Forest]) -> Forest:
     """The trees of all forests, in order."""
-    starts = np.cumsum([0, *(len(forest["left"]) for forest in forests)])
-    moved = [
-        forest | {"roots": forest["roots"] + start, "left": forest["left"] + start}
-        for forest, start in zip(forests, starts)
-    ]
-    return {name: np.concatenate([forest[name] for forest in moved]) for name in forests[0]}
+    return linked({name: np.concatenate([each[name] for each in forests]) for name in _PER_NODE})
 
 
 def first_trees(forest: Forest, n_trees: int) -> Forest:
     """The beginning of a forest."""
-    n_nodes = np.append(forest["roots"], len(forest["left"]))[n_trees]
-    per_tree = {name: forest[name][:n_trees] for name in ("roots", "depths")}
-    return {name: values[:n_nodes] for name, values in forest.items()} | per_tree
+    return linked({name: forest[name][forest["tree"] < n_trees] for name in _PER_NODE})
+
+
+def to_node_rows(fit: int, forest: Forest) -> pa.RecordBatch:
+    """A forest as rows of ``NODE_SCHEMA``."""
+    plain = [np.full(len(forest["node"]), fit), *(forest[name] for name in NODE_FIELDS)]
+    return pa.record_batch([*plain, from_matrix(forest["scores"])], schema=NODE_SCHEMA)
+
+
+def from_node_rows(rows: pa.Table) -> Forest:
+    """The forest of one fit's rows of ``NODE_SCHEMA``, which may come in any order."""
+    rows = rows.sort_by([("tree", "ascending"), ("node", "ascending")])
+    plain = {name: rows[name].to_numpy() for name in NODE_FIELDS}
+    return linked(plain | {"scores": to_matrix(rows["scores"])})
+
+
+def from_stored(value: pa.StructScalar) -> Forest:
+    """The forest of a value of ``FOREST_TYPE``."""
+    forest = {name: values.values.to_numpy() for name, values in value.items()}
+    return forest | {"scores": forest["scores"].reshape(len(forest["left"]), -1)}
 
 
 def find_leaves(forest: Forest, values: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
-    """Per tree and vessel, the leaf that the vessel's feature values lead to."""
+    """Per tree and vessel, the place of the leaf that the vessel's feature values lead to."""
     nodes = np.repeat(forest["roots"][trees, None], len(values), axis=1)
     row_starts = np.arange(len(values)) * values.shape[1]
     for _ in range(forest["depths"][trees].max()):
         above = values.take(row_starts + forest["feature"][nodes]) > forest["threshold"][nodes]
         nodes = forest["left"][nodes] + above
     return nodes
+
+
+def count_rounds(forest: Forest, n_classes: int) -> int:
+    """The rounds that a forest holds."""
+    return len(forest["roots"]) * forest["scores"].shape[1] // n_classes
+
+
+def round_scores(forest: Forest, values: np.ndarray, rounds: range, n_classes: int) -> np.ndarray:
+    """What some of a forest's rounds add to the raw scores, by (round, vessel, class)."""
+    width = forest["scores"].shape[1]
+    n_trees = n_classes // width
+    leaves = find_leaves(forest, values, slice(rounds.start * n_trees, rounds.stop * n_trees))
+    added = forest["scores"].take(leaves, axis=0).reshape(-1, n_trees, len(values), width)
+    return added.transpose(0, 2, 1, 3).reshape(-1, len(values), n_classes)

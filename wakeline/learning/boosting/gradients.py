@@ -1,105 +1,64 @@
-"""The sums that Spark adds up per leaf, and the leaf scores and pruning that follow from them.
+"""The sums that are added up over the shards, and the leaf scores and gains that follow from them.
 
-A vessel contributes a column of *sums*: its log-loss gradient for every class, the loss curvature,
-and a count of 1. The curvature is the Hessian's trace, which bounds it for all classes at once.
+For each tree of a round, a vessel contributes a column of *sums*: its residual (class membership
+less probability) for each of the tree's classes, the loss curvature, and a count of 1. The
+curvature adds up p(1 - p) over those classes; this trace bounds the Hessian for all of them.
+
+Sums are rounded to a binary grid on which no total loses a digit. Adding them is then exact, in any
+order and any grouping, which is why the number of shards cannot change a tree.
 """
 
+import math
+
 import numpy as np
 
 from wakeline.functions.arrays import softmax
-from wakeline.learning.boosting.forests import Forest
 from wakeline.learning.boosting.settings import Boosting
 
 # The places of these two among the sums.
 CURVATURE, COUNT = -2, -1
 
-# Tasks round their totals to multiples of this, so that the order of adding them does not matter.
-RESOLUTION = 2.0**-20
-
-# Newton steps are cut off here, since a leaf of confidently wrong vessels has no curvature.
-MAX_STEP = 4.0
+# Stands in for a penalty of 0, so that a leaf without curvature is no division by 0.
+_LEAST_PENALTY = 1e-16
 
 
-def on_grid(values: np.ndarray) -> np.ndarray:
-    """Round to multiples of ``RESOLUTION``."""
-    return np.rint(values / RESOLUTION) * RESOLUTION
+def on_grid(values: np.ndarray, largest_total: float) -> np.ndarray:
+    """Round as finely as a double can hold every total up to ``largest_total``."""
+    steps_per_unit = 2.0 ** (52 - math.ceil(math.log2(largest_total)))
+    return np.rint(values * steps_per_unit) / steps_per_unit
 
 
-def vessel_sums(scores: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
-    """The sums of vessels with these raw scores, by (sum, vessel)."""
+def vessel_sums(
+    scores: np.ndarray, labels: np.ndarray, settings: Boosting, n_vessels: int
+) -> np.ndarray:
+    """The sums of some of ``n_vessels`` vessels with these raw scores, by (tree, sum, vessel)."""
     shares = softmax(np.asfortranarray(scores)).T
-    sums = np.ones((len(shares) + 2, len(labels)))
-    sums[:CURVATURE] = shares - (np.arange(len(shares))[:, None] == labels)
-    sums[CURVATURE] -= np.square(shares).sum(axis=0)
-    if settings.class_weights is not None:
-        sums[:COUNT] *= np.take(settings.class_weights, labels)
-    return sums
-
-
-def node_sums(sums: np.ndarray, nodes: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Add up vessels' sums by the node that each is in."""
-    return np.array([np.bincount(nodes, values, n_nodes) for values in sums], float)
+    n_trees = settings.trees_per_round(len(shares))
+    by_tree = n_trees, len(shares) // n_trees, len(labels)
+    residuals = ((np.arange(len(shares))[:, None] == labels) - shares).reshape(by_tree)
+    curvature = (shares * (1 - shares)).reshape(by_tree).sum(axis=1, keepdims=True)
+    weights = np.array(settings.class_weights or np.ones(len(shares)))
+    weighted = np.hstack([residuals, curvature]) * weights[labels]
+    return np.hstack([on_grid(weighted, n_vessels * weights.max()), np.ones_like(curvature)])
 
 
 def leaf_scores(sums: np.ndarray, settings: Boosting) -> np.ndarray:
     """Per node and class, what a leaf adds to the raw score: a shrunken Newton step."""
-    steps = -_pulls(sums, settings) / (sums[CURVATURE] + settings.l2 + RESOLUTION)
-    return settings.rate * steps.clip(-MAX_STEP, MAX_STEP).T
-
-
-def split_gains(left: np.ndarray, whole: np.ndarray, settings: Boosting) -> np.ndarray:
-    """The loss saved by splitting ``left`` off from ``whole``; 0 where the settings forbid it."""
-    right = whole - left
-    gains = (_merit(left, settings) + _merit(right, settings) - _merit(whole, settings)) / 2
-    allowed = gains > settings.min_gain + RESOLUTION
-    allowed &= np.minimum(left[COUNT], right[COUNT]) >= settings.min_leaf_rows
-    allowed &= np.minimum(left[CURVATURE], right[CURVATURE]) >= settings.min_leaf_weight
-    return gains * allowed
-
-
-def settle(outline: Forest, sums: np.ndarray, settings: Boosting) -> Forest:
-    """Prune proposed trees and score their leaves, given each leaf's sums over all vessels.
-
-    Splits are admitted best first up to the leaf limit, where none counts as better than a split
-    above it. The result also has the ``gain`` of each split.
-    """
-    left, roots, n_levels = outline["left"], outline["roots"], outline["depths"].max()
-    nodes = np.arange(len(left))
-    inner = nodes[left != nodes]
-    parent = nodes.copy()
-    parent[left[inner]] = parent[left[inner] + 1] = inner
-    for _ in range(n_levels):
-        sums[:, inner] = sums[:, left[inner]] + sums[:, left[inner] + 1]
-
-    gain = np.zeros(len(nodes))
-    gain[inner] = split_gains(sums[:, left[inner]], sums[:, inner], settings)
-    priority, depth = gain, np.zeros_like(nodes)
-    for _ in range(n_levels):
-        priority, depth = np.minimum(priority, priority[parent]), depth[parent] + (parent != nodes)
-    root = roots[np.searchsorted(roots, nodes, side="right") - 1]
-    rank = np.argsort(np.lexsort((-priority, root))) - root
-    is_split = (priority > 0) & (rank + 1 < (settings.leaves or np.inf))
-
-    kept = is_split[parent] | (parent == nodes)
-    renumbered = np.cumsum(kept) - 1
-    return {
-        "roots": renumbered[roots],
-        "depths": np.maximum.reduceat(depth * kept, roots),
-        "feature": (outline["feature"] * is_split)[kept],
-        "left": renumbered[np.where(is_split, left, nodes)][kept],
-        "threshold": np.where(is_split, outline["threshold"], np.inf)[kept],
-        "scores": leaf_scores(sums[:, kept], settings),
-        "gain": (gain * is_split)[kept],
-    }
+    steps = _pulls(sums, settings) / _stiffness(sums, settings)
+    return settings.rate * steps.clip(-settings.max_step, settings.max_step).T
+
+
+def loss_saved(sums: np.ndarray, settings: Boosting) -> np.ndarray:
+    """The loss that a full Newton step saves in a leaf with these sums, to second order."""
+    pulls = _pulls(sums, settings)
+    return np.einsum("cn,cn->n", pulls, pulls) / _stiffness(sums, settings) * 0.5
 
 
 def _pulls(sums: np.ndarray, settings: Boosting) -> np.ndarray:
-    """Each class's gradient, shrunk by the L1 penalty."""
-    gradients = sums[:CURVATURE]
-    return gradients - gradients.clip(-settings.l1, settings.l1) if settings.l1 else gradients
+    """Each class's residual, shrunk by the L1 penalty."""
+    residuals = sums[:CURVATURE]
+    return residuals - residuals.clip(-settings.l1, settings.l1) if settings.l1 else residuals
 
 
-def _merit(sums: np.ndarray, settings: Boosting) -> np.ndarray:
-    """Twice the loss that a leaf with these sums saves."""
-    pulls = _pulls(sums, settings)
-    return np.einsum("c...,c...->...", pulls, pulls) / (sums[CURVATURE] + settings.l2 + RESOLUTION)
+def _stiffness(sums: np.ndarray, settings: Boosting) -> np.ndarray:
+    return sums[CURVATURE] + (settings.l2 or _LEAST_PENALTY)

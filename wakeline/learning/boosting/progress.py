@@ -1,87 +1,75 @@
-"""How far a fit has come: its trees, its learning curves, and when to stop."""
+"""How far a fit has come: its learning curves, and when to stop."""
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Iterable, Mapping
 
-from wakeline.learning.boosting.forests import FOREST_TYPE, Forest, first_trees, join_forests
-from wakeline.learning.boosting.settings import METRICS, Fit
+from pyspark.sql import DataFrame
+
+from wakeline.functions.formulas import as_columns
+from wakeline.learning.boosting.settings import METRICS, Boosting
+from wakeline.operators.metrics import OVER_CLASSES, class_scores
 
 CURVES = (*METRICS, *(f"train_{metric}" for metric in METRICS))
 
-FITTED_SCHEMA = pa.schema(
-    {
-        "model": pa.int32(),
-        "fold": pa.int32(),
-        "n_train": pa.int64(),
-        "n_valid": pa.int64(),
-        "best_round": pa.int32(),
-        **dict.fromkeys(CURVES, pa.list_(pa.float64())),
-        "confusion": pa.list_(pa.int64()),
-        "gains": pa.list_(pa.float64()),
-        "n_splits": pa.list_(pa.int64()),
-        "forest": FOREST_TYPE,
-    }
-)
+# Rounds that are grown beyond those a fit is sure to need. They save passes and change no result.
+ROUNDS_AHEAD = 24
+
+# The value of some of the ``CURVES`` after one round.
+Measures = Mapping[str, float]
 
 
 class Progress:
-    """One fit's trees so far, and the measures on both sides of its fold after each."""
+    """One fit's measures on both sides of its fold, after each round so far."""
 
-    def __init__(self, fit: Fit, n_train: int) -> None:
-        self.fit, self.n_train = fit, n_train
-        self._blocks: list[Forest] = []
-        self._history: list[dict] = []
-        self._best_round = 0
+    def __init__(self, settings: Boosting) -> None:
+        self._settings = settings
+        self._history: list[Measures] = []
+        self.best_round = 0
 
     @property
     def finished(self) -> bool:
         """Whether the rounds or the patience have run out."""
-        settings, rounds = self.fit.settings, len(self._history)
-        return rounds == settings.rounds or rounds - self._best_round == settings.patience
-
-    def record(self, block: Forest, tallies: np.ndarray) -> None:
-        """Take a block of trees and their tallies, round by round until the fit has finished."""
-        self._blocks.append(block)
-        for (trained, held_out), (train_loss, loss) in zip(*tallies):
-            measures = dict(zip(CURVES, _measure(held_out, loss) + _measure(trained, train_loss)))
-            self._history.append(measures | {"confusion": held_out.astype(np.int64)})
-            best = self._history[self._best_round - 1]
-            if self._best_round == 0 or _is_better(measures, best, self.fit.settings.metric):
-                self._best_round = len(self._history)
+        settings, rounds = self._settings, len(self._history)
+        return rounds == settings.rounds or rounds - self.best_round == settings.patience
+
+    def next_rounds(self, most: int) -> range:
+        """The rounds to grow before the fit is measured again, counted from 0."""
+        start, end = len(self._history), self._settings.rounds
+        if self._settings.patience is not None:
+            end = min(end, self.best_round + self._settings.patience + ROUNDS_AHEAD)
+        return range(start, min(end, start + most))
+
+    def record(self, block: Iterable[Measures]) -> None:
+        """Take the measures of some rounds, one by one until the fit has finished."""
+        for measures in block:
+            self._history.append(measures)
+            best = self._history[self.best_round - 1]
+            if self.best_round == 0 or _is_better(measures, best, self._settings.metric):
+                self.best_round = len(self._history)
             if self.finished:
                 break
 
-    def result(self, n_features: int) -> pa.RecordBatch:
-        """The fit's row of ``FITTED_SCHEMA``, with the trees up to the best round."""
-        forest = first_trees(join_forests(self._blocks), self._best_round)
-        confusion, gains = self._history[self._best_round - 1]["confusion"], forest.pop("gain")
-        row = {
-            "model": self.fit.model,
-            "fold": self.fit.fold,
-            "n_train": self.n_train,
-            "n_valid": confusion.sum(),
-            "best_round": self._best_round,
-            **{curve: [measures[curve] for measures in self._history] for curve in CURVES},
-            "confusion": confusion.ravel(),
-            "gains": np.bincount(forest["feature"], gains, n_features),
-            "n_splits": np.bincount(forest["feature"][gains > 0], minlength=n_features),
-            "forest": forest | {"scores": forest["scores"].ravel()},
-        }
-        return pa.RecordBatch.from_pylist([row], FITTED_SCHEMA)
-
-
-def _measure(confusion: np.ndarray, losses: np.ndarray) -> tuple[float | None, ...]:
-    """The ``METRICS`` of one side of a fold; ``None`` if it has no vessels."""
-    n_vessels, hits = confusion.sum(), confusion.diagonal()
-    if n_vessels == 0:
-        return (None,) * len(METRICS)
-    mentions = confusion.sum(axis=0) + confusion.sum(axis=1)
-    f1 = 2 * hits[mentions > 0] / mentions[mentions > 0]
-    return losses.sum() / n_vessels, (n_vessels - hits.sum()) / n_vessels, f1.sum() / len(f1)
-
-
-def _is_better(new: dict, best: dict, metric: str | None) -> bool:
-    if metric is None or new[metric] is None:
+    def curves(self) -> dict[str, list[float | None]]:
+        """Each of the ``CURVES``; ``None`` throughout on a side that has no vessels."""
+        return {curve: [measures.get(curve) for measures in self._history] for curve in CURVES}
+
+
+def measure_block(tallies: DataFrame, rounds: Mapping[int, range]) -> dict[int, list[Measures]]:
+    """Each fit's measures after each of its ``rounds``, from the tallies of all shards.
+
+    Spark adds them up by class and then over the classes, so two rows per round reach the driver.
+    """
+    keys = ["fit", "step", "held_out"]
+    formulas = OVER_CLASSES | {"log_loss": "sum(loss) / sum(n_vessels)"}
+    measured = class_scores(tallies, keys, "loss").groupBy(*keys).agg(*as_columns(formulas))
+    blocks = {fit: [{} for _ in own] for fit, own in rounds.items()}
+    for row in measured.toArrow().to_pylist():
+        prefix = "" if row["held_out"] else "train_"
+        blocks[row["fit"]][row["step"]] |= {prefix + metric: row[metric] for metric in METRICS}
+    return blocks
+
+
+def _is_better(new: Measures, best: Measures, metric: str | None) -> bool:
+    if metric not in new:
         # Without a measure nothing speaks against another round.
         return True
     return new[metric] > best[metric] if metric == "macro_f1" else new[metric] < best[metric]

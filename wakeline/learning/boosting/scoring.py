@@ -1,6 +1,6 @@
 """Score vessels with fitted forests."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -9,44 +9,81 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from wakeline.functions.arrays import softmax, to_matrix
+from wakeline.functions.arrays import from_matrix, softmax, to_matrix
 from wakeline.functions.gear import N_CLASSES
 from wakeline.functions.scores import class_names
-from wakeline.learning.boosting.forests import Forest, find_leaves
+from wakeline.learning.boosting.forests import Forest, count_rounds, from_stored, round_scores
 from wakeline.limits import BROADCAST_BYTES
+from wakeline.workspace import materialize
 
-# About this many (tree, vessel) pairs walk down together.
-_CHUNK_WALKS = 32_768
+# About this many raw scores are worked out at a time.
+_CHUNK_SCORES = 100_000
+
+# The parts of a forest that scoring needs.
+_WALKED = ("roots", "depths", "left", "feature", "threshold", "scores")
+
+# Gets a forest, feature values and the number of classes, and gives for some rounds their numbers
+# and the raw scores after each.
+_Walk = Callable[[Forest, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 class Scorer:
-    """The forests of some fits, broadcast once for any number of tables.
+    """The forests of some fits, for scoring any number of tables.
 
-    The forests are measured first. Beyond the broadcast limit they go out in several groups, each
-    with its own pass over the vessels.
+    The forests are measured first. Within the broadcast limit they are sent out once. Beyond it
+    they go out in groups, one after another, and each is withdrawn once its scores are stored.
+
+    A vessel with a ``fold`` is scored by the fits that held that fold out; one without, by all.
+    Each row has the vessel's columns but ``features``, and the fit's ``model`` and ``fit_fold``.
     """
 
     def __init__(self, fitted: DataFrame, n_classes: int = N_CLASSES) -> None:
-        self._n_classes = n_classes
-        self._groups = [_broadcast(group) for group in _within_limit(fitted)]
+        self._n_classes, self._groups = n_classes, _within_limit(fitted)
+        self._all = _broadcast(fitted) if len(self._groups) <= 1 else None
 
-    def score(self, vessels: DataFrame) -> DataFrame:
-        """Score ``vessels`` with the fits that never saw them.
+    def score_as_lists(self, vessels: DataFrame) -> DataFrame:
+        """Add the fit's ``best_round``, and the classes' raw ``scores`` and ``probs`` as lists."""
+        return self._apply(vessels, _final_scores).withColumnRenamed("boost_round", "best_round")
 
-        A vessel with a ``fold`` is scored by the fits that held that fold out; one without, by all.
-        Each row has the vessel's columns but ``features``, the fit's ``model``, ``fit_fold`` and
-        ``best_round``, raw scores ``z0``, ``z1``, ... and probabilities ``p0``, ``p1``, ....
-        """
-        per_class = class_names("z", self._n_classes) + class_names("p", self._n_classes)
-        added = dict.fromkeys(("model", "fit_fold", "best_round"), "int")
-        added |= dict.fromkeys(per_class, "double")
-        nulls = [f"{kind}(NULL) AS {name}" for name, kind in added.items()]
-        schema = vessels.drop("features").selectExpr("*", *nulls).schema
-
-        def score_group(group: Broadcast) -> DataFrame:
-            return vessels.mapInArrow(lambda rows: _score(rows, group.value, schema.names), schema)
-
-        return reduce(DataFrame.union, map(score_group, self._groups))
+    def score(self, vessels: DataFrame) -> DataFrame:
+        """Add ``best_round``, raw scores ``z0``, ``z1``, ... and probabilities ``p0``, ...."""
+        return self._spread(self.score_as_lists(vessels))
+
+    def score_every_round(self, vessels: DataFrame) -> DataFrame:
+        """As ``score``, with a row for the model as of each ``boost_round``."""
+        return self._spread(self._apply(vessels, _staged_scores))
+
+    def _spread(self, scored: DataFrame) -> DataFrame:
+        columns = [
+            f"{listed}[{label}] AS {name}"
+            for prefix, listed in (("z", "scores"), ("p", "probs"))
+            for label, name in enumerate(class_names(prefix, self._n_classes))
+        ]
+        return scored.selectExpr("*", *columns).drop("scores", "probs")
+
+    def _apply(self, vessels: DataFrame, walk: _Walk) -> DataFrame:
+        added = [f"int(NULL) AS {name}" for name in ("model", "fit_fold", "boost_round")]
+        added += [f"CAST(NULL AS ARRAY<DOUBLE>) AS {name}" for name in ("scores", "probs")]
+        schema, n_classes = vessels.drop("features").selectExpr("*", *added).schema, self._n_classes
+
+        def scored_by(fits: Broadcast) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for columns in _score(batch, fits.value, walk, n_classes):
+                        yield pa.record_batch(columns, schema.names)
+
+            return vessels.mapInArrow(run, schema)
+
+        def stored(group: DataFrame) -> DataFrame:
+            fits = _broadcast(group)
+            try:
+                return materialize(scored_by(fits))
+            finally:
+                fits.destroy()
+
+        if self._all is not None:
+            return scored_by(self._all)
+        return reduce(DataFrame.union, map(stored, self._groups))
 
 
 def score_boosted(vessels: DataFrame, fitted: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
@@ -68,32 +105,50 @@ def _within_limit(fitted: DataFrame) -> list[DataFrame]:
 
 
 def _broadcast(fitted: DataFrame) -> Broadcast:
-    described = fitted.select("model", "fold", "best_round", "forest").toArrow()
-    forests = [
-        {name: values.values.to_numpy() for name, values in forest.items()}
-        for forest in described["forest"]
-    ]
-    fits = [tuple(fit.values()) for fit in described.drop_columns("forest").to_pylist()]
-    return fitted.sparkSession.sparkContext.broadcast(list(zip(fits, forests)))
+    walked = f"struct({', '.join(f'forest.{name}' for name in _WALKED)}) AS forest"
+    models, folds, stored = fitted.selectExpr("model", "fold", walked).toArrow().columns
+    fits = zip(models.to_pylist(), folds.to_pylist(), map(from_stored, stored))
+    return fitted.sparkSession.sparkContext.broadcast(list(fits))
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], fits: list[tuple[tuple, Forest]], names: list[str]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for (model, fold, best_round), forest in fits:
-            unseen = batch
-            if "fold" in batch.schema.names:
-                unseen = batch.filter(pc.equal(batch["fold"], fold).fill_null(True))
-            if len(unseen):
-                raw = _raw_scores(forest, to_matrix(unseen["features"]))
-                tags = [np.full(len(raw), tag, np.int32) for tag in (model, fold, best_round)]
-                own = unseen.drop_columns("features").columns
-                yield pa.record_batch([*own, *tags, *raw.T, *softmax(raw).T], names)
-
-
-def _raw_scores(forest: Forest, values: np.ndarray) -> np.ndarray:
-    leaf_scores = forest["scores"].reshape(len(forest["left"]), -1)
-    step = max(1, _CHUNK_WALKS // len(values))
-    chunks = (slice(start, start + step) for start in range(0, len(forest["roots"]), step))
-    return sum(leaf_scores.take(find_leaves(forest, values, trees), 0).sum(0) for trees in chunks)
+    batch: pa.RecordBatch, fits: list[tuple[int, int, Forest]], walk: _Walk, n_classes: int
+) -> Iterator[list]:
+    step = _CHUNK_SCORES // n_classes + 1
+    for model, fold, forest in fits:
+        unseen = batch
+        if "fold" in batch.schema.names:
+            unseen = batch.filter(pc.equal(batch["fold"], fold).fill_null(True))
+        for chunk in (unseen.slice(start, step) for start in range(0, len(unseen), step)):
+            for rounds, raw in walk(forest, to_matrix(chunk["features"]), n_classes):
+                rows, raw = np.tile(np.arange(len(chunk)), len(rounds)), raw.reshape(-1, n_classes)
+                tags = np.broadcast_arrays(model, fold, rounds.repeat(len(chunk)))
+                own = chunk.drop_columns("features").take(rows).columns
+                yield [*own, *np.array(tags, np.int32), from_matrix(raw), from_matrix(softmax(raw))]
+
+
+def _additions(forest: Forest, values: np.ndarray, n_classes: int) -> Iterator[np.ndarray]:
+    """What all rounds add to the raw scores, a few rounds at a time."""
+    step = _CHUNK_SCORES // (len(values) * n_classes) + 1
+    for start in range(0, count_rounds(forest, n_classes), step):
+        yield round_scores(forest, values, range(start, start + step), n_classes)
+
+
+def _staged_scores(
+    forest: Forest, values: np.ndarray, n_classes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    # Rounds are added one by one, as in training, so vessels in the same leaves tie exactly.
+    so_far, n_rounds = 0.0, 0
+    for scores in _additions(forest, values, n_classes):
+        for added in scores:
+            so_far = np.add(so_far, added, out=added)
+        yield n_rounds + 1 + np.arange(len(scores)), scores
+        n_rounds += len(scores)
+
+
+def _final_scores(
+    forest: Forest, values: np.ndarray, n_classes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for rounds, scores in _staged_scores(forest, values, n_classes):
+        if rounds[-1] == count_rounds(forest, n_classes):
+            yield rounds[-1:], scores[-1:]

@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 MAX_BINS = 255
 
+# Node numbers double with every level, and are stored as 32-bit integers.
+MAX_DEPTH = 30
+
 METRICS = ("log_loss", "error_rate", "macro_f1")
 
 
@@ -14,36 +17,49 @@ class Boosting:
     """Settings of multiclass gradient-boosted trees.
 
     Attributes:
-        rounds: Most trees to grow. Each tree scores all classes.
+        rounds: Most rounds to run.
+        per_class: Whether a round grows one tree per class, rather than one that scores all.
         rate: Factor on every tree's scores.
         depth: Most splits from the root to a leaf.
         leaves: Most leaves per tree; the best splits are made first.
         bins: Quantile bins per feature, which give the candidate thresholds.
+        bin_rows: The quantiles are those of a random sample of about this many labelled vessels,
+            or of all if there are no more. Splits and leaves do not depend on it otherwise.
         min_leaf_rows: Fewest training vessels in a leaf.
         min_leaf_weight: Least loss curvature in a leaf; vessels already fitted well have little.
         min_gain: Least loss reduction that a split must bring.
         l1: Penalty on the absolute leaf scores.
         l2: Penalty on the squared leaf scores.
+        max_step: Largest leaf score before ``rate``; a leaf of confidently wrong vessels has no
+            curvature to limit it.
         row_sample: Share of the training vessels that each tree sees.
+        resample_every: Rounds after which that share is drawn anew.
         feature_sample: Share of the features that each tree sees.
+        split_classes: With more classes than this, a split is rated on this many random groups of
+            classes, drawn anew in every round. Leaves still score each class on its own.
         class_weights: Factor on each class's training loss.
         metric: The held-out measure that picks the round to keep; ``None`` keeps every round.
         patience: Stop after this many rounds in a row without a better ``metric``.
-        seed: Seed of the row and feature sampling.
+        seed: Seed of the row and feature sampling and of the groups of classes.
     """
 
     rounds: int = 100
+    per_class: bool = False
     rate: float = 0.1
     depth: int = 6
     leaves: int | None = None
     bins: int = MAX_BINS
+    bin_rows: int = 200_000
     min_leaf_rows: int = 1
     min_leaf_weight: float = 1.0
     min_gain: float = 0.0
     l1: float = 0.0
     l2: float = 1.0
+    max_step: float = 4.0
     row_sample: float = 1.0
+    resample_every: int = 1
     feature_sample: float = 1.0
+    split_classes: int | None = None
     class_weights: tuple[float, ...] | None = None
     metric: str | None = None
     patience: int | None = None
@@ -51,10 +67,14 @@ class Boosting:
 
     def __post_init__(self) -> None:
         problems = {
-            "rounds, depth and min_leaf_rows must be at least 1": (
-                min(self.rounds, self.depth, self.min_leaf_rows) < 1
+            "rounds, bin_rows, min_leaf_rows and resample_every must be at least 1": (
+                min(self.rounds, self.bin_rows, self.min_leaf_rows, self.resample_every) < 1
+            ),
+            f"depth must be from 1 to {MAX_DEPTH}": not 1 <= self.depth <= MAX_DEPTH,
+            "rate and max_step must be positive": min(self.rate, self.max_step) <= 0,
+            "split_classes must be at least 2, and needs trees that score all classes": (
+                self.split_classes is not None and (self.split_classes < 2 or self.per_class)
             ),
-            "rate must be positive": self.rate <= 0,
             "leaves must be at least 2": self.leaves is not None and self.leaves < 2,
             f"bins must be from 2 to {MAX_BINS}": not 2 <= self.bins <= MAX_BINS,
             "penalties, minimums and the seed must not be negative": (
@@ -71,6 +91,10 @@ class Boosting:
         if found := [message for message, present in problems.items() if present]:
             raise ValueError("; ".join(found))
 
+    def trees_per_round(self, n_classes: int) -> int:
+        """How many trees share the classes between them."""
+        return n_classes if self.per_class else 1
+
 
 class Fit(NamedTuple):
     """Learner number ``model``, fitted on every fold but ``fold`` and measured on that one."""

@@ -1,95 +1,156 @@
-"""What a task contributes to a fit from the shard of vessels that Spark hands it."""
+"""The vessels of some fits as a Spark table, with one row per fit and shard.
 
-import math
-from collections.abc import Iterator, Sequence
+A row holds its vessels' bin numbers, one byte per feature, and their raw scores so far. The table
+is a reliable checkpoint, so a lost executor costs one pass and not the rounds before it.
+"""
+
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from wakeline.functions.arrays import to_matrix
+from wakeline.learning.boosting.binning import Binning, bin_numbers
+from wakeline.learning.boosting.forests import count_rounds, from_node_rows
+from wakeline.learning.boosting.settings import Fit
+from wakeline.learning.boosting.shard_sums import Shard
+from wakeline.workspace import materialize
+
+# Each of these arrays of a shard is one binary value.
+_ARRAYS = {"ships": "i8", "labels": "i4", "held_out": "?", "bins": "u1", "scores": "f8"}
+_FIELDS = {"fit": pa.int32(), "shard": pa.int32(), **dict.fromkeys(_ARRAYS, pa.binary())}
+
+_TALLY = pa.struct(
+    {
+        **dict.fromkeys(("step", "held_out", "label", "pred_class", "n"), pa.int64()),
+        "loss": pa.float64(),
+    }
+)
+_ADVANCED = pa.schema({**_FIELDS, "tallies": pa.list_(_TALLY)})
+
+# Gets a fit's place in its group and one of its shards, and gives rows for Spark to add up or keep.
+Work = Callable[[int, Shard], Iterable[pa.RecordBatch]]
+
+
+class Fleet(NamedTuple):
+    """The size of a table of labelled vessels."""
 
-from wakeline.functions.arrays import softmax
-from wakeline.functions.scores import PROBABILITY_FLOOR
-from wakeline.learning.boosting.forests import Forest, find_leaves
-from wakeline.learning.boosting.gradients import COUNT, leaf_scores, node_sums, on_grid, vessel_sums
-from wakeline.learning.boosting.proposals import SplitFinder
-from wakeline.learning.boosting.settings import Boosting
-from wakeline.learning.draws import uniform
+    n_vessels: int
+    n_classes: int
+    n_shards: int
 
 
 @dataclass(frozen=True)
-class Shard:
-    """Some vessels, with the raw scores that one fit's trees have given them so far."""
-
-    ships: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-    values: np.ndarray
-    scores: np.ndarray
-
-    def without(self, fold: int) -> "Shard":
-        """The vessels of all other folds."""
-        return Shard(*(column[self.folds != fold] for column in vars(self).values()))
-
-    def propose(self, rounds: range, settings: Boosting, n_train: int) -> Iterator[Forest]:
-        """A tree outline per round, each for the errors that those before it leave."""
-        own = replace(self._share_of(settings, n_train), rate=min(1, settings.rate * rounds.step))
-        finder, scores = SplitFinder(self.values, settings.bins), self.scores
-        n_features = self.values.shape[1]
-        for number in rounds:
-            shuffled = np.random.default_rng([settings.seed, number]).permutation(n_features)
-            columns = shuffled[: max(1, round(settings.feature_sample * n_features))]
-            sums = self._sums(scores, number, settings)
-            tree = finder.outline(sums, sums[COUNT] > 0, columns, own)
-            [leaves] = find_leaves(tree, self.values)
-            scores = scores + leaf_scores(node_sums(sums, leaves, len(tree["left"])), own)[leaves]
-            yield tree
-
-    def leaf_sums(
-        self, outline: Forest, rounds: Sequence[int], settings: Boosting, n_train: int
-    ) -> np.ndarray:
-        """These vessels' sums per node of a block of trees.
-
-        A tree's gradients depend on the trees before it, whose scores are not settled yet. Within
-        the block, the shard's own estimate of those scores stands in for them.
-        """
-        own, scores, totals = self._share_of(settings, n_train), self.scores, []
-        sizes = np.diff(outline["roots"], append=len(outline["left"]))
-        leaves = find_leaves(outline, self.values) - outline["roots"][:, None]
-        for number, nodes, n_nodes in zip(rounds, leaves, sizes):
-            totals.append(node_sums(self._sums(scores, number, settings), nodes, n_nodes))
-            scores = scores + leaf_scores(totals[-1], own)[nodes]
-        return on_grid(np.hstack(totals))
-
-    def advance(self, block: Forest, fold: int) -> tuple[np.ndarray, np.ndarray]:
-        """The scores after a block of trees, and the tallies after each of them.
-
-        The tallies are a count and a log loss per (round, held out or not, label, prediction).
-        """
-        added = block["scores"].T.take(find_leaves(block, self.values), axis=1).cumsum(axis=1)
-        scores = added.transpose(1, 2, 0)
-        scores += self.scores
-        truth = softmax(scores)[:, np.arange(len(self.labels)), self.labels]
-        losses = -np.log(np.maximum(truth, PROBABILITY_FLOOR)).ravel()
-
-        n_rounds, _, n_classes = scores.shape
-        shape, rounds = (n_rounds, 2, n_classes, n_classes), np.arange(n_rounds)[:, None]
-        places = rounds, self.folds == fold, self.labels, scores.argmax(axis=2)
-        cells = np.ravel_multi_index(places, shape).ravel()
-        tallies = node_sums(np.array([np.ones_like(losses), losses]), cells, math.prod(shape))
-        return scores[-1], on_grid(tallies)
-
-    def _sums(self, scores: np.ndarray, number: int, settings: Boosting) -> np.ndarray:
-        """The vessels' sums in a round; all 0 for those that the round does not sample."""
-        sums = vessel_sums(scores, self.labels, settings)
-        if settings.row_sample < 1:
-            sums *= uniform(self.ships, settings.seed, number) < settings.row_sample
-        return sums
-
-    def _share_of(self, settings: Boosting, n_train: int) -> Boosting:
-        """The settings with their penalties and minimums scaled down to this shard."""
-        share = len(self.ships) / max(n_train, 1)
-        scaled = ("l1", "l2", "min_gain", "min_leaf_weight")
-        return replace(
-            settings,
-            min_leaf_rows=max(1, math.ceil(settings.min_leaf_rows * share)),
-            **{name: getattr(settings, name) * share for name in scaled},
+class ShardTable:
+    """The shards of a group of fits. A fit is known by its place in ``fits``."""
+
+    fleet: Fleet
+    fits: Sequence[Fit]
+    rows: DataFrame
+
+    @classmethod
+    def deal(
+        cls,
+        labelled: DataFrame,
+        fleet: Fleet,
+        fits: Sequence[Fit],
+        thresholds: Mapping[Binning, np.ndarray],
+    ) -> "ShardTable":
+        """Bin the vessels where they lie, and hash them into shards, with raw scores of 0."""
+        binnings = [Binning.of(fit) for fit in fits]
+        uses = [
+            (thresholds[binning], [fit for fit, own in enumerate(binnings) if own == binning])
+            for binning in set(binnings)
+        ]
+
+        def bin_vessels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                values, vessels = to_matrix(batch["features"]), batch.drop_columns("features")
+                for own, places in uses:
+                    bins = pa.array(map(bytes, bin_numbers(values, own)), pa.binary())
+                    users = pa.repeat(pa.scalar(places, pa.list_(pa.int32())), len(batch))
+                    yield vessels.append_column("bins", bins).append_column("fits", users)
+
+        def pack(rows: pa.Table) -> pa.Table:
+            fit, shard = rows["fit"][0].as_py(), rows["shard"][0].as_py()
+            ships, labels, folds = (rows[name].to_numpy() for name in ("ship", "label", "fold"))
+            bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8)
+            scores = np.zeros((len(rows), fleet.n_classes))
+            row = _packed(fit, shard, (ships, labels, folds == fits[fit].fold, bins, scores))
+            return pa.Table.from_pylist([row], pa.schema(_FIELDS))
+
+        shard = f"int(pmod(xxhash64(ship, 'shard'), {fleet.n_shards})) AS shard"
+        binned = labelled.selectExpr(shard, "ship", "label", "fold", "features").mapInArrow(
+            bin_vessels, "shard INT, ship LONG, label INT, fold INT, bins BINARY, fits ARRAY<INT>"
         )
+        copies = binned.withColumn("fit", F.explode("fits")).drop("fits")
+        shards = _by_shard(copies, range(len(fits)), fleet.n_shards)
+        schema = from_arrow_schema(pa.schema(_FIELDS))
+        return cls(fleet, fits, materialize(shards.applyInArrow(pack, schema)))
+
+    def map(self, work: Work, active: Collection[int], schema: pa.Schema) -> DataFrame:
+        """The rows that ``work`` gives for every shard of the active fits, with their ``shard``."""
+        fleet, fits = self.fleet, self.fits
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_struct_array()):
+                for rows in work(row["fit"].as_py(), _unpacked(row, fleet, fits)):
+                    yield rows.append_column("shard", pa.repeat(row["shard"], len(rows)))
+
+        chosen = self.rows.where(F.col("fit").isin(list(active)))
+        return chosen.mapInArrow(run, from_arrow_schema(schema).add("shard", "integer"))
+
+    def advance(self, nodes: DataFrame, active: Collection[int]) -> tuple["ShardTable", DataFrame]:
+        """The active fits' shards after a block of rounds, and the tallies of each of its steps.
+
+        The block's ``nodes`` meet the shards in a shuffle, so no tree is collected or broadcast.
+        """
+        fleet, fits = self.fleet, self.fits
+
+        def apply(own: pa.Table, block: pa.Table) -> pa.Table:
+            if len(own) == 0:
+                return _ADVANCED.empty_table()
+            [row], trees, tallies = own.to_struct_array(), from_node_rows(block), []
+            shard = _unpacked(row, fleet, fits)
+            for step in range(count_rounds(trees, fleet.n_classes)):
+                shard = shard.after(trees, step)
+                counted = shard.tallies()
+                tallies.append(counted | {"step": np.full_like(counted["n"], step)})
+            columns = [np.concatenate([part[name] for part in tallies]) for name in _TALLY.names]
+            entries = pa.StructArray.from_arrays(columns, type=_TALLY)
+            arrays = [getattr(shard, name) for name in _ARRAYS]
+            packed = _packed(row["fit"].as_py(), row["shard"].as_py(), arrays)
+            listed = pa.ListArray.from_arrays([0, len(entries)], entries)
+            return pa.Table.from_pylist([packed], pa.schema(_FIELDS)).append_column("tallies", listed)
+
+        copies = nodes.withColumn("shard", F.expr(f"explode(sequence(0, {fleet.n_shards - 1}))"))
+        shards, blocks = (_by_shard(side, active, fleet.n_shards) for side in (self.rows, copies))
+        advanced = shards.cogroup(blocks).applyInArrow(apply, from_arrow_schema(_ADVANCED))
+        advanced = materialize(advanced)
+        tallies = advanced.select("fit", F.inline("tallies"))
+        return replace(self, rows=advanced.drop("tallies")), tallies
+
+
+def _by_shard(rows: DataFrame, active: Collection[int], n_shards: int) -> GroupedData:
+    """Group the active fits' rows by fit and shard, and deal the groups out evenly."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = min(len(active) * n_shards, max(n_shards, cores))
+    place = f"array_position(array({', '.join(map(str, active))}), fit)"
+    parts = rows.where(f"{place} > 0").selectExpr("*", f"int({place} * {n_shards} + shard) part")
+    return parts.repartitionById(n_partitions, "part").groupBy("part")
+
+
+def _packed(fit: int, shard: int, arrays: Sequence[np.ndarray]) -> dict:
+    values = (np.asarray(array, kind).tobytes() for array, kind in zip(arrays, _ARRAYS.values()))
+    return {"fit": fit, "shard": shard, **dict(zip(_ARRAYS, values))}
+
+
+def _unpacked(row: pa.StructScalar, fleet: Fleet, fits: Sequence[Fit]) -> Shard:
+    *plain, bins, scores = (np.frombuffer(row[n].as_buffer(), kind) for n, kind in _ARRAYS.items())
+    matrices = (values.reshape(len(plain[0]), -1) for values in (bins, scores))
+    return Shard(fits[row["fit"].as_py()].settings, fleet.n_vessels, *plain, *matrices)

@@ -1,70 +1,62 @@
 """Fit any number of boosted models, such as all folds of all settings, on one table of vessels.
 
-The vessels are hashed into shards of bounded size, at least four, and no task sees more than one.
-Rounds are added in blocks, and each block takes three passes that a group of fits shares:
+The vessels are binned and hashed into shards of bounded size, so a fit has more tasks the more
+vessels there are. Rounds are added in blocks. A block's trees are grown from sums over all shards
+and stored; then the shards take them into their scores, and Spark adds up the learning curves.
 
-1. Four shards, in rotation, propose the splits of the block's trees from their own vessels, as
-   stochastic gradient boosting does from a subsample (Friedman, 2002).
-2. Spark adds up the gradients of all vessels per leaf. These sums decide which splits stay and
-   what each leaf scores, under the fit's penalties and limits.
-3. All vessels take the new trees' scores into a checkpoint, and Spark adds up the metrics.
-
-The plan is the same at every size, and a fit does not depend on how its input is partitioned.
+Every round learns from the scores that all rounds before it have left. Neither the shards, nor the
+blocks, nor the partitions of the input, nor the other fits change a single bit of a result.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import cycle, islice
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wakeline.functions.arrays import to_matrix
 from wakeline.functions.gear import N_CLASSES
-from wakeline.learning.boosting.forests import OUTLINE_FIELDS, Forest, join_forests
-from wakeline.learning.boosting.gradients import COUNT, settle
-from wakeline.learning.boosting.progress import Progress
-from wakeline.learning.boosting.settings import Fit
-from wakeline.learning.boosting.shards import Shard
-from wakeline.workspace import CONCURRENT_JOBS, materialize, run_concurrently
-
-# Shards that propose the splits of a block, and so the fewest shards.
-PROPOSERS = 4
-
-# A block has as many rounds as all before it, within these bounds; early trees change scores most.
-SHORTEST_BLOCK, LONGEST_BLOCK = 16, 64
+from wakeline.learning.boosting.binning import SLOTS, Binning, find_thresholds
+from wakeline.learning.boosting.fitted import FITTED_SCHEMA, fitted_row
+from wakeline.learning.boosting.forests import NODE_FIELDS, from_node_rows
+from wakeline.learning.boosting.growing import grow_block
+from wakeline.learning.boosting.progress import Progress, measure_block
+from wakeline.learning.boosting.settings import Boosting, Fit
+from wakeline.learning.boosting.shards import Fleet, ShardTable
+from wakeline.ledger import UNRECORDED, Ledger
+from wakeline.limits import SHARD_ROWS
+from wakeline.workspace import materialize, run_concurrently
 
-# Most fits that share their passes, which bounds the trees that a pass hands to its tasks, and the
-# fewest that are worth passes of their own.
-FITS_IN_STEP, FEWEST_IN_STEP = 32, 2
+# Most fits that share their passes, which bounds the outlines that a pass hands to its tasks.
+FITS_IN_STEP = 32
 
-# A shard is one row, with each of these arrays as one binary value.
-_ARRAYS = {"ship": "i8", "label": "i4", "fold": "i4", "features": "f8", "scores": "f8"}
-_SHARD_FIELDS = {"shard": pa.int32(), **dict.fromkeys(_ARRAYS, pa.binary())}
-_PLACE_FIELDS = {"fit": pa.int64(), "place": pa.int64()}
-_TALLY = pa.struct({**_PLACE_FIELDS, "n": pa.float64(), "loss": pa.float64()})
+# With many classes or features, shards have fewer vessels and blocks fewer rounds, to fit in these.
+SHARD_BYTES, BLOCK_BYTES = 64 * 2**20, 16 * 2**20
 
-# Gets a shard's row and its view for each fit, and gives rows for Spark to gather or add up.
-Work = Callable[[pa.RecordBatch, list[Shard]], Iterator[pa.RecordBatch]]
+# Most rounds of a block. Several shards apply its earlier rounds anew in every pass, so take fewer.
+BLOCK_ROUNDS, SHARDED_BLOCK_ROUNDS = 256, 8
 
 
 def fit_boosted(
-    labelled: DataFrame, fits: Sequence[Fit], n_classes: int = N_CLASSES, shard_rows: int = 8_192
+    labelled: DataFrame,
+    fits: Sequence[Fit],
+    n_classes: int = N_CLASSES,
+    ledger: Ledger = UNRECORDED,
 ) -> DataFrame:
     """Run ``fits`` on materialized vessels with ``ship``, ``label``, ``fold`` and ``features``.
 
-    ``shard_rows`` bounds the average shard, and so the vessels that propose any one tree. The
-    result is materialized and has one row per fit:
+    Finished blocks go to the ``ledger`` of these vessels, and a later call grows none of them
+    again. The result is materialized and has one row per fit:
 
     - ``model``, ``fold``, and ``n_train`` and ``n_valid``, the vessels outside and inside it;
     - ``log_loss``, ``error_rate`` and ``macro_f1`` on the held-out fold after every round run, and
       the same on the other folds with the prefix ``train_``;
-    - ``best_round``, the last one kept, counted from 1, and the held-out ``confusion`` after it;
-    - per feature, its ``n_splits`` and their ``gains`` in loss, and the trees as a ``forest``.
+    - ``best_round``, the last one kept, counted from 1, and the trees up to it as a ``forest``;
+    - per feature, its ``n_splits``, their ``gains`` in loss and their ``covers`` of curvature.
     """
     spark = labelled.sparkSession
     folds = labelled.groupBy("fold").agg(F.count("*"), F.max(F.size("features"))).collect()
@@ -72,152 +64,63 @@ def fit_boosted(
         raise ValueError("there are no labelled vessels to learn from")
     sizes, n_features = {fold: n for fold, n, _ in folds}, folds[0][2]
     n_vessels = sum(sizes.values())
-    shards = _deal(labelled, max(PROPOSERS, math.ceil(n_vessels / shard_rows)))
-    numbers = sorted(row.shard for row in shards.select("shard").collect())
+    shard_rows = min(SHARD_ROWS.of(spark), SHARD_BYTES / (n_features + 8 * n_classes))
+    fleet = Fleet(n_vessels, n_classes, math.ceil(n_vessels / shard_rows))
+    thresholds = find_thresholds(labelled, map(Binning.of, fits), n_vessels)
 
     def run(group: Sequence[Fit]) -> DataFrame:
-        running = [Progress(fit, n_vessels - sizes.get(fit.fold, 0)) for fit in group]
-        _Passes(shards, numbers, running, n_classes).run()
-        results = pa.Table.from_batches(progress.result(n_features) for progress in running)
-        return materialize(spark.createDataFrame(results).coalesce(1))
-
-    # Groups run side by side, so that a few shards still keep all cores busy.
-    n_lanes = min(spark.sparkContext.defaultParallelism // len(numbers) + 1, CONCURRENT_JOBS)
-    n_groups = max(math.ceil(len(fits) / FITS_IN_STEP), min(n_lanes, len(fits) // FEWEST_IN_STEP))
-    groups = [fits[first::n_groups] for first in range(n_groups)]
+        shards = ShardTable.deal(labelled, fleet, group, thresholds)
+        running, nodes = _run_in_step(shards, ledger.within("trees", n_classes, group))
+        return materialize(_assemble(nodes, group, running, fleet, sizes, thresholds))
+
+    groups = batched(fits, math.ceil(len(fits) / math.ceil(len(fits) / FITS_IN_STEP)))
     return reduce(DataFrame.union, run_concurrently(spark, run, groups))
 
 
-def shard_of(n_shards: int) -> Column:
-    """The shard that a vessel is dealt to, independently of its fold."""
-    return F.pmod(F.xxhash64("ship", F.lit("shard")), F.lit(n_shards)).cast("int")
-
-
-def _deal(labelled: DataFrame, n_shards: int) -> DataFrame:
-    """One row and partition per shard that has vessels."""
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("ship")
-        arrays = {name: rows[name].to_numpy() for name in ("ship", "label", "fold")}
-        arrays |= {"features": to_matrix(rows["features"]), "scores": np.empty(0)}
-        packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in _ARRAYS.items()}
-        return pa.table({"shard": rows["shard"][:1], **packed})
-
-    shard = shard_of(n_shards).alias("shard")
-    vessels = labelled.select(shard, "ship", "label", "fold", "features")
-    shards = vessels.repartitionById(n_shards, "shard").groupBy("shard")
-    return materialize(shards.applyInArrow(pack, from_arrow_schema(pa.schema(_SHARD_FIELDS))))
-
-
-class _Passes:
-    """Advances a group of fits in step. A fit is known by its place in the group."""
-
-    def __init__(
-        self, shards: DataFrame, numbers: Sequence[int], running: Sequence[Progress], n_classes: int
-    ) -> None:
-        self._shards, self._rotation = shards, cycle(numbers)
-        self._n_proposers = min(PROPOSERS, len(numbers))
-        self._running, self._n_classes = running, n_classes
-        self._fits = [(p.fit.fold, p.fit.settings, p.n_train) for p in running]
-
-    def run(self) -> None:
-        """Add blocks until every fit has finished."""
-        start = 0
-        while active := [fit for fit, state in enumerate(self._running) if not state.finished]:
-            end = start + min(LONGEST_BLOCK, max(SHORTEST_BLOCK, start))
-            settings = {fit: self._running[fit].fit.settings for fit in active}
-            rounds = {fit: range(start, min(end, settings[fit].rounds)) for fit in active}
-            outlines = self._propose(rounds)
-            sums = self._sum_leaves(outlines, rounds)
-            blocks = {fit: settle(outlines[fit], sums[fit], settings[fit]) for fit in active}
-            for fit, tallies in self._apply(blocks).items():
-                self._running[fit].record(blocks[fit], tallies)
-            start = end
-
-    def _propose(self, rounds: Mapping[int, range]) -> dict[int, Forest]:
-        proposers, fits = list(islice(self._rotation, self._n_proposers)), self._fits
-        schema = pa.schema({"fit": pa.int64(), "round": pa.int64(), **OUTLINE_FIELDS})
-
-        def propose(row: pa.RecordBatch, views: list[Shard]) -> Iterator[pa.RecordBatch]:
-            turn = proposers.index(row["shard"][0].as_py())
-            for fit, block in rounds.items():
-                (fold, settings, n_train), own = fits[fit], block[turn :: len(proposers)]
-                trees = views[fit].without(fold).propose(own, settings, n_train)
-                found = [{"fit": fit, "round": number, **tree} for number, tree in zip(own, trees)]
-                yield pa.RecordBatch.from_pylist(found, schema)
-
-        chosen = self._shards.where(F.col("shard").isin(proposers))
-        proposed = self._map(chosen, propose, schema).toArrow().sort_by("round").to_pandas()
-        return {
-            fit: join_forests(trees[list(OUTLINE_FIELDS)].to_dict("records"))
-            for fit, trees in proposed.groupby("fit")
-        }
-
-    def _sum_leaves(
-        self, outlines: Mapping[int, Forest], rounds: Mapping[int, range]
-    ) -> dict[int, np.ndarray]:
-        fits, names = self._fits, [f"sum{place}" for place in range(self._n_classes + 2)]
-        schema = pa.schema(_PLACE_FIELDS | dict.fromkeys(names, pa.float64()))
-
-        def count(_: pa.RecordBatch, views: list[Shard]) -> Iterator[pa.RecordBatch]:
-            for fit, outline in outlines.items():
-                fold, settings, n_train = fits[fit]
-                sums = views[fit].without(fold).leaf_sums(outline, rounds[fit], settings, n_train)
-                yield _occupied(fit, sums, sums[COUNT], schema)
-
-        sizes = {fit: len(outline["left"]) for fit, outline in outlines.items()}
-        return _add_up(self._map(self._shards, count, schema), sizes)
-
-    def _apply(self, blocks: Mapping[int, Forest]) -> dict[int, np.ndarray]:
-        """Store the vessels' new scores, and return each fit's ``Shard.advance`` tallies."""
-        fits, schema = self._fits, pa.schema({**_SHARD_FIELDS, "tallies": pa.list_(_TALLY)})
-
-        def advance(row: pa.RecordBatch, views: list[Shard]) -> Iterator[pa.RecordBatch]:
-            scores, parts = [view.scores for view in views], []
-            for fit, block in blocks.items():
-                scores[fit], tallies = views[fit].advance(block, fold=fits[fit][0])
-                parts.append(_occupied(fit, tallies, tallies[0], pa.schema(_TALLY)))
-            entries = pa.concat_arrays([part.to_struct_array() for part in parts])
-            listed = pa.ListArray.from_arrays([0, len(entries)], entries)
-            stored = pa.array([np.stack(scores).tobytes()])
-            unchanged = row.drop_columns("scores").columns
-            yield pa.record_batch([*unchanged, stored, listed], schema.names)
-
-        advanced = materialize(self._map(self._shards, advance, schema))
-        self._shards = advanced.drop("tallies")
-        shapes = {fit: (len(b["roots"]), 2, *[self._n_classes] * 2) for fit, b in blocks.items()}
-        sizes = {fit: math.prod(shape) for fit, shape in shapes.items()}
-        totals = _add_up(advanced.select(F.inline("tallies")), sizes)
-        return {fit: totals[fit].reshape(2, *shape) for fit, shape in shapes.items()}
-
-    def _map(self, shards: DataFrame, work: Work, schema: pa.Schema) -> DataFrame:
-        n_fits, n_classes = len(self._fits), self._n_classes
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-                ships, labels, folds, values, scores = (
-                    np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in _ARRAYS.items()
-                )
-                shape = n_fits, len(ships), n_classes
-                by_fit = scores.reshape(shape) if len(scores) else np.zeros(shape)
-                values = values.reshape(len(ships), -1)
-                yield from work(row, [Shard(ships, labels, folds, values, own) for own in by_fit])
-
-        return shards.mapInArrow(run, from_arrow_schema(schema))
-
-
-def _occupied(fit: int, sums: np.ndarray, counts: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
-    """A row of sums for every ``place`` that counts any vessel."""
-    places = np.flatnonzero(counts)
-    return pa.record_batch([np.full_like(places, fit), places, *sums[:, places]], schema=schema)
-
-
-def _add_up(rows: DataFrame, sizes: Mapping[int, int]) -> dict[int, np.ndarray]:
-    """Sum all shards' ``_occupied`` rows, as a matrix per fit with a column for each place."""
-    names = rows.columns[2:]
-    summed = rows.groupBy("fit", "place").sum(*names).toArrow()
-    fits, places, *columns = (column.to_numpy() for column in summed.columns)
-    totals = {fit: np.zeros((len(names), size)) for fit, size in sizes.items()}
-    for fit, matrix in totals.items():
-        matrix[:, places[fits == fit]] = [column[fits == fit] for column in columns]
-    return totals
+def _run_in_step(shards: ShardTable, ledger: Ledger) -> tuple[list[Progress], DataFrame]:
+    """Add blocks until every fit has finished, and return the nodes of all blocks too."""
+    running, blocks = [Progress(fit.settings) for fit in shards.fits], []
+    longest = [_longest_block(fit.settings, shards.fleet) for fit in shards.fits]
+    while active := [fit for fit, progress in enumerate(running) if not progress.finished]:
+        rounds = {fit: running[fit].next_rounds(longest[fit]) for fit in active}
+        blocks.append(ledger.table(rounds, partial(grow_block, shards, rounds)))
+        shards, tallies = shards.advance(blocks[-1], active)
+        for fit, measures in measure_block(tallies, rounds).items():
+            running[fit].record(measures)
+    return running, reduce(DataFrame.union, blocks)
+
+
+def _longest_block(settings: Boosting, fleet: Fleet) -> int:
+    n_trees = settings.trees_per_round(fleet.n_classes)
+    most_nodes = 2 * min(settings.leaves or math.inf, 2**settings.depth, fleet.n_vessels)
+    round_bytes = 8 * most_nodes * (n_trees * len(NODE_FIELDS) + fleet.n_classes)
+    most_rounds = BLOCK_ROUNDS if fleet.n_shards == 1 else SHARDED_BLOCK_ROUNDS
+    return max(1, min(most_rounds, BLOCK_BYTES // round_bytes))
+
+
+def _assemble(
+    nodes: DataFrame,
+    fits: Sequence[Fit],
+    running: Sequence[Progress],
+    fleet: Fleet,
+    sizes: Mapping[int, int],
+    thresholds: Mapping[Binning, np.ndarray],
+) -> DataFrame:
+    """Each fit's row, with the trees up to its best round and real values for their thresholds."""
+    own_thresholds = [thresholds[Binning.of(fit)] for fit in fits]
+    descriptions, n_trees = [], []
+    for (model, fold, settings), progress in zip(fits, running):
+        n_valid = sizes.get(fold, 0)
+        sides = {"n_train": fleet.n_vessels - n_valid, "n_valid": n_valid}
+        identity = {"model": model, "fold": fold, "best_round": progress.best_round}
+        descriptions.append(identity | sides | progress.curves())
+        n_trees.append(progress.best_round * settings.trees_per_round(fleet.n_classes))
+
+    def finish(rows: pa.Table) -> pa.Table:
+        fit, forest = rows["fit"][0].as_py(), from_node_rows(rows)
+        last_bins = np.minimum(forest["threshold"], SLOTS - 1).astype(int)
+        forest["threshold"] = own_thresholds[fit][forest["feature"], last_bins]
+        return pa.table(fitted_row(descriptions[fit], forest, len(own_thresholds[fit])))
+
+    kept = nodes.where(f"tree < array({', '.join(map(str, n_trees))})[fit]")
+    return kept.groupBy("fit").applyInArrow(finish, from_arrow_schema(FITTED_SCHEMA))

@@ -1,5 +1,6 @@
 """The learner settings and decision grids that the classification jobs use."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -29,6 +30,9 @@ DEEP_STOPPED = replace(DEEP, metric="log_loss", patience=20)
 WEIGHTED_LEAFY = replace(LEAFY, rounds=200, rate=0.3, leaves=20, class_weights=CLASS_WEIGHTS)
 WEIGHTED_SHALLOW = replace(SHALLOW, rounds=800, rate=0.4, depth=5, class_weights=CLASS_WEIGHTS)
 
+# A tree per class, whose leaves take plain Newton steps, so that every node can be checked by hand.
+DEEP_PER_CLASS = replace(DEEP, per_class=True, max_step=math.inf)
+
 STACKED_LEARNERS = (LEAFY, Boosting(rounds=100, rate=0.3, depth=6), SHALLOW)
 BLENDED_LEARNERS = (DEEP, WEIGHTED_LEAFY, WEIGHTED_SHALLOW)
 

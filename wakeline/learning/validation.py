@@ -22,6 +22,7 @@ from wakeline.functions.scores import argmax, class_columns, class_names
 from wakeline.learning.boosting.scoring import score_boosted
 from wakeline.learning.boosting.settings import Boosting, Fit, every_fit
 from wakeline.learning.boosting.training import fit_boosted
+from wakeline.ledger import UNRECORDED, Ledger
 from wakeline.operators.ensembles import average_scores
 from wakeline.workspace import fan_out, materialize
 
@@ -44,11 +45,12 @@ def assemble(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def learning_table(table: DataFrame, names: Sequence[str], split: Split) -> DataFrame:
-    """Assemble a materialized feature table and ``split`` its labelled vessels.
+    """Assemble a materialized feature table and ``split`` its labelled vessels."""
+    return split_vessels(assemble(table, names), split)
 
-    Vessels of source ``train`` whose gear is unknown are left out.
-    """
-    vessels = assemble(table, names)
+
+def split_vessels(vessels: DataFrame, split: Split) -> DataFrame:
+    """``split`` the labelled vessels. Those of source ``train`` without a label are left out."""
     unlabelled = vessels.where("source = 'test'")
     return materialize(split(labelled(vessels)).unionByName(unlabelled, allowMissingColumns=True))
 
@@ -100,18 +102,22 @@ def score_folds(
 
 
 def fit_folds(
-    vessels: DataFrame, learners: Sequence[Boosting], n_classes: int = N_CLASSES
+    vessels: DataFrame,
+    learners: Sequence[Boosting],
+    n_classes: int = N_CLASSES,
+    ledger: Ledger = UNRECORDED,
 ) -> DataFrame:
     """Fit every learner once per fold; ``model`` is the learner's place in the list."""
-    return fit_boosted(labelled(vessels), every_fit(learners, fold_numbers(vessels)), n_classes)
+    fits = every_fit(learners, fold_numbers(vessels))
+    return fit_boosted(labelled(vessels), fits, n_classes, ledger)
 
 
 def cross_validate(
-    vessels: DataFrame, learners: Sequence[Boosting], n_classes: int = N_CLASSES
+    vessels: DataFrame, learners: Sequence[Boosting], ledger: Ledger = UNRECORDED
 ) -> Validated:
-    """Fit boosted learners per fold, and give their fold scores."""
-    fitted = fit_folds(vessels, learners, n_classes)
-    return Validated(fitted, score_boosted(fan_out(vessels), fitted, n_classes))
+    """Fit boosted learners of the gear classes per fold, and give their fold scores."""
+    fitted = fit_folds(vessels, learners, ledger=ledger)
+    return Validated(fitted, score_boosted(fan_out(vessels), fitted))
 
 
 def fit_holdout(vessels: DataFrame, learner: Boosting) -> DataFrame:
@@ -120,12 +126,16 @@ def fit_holdout(vessels: DataFrame, learner: Boosting) -> DataFrame:
     return fit_boosted(sides, [Fit(model=0, fold=1, settings=learner)])
 
 
+def fit_on_all(vessels: DataFrame, learner: Boosting) -> DataFrame:
+    """Fit one boosted model on all labelled vessels."""
+    everyone = labelled(vessels).withColumn("fold", F.lit(0))
+    return fit_boosted(everyone, [Fit(model=0, fold=1, settings=learner)])
+
+
 def refit_on_all(vessels: DataFrame, learner: Boosting) -> DataFrame:
     """Let the ``held_out`` vessels pick the rounds, then fit one model on all labelled vessels."""
     [rounds] = fit_holdout(vessels, learner).select("best_round").first()
-    settled = replace(learner, rounds=rounds, metric=None, patience=None)
-    everyone = labelled(vessels).withColumn("fold", F.lit(0))
-    return fit_boosted(everyone, [Fit(model=0, fold=1, settings=settled)])
+    return fit_on_all(vessels, replace(learner, rounds=rounds, metric=None, patience=None))
 
 
 def decide(

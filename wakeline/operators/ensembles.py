@@ -49,6 +49,14 @@ def average_scores(scores: DataFrame, keys: Sequence[str], n_classes: int = N_CL
     return scores.groupBy(*keys).agg(*as_columns({"n_folds": "count(*)", **means}))
 
 
+def average_lists(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the mean of the lists ``probs`` that the fold models gave it, of any length."""
+    lists = "sort_array(collect_list(struct(fit_fold, probs))).probs AS lists"
+    mean = "aggregate(lists, 0D, (sum, own) -> sum + own[place]) / size(lists)"
+    gathered = scores.groupBy(*keys).agg(F.expr(lists))
+    return gathered.selectExpr(*keys, f"transform(lists[0], (p, place) -> {mean}) AS probs")
+
+
 def count_votes(
     ballots: DataFrame,
     keys: Sequence[str],

@@ -3,6 +3,9 @@
 A score table has a true ``label`` and one probability column per class, ``p0``, ``p1`` and so on.
 A decision table has ``label`` and the predicted ``pred_class``. Every metric can be grouped ``by``
 further columns, so one pass evaluates any number of models, folds or settings.
+
+For many classes, decisions are *tallied*: one row, with its count ``n``, for each pair of label and
+prediction that occurs. Their measures are rows too, so no plan or row grows with the classes.
 """
 
 from collections.abc import Sequence
@@ -17,14 +20,22 @@ from wakeline.functions.scores import PROBABILITY_FLOOR, TIE, argmax, class_colu
 from wakeline.operators.skew import Groups, scan_groups, split_by_size, sum_before
 from wakeline.workspace import fan_in, materialize
 
+# Aggregates over ``class_scores``. Decimals add up exactly, so equal tallies give an equal mean.
+OVER_CLASSES = {
+    "n_vessels": "sum(n_vessels)",
+    "n_classes": "count(*)",
+    "error_rate": "sum(n_vessels - n_correct) / sum(n_vessels)",
+    "macro_f1": "double(sum(CAST(f1 AS DECIMAL(19, 18)))) / count(*)",
+}
+
 
 def with_scopes(rows: DataFrame) -> DataFrame:
     """Give each row twice: with its fold number as ``scope``, and with the scope ``all``."""
     return rows.withColumn("scope", F.expr("explode(array(string(fold), 'all'))"))
 
 
-def f1_formulas(n_classes: int = N_CLASSES, vessels: str = "1") -> Formulas:
-    """Aggregates for each class's F1 and for their plain mean; a row counts ``vessels`` times.
+def f1_formulas(n_classes: int = N_CLASSES) -> Formulas:
+    """Aggregates for each class's F1 and for their plain mean.
 
     A class that is neither a label nor a prediction has no F1 and is left out of the mean.
     """
@@ -32,9 +43,7 @@ def f1_formulas(n_classes: int = N_CLASSES, vessels: str = "1") -> Formulas:
     for label in range(n_classes):
         mentions = f"int(label = {label}) + int(pred_class = {label})"
         hits = f"int(label = {label} AND pred_class = {label})"
-        per_class[f"f1_{label}"] = (
-            f"try_divide(2 * sum({hits} * {vessels}), sum(({mentions}) * {vessels}))"
-        )
+        per_class[f"f1_{label}"] = f"try_divide(2 * sum({hits}), sum({mentions}))"
     total = " + ".join(f"ifnull({f1}, 0D)" for f1 in per_class.values())
     present = " + ".join(f"int({f1} IS NOT NULL)" for f1 in per_class.values())
     return {**per_class, "macro_f1": f"try_divide({total}, {present})"}
@@ -48,6 +57,27 @@ def f1_scores(
     return decisions.groupBy(*by).agg(*as_columns(formulas), *extras)
 
 
+def tally(decisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, how many vessels ``n`` have each ``label`` and ``pred_class`` that occur."""
+    return decisions.groupBy(*by, "label", "pred_class").agg(F.count("*").alias("n"))
+
+
+def class_scores(tallies: DataFrame, by: Sequence[str] = (), *totals: str) -> DataFrame:
+    """Per group and ``class_id`` that is a label or a prediction: its counts and its ``f1``.
+
+    A pair may be tallied in several rows. Further ``totals`` are added up by label.
+    """
+    sides = "stack(2, label, true, pred_class, false) AS (class_id, is_label)"
+    sums = {
+        "n_vessels": "sum(if(is_label, n, 0))",
+        "n_predicted": "sum(if(is_label, 0, n))",
+        "n_correct": "sum(if(is_label AND label = pred_class, n, 0))",
+        **{name: f"sum(if(is_label, {name}, 0))" for name in totals},
+    }
+    counted = tallies.selectExpr("*", sides).groupBy(*by, "class_id").agg(*as_columns(sums))
+    return counted.withColumn("f1", F.expr("2 * n_correct / (n_vessels + n_predicted)"))
+
+
 def losses(scores: DataFrame, by: Sequence[str] = (), n_classes: int = N_CLASSES) -> DataFrame:
     """Per group: ``n_vessels``, the multiclass ``log_loss`` and the ``error_rate``."""
     probabilities, label = class_columns("p", n_classes), F.col("label")
@@ -118,6 +148,12 @@ def predicted_shares(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
     return totals.selectExpr(*by, "pred", "n_vessels", "n_vessels / total AS share")
 
 
+def name_shares(predictions: DataFrame) -> DataFrame:
+    """``predicted_shares`` of materialized predictions that may have any number of classes."""
+    counts = predictions.groupBy("pred").agg(F.count("*").alias("n_vessels"))
+    return counts.withColumn("share", F.col("n_vessels") / predictions.count())
+
+
 def mark_best(
     trials: DataFrame,
     merit: Column,

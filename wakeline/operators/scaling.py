@@ -4,10 +4,11 @@ A scaler is fitted by one aggregate, whose result of a few numbers per feature b
 a projection. Applying it needs no join.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.formulas import as_columns, as_mapping, double, finite, quoted, text_list
@@ -47,6 +48,16 @@ class Scaler:
         scaled = {name: _scaled(quoted(name), *term) for name, term in self.terms.items()}
         return table.withColumns(as_mapping(scaled))
 
+    def transform_list(self, values: Column, names: Sequence[str]) -> Column:
+        """``fill_missing`` and ``transform`` for a list of the named features, as one expression."""
+        terms = F.lit(json.dumps([self.terms[name] for name in names]))
+
+        def scaled(value: Column, term: Column) -> Column:
+            filled = F.when(F.abs(value) < float("inf"), value).otherwise(0.0)
+            return F.when(term[1] == 0, 0.0).otherwise((filled - term[0]) / term[1])
+
+        return F.zip_with(values, F.from_json(terms, "array<array<double>>"), scaled)
+
 
 def _scaled(value: str, offset: float | None, scale: float | None) -> str:
     if scale is None:
@@ -73,10 +84,14 @@ def _fit(table: DataFrame, names: Sequence[str], offset: str, scale: str) -> Sca
     return Scaler({name: found.get(name, (None, None)) for name in names})
 
 
+def fit_on_training(vessels: DataFrame, names: Sequence[str]) -> Scaler:
+    """The standard scaler of the vessels of source ``train``, with missing features as 0."""
+    return fit_standard_scaler(fill_missing(vessels.where("source = 'train'"), names), names)
+
+
 def standardize(vessels: DataFrame, names: Sequence[str]) -> DataFrame:
     """Fill missing features with 0, and standardise all vessels by those of source ``train``."""
-    filled = fill_missing(vessels, names)
-    return fit_standard_scaler(filled.where("source = 'train'"), names).transform(filled)
+    return fit_on_training(vessels, names).transform(fill_missing(vessels, names))
 
 
 def rescale(vessels: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,18 +6,21 @@ a model that never saw it, so those rows measure how good the predictions are.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import scores as rules
+from wakeline.functions.formulas import as_columns
 from wakeline.functions.gear import gear_label, gear_name
 from wakeline.functions.scores import class_columns, class_names
 from wakeline.functions.statistics import first_values
 from wakeline.learning import presets
-from wakeline.learning.boosting.scoring import score_boosted
+from wakeline.learning.boosting.scoring import Scorer, score_boosted
 from wakeline.learning.boosting.settings import Boosting
+from wakeline.learning.tuning import sampled_search
 from wakeline.learning.validation import (
     IDENTITY,
     cross_validate,
@@ -27,7 +30,7 @@ from wakeline.learning.validation import (
     labelled,
     learning_table,
 )
-from wakeline.operators import ensembles, feature_sets, labels
+from wakeline.operators import ensembles, feature_sets, labels, metrics
 from wakeline.operators.feature_sets import BASIC, CACHE, SPECTRAL, FeatureSet
 from wakeline.operators.features import track_features, vessel_features
 from wakeline.operators.metrics import exact_auc, f1_scores, with_scopes
@@ -37,13 +40,21 @@ from wakeline.operators.splits import with_holdout, with_ordered_folds, with_str
 from wakeline.plans import reporting
 from wakeline.plans.features import cached_features
 from wakeline.plans.ingest import point_tables_from_deliveries
-from wakeline.plans.inputs import all_vessels
+from wakeline.plans.inputs import all_vessels, ledger_of, standard_folds
 from wakeline.plans.prepare import MIN_IMPORTANCE, stored_importances
-from wakeline.sources.csv_files import read_points_csv
-from wakeline.sources.outputs import output_folder, report_file, write_report
+from wakeline.plans.tuning import SEARCH_SPACE
+from wakeline.sources.csv_files import load_points_csv
+from wakeline.sources.outputs import (
+    output_folder,
+    report_file,
+    timestamped,
+    write_listing,
+    write_predictions,
+    write_report,
+)
 from wakeline.sources.tables import POINT_TABLES, combine_sources, fingerprint_tables, read_points
 from wakeline.storage import Location
-from wakeline.workspace import fan_out, materialize
+from wakeline.workspace import fan_out, materialize, run_concurrently
 
 _TWENTY_FOLDS = partial(with_stratified_folds, n_folds=20, seed=2020)
 
@@ -234,13 +245,17 @@ def classify_from_csv(
     """Basic features and five-fold boosted trees, from two consolidated CSV files.
 
     They are ``train.csv`` and ``test.csv`` in the data folder unless other paths are given, with
-    the columns that ``consolidated_points_csv`` writes. Each is read in parallel splits.
+    the columns that ``consolidated_points_csv`` writes. Each is read in parallel splits, and its
+    broken records go to the quarantine of ``train_records`` or ``test_records``.
     """
     output, folder = output_folder(spark, output_dir), Location(spark, str(data_dir))
-    tables = {
-        source: read_points_csv(spark, path or (folder / f"{source}.csv").uri, source == "train")
-        for source, path in {"train": train_csv, "test": test_csv}.items()
-    }
+    paths = {"train": train_csv, "test": test_csv}
+
+    def load(source: str) -> DataFrame:
+        path = paths[source] or (folder / f"{source}.csv").uri
+        return load_points_csv(output / f"{source}_records", path, labelled=source == "train")
+
+    tables = dict(zip(paths, run_concurrently(spark, load, paths)))
     table = vessel_features(combine_sources(tables), BASIC, extras={"n_points": "count(*)"})
     vessels = learning_table(materialize(table), BASIC.columns, with_stratified_folds)
     fitted, scores = cross_validate(vessels, [presets.STOPPED_ON_F1])
@@ -285,11 +300,13 @@ def classify_from_ranking_file(
 
 
 def classify_with_label_dictionary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_classes: int = 16
 ) -> DataFrame:
     """Basic features and five-fold boosted trees, over whatever gear names the tracks state.
 
-    The names are numbered in the table ``label_dictionary``, and ``probs`` follows its order.
+    The names are numbered in the table ``label_dictionary``, and ``probs`` follows its order. With
+    more names than ``split_classes``, splits are rated on that many groups of them. Spark writes
+    each name's F1 and predicted share to ``reports/class_f1`` and ``reports/class_shares``.
     """
     output, points = output_folder(spark, output_dir), read_points(spark, data_dir)
     table = materialize(track_features(points, BASIC, VESSEL, first_values(["type"])))
@@ -298,22 +315,47 @@ def classify_with_label_dictionary(
     encoded = labels.encode(table, dictionary).drop("type")
     vessels = learning_table(encoded, BASIC.columns, with_stratified_folds)
 
-    scores = cross_validate(vessels, [presets.STOPPED_ON_F1], n_classes).scores
-    probs = F.array(*class_names("p", n_classes))
-    decided = ensembles.average_scores(scores, IDENTITY, n_classes).select(
-        F.struct(*IDENTITY, probs.alias("probs")).alias("vessel"),
-        (F.array_position(probs, F.array_max(probs)) - 1).cast("int").alias("label"),
-    )
-    named = labels.decode(decided, dictionary)
+    learner = replace(presets.STOPPED_ON_F1, split_classes=split_classes)
+    scorer = Scorer(fit_folds(vessels, [learner], n_classes), n_classes)
+    averaged = ensembles.average_lists(scorer.score_as_lists(fan_out(vessels)), IDENTITY)
+    likeliest = "int(array_position(probs, array_max(probs)) - 1) AS label"
+    named = labels.decode(averaged.selectExpr("struct(*) AS vessel", likeliest), dictionary)
     verdicts = materialize(named.selectExpr("vessel.*", "label AS pred_label", "type AS pred"))
 
     decisions = with_scopes(labelled(verdicts).withColumnRenamed("pred_label", "pred_class"))
-    measured = f1_scores(decisions, ["scope"], n_classes=n_classes)
+    per_class = materialize(metrics.class_scores(metrics.tally(decisions, ["scope"]), ["scope"]))
+    measured = per_class.groupBy("scope").agg(*as_columns(metrics.OVER_CLASSES))
     write_report(output, "macro_f1", measured.orderBy("scope"))
-    reporting.publish_unlabelled(output, verdicts)
+    write_listing(output, "class_f1", per_class)
+    predictions = verdicts.where("source = 'test'")
+    write_listing(output, "class_shares", metrics.name_shares(predictions))
+    write_predictions(predictions, timestamped(output, "predictions"))
     return verdicts
 
 
+def classify_with_tuned_settings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = 100
+) -> DataFrame:
+    """Search boosted-tree settings by accuracy, and score all vessels with those of the best trial.
+
+    The trials are those of ``sampled_parameter_search``, and every row states the winner. Finished
+    trials and blocks of rounds are stored in ``ledger``. A rerun with the same ``output_dir`` and
+    points repeats none of them, and gives the same result as a run that was never stopped.
+    """
+    output = output_folder(spark, output_dir)
+    ledger = ledger_of(output, data_dir, "tuned_settings", *POINT_TABLES.values())
+    vessels = ledger.table("vessels", lambda: standard_folds(all_vessels(spark, data_dir)))
+    trials = sampled_search(vessels, presets.SHALLOW, SEARCH_SPACE, n_trials, ledger=ledger)
+    best = (output / "trials").write_table(trials).where("is_best")
+    stated = best.selectExpr("trial AS best_trial", *SEARCH_SPACE, "accuracy AS cv_accuracy")
+    [winner] = write_report(output, "winning_settings", stated)
+
+    learner = replace(presets.SHALLOW, **{name: winner[name] for name in SEARCH_SPACE})
+    verdicts = decide(cross_validate(vessels, [learner], ledger).scores)
+    constants = {name: F.lit(value) for name, value in winner.asDict().items()}
+    return _conclude(output, materialize(verdicts.withColumns(constants)))
+
+
 def _standard_cache(output: Location, data_dir: str) -> DataFrame:
     return standardize(cached_features(output, data_dir), CACHE.columns)
 

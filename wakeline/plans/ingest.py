@@ -7,7 +7,8 @@ from wakeline.operators.inspection import preview, table_shapes
 from wakeline.operators.reports import clean_signals
 from wakeline.operators.revisions import FILE_RECENCY, newest_groups, newest_tracks
 from wakeline.sources import track_files
-from wakeline.sources.csv_files import read_points_csv, write_points_csv
+from wakeline.sources.csv_files import load_points_csv, read_points_csv, write_points_csv
+from wakeline.sources.csv_records import MAX_RECORD_BYTES
 from wakeline.sources.outputs import output_folder, write_report
 from wakeline.sources.stored_tables import StoredGroups
 from wakeline.sources.tables import (
@@ -100,6 +101,29 @@ def consolidated_points_csv(
     return combine_sources(dict(zip(POINT_TABLES, tables)))
 
 
+def point_table_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: str = "train",
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Load a consolidated point CSV that another tool wrote, setting broken records aside.
+
+    ``data_dir`` is the file, or a folder of such files. With ``source`` ``train`` it is labelled and
+    becomes ``train_points``; with ``test`` it has no gear column and becomes ``test_points``.
+    ``output_dir`` then serves as a data folder. Rejected records keep their text in the quarantine
+    of ``<source>_records``, and are counted by fault in a report of that name.
+    """
+    if source not in POINT_TABLES:
+        raise ValueError(f"source must be one of {', '.join(POINT_TABLES)}")
+    output, name = output_folder(spark, output_dir), f"{source}_records"
+    points = load_points_csv(output / name, str(data_dir), source == "train", max_record_bytes)
+    by_fault = (output / name).read_table("fault STRING").fillna("none").groupBy("fault").count()
+    write_report(output, name, by_fault.orderBy("fault"))
+    return (output / POINT_TABLES[source]).write_table(points)
+
+
 def merge_redelivered_tracks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

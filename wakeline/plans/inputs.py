@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.learning import presets
 from wakeline.learning.classifier import GearClassifier
 from wakeline.learning.validation import Split, learning_table, refit_on_all
+from wakeline.ledger import Ledger
 from wakeline.operators.ensembles import usable_scores
 from wakeline.operators.feature_sets import BASIC, FeatureSet
 from wakeline.operators.features import vessel_features
 from wakeline.operators.scaling import standardize
 from wakeline.operators.splits import with_holdout, with_ordered_folds
-from wakeline.sources.tables import read_points, read_table
+from wakeline.sources.tables import fingerprint_tables, read_points, read_table
 from wakeline.storage import Location
 from wakeline.workspace import materialize
 
@@ -35,6 +36,11 @@ def standard_folds(vessels: DataFrame) -> DataFrame:
     return learning_table(standardize(vessels, BASIC.columns), BASIC.columns, with_ordered_folds)
 
 
+def ledger_of(output: Location, data_dir: str, job: str, *tables: str) -> Ledger:
+    """A job's finished work in ``output``, for as long as the named input tables stay the same."""
+    return Ledger(output / "ledger").within(job, fingerprint_tables(output.spark, data_dir, *tables))
+
+
 def saved_classifier(folder: Location, data_dir: str) -> GearClassifier:
     """The classifier in ``folder``; if there is none, one is fitted on all labelled vessels."""
     if not folder.current():

@@ -5,13 +5,15 @@ order, so their probabilities can be stacked. Labelled vessels are scored out of
 unlabelled ones by the mean of the fold models.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import gear_name
 from wakeline.functions.scores import TIE, argmax, class_columns, class_names
 from wakeline.learning import base_learners, neighbour_votes, presets
-from wakeline.learning.base_learners import Learner
+from wakeline.learning.base_learners import FittedLearner, Learner
 from wakeline.learning.classifier import GearClassifier
 from wakeline.learning.logistic import logistic_fold_scores
 from wakeline.learning.naive_bayes import naive_bayes_fold_scores
@@ -24,19 +26,22 @@ from wakeline.learning.validation import (
     labelled,
     learning_table,
     split_counts,
+    split_vessels,
 )
 from wakeline.operators import ensembles
-from wakeline.operators.feature_sets import BASIC, by_name
+from wakeline.operators.feature_sets import BASIC, CACHE, by_name
+from wakeline.operators.features import track_features
 from wakeline.operators.reports import VESSEL
-from wakeline.operators.scaling import standardize
-from wakeline.operators.splits import with_holdout, with_stratified_folds
+from wakeline.operators.scaling import fit_on_training, standardize
+from wakeline.operators.splits import with_holdout, with_ordered_folds, with_stratified_folds
 from wakeline.plans import reporting
 from wakeline.plans.evaluate import stack_scores
+from wakeline.plans.features import cached_features
 from wakeline.plans.inputs import all_vessels, saved_classifier, standard_folds
 from wakeline.sources.outputs import output_folder
 from wakeline.sources.tables import as_table, read_points, read_table
 from wakeline.storage import Location
-from wakeline.workspace import materialize
+from wakeline.workspace import fan_out, materialize
 
 # Cells that the approximate neighbour search looks into, whatever the size of the fleet.
 APPROXIMATE_PROBES = 16
@@ -139,11 +144,12 @@ def store_fold_scores(
 
 
 def stacked_meta_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Learn a random forest from three models' stored probabilities, and write its predictions.
 
     The labelled rows are scored by the forest that saw them, so they do not measure its quality.
+    The forest is saved as ``meta_forest``. With that folder as ``model_dir``, nothing is fitted.
     """
     names = ensembles.stacked_names()
     stacked = assemble(stack_scores(spark, data_dir).where("complete").drop("complete"), names)
@@ -152,9 +158,15 @@ def stacked_meta_forest(
     vessels = train.unionByName(stacked.where("source = 'test'"), allowMissingColumns=True)
     vessels = materialize(vessels.select(*VESSEL, "label", "features"))
 
-    scored = base_learners.fit_and_score(base_learners.random_forest(), labelled(vessels), vessels)
-    verdicts = materialize(scored.withColumn("pred", gear_name(argmax(class_columns()))))
-    reporting.publish_unlabelled(output_folder(spark, output_dir), verdicts)
+    output = output_folder(spark, output_dir)
+    if model_dir is None:
+        forest = base_learners.fit_learner(base_learners.random_forest(), labelled(vessels))
+        forest.save(output / "meta_forest")
+    else:
+        forest = FittedLearner.load(Location(spark, str(model_dir)))
+    pred = gear_name(argmax(class_columns()))
+    verdicts = materialize(forest.score(vessels).withColumn("pred", pred))
+    reporting.publish_unlabelled(output, verdicts)
     return verdicts
 
 
@@ -169,13 +181,51 @@ def score_with_saved_model(
     output = output_folder(spark, output_dir)
     vessels = learning_table(all_vessels(spark, data_dir), BASIC.columns, with_holdout)
     classifier = GearClassifier(fit_holdout(vessels, presets.HOLDOUT_STOPPED), BASIC)
-    classifier.save(output / "model")
+    return _score_reloaded(output, data_dir, classifier, vessels)
+
+
+def classify_with_saved_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """``score_with_saved_model`` for a random forest, which is saved with its feature scaling."""
+    output, table = output_folder(spark, output_dir), all_vessels(spark, data_dir)
+    scaled = GearClassifier(None, BASIC, scaler=fit_on_training(table, BASIC.columns))
+    vessels = split_vessels(scaled.prepare(table), with_holdout)
+    forest = base_learners.fit_learner(base_learners.random_forest(), vessels.where("NOT held_out"))
+    return _score_reloaded(output, data_dir, replace(scaled, final=forest), vessels)
+
+
+def classify_with_saved_stack(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit three boosted learners and a forest on top, save all as ``model``, and score with that.
 
-    fitted_scores = F.array(*class_names()).alias("before")
-    before = classifier.score(vessels).select(*VESSEL, "label", "held_out", fitted_scores)
-    after = GearClassifier.load(output / "model").classify(read_points(spark, data_dir), VESSEL)
-    drift = F.greatest(*(F.abs(p - F.col("before")[c]) for c, p in enumerate(class_columns())))
-    compared = before.join(after, list(VESSEL)).withColumn("same_as_fitted", drift <= TIE)
+    The learners get the stored features, standardised, in five folds. The forest learns from their
+    out-of-fold probabilities ``stacked``, so its labelled rows do not measure its quality. The
+    reloaded stack starts from the raw points; ``same_as_fitted`` checks that this changes nothing.
+    """
+    output = output_folder(spark, output_dir)
+    table = cached_features(output, data_dir)
+    scaled = GearClassifier(None, CACHE, scaler=fit_on_training(table, CACHE.columns))
+    vessels = split_vessels(scaled.prepare(table), with_ordered_folds)
+    stack = scaled.with_stack(vessels, presets.STACKED_LEARNERS, base_learners.random_forest())
+    return _score_reloaded(output, data_dir, stack, vessels)
+
+
+def _score_reloaded(
+    output: Location, data_dir: str, classifier: GearClassifier, vessels: DataFrame
+) -> DataFrame:
+    """Save a classifier, and let the reloaded copy score a learning table's tracks afresh."""
+    classifier.save(output / "model")
+    reloaded, known = GearClassifier.load(output / "model"), vessels.drop("features")
+    table = track_features(read_points(output.spark, data_dir), reloaded.features, VESSEL)
+    after = reloaded.score(fan_out(materialize(known.join(reloaded.prepare(table), list(VESSEL)))))
+
+    stacked = ["stacked"] if "stacked" in after.columns else []
+    numbers = F.concat(F.array(*class_names()), *stacked)
+    before = classifier.score(fan_out(vessels)).select(*VESSEL, numbers.alias("before"))
+    drift = F.array_max(F.zip_with(numbers, "before", lambda now, then: F.abs(now - then)))
+    compared = after.join(before, list(VESSEL)).withColumn("same_as_fitted", drift <= TIE)
     verdicts = materialize(compared.drop("before"))
     reporting.publish_unlabelled(output, verdicts)
     return verdicts
@@ -186,7 +236,8 @@ def apply_saved_model(
 ) -> DataFrame:
     """Classify the tracks in ``test_points`` with nothing but the model saved in ``model_dir``.
 
-    By default that is the output folder's ``model``, which the first run fits on ``train_points``.
+    That may be boosted trees, a forest or a whole stack, and nothing is fitted. By default it is the
+    output folder's ``model``, which the first run fits on ``train_points``.
     """
     output = output_folder(spark, output_dir)
     if model_dir is None:

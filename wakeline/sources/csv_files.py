@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import last_before, scan_groups, split_by_size, sum_before
+from wakeline.functions.formulas import as_columns, finite
+from wakeline.sources.csv_records import MAX_RECORD_BYTES, fields_of, read_records
 from wakeline.storage import Location
-from wakeline.workspace import materialize
 
 # UTF-8 with doubled quotes and no trimming, so that any text survives a round trip.
 CSV_DIALECT = {
@@ -19,10 +19,9 @@ CSV_DIALECT = {
 
 _STRICT = {**CSV_DIALECT, "mode": "FAILFAST"}
 
-# 1 for a line that opens or closes a quoted field without doing the other.
-_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+# The fields of a point file, in order. Only a labelled one has the last.
+_KEYS, _SIGNALS, _TEXTS = ("seq", "ship"), ("x", "y", "v", "d"), ("time", "type")
 
-_POINT_FIELDS = "seq BIGINT, ship BIGINT, x DOUBLE, y DOUBLE, v DOUBLE, d DOUBLE, time STRING"
 _RANKING_FIELDS = "name STRING, score DOUBLE, n_folds BIGINT, rank INT, model INT"
 
 
@@ -32,50 +31,59 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, per: str | None =
     (writer.partitionBy(per) if per else writer).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV with a header, by position. A row that does not fit ``schema`` is an error.
-
-    A file of any size is read in parallel splits. Spark can do that only where every line is a
-    record, so a first pass looks for quoted line breaks, and any such lines are joined up here.
-    """
-    if spark.read.text(path).where(f"{_ODD_QUOTES} = 1").count() == 0:
-        return spark.read.options(header=True, **_STRICT).schema(schema).csv(path)
-    fields = F.from_csv("record", schema, _STRICT).alias("fields")
-    return _records(spark, path).select(fields).select("fields.*")
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` after the header. One starts where an even number of quotes has passed."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS row",
-        "value",
-    )
-    order, is_filled = ["split", "row"], r"int(value NOT IN ('', '\r'))"
-    passed = {"quotes": sum_before(_ODD_QUOTES), "filled": sum_before(is_filled)}
-    counted = scan_groups(split_by_size(materialize(lines), ["file"]), order, passed)
-
-    start = "if(quotes % 2 = 0, struct(filled, row), NULL)"
-    files = split_by_size(materialize(counted), ["file"])
-    started = scan_groups(files, order, {"earlier": last_before(start)})
-    records = started.groupBy("file", F.expr(f"ifnull({start}, earlier) AS start")).agg(
-        F.expr("sort_array(collect_list(struct(split, row, value))).value AS lines")
-    )
-    record = F.regexp_replace(F.array_join("lines", "\n"), r"\r\z", "").alias("record")
-    return records.where("start.filled > 0").select(record).where("record != ''")
-
-
 def write_points_csv(points: DataFrame, path: str) -> None:
     """Write a point table, with ``seq`` as the unnamed leading index column."""
     fields = ["ship", "x", "y", "v", "d", "time", *(["type"] if "type" in points.columns else [])]
     write_csv(points.select(F.col("seq").alias(""), *fields), path)
 
 
+def parse_points_csv(
+    spark: SparkSession, path: str, labelled: bool, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Every record of a point file as a report, or else with its ``fault`` and its ``text``.
+
+    Fields count by position, and the leading index column gives the reports' order. Empty fields
+    and numbers that are not finite, such as ``inf`` and ``nan``, are null. A fault is the first of
+    ``open_quote``, ``bad_width``, ``bad_key`` and ``bad_number`` that applies.
+    """
+    names = [*_KEYS, *_SIGNALS, *_TEXTS[: 1 + labelled]]
+    records = read_records(spark, path, max_record_bytes)
+    split = records.withColumn("fields", fields_of(F.col("record")))
+    field = {name: f"nullif(get(fields, {place}), '')" for place, name in enumerate(names)}
+    kinds = dict.fromkeys(_KEYS, "BIGINT") | dict.fromkeys(_SIGNALS, "DOUBLE")
+    values = {name: f"try_cast({field[name]} AS {kinds.get(name, 'STRING')})" for name in names}
+    faults = {
+        "open_quote": "fields IS NULL",
+        "bad_width": f"size(fields) != {len(names)}",
+        "bad_key": " OR ".join(f"{name} IS NULL" for name in _KEYS),
+        "bad_number": " OR ".join(f"{n} IS NULL AND {field[n]} IS NOT NULL" for n in _SIGNALS),
+    }
+    cases = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
+    judged = split.select("*", *as_columns(values)).selectExpr("*", f"CASE {cases} END AS fault")
+    signals = (f"{finite(name)} AS {name}" for name in _SIGNALS)
+    text = "if(fault IS NULL, NULL, record) AS text"
+    return judged.selectExpr("ship", "seq", *signals, *_TEXTS[: 1 + labelled], "fault", text)
+
+
 def read_points_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
-    """Read a point table whose leading index column gives the reports' order."""
-    points = read_csv(spark, path, _POINT_FIELDS + (", type STRING" if labelled else ""))
-    return points.select("ship", *(column for column in points.columns if column != "ship"))
+    """The reports of a point file that must be sound: a record with a fault is an error."""
+    sound = "assert_true(fault IS NULL, fault || ' in CSV record ' || left(text, 200)) IS NULL"
+    parsed = parse_points_csv(spark, path, labelled)
+    reports = parsed.drop("fault", "text").columns
+    return parsed.selectExpr(*(f"if({sound}, {name}, NULL) AS {name}" for name in reports))
+
+
+def load_points_csv(
+    records: Location, path: str, labelled: bool, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Parse a point file once into the table ``records``, and return its sound reports.
+
+    The table's part ``table=quarantine`` has the other records, each with its fault and its text.
+    """
+    parsed = parse_points_csv(records.spark, path, labelled, max_record_bytes)
+    routed = parsed.selectExpr("*", "if(fault IS NULL, 'points', 'quarantine') AS table")
+    stored = records.write_table(routed, per="table")
+    return stored.where("table = 'points'").drop("fault", "text", "table")
 
 
 def write_rankings(rankings: DataFrame, path: str) -> None:

@@ -29,7 +29,10 @@ def report_file(output: Location, name: str) -> Location:
 
 
 def write_report(output: Location, name: str, summary: DataFrame) -> list[Row]:
-    """Log a summary of a few rows, save it as the file ``reports/<name>.csv``, and return it."""
+    """Log a summary, save it as the file ``reports/<name>.csv``, and return it.
+
+    Its length must follow from the job's settings; ``write_listing`` takes any other.
+    """
     rows = summary.limit(MAX_REPORT_ROWS + 1).collect()
     if len(rows) > MAX_REPORT_ROWS:
         raise ValueError(f"report {name} has over {MAX_REPORT_ROWS} rows; write it as a table")
@@ -40,6 +43,13 @@ def write_report(output: Location, name: str, summary: DataFrame) -> list[Row]:
     return rows
 
 
+def write_listing(output: Location, name: str, rows: DataFrame) -> None:
+    """Save a report whose length depends on the data, as CSV parts in ``reports/<name>``."""
+    with (output / "reports" / name).new_version() as version:
+        write_csv(rows, version.uri)
+    logger.info("%s is in %s", name, version.uri)
+
+
 def timestamped(output: Location, name: str) -> str:
     """A path in ``output`` that carries the current time, so that earlier runs keep theirs."""
     return (output / f"{name}_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}").uri
