@@ -1,8 +1,12 @@
 """Each corpus operator applied, with its production settings, to the tables of a data folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.alignment_digests import digest_alignments
 from wakeline.llm.chat import format_conversations, text_turns
 from wakeline.llm.decontamination import contamination_report
 from wakeline.llm.licenses import scan_licenses
@@ -10,15 +14,25 @@ from wakeline.llm.main_text import extract_main_text
 from wakeline.llm.mixing import Mixture, plan_mixture
 from wakeline.llm.near_duplicates import near_duplicate_groups
 from wakeline.llm.quality import assess_quality
+from wakeline.llm.simhash import simhash_groups
+from wakeline.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
 from wakeline.llm.token_files import read_token_files, write_token_files
 from wakeline.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
 from wakeline.llm.warc import index_records, read_archive_chunks, write_archives
+from wakeline.llm.whitening import fit_whitening, identity_error
 from wakeline.sources.outputs import output_folder
+from wakeline.workspace import materialize
 
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), total_share=1.5, max_copies=2)
 
 END_OF_DOCUMENT = 2
 
+# Embedding entries are whitened as whole numbers: this many steps per unit, plus the offset.
+EMBEDDING_STEPS, EMBEDDING_OFFSET = 64, 1_000_000
+
+# The files of the tokenizers that are aligned, in the folder ``$TOKENIZER_DIR``.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 URL_RULES = (
     (ALLOW, "org", "/"),
     (BLOCK, "example.org", "/es/"),
@@ -87,6 +101,59 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint, and its group of fingerprints within three bits."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 32) -> DataFrame:
+    """Per usable embedding and leading component, its whitened coordinate.
+
+    Entries first become whole numbers x; a vector with one too large for a double to hold exactly
+    is not usable. Over the ``n`` vectors with the sums S, a vector's exact ``deviation`` adds up
+    (n * x - S) ** 2, and is null beyond 64 bits. ``explained`` is a component's share of the
+    variance, and ``identity_error`` how far the result's covariance is from the identity.
+    """
+    scaled = f"{EMBEDDING_STEPS} * double(entry)"
+    whole = f"if(abs({scaled}) < {2**52}, floor({scaled}) + {EMBEDDING_OFFSET}, NULL)"
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.selectExpr("vec_id", f"transform(embedding, entry -> {whole}) AS x")
+    model = fit_whitening(vectors, "x", n_components)
+    usable = vectors.where(f"{model.n} > 0 AND size(array_compact(x)) = size(x)")
+    usable = usable.where(F.size("x") == len(model.mean))
+    whitened = usable.withColumn("whitened", model.whiten("x"))
+    error = identity_error(whitened, "whitened", len(model.variances)) if model.n else None
+
+    entries = usable.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
+    n = F.lit(model.n).cast("long")
+    centred = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(centred, n * 0, lambda total, c: F.try_add(total, F.try_multiply(c, c)))
+    measured = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Per document, how two tokenizers' tokens line up, and how usual their links are."""
+    named = zip((a_file, b_file), ALIGNED_TOKENIZERS)
+    pair = TokenizerPair.read(*(own or Path(os.environ["TOKENIZER_DIR"], n) for own, n in named))
+    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), pair)
+    digests = materialize(digest_alignments(aligned))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return score_links(digests, count_links(digests)).select("doc_id", *counts, "groups_sha256")
+
+
 def tokenize_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files to ``tokens``, and list what the files then hold."""
     return store_tokens(read_corpus_table(spark, data_dir, "documents"), output_dir)

@@ -35,7 +35,7 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._memory = _Memory()
+        self._memory = PieceMemory()
         parts = json.loads(definition)
         self._added = [token["content"].encode() for token in parts["added_tokens"]]
         self._by_word = _encodes_words_apart(parts)
@@ -106,7 +106,7 @@ class TextEncoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
-class _Memory:
+class PieceMemory:
     """The ids of pieces that were encoded before, found by their hashes and then compared."""
 
     def __init__(self) -> None:
