@@ -36,7 +36,7 @@ def assert_exhaustive(
         lefts = np.vstack([sides[name] for name in drawn if name in sides]).astype(float)
         for tree, listed in trees.groupby("tree"):
             classes = [tree] if settings.per_class else [0, 1, 2]
-            sums = np.c_[residuals[:, classes], covers[:, classes].sum(axis=1), np.ones(len(labels))]
+            sums = np.c_[residuals[:, classes], covers[:, classes].sum(1), np.ones(len(labels))]
             sums *= (draw < settings.row_sample)[:, None]
             assert set(listed.feature.dropna()) <= set(drawn)
             scores[:, classes] += _replay(listed, values, sums, lefts, settings)

@@ -32,7 +32,7 @@ VARIED_LEARNERS = [
     presets.DEEP,
     presets.DEEP_PER_CLASS,
     replace(presets.WEIGHTED_LEAFY, leaves=6, min_leaf_rows=5, min_gain=0.01),
-    Boosting(leaves=5, row_sample=0.8, resample_every=3, feature_sample=0.8, per_class=True, l1=0.1),
+    Boosting(leaves=5, row_sample=0.8, resample_every=3, feature_sample=0.8, per_class=True, l1=1),
 ]
 
 
@@ -173,7 +173,8 @@ def test_a_thousand_classes_are_measured_and_scored_as_lists(spark):
     labels = np.where(values[:, 0] < 0.5, values[:, 1] * 4, 4 + values[:, 1] * 996).astype(int)
     vessels = vessels_frame(spark, values, labels)
     fitted = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=6, rate=1, split_classes=16))], 1000)
-    fit, rows = fitted.drop("forest").first(), Scorer(fitted, 1000).score_as_lists(vessels).toArrow()
+    fit = fitted.drop("forest").first()
+    rows = Scorer(fitted, 1000).score_as_lists(vessels).toArrow()
     truth, shares = rows["label"].to_numpy(), np.stack(rows["probs"].to_numpy())
     guess = shares.argmax(axis=1)
     f1 = [

@@ -45,14 +45,15 @@ def random_file(seed, n_records):
     draw, lines = random.Random(seed), []
     for number in range(n_records):
         texts = ["".join(draw.choices('""",,\n\n\r a渔', k=draw.randrange(7))) for _ in range(3)]
-        fields = [draw.choice(['"' + t.replace('"', '""') + '"'] * 3 + ['5" a"', ""]) for t in texts]
+        quoted = ('"' + text.replace('"', '""') + '"' for text in texts)
+        fields = [draw.choice([field, field, field, '5" a"', ""]) for field in quoted]
         fields.insert(draw.randrange(4), str(number))
         lines.append(",".join(fields) + draw.choice(["\n", "\r\n", "\n\n"]))
     return "\n" * seed * 9 + "".join(lines).rstrip("\r\n" * (seed % 2))
 
 
 @pytest.mark.parametrize(("split_bytes", "batch_rows"), [(7, 2), (61, 3), (10**6, 1), (10**6, 999)])
-def test_records_equal_a_sequential_read_at_any_split_size(spark, tmp_path, split_bytes, batch_rows):
+def test_any_split_size_equals_a_sequential_read(spark, tmp_path, split_bytes, batch_rows):
     expected = []
     for seed in range(3):
         content = random_file(seed, 60)
@@ -99,7 +100,8 @@ def test_lines_are_joined_up_to_the_limit_and_kept_apart_beyond(spark, tmp_path,
 
 
 def test_an_import_quarantines_broken_records_with_their_text(spark, tmp_path):
-    sound = [f"0,7,inf,-inf,nan,1e3,,{TRAWL}", '1,7,1,,3,4, t ,"a,""b""\nc"', '2,7,1,2,3,4,t,5" net']
+    sound = [f"0,7,inf,-inf,nan,1e3,,{TRAWL}", '1,7,1,,3,4, t ,"a,""b""\nc"']
+    sound += ['2,7,1,2,3,4,t,5" net']
     broken = {
         "3,7,1,2,3,4,t,net,extra": "bad_width",
         '4,7,"two\nlines"': "bad_width",
@@ -124,12 +126,13 @@ def test_an_import_quarantines_broken_records_with_their_text(spark, tmp_path):
         read_points_csv(spark, str(file), labelled=True).select("x").collect()
 
 
-@pytest.mark.parametrize(("records", "n_points"), [("", 0), ("0,7,1,2,3,4,t\n1,7,1,2,3,4,t,net", 1)])
+@pytest.mark.parametrize(("records", "n_points"), [("", 0), ("0,7,1,2,3,4,t\n1,7,,,,,,net", 1)])
 def test_an_unlabelled_import_has_no_gear_column(spark, tmp_path, records, n_points):
     (tmp_path / "in.csv").write_text(HEADER + records)
     out = str(tmp_path / "out")
     points = ingest.point_table_from_csv(spark, str(tmp_path / "in.csv"), out, source="test")
-    assert "type" not in points.columns and read_table(spark, out, "test_points").count() == n_points
+    assert "type" not in points.columns
+    assert read_table(spark, out, "test_points").count() == n_points
 
 
 def test_a_file_from_pandas_reaches_a_prediction_file(spark, tiny_dir, tmp_path):

@@ -60,7 +60,8 @@ class Outline:
         trees, numbers = np.transpose(nodes)
         gain, feature, last_bin, *_ = np.transpose([made.get(node, _NO_CUT) for node in nodes])
         places = {"tree": self.number * self._n_trees + trees, "node": numbers}
-        return linked(places | {"gain": gain, "feature": feature.astype(int), "threshold": last_bin})
+        cuts = {"gain": gain, "feature": feature.astype(int), "threshold": last_bin}
+        return linked(places | cuts)
 
     def trees(self, leaf_sums: np.ndarray) -> Forest:
         """The finished trees, given the leaves' sums over all shards by their place."""

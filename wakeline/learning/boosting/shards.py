@@ -81,8 +81,7 @@ class ShardTable:
             ships, labels, folds = (rows[name].to_numpy() for name in ("ship", "label", "fold"))
             bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8)
             scores = np.zeros((len(rows), fleet.n_classes))
-            row = _packed(fit, shard, (ships, labels, folds == fits[fit].fold, bins, scores))
-            return pa.Table.from_pylist([row], pa.schema(_FIELDS))
+            return _packed(fit, shard, (ships, labels, folds == fits[fit].fold, bins, scores))
 
         shard = f"int(pmod(xxhash64(ship, 'shard'), {fleet.n_shards})) AS shard"
         binned = labelled.selectExpr(shard, "ship", "label", "fold", "features").mapInArrow(
@@ -126,7 +125,7 @@ class ShardTable:
             arrays = [getattr(shard, name) for name in _ARRAYS]
             packed = _packed(row["fit"].as_py(), row["shard"].as_py(), arrays)
             listed = pa.ListArray.from_arrays([0, len(entries)], entries)
-            return pa.Table.from_pylist([packed], pa.schema(_FIELDS)).append_column("tallies", listed)
+            return packed.append_column("tallies", listed)
 
         copies = nodes.withColumn("shard", F.expr(f"explode(sequence(0, {fleet.n_shards - 1}))"))
         shards, blocks = (_by_shard(side, active, fleet.n_shards) for side in (self.rows, copies))
@@ -145,9 +144,9 @@ def _by_shard(rows: DataFrame, active: Collection[int], n_shards: int) -> Groupe
     return parts.repartitionById(n_partitions, "part").groupBy("part")
 
 
-def _packed(fit: int, shard: int, arrays: Sequence[np.ndarray]) -> dict:
+def _packed(fit: int, shard: int, arrays: Sequence[np.ndarray]) -> pa.Table:
     values = (np.asarray(array, kind).tobytes() for array, kind in zip(arrays, _ARRAYS.values()))
-    return {"fit": fit, "shard": shard, **dict(zip(_ARRAYS, values))}
+    return pa.table([[value] for value in (fit, shard, *values)], schema=pa.schema(_FIELDS))
 
 
 def _unpacked(row: pa.StructScalar, fleet: Fleet, fits: Sequence[Fit]) -> Shard:

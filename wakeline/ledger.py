@@ -33,7 +33,8 @@ class Ledger:
         """The stored result of a piece of work, which is built unless an earlier run has."""
         if self.folder is None:
             return materialize(build())
-        return (self.folder / f"{_ENTRY}{_digest(definition)}").resume_table(repr(definition), build)
+        entry = self.folder / f"{_ENTRY}{_digest(definition)}"
+        return entry.resume_table(repr(definition), build)
 
     def entries(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of all tables that are finished so far, outside the ledger's parts."""

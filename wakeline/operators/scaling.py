@@ -49,7 +49,7 @@ class Scaler:
         return table.withColumns(as_mapping(scaled))
 
     def transform_list(self, values: Column, names: Sequence[str]) -> Column:
-        """``fill_missing`` and ``transform`` for a list of the named features, as one expression."""
+        """``fill_missing`` and ``transform`` for a list of the named features."""
         terms = F.lit(json.dumps([self.terms[name] for name in names]))
 
         def scaled(value: Column, term: Column) -> Column:

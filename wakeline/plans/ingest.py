@@ -110,8 +110,8 @@ def point_table_from_csv(
 ) -> DataFrame:
     """Load a consolidated point CSV that another tool wrote, setting broken records aside.
 
-    ``data_dir`` is the file, or a folder of such files. With ``source`` ``train`` it is labelled and
-    becomes ``train_points``; with ``test`` it has no gear column and becomes ``test_points``.
+    ``data_dir`` is the file, or a folder of such files. With ``source`` ``train`` it is labelled
+    and becomes ``train_points``; with ``test`` it has no gear column and becomes ``test_points``.
     ``output_dir`` then serves as a data folder. Rejected records keep their text in the quarantine
     of ``<source>_records``, and are counted by fault in a report of that name.
     """

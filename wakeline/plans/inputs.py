@@ -38,7 +38,8 @@ def standard_folds(vessels: DataFrame) -> DataFrame:
 
 def ledger_of(output: Location, data_dir: str, job: str, *tables: str) -> Ledger:
     """A job's finished work in ``output``, for as long as the named input tables stay the same."""
-    return Ledger(output / "ledger").within(job, fingerprint_tables(output.spark, data_dir, *tables))
+    origin = fingerprint_tables(output.spark, data_dir, *tables)
+    return Ledger(output / "ledger").within(job, origin)
 
 
 def saved_classifier(folder: Location, data_dir: str) -> GearClassifier:

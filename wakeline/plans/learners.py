@@ -236,8 +236,8 @@ def apply_saved_model(
 ) -> DataFrame:
     """Classify the tracks in ``test_points`` with nothing but the model saved in ``model_dir``.
 
-    That may be boosted trees, a forest or a whole stack, and nothing is fitted. By default it is the
-    output folder's ``model``, which the first run fits on ``train_points``.
+    That may be boosted trees, a forest or a whole stack, and nothing is fitted. By default it is
+    the output folder's ``model``, which the first run fits on ``train_points``.
     """
     output = output_folder(spark, output_dir)
     if model_dir is None:

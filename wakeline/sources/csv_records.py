@@ -124,7 +124,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_states(lines: DataFrame) -> DataFrame:
-    """Per split: whether it begins ``inside`` quotes, is so ``after`` its lines, or ``has_header``."""
+    """Per split: whether it begins ``inside`` quotes, is so ``after``, and ``has_header``."""
 
     def summarize(batches: Batches) -> Batches:
         for key, parts in _by_split(batches):
@@ -194,15 +194,15 @@ def _runs_of_split(parts: Iterable[pa.RecordBatch], max_record_bytes: int) -> Ba
     held, inside, awaits_header = pa.RecordBatch.from_pylist([], _RUN), None, None
     for part in parts:
         if inside is None:
-            inside, awaits_header = (bool(part[name][0].as_py()) for name in ("inside", "has_header"))
+            inside, awaits_header = (bool(part[n][0].as_py()) for n in ("inside", "has_header"))
         after, filled = _states_after(part, inside), np.asarray(part["filled"])
         begins = ~(np.append(inside, after[:-1]) & np.asarray(part["continues"]))
         is_header = filled & (filled.cumsum() == 1) & awaits_header
         inside, awaits_header = after[-1], awaits_header and not filled.any()
 
         n_bytes = pc.add(pc.binary_length(part["text"]), 1)
-        lines = pa.record_batch([part["text"], n_bytes, begins, after, is_header, ~begins], schema=_RUN)
-        runs = _merged(pa.concat_batches([held, lines]))
+        lines = [part["text"], n_bytes, begins, after, is_header, ~begins]
+        runs = _merged(pa.concat_batches([held, pa.record_batch(lines, schema=_RUN)]))
         held = runs[len(runs) - int(inside) :]
         yield runs[: len(runs) - len(held)]
         if inside and held["n_bytes"][0].as_py() > max_record_bytes:
