@@ -3,16 +3,20 @@
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.helpers import by_key, frame
+from tests.helpers import by_key, csv_rows, frame
 from wakeline import limits
+from wakeline.functions.arrays import from_matrix, to_matrix
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.learning.draws import bootstrap_copies
 from wakeline.learning.neighbour_votes import Bagging, bagged_neighbour_fold_scores
-from wakeline.operators.cell_index import CellIndex
+from wakeline.operators.cell_index import LEAF_ROWS, CellIndex
 from wakeline.operators.feature_sets import BASIC
-from wakeline.operators.neighbours import nearest_neighbours
+from wakeline.operators.neighbours import EXACT_LEAF_ROWS, NeighbourIndex, nearest_neighbours
+from wakeline.operators.recall import calibrate_probes
+from wakeline.operators.sketches import Projection, sketch_radii
 from wakeline.plans import learners, prepare
 
 
@@ -74,10 +78,67 @@ def test_larger_fleets_are_searched_in_smaller_shares(spark, set_limit):
         shares.append(sum(sizes[row.cell] for row in visits.collect()) / (100 * n_candidates))
     assert shares[1] < shares[0] / 2
 
-    found = join(spark, points, others, k=5, probes=learners.APPROXIMATE_PROBES).values()
+    found = join(spark, points, others, k=5, probes=16).values()
     assert sum(row.distance <= fifth[row.ship] + 1e-9 for row in found) >= 0.9 * 500
 
 
+def vectors(spark, name, values):
+    rows = pa.table({name: np.arange(len(values)), "features": from_matrix(values)})
+    return spark.createDataFrame(rows)
+
+
+@pytest.fixture(scope="module")
+def real_features(spark, large_dir):
+    """Unlabelled vessels, labelled ones, and ten times as many made-up blends of two labelled."""
+    standard = prepare.standardize_features(spark, large_dir).toPandas().sort_values("ship")
+    test, train = (rows[list(BASIC.columns)].to_numpy() for _, rows in standard.groupby("source"))
+    rng = np.random.default_rng(0)
+    share, ends = rng.random((10 * len(train), 1)), rng.choice(train, (2, 10 * len(train)))
+    return test[:400], train, share * ends[0] + (1 - share) * ends[1]
+
+
+def test_sketches_are_never_further_apart_than_their_vectors(spark):
+    values = np.random.default_rng(4).standard_cauchy((300, 30)) + 1e4
+    values[1], values[2] = values[0] + 1e-9, 1e40
+    rows = vectors(spark, "ship", values)
+    sketched = rows.select("ship", Projection.fit(rows, 300).sketch("features")).toArrow()
+    sketches = to_matrix(sketched.sort_by("ship").column(1)).astype(float)
+    bounds, distances = (np.linalg.norm(own[:, None] - own, axis=2) for own in (sketches, values))
+    assert sketches.shape == (300, 16) and (bounds <= sketch_radii(sketches, distances)).all()
+
+
+def test_real_features_need_a_falling_share_of_distances(spark, real_features):
+    (points, *fleets), shares = real_features, []
+    for others in fleets:
+        index = NeighbourIndex.build(vectors(spark, "neighbour", others), 5, EXACT_LEAF_ROWS)
+        found = index.exact(vectors(spark, "ship", points)).toPandas().sort_values(["ship", "rank"])
+        expected = [by_distance(point, others, np.arange(len(others)))[0][:5] for point in points]
+        assert found.neighbour.tolist() == np.concatenate(expected).tolist()
+        shares.append(index.n_distances.value / (len(points) * len(others)))
+    assert 0 < 2 * shares[1] < shares[0] < 0.05
+
+
+def test_calibrated_probes_reach_their_recall_on_all_queries(spark, real_features):
+    points, _, others = real_features
+    queries = vectors(spark, "ship", points)
+    index = NeighbourIndex.build(vectors(spark, "neighbour", others), 5, LEAF_ROWS // 4)
+    curve = calibrate_probes(index, queries, 0.95, sample_rows=150).toPandas().sort_values("probes")
+    assert np.flatnonzero(curve.is_chosen).tolist() == [np.argmax(curve.least_recall >= 0.95)]
+    assert curve.n_queries.max() < 200 and curve.recall.iloc[0] < 0.5
+    assert len(index.cells.levels) > 1
+
+    found = index.approximate(queries, curve.probes[curve.is_chosen].item()).collect()
+    fifth = [np.partition(np.linalg.norm(others - point, axis=1), 4)[4] for point in points]
+    assert len(found) == 5 * len(points)
+    assert np.mean([row.distance <= fifth[row.ship] + 1e-9 for row in found]) >= 0.95
+
+
+@pytest.mark.parametrize(("n_queries", "n_candidates"), [(0, 3), (3, 0)])
+def test_nothing_is_calibrated_without_one_side(spark, n_queries, n_candidates):
+    index = NeighbourIndex.build(vectors(spark, "neighbour", np.eye(3)[:n_candidates]), 5, 100)
+    assert calibrate_probes(index, vectors(spark, "ship", np.eye(3)[:n_queries]), 1.0).isEmpty()
+
+
 def true_neighbours(spark, data_dir):
     """Per unlabelled ship, the labelled vessels with their distances, nearest first."""
     standard = prepare.standardize_features(spark, data_dir).toPandas()
@@ -91,8 +152,10 @@ def true_neighbours(spark, data_dir):
     return ranked
 
 
-def test_the_vote_is_that_of_the_five_nearest(spark, awkward_dir):
-    found = by_key(learners.nearest_neighbour_vote(spark, awkward_dir), "ship")
+def test_the_vote_is_that_of_the_five_nearest(spark, awkward_dir, tmp_path):
+    found = by_key(learners.nearest_neighbour_vote(spark, awkward_dir, str(tmp_path)), "ship")
+    effort = dict(zip(*csv_rows(tmp_path / "reports" / "neighbour_search.csv")))
+    assert int(effort["n_queries"]) == len(found) and float(effort["distance_share"]) > 0
     for ship, ranked in true_neighbours(spark, awkward_dir).items():
         row, votes = found.pop(ship), np.bincount(ranked.label[:5], minlength=3)
         assert row.neighbours == ranked.ship[:5].tolist()
@@ -101,9 +164,9 @@ def test_the_vote_is_that_of_the_five_nearest(spark, awkward_dir):
     assert not found
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, large_dir):
-    found = learners.approx_nearest_vessels(spark, large_dir).toPandas().sort_values("rank")
-    hits = []
+def test_approximate_neighbours_are_nearly_all_true_ones(spark, large_dir, tmp_path):
+    found = learners.approx_nearest_vessels(spark, large_dir, str(tmp_path)).toPandas()
+    found, hits = found.sort_values("rank"), []
     for ship, ranked in true_neighbours(spark, large_dir).items():
         own = found[found.ship == ship]
         assert own["rank"].tolist() == [1, 2, 3, 4, 5] and own.neighbour.is_unique
@@ -111,7 +174,9 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, large_dir):
         assert own.label.tolist() == truth.label.tolist() and own.distance.is_monotonic_increasing
         np.testing.assert_allclose(own.distance, truth.distance)
         hits += list(own.distance <= ranked.distance.iloc[4] + 1e-9)
-    assert np.mean(hits) >= 0.9
+    _, *curve = csv_rows(tmp_path / "reports" / "neighbour_recall.csv")
+    [reported] = [float(recall) for _, _, recall, _, is_chosen in curve if is_chosen == "True"]
+    assert learners.RECALL <= np.mean(hits) == pytest.approx(reported, abs=0.01)
 
 
 def test_bagged_votes_equal_a_search_of_each_whole_sample(spark):

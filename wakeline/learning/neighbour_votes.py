@@ -14,21 +14,19 @@ from wakeline.functions.gear import N_CLASSES
 from wakeline.learning.draws import bootstrap_copies
 from wakeline.learning.validation import fold_numbers, labelled, spread_shares, with_fit_folds
 from wakeline.operators.ensembles import count_votes
-from wakeline.operators.neighbours import nearest_neighbours
+from wakeline.operators.neighbours import NeighbourIndex, nearest_neighbours
 from wakeline.operators.reports import VESSEL
 from wakeline.workspace import materialize
 
 
-def labelled_neighbours(vessels: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
-    """For each unlabelled ``ship``, its ``k`` nearest labelled vessels and their labels."""
-    queries = vessels.where("source = 'test'").select("ship", "features")
+def labelled_index(vessels: DataFrame, leaf_rows: int, k: int = 5) -> NeighbourIndex:
+    """The labelled vessels as an index, which gives each ``neighbour`` with its ``label``."""
     candidates = labelled(vessels).selectExpr("ship AS neighbour", "label", "features")
-    found = nearest_neighbours(queries, candidates, k, probes)
-    return found.select("ship", "rank", "neighbour", "label", "distance")
+    return NeighbourIndex.build(candidates, k, leaf_rows)
 
 
 def neighbour_vote(found: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
-    """Per ship of ``labelled_neighbours``: who they are, their votes and the winning class."""
+    """Per ship, the labelled neighbours ``found`` for it, their votes and the winning class."""
     voters = {
         "neighbours": "sort_array(collect_list(struct(rank, neighbour))).neighbour",
         "max_distance": "max(distance)",

@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.arrays import from_matrix, to_matrix
 from wakeline.limits import GROUP_ROWS
+from wakeline.operators.sketches import sketch_radii
 from wakeline.operators.skew import lookup_join, salt
 from wakeline.workspace import materialize
 
-# A cell with more members is split into at most FAN_OUT children, which aim at a small part of this
-# size because k-means makes them uneven.
+# A cell with more members than a leaf may have is split into at most FAN_OUT children, which aim at
+# a small part of that size because k-means makes them uneven.
 LEAF_ROWS, FAN_OUT, CHILD_SHARE = 1_024, 256, 1 / 8
 
 # A cell's pivots come from a few k-means steps on a sample of about this many members.
@@ -52,11 +53,11 @@ class CellIndex:
     levels: tuple[DataFrame, ...]
 
     @classmethod
-    def build(cls, members: DataFrame) -> "CellIndex":
+    def build(cls, members: DataFrame, leaf_rows: int = LEAF_ROWS) -> "CellIndex":
         """Index rows by their ``features``. Each value of ``cell`` is the root of its own tree."""
         members, levels = materialize(members), []
         sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
-        leaf_rows = min(LEAF_ROWS, GROUP_ROWS.of(members.sparkSession))
+        leaf_rows = min(leaf_rows, GROUP_ROWS.of(members.sparkSession))
         while (crowded := sizes.where(F.col("size") > leaf_rows)).count():
             pivots = _pivots(lookup_join(members, crowded, ["cell"], "inner"), leaf_rows)
             placed = _descend(members, pivots.withColumn("size", F.lit(0)), _nearest)
@@ -67,23 +68,23 @@ class CellIndex:
             sizes = levels[-1].where("size < parent_size").selectExpr("child AS cell", "size")
         return cls(members, tuple(levels))
 
-    def nearest_leaves(self, queries: DataFrame, n_leaves: int, n_members: int) -> DataFrame:
-        """Each query once per leaf that is nearest to it; more, until they hold ``n_members``.
+    def nearest_leaves(self, queries: DataFrame, n_members: int) -> DataFrame:
+        """Each query once per leaf of its nearest ``probes``; more, until they hold ``n_members``.
 
         A query has ``features`` and its root as ``cell``, and its other columns are its key.
         """
         keys = [column for column in queries.columns if column not in ("features", "cell")]
 
-        def choose(_: pa.Table, squared: np.ndarray, children: pa.Table) -> np.ndarray:
+        def choose(rows: pa.Table, squared: np.ndarray, children: pa.Table) -> np.ndarray:
             order, chosen = squared.argsort(axis=1), np.empty(squared.shape, bool)
-            sizes = children["size"].to_numpy()[order]
+            sizes, n_leaves = children["size"].to_numpy()[order], rows["probes"].to_numpy()[:, None]
             wanted = (np.arange(len(children)) < n_leaves) | (sizes.cumsum(1) - sizes < n_members)
             np.put_along_axis(chosen, order, wanted, axis=1)
             return chosen
 
         closest = Window.partitionBy(*keys).orderBy("gap", "cell")
         members_before = F.sum("size").over(closest) - F.col("size")
-        wanted = (F.row_number().over(closest) <= n_leaves) | (members_before < n_members)
+        wanted = (F.row_number().over(closest) <= F.col("probes")) | (members_before < n_members)
         visits = queries
         for depth, children in enumerate(self.levels):
             visits = _descend(visits, children, choose)
@@ -143,6 +144,11 @@ def meet_in_cells(
     return meetings.applyInArrow(run, schema.toNullable())
 
 
+def points_of(rows: pa.Table, column: str = "features") -> np.ndarray:
+    """A column of some rows as a matrix in double precision."""
+    return to_matrix(rows[column]).astype(float, copy=False)
+
+
 def squared_norms(points: np.ndarray) -> np.ndarray:
     """Each row's squared length."""
     return np.square(points).sum(axis=1)
@@ -162,7 +168,7 @@ def _pivots(members: DataFrame, leaf_rows: int) -> DataFrame:
     """The children of the cells of these members, which each come with their cell's ``size``."""
 
     def cluster(sample: pa.Table) -> pa.Table:
-        points, size = to_matrix(sample.sort_by("ticket")["features"]), sample["size"][0].as_py()
+        points, size = points_of(sample.sort_by("ticket")), sample["size"][0].as_py()
         distinct = np.sort(np.unique(points, axis=0, return_index=True)[1])
         pivots = points[distinct[: min(FAN_OUT, round(size / (CHILD_SHARE * leaf_rows)))]]
         for _ in range(KMEANS_STEPS):
@@ -191,7 +197,7 @@ def _descend(rows: DataFrame, children: DataFrame, choose: Choice) -> DataFrame:
             return lane
         pivots, parts = to_matrix(below["pivot"]), []
         for chunk in map(lane.take, row_chunks(len(lane), len(below))):
-            squared = squared_distances(to_matrix(chunk["features"]), pivots)
+            squared = squared_distances(points_of(chunk), pivots)
             row, child = np.nonzero(choose(chunk, squared, below))
             own, entered = chunk.take(row), below.select(["child", "size"]).take(child)
             moved = {"cell": entered["child"], "gap": squared[row, child], "size": entered["size"]}
@@ -207,9 +213,9 @@ def _nearest(_: pa.Table, squared: np.ndarray, children: pa.Table) -> np.ndarray
 
 def _reachable(queries: pa.Table, squared: np.ndarray, children: pa.Table) -> np.ndarray:
     """The children whose border with a query's nearest child lies within the query's radius."""
-    pivots, radii = to_matrix(children["pivot"]), queries["radius"].to_numpy()
-    home = pivots[squared.argmin(axis=1)]
-    scale = squared_norms(to_matrix(queries["features"])) + squared_norms(home) + radii**2
+    points, pivots = points_of(queries), to_matrix(children["pivot"])
+    home, radii = pivots[squared.argmin(axis=1)], sketch_radii(points, queries["radius"].to_numpy())
+    scale = squared_norms(points) + squared_norms(home) + radii**2
     allowance = ROUNDING * (scale[:, None] + squared_norms(pivots))
     spacing = np.sqrt(squared_distances(home, pivots) + allowance)
     lead = squared - squared.min(axis=1, keepdims=True)

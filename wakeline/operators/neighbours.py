@@ -1,33 +1,151 @@
-"""A k-nearest-neighbour join over a tree of cells, which emits at most k rows per query and leaf.
+"""A k-nearest-neighbour join that measures few of the distances between full vectors.
 
-The approximate search probes a fixed number of leaves, so its cost per query does not grow with
-the candidates. The exact one probes a few to get a radius, and then visits only the cells whose
-border lies within that radius, so nothing closer can be missed (Lu, Shen, Chen and Ooi, 2012).
-With dozens of features that is most cells of a small fleet, and a falling share of a larger one.
+Candidates are indexed by their sketches in a tree of cells. Wherever queries meet candidates, the
+distance between sketches is a lower bound, and only pairs that it cannot rule out are measured. At
+most k rows leave a meeting per query.
+
+The approximate search probes the leaves nearest to a query. The exact one takes three steps:
+
+1. The query's nearest leaves give it a radius that holds k candidates.
+2. Its key, sketch and radius, but not its vector, go to the cells whose border lies within that
+   radius (Lu, Shen, Chen and Ooi, 2012), and come back from those where a sketch does too.
+3. Its vector goes to these few leaves only.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wakeline.functions.arrays import to_matrix
 from wakeline.operators.cell_index import (
-    ROUNDING,
+    LEAF_ROWS,
     CellIndex,
     meet_in_cells,
+    points_of,
     row_chunks,
     squared_distances,
     squared_norms,
 )
+from wakeline.operators.sketches import Projection, sketch_radii
 from wakeline.workspace import materialize
 
 # Leaves that the exact search probes for its radius.
 FIRST_PROBES = 2
 
+# The exact search reaches many leaves, and a visit costs as much as a thousand bounds, so it does
+# best with leaves this large.
+EXACT_LEAF_ROWS = 16_384
+
+# A query without a radius gets one from this many times k candidates with the lowest bounds.
+_SHORTLIST = 2
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Candidates that can be searched for each query's ``k`` nearest, by Euclidean distance.
+
+    Candidates have ``features``, a unique id ``neighbour``, which breaks ties, and other columns
+    that are passed on. Queries are materialized, and their columns other than ``features`` are
+    their non-null key. With ``within``, an integer column of both sides, a query sees only
+    candidates with its own value.
+
+    A result has the columns of both sides but ``features``, with ``distance``, ``rank`` from 1 and
+    the neighbour's leaf as ``cell``. Computing it adds to ``n_bounds`` and ``n_distances``.
+    """
+
+    k: int
+    within: str | None
+    n_candidates: int
+    projection: Projection
+    cells: CellIndex
+    n_bounds: Accumulator
+    n_distances: Accumulator
+
+    @classmethod
+    def build(
+        cls, candidates: DataFrame, k: int, leaf_rows: int, within: str | None = None
+    ) -> "NeighbourIndex":
+        """Index all candidates that can be among anyone's ``k`` nearest."""
+        # Of any number of identical candidates, only the first k can ever be chosen.
+        copy = F.row_number().over(Window.partitionBy("cell", "features").orderBy("neighbour"))
+        numbered = _with_root(candidates, within).withColumn("copy", copy)
+        eligible = numbered.where(f"copy <= {k}").drop("copy", *([within] if within else []))
+        eligible = materialize(eligible)
+        n_candidates = eligible.count()
+        projection = Projection.fit(eligible, n_candidates)
+        cells = CellIndex.build(_sketched(eligible, projection), leaf_rows)
+        counters = (candidates.sparkSession.sparkContext.accumulator(0) for _ in range(2))
+        return cls(k, within, n_candidates, projection, cells, *counters)
+
+    def exact(self, queries: DataFrame) -> DataFrame:
+        """Each query's ``k`` nearest candidates."""
+        keys, asked = queries.drop("features").columns, self._asked(queries)
+        found = self._probe(asked, keys, FIRST_PROBES)
+        if not self.cells.levels:
+            return found
+        radii = found.groupBy(*keys).agg(F.max("distance").alias("radius"))
+        asked = materialize(asked.join(radii, keys))
+        promising = self._screen(self.cells.leaves_within(asked.drop("vector")), keys)
+        return self._search(materialize(promising.join(asked.drop("cell"), keys)), keys)
+
+    def approximate(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query's ``k`` nearest candidates in the ``probes`` leaves that are nearest to it."""
+        return self._probe(self._asked(queries), queries.drop("features").columns, probes)
+
+    def probed_leaves(self, queries: DataFrame) -> DataFrame:
+        """Each query's key once per ``cell`` that is searched with its own number of ``probes``."""
+        sketches = self._asked(queries).drop("vector")
+        return self.cells.nearest_leaves(sketches, self.k).drop("features")
+
+    def _asked(self, queries: DataFrame) -> DataFrame:
+        return _sketched(_with_root(queries, self.within), self.projection)
+
+    def _probe(self, asked: DataFrame, keys: list[str], probes: int) -> DataFrame:
+        visits = asked
+        if self.cells.levels:
+            sketches = asked.drop("vector").withColumn("probes", F.lit(probes))
+            leaves = self.cells.nearest_leaves(sketches, self.k).drop("probes")
+            visits = leaves.join(asked.select(*keys, "vector"), keys, "left")
+        return self._search(visits.withColumn("radius", F.lit(math.inf)), keys)
+
+    def _screen(self, visits: DataFrame, keys: list[str]) -> DataFrame:
+        """The keys and cells of those visits that have a member's sketch within their radius."""
+        n_bounds = self.n_bounds
+
+        def screen(asked: pa.Table, block: pa.Table) -> pa.Table:
+            if len(block) == 0:
+                return asked[:0]
+            sketches, others = points_of(asked), points_of(block)
+            chunks = row_chunks(len(asked), len(block))
+            lowest = [squared_distances(sketches[rows], others).min(axis=1) for rows in chunks]
+            n_bounds.add(len(asked) * len(block))
+            radii = sketch_radii(sketches, asked["radius"].to_numpy())
+            return asked.filter(np.concatenate(lowest) <= np.square(radii))
+
+        members = self.cells.members.select("cell", "features")
+        return meet_in_cells(visits, members, screen, visits[*keys, "cell"].schema).distinct()
+
+    def _search(self, visits: DataFrame, keys: list[str]) -> DataFrame:
+        """Per query, the ``k`` best within its ``radius`` in the cells that it visits."""
+        k, counters = self.k, (self.n_bounds, self.n_distances)
+        carried = self.cells.members.drop("features", "vector").schema
+        schema = StructType([*visits[keys].schema, *carried, StructField("distance", DoubleType())])
+
+        def match(asked: pa.Table, block: pa.Table) -> pa.Table:
+            query, candidate, distance = _best_pairs(asked, block, k, *counters)
+            sides = [asked.select(keys).take(query), block.select(carried.names).take(candidate)]
+            columns = [column for side in sides for column in side.columns]
+            return pa.table([*columns, pa.array(distance)], schema.names)
+
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", "neighbour"))
+        matches = meet_in_cells(visits, self.cells.members, match, schema)
+        return matches.withColumn("rank", rank).where(f"rank <= {k}")
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -36,65 +154,48 @@ def nearest_neighbours(
     probes: int | None = None,
     within: str | None = None,
 ) -> DataFrame:
-    """Each query's ``k`` nearest candidates by Euclidean distance between their ``features``.
+    """Search a new ``NeighbourIndex`` once: exactly, or in only as many leaves as ``probes``."""
+    index = NeighbourIndex.build(candidates, k, LEAF_ROWS if probes else EXACT_LEAF_ROWS, within)
+    return (index.approximate(queries, probes) if probes else index.exact(queries)).drop("cell")
 
-    ``queries`` is materialized and its other columns are its non-null key. ``candidates`` has a
-    unique id ``neighbour``, which breaks ties, and other columns that are passed on. The result
-    has the columns of both but ``features``, with ``distance`` and ``rank`` from 1.
 
-    With ``probes``, only so many leaves are searched and the result is approximate. With
-    ``within``, an integer column of both sides, a query sees only candidates with its own value.
-    """
-    keys = [column for column in queries.columns if column != "features"]
-    root = (F.col(within) if within else F.lit(0)).cast("long")
-    queries = queries.withColumn("cell", root)
-    # Of any number of identical candidates, only the first k can ever be chosen.
-    copy = F.row_number().over(Window.partitionBy("cell", "features").orderBy("neighbour"))
-    eligible = candidates.withColumn("cell", root).withColumn("copy", copy).where(f"copy <= {k}")
-    index = CellIndex.build(eligible.drop("copy", *([within] if within else [])))
-
-    probed = index.nearest_leaves(queries, probes or FIRST_PROBES, k)
-    found = _search(probed.withColumn("radius", F.lit(math.inf)), index.members, keys, k)
-    if probes or not index.levels:
-        return found
-    radii = found.groupBy(*keys).agg(F.max("distance").alias("radius"))
-    visits = index.leaves_within(materialize(queries.join(radii, keys)))
-    return _search(visits, index.members, keys, k)
-
-
-def _search(visits: DataFrame, members: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Per query, the ``k`` best within its ``radius`` among the members of the cells it visits."""
-    carried = members.drop("features", "cell")
-    carried_names = carried.columns
-    fields = [*visits.select(*keys).schema, *carried.schema, StructField("distance", DoubleType())]
-
-    def match(asked: pa.Table, block: pa.Table) -> pa.Table:
-        query, candidate, distance = _best_pairs(asked, block, k)
-        sides = [asked.select(keys).take(query), block.select(carried_names).take(candidate)]
-        columns = [column for side in sides for column in side.columns]
-        return pa.table([*columns, pa.array(distance)], [*keys, *carried_names, "distance"])
-
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", "neighbour"))
-    matches = meet_in_cells(visits, members, match, StructType(fields))
-    return matches.withColumn("rank", rank).where(f"rank <= {k}")
-
-
-def _best_pairs(asked: pa.Table, block: pa.Table, k: int) -> tuple[np.ndarray, ...]:
+def _with_root(rows: DataFrame, within: str | None) -> DataFrame:
+    return rows.withColumn("cell", (F.col(within) if within else F.lit(0)).cast("long"))
+
+
+def _sketched(rows: DataFrame, projection: Projection) -> DataFrame:
+    """The rows with their sketch as ``features``, by which cells go, and the full ``vector``."""
+    renamed = rows.withColumnRenamed("features", "vector")
+    return renamed.withColumn("features", projection.sketch("vector"))
+
+
+def _best_pairs(
+    asked: pa.Table, block: pa.Table, k: int, n_bounds: Accumulator, n_distances: Accumulator
+) -> tuple[np.ndarray, ...]:
     """Row numbers in both tables and the distance, for each query's best candidates."""
     pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(block) == 0:
         return pairs[0]
-    points, others = to_matrix(asked["features"]), to_matrix(block["features"])
-    radii, ids = asked["radius"].to_numpy(), block["neighbour"].to_numpy()
-    last = min(k, len(others)) - 1
-    for rows in row_chunks(len(points), len(others)):
-        # A matrix product shortlists; exact differences then decide, so that ties stay ties.
-        rough = squared_distances(points[rows], others)
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], radii[rows] ** 2)
-        limit += ROUNDING * (squared_norms(points[rows]) + np.abs(limit))
-        query, candidate = np.nonzero(rough <= limit[:, None])
+    sketches, vectors = points_of(asked), points_of(asked, "vector")
+    their_sketches, their_vectors = points_of(block), points_of(block, "vector")
+    all_radii, ids = asked["radius"].to_numpy(), block["neighbour"].to_numpy()
+
+    def measure(query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        # Exact differences, not a matrix product, so that ties stay ties.
+        n_distances.add(len(query))
+        return np.sqrt(squared_norms(vectors[query] - their_vectors[candidate]))
+
+    n_bounds.add(len(asked) * len(block))
+    for rows in row_chunks(len(asked), len(block)):
+        bounds, radii = squared_distances(sketches[rows], their_sketches), all_radii[rows]
+        if np.isinf(radii).any() and len(block) > _SHORTLIST * k:
+            listed = bounds.argpartition(_SHORTLIST * k, axis=1)[:, : _SHORTLIST * k]
+            distances = measure(rows.repeat(_SHORTLIST * k), listed.ravel()).reshape(listed.shape)
+            radii = np.sort(distances, axis=1)[:, k - 1]
+        limits = np.square(sketch_radii(sketches[rows], radii))
+        query, candidate = np.nonzero(bounds <= limits[:, None])
         query = rows[query]
-        distance = np.sqrt(squared_norms(points[query] - others[candidate]))
+        distance = measure(query, candidate)
         order = np.lexsort((ids[candidate], distance, query))
         kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         pairs.append((query[kept], candidate[kept], distance[kept]))

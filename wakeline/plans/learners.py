@@ -29,22 +29,25 @@ from wakeline.learning.validation import (
     split_vessels,
 )
 from wakeline.operators import ensembles
+from wakeline.operators.cell_index import LEAF_ROWS
 from wakeline.operators.feature_sets import BASIC, CACHE, by_name
 from wakeline.operators.features import track_features
+from wakeline.operators.neighbours import EXACT_LEAF_ROWS, NeighbourIndex
+from wakeline.operators.recall import calibrate_probes
 from wakeline.operators.reports import VESSEL
-from wakeline.operators.scaling import fit_on_training, standardize
+from wakeline.operators.scaling import fit_on_training
 from wakeline.operators.splits import with_holdout, with_ordered_folds, with_stratified_folds
 from wakeline.plans import reporting
 from wakeline.plans.evaluate import stack_scores
 from wakeline.plans.features import cached_features
 from wakeline.plans.inputs import all_vessels, saved_classifier, standard_folds
-from wakeline.sources.outputs import output_folder
+from wakeline.sources.outputs import output_folder, write_report
 from wakeline.sources.tables import as_table, read_points, read_table
 from wakeline.storage import Location
 from wakeline.workspace import fan_out, materialize
 
-# Cells that the approximate neighbour search looks into, whatever the size of the fleet.
-APPROXIMATE_PROBES = 16
+# The share of the true neighbours that the approximate search is to find.
+RECALL = 0.95
 
 # Naive Bayes probabilities closer than this are a tie.
 POSTERIOR_TIE = 1e-6
@@ -99,21 +102,59 @@ def fit_class_weighted_boosting(spark: SparkSession, data_dir: str) -> DataFrame
     return verdicts.select(*IDENTITY, weight, *class_names(), "pred")
 
 
-def _standard_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assemble(standardize(all_vessels(spark, data_dir), BASIC.columns), BASIC.columns)
+def _search_sides(
+    spark: SparkSession, data_dir: str, leaf_rows: int
+) -> tuple[NeighbourIndex, DataFrame]:
+    """An index of the labelled vessels' standardised features, and those of the unlabelled ones."""
+    table = all_vessels(spark, data_dir)
+    scaled = fit_on_training(table, BASIC.columns).transform_list(F.col("features"), BASIC.columns)
+    vessels = assemble(table, BASIC.columns).withColumn("features", scaled)
+    unlabelled = vessels.where("source = 'test'").select("ship", "features")
+    return neighbour_votes.labelled_index(vessels, leaf_rows), unlabelled
 
 
-def nearest_neighbour_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each unlabelled vessel by a vote of exactly its five nearest labelled vessels."""
-    found = neighbour_votes.labelled_neighbours(_standard_vectors(spark, data_dir))
-    return ensembles.name_decisions(neighbour_votes.neighbour_vote(found))
+def nearest_neighbour_vote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Classify each unlabelled vessel by a vote of exactly its five nearest labelled vessels.
+
+    The report ``neighbour_search`` says for which share of all pairs of vessels the search worked
+    out a lower bound, and for which a distance.
+    """
+    index, queries = _search_sides(spark, data_dir, EXACT_LEAF_ROWS)
+    votes = materialize(neighbour_votes.neighbour_vote(index.exact(queries)))
+    n_pairs = F.count("*") * float(index.n_candidates)
+    effort = votes.agg(
+        F.count("*").alias("n_queries"),
+        F.lit(index.n_candidates).alias("n_candidates"),
+        F.try_divide(F.lit(index.n_bounds.value), n_pairs).alias("bound_share"),
+        F.try_divide(F.lit(index.n_distances.value), n_pairs).alias("distance_share"),
+    )
+    write_report(output_folder(spark, output_dir), "neighbour_search", effort)
+    return ensembles.name_decisions(votes)
+
+
+def neighbour_recall_curve(spark: SparkSession, data_dir: str, recall: float = RECALL) -> DataFrame:
+    """The share of true neighbours that the approximate search finds, by the leaves that it probes.
+
+    ``is_chosen`` marks the fewest that surely reach ``recall`` on this fleet.
+    """
+    return calibrate_probes(*_search_sides(spark, data_dir, LEAF_ROWS), recall)
 
 
 def approx_nearest_vessels(
-    spark: SparkSession, data_dir: str, probes: int = APPROXIMATE_PROBES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = RECALL
 ) -> DataFrame:
-    """Five similar labelled vessels per unlabelled one, searching only the likeliest cells."""
-    return neighbour_votes.labelled_neighbours(_standard_vectors(spark, data_dir), probes=probes)
+    """Five similar labelled vessels per unlabelled one, searching only the likeliest cells.
+
+    It probes as many as it takes to find the share ``recall`` of the true neighbours in this fleet.
+    The ``neighbour_recall_curve`` behind that choice is reported as ``neighbour_recall``.
+    """
+    index, queries = _search_sides(spark, data_dir, LEAF_ROWS)
+    curve = calibrate_probes(index, queries, recall).orderBy("probes")
+    tried = write_report(output_folder(spark, output_dir), "neighbour_recall", curve)
+    found = index.approximate(queries, next((row.probes for row in tried if row.is_chosen), 1))
+    return found.select("ship", "rank", "neighbour", "label", "distance")
 
 
 def store_fold_scores(
