@@ -33,5 +33,8 @@ BROADCAST_BYTES = Limit("spark.wakeline.maxBroadcastBytes", 32 * 2**20)
 # Largest track file that is read in one piece.
 WHOLE_FILE_BYTES = Limit("spark.wakeline.maxWholeFileBytes", 16 * 2**20)
 
+# The newest states of an output that stay readable, so that a running reader outlasts a refresh.
+KEPT_VERSIONS = Limit("spark.wakeline.keptVersions", 3)
+
 # Buckets of a new bucketed table; a change rewrites the buckets that it touches.
 TABLE_BUCKETS = Limit("spark.wakeline.tableBuckets", 32)

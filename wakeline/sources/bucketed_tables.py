@@ -2,12 +2,13 @@
 
 Each version holds only the buckets that it replaced, and an index of the version in which every
 bucket was last written. A version counts once it is complete, so a stop never leaves half a change
-visible. A table has one writer at a time.
+visible. Buckets that no snapshot's index names expire. A table has one writer at a time.
 
     v000007/bucket=12/   the rows of bucket 12, as of version 7
     v000007/_index.json  the number of buckets, and each one's version
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.limits import TABLE_BUCKETS
-from wakeline.storage import Location
+from wakeline.storage import Location, expire
 
 _INDEX = "_index.json"
 
@@ -46,12 +47,26 @@ class BucketedTable:
         """Make ``rows``, which all belong in ``buckets``, the whole content of those buckets."""
         index, replaced = self._index(), set(map(str, buckets))
         placed = rows.select(*self.schema.names, self._bucket)
-        with self.location.new_version() as version:
+        with self.location.new_version(is_whole=False) as version:
             placed.hint("rebalance", "bucket").write.parquet(version.uri, partitionBy="bucket")
             filled = (name.removeprefix("bucket=") for name in version.names("bucket=*"))
             kept = {n: name for n, name in index["versions"].items() if n not in replaced}
-            versions = kept | dict.fromkeys(filled, version.uri.rpartition("/")[2])
+            versions = kept | dict.fromkeys(filled, version.name)
             (version / _INDEX).write_json({"n_buckets": self.n_buckets, "versions": versions})
+        expire(self.unreachable())
+
+    def unreachable(self) -> list[Location]:
+        """The buckets that no snapshot names, or their whole version once that holds no other."""
+        live, found = defaultdict(set), []
+        for snapshot in self.location.snapshots():
+            for bucket, version in (snapshot / _INDEX).read_json()["versions"].items():
+                live[version].add(f"bucket={bucket}")
+        for version in self.location.superseded():
+            if needed := live[version.name]:
+                found += [version / name for name in set(version.names("bucket=*")) - needed]
+            else:
+                found.append(version)
+        return found
 
     def _index(self) -> dict:
         current = self.location.current()

@@ -6,7 +6,7 @@ is harmless. Reading picks the newest row per key. A table has one writer at a t
 
     seed/       the rows that the table started with
     changes/N/  batch N
-    merged/     all batches up to some N in one; those are then no longer read
+    merged/     all batches up to some N in one; those are then no longer read, and expire
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wakeline.limits import KEPT_VERSIONS
 from wakeline.operators.revisions import newest_groups, newest_rows
 from wakeline.operators.skew import lookup_join
-from wakeline.storage import Location
+from wakeline.storage import Location, expire
 
 MERGE_EVERY = 32
 
@@ -67,7 +68,20 @@ class StoredTable:
                 self._resolve(live).sortWithinPartitions(*self.keys).write.parquet(merged.uri)
                 (merged / _MERGED_BATCHES).write_text(str(batch))
         numbered = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
-        return changes.write_table(numbered.sortWithinPartitions(*self.keys)).drop("batch")
+        changes = (self.location / "changes").new_child(changes.name)
+        stored = changes.write_table(numbered.sortWithinPartitions(*self.keys))
+        expire(self.unreachable())
+        return stored.drop("batch")
+
+    def unreachable(self) -> list[Location]:
+        """The batches that were merged before any of the table's newest few states."""
+        changes, merges = self.location / "changes", (self.location / "merged").snapshots()
+        if not merges:
+            return []
+        oldest_state = self._live_changes()[1] - KEPT_VERSIONS.of(self.location.spark)
+        merged = (int((version / _MERGED_BATCHES).read_text()) for version in merges)
+        n_unread = max((n_batches for n_batches in merged if n_batches <= oldest_state), default=0)
+        return [changes / name for name in changes.names("[0-9]*") if int(name) < n_unread]
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the Parquet scans."""

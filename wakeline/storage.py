@@ -2,23 +2,33 @@
 
 An output is a folder of versions ``v000001``, ``v000002`` and so on, of which the highest one with
 a ``_COMPLETE`` file counts. A rerun writes the next version, so a stop at any point leaves the
-earlier result whole, and nothing that was in an output folder before is ever removed.
+earlier result whole.
+
+The newest few complete versions are the output's *snapshots*, and what none of them needs is
+*unreachable*. A run removes what it has itself written once that is unreachable, so a stream or a
+service that refreshes an output takes bounded space. It never removes anything else.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakeline.limits import KEPT_VERSIONS
+
 # Written last into a version. Spark skips names that start with an underscore when it reads.
 MARKER = "_COMPLETE"
 
 _ANY_VERSION = "v" + "[0-9]" * 6
 
+# The folders that this run has made and not yet removed.
+_MADE: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -30,6 +40,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system and path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
@@ -81,22 +96,45 @@ class Location:
         return filesystem.getContentSummary(path).getLength() if self.exists() else 0
 
     @contextmanager
-    def new_version(self, origin: str = "") -> Iterator["Location"]:
+    def new_version(self, origin: str = "", is_whole: bool = True) -> Iterator["Location"]:
         """The folder to write this output's next version to; it counts once the block succeeds.
 
-        ``origin`` records what the version is made from.
+        ``origin`` records what the version is made from. One that ``is_whole`` needs nothing of
+        the versions before it, so those that are no snapshots any more expire.
         """
-        version = self / f"v{max(self._version_numbers(), default=0) + 1:06d}"
+        number = max(self._version_numbers(), default=0) + 1
+        version = self.new_child(f"v{number:06d}")
         yield version
         (version / MARKER).write_text(origin)
+        if is_whole and number > 1:
+            expire(self.superseded())
+
+    def new_child(self, name: str) -> "Location":
+        """A child that is about to be written. Unless it exists already, it may ``expire``."""
+        child = self / name
+        if not child.exists():
+            _MADE.add(child.uri)
+        return child
 
     def current(self, origin: str | None = None) -> "Location | None":
         """This output's newest complete version, unless it was made from another ``origin``."""
-        for number in sorted(self._version_numbers(), reverse=True):
-            version = self / f"v{number:06d}"
-            if (version / MARKER).exists():
-                return version if origin in (None, (version / MARKER).read_text()) else None
-        return None
+        version = next(self._complete_versions(), None)
+        return version if version and origin in (None, (version / MARKER).read_text()) else None
+
+    def snapshots(self) -> list["Location"]:
+        """The complete versions that stay readable, newest first. The current one always does."""
+        return list(islice(self._complete_versions(), max(1, KEPT_VERSIONS.of(self.spark))))
+
+    def superseded(self) -> list["Location"]:
+        """The versions, complete or not, that are older than all snapshots."""
+        oldest = min((version.uri for version in self.snapshots()), default="")
+        return [version for version in self._versions() if version.uri < oldest]
+
+    def _complete_versions(self) -> Iterator["Location"]:
+        return (version for version in self._versions() if (version / MARKER).exists())
+
+    def _versions(self) -> list["Location"]:
+        return [self / f"v{number:06d}" for number in sorted(self._version_numbers(), reverse=True)]
 
     def _version_numbers(self) -> list[int]:
         return [int(name[1:]) for name in self.names(_ANY_VERSION)]
@@ -125,3 +163,13 @@ class Location:
         if origin and self.current(origin):
             return self.read_table()
         return self.write_table(build(), origin, per)
+
+
+def expire(unreachable: Iterable[Location]) -> None:
+    """Remove those of the folders that this run has made, or that are a part of one it has made."""
+    for folder in unreachable:
+        if not _MADE.isdisjoint({folder.uri, folder.uri.rpartition("/")[0]}):
+            filesystem, path = folder.resolve()
+            filesystem.delete(path, True)
+            gone = [uri for uri in _MADE.copy() if f"{uri}/".startswith(f"{folder.uri}/")]
+            _MADE.difference_update(gone)
