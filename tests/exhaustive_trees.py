@@ -60,7 +60,7 @@ def _replay(
         best[node.node] = _gains(lefts @ own, whole, settings).max() if may_split else 0
         if node.feature is None:
             step = _step(whole, settings).clip(-settings.max_step, settings.max_step)
-            assert node.scores == pytest.approx(settings.rate * step, abs=TOLERANCE)
+            assert np.ravel(node.scores) == pytest.approx(settings.rate * step, abs=TOLERANCE)
             added[inside] = node.scores
         else:
             left = values[node.feature].to_numpy() <= node.threshold

@@ -1,14 +1,22 @@
 """The whole classification jobs: held-out accuracy, decision rules and the files they leave."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
+from pandas.testing import assert_frame_equal
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_probabilities, assert_same, csv_rows, macro_f1, run_sql, stored
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.learning import presets
+from wakeline.learning.boosting import training
 from wakeline.plans import classify, evaluate, ingest_sql, prepare
 from wakeline.plans.features_sql import VESSEL_LABELS
 from wakeline.plans.prepare import stored_importances
+from wakeline.sources import outputs
+from wakeline.sources.tables import as_table, read_table
 from wakeline.storage import MARKER, Location
 
 ALL_VESSELS = f"""SELECT 'train' AS source, ship FROM ({VESSEL_LABELS}) WHERE label IS NOT NULL
@@ -177,6 +185,44 @@ def test_learned_class_names_come_back_verbatim(spark, small_dir, tmp_path):
     assert np.mean(2 * ((truth == common) & (guess == common)).sum(axis=0) / mentions) >= 0.55
 
 
+def test_learned_names_are_reported_by_spark_however_many(spark, tiny_dir, tmp_path, monkeypatch):
+    points = read_table(spark, tiny_dir, "train_points").withColumn("type", F.col("ship") % 20)
+    as_table(points, "train_points").write.parquet(str(tmp_path / "train_points.parquet"))
+    points.write.parquet(str(tmp_path / "test_points.parquet"))
+    monkeypatch.setattr(outputs, "MAX_REPORT_ROWS", 6)
+    monkeypatch.setattr(presets, "STOPPED_ON_F1", replace(presets.DEEP, rounds=5, rate=1))
+    rows = classify.classify_with_label_dictionary(spark, str(tmp_path), str(tmp_path)).toPandas()
+
+    def listing(name):
+        return spark.read.csv(str(tmp_path / "reports" / name / "v000001"), header=True).toPandas()
+
+    shares, test = listing("class_shares"), rows[rows.source == "test"]
+    expected = test.pred.value_counts(normalize=True).to_dict()
+    assert dict(zip(shares.pred, shares.share.astype(float))) == pytest.approx(expected)
+    overall = listing("class_f1").query("scope == 'all'")
+    *_, reported = csv_rows(tmp_path / "reports" / "macro_f1.csv")
+    assert len(shares) > 6 and len(overall) == len(rows.probs[0]) > 16
+    assert float(reported[-1]) == pytest.approx(overall.f1.astype(float).mean())
+
+
+def test_the_winning_settings_score_the_vessels_and_a_rerun_fits_nothing(
+    spark, small_dir, run, tmp_path, monkeypatch
+):
+    job = partial(classify.classify_with_tuned_settings, n_trials=3)
+    rows = run(job, ["macro_f1", "winning_settings"])
+    assert_probabilities(rows)
+    trials = stored(spark, tmp_path / "trials").toPandas().sort_values("trial")
+    best = trials.iloc[trials.accuracy.argmax()]
+    assert set(rows.iloc[:, -6:].itertuples(index=False)) == {(*best.iloc[:5], best.accuracy)}
+    train = rows[rows.source == "train"]
+    correct = train.pred == names(train.label.astype(int))
+    assert 0.72 <= correct.groupby(train.fold).mean().mean() == pytest.approx(best.accuracy)
+
+    monkeypatch.setattr(training, "grow_block", lambda *_: pytest.fail("a block was grown again"))
+    again = job(spark, small_dir, str(tmp_path)).toPandas()
+    assert_frame_equal(*(own.set_index(["source", "ship"]).sort_index() for own in (again, rows)))
+
+
 def test_the_chain_from_files_is_accurate(spark, large_dir):
     assert_cross_validated(classify.classify_from_track_files(spark, large_dir).toPandas(), 5)
 

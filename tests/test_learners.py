@@ -7,9 +7,12 @@ from tests.helpers import assert_probabilities, assert_same, csv_rows, frame, ma
 from wakeline.functions.arrays import softmax
 from wakeline.functions.gear import GEAR_CLASSES
 from wakeline.learning import base_learners
+from wakeline.learning.base_learners import FittedLearner
 from wakeline.learning.logistic import logistic_fold_scores
 from wakeline.learning.naive_bayes import naive_bayes_fold_scores
 from wakeline.plans import evaluate, learners, prepare, submit
+from wakeline.sources.tables import read_table
+from wakeline.storage import Location
 
 LEARNING_SCHEMA = "source STRING, ship BIGINT, label INT, fold INT, features ARRAY<DOUBLE>"
 
@@ -68,7 +71,10 @@ def test_logistic_regression_reaches_the_optimum_of_gradient_descent(spark):
 
 
 def test_the_meta_forest_follows_its_models(spark, small_dir, tmp_path):
-    rows = learners.stacked_meta_forest(spark, small_dir, str(tmp_path)).toPandas()
+    verdicts, saved = learners.stacked_meta_forest(spark, small_dir, str(tmp_path)), "meta_forest"
+    later = learners.stacked_meta_forest(spark.newSession(), small_dir, model_dir=tmp_path / saved)
+    assert_same(later, verdicts, tolerance=0)
+    rows = verdicts.toPandas()
     assert_probabilities(rows)
     train, test = rows[rows.source == "train"], rows[rows.source == "test"]
     assert macro_f1(train.label, train.pred) >= 0.8
@@ -92,8 +98,41 @@ def test_stored_scores_feed_evaluation_and_submission(spark, small_dir, tmp_path
     assert evaluate.rank_importances(spark, str(tmp_path)).count() == 3 * 80
 
 
-def test_a_saved_model_scores_raw_points_as_the_fitted_one_did(spark, small_dir, tmp_path):
-    verdicts = learners.score_with_saved_model(spark, small_dir, str(tmp_path))
+@pytest.mark.parametrize("n_labels", [0, 1, 3])
+def test_a_learner_of_no_or_several_models_is_reloaded_alike(spark, tmp_path, n_labels):
+    rows = [("train", n, n % 3, 0, [n % 3 + n / 50, float(n)]) for n in range(12)]
+    vessels = frame(spark, rows, LEARNING_SCHEMA)
+    learner = base_learners.one_against_rest_boosting(rounds=2)
+    fitted = base_learners.fit_learner(learner, vessels.where(f"label < {n_labels}"))
+    fitted.save(Location(spark, str(tmp_path)))
+    reloaded = FittedLearner.load(Location(spark.newSession(), str(tmp_path)))
+    assert_same(reloaded.score(vessels), fitted.score(vessels), tolerance=0)
+
+
+def test_a_saved_stack_needs_nothing_but_the_points_that_it_scores(spark, small_dir, tmp_path):
+    verdicts = learners.classify_with_saved_stack(spark, small_dir, str(tmp_path))
+    rows = verdicts.toPandas()
+    assert_probabilities(rows)
+    np.testing.assert_allclose(np.stack(rows.stacked).reshape(-1, 3, 3).sum(axis=2), 1)
+    train, folds = rows[rows.source == "train"], prepare.ordered_folds(spark, small_dir).collect()
+    assert sorted(zip(train.ship, train.label, train.fold)) == sorted(map(tuple, folds))
+    assert rows.same_as_fitted.all() and macro_f1(train.label, train.pred) >= 0.6
+    first_level = np.take(GEAR_CLASSES, np.stack(train.stacked)[:, :3].argmax(axis=1))
+    assert 0.55 <= macro_f1(train.label, first_level) < 0.95
+
+    some = read_table(spark, small_dir, "test_points").where("ship % 3 = 0")
+    some.write.parquet(str(tmp_path / "new" / "test_points.parquet"))
+    session, model = spark.newSession(), tmp_path / "model"
+    later = learners.apply_saved_model(session, str(tmp_path / "new"), model_dir=model)
+    expected = verdicts.where("source = 'test' AND ship % 3 = 0").select(later.columns)
+    assert_same(later.drop("stacked"), expected.drop("stacked"))
+
+
+@pytest.mark.parametrize(
+    "job", [learners.score_with_saved_model, learners.classify_with_saved_forest]
+)
+def test_a_saved_model_scores_raw_points_as_the_fitted_one_did(spark, small_dir, tmp_path, job):
+    verdicts = job(spark, small_dir, str(tmp_path))
     rows = verdicts.toPandas()
     assert_probabilities(rows)
     held_out = rows[rows.held_out.eq(True)]
