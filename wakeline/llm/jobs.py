@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.alignment_digests import digest_alignments
@@ -116,25 +116,23 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int =
     variance, and ``identity_error`` how far the result's covariance is from the identity.
     """
     scaled = f"{EMBEDDING_STEPS} * double(entry)"
-    whole = f"if(abs({scaled}) < {2**52}, floor({scaled}) + {EMBEDDING_OFFSET}, NULL)"
+    is_exact = f"abs({scaled}) < {2**52}"
+    x = f"transform(embedding, entry -> if({is_exact}, floor({scaled}) + {EMBEDDING_OFFSET}, NULL))"
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.selectExpr("vec_id", f"transform(embedding, entry -> {whole}) AS x")
+    vectors = embeddings.selectExpr("vec_id", "embedding", f"{x} AS x")
     model = fit_whitening(vectors, "x", n_components)
-    usable = vectors.where(f"{model.n} > 0 AND size(array_compact(x)) = size(x)")
-    usable = usable.where(F.size("x") == len(model.mean))
-    whitened = usable.withColumn("whitened", model.whiten("x"))
+    whitened = vectors.withColumn("whitened", model.whiten("x"))
     error = identity_error(whitened, "whitened", len(model.variances)) if model.n else None
 
-    entries = usable.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
-    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
-    n = F.lit(model.n).cast("long")
-    centred = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(centred, n * 0, lambda total, c: F.try_add(total, F.try_multiply(c, c)))
-    measured = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
-    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    is_usable = f"size(embedding) = {len(model.mean)} AND forall(embedding, entry -> {is_exact})"
+    deviation = _exact_deviation(vectors.where(is_usable), model.n).alias("deviation")
+    measured = whitened.select("vec_id", deviation, "whitened")
+    # A plain posexplode would make Spark whiten each vector once more, just to filter on it.
+    spread = measured.select("*", F.posexplode_outer("whitened")).where("pos IS NOT NULL")
+    return spread.select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        n.alias("n"),
+        F.lit(model.n).cast("long").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
@@ -142,6 +140,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int =
     )
 
 
+def _exact_deviation(vectors: DataFrame, n: int) -> Column:
+    """The squared distance of ``n`` times a vector ``x`` from the sum of these ``n`` vectors."""
+    entries = vectors.select(F.posexplode_outer("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
+    centred = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n)), s))
+    return F.aggregate(centred, F.expr("0L"), lambda s, c: F.try_add(s, F.try_multiply(c, c)))
+
+
 def tokenizer_alignment(
     spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
 ) -> DataFrame:
