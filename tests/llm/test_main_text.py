@@ -3,15 +3,16 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.corpora import PAGES, prose, stored_rows, table
 from wakeline.limits import BROADCAST_BYTES, GROUP_ROWS
 from wakeline.llm import jobs
-from wakeline.llm.articles import article_of
+from wakeline.llm.articles import article_of, surrounding_layouts
 from wakeline.llm.html_outline import Outline
-from wakeline.llm.main_text import extract_main_text
+from wakeline.llm.main_text import extract_main_text, site_templates
 
 STORY = "<h1>Title</h1><p>First words of the story.</p><p>And its last words.</p>"
 TOLD = "Title First words of the story. And its last words."
@@ -44,6 +45,15 @@ SINGLE_PAGES = {
     "<b><p>one</b> two</p></div></i><p>three <![odd]> <": "one two three <",
     "<P title='a > b'>one<svg/> two<SCRIPT>1 < 2</script >!<div CLASS=ad>x<a b='": "one two!",
     "<div>" * 5000 + "deep": "deep",
+    **{f"<div class='content has-sidebar'><p>{'a' * n}</div>": "a" * n for n in (9, 499, 500)},
+    **{f"<div class=cookie-notice><p>{'a' * n}</div>": "" for n in (499, 500, 9000)},
+    "<form><nav>Home</nav><div><p>Short</div></form>": "Short",
+    f"<article>{STORY}<section id=side-effects><p>None.</section></article>": f"{TOLD} None.",
+    f"<article>{STORY}<h2 id=related-work>Others</h2></article>": f"{TOLD} Others",
+    "<article><p>The <span class=share-price>42 dollars</span> rose.": "The 42 dollars rose.",
+    f"<article>{STORY}<div class=share-buttons>Mail</div><p class=related-posts>More": TOLD,
+    **{f"<article>{STORY}<ul>{'<li><a href=x>Book</a>' * n}": TOLD + " Book" * n for n in (2, 3)},
+    **{f"<ul>{'<li><a href=x>Home</a>' * n}</ul>{STORY}": TOLD for n in (2, 3)},
 }
 
 
@@ -97,11 +107,45 @@ def test_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
-def test_job_on_a_data_folder(spark, small_dir):
-    def article(page: str) -> str:
-        inner = re.search(r"(?s)<article>(.*?)(</article>|$)", page)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+def article(page: str) -> str:
+    inner = re.search(r"(?s)<article>(.*?)(</article>|$)", page)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+
+def by_host(pages: list[tuple]) -> dict[str, list[tuple]]:
+    hosts = defaultdict(list)
+    for page in pages:
+        hosts[page[1].split("/")[2].lower()].append(page)
+    return hosts
+
+
+def test_templates_equal_a_plain_count(spark, small_dir):
+    pages, expected = stored_rows(small_dir, "pages", "page_id", "url", "html"), set()
+    for host, own in by_host(pages).items():
+        outlines = [Outline(page) for *_, page in own]
+        texts = Counter(key for page in outlines for key in {e.subtree for e in page.elements})
+        seen, recurring = map(surrounding_layouts, outlines), max(3, 0.1 * len(own))
+        layouts = Counter(key for main, keys in seen if texts[main] < recurring for key in keys)
+        for counts, share in ((texts, 0.1), (layouts, 0.5)):
+            expected |= {(host, key) for key, n in counts.items() if n >= max(3, share * len(own))}
+    found = site_templates(table(spark, pages, PAGES)).selectExpr("host", "explode(template)")
+    assert expected and set(found.collect()) == expected
 
+
+def test_templates_alone_remove_furniture_whose_words_change(spark, small_dir):
+    def without_cues(page: str) -> str:
+        plain = re.sub(r"<(/?)(nav|footer|article|aside|div)\b[^>]*>", r"<\1div>", page)
+        return re.sub(r"<(/?)h1>", r"<\1p>", re.sub(r"</?a\b[^>]*>", "", plain))
+
+    hosts = by_host(stored_rows(small_dir, "pages", "page_id", "url", "html")).values()
+    pages = [page for own in hosts if len(own) >= 5 for page in own]
+    expected = {(n, url, article(page)) for n, url, page in pages}
+    plain = table(spark, [(n, url, without_cues(page)) for n, url, page in pages], PAGES)
+    assert len(pages) > 100 and set(extract_main_text(plain).collect()) == expected
+    assert expected.isdisjoint(extract_main_text(plain, site_templates(plain).limit(0)).collect())
+
+
+def test_job_on_a_data_folder(spark, small_dir):
     pages = stored_rows(small_dir, "pages", "page_id", "url", "html")
     expected = {(n, url, article(page), len(article(page))) for n, url, page in pages}
     assert set(map(tuple, jobs.page_texts(spark, small_dir).collect())) == expected

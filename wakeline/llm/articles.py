@@ -6,23 +6,33 @@ from itertools import accumulate, compress
 
 from wakeline.llm.html_outline import HEADINGS, PROSE, Element, Outline
 
-# An element whose text lies in links to this share is a menu. Inside an article, it must also have
-# this many entries.
-MENU_LINK_SHARE, MENU_ENTRIES = 0.7, 3
+# An element whose text lies in links to this share is a menu, unless it is part of the article.
+MENU_LINK_SHARE = 0.7
 
 # In the search for the article, each reason to doubt a block multiplies its length by DOUBT, and a
 # title multiplies the length of the text that it stands over by TITLE_BONUS.
 DOUBT, TITLE_BONUS = 0.02, 10
 
-# What looks like furniture is the article only if it is declared so, or has a title or this length.
-MIN_UNTITLED_CHARS = 500
+# These enclose all of a page, and so set no article apart.
+_WHOLE_PAGE = ("", "html", "body")
+
+
+def surrounding_layouts(page: Outline) -> tuple[int, set[int]]:
+    """The subtree of the main text's longest block, and the layouts found only beside that text."""
+    marks = _Marks(page, ())
+    if (body := marks.body()) is None:
+        return 0, set()
+    main = marks.frame(body, marks.title(body)) or body
+    longest = max(page.blocks[body.first : body.end], key=lambda block: len(block.text))
+    touching = {e.layout for e in page.elements if e.first < main.end and main.first < e.end}
+    return longest.element.subtree, {element.layout for element in page.elements} - touching
 
 
 def article_of(page: Outline, template: Collection[int]) -> str:
-    """The text of a page without the subtrees in ``template`` and without marked furniture.
+    """The text of a page without the subtrees and layouts in ``template``, or other furniture.
 
     The elements around the article's body are never deleted, so copies of an article survive. Nor
-    is its plain running text, since an article may repeat a sentence of others, or cite a link.
+    is its plain running text, since an article may repeat a sentence of others, or list links.
     """
     marks = _Marks(page, template)
     body = marks.body()
@@ -30,19 +40,22 @@ def article_of(page: Outline, template: Collection[int]) -> str:
         return ""
     title = marks.title(body)
     frame = marks.frame(body, title)
-    spared = {*_lineage(body), *_lineage(title)}
+    main, spared = frame or body, {*_lineage(body), *_lineage(title)}
     held = (block.element for block in page.blocks[body.first : body.end])
     own_styles = {e.names for e in held if e.subtree not in template and not e.is_furniture}
-    link_lists = {menu for menu in marks.menus if menu.end - menu.first >= MENU_ENTRIES}
+    # Links are the article's own, unless other articles have the same or nothing sets it apart.
+    site_links = {e for e in marks.menus if e.subtree in template and body.subtree not in template}
+    if main.tag in _WHOLE_PAGE:
+        site_links.update(menu for menu in marks.menus if menu.tag != "p")
 
     def is_deleted(element: Element) -> bool:
         blends_in = not (element.names and own_styles) or element.names in own_styles
         is_prose = element.tag == "h1" or (element.tag in PROSE and blends_in)
-        is_plain = is_prose and not element.is_suspect
-        is_running = is_plain and _encloses(frame or body, element) and element not in link_lists
-        return not is_running and element not in spared
+        is_plain = is_prose and not element.is_suspect and element not in site_links
+        return not (is_plain and _encloses(main, element)) and element not in spared
 
-    deleted = marks.inside(filter(is_deleted, marks.recurring + marks.suspects))
+    outside = [e for e in marks.surrounding + marks.doubtful if not _encloses(main, e)]
+    deleted = marks.inside(filter(is_deleted, marks.recurring + marks.suspects + outside))
     places = range(frame.first, frame.end) if frame else range(len(page.blocks))
     return " ".join(page.blocks[n].text for n in places if marks.readable[n] and not deleted[n])
 
@@ -54,12 +67,14 @@ class _Marks:
         self._blocks, self._elements = page.blocks, page.elements
         self.readable = [not block.element.is_furniture for block in page.blocks]
         self.recurring = [element for element in page.elements if element.subtree in template]
+        self.surrounding = [element for element in page.elements if element.layout in template]
         self.menus = self._find_menus()
         self.suspects = [element for element in page.elements if element.is_suspect] + self.menus
+        self.doubtful = [element for element in page.elements if element.is_doubtful]
         self._declared = [element for element in page.elements if element.is_declared]
-        self._in_template, self._in_suspect, self._in_declared = map(
-            self.inside, (self.recurring, self.suspects, self._declared)
-        )
+        self._in_template = self.inside(self.recurring + self.surrounding)
+        self._in_suspect = self.inside(self.suspects + self.doubtful)
+        self._in_declared = self.inside(self._declared)
         self._titles = [e for e in page.elements if e.tag == "h1" and e.first < e.end]
         self._titles_before = [0, *accumulate(map(bool, self.inside(self._titles)))]
 
@@ -72,7 +87,7 @@ class _Marks:
         return list(accumulate(changes[:-1]))
 
     def body(self) -> Element | None:
-        """The container with the most running text that is likely to be the page's own, if any."""
+        """The first container with the most running text that is likely the page's own, if any."""
         if self._declared and not any(self._in_declared):
             return None
         containers: dict[Element, Element] = {}
@@ -115,9 +130,10 @@ class _Marks:
 
     def _is_plausible(self, body: Element) -> bool:
         part = slice(body.first, body.end)
-        is_long = sum(len(block.text) for block in self._blocks[part]) >= MIN_UNTITLED_CHARS
-        is_marked = any(self._in_declared[part]) or self._titled(body)
-        return is_marked or is_long or not all(self._in_suspect[part])
+        # Some sites wrap every page in a form.
+        wrappers = {element for element in _lineage(body.parent) if element.tag == "form"}
+        in_furniture = self.inside(element for element in self.suspects if element not in wrappers)
+        return any(self._in_declared[part]) or self._titled(body) or not all(in_furniture[part])
 
     def _find_menus(self) -> list[Element]:
         surplus = (block.link_chars - MENU_LINK_SHARE * len(block.text) for block in self._blocks)

@@ -37,6 +37,16 @@ FURNITURE_WORDS = frozenset(
     toolbar topbar widget""".split()
 )
 
+# Words that only say what kind of box something is, as in "share-buttons" or "related-posts".
+BOX_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container content form icons inner
+    item items left link links list message panel posts right section slot stories text thread tools
+    top unit wrap wrapper""".split()
+)
+
+# A class that starts with one of these states a layout, as "has-sidebar" does, and names nothing.
+STATE_WORDS = frozenset("has is no with without".split())
+
 # Beside "header", these words name the head of the article and not that of the site.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 
@@ -87,11 +97,18 @@ class Element:
     is_furniture: bool = False
     # Furniture unless it turns out to hold the article.
     is_suspect: bool = False
+    # Has a furniture word in a name that is about something else, such as "side-effects".
+    is_doubtful: bool = False
     # Marked up as the page's article or main part.
     is_declared: bool = False
     # A hash of the tags and the text of the whole subtree. Attributes vary from page to page.
     subtree: int = 0
     content: list[str] = field(default_factory=list)
+    # A hash of the tags and names from the root down to it, and a negative one of all such paths
+    # into its subtree. The latter stays the same when a menu's entries or an advert's words change.
+    path: int = 0
+    layout: int = 0
+    inner_layouts: set[int] = field(default_factory=set)
 
 
 @dataclass(slots=True)
@@ -169,21 +186,27 @@ class Outline:
                 self._link_chars += len(text.strip())
 
     def _describe(self, tag: str, attributes: dict[str, str]) -> Element:
-        element, words = Element(tag, self._current, len(self.blocks)), {tag}
+        element, words, subjects = Element(tag, self._current, len(self.blocks)), {tag}, {tag}
         element.is_furniture = self._current.is_furniture or tag in FURNITURE_TAGS
         element.is_declared = tag in ("article", "main")
         if attributes:
             role, style = attributes.get("role"), attributes.get("style", "")
             element.names = f"{attributes.get('class', '')} {attributes.get('id', '')}".strip()
-            words.update(map(str.lower, _NAME_WORD.findall(element.names)))
+            for name in element.names.split():
+                own = [word.lower() for word in _NAME_WORD.findall(name)]
+                if own and own[0] not in STATE_WORDS:
+                    words.update(own)
+                    subjects.update([word for word in own if word not in BOX_WORDS][-1:])
             is_hidden = "hidden" in attributes or _HIDING_STYLE.search(style) is not None
             element.is_furniture |= is_hidden or role in FURNITURE_ROLES
             element.is_declared |= role in ("article", "main")
             element.is_declared |= attributes.get("itemprop") == "articleBody"
-        is_masthead = "header" in words and not (self._n_open["article"] or words & ARTICLE_WORDS)
-        if tag == "form" or is_masthead or not words.isdisjoint(FURNITURE_WORDS):
-            in_code = self._n_open["pre"] or self._n_open["code"]
-            element.is_suspect = not (in_code or tag in ("html", "body", "main"))
+        if not (self._n_open["pre"] or self._n_open["code"] or tag in ("html", "body", "main")):
+            heads_article = self._n_open["article"] or words & ARTICLE_WORDS
+            is_masthead = "header" in words and not heads_article
+            element.is_suspect = tag == "form" or is_masthead or bool(subjects & FURNITURE_WORDS)
+            element.is_doubtful = not (element.is_suspect or words.isdisjoint(FURNITURE_WORDS))
+        element.path = _hash(str(self._current.path), *sorted(words))
         return element
 
     def _imply_ends(self, tag: str) -> None:
@@ -207,13 +230,18 @@ class Outline:
             self._end_block()
             self._current, element.end = element.parent or element, len(self.blocks)
             if element.content or element.is_declared:
-                whole = "\0".join([tag, *element.content]).encode(errors="replace")
-                element.subtree = xxhash.xxh3_64_intdigest(whole) >> 1
+                element.subtree = _hash(tag, *element.content)
+                element.layout = -_hash(str([element.path, *sorted(element.inner_layouts)]))
                 self._current.content.append(str(element.subtree))
+                self._current.inner_layouts.add(element.layout)
                 self.elements.append(element)
         return tag
 
 
+def _hash(*parts: str) -> int:
+    return xxhash.xxh3_64_intdigest("\0".join(parts).encode(errors="replace")) >> 1
+
+
 def _parse_attributes(text: str) -> dict[str, str]:
     """A tag's attributes, or none if they cannot tell anything about it."""
     if not (text and _TELLING_ATTRIBUTE.search(text)):

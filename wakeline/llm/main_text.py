@@ -1,15 +1,17 @@
 """Extract the articles of web pages by removing each site's template.
 
-Every element's subtree is hashed, and Spark counts on how many pages of a host each hash occurs.
-Subtrees that recur on many are the site's template and are deleted. Furniture that changes from
-page to page, or whose host has too few pages to show it, is recognised by its markup.
+Every element's subtree is hashed twice: with its text, and by its layout alone. Spark counts on how
+many pages of a host each hash occurs. The site's template, which is deleted, is the texts that
+recur on many pages, and the layouts that most pages have beside their main text, such as menus and
+adverts whose words change. Where a host has too few pages for that, markup gives furniture away.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from wakeline.llm.articles import article_of
+from wakeline.llm.articles import article_of, surrounding_layouts
 from wakeline.llm.batches import Batches, by_size
 from wakeline.llm.html_outline import Outline
 from wakeline.llm.words import ascii_lower, or_empty
@@ -21,32 +23,52 @@ SLICE_BYTES = 4 * 2**20
 # Every page is counted as having this subtree, which no hash equals, to give its host's size.
 _ANY_PAGE = -1
 
+_HASHES = pa.struct(
+    {"subtrees": pa.list_(pa.int64()), "main": pa.int64(), "layouts": pa.list_(pa.int64())}
+)
 
-def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """Per ``host``, the ``template``: the subtrees on ``min_pages`` and ``min_share`` of its pages.
 
-    A template has at most ``1 / min_share`` times the elements of the host's average page, however
-    many pages the host has. Pages whose url names no host are left out.
+def site_templates(
+    pages: DataFrame, min_pages: int = 3, min_share: float = 0.1, min_layout_share: float = 0.5
+) -> DataFrame:
+    """Per ``host``, the ``template``: the hashes of its recurring subtrees and layouts.
+
+    A subtree must be on ``min_share`` of the host's pages, a layout beside the main text of
+    ``min_layout_share`` of them, and both on at least ``min_pages``. So a template is at most a few
+    times as large as the host's average page, however many pages the host has. Pages whose url
+    names no host are left out.
     """
 
-    def list_subtrees(batches: Batches) -> Batches:
+    def describe(html: str) -> dict:
+        page = Outline(html)
+        main, layouts = surrounding_layouts(page)
+        subtrees = [_ANY_PAGE, *{element.subtree for element in page.elements}]
+        return {"subtrees": subtrees, "main": main, "layouts": list(layouts)}
+
+    def list_hashes(batches: Batches) -> Batches:
         for batch in by_size(batches, "html", SLICE_BYTES):
-            found = [
-                [_ANY_PAGE, *{element.subtree for element in Outline(html).elements}]
-                for html in batch["html"].to_pylist()
-            ]
-            yield pa.record_batch({"host": batch["host"], "subtrees": found})
+            found = pa.array(map(describe, batch["html"].to_pylist()), _HASHES)
+            yield pa.RecordBatch.from_struct_array(found).append_column("host", batch["host"])
+
+    def counted(listed: DataFrame, column: str) -> DataFrame:
+        hashes = listed.select("host", F.explode(column).alias("hash"))
+        return hashes.groupBy("host", "hash").count().where(F.col("count") >= min_pages)
 
     hosted = _with_hosts(pages).where("host != ''").select("host", "html")
-    listed = hosted.mapInArrow(list_subtrees, "host STRING, subtrees ARRAY<LONG>")
-    counts = listed.selectExpr("host", "explode(subtrees) AS subtree").groupBy("host", "subtree")
-    counts = materialize(counts.count().where(F.col("count") >= min_pages))
-    is_size = F.col("subtree") == _ANY_PAGE
+    schema = from_arrow_type(_HASHES).add("host", "string")
+    listed = materialize(hosted.mapInArrow(list_hashes, schema))
+    counts, is_size = materialize(counted(listed, "subtrees")), F.col("hash") == _ANY_PAGE
     sizes = counts.where(is_size).selectExpr("host", "count AS n_pages")
-    recurring = lookup_join(counts.where(~is_size), sizes, ["host"], "inner").where(
-        F.col("count") >= min_share * F.col("n_pages")
-    )
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+
+    def frequent(counts: DataFrame, share: float) -> DataFrame:
+        sized = lookup_join(counts, sizes, ["host"], "inner")
+        return sized.where(F.col("count") >= share * F.col("n_pages")).select("host", "hash")
+
+    texts = frequent(counts.where(~is_size), min_share)
+    # A page that has taken recurring text for its main text cannot tell what surrounds that.
+    witnesses = lookup_join(listed, texts.toDF("host", "main"), ["host", "main"], "left_anti")
+    recurring = texts.union(frequent(counted(witnesses, "layouts"), min_layout_share))
+    return recurring.groupBy("host").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -57,7 +79,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Null or empty html, and a page of nothing but furniture, give an empty text. A page without a
     host has no template. Repeated rows get equal results, and an article stays whole however many
-    copies of it the host has. An empty table gives an empty one.
+    copies of it the host has. Of two equally likely articles the first counts. Further columns are
+    ignored, whatever their names, and an empty table gives an empty one.
     """
 
     def extract(batches: Batches) -> Batches:
