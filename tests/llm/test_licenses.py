@@ -76,6 +76,47 @@ def test_edited_scattered_and_odd_texts(spark):
     assert [match.license for match in found[7].matches] == ["All-Rights-Reserved", "MIT"]
 
 
+def test_names_versions_and_expressions_decide_whatever_the_length(spark):
+    def notice(license, start):
+        return next(t.text for t in TEMPLATES if t.license == license and t.text.startswith(start))
+
+    apache, gnu = notice("Apache-2.0", "Licensed"), notice("GPL-2.0", "free")
+    # The company and its license are made up.
+    stated = {
+        apache.replace("Apache", "Acme Proprietary"): [],
+        apache.replace("2.0", "1.1"): [],
+        gnu.replace("version 2", "version 1"): ["GPL-1.0"],
+        gnu.replace("GNU", "GNU Library"): ["LGPL-2.0"],
+        gnu.replace("version 2", "version 7"): [],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": ["LGPL-3.0"],
+        "Released under Apache License, Version 2.0": ["Apache-2.0"],
+        "under the Acme License, Version 2.0": [],
+        "# SPDX-License-Identifier: MPL-2.0\nthis OR MIT": ["MPL-2.0"],
+        "SPDX-License-Identifier: MIT AND (GPL-3.0-or-later OR ISC)": ["GPL-3.0", "MIT", "ISC"],
+        " ".join(MIT_GRANT * 2000): ["MIT"] * 2000,
+    }
+    rows = scan_licenses(table(spark, enumerate(stated), DOCUMENTS)).orderBy("doc_id").collect()
+    assert [[match.license for match in row.matches] for row in rows] == list(stated.values())
+
+
+def test_the_scan_finds_what_an_alignment_at_every_offset_does(spark):
+    draw, wording = random.Random(2), "a b c a d e f b g h".split()
+    texts = []
+    for _ in range(300):
+        edited = [draw.choice([[word]] * 6 + [[], [word, "x"], ["b"]]) for word in wording]
+        texts.append(draw.choices("abchx", k=6) + sum(edited, []) + draw.choices("abchx", k=6))
+
+    def best_fit(words):
+        starts = (start for start, word in enumerate(words) if word in wording)
+        found = (align(words[start : start + 15], wording) for start in starts)
+        return [3 * len(p) - (p[-1][0] + 1 - p[0][0]) for p in found if len(p) >= 8]
+
+    docs = table(spark, enumerate(map(" ".join, texts)), DOCUMENTS)
+    for row in scan_licenses(docs, [Template("Made-Up", "copyleft", " ".join(wording))]).collect():
+        fits = [round(30 * match.coverage) - (match.end - match.start) for match in row.matches]
+        assert max(fits, default=None) == max(best_fit(texts[row.doc_id]), default=None)
+
+
 def test_empty_input(spark):
     docs = table(spark, [], DOCUMENTS)
     assert scan_licenses(docs).collect() == []

@@ -5,9 +5,17 @@ from typing import NamedTuple
 # What a license asks of someone who reuses the text, from the least to the most.
 TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
+SPDX_TAG = "SPDX-License-Identifier:"
+
+# In the expression after that tag, this word stands in for AND and OR.
+SPDX_OPERATOR = "SpdxOperator"
+
 
 class Template(NamedTuple):
-    """One wording of a license, which is named by its SPDX identifier where it has one."""
+    """One wording of a license, which is named by its SPDX identifier where it has one.
+
+    Phrases in {braces} tell it from other licenses, so a match must have each of them unchanged.
+    """
 
     license: str
     terms: str
@@ -15,26 +23,32 @@ class Template(NamedTuple):
 
 
 def _wordings(license: str, terms: str, *texts: str) -> list[Template]:
-    return [Template(license, terms, text) for text in texts]
+    """A license's SPDX identifier, alone or in an expression, and its further wordings."""
+    tagged = (f"{{{before} {license}}}" for before in (SPDX_TAG, SPDX_OPERATOR))
+    return [Template(license, terms, text) for text in (*tagged, *texts)]
+
+
+def _phrases(license: str, terms: str, *texts: str) -> list[Template]:
+    return [Template(license, terms, f"{{{text}}}") for text in texts]
 
 
 def _creative_commons(code: str, title: str, terms: str) -> list[Template]:
     return [
-        Template(f"CC-{code}-{version}", terms, f"{name} {version}")
+        Template(f"CC-{code}-{version}", terms, f"{{{name} {version}}}")
         for version in ("3.0", "4.0")
         for name in (f"CC {code}", f"Creative Commons {title}")
     ]
 
 
-def _gnu(code: str, title: str, version: str) -> list[Template]:
-    license = f"{code}-{float(version)}"
+def _gnu(code: str, title: str, version: str, date: str) -> list[Template]:
+    name, numbered = f"{{GNU {title} License}}", f"{{version {version}}}"
     return _wordings(
-        license,
+        f"{code}-{float(version)}",
         "copyleft",
-        f"SPDX-License-Identifier: {license}",
-        f"under the {title}, version {version}",
-        f"""free software: you can redistribute it and/or modify it under the terms of the {title}
-        as published by the Free Software Foundation, either version {version} of the License, or
+        f"{name} {{Version {version}, {date}}}",
+        f"under the {name}, {numbered}",
+        f"""free software: you can redistribute it and/or modify it under the terms of the {name}
+        as published by the Free Software Foundation, either {numbered} of the License, or
         (at your option) any later version.""",
     )
 
@@ -47,15 +61,14 @@ _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or
     with the distribution."""
 
 _BSD_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors
-    may be used to endorse or promote products derived from this software without specific prior
+    may be used to {endorse or promote} products derived from this software without specific prior
     written permission."""
 
 TEMPLATES = (
     *_wordings(
         "MIT",
         "permissive",
-        "SPDX-License-Identifier: MIT",
-        "under the MIT License",
+        "under the {MIT License}",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -65,29 +78,27 @@ TEMPLATES = (
     *_wordings(
         "Apache-2.0",
         "permissive",
-        "SPDX-License-Identifier: Apache-2.0",
-        "under the Apache License, Version 2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+        "{Apache License} {Version 2.0, January 2004}",
+        "under the {Apache License}, Version {2.0}",
+        """Licensed under the {Apache License}, Version {2.0} (the "License"); you may not use this
         file except in compliance with the License.""",
     ),
     *_wordings(
         "BSD-2-Clause",
         "permissive",
-        "SPDX-License-Identifier: BSD-2-Clause",
-        "under the BSD 2-Clause License",
+        "under the {BSD 2-Clause} License",
         _BSD_CONDITIONS,
     ),
     *_wordings(
         "BSD-3-Clause",
         "permissive",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "under the BSD 3-Clause License",
+        "under the {BSD 3-Clause} License",
         f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}",
     ),
     *_wordings(
         "ISC",
         "permissive",
-        "under the ISC License",
+        "under the {ISC License}",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
@@ -95,27 +106,30 @@ TEMPLATES = (
     *_wordings(
         "MPL-2.0",
         "copyleft",
-        "under the Mozilla Public License, version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "{Mozilla Public License} Version {2.0}",
+        "under the {Mozilla Public License}, version {2.0}",
+        "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}.",
     ),
-    *_gnu("GPL", "GNU General Public License", "2"),
-    *_gnu("GPL", "GNU General Public License", "3"),
-    *_gnu("LGPL", "GNU Lesser General Public License", "2.1"),
-    *_gnu("LGPL", "GNU Lesser General Public License", "3"),
-    *_gnu("AGPL", "GNU Affero General Public License", "3"),
+    *_gnu("GPL", "General Public", "1", "February 1989"),
+    *_gnu("GPL", "General Public", "2", "June 1991"),
+    *_gnu("GPL", "General Public", "3", "29 June 2007"),
+    *_gnu("LGPL", "Library General Public", "2", "June 1991"),
+    *_gnu("LGPL", "Lesser General Public", "2.1", "February 1999"),
+    *_gnu("LGPL", "Lesser General Public", "3", "29 June 2007"),
+    *_gnu("AGPL", "Affero General Public", "3", "19 November 2007"),
     *_creative_commons("BY", "Attribution", "permissive"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
     *_creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
     *_creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-    *_wordings("CC0-1.0", "public_domain", "CC0 1.0"),
+    *_phrases("CC0-1.0", "public_domain", "CC0 1.0"),
     *_wordings(
         "Unlicense",
         "public_domain",
-        "This is free and unencumbered software released into the public domain.",
+        "This is free and {unencumbered} software released into the {public domain}.",
     ),
-    *_wordings(
+    *_phrases(
         "All-Rights-Reserved",
         "proprietary",
         "All rights reserved",

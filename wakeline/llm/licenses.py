@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wakeline.llm.license_templates import TEMPLATES, TERMS, Template
-from wakeline.llm.patience import align
+from wakeline.llm.license_templates import SPDX_OPERATOR, SPDX_TAG, TEMPLATES, TERMS, Template
+from wakeline.llm.patience import Pair, align
 from wakeline.llm.words import words_of
 
 WORD = r"[\p{L}\p{N}]+"
 
-# In a template shorter than this every word counts, as one word can name another license.
-SHORT_WORDS = 12
+# An AND or OR on the line of an SPDX tag, after the text since the tag or the operator before.
+_SPDX_OPERATORS = rf"((?:{SPDX_TAG}|\G(?!\A)).*?)\s(?:AND|OR)\s"
 
 _MATCH = pa.struct(
     {
@@ -44,6 +44,8 @@ class _Pattern(NamedTuple):
     words: list[str]
     needs: int
     room: int
+    # The places of each phrase that a match must have unchanged.
+    phrases: list[range]
 
 
 class _Match(NamedTuple):
@@ -66,12 +68,14 @@ def scan_licenses(
     ``coverage`` of the template's words, and its ``start`` and ``end`` in words from 0. The columns
     ``license``, ``terms`` and ``coverage`` repeat the match with the strictest terms.
 
-    A match covers ``min_coverage`` of a template, or all of a short one, in a stretch of text at
-    most half as long again. Case and punctuation are ignored. Of overlapping matches, such as two
-    versions of one license, the closer one counts.
+    A match has a template's marked phrases and covers ``min_coverage`` of it, in a stretch of text
+    at most half as long again. Case and punctuation are ignored. Of overlapping matches the closer
+    one counts, then the stricter, then the earlier template. Each license that an SPDX expression
+    names is a match.
 
     A null or empty text, like any without a license, has no matches, a null license and coverage 0.
-    Repeated rows get equal results, and an empty table gives an empty one.
+    Repeated rows get equal results, further columns are ignored whatever their names, and an empty
+    table gives an empty one.
     """
     patterns = [_pattern(template, min_coverage) for template in templates]
     if not patterns or not all(pattern.needs > 0 for pattern in patterns):
@@ -86,7 +90,9 @@ def scan_licenses(
         ]
         return pa.array(found, pa.list_(_MATCH))
 
-    worded = docs.select("doc_id", words_of(F.lower("text"), WORD).alias("words"))
+    operands = F.regexp_replace("text", _SPDX_OPERATORS, f"$1 {SPDX_OPERATOR} ")
+    text = F.when(F.col("text").contains(SPDX_TAG), operands).otherwise(F.col("text"))
+    worded = docs.select("doc_id", words_of(F.lower(text), WORD).alias("words"))
     known = F.array_distinct(F.expr(_among("words", vocabulary)))
     screened = worded.withColumn("known", known).withColumn("candidates", _candidates(patterns))
     words = F.when(F.size("candidates") > 0, F.array_join("words", " "))
@@ -101,18 +107,25 @@ def scan_licenses(
 
 
 def _pattern(template: Template, min_coverage: float) -> _Pattern:
-    words = regex.findall(WORD, template.text.lower())
-    needs = len(words) if len(words) < SHORT_WORDS else math.ceil(min_coverage * len(words))
-    return _Pattern(template, words, needs, len(words) * 3 // 2)
+    words, stretches = [], []
+    for part in regex.split("[{}]", template.text.lower()):
+        start = len(words)
+        words += regex.findall(WORD, part)
+        stretches.append(range(start, len(words)))
+    needs = math.ceil(min_coverage * len(words))
+    return _Pattern(template, words, needs, len(words) * 3 // 2, stretches[1::2])
 
 
 def _candidates(patterns: Sequence[_Pattern]) -> Column:
-    """The numbers of the patterns that lack no more words in ``known`` than they can spare."""
+    """The numbers of the patterns that lack only such words in ``known`` as they can spare."""
 
     def if_possible(number: int, pattern: _Pattern) -> str:
         distinct = set(pattern.words)
         fewest = len(distinct) - (len(pattern.words) - pattern.needs)
-        return f"if(size({_among('known', distinct)}) >= {fewest}, {number}, NULL)"
+        required = sorted({pattern.words[place] for phrase in pattern.phrases for place in phrase})
+        conditions = [f"array_contains(known, '{word}')" for word in required]
+        conditions.append(f"size({_among('known', distinct)}) >= {fewest}")
+        return f"if({' AND '.join(conditions)}, {number}, NULL)"
 
     return F.expr(f"array_compact(array({', '.join(starmap(if_possible, enumerate(patterns)))}))")
 
@@ -137,12 +150,23 @@ def _best_matches(words: list[str], patterns: Sequence[_Pattern]) -> list[dict]:
 
 def _matches(words: list[str], pattern: _Pattern) -> Iterator[_Match]:
     (license, terms, _), size = pattern.template, len(pattern.words)
+    settled = 0
     for start in _promising_starts(words, pattern):
+        if start < settled:
+            continue
         pairs = align(words[start : start + pattern.room], pattern.words)
-        if len(pairs) >= pattern.needs:
+        if len(pairs) >= pattern.needs and _has_phrases(pairs, pattern):
             first, end = start + pairs[0][0], start + pairs[-1][0] + 1
             fit = 3 * len(pairs) - size - (end - first)
             yield _Match(fit, license, terms, len(pairs) / size, first, end)
+            # Nothing that overlaps a verbatim copy can be closer, so it is aligned only once.
+            settled = end if fit == size else settled
+
+
+def _has_phrases(pairs: list[Pair], pattern: _Pattern) -> bool:
+    shifts = {in_template: in_text - in_template for in_text, in_template in pairs}
+    found = ({shifts.get(place) for place in phrase} for phrase in pattern.phrases)
+    return all(len(own) <= 1 and None not in own for own in found)
 
 
 def _promising_starts(words: list[str], pattern: _Pattern) -> Iterator[int]:
