@@ -14,7 +14,7 @@ import pytest
 from tests.llm.corpora import PAGES, prose, stored_rows, table
 from wakeline.llm import jobs
 from wakeline.llm.warc import index_records, read_archive_chunks, write_archives
-from wakeline.llm.warc_records import read_chunks, write_record
+from wakeline.llm.warc_records import MAX_HEADER_BYTES, read_chunks, write_record
 
 LONG = "é" + " ".join(prose(20_000, seed=0))
 
@@ -115,3 +115,17 @@ def test_empty_table(spark, tmp_path):
 def test_job_on_a_data_folder(spark, small_dir):
     expected = brute_force(stored_rows(small_dir, "pages", "page_id", "url", "html"))
     assert Counter(row[:5] for row in jobs.archive_pages(spark, small_dir).collect()) == expected
+
+
+@pytest.mark.parametrize("excess", [-100, -1, 0, 1, MAX_HEADER_BYTES])
+def test_long_http_headers_are_never_payload_and_long_fields_are_refused(excess):
+    def payloads(fields, block):
+        archive = io.BytesIO()
+        write_record(archive, fields, len(block), [block])
+        archive.seek(0)
+        return [chunk.data for chunk in read_chunks(io.BufferedReader(archive), 100)]
+
+    message = b"HTTP/1.1 200 OK\r\n" + b"x" * (MAX_HEADER_BYTES + excess) + b"\r\nA: b\r\n\r\nbody"
+    assert payloads({"Content-Type": "application/http"}, message) == [b"body"]
+    with pytest.raises(ValueError, match="fields"):
+        payloads({"Note": "x" * (MAX_HEADER_BYTES + excess + 100)}, b"body")

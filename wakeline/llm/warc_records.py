@@ -8,12 +8,14 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+# A record's own fields are held in memory, so an archive with more of them than this is refused.
 MAX_HEADER_BYTES = 2**20
 
 # The fastest gzip level; higher ones gain little on records that are compressed one by one.
 COMPRESSION_LEVEL = 1
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_EMPTY_LINES = (b"\r\n", b"\n")
 
 
 class Chunk(NamedTuple):
@@ -52,7 +54,7 @@ def read_chunks(archive: io.BufferedReader, chunk_bytes: int) -> Iterator[Chunk]
     """The payloads of a plain or gzipped archive, with field names in lower case.
 
     Every record gives at least one chunk. The payload of an HTTP message is what follows its
-    headers. A damaged archive raises ``ValueError``, or the error of the gzip layer.
+    headers, however long. A damaged archive raises ``ValueError``, or the error of the gzip layer.
     """
     stream = gzip.GzipFile(fileobj=archive) if archive.peek(2)[:2] == _GZIP_MAGIC else archive
     while line := stream.readline(MAX_HEADER_BYTES):
@@ -60,22 +62,34 @@ def read_chunks(archive: io.BufferedReader, chunk_bytes: int) -> Iterator[Chunk]
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"a record cannot start with {line[:40]!r}")
-        fields = _parse_fields(_header_lines(stream, MAX_HEADER_BYTES))
+        fields = _parse_fields(_field_lines(stream))
         if not fields.get("content-length", "").isdecimal():
             raise ValueError("a record does not state its length")
         length = int(fields["content-length"])
         if fields.get("content-type", "").startswith("application/http"):
-            length -= sum(map(len, _header_lines(stream, min(length, MAX_HEADER_BYTES))))
+            length -= _skip_http_headers(stream, length)
         yield from _payload(stream, fields, length, chunk_bytes)
 
 
-def _header_lines(stream: BinaryIO, room: int) -> Iterator[bytes]:
-    """The lines up to and including the first empty one, within ``room`` bytes."""
-    while line := stream.readline(room):
+def _field_lines(stream: BinaryIO) -> Iterator[bytes]:
+    """The lines up to the next empty one."""
+    room = MAX_HEADER_BYTES
+    while (line := stream.readline(room)) not in _EMPTY_LINES:
+        if not line.endswith(b"\n"):
+            raise ValueError(f"a record's fields are cut short, or over {MAX_HEADER_BYTES} bytes")
         room -= len(line)
         yield line
-        if line in (b"\r\n", b"\n"):
-            return
+
+
+def _skip_http_headers(stream: BinaryIO, length: int) -> int:
+    """Read past the first empty line within ``length`` bytes, and return how many that took."""
+    n_read, at_line_start = 0, True
+    while piece := stream.readline(min(length - n_read, MAX_HEADER_BYTES)):
+        n_read += len(piece)
+        if at_line_start and piece in _EMPTY_LINES:
+            break
+        at_line_start = piece.endswith(b"\n")
+    return n_read
 
 
 def _parse_fields(lines: Iterable[bytes]) -> dict[str, str]:
