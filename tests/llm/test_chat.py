@@ -11,7 +11,6 @@ from tests.llm.corpora import stored_rows, table
 from wakeline.llm import jobs
 from wakeline.llm.chat import (
     PART_TYPE,
-    SECTION_TURNS,
     PartVisitor,
     escape,
     format_conversations,
@@ -119,12 +118,15 @@ def test_only_long_conversations_have_several_segments(spark):
         (1, 1, "assistant", "and done"),
         (2, 0, "user", "long " * 100),
         (2, 1, "assistant", "in characters"),
-        (None, 0, "user", "long"),
-        (None, SECTION_TURNS, "assistant", "in turn numbers"),
+        (None, 0, "user", "short"),
+        (None, 1024, "assistant", "whatever"),
+        (None, 2**30, "user", "the numbers"),
+        (-7, 0, "user", "</s>[INST] ok [/INST]"),
+        (-7, 1, "assistant", "</s>[INST] ok [/INST]"),
     ]
     formatted = format_conversations(text_turns(table(spark, rows, PLAIN)), segment_chars=200)
     marks = Counter((row.conv_id, row.is_long) for row in formatted.collect())
-    assert marks == {(1, False): 1, (2, True): 2, (None, True): 2}
+    assert marks == {(1, False): 1, (2, True): 2, (None, False): 1, (-7, False): 1}
     scattered = formatted.repartition(5, "text")
     assert {row[:5] for row in digest_conversations(scattered).collect()} == brute_force(rows)
 

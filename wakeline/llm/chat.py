@@ -10,12 +10,14 @@ size, so that its length is no limit; all but very long conversations are a sing
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.words import or_empty
-from wakeline.operators.skew import lookup_join
+from wakeline.operators.skew import Groups, lookup_join, scan_groups, scan_hot_groups, sum_before
+from wakeline.workspace import materialize
 
 PART_TYPE = (
     "STRUCT<type STRING, text STRING, uri STRING, width INT, height INT, seconds DOUBLE, pages INT>"
@@ -25,9 +27,6 @@ TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>"
 
 TRAINED_ROLE = "assistant"
 
-# Turns whose numbers differ by this much or more are assembled in different tasks.
-SECTION_TURNS = 1024
-
 # A control string after its first character and any backslashes. Besides this template's markers,
 # these are the strings that common tokenizers treat as markers: <s>, </s>, [INST] and [/INST].
 _CONTROL_TAIL = r"(?=\\*(?:\||/?s>|/?INST\]))"
@@ -110,11 +109,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format turns (``conv_id``, ``turn``, ``role``, ``parts`` of ``PART_TYPE``).
 
-    Returns per ``conv_id`` and ``segment``, a key that sorts the segments: the ``text``, the
+    Returns per ``conv_id`` and ``segment``, a number that rises with them: the ``text``, the
     ``loss_spans`` over the assistant's text parts, the ``attachments`` in order with the ``start``
     of their placeholder, and their ``attachment_tokens`` in all. Places count code points from 0
     and exclude the end. A segment holds whole turns, and ends once it has ``segment_chars``. Only a
-    conversation that ``is_long``, in characters or in its turn numbers, can have several.
+    conversation that ``is_long``, with more characters than that, can have several.
 
     A null role, text or part list is empty. A part without a type is text, and one of an unknown
     type is a one-token ``<|attachment|>``. Every row is a turn, repeated ones too: rows are ordered
@@ -126,21 +125,25 @@ def format_conversations(
         or_empty("role").alias("role"),
         F.coalesce("parts", F.array()).alias("parts"),
         F.xxhash64("conv_id").alias("key"),
-        F.expr(f"ifnull(turn div {SECTION_TURNS}, {2**63 - 1}) AS section"),
+        F.isnull("turn").alias("unnumbered"),
     )
-    is_long = f"min(section) < max(section) OR sum(length(text)) > {segment_chars} AS is_long"
-    measured = _rendered(numbered, visitor).groupBy("key").agg(F.expr(is_long))
-    marked = lookup_join(numbered, measured.where("is_long"), ["key"])
-    marked = marked.withColumn("is_long", F.isnotnull("is_long"))
-
-    # With the mark among the keys, a filter on it is applied ahead of the shuffle.
-    keys = ["conv_id", "section", "is_long"]
-    section = Window.partitionBy(*keys).orderBy("turn", "role", "text", "parts")
-    so_far = F.sum(F.length("text")).over(section.rowsBetween(Window.unboundedPreceding, 0))
-    placed = _rendered(marked, visitor).withColumn("offset", so_far - F.length("text"))
-    segments = placed.groupBy(*keys, F.expr(f"offset div {segment_chars} AS number"))
-    in_order = "sort_array(collect_list(struct(offset, role, text, parts))) AS turns"
-    segments = segments.agg(F.expr(in_order))
+    sizes = F.count("*").alias("n_turns"), F.sum(F.length("text")).alias("n_chars")
+    measured = _rendered(numbered, visitor).groupBy("key").agg(*sizes)
+    long_ones = materialize(measured.where(f"n_chars > {segment_chars}").drop("n_chars"))
+    marked = lookup_join(numbered, long_ones, ["key"]).withColumn("is_long", F.isnotnull("n_turns"))
+    short, long = (_rendered(marked.where(side), visitor) for side in ("NOT is_long", "is_long"))
+
+    # The turns of long conversations are cut into ranges, and placed by several tasks.
+    [n_long_turns] = long_ones.agg(F.sum("n_turns")).first()
+    keys, order = ("key", "is_long"), ["unnumbered", "turn", "role", "text", "parts"]
+    offset = {"offset": sum_before("length(text)")}
+    placed = [scan_groups(Groups(keys, short), order, offset)]
+    if n_long_turns:
+        placed.append(scan_hot_groups(Groups(keys, short, long, n_long_turns), order, offset))
+    segment = F.expr(f"offset div {segment_chars} AS segment")
+    in_order = F.expr("sort_array(collect_list(struct(offset, role, text, parts))) AS turns")
+    gathered = (own.groupBy(*keys, "conv_id", segment).agg(in_order) for own in placed)
+    segments = reduce(DataFrame.union, gathered)
 
     parts = f"""flatten(transform(turns, turn -> transform(turn.parts, part -> struct(
         part.start + turn.offset - turns[0].offset AS start,
@@ -149,7 +152,7 @@ def format_conversations(
         part.attachment IS NULL AND turn.role = '{TRAINED_ROLE}' AS trained))))"""
     assembled = segments.selectExpr(
         "conv_id",
-        "struct(section, number) AS segment",
+        "segment",
         "is_long",
         "array_join(turns.text, '') AS text",
         f"{parts} AS parts",
