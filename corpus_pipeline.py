@@ -5,6 +5,7 @@ run them all: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,32 +16,49 @@ from wakeline.llm.near_duplicates import drop_near_duplicates
 from wakeline.llm.quality import drop_low_quality
 from wakeline.session import build_session
 from wakeline.sources.outputs import output_folder
+from wakeline.sources.tables import fingerprint_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality rules accept."""
+    """The documents that the quality rules accept.
+
+    Null and empty texts go, texts of any length are judged whole, and repeated rows are judged
+    alike. Here and in the next three stages, further columns stay and no rows give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Of repeated rows one stays. A row without an id or without words is linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the folder's benchmark does not contaminate."""
+    """The documents that the folder's benchmark does not contaminate.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the training mixture takes it: never, once or twice."""
+    """Each document as often as the training mixture takes it: never, once or twice.
+
+    A null source is a source of its own, and a null text has no words.
+    """
     return mix_documents(docs, TRAINING_MIXTURE)
 
 
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the token files, and list each stored document's place, length and checksum."""
+    """Write the token files, and list each stored document's place, length and checksum.
+
+    Every row is written, a null or empty text as the end id alone. No rows give an empty list.
+    """
     return store_tokens(docs, output_dir)
 
 
@@ -58,14 +76,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage's rows are stored as the table ``stages/<name>`` of the output folder, from which
     the next one reads them. The token files go to ``tokens``. Nulls, repeated rows and further
-    columns are treated as each operator states, and a stage may be left with no rows.
+    columns are treated as each stage states, and a stage may be left with no rows. A rerun with the
+    same output folder and input tables goes on after the last stage that was finished.
     """
     output = output_folder(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
+    origin = fingerprint_tables(spark, sf_dir, "documents", "benchmark")
     *preparing, (last_name, last_stage) = STAGES
-    for name, stage in preparing:
-        docs = (output / "stages" / name).write_table(stage(spark, docs, sf_dir))
-    return (output / "stages" / last_name).write_table(last_stage(spark, docs, sf_dir, output.uri))
+    for name, stage in [*preparing, (last_name, partial(last_stage, output_dir=output.uri))]:
+        stored = output / "stages" / name
+        docs = stored.resume_table(origin, partial(stage, spark, docs, sf_dir))
+        origin += f" {stored.current().name}"
+    return docs
 
 
 if __name__ == "__main__":
