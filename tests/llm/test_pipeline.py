@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpora import prose, table
-from wakeline.storage import Location
+from wakeline.storage import MARKER, Location
 
 
 def clean_text(seed: int) -> str:
@@ -37,3 +37,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(n % 3 for n in mixed.elements()) == {0: 40, 1: 33, 2: 17}
     in_file_order = [row.doc_id for row in sorted(stored, key=lambda row: row.start)]
     assert in_file_order == sorted(mixed.elements())
+
+    (tmp_path / "out" / "stages" / "source_mixing" / "v000001" / MARKER).unlink()
+    again = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    repeated = {version.parent.name for version in (tmp_path / "out" / "stages").rglob("v000002")}
+    assert sorted(again) == sorted(stored) and repeated == {"source_mixing", "token_files"}
+
+
+def test_a_corpus_of_nothing_but_junk_leaves_every_later_stage_empty(spark, tmp_path):
+    rows = [(1, None, None), (1, None, None), (None, "", "a"), (2, "spam " * 200_000, "a")]
+    docs = table(spark, rows, "doc_id LONG, text STRING, source STRING")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [], "item_id LONG, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
