@@ -9,6 +9,7 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.helpers import TRAWL, csv_rows, physical_plan, run_sql, stored
@@ -66,6 +67,8 @@ def test_any_split_size_equals_a_sequential_read(spark, tmp_path, split_bytes, b
 
 def test_splits_stay_as_they_were_scanned_when_settings_change(spark, tmp_path):
     (tmp_path / "a.csv").write_text("h\n" + '1,"a\nb\nc"\n' * 40)
+    # A builder can give a running session a setting that no session may change by itself.
+    SparkSession.builder.config("spark.task.cpus", "1").getOrCreate()
     with cut_into(spark, 23):
         records = read_records(spark, str(tmp_path))
     assert records.sparkSession is spark and parsed(records) == [["1", "a\nb\nc"]] * 40

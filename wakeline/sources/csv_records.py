@@ -16,11 +16,13 @@ in ``\n`` or ``\r\n``.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -104,7 +106,9 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     pinned = spark.newSession()
     pinned.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     for setting, value in spark.conf.getAll.items() - pinned.conf.getAll.items():
-        pinned.conf.set(setting, value)
+        # Spark refuses those that belong to the whole application.
+        with suppress(AnalysisException):
+            pinned.conf.set(setting, value)
     scan = pinned.read.text(path, lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path)", "_metadata.file_block_start", "value"
     )
