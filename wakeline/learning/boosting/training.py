@@ -32,7 +32,7 @@ from wakeline.limits import SHARD_ROWS
 from wakeline.workspace import materialize, run_concurrently
 
 # Most fits that share their passes, which bounds the outlines that a pass hands to its tasks.
-FITS_IN_STEP = 32
+FITS_IN_STEP = 128
 
 # With many classes or features, shards have fewer vessels and blocks fewer rounds, to fit in these.
 SHARD_BYTES, BLOCK_BYTES = 64 * 2**20, 16 * 2**20
@@ -80,7 +80,7 @@ def fit_boosted(
 def _run_in_step(shards: ShardTable, ledger: Ledger) -> tuple[list[Progress], DataFrame]:
     """Add blocks until every fit has finished, and return the nodes of all blocks too."""
     running, blocks = [Progress(fit.settings) for fit in shards.fits], []
-    longest = [_longest_block(fit.settings, shards.fleet) for fit in shards.fits]
+    longest = [_longest_block(fit.settings, shards) for fit in shards.fits]
     while active := [fit for fit, progress in enumerate(running) if not progress.finished]:
         rounds = {fit: running[fit].next_rounds(longest[fit]) for fit in active}
         blocks.append(ledger.table(rounds, partial(grow_block, shards, rounds)))
@@ -90,12 +90,15 @@ def _run_in_step(shards: ShardTable, ledger: Ledger) -> tuple[list[Progress], Da
     return running, reduce(DataFrame.union, blocks)
 
 
-def _longest_block(settings: Boosting, fleet: Fleet) -> int:
+def _longest_block(settings: Boosting, shards: ShardTable) -> int:
+    fleet = shards.fleet
     n_trees = settings.trees_per_round(fleet.n_classes)
     most_nodes = 2 * min(settings.leaves or math.inf, 2**settings.depth, fleet.n_vessels)
     round_bytes = 8 * most_nodes * (n_trees * len(NODE_FIELDS) + fleet.n_classes)
-    most_rounds = BLOCK_ROUNDS if fleet.n_shards == 1 else SHARDED_BLOCK_ROUNDS
-    return max(1, min(most_rounds, BLOCK_BYTES // round_bytes))
+    if fleet.n_shards == 1:
+        return max(1, min(BLOCK_ROUNDS, BLOCK_BYTES // round_bytes))
+    # The driver holds the blocks of all fits at once, and hands them to the tasks.
+    return max(1, min(SHARDED_BLOCK_ROUNDS, BLOCK_BYTES // (round_bytes * len(shards.fits))))
 
 
 def _assemble(
