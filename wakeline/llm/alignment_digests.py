@@ -1,5 +1,6 @@
 """Short summaries of token alignments, for checking that two runs or systems agree."""
 
+from collections.abc import Sequence
 from hashlib import sha256
 
 import numpy as np
@@ -7,48 +8,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wakeline.functions.arrays import flattened, to_lists
-from wakeline.llm.batches import Batches, by_length, list_offsets, offsets_of
+from wakeline.llm.batches import list_offsets, offsets_of
+from wakeline.llm.token_alignment import TokenizerPair, grouped_ids, map_alignments, packed_links
 
-# Alignments are spelled out this many tokens of one side at a time.
-SLICE_TOKENS = 2**18
+_SCHEMA = "doc_id LONG, n_a LONG, n_b LONG, n_groups LONG, groups_sha256 STRING, links BINARY"
 
-_SCHEMA = (
-    "doc_id LONG, n_a LONG, n_b LONG, n_groups LONG, groups_sha256 STRING, "
-    "a_links ARRAY<INT>, b_links ARRAY<INT>"
-)
 
-
-def digest_alignments(aligned: DataFrame) -> DataFrame:
-    """Per row of ``align_tokens``: its numbers of tokens and groups, a digest, and its links.
+def digest_alignments(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """The ``token_links`` of the documents, with their numbers of tokens and groups and a digest.
 
     ``groups_sha256`` is that of the groups' decimal ids, written as in ``a1,a2|b1;a3|b2,b3``. It is
     empty for a row without tokens.
     """
-
-    def digest(batches: Batches) -> Batches:
-        for batch in by_length(batches, "a_ids", SLICE_TOKENS):
-            first_groups = list_offsets(batch["a_ends"])
-            columns, ids, ends = {"doc_id": batch["doc_id"]}, [], []
-            for side in "ab":
-                first_tokens = list_offsets(batch[f"{side}_ids"])
-                columns[f"n_{side}"] = np.diff(first_tokens)
-                ids.append(flattened(batch[f"{side}_ids"]))
-                before = first_tokens[:-1].repeat(np.diff(first_groups))
-                ends.append(before + flattened(batch[f"{side}_ends"]))
-            columns["n_groups"] = np.diff(first_groups)
-
-            content, group_starts = _spelled(ids, ends)
-            texts = np.split(content, group_starts[first_groups[1:-1]])
-            columns["groups_sha256"] = [sha256(t[:-1]).hexdigest() if len(t) else "" for t in texts]
-            for side, own_ids, own_ends in zip("ab", ids, ends):
-                columns[f"{side}_links"] = to_lists(own_ids[own_ends - 1], columns["n_groups"])
-            yield pa.record_batch(columns)
-
-    return aligned.mapInArrow(digest, _SCHEMA)
-
-
-def _spelled(ids: list[np.ndarray], ends: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    sizes, code_type = tokenizers.sizes, tokenizers.code_type
+
+    def digest(aligned: pa.RecordBatch) -> pa.RecordBatch:
+        first_groups = list_offsets(aligned["a_ends"])
+        content, group_starts = _spelled(*zip(*(grouped_ids(aligned, side) for side in "ab")))
+        texts = np.split(content, group_starts[first_groups[1:-1]])
+        return pa.record_batch(
+            {
+                "doc_id": aligned["doc_id"],
+                **{f"n_{side}": np.diff(list_offsets(aligned[f"{side}_ids"])) for side in "ab"},
+                "n_groups": np.diff(first_groups),
+                "groups_sha256": [sha256(t[:-1]).hexdigest() if len(t) else "" for t in texts],
+                "links": packed_links(aligned, sizes, code_type),
+            }
+        )
+
+    return map_alignments(docs, tokenizers, digest, _SCHEMA)
+
+
+def _spelled(ids: Sequence[np.ndarray], ends: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     """The bytes of all groups in a row, each closed by a semicolon, and where each one starts."""
     run_sizes = np.column_stack([np.diff(own, prepend=0) for own in ends]).ravel()
     is_a = np.tile([True, False], len(ends[0])).repeat(run_sizes)

@@ -14,13 +14,10 @@ def by_size(batches: Batches, column: str, n_bytes: int) -> Batches:
     """Slices that hold at most ``n_bytes`` of a column, and one more row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        yield from _slices(batch, offsets_of(sizes), n_bytes)
-
-
-def by_length(batches: Batches, column: str, n_values: int) -> Batches:
-    """Slices that hold at most ``n_values`` of a list column, and one more row."""
-    for batch in batches:
-        yield from _slices(batch, list_offsets(batch[column]), n_values)
+        slice_of_row = offsets_of(sizes)[:-1] // n_bytes
+        starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
 
 
 def from_rows(rows: Iterable[tuple[dict, int]], schema: pa.Schema, n_bytes: int) -> Batches:
@@ -43,9 +40,4 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 
 def list_offsets(lists: pa.Array) -> np.ndarray:
     """Where each list starts among the values of all, and where the last one ends."""
-    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-
-
-def _slices(batch: pa.RecordBatch, offsets: np.ndarray, size: int) -> Batches:
-    starts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
-    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+    return offsets_of(pc.list_value_length(lists).to_numpy())

@@ -15,7 +15,7 @@ from wakeline.llm.mixing import Mixture, plan_mixture
 from wakeline.llm.near_duplicates import near_duplicate_groups
 from wakeline.llm.quality import assess_quality
 from wakeline.llm.simhash import simhash_groups
-from wakeline.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
+from wakeline.llm.token_alignment import TokenizerPair, count_links, score_links
 from wakeline.llm.token_files import read_token_files, write_token_files
 from wakeline.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
 from wakeline.llm.warc import index_records, read_archive_chunks, write_archives
@@ -154,10 +154,10 @@ def tokenizer_alignment(
     """Per document, how two tokenizers' tokens line up, and how usual their links are."""
     named = zip((a_file, b_file), ALIGNED_TOKENIZERS)
     pair = TokenizerPair.read(*(own or Path(os.environ["TOKENIZER_DIR"], n) for own, n in named))
-    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), pair)
-    digests = materialize(digest_alignments(aligned))
+    digests = materialize(digest_alignments(read_corpus_table(spark, data_dir, "documents"), pair))
+    scored = score_links(digests, count_links(digests, pair), pair)
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    return score_links(digests, count_links(digests)).select("doc_id", *counts, "groups_sha256")
+    return scored.select("doc_id", *counts, "groups_sha256")
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ The last tokens of a group end together and are a *link*. Spark counts the links
 by their pair of ids, which tells for every token of one vocabulary its usual partner in the other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.arrays import flattened, to_lists
-from wakeline.llm.batches import Batches, by_length, by_size, list_offsets, offsets_of
+from wakeline.llm.batches import Batches, by_size, list_offsets, offsets_of
 from wakeline.llm.vocabularies import Vocabulary, read_vocabulary, with_leading_blank
 
-# Texts are aligned this many bytes at a time, and links are looked up this many at a time.
-SLICE_BYTES, SLICE_LINKS = 2**21, 2**19
+# Texts are aligned, and links are looked up, this many bytes at a time.
+SLICE_BYTES = 2**21
 
 ALIGNED = ("a_ids", "b_ids", "a_ends", "b_ends")
 
@@ -40,6 +42,16 @@ class TokenizerPair:
         """The pair in two files, each of either kind that ``read_vocabulary`` takes."""
         return cls(read_vocabulary(a_file), read_vocabulary(b_file))
 
+    @cached_property
+    def sizes(self) -> tuple[int, int]:
+        """The number of ids of each. A link's *code* is its A id times B's size, plus its B id."""
+        return len(self.a.token_bytes), len(self.b.token_bytes)
+
+    @property
+    def code_type(self) -> str:
+        """The little-endian integers that codes are stored as."""
+        return "<u4" if self.sizes[0] * self.sizes[1] < 2**32 else "<i8"
+
 
 def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Per row of the documents (``doc_id``, ``text``): ``doc_id``, its tokens and their groups.
@@ -51,45 +63,61 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     tokenizer does not spell byte for byte. Repeated rows get equal results, a null id stays null,
     further columns are ignored whatever their names, and an empty table gives an empty one.
     """
+    lists = ", ".join(f"{name} ARRAY<INT>" for name in ALIGNED)
+    return map_alignments(docs, tokenizers, lambda aligned: aligned, f"doc_id LONG, {lists}")
+
+
+def map_alignments(
+    docs: DataFrame,
+    tokenizers: TokenizerPair,
+    condense: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """``condense`` the rows of ``align_tokens`` where they are made; they dwarf their texts."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
     def align(batches: Batches) -> Batches:
         for batch in by_size(batches, "text", SLICE_BYTES):
             aligned = _align(batch["text"], shared.value)
-            yield pa.record_batch([batch["doc_id"], *aligned], ["doc_id", *ALIGNED])
+            yield condense(pa.record_batch([batch["doc_id"], *aligned], ["doc_id", *ALIGNED]))
 
     texts = docs.selectExpr("bigint(doc_id) doc_id", "nullif(try_validate_utf8(text), '') text")
-    lists = ", ".join(f"{name} ARRAY<INT>" for name in ALIGNED)
-    return texts.mapInArrow(align, f"doc_id LONG, {lists}")
+    return texts.mapInArrow(align, schema)
 
 
-def token_links(aligned: DataFrame) -> DataFrame:
-    """Per row of ``align_tokens``: ``doc_id``, and the ids of its links in order on both sides."""
-    sides = (f"transform({side}_ends, end -> {side}_ids[end - 1]) {side}_links" for side in "ab")
-    return aligned.selectExpr("doc_id", *sides)
+def token_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """Per row of ``align_tokens``: ``doc_id``, and the codes of its ``links`` as a binary value."""
+    sizes, code_type = tokenizers.sizes, tokenizers.code_type
 
+    def link(aligned: pa.RecordBatch) -> pa.RecordBatch:
+        links = packed_links(aligned, sizes, code_type)
+        return pa.record_batch({"doc_id": aligned["doc_id"], "links": links})
 
-def count_links(links: DataFrame) -> DataFrame:
+    return map_alignments(docs, tokenizers, link, "doc_id LONG, links BINARY")
+
+
+def count_links(links: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Per ``a_id`` and ``b_id`` that ``token_links`` join anywhere: the ``count`` of their links.
 
     ``is_best`` marks the highest count of each ``b_id``, and all of them where they tie. Repeated
     rows each count. Tasks add up their own links first, so a common token is no hot key.
     """
+    sizes, code_type = tokenizers.sizes, tokenizers.code_type
 
     def count(batches: Batches) -> Batches:
-        for batch in by_length(batches, "a_links", SLICE_LINKS):
-            pairs, counts = np.unique(_pair_keys(batch), return_counts=True)
-            a_ids, b_ids = np.array(np.divmod(pairs, 2**32), np.int32)
+        for batch in by_size(batches, "links", SLICE_BYTES):
+            codes, counts = np.unique(_unpacked(batch["links"], code_type)[0], return_counts=True)
+            a_ids, b_ids = np.array(np.divmod(codes, sizes[1]), np.int32)
             yield pa.record_batch({"a_id": a_ids, "b_id": b_ids, "count": counts})
 
-    partial = links.select("a_links", "b_links").mapInArrow(count, "a_id INT, b_id INT, count LONG")
+    partial = links.select("links").mapInArrow(count, "a_id INT, b_id INT, count LONG")
     counts = partial.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return counts.withColumn("is_best", F.col("count") == highest)
 
 
-def score_links(links: DataFrame, counts: DataFrame) -> DataFrame:
-    """Replace each row's links by how usual they are, given the ``count_links`` of some corpus.
+def score_links(links: DataFrame, counts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """Replace each row's ``links`` by how usual they are, given the ``count_links`` of a corpus.
 
     That is ``n_links``, the ``n_best`` of them that are marked best, and the ``count_sum`` of all.
     A pair that the corpus lacks counts 0. Other columns stay, unless they have one of those names.
@@ -97,27 +125,43 @@ def score_links(links: DataFrame, counts: DataFrame) -> DataFrame:
     The counts are broadcast, as their size follows from the vocabularies alone: of two linked
     tokens one ends with the other, so there are hardly more pairs than the vocabularies have bytes.
     """
-    known = counts.selectExpr("shiftleft(bigint(a_id), 32) + b_id AS pair", "count", "is_best")
-    pairs, *values = (column.to_numpy() for column in known.toArrow().sort_by("pair").columns)
-    # Every search ends at the added last pair, if not before.
-    table = np.append(pairs, 2**63 - 1), np.pad(np.array(values, np.int64), [(0, 0), (0, 1)])
+    code, code_type = f"a_id * {tokenizers.sizes[1]}L + b_id AS code", tokenizers.code_type
+    known = counts.selectExpr(code, "count", "is_best").toArrow().sort_by("code")
+    codes, *values = (column.to_numpy() for column in known.columns)
+    # Every search ends at the added last code, if not before.
+    table = np.append(codes, 2**63 - 1), np.pad(np.array(values, np.int64), [(0, 0), (0, 1)])
     shared = links.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Batches) -> Batches:
-        known_pairs, known_values = shared.value
-        for batch in by_length(batches, "a_links", SLICE_LINKS):
-            coded, bounds = pc.dictionary_encode(_pair_keys(batch)), list_offsets(batch["a_links"])
-            places = known_pairs.searchsorted(coded.dictionary.to_numpy())
-            found = known_values[:, places] * (known_pairs[places] == coded.dictionary.to_numpy())
+        known_codes, known_values = shared.value
+        for batch in by_size(batches, "links", SLICE_BYTES):
+            own_codes, bounds = _unpacked(batch["links"], code_type)
+            coded = pc.dictionary_encode(own_codes)
+            places = known_codes.searchsorted(coded.dictionary.to_numpy())
+            found = known_values[:, places] * (known_codes[places] == coded.dictionary.to_numpy())
             count_sum, n_best = (np.diff(offsets_of(own[coded.indices])[bounds]) for own in found)
             yield pa.record_batch([batch["row"], np.diff(bounds), n_best, count_sum], schema.names)
 
-    sides, added = ["a_links", "b_links"], ["n_links", "n_best", "count_sum"]
-    packed = links.select(F.struct("*").dropFields(*sides, *added).alias("row"), *sides)
+    added = ["n_links", "n_best", "count_sum"]
+    packed = links.select(F.struct("*").dropFields("links", *added).alias("row"), "links")
     schema = packed.selectExpr("row", *(f"0L AS {name}" for name in added)).schema
     return packed.mapInArrow(score, schema).select("row.*", *added)
 
 
+def grouped_ids(aligned: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """One side's ids of some aligned rows all in a row, and where among them each group ends."""
+    ids, ends = aligned[f"{side}_ids"], aligned[f"{side}_ends"]
+    return flattened(ids), flattened(ends) + list_offsets(ids)[pc.list_parent_indices(ends)]
+
+
+def packed_links(aligned: pa.RecordBatch, sizes: tuple[int, int], code_type: str) -> pa.Array:
+    """Per aligned row, the codes of its links."""
+    lasts = [ids[ends - 1] for ids, ends in (grouped_ids(aligned, side) for side in "ab")]
+    codes = np.ravel_multi_index(lasts, sizes).astype(code_type)
+    per_row = np.split(codes, list_offsets(aligned["a_ends"])[1:-1])
+    return pa.array([own.tobytes() for own in per_row], pa.binary())
+
+
 def leaf_intervals(
     a_stops: np.ndarray, b_stops: np.ndarray, first: np.ndarray, last: np.ndarray
 ) -> np.ndarray:
@@ -183,5 +227,7 @@ def _align(texts: pa.Array, tokenizers: TokenizerPair) -> list[pa.Array]:
     return [a.listed(), b.listed(), a.ends_at(cuts), b.ends_at(cuts)]
 
 
-def _pair_keys(links: pa.RecordBatch) -> np.ndarray:
-    return flattened(links["a_links"]).astype(np.int64) << 32 | flattened(links["b_links"])
+def _unpacked(links: pa.Array, code_type: str) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of some rows all in a row, and where each row's start."""
+    codes = np.frombuffer(b"".join(links.to_pylist()), code_type)
+    return codes, offsets_of(pc.binary_length(links).to_numpy()) // codes.itemsize
