@@ -17,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,11 +75,15 @@ def map_alignments(
     schema: str,
 ) -> DataFrame:
     """``condense`` the rows of ``align_tokens`` where they are made; they dwarf their texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    # A broadcast alone would pickle the classes by name, which executors may not know.
+    shared = docs.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(tokenizers)})
 
     def align(batches: Batches) -> Batches:
+        # A worker keeps a broadcast's value, and with it what its tokenizers have remembered.
+        if "loaded" not in shared.value:
+            shared.value["loaded"] = cloudpickle.loads(shared.value["pickled"])
         for batch in by_size(batches, "text", SLICE_BYTES):
-            aligned = _align(batch["text"], shared.value)
+            aligned = _align(batch["text"], shared.value["loaded"])
             yield condense(pa.record_batch([batch["doc_id"], *aligned], ["doc_id", *ALIGNED]))
 
     texts = docs.selectExpr("bigint(doc_id) doc_id", "nullif(try_validate_utf8(text), '') text")
