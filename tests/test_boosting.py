@@ -13,7 +13,7 @@ from tests.helpers import by_key, frame
 from wakeline import limits
 from wakeline.functions.scores import argmax, class_columns, class_names
 from wakeline.learning import presets
-from wakeline.learning.boosting import growing, shard_sums, training
+from wakeline.learning.boosting import growing, shard_sums, shards, training
 from wakeline.learning.boosting.binning import Binning, bin_numbers, find_thresholds
 from wakeline.learning.boosting.fitted import as_of_round, list_nodes
 from wakeline.learning.boosting.scoring import Scorer, score_boosted
@@ -115,10 +115,11 @@ def test_any_number_of_shards_gives_the_same_fits(
     vessels, set_limit, monkeypatch, shard_rows, rounds, depth
 ):
     learners = [replace(own, rounds=rounds, depth=depth) for own in VARIED_LEARNERS]
-    learners += [replace(learners[0], split_classes=2, rate=2.0, metric="log_loss", patience=1)]
+    learners += [replace(learners[0], node_classes=2, rate=2.0, metric="log_loss", patience=1)]
     whole = fit_all(vessels, *learners)
     set_limit(limits.SHARD_ROWS, shard_rows)
     monkeypatch.setattr(growing, "FAN_IN", 3)
+    monkeypatch.setattr(shards, "ROW_BYTES", 1000)
     assert fit_all(vessels, *learners) == whole
 
 
@@ -134,11 +135,11 @@ def test_a_stopped_fit_grows_no_finished_block_again(spark, vessels, monkeypatch
     learner, ledger, grown = Boosting(rounds=12), Ledger(Location(spark, str(tmp_path))), []
     undisturbed = fit_all(vessels, learner)
 
-    def stopping_once(shards, rounds):
+    def stopping_once(table, rounds):
         grown.append(rounds[0].start)
         if len(grown) == 3:
             raise InterruptedError
-        return growing.grow_block(shards, rounds)
+        return growing.grow_block(table, rounds)
 
     monkeypatch.setattr(training, "BLOCK_ROUNDS", 4)
     monkeypatch.setattr(training, "grow_block", stopping_once)
@@ -172,7 +173,7 @@ def test_a_thousand_classes_are_measured_and_scored_as_lists(spark):
     values = np.random.default_rng(1).random((2400, 2))
     labels = np.where(values[:, 0] < 0.5, values[:, 1] * 4, 4 + values[:, 1] * 996).astype(int)
     vessels = vessels_frame(spark, values, labels)
-    fitted = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=6, rate=1, split_classes=16))], 1000)
+    fitted = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=6, rate=1, node_classes=16))], 1000)
     fit = fitted.drop("forest").first()
     rows = Scorer(fitted, 1000).score_as_lists(vessels).toArrow()
     truth, shares = rows["label"].to_numpy(), np.stack(rows["probs"].to_numpy())
@@ -182,6 +183,7 @@ def test_a_thousand_classes_are_measured_and_scored_as_lists(spark):
         for c in {*truth, *guess}
     ]
     assert shares.shape == (600, 1000) and np.mean((guess == truth)[truth < 4]) > 0.95
+    assert fitted.selectExpr("size(forest.scores) / size(forest.left)").first()[0] == 16
     assert fit.macro_f1[-1] == pytest.approx(np.mean(f1))
     assert fit.log_loss[-1] == pytest.approx(-np.log(shares[np.arange(600), truth]).mean())
 
@@ -202,10 +204,10 @@ def test_no_task_sees_more_than_a_shard(vessels, monkeypatch, set_limit, shard_r
     kind, n_passes = type(vessels), []
     map_in_arrow = kind.mapInArrow
 
-    def watched(shards, work, schema):
-        if "features" in shards.columns:
+    def watched(table, work, schema):
+        if "features" in table.columns:
             # Binning streams the input where it lies, batch by batch.
-            return map_in_arrow(shards, work, schema)
+            return map_in_arrow(table, work, schema)
 
         def guarded(batches):
             batches = list(batches)
@@ -215,7 +217,7 @@ def test_no_task_sees_more_than_a_shard(vessels, monkeypatch, set_limit, shard_r
             return work(iter(batches))
 
         n_passes.append(schema)
-        return map_in_arrow(shards, guarded, schema)
+        return map_in_arrow(table, guarded, schema)
 
     monkeypatch.setattr(kind, "mapInArrow", watched)
     set_limit(limits.SHARD_ROWS, shard_rows)
@@ -323,7 +325,7 @@ def test_fitting_without_vessels_is_refused(vessels):
         {"row_sample": 0},
         {"metric": "auc"},
         {"patience": 3},
-        {"split_classes": 4, "per_class": True},
+        {"node_classes": 4, "per_class": True},
     ],
 )
 def test_impossible_settings_are_refused(change):

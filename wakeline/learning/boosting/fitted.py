@@ -11,6 +11,7 @@ from wakeline.functions.formulas import text_list
 from wakeline.learning.boosting.forests import (
     FOREST_TYPE,
     NODE_FIELDS,
+    NODE_LISTS,
     Forest,
     first_trees,
     from_stored,
@@ -40,7 +41,7 @@ def fitted_row(description: dict, forest: Forest, n_features: int) -> pa.RecordB
         "gains": np.bincount(features, forest["gain"][is_split], n_features).astype(float),
         "covers": np.bincount(features, forest["cover"][is_split], n_features).astype(float),
         "n_splits": np.bincount(features, minlength=n_features),
-        "forest": forest | {"scores": forest["scores"].ravel()},
+        "forest": forest | {name: forest[name].ravel() for name in NODE_LISTS},
     }
     return pa.RecordBatch.from_pylist([row], FITTED_SCHEMA)
 
@@ -67,9 +68,9 @@ def list_nodes(fitted: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Node n sends vessels whose ``feature`` is missing or at most ``threshold`` to node 2n, and the
     others to 2n + 1, which saves ``gain`` in loss. These three are null in leaves, which instead
-    have the ``scores`` that they add to their tree's classes. Of the ``n_vessels`` training vessels
-    that reach a node, ``cover`` adds up the loss curvature, and ``residual`` class membership less
-    probability; in a tree of several classes it is that of the class with the highest.
+    have the ``scores`` that they add to their tree's classes, or to the ``classes`` that they list.
+    Of the ``n_vessels`` training vessels that reach a node, ``cover`` adds up the loss curvature,
+    and ``residual`` class membership less probability; of several classes it is the highest.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +82,8 @@ def list_nodes(fitted: DataFrame, names: Sequence[str]) -> DataFrame:
     per_round = "size(forest.roots) div best_round AS per_round"
     fits = fitted.selectExpr(f"struct(model, fold, {per_round}) AS fit", "forest")
     per_node = [f"forest.{name}[0] AS {name}" for name in NODE_FIELDS]
-    nodes = fits.mapInArrow(spread, fits.selectExpr("fit", *per_node, "forest.scores").schema)
+    per_node += [f"forest.{name}" for name in NODE_LISTS]
+    nodes = fits.mapInArrow(spread, fits.selectExpr("fit", *per_node).schema)
     of_splits = {"feature": text_list(names)[F.col("feature")]}
     of_splits |= {name: F.col(name) for name in ("threshold", "gain")}
     return nodes.select(
@@ -91,7 +93,7 @@ def list_nodes(fitted: DataFrame, names: Sequence[str]) -> DataFrame:
         F.expr("int(tree % fit.per_round) AS tree"),
         "node",
         *(F.when(F.col("gain") > 0, value).alias(name) for name, value in of_splits.items()),
-        F.expr("if(gain > 0, NULL, scores) AS scores"),
+        *(F.expr(f"if(gain > 0, NULL, {name}) AS {name}") for name in NODE_LISTS),
         "n_vessels",
         "residual",
         "cover",

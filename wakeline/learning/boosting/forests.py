@@ -4,7 +4,8 @@ Nodes are listed by ``tree`` and ``node`` number; the root is 1, and n has the c
 2n + 1. A node sends a vessel to the place ``left`` unless its value of ``feature`` is above
 ``threshold``, and then to the next place. Missing values go left. A leaf has no ``gain``, points to
 itself and has an infinite threshold. Its ``scores`` are what it adds to the raw scores of its
-tree's classes. The trees of a round follow one another in class order.
+tree's classes, or of those that it lists as its ``classes``. The trees of a round follow one
+another in class order.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from wakeline.functions.arrays import from_matrix, to_matrix
+from wakeline.functions.arrays import flattened, from_matrix
 
 # ``roots`` and ``depths`` have an entry per tree, all other arrays one per node.
 Forest = dict[str, np.ndarray]
@@ -23,19 +24,22 @@ NODE_FIELDS = {
     **dict.fromkeys(("threshold", "gain", "cover", "residual"), pa.float64()),
 }
 
+# These have a row of values per node, which for ``classes`` is empty unless a leaf picks some.
+NODE_LISTS = {"scores": pa.list_(pa.float64()), "classes": pa.list_(pa.int32())}
+
 # While fits are running, their trees are tables with a row per node.
-NODE_SCHEMA = pa.schema({"fit": pa.int32(), **NODE_FIELDS, "scores": pa.list_(pa.float64())})
+NODE_SCHEMA = pa.schema({"fit": pa.int32(), **NODE_FIELDS, **NODE_LISTS})
 
-# A finished forest is one value, with the scores of all nodes in a row.
+# A finished forest is one value, with the lists of all nodes in a row.
 FOREST_TYPE = pa.struct(
     {
         **dict.fromkeys(("roots", "depths", "left"), pa.list_(pa.int64())),
         **{name: pa.list_(kind) for name, kind in NODE_FIELDS.items()},
-        "scores": pa.list_(pa.float64()),
+        **NODE_LISTS,
     }
 )
 
-_PER_NODE = (*NODE_FIELDS, "scores")
+_PER_NODE = (*NODE_FIELDS, *NODE_LISTS)
 
 
 def linked(nodes: Forest) -> Forest:
@@ -60,20 +64,20 @@ def first_trees(forest: Forest, n_trees: int) -> Forest:
 def to_node_rows(fit: int, forest: Forest) -> pa.RecordBatch:
     """A forest as rows of ``NODE_SCHEMA``."""
     plain = [np.full(len(forest["node"]), fit), *(forest[name] for name in NODE_FIELDS)]
-    return pa.record_batch([*plain, from_matrix(forest["scores"])], schema=NODE_SCHEMA)
+    lists = [from_matrix(forest[name]) for name in NODE_LISTS]
+    return pa.record_batch([*plain, *lists], schema=NODE_SCHEMA)
 
 
 def from_node_rows(rows: pa.Table) -> Forest:
     """The forest of one fit's rows of ``NODE_SCHEMA``, which may come in any order."""
     rows = rows.sort_by([("tree", "ascending"), ("node", "ascending")])
     plain = {name: rows[name].to_numpy() for name in NODE_FIELDS}
-    return linked(plain | {"scores": to_matrix(rows["scores"])})
+    return _with_rows(linked(plain | {name: flattened(rows[name]) for name in NODE_LISTS}))
 
 
 def from_stored(value: pa.StructScalar) -> Forest:
     """The forest of a value of ``FOREST_TYPE``."""
-    forest = {name: values.values.to_numpy() for name, values in value.items()}
-    return forest | {"scores": forest["scores"].reshape(len(forest["left"]), -1)}
+    return _with_rows({name: np.asarray(listed.values or []) for name, listed in value.items()})
 
 
 def find_leaves(forest: Forest, values: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
@@ -88,13 +92,27 @@ def find_leaves(forest: Forest, values: np.ndarray, trees: slice = slice(None))
 
 def count_rounds(forest: Forest, n_classes: int) -> int:
     """The rounds that a forest holds."""
-    return len(forest["roots"]) * forest["scores"].shape[1] // n_classes
+    return len(forest["roots"]) // _trees_per_round(forest, n_classes)
 
 
 def round_scores(forest: Forest, values: np.ndarray, rounds: range, n_classes: int) -> np.ndarray:
     """What some of a forest's rounds add to the raw scores, by (round, vessel, class)."""
-    width = forest["scores"].shape[1]
-    n_trees = n_classes // width
+    n_trees = _trees_per_round(forest, n_classes)
     leaves = find_leaves(forest, values, slice(rounds.start * n_trees, rounds.stop * n_trees))
-    added = forest["scores"].take(leaves, axis=0).reshape(-1, n_trees, len(values), width)
-    return added.transpose(0, 2, 1, 3).reshape(-1, len(values), n_classes)
+    scores = forest["scores"].take(leaves, axis=0)
+    if forest["classes"].size:
+        added = np.zeros((*leaves.shape, n_classes))
+        np.put_along_axis(added, forest["classes"].take(leaves, axis=0), scores, axis=2)
+        return added
+    by_tree = scores.reshape(-1, n_trees, *scores.shape[1:])
+    return by_tree.transpose(0, 2, 1, 3).reshape(-1, len(values), n_classes)
+
+
+def _trees_per_round(forest: Forest, n_classes: int) -> int:
+    return n_classes if forest["scores"].shape[1] == 1 else 1
+
+
+def _with_rows(forest: Forest) -> Forest:
+    """Cut the lists of all nodes into a row for each."""
+    n_nodes = len(forest["left"])
+    return forest | {n: forest[n].reshape(n_nodes, forest[n].size // n_nodes) for n in NODE_LISTS}

@@ -70,11 +70,17 @@ class Outline:
         left = shape["left"][is_split]
         for _ in range(shape["depths"].max()):
             sums[:, is_split] = sums[:, left] + sums[:, left + 1]
+        scores, n_kept = leaf_scores(leaf_sums, self.settings), self.settings.node_classes
+        classes = np.empty((len(scores), 0), int)
+        if n_kept and scores.shape[1] > n_kept:
+            classes = np.argsort(-np.abs(scores), axis=1, kind="stable")[:, :n_kept]
+            scores = np.take_along_axis(scores, classes, axis=1)
         return shape | {
             "n_vessels": sums[COUNT].astype(np.int64),
             "cover": sums[CURVATURE],
             "residual": sums[:CURVATURE].max(axis=0),
-            "scores": leaf_scores(leaf_sums, self.settings),
+            "scores": scores,
+            "classes": classes,
         }
 
     def _replan(self) -> None:

@@ -20,7 +20,7 @@ from wakeline.workspace import materialize
 _CHUNK_SCORES = 100_000
 
 # The parts of a forest that scoring needs.
-_WALKED = ("roots", "depths", "left", "feature", "threshold", "scores")
+_WALKED = ("roots", "depths", "left", "feature", "threshold", "scores", "classes")
 
 # Gets a forest, feature values and the number of classes, and gives for some rounds their numbers
 # and the raw scores after each.

@@ -35,8 +35,9 @@ class Boosting:
         row_sample: Share of the training vessels that each tree sees.
         resample_every: Rounds after which that share is drawn anew.
         feature_sample: Share of the features that each tree sees.
-        split_classes: With more classes than this, a split is rated on this many random groups of
-            classes, drawn anew in every round. Leaves still score each class on its own.
+        node_classes: With more classes than this, a split is rated on this many random groups of
+            classes, drawn anew in every round, and a leaf keeps only its this many largest scores.
+            Histograms and models then stay small however many classes there are.
         class_weights: Factor on each class's training loss.
         metric: The held-out measure that picks the round to keep; ``None`` keeps every round.
         patience: Stop after this many rounds in a row without a better ``metric``.
@@ -59,7 +60,7 @@ class Boosting:
     row_sample: float = 1.0
     resample_every: int = 1
     feature_sample: float = 1.0
-    split_classes: int | None = None
+    node_classes: int | None = None
     class_weights: tuple[float, ...] | None = None
     metric: str | None = None
     patience: int | None = None
@@ -72,8 +73,8 @@ class Boosting:
             ),
             f"depth must be from 1 to {MAX_DEPTH}": not 1 <= self.depth <= MAX_DEPTH,
             "rate and max_step must be positive": min(self.rate, self.max_step) <= 0,
-            "split_classes must be at least 2, and needs trees that score all classes": (
-                self.split_classes is not None and (self.split_classes < 2 or self.per_class)
+            "node_classes must be at least 2, and needs trees that score all classes": (
+                self.node_classes is not None and (self.node_classes < 2 or self.per_class)
             ),
             "leaves must be at least 2": self.leaves is not None and self.leaves < 2,
             f"bins must be from 2 to {MAX_BINS}": not 2 <= self.bins <= MAX_BINS,

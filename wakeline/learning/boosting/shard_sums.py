@@ -69,7 +69,7 @@ class RoundSums:
         n_drawn = max(1, round(settings.feature_sample * n_features))
         features = np.sort(draws.permutation(n_features)[:n_drawn])
         self._drawn_bins, self._first_cells = self._bins.take(features, axis=1), features * SLOTS
-        self._rated = _by_class_groups(self._sums, settings.split_classes, draws)
+        self._rated = _by_class_groups(self._sums, settings.node_classes, draws)
 
         self._all_cells = np.arange(n_features * SLOTS)
         self._members = {(tree, 1): np.arange(len(self._bins)) for tree in range(len(self._sums))}

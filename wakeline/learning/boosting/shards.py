@@ -1,11 +1,12 @@
-"""The vessels of some fits as a Spark table, with one row per fit and shard.
+"""The vessels of some fits as a Spark table, with a few consecutive rows per fit and shard.
 
-A row holds its vessels' bin numbers, one byte per feature, and their raw scores so far. The table
+A row holds many vessels' bin numbers, one byte per feature, and their raw scores so far. The table
 is a reliable checkpoint, so a lost executor costs one pass and not the rounds before it.
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.functions.arrays import to_matrix
 from wakeline.learning.boosting.binning import Binning, bin_numbers
-from wakeline.learning.boosting.forests import count_rounds, from_node_rows
+from wakeline.learning.boosting.forests import Forest, count_rounds, from_node_rows
 from wakeline.learning.boosting.settings import Fit
 from wakeline.learning.boosting.shard_sums import Shard
 from wakeline.workspace import materialize
 
-# Each of these arrays of a shard is one binary value.
+# Spark copies a row many times on its way, so a shard is cut into rows of about this size.
+ROW_BYTES = 2 * 2**20
+
+# Each of these arrays of a row's vessels is one binary value.
 _ARRAYS = {"ships": "i8", "labels": "i4", "held_out": "?", "bins": "u1", "scores": "f8"}
 _FIELDS = {"fit": pa.int32(), "shard": pa.int32(), **dict.fromkeys(_ARRAYS, pa.binary())}
 
@@ -79,9 +83,12 @@ class ShardTable:
         def pack(rows: pa.Table) -> pa.Table:
             fit, shard = rows["fit"][0].as_py(), rows["shard"][0].as_py()
             ships, labels, folds = (rows[name].to_numpy() for name in ("ship", "label", "fold"))
-            bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8)
+            bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), "u1").reshape(len(rows), -1)
             scores = np.zeros((len(rows), fleet.n_classes))
-            return _packed(fit, shard, (ships, labels, folds == fits[fit].fold, bins, scores))
+            arrays = ships, labels, folds == fits[fit].fold, bins, scores
+            n_rows = min(len(rows), (bins.nbytes + scores.nbytes) // ROW_BYTES + 1)
+            pieces = zip(*(np.array_split(array, n_rows) for array in arrays))
+            return pa.concat_tables(_packed(fit, shard, piece) for piece in pieces)
 
         shard = f"int(pmod(xxhash64(ship, 'shard'), {fleet.n_shards})) AS shard"
         binned = labelled.selectExpr(shard, "ship", "label", "fold", "features").mapInArrow(
@@ -97,9 +104,10 @@ class ShardTable:
         fleet, fits = self.fleet, self.fits
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_struct_array()):
-                for rows in work(row["fit"].as_py(), _unpacked(row, fleet, fits)):
-                    yield rows.append_column("shard", pa.repeat(row["shard"], len(rows)))
+            rows = (row for batch in batches for row in batch.to_struct_array())
+            for (fit, shard), own in groupby(rows, lambda row: (row["fit"], row["shard"])):
+                for given in work(fit.as_py(), _unpacked(list(own), fleet, fits)):
+                    yield given.append_column("shard", pa.repeat(shard, len(given)))
 
         chosen = self.rows.where(F.col("fit").isin(list(active)))
         return chosen.mapInArrow(run, from_arrow_schema(schema).add("shard", "integer"))
@@ -114,18 +122,9 @@ class ShardTable:
         def apply(own: pa.Table, block: pa.Table) -> pa.Table:
             if len(own) == 0:
                 return _ADVANCED.empty_table()
-            [row], trees, tallies = own.to_struct_array(), from_node_rows(block), []
-            shard = _unpacked(row, fleet, fits)
-            for step in range(count_rounds(trees, fleet.n_classes)):
-                shard = shard.after(trees, step)
-                counted = shard.tallies()
-                tallies.append(counted | {"step": np.full_like(counted["n"], step)})
-            columns = [np.concatenate([part[name] for part in tallies]) for name in _TALLY.names]
-            entries = pa.StructArray.from_arrays(columns, type=_TALLY)
-            arrays = [getattr(shard, name) for name in _ARRAYS]
-            packed = _packed(row["fit"].as_py(), row["shard"].as_py(), arrays)
-            listed = pa.ListArray.from_arrays([0, len(entries)], entries)
-            return packed.append_column("tallies", listed)
+            trees = from_node_rows(block)
+            rows = (row for batch in own.to_batches() for row in batch.to_struct_array())
+            return pa.concat_tables(_advanced(row, trees, fleet, fits) for row in rows)
 
         copies = nodes.withColumn("shard", F.expr(f"explode(sequence(0, {fleet.n_shards - 1}))"))
         shards, blocks = (_by_shard(side, active, fleet.n_shards) for side in (self.rows, copies))
@@ -149,7 +148,22 @@ def _packed(fit: int, shard: int, arrays: Sequence[np.ndarray]) -> pa.Table:
     return pa.table([[value] for value in (fit, shard, *values)], schema=pa.schema(_FIELDS))
 
 
-def _unpacked(row: pa.StructScalar, fleet: Fleet, fits: Sequence[Fit]) -> Shard:
-    *plain, bins, scores = (np.frombuffer(row[n].as_buffer(), kind) for n, kind in _ARRAYS.items())
+def _unpacked(rows: Sequence[pa.StructScalar], fleet: Fleet, fits: Sequence[Fit]) -> Shard:
+    contents = {name: b"".join(row[name].as_buffer() for row in rows) for name in _ARRAYS}
+    *plain, bins, scores = (np.frombuffer(contents[name], kind) for name, kind in _ARRAYS.items())
     matrices = (values.reshape(len(plain[0]), -1) for values in (bins, scores))
-    return Shard(fits[row["fit"].as_py()].settings, fleet.n_vessels, *plain, *matrices)
+    return Shard(fits[rows[0]["fit"].as_py()].settings, fleet.n_vessels, *plain, *matrices)
+
+
+def _advanced(row: pa.StructScalar, trees: Forest, fleet: Fleet, fits: Sequence[Fit]) -> pa.Table:
+    """A row after the rounds of some trees, with its vessels' tallies after each."""
+    vessels, tallies = _unpacked([row], fleet, fits), []
+    for step in range(count_rounds(trees, fleet.n_classes)):
+        vessels = vessels.after(trees, step)
+        counted = vessels.tallies()
+        tallies.append(counted | {"step": np.full_like(counted["n"], step)})
+    columns = [np.concatenate([part[name] for part in tallies]) for name in _TALLY.names]
+    entries = pa.StructArray.from_arrays(columns, type=_TALLY)
+    arrays = [getattr(vessels, name) for name in _ARRAYS]
+    packed = _packed(row["fit"].as_py(), row["shard"].as_py(), arrays)
+    return packed.append_column("tallies", pa.ListArray.from_arrays([0, len(entries)], entries))

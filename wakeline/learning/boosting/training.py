@@ -94,7 +94,8 @@ def _longest_block(settings: Boosting, shards: ShardTable) -> int:
     fleet = shards.fleet
     n_trees = settings.trees_per_round(fleet.n_classes)
     most_nodes = 2 * min(settings.leaves or math.inf, 2**settings.depth, fleet.n_vessels)
-    round_bytes = 8 * most_nodes * (n_trees * len(NODE_FIELDS) + fleet.n_classes)
+    n_scores = min(fleet.n_classes, 2 * (settings.node_classes or fleet.n_classes))
+    round_bytes = 8 * most_nodes * (n_trees * len(NODE_FIELDS) + n_scores)
     if fleet.n_shards == 1:
         return max(1, min(BLOCK_ROUNDS, BLOCK_BYTES // round_bytes))
     # The driver holds the blocks of all fits at once, and hands them to the tasks.

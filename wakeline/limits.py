@@ -25,7 +25,7 @@ class Limit:
 GROUP_ROWS = Limit("spark.wakeline.maxGroupRows", 65_536)
 
 # Vessels per shard of a boosted fit. A task holds one shard at a time.
-SHARD_ROWS = Limit("spark.wakeline.maxShardRows", 65_536)
+SHARD_ROWS = Limit("spark.wakeline.maxShardRows", 262_144)
 
 # Largest lookup table that is broadcast.
 BROADCAST_BYTES = Limit("spark.wakeline.maxBroadcastBytes", 32 * 2**20)

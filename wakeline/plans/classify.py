@@ -300,12 +300,12 @@ def classify_from_ranking_file(
 
 
 def classify_with_label_dictionary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_classes: int = 16
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, node_classes: int = 16
 ) -> DataFrame:
     """Basic features and five-fold boosted trees, over whatever gear names the tracks state.
 
     The names are numbered in the table ``label_dictionary``, and ``probs`` follows its order. With
-    more names than ``split_classes``, splits are rated on that many groups of them. Spark writes
+    more names than ``node_classes``, a tree node deals with only that many of them. Spark writes
     each name's F1 and predicted share to ``reports/class_f1`` and ``reports/class_shares``.
     """
     output, points = output_folder(spark, output_dir), read_points(spark, data_dir)
@@ -315,7 +315,7 @@ def classify_with_label_dictionary(
     encoded = labels.encode(table, dictionary).drop("type")
     vessels = learning_table(encoded, BASIC.columns, with_stratified_folds)
 
-    learner = replace(presets.STOPPED_ON_F1, split_classes=split_classes)
+    learner = replace(presets.STOPPED_ON_F1, node_classes=node_classes)
     scorer = Scorer(fit_folds(vessels, [learner], n_classes), n_classes)
     averaged = ensembles.average_lists(scorer.score_as_lists(fan_out(vessels)), IDENTITY)
     likeliest = "int(array_position(probs, array_max(probs)) - 1) AS label"
