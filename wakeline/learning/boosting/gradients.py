@@ -18,6 +18,9 @@ from wakeline.learning.boosting.settings import Boosting
 # The places of these two among the sums.
 CURVATURE, COUNT = -2, -1
 
+# About this many scores are worked on at a time, so that they stay in the processor's cache.
+_CHUNK_SCORES = 65_536
+
 # Stands in for a penalty of 0, so that a leaf without curvature is no division by 0.
 _LEAST_PENALTY = 1e-16
 
@@ -32,14 +35,18 @@ def vessel_sums(
     scores: np.ndarray, labels: np.ndarray, settings: Boosting, n_vessels: int
 ) -> np.ndarray:
     """The sums of some of ``n_vessels`` vessels with these raw scores, by (tree, sum, vessel)."""
-    shares = softmax(np.asfortranarray(scores)).T
-    n_trees = settings.trees_per_round(len(shares))
-    by_tree = n_trees, len(shares) // n_trees, len(labels)
-    residuals = ((np.arange(len(shares))[:, None] == labels) - shares).reshape(by_tree)
-    curvature = (shares * (1 - shares)).reshape(by_tree).sum(axis=1, keepdims=True)
-    weights = np.array(settings.class_weights or np.ones(len(shares)))
-    weighted = np.hstack([residuals, curvature]) * weights[labels]
-    return np.hstack([on_grid(weighted, n_vessels * weights.max()), np.ones_like(curvature)])
+    n_classes = scores.shape[1]
+    n_trees, step = settings.trees_per_round(n_classes), _CHUNK_SCORES // n_classes + 1
+    weights = np.array(settings.class_weights or np.ones(n_classes))
+    sums = np.ones((n_trees, n_classes // n_trees + 2, len(labels)))
+    for rows in (slice(start, start + step) for start in range(0, len(labels), step)):
+        shares = softmax(np.asfortranarray(scores[rows])).T
+        by_tree = n_trees, -1, shares.shape[1]
+        residuals = ((np.arange(n_classes)[:, None] == labels[rows]) - shares).reshape(by_tree)
+        curvature = (shares * (1 - shares)).reshape(by_tree).sum(axis=1, keepdims=True)
+        weighted = np.hstack([residuals, curvature]) * weights[labels[rows]]
+        sums[:, :COUNT, rows] = on_grid(weighted, n_vessels * weights.max())
+    return sums
 
 
 def leaf_scores(sums: np.ndarray, settings: Boosting) -> np.ndarray:
