@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpora import DOCUMENTS, ascii_lower, prose, stored_rows, table
+from tests.llm.corpora import DOCUMENTS, ascii_lower, prose, runs_python, stored_rows, table
 from wakeline.limits import BROADCAST_BYTES
-from wakeline.llm import jobs
+from wakeline.llm import decontamination, jobs
 from wakeline.llm.decontamination import (
     contamination_report,
     drop_contaminated,
@@ -72,7 +72,7 @@ def brute_force(docs: list[tuple], benchmark: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 2000])
-def test_report_equals_brute_force_in_one_pass_or_several(spark, set_limit, broadcast_bytes):
+def test_report_equals_brute_force_by_broadcast_or_filter(spark, set_limit, broadcast_bytes):
     set_limit(BROADCAST_BYTES, broadcast_bytes)
     report = contamination_report(table(spark, DOCS, DOCUMENTS), table(spark, BENCHMARK, ITEMS))
     rows = report.collect()
@@ -83,6 +83,24 @@ def test_report_equals_brute_force_in_one_pass_or_several(spark, set_limit, broa
     assert by_id[6].contaminated and not by_id[7].contaminated
 
 
+@pytest.mark.parametrize(("n_slots", "n_scans"), [(100, 1), (1, 3)])
+def test_a_large_benchmark_takes_a_scan_per_filter(spark, set_limit, monkeypatch, n_slots, n_scans):
+    stored, materialize = [], decontamination.materialize
+
+    def watched(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    monkeypatch.setattr(decontamination, "_FEWEST_SLOTS", n_slots)
+    set_limit(BROADCAST_BYTES, 0)
+    report = contamination_report(table(spark, DOCS, DOCUMENTS), table(spark, BENCHMARK, ITEMS))
+    found = [(*row[:3], tuple(row["items"]), row.contaminated) for row in report.collect()]
+    assert Counter(found) == Counter(brute_force(DOCS, BENCHMARK))
+    assert sum("passage" in rows.columns for rows in stored) == n_scans
+    assert not any(map(runs_python, [*stored, report]))
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = table(spark, DOCS, DOCUMENTS)
     kept = drop_contaminated(docs, table(spark, BENCHMARK, ITEMS))

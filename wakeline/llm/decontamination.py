@@ -6,6 +6,7 @@ up where it is read, and each hit is verified on the words themselves, so only h
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.limits import BROADCAST_BYTES
-from wakeline.llm.joins import document_key, with_decisions
+from wakeline.llm.joins import document_key, salted_join, with_decisions
 from wakeline.llm.words import or_empty, words_of
 from wakeline.operators.skew import lookup_join
 from wakeline.workspace import materialize
@@ -29,6 +30,13 @@ _WINDOW = "slice(words, start + 1, width)"
 # Bytes that a broadcast word or item id takes besides its characters.
 _ENTRY_BYTES = 32
 
+# A filter is a table of 64-bit slots, in one of which a hash sets a few bits. With so many hashes
+# per slot, and these bytes for its row, about one in 200 other hashes gets through.
+_FILTER_BITS, _HASHES_PER_SLOT, _SLOT_BYTES = 4, 4, 24
+
+# A filter may have this many slots however low the broadcast limit is.
+_FEWEST_SLOTS = 65_536
+
 
 @dataclass(frozen=True)
 class Contamination:
@@ -129,13 +137,12 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """A row per occurrence of a benchmark window in a document.
 
-    A benchmark over the broadcast limit is looked up share by share. A further scan of the corpus
-    costs far less than shuffling a row for each of its words.
+    Of a benchmark over the broadcast limit, only a filter of the hashes is broadcast. The few
+    passages that get through it are verified in a join.
     """
     known = materialize(_benchmark_windows(benchmark, window_words))
     size = f"aggregate(window || items, 0L, (n, entry) -> n + {_ENTRY_BYTES} + octet_length(entry))"
     n_bytes, widths = known.selectExpr(f"ifnull(sum({size}), 0)", "collect_set(width)").first()
-    n_shares = max(1, math.ceil(n_bytes / max(1, BROADCAST_BYTES.of(docs.sparkSession))))
 
     # Short items have widths of their own. Those within a factor of two are hashed on the same
     # number of leading words, so that a place in a document takes only a few lookups.
@@ -148,13 +155,32 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     scanned = _with_starts(texts.withColumn("lead", F.explode(leads)), "lead")
     scanned = scanned.withColumn("hash", F.expr("xxhash64(slice(words, start + 1, lead))"))
 
-    def look_up(share: int) -> DataFrame:
-        part = known.where(F.pmod("hash", F.lit(n_shares)) == share)
-        hits = scanned.join(F.broadcast(part), "hash").where(f"window = {_WINDOW}")
-        columns = ["key", "bigint(size(words)) AS n_words", "start", "width", "items"]
-        return materialize(hits.selectExpr(*columns))
+    place = ["key", "bigint(size(words)) AS n_words", "start"]
+    if n_bytes <= BROADCAST_BYTES.of(docs.sparkSession):
+        hits = scanned.join(F.broadcast(known), "hash").where(f"window = {_WINDOW}")
+        return materialize(hits.selectExpr(*place, "width", "items"))
+
+    passage = f"slice(words, start + 1, {window_words}) AS passage"
+    passing = (part.selectExpr(*place, "hash", passage) for part in _filtered(scanned, known))
+    met = salted_join(reduce(DataFrame.union, map(materialize, passing)), known, "hash", "key")
+    return met.where("window = slice(passage, 1, width)").drop("hash", "passage", "window")
 
-    return reduce(DataFrame.union, map(look_up, range(n_shares)))
+
+def _filtered(scanned: DataFrame, known: DataFrame) -> Iterator[DataFrame]:
+    """The scanned rows whose ``hash`` may be known, by a blocked Bloom filter.
+
+    One filter within the default broadcast limit holds over five million windows. More take several
+    filters and a scan for each, which costs far less than shuffling a row for every word.
+    """
+    wanted = math.ceil(known.count() / _HASHES_PER_SLOT)
+    n_slots = min(wanted, max(_FEWEST_SLOTS, BROADCAST_BYTES.of(known.sparkSession) // _SLOT_BYTES))
+    n_filters = math.ceil(wanted / n_slots)
+    slot = F.expr(f"shiftrightunsigned(hash, {6 * _FILTER_BITS}) % {n_slots * n_filters}")
+    bits = " | ".join(f"(1L << int((hash >> {6 * n}) & 63))" for n in range(_FILTER_BITS))
+    slots = known.groupBy(slot.alias("slot")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    for number in range(n_filters):
+        own = F.broadcast(slots.where(f"slot div {n_slots} = {number}"))
+        yield scanned.withColumn("slot", slot).join(own, "slot").where(f"(~bits & ({bits})) = 0")
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
