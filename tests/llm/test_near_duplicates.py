@@ -4,11 +4,15 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tests.llm.corpora import DOCUMENTS, ascii_lower, prose, spaced_words, stored_rows, table
 from wakeline.limits import BROADCAST_BYTES, GROUP_ROWS
-from wakeline.llm import jobs
+from wakeline.llm import jobs, tiles
 from wakeline.llm.components import connected_components
-from wakeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from wakeline.llm.near_duplicates import PAIRED_HOLDERS, drop_near_duplicates, near_duplicate_groups
 from wakeline.llm.scratch import Scratch
 from wakeline.llm.shingles import MinHash, sketch_documents
 
@@ -67,6 +71,46 @@ def test_groups_equal_brute_force(spark):
     assert Counter(map(tuple, found)) == brute_force(docs)
 
 
+def templated_family(n_texts: int, seed: int, first_id: int = 0) -> list[tuple]:
+    """Copies of 400 words, each with another word in 10 of 80 slots. Few pairs are linked."""
+    draw, base, others = random.Random(seed), prose(400, seed), prose(400, seed + 1)
+    swaps = (set(draw.sample(range(2, 400, 5), 10)) for _ in range(n_texts))
+    texts = (" ".join((others if n in slots else base)[n] for n in range(400)) for slots in swaps)
+    return list(enumerate(texts, first_id))
+
+
+def test_families_in_many_small_tiles_equal_brute_force_without_broadcasts(spark, set_limit):
+    set_limit(BROADCAST_BYTES, 0)
+    set_limit(GROUP_ROWS, 300)
+    set_limit(PAIRED_HOLDERS, 3)
+    set_limit(tiles.BLOCK_DOCUMENTS, 64)
+    docs = hard_corpus() + templated_family(500, 20, 10_000) + templated_family(60, 30, 20_000)
+    docs += docs[-70:-50]
+    expected = brute_force(docs)
+    assert 100 < sum(10_000 <= n < 10_500 and not kept for n, _, _, kept in expected) < 400
+    found = near_duplicate_groups(table(spark, docs, DOCUMENTS)).collect()
+    assert Counter(map(tuple, found)) == expected
+
+
+@pytest.mark.parametrize("dense_share", [0, 0.02, 1])
+def test_overlaps_are_the_same_by_product_and_by_index(monkeypatch, dense_share):
+    monkeypatch.setattr(tiles, "DENSE_SHARE", dense_share)
+    monkeypatch.setattr(tiles, "FACTOR_CELLS", 500)
+    draw = random.Random(0)
+    sets = [{int(draw.expovariate(0.02)) - 20 for _ in range(n % 40)} for n in range(70)]
+    left, right = sets[:30], sets[25:]
+    lists = (pa.array(map(list, side), pa.list_(pa.int64())) for side in (left, right))
+    assert tiles.overlaps(*lists).tolist() == [[len(a & b) for b in right] for a in left]
+
+
+def test_a_tile_emits_one_link_per_merge_of_components():
+    sets = pa.array([[*range(30), 100 + n] for n in range(200)] + [[], [], [7]])
+    rows = np.arange(len(sets))
+    links = list(tiles.spanning_links(sets, np.maximum(rows, 49), rows, rows, 75))
+    lowest = smallest_reachable(rows.tolist(), links + [(0, n) for n in range(50)])
+    assert len(links) == 150 and set(lowest.values()) == {0, 200, 201, 202}
+
+
 def test_filter_keeps_one_document_of_each_group(spark):
     rows = [(3, "same"), (2, "Same"), (2, "Same"), (None, "same"), (5, None), (6, None), (7, "own")]
     rows += [(7, "another text under that id"), (None, "same")]

@@ -24,6 +24,20 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def merge_components(groups: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """A result of ``connected_components``, brought up to date with further ``links``."""
+    links = scratch.store(links)
+    return groups if links.isEmpty() else connected_components(groups.union(links), scratch)
+
+
+def with_components(
+    rows: DataFrame, groups: DataFrame, node: str = "doc_id", name: str = "component_id"
+) -> DataFrame:
+    """Add the column ``name``: the component of each row's ``node`` among ``groups``."""
+    joined = lookup_join(rows, groups.toDF(node, name), [node])
+    return joined.withColumn(name, F.coalesce(name, node))
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -7,6 +7,8 @@
 4. A bucket whose other members still lie in several components may hide further links. Its
    documents are paired by the rarest passages that they share, which misses no link, and those
    pairs are verified and confirmed in the same way.
+5. A passage that is among the rarest of a whole crowd of documents gives no pairs. Such families
+   of templated texts are compared in bounded tiles, which emit only spanning links.
 """
 
 import math
@@ -14,13 +16,18 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.components import connected_components
+from wakeline.limits import Limit
+from wakeline.llm.components import connected_components, merge_components, with_components
 from wakeline.llm.joins import salted_join
 from wakeline.llm.scratch import Scratch
 from wakeline.llm.shingles import MinHash, shingle_documents, sketch_documents
+from wakeline.llm.tiles import settle_families
 from wakeline.operators.skew import lookup_join
 from wakeline.workspace import materialize
 
+# Up to this many holders of a passage are paired; more are a crowd. Both ways find every link.
+PAIRED_HOLDERS = Limit("spark.wakeline.maxPairedHolders", 16)
+
 
 def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Group the documents (``doc_id``, ``text``) that chains of near duplicates connect.
@@ -42,12 +49,14 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
         links = check.links(members.select("hub", "doc_id"))
         groups = connected_components(links.union(copies.select("doc_id", "original")), scratch)
 
-        unsettled = _with_components(check.sets_of(_unsettled(members, groups)), groups)
-        further = scratch.store(check.links(_passage_pairs(unsettled, settings, scratch)))
-        if not further.isEmpty():
-            groups = connected_components(groups.union(further), scratch)
+        sets, percent = check.sets_of(_unsettled(members, groups)), settings.min_percent
+        prefixes = scratch.store(_prefixes(with_components(sets, groups), percent, scratch))
+        further = check.links(_passage_pairs(prefixes.where("NOT crowded"), percent))
+        groups = merge_components(groups, further, scratch)
+        if not (crowds := prefixes.where("crowded")).isEmpty():
+            groups = settle_families(crowds, sets, groups, percent, scratch)
 
-        result = _with_components(sketches.select("doc_id", "n_shingles"), groups)
+        result = with_components(sketches.select("doc_id", "n_shingles"), groups)
         return materialize(result.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
@@ -132,15 +141,10 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return joined.where("doc_id != hub").select("bucket", "doc_id", "hub")
 
 
-def _with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, groups.toDF("doc_id", "component_id"), ["doc_id"])
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ids in buckets that, their hub aside, still span several components."""
     several = F.expr("min(component_id) < max(component_id) AS several")
-    buckets = _with_components(members, groups).groupBy("bucket").agg(several).where("several")
+    buckets = with_components(members, groups).groupBy("bucket").agg(several).where("several")
     return lookup_join(members, buckets, ["bucket"], "left_semi").select("doc_id")
 
 
@@ -166,32 +170,34 @@ def _passages(sets: DataFrame) -> DataFrame:
     return passages.select("passage", "component_id", "doc_id", "size", reach)
 
 
-def _passage_pairs(sets: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
-    """Pairs from different components that are left after a prefix filter.
+def _suffices(overlap: str, sizes: str, percent: int) -> str:
+    """Whether two sets whose ``sizes`` add up like this are linked by such an ``overlap``."""
+    return f"{100 + percent} * {overlap} >= {percent} * ({sizes})"
+
+
+def _prefixes(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The rows of ``_passages`` that can be the rarest shared passage of a link.
 
     Two documents have at most the lower ``reach`` of their rarest shared passage in common. A
-    passage that many documents quote therefore pairs none of them, unless it is most of both.
+    passage that many documents quote is therefore left out, unless it is most of them. Each row
+    also says who the ``first`` remaining holder is, and whether the passage is ``crowded``.
     """
-    percent = settings.min_percent
-
-    def suffices(overlap: str, sizes: str) -> str:
-        return f"{100 + percent} * {overlap} >= {percent} * ({sizes})"
+    rare = scratch.store(_passages(sets).where(_suffices("reach", "size + reach", percent)))
+    # The smaller end of a link would also be linked with a partner of its own size.
+    has_smaller_end = f"bool_or({_suffices('reach', '2 * size', percent)})"
+    holders = rare.groupBy("passage").agg(
+        F.expr(f"min(component_id) < max(component_id) AND {has_smaller_end} AS may_link"),
+        F.expr(f"count(*) > {PAIRED_HOLDERS.of(sets.sparkSession)} AS crowded"),
+        F.min("doc_id").alias("first"),
+    )
+    return lookup_join(rare, holders.where("may_link").drop("may_link"), ["passage"], "inner")
 
-    larger = scratch.store(_passages(sets).where(suffices("reach", "size + reach")))
-    smaller = larger.where(suffices("reach", "2 * size"))
-    smaller = smaller.toDF("passage", "other_component", "other_id", "other_size", "other_reach")
 
-    # Components are tried as wholes first, so that none is ever compared with itself.
-    wholes = smaller.groupBy("passage", "other_component").agg(F.min("other_size").alias("least"))
-    tried = salted_join(larger, wholes, "passage", salt_by="doc_id").where(
-        f"component_id != other_component AND least <= size AND {suffices('reach', 'size + least')}"
-    )
-    cell = F.xxhash64("passage", "other_component").alias("cell")
-    pairs = salted_join(
-        smaller.select(cell, "other_id", "other_size", "other_reach"),
-        scratch.store(tried.select(cell, "doc_id", "size", "reach")),
-        "cell",
-        salt_by="other_id",
-    )
-    fitting = suffices("least(reach, other_reach)", "size + other_size")
-    return pairs.where(f"other_size <= size AND {fitting}").select("doc_id", "other_id")
+def _passage_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Holders of one passage that lie in different components and may overlap enough."""
+    holders = prefixes.select("passage", "component_id", "doc_id", "size", "reach")
+    others = holders.toDF("passage", "other_component", "other_id", "other_size", "other_reach")
+    fitting = _suffices("least(reach, other_reach)", "size + other_size", percent)
+    pairs = holders.join(others.hint("merge"), "passage")
+    apart = pairs.where("doc_id < other_id AND component_id != other_component")
+    return apart.where(fitting).select("doc_id", "other_id")
