@@ -36,5 +36,8 @@ WHOLE_FILE_BYTES = Limit("spark.wakeline.maxWholeFileBytes", 16 * 2**20)
 # The newest states of an output that stay readable, so that a running reader outlasts a refresh.
 KEPT_VERSIONS = Limit("spark.wakeline.keptVersions", 3)
 
-# Buckets of a new bucketed table; a change rewrites the buckets that it touches.
+# The buckets that a bucketed table starts with.
 TABLE_BUCKETS = Limit("spark.wakeline.tableBuckets", 32)
+
+# Largest bucket that is not split; a change reads the buckets that it touches.
+BUCKET_BYTES = Limit("spark.wakeline.maxBucketBytes", 256 * 2**20)

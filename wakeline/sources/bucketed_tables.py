@@ -1,66 +1,166 @@
-"""Parquet tables whose rows are read and replaced a bucket at a time.
+"""Parquet tables in which a change reads only its buckets, and writes little more than its rows.
 
-Each version holds only the buckets that it replaced, and an index of the version in which every
-bucket was last written. A version counts once it is complete, so a stop never leaves half a change
-visible. Buckets that no snapshot's index names expire. A table has one writer at a time.
+An upsert appends a *run* to each bucket that it touches, and reading picks each key's newest row.
+Runs are merged once the newer ones weigh as much as an older one, so a bucket has few runs and a
+row is rewritten a logarithmic number of times. A bucket that outgrows ``BUCKET_BYTES`` is split by
+further bits of the hash, as in extendible hashing, so the buckets multiply as the table grows.
 
-    v000007/bucket=12/   the rows of bucket 12, as of version 7
-    v000007/_index.json  the number of buckets, and each one's version
+Each version holds only the runs that it wrote, and an index of all that count. A version counts
+once it is complete, so a stop never leaves half a change visible. Runs that no snapshot's index
+names expire. A table has one writer at a time.
+
+    v000007/bucket=12/   the run that version 7 wrote for bucket 12
+    v000007/_index.json  which buckets were split, and the runs of the others
 """
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wakeline.limits import TABLE_BUCKETS
+from wakeline.limits import BUCKET_BYTES, TABLE_BUCKETS
+from wakeline.operators.revisions import newest_rows
 from wakeline.storage import Location, expire
 
+# The fewest runs that are worth a merge.
+MERGED_RUNS = 4
+
 _INDEX = "_index.json"
 
+# The column that says which version wrote a row.
+_VERSION = "_version"
+
+
+class Run(NamedTuple):
+    """Rows of one bucket, with each key once. One ``is_from_split`` if it started the bucket."""
+
+    version: str
+    n_bytes: int
+    is_from_split: bool
+
+
+def n_settled(runs: Sequence[Run]) -> int:
+    """How many of a bucket's runs, oldest first, are not due for a merge."""
+    sizes = [run.n_bytes for run in runs]
+    starts = range(len(runs) - MERGED_RUNS + 1)
+    return next((n for n in starts if sizes[n] <= sum(sizes[n + 1 :])), len(runs))
+
+
+@dataclass
+class BucketIndex:
+    """The buckets of a table and their runs.
+
+    A level of ``width`` buckets places a row by its hash modulo ``width``. The first level has
+    ``n_buckets``, each further one twice as many, and buckets are numbered level after level.
+    """
+
+    n_buckets: int
+    split: list[int] = field(default_factory=list)
+    runs: dict[int, list[Run]] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, version: Location) -> Self:
+        """The index that a version holds."""
+        stored = (version / _INDEX).read_json()
+        runs = {int(n): [Run(*run) for run in runs] for n, runs in stored["runs"].items()}
+        return cls(stored["n_buckets"], stored["split"], runs)
+
+    def bucket_of(self, hashed: Column) -> Column:
+        """The bucket of a hash: the first on its way down the levels that is not split."""
+        split_by_width = defaultdict(list)
+        for bucket in self.split:
+            split_by_width[self._width(bucket)].append(bucket)
+        choices = []
+        for level in range(len(split_by_width) + 1):
+            width = self.n_buckets << level
+            bucket = F.pmod(hashed, F.lit(width)) + (width - self.n_buckets)
+            choices.append(F.when(~bucket.isin(split_by_width[width]), bucket))
+        return F.coalesce(*choices).alias("bucket")
+
+    def divide(self, bucket: int, n_levels: int) -> list[int]:
+        """Split a bucket ``n_levels`` deep, and return the empty buckets that take its place."""
+        self.runs.pop(bucket, None)
+        parts = [bucket]
+        for _ in range(n_levels):
+            self.split += parts
+            parts = [n + side * self._width(n) for n in parts for side in (1, 2)]
+        return parts
+
+    def _width(self, bucket: int) -> int:
+        return self.n_buckets << ((bucket // self.n_buckets + 1).bit_length() - 1)
+
 
 class BucketedTable:
-    """A table hashed into buckets by the columns ``by``. Its first version fixes their number."""
+    """A table with one row per ``keys``, hashed into buckets by the columns ``by``.
+
+    The keys, which default to ``by``, must determine ``by``. Of a key's rows the highest
+    ``recency`` columns win, and then the later change. A row for which the SQL condition
+    ``is_deletion`` holds removes its key. A new table starts with ``n_buckets`` buckets.
+    """
 
     def __init__(
-        self, location: Location, schema: StructType, by: Collection[str], n_buckets: int = 0
+        self,
+        location: Location,
+        schema: StructType,
+        by: Sequence[str],
+        n_buckets: int = 0,
+        keys: Sequence[str] = (),
+        recency: Sequence[str] = (),
+        is_deletion: str = "false",
     ) -> None:
         self.location, self.schema = location, schema
-        n_buckets = n_buckets or TABLE_BUCKETS.of(location.spark)
-        self.n_buckets = self._index().get("n_buckets", n_buckets)
-        self._bucket = F.pmod(F.xxhash64(*by), F.lit(self.n_buckets)).alias("bucket")
+        self._by, self._keys, self._recency = list(by), list(keys or by), [*recency, _VERSION]
+        self._n_buckets = n_buckets or TABLE_BUCKETS.of(location.spark)
+        self._is_live = ~F.expr(is_deletion).eqNullSafe(True)
+
+    def index(self) -> BucketIndex:
+        """The current buckets and their runs."""
+        current = self.location.current()
+        return BucketIndex.load(current) if current else BucketIndex(self._n_buckets)
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that these rows belong in."""
-        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        return [n for (n,) in rows.select(self._bucket(self.index())).distinct().collect()]
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows of some buckets, or of all. No file of another bucket is listed."""
-        versions = self._index()["versions"]
-        wanted = versions if buckets is None else versions.keys() & set(map(str, buckets))
-        folders = [(self.location / versions[n] / f"bucket={n}").uri for n in wanted]
-        return self.location.spark.read.schema(self.schema).parquet(*folders)
+        """The current rows of some buckets, or of all. No file of another bucket is listed.
+
+        Only the buckets with several runs are shuffled.
+        """
+        runs = self._runs_of(buckets)
+        rows = self._scan({n: held for n, held in runs.items() if len(held) == 1})
+        if layered := {n: held for n, held in runs.items() if len(held) > 1}:
+            rows = rows.unionByName(self._newest(self._scan(layered)))
+        return rows.where(self._is_live).select(*self.schema.names)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share ``by`` with any of ``rows``; nulls match nothing."""
+        stored = self._scan(self._runs_of(self.buckets_of(rows)))
+        asked = stored.join(rows.select(*self._by).distinct(), self._by, "left_semi")
+        return self._newest(asked).where(self._is_live).select(*self.schema.names)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add, replace or delete ``rows``, which hold each key once. Repeating it is harmless."""
+        self._tidy(self._commit(self.index(), rows))
 
     def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
         """Make ``rows``, which all belong in ``buckets``, the whole content of those buckets."""
-        index, replaced = self._index(), set(map(str, buckets))
-        placed = rows.select(*self.schema.names, self._bucket)
-        with self.location.new_version(is_whole=False) as version:
-            placed.hint("rebalance", "bucket").write.parquet(version.uri, partitionBy="bucket")
-            filled = (name.removeprefix("bucket=") for name in version.names("bucket=*"))
-            kept = {n: name for n, name in index["versions"].items() if n not in replaced}
-            versions = kept | dict.fromkeys(filled, version.name)
-            (version / _INDEX).write_json({"n_buckets": self.n_buckets, "versions": versions})
-        expire(self.unreachable())
+        index = self.index()
+        for bucket in buckets:
+            index.runs.pop(bucket, None)
+        self._tidy(self._commit(index, rows))
 
     def unreachable(self) -> list[Location]:
-        """The buckets that no snapshot names, or their whole version once that holds no other."""
+        """The runs that no snapshot names, or their whole version once that holds no other."""
         live, found = defaultdict(set), []
         for snapshot in self.location.snapshots():
-            for bucket, version in (snapshot / _INDEX).read_json()["versions"].items():
-                live[version].add(f"bucket={bucket}")
+            for bucket, runs in BucketIndex.load(snapshot).runs.items():
+                for run in runs:
+                    live[run.version].add(f"bucket={bucket}")
         for version in self.location.superseded():
             if needed := live[version.name]:
                 found += [version / name for name in set(version.names("bucket=*")) - needed]
@@ -68,6 +168,55 @@ class BucketedTable:
                 found.append(version)
         return found
 
-    def _index(self) -> dict:
-        current = self.location.current()
-        return (current / _INDEX).read_json() if current else {"versions": {}}
+    def _tidy(self, buckets: Collection[int]) -> None:
+        """Merge and split those of the buckets that are due, in one further version."""
+        index, limit = self.index(), max(BUCKET_BYTES.of(self.location.spark), 1)
+        due, started, partial = {}, set(), []
+        for bucket in buckets:
+            runs = index.runs[bucket]
+            n_bytes, n_kept = sum(run.n_bytes for run in runs), n_settled(runs)
+            # What a split has left too large is not tried again before it has doubled.
+            if n_bytes > max(limit, 2 * runs[0].n_bytes * runs[0].is_from_split):
+                due[bucket] = runs
+                started.update(index.divide(bucket, (n_bytes // limit).bit_length()))
+            elif n_kept < len(runs):
+                due[bucket], index.runs[bucket] = runs[n_kept:], runs[:n_kept]
+                if n_kept:
+                    partial.append(bucket)
+        if due:
+            # A deletion is needed for as long as an older run may hold its key.
+            is_needed = self._is_live | self._bucket(index).isin(partial)
+            self._commit(index, self._newest(self._scan(due)).where(is_needed), started)
+
+    def _commit(
+        self, index: BucketIndex, rows: DataFrame, started: Collection[int] = ()
+    ) -> list[int]:
+        """Store ``index`` with ``rows`` as new runs, and return the buckets that got one."""
+        with self.location.new_version(is_whole=False) as version:
+            stamp = F.lit(version.name).alias(_VERSION)
+            placed = rows.select(*self.schema.names, stamp, self._bucket(index))
+            ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._keys)
+            ordered.write.parquet(version.uri, partitionBy="bucket")
+            filled = [int(name.removeprefix("bucket=")) for name in version.names("bucket=*")]
+            for n in filled:
+                run = Run(version.name, (version / f"bucket={n}").size(), n in started)
+                index.runs.setdefault(n, []).append(run)
+            (version / _INDEX).write_json(vars(index))
+        expire(self.unreachable())
+        return filled
+
+    def _bucket(self, index: BucketIndex) -> Column:
+        return index.bucket_of(F.xxhash64(*self._by))
+
+    def _runs_of(self, buckets: Collection[int] | None) -> dict[int, list[Run]]:
+        runs = self.index().runs
+        return runs if buckets is None else {n: runs[n] for n in buckets if n in runs}
+
+    def _scan(self, runs: dict[int, list[Run]]) -> DataFrame:
+        names = [f"{run.version}/bucket={n}" for n, held in runs.items() for run in held]
+        schema = StructType([*self.schema, StructField(_VERSION, StringType())])
+        reader = self.location.spark.read.schema(schema)
+        return reader.parquet(*((self.location / name).uri for name in names))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, self._keys, self._recency)

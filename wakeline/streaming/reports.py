@@ -20,6 +20,8 @@ from wakeline.streaming.running import Running, start
 # Stored reports are bucketed in stretches of this many places of a track.
 STRETCH, STRETCH_REPORTS = ("ship", "stretch"), 65_536
 
+DAY = (*STRETCH, "report_date")
+
 
 def upsert_reports(
     feed: DataFrame, points: DataFrame, output: Location, interval: str | None = None
@@ -59,32 +61,61 @@ def maintain_daily_activity(
     """Keep each vessel's daily counts of working and idle reports in the table ``days``.
 
     The stream has no state. The table ``messages`` holds each report's newest message. Both tables
-    are bucketed by ship and by ``stretch`` of its track, so a batch reads and rewrites only the
-    buckets that it touches, even of the longest track. Their days are added up afresh, so no
-    rounding error accumulates and a replayed batch changes nothing.
+    are bucketed by ship and by ``stretch`` of its track, so a batch reads only the buckets that it
+    touches, even of the longest track. It writes its own messages, and the days that they enter or
+    leave. Those are added up afresh, so no rounding error accumulates and a replayed batch changes
+    nothing.
     """
     stretch = F.expr(f"seq div {STRETCH_REPORTS} AS stretch")
     dated = with_calendar(clean_signals(feed))
     arriving = dated.select(*REPORT, stretch, "report_date", "v", *MESSAGE_RECENCY)
-    work, idle = regimes("v").values()
-    counts = {"n_reports": "count(*)", "n_work": f"count({work})", "n_idle": f"count({idle})"}
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        by_day = rows.where("report_date IS NOT NULL").groupBy(*STRETCH, "report_date")
-        return by_day.agg(*as_columns({**counts, "v_work_sum": f"sum({work})"}))
-
-    messages = BucketedTable(output / "messages", arriving.schema, STRETCH)
-    days = BucketedTable(output / "days", add_up(arriving).schema, STRETCH, messages.n_buckets)
+    messages = BucketedTable(
+        output / "messages", arriving.schema, STRETCH, keys=REPORT, recency=MESSAGE_RECENCY
+    )
+    day_schema = _changed_days(messages.read([]), messages.read([])).schema
+    days = BucketedTable(
+        output / "days", day_schema, STRETCH, keys=DAY, is_deletion="n_reports = 0"
+    )
 
     def store(batch: DataFrame, _: int) -> None:
-        touched = messages.buckets_of(batch)
-        known = messages.read(touched).unionByName(batch)
-        messages.replace(touched, newest_rows(known, REPORT, MESSAGE_RECENCY))
-        days.replace(touched, add_up(messages.read(touched)))
+        # Days go first: once a message is replaced, nothing tells which day it has left.
+        days.upsert(_changed_days(messages.beside(batch), batch))
+        messages.upsert(newest_rows(batch, REPORT, MESSAGE_RECENCY))
 
     def read() -> DataFrame:
-        totals = {name: f"sum({name})" for name in counts}
+        totals = {name: f"sum({name})" for name in ("n_reports", "n_work", "n_idle")}
         totals["v_work_mean"] = "try_divide(sum(v_work_sum), sum(n_work))"
         return days.read().groupBy("ship", "report_date").agg(*as_columns(totals))
 
     return Running(start(arriving.writeStream.foreachBatch(store), output, "days", interval), read)
+
+
+def _changed_days(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The new counts, which may be zero, of each day that a report of the batch is or was in.
+
+    ``known`` has the stored messages of the batch's stretches.
+    """
+    both = known.selectExpr("*", "false AS is_new").unionByName(
+        batch.selectExpr("*", "true AS is_new")
+    )
+    reports = both.groupBy(*REPORT, "stretch").agg(
+        F.max_by(F.struct("report_date", "v"), F.struct(*MESSAGE_RECENCY)).alias("newest"),
+        F.expr("max(report_date) FILTER (WHERE NOT is_new) AS former_date"),
+        F.bool_or("is_new").alias("is_new"),
+    )
+    entries = reports.selectExpr(
+        *STRETCH,
+        "is_new",
+        """stack(2, newest.report_date, newest.v, true, if(is_new, former_date, NULL), NULL, false)
+            AS (report_date, v, is_counted)""",
+    )
+    work, idle = regimes("v").values()
+    counts = {
+        "n_reports": "count_if(is_counted)",
+        "n_work": f"count({work})",
+        "n_idle": f"count({idle})",
+        "v_work_sum": f"sum({work})",
+        "has_changed": "bool_or(is_new)",
+    }
+    by_day = entries.where("report_date IS NOT NULL").groupBy(*DAY)
+    return by_day.agg(*as_columns(counts)).where("has_changed").drop("has_changed")
