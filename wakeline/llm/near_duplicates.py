@@ -52,9 +52,10 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
         sets, percent = check.sets_of(_unsettled(members, groups)), settings.min_percent
         prefixes = scratch.store(_prefixes(with_components(sets, groups), percent, scratch))
         further = check.links(_passage_pairs(prefixes.where("NOT crowded"), percent))
-        groups = merge_components(groups, further, scratch)
-        if not (crowds := prefixes.where("crowded")).isEmpty():
-            groups = settle_families(crowds, sets, groups, percent, scratch)
+        if (crowds := prefixes.where("crowded")).isEmpty():
+            groups = merge_components(groups, further, scratch)
+        else:
+            groups = settle_families(crowds, sets, groups, further, percent, scratch)
 
         result = with_components(sketches.select("doc_id", "n_shingles"), groups)
         return materialize(result.withColumn("kept", F.expr("doc_id <=> component_id")))

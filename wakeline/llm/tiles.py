@@ -36,23 +36,28 @@ FACTOR_CELLS = 2**22
 
 
 def settle_families(
-    crowds: DataFrame, sets: DataFrame, groups: DataFrame, min_percent: int, scratch: Scratch
+    crowds: DataFrame,
+    sets: DataFrame,
+    groups: DataFrame,
+    pending: DataFrame,
+    min_percent: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """The components ``groups``, merged along every link between two holders of one passage.
 
     ``crowds`` has a row per ``passage`` and holder: its ``doc_id``, its ``size``, and the passage's
-    ``first`` holder. ``sets`` has the ``shingles`` of at least those documents.
+    ``first`` holder. ``sets`` has the ``shingles`` of at least those documents. The ``pending``
+    links, found elsewhere, are merged together with those of the first wave.
     """
     members = scratch.store(_families(crowds, scratch))
     needed = lookup_join(sets, members.select("doc_id"), ["doc_id"], "left_semi")
     sets = scratch.store(needed.distinct())
 
-    def merged(groups: DataFrame, placed: DataFrame, tiles: DataFrame) -> DataFrame:
-        links = _tile_links(scratch.store(tiles), placed, sets, min_percent)
-        return merge_components(groups, links, scratch)
+    def links_in(tiles: DataFrame, placed: DataFrame) -> DataFrame:
+        return _tile_links(scratch.store(tiles), placed, sets, min_percent)
 
     placed = _blocks(with_components(members, groups), ["anchor"], scratch)
-    groups = merged(groups, placed, _own_tiles(placed))
+    groups = merge_components(groups, pending.union(links_in(_own_tiles(placed), placed)), scratch)
 
     large = placed.where("number > 0").select("family").distinct()
     if large.isEmpty():
@@ -63,7 +68,8 @@ def settle_families(
         "*", "component_id = doc_id AS lone", "if(lone, anchor, component_id) AS place"
     )
     placed = _blocks(members, ["lone", "place"], scratch)
-    return merged(groups, placed, _own_tiles(placed).union(_joint_tiles(crowds, placed, scratch)))
+    tiles = _own_tiles(placed).union(_joint_tiles(crowds, placed, scratch))
+    return merge_components(groups, links_in(tiles, placed), scratch)
 
 
 def _families(crowds: DataFrame, scratch: Scratch) -> DataFrame:
