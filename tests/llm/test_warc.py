@@ -12,8 +12,15 @@ from pathlib import Path
 import pytest
 
 from tests.llm.corpora import PAGES, prose, stored_rows, table
+from wakeline.limits import BROADCAST_BYTES
 from wakeline.llm import jobs
-from wakeline.llm.warc import index_records, read_archive_chunks, write_archives
+from wakeline.llm.warc import (
+    HOLDER_BYTES,
+    index_records,
+    read_archive_chunks,
+    record_table,
+    write_archives,
+)
 from wakeline.llm.warc_records import MAX_HEADER_BYTES, read_chunks, write_record
 
 LONG = "é" + " ".join(prose(20_000, seed=0))
@@ -76,6 +83,19 @@ def test_payloads_survive_in_chunks_of_any_size(spark, tmp_path, min_bytes):
     assert any(b"\r\n\r\n" + payload + b"\r\n\r\n" in file for file in files)
 
 
+@pytest.mark.parametrize(("n_holders", "n_long", "n_short"), [(10**6, 1, 1), (2, 1, 3), (0, 9, 3)])
+def test_revisits_travel_without_their_payload_as_far_as_the_broadcast_reaches(
+    spark, tmp_path, set_limit, n_holders, n_long, n_short
+):
+    rows = [(n, f"http://a.example/{n}", html) for n, html in enumerate([LONG] * 9 + ["<br>"] * 3)]
+    pages = table(spark, rows, PAGES)
+    set_limit(BROADCAST_BYTES, n_holders * HOLDER_BYTES)
+    [shuffled] = record_table(pages).selectExpr("sum(length(data))").first()
+    assert shuffled == n_long * len(LONG.encode()) + n_short * len("<br>")
+    index = index_records(read_archive_chunks(spark, write_archives(pages, str(tmp_path))))
+    assert Counter(row[:5] for row in index.collect()) == brute_force(rows)
+
+
 def test_plain_archives_of_other_writers_are_read():
     archive = (
         b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 5\r\n\r\nabcde"

@@ -24,6 +24,7 @@ from wakeline.learning.validation import refit_on_all
 from wakeline.ledger import Ledger
 from wakeline.operators.metrics import f1_scores, losses
 from wakeline.storage import Location
+from wakeline.workspace import shared_folder
 
 SCHEMA = "ship BIGINT, label INT, fold INT, features ARRAY<DOUBLE>"
 NAMES = list("abcde")
@@ -123,6 +124,29 @@ def test_any_number_of_shards_gives_the_same_fits(
     assert fit_all(vessels, *learners) == whole
 
 
+def test_shards_count_only_the_smaller_sibling_and_need_no_pass_for_the_leaves(
+    spark, vessels, set_limit, monkeypatch
+):
+    counted, passes = spark.sparkContext.accumulator(0), []
+    histogram_row, run_pass = growing._histogram_row, shards.ShardTable.map
+
+    def counting(node, histogram):
+        counted.add(int(histogram.sums[-1].sum()) // 5)
+        return histogram_row(node, histogram)
+
+    def recording(table, *arguments):
+        passes.append(arguments)
+        return run_pass(table, *arguments)
+
+    set_limit(limits.SHARD_ROWS, 200)
+    monkeypatch.setattr(growing, "_histogram_row", counting)
+    monkeypatch.setattr(shards.ShardTable, "map", recording)
+    (fit,) = fit_all(vessels, Boosting(rounds=1, depth=2))
+    sizes = dict(zip(fit.forest.node, fit.forest.n_vessels))
+    assert len(passes) == 2 and counted.value == sizes[1] + min(sizes[2], sizes[3])
+    assert Location(spark, shared_folder(spark)).names("histograms-*") == []
+
+
 def test_fits_depend_neither_on_blocks_nor_on_kept_histograms(vessels, monkeypatch):
     learners = [replace(own, rounds=12, metric="macro_f1", patience=4) for own in VARIED_LEARNERS]
     in_one_block = fit_all(vessels, *learners)

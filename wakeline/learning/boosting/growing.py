@@ -1,16 +1,18 @@
 """Trees whose every split and leaf follows from sums over all shards.
 
-Each level of a round's trees is one Spark reduction, which all active fits share. Every shard
-counts a histogram per open node. A shuffle brings a node's histograms together, in a tree of
-bounded fan-in, and the task that gets the total picks the best cut. Only those cuts return to the
-driver. A last reduction adds up the leaves. Nothing is sampled or estimated on the way, so the
-trees are those of an exhaustive search over the fit's thresholds.
+Each level of a round's trees is one Spark reduction, which all active fits share. Of two open
+siblings, every shard counts a histogram for the one with fewer vessels. A shuffle brings these
+together, in a tree of bounded fan-in, and with the parent's histogram from the level before. The
+task that gets them finds the other sibling by subtraction, and picks the best cuts. Only those cuts
+return to the driver, with the sums of their sides, which give the leaves. Nothing is sampled or
+estimated on the way, so the trees are those of an exhaustive search over the fit's thresholds.
 
 A sum over a single shard needs no shuffle. The same steps then follow one another where the shard
 lies, without a Spark job between them.
 """
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -21,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.learning.boosting.forests import NODE_SCHEMA, Forest, join_forests, to_node_rows
-from wakeline.learning.boosting.histograms import Cut, Histogram, add_histograms, best_cut
-from wakeline.learning.boosting.outlines import Node, Outline
+from wakeline.learning.boosting.histograms import Cut, Histogram, add_histograms, best_cut, sides_of
+from wakeline.learning.boosting.outlines import Node, Outline, children_of, parent_of
 from wakeline.learning.boosting.settings import Boosting
 from wakeline.learning.boosting.shard_sums import RoundSums, Shard
 from wakeline.learning.boosting.shards import ShardTable
+from wakeline.storage import Location, expire
+from wakeline.workspace import shared_folder
 
 # Most histograms of one node that a task adds up.
 FAN_IN = 32
@@ -33,7 +37,7 @@ FAN_IN = 32
 _NODE = dict.fromkeys(("fit", "tree", "node"), pa.int32())
 _HISTOGRAM = pa.schema({**_NODE, "cells": pa.binary(), "sums": pa.binary()})
 _CUT_TYPES = pa.float64(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_()
-_CUT = pa.schema(_NODE | dict(zip(Cut._fields, _CUT_TYPES)))
+_SPLIT = pa.schema([*_HISTOGRAM, ("sides", pa.binary()), *zip(Cut._fields, _CUT_TYPES)])
 _LEAF_SUM = pa.schema({"fit": pa.int32(), "place": pa.int64(), "total": pa.float64()})
 
 Outlines = Mapping[int, Outline]
@@ -75,48 +79,111 @@ def _grow(
 
 
 class _AcrossShards:
-    """Totals that Spark adds up. Tasks first apply the block's earlier rounds to their scores."""
+    """Totals that Spark adds up. Tasks first apply the block's earlier rounds to their scores.
+
+    The histograms of a level wait in the shared folder, only until the next level has used them.
+    """
 
     BY_LEVEL = True
 
     def __init__(self, shards: ShardTable) -> None:
-        self._shards = shards
+        self._shards, self._spark = shards, shards.rows.sparkSession
         self._earlier: dict[int, list[Forest]] = defaultdict(list)
+        self._node_sums: dict[int, dict[Node, np.ndarray]] = defaultdict(dict)
+        self._level: Location | None = None
 
     def add_round(self, fit: int, trees: Forest) -> None:
         self._earlier[fit].append(trees)
+        self._node_sums[fit].clear()
 
     def best_cuts(self, outlines: Outlines) -> dict[int, dict[Node, Cut]]:
+        counted = {fit: self._smaller_children(fit, outline) for fit, outline in outlines.items()}
+
+        def choose(key: tuple, parts: pa.Table) -> pa.Table:
+            fit, tree, parent = (value.as_py() for value in key)
+            node = counted.get(fit, {}).get((tree, parent))
+            splits = _splits(fit, node, parts, outlines[fit]) if node else ()
+            return pa.Table.from_pylist([dict(zip(_SPLIT.names, row)) for row in splits], _SPLIT)
+
+        parts = self._histograms(outlines, counted)
+        if self._level:
+            above = self._read_level().select(_HISTOGRAM.names)
+            parts = parts.unionByName(above, allowMissingColumns=True)
+        self._store_level(parts.groupBy(*_NODE).applyInArrow(choose, from_arrow_schema(_SPLIT)))
+
+        cuts = {fit: {} for fit in outlines}
+        for fit, tree, node, sides, *cut in self._read_level().drop("cells", "sums").collect():
+            cuts[fit][tree, node] = Cut(*cut)
+            sums = np.frombuffer(sides).reshape(2, -1)
+            self._node_sums[fit].update(zip(children_of((tree, node)), sums))
+        return cuts
+
+    def leaf_sums(self, outlines: Outlines) -> dict[int, np.ndarray]:
+        self._drop_level()
+        known = {fit: self._leaves_from_cuts(fit, outline) for fit, outline in outlines.items()}
+        others = {fit: outlines[fit] for fit, sums in known.items() if sums is None}
+        return known | (self._count_leaves(others) if others else {})
+
+    def _smaller_children(self, fit: int, outline: Outline) -> dict[Node, Node]:
+        """The node to count below each parent of a wanted one. A root has no sibling."""
+        sums, counted = self._node_sums[fit], {}
+        for node in outline.wanted:
+            parent = parent_of(node)
+            sizes = {child: sums[child][COUNT] for child in children_of(parent) if child in sums}
+            counted[parent] = min(sizes, key=sizes.get, default=node)
+        return counted
+
+    def _histograms(self, outlines: Outlines, counted: Mapping[int, dict[Node, Node]]) -> DataFrame:
+        """At most ``FAN_IN`` parts of each counted node's histogram, under its parent's number."""
         earlier = self._earlier
 
         def count(fit: int, shard: Shard) -> Iterator[pa.RecordBatch]:
             sums = _round_sums(shard, earlier[fit], outlines[fit])
-            for node, histogram in sums.histograms(outlines[fit]):
+            for parent, node in counted[fit].items():
+                histogram = sums.histogram(node, outlines[fit])
                 if len(histogram.cells):
-                    yield _histogram_row((fit, *node), histogram)
+                    yield _histogram_row((fit, *parent), histogram)
 
         def merge(key: tuple, parts: pa.Table) -> pa.Table:
             *node, group = (value.as_py() for value in key)
             merged = pa.table(_histogram_row(node, _total(parts)))
             return merged.append_column("shard", pa.array([group], pa.int32()))
 
-        def choose(key: tuple, parts: pa.Table) -> pa.Table:
-            node = dict(zip(_NODE, (value.as_py() for value in key)))
-            cut = best_cut(_total(parts), outlines[node["fit"]].settings)
-            return pa.Table.from_pylist([node | cut._asdict()] if cut else [], _CUT)
-
         parts, n_parts = self._shards.map(count, outlines, _HISTOGRAM), self._shards.fleet.n_shards
         while n_parts > FAN_IN:
             groups = parts.withColumn("shard", F.expr(f"int(shard div {FAN_IN})"))
             parts = groups.groupBy(*_NODE, "shard").applyInArrow(merge, parts.schema)
             n_parts = math.ceil(n_parts / FAN_IN)
-        chosen = parts.groupBy(*_NODE).applyInArrow(choose, from_arrow_schema(_CUT))
-        cuts = {fit: {} for fit in outlines}
-        for fit, tree, node, *cut in chosen.collect():
-            cuts[fit][tree, node] = Cut(*cut)
-        return cuts
-
-    def leaf_sums(self, outlines: Outlines) -> dict[int, np.ndarray]:
+        return parts
+
+    def _store_level(self, splits: DataFrame) -> None:
+        shared = Location(self._spark, shared_folder(self._spark))
+        level = shared.new_child(f"histograms-{uuid.uuid4().hex}")
+        splits.write.parquet(level.uri)
+        self._drop_level()
+        self._level = level
+
+    def _read_level(self) -> DataFrame:
+        return self._spark.read.schema(from_arrow_schema(_SPLIT)).parquet(self._level.uri)
+
+    def _drop_level(self) -> None:
+        if self._level:
+            expire([self._level])
+        self._level = None
+
+    def _leaves_from_cuts(self, fit: int, outline: Outline) -> np.ndarray | None:
+        """The leaves' sums, unless a tree has no cut, or its cuts saw only groups of classes."""
+        shape, n_classes = outline.shape(), self._shards.fleet.n_classes
+        is_leaf, n_rated = shape["gain"] == 0, outline.settings.node_classes or n_classes
+        if is_leaf[shape["roots"]].any() or n_rated < n_classes:
+            return None
+        leaves = zip(shape["tree"][is_leaf] - shape["tree"][0], shape["node"][is_leaf])
+        own = np.transpose([self._node_sums[fit][leaf] for leaf in leaves])
+        sums = np.zeros((len(own), len(is_leaf)))
+        sums[:, is_leaf] = own
+        return sums
+
+    def _count_leaves(self, outlines: Outlines) -> dict[int, np.ndarray]:
         earlier = self._earlier
 
         def count(fit: int, shard: Shard) -> Iterator[pa.RecordBatch]:
@@ -159,9 +226,24 @@ def _round_sums(shard: Shard, earlier: list[Forest], outline: Outline) -> RoundS
     return RoundSums(shard, outline.number)
 
 
+def _splits(fit: int, counted: Node, parts: pa.Table, outline: Outline) -> Iterator[tuple]:
+    """The rows of ``_SPLIT`` for a counted node and its sibling. The parent's part has no shard."""
+    (tree, number), own = counted, _total(parts.filter(parts["shard"].is_valid()))
+    histograms = {counted: own}
+    if number > 1:
+        above = _total(parts.filter(parts["shard"].is_null()))
+        histograms[tree, number ^ 1] = add_histograms([above, Histogram(own.cells, -own.sums)])
+    for node, histogram in histograms.items():
+        if node in outline.wanted and (cut := best_cut(histogram, outline.settings)):
+            yield fit, *node, *_packed(histogram), sides_of(histogram, cut).tobytes(), *cut
+
+
+def _packed(histogram: Histogram) -> tuple[bytes, bytes]:
+    return histogram.cells.astype(np.int32).tobytes(), histogram.sums.tobytes()
+
+
 def _histogram_row(node: tuple | list, histogram: Histogram) -> pa.RecordBatch:
-    packed = histogram.cells.astype(np.int32).tobytes(), histogram.sums.tobytes()
-    return pa.record_batch([[value] for value in (*node, *packed)], schema=_HISTOGRAM)
+    return pa.record_batch([[value] for value in (*node, *_packed(histogram))], schema=_HISTOGRAM)
 
 
 def _total(parts: pa.Table) -> Histogram:

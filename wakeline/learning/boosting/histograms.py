@@ -68,6 +68,14 @@ def best_cut(histogram: Histogram, settings: Boosting) -> Cut | None:
     return Cut(gain, *divmod(int(cells[best]), SLOTS), *are_small)
 
 
+def sides_of(histogram: Histogram, cut: Cut) -> np.ndarray:
+    """The sums of the vessels that a cut sends left, and of those that it sends right."""
+    borders = cut.feature * SLOTS + np.array([0, cut.last_bin + 1, SLOTS])
+    start, middle, end = histogram.cells.searchsorted(borders)
+    sides = histogram.sums[:, start:middle], histogram.sums[:, middle:end]
+    return np.array([side.sum(axis=1) for side in sides])
+
+
 def _is_small(sums: np.ndarray, settings: Boosting) -> bool:
     too_few = sums[COUNT] < 2 * settings.min_leaf_rows
     return bool(too_few or sums[CURVATURE] < 2 * settings.min_leaf_weight)

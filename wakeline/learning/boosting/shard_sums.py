@@ -75,6 +75,10 @@ class RoundSums:
         self._members = {(tree, 1): np.arange(len(self._bins)) for tree in range(len(self._sums))}
         self._kept: dict[Node, Histogram] = {}
 
+    def histogram(self, node: Node, outline: Outline) -> Histogram:
+        """The histogram of one node below the outline's cuts."""
+        return self._count(node, outline, self._all_cells).occupied()
+
     def histograms(self, outline: Outline) -> Iterator[tuple[Node, Histogram]]:
         """The histogram of each node that the outline wants."""
         most_kept = _KEPT_BYTES // (self._all_cells.nbytes * (self._rated.shape[1] + 1))

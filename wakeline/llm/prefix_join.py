@@ -5,8 +5,7 @@ are either apart or nested. Both sides are cut into ranges and sorted together.
 keeps a stack of the prefixes whose intervals are open. Neither side is broadcast.
 """
 
-from bisect import bisect_right
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +27,18 @@ def join_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     probes, prefixes = materialize(probes), materialize(prefixes)
     bounds = _range_bounds(probes.select("key").union(prefixes.select("key")))
-    shared = probes.sparkSession.sparkContext.broadcast(bounds)
-
-    @F.arrow_udf("int")
-    def first_range(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect_right(shared.value, key) for key in keys.to_pylist()], pa.int32())
+    encoded = np.array([bound.encode() for bound in bounds], object)
+    shared = probes.sparkSession.sparkContext.broadcast(encoded)
 
     @F.arrow_udf("int")
-    def last_range(keys: pa.Array) -> pa.Array:
-        return pa.array([_last_range(shared.value, key) for key in keys.to_pylist()], pa.int32())
-
-    # A prefix goes to every range that its interval reaches into.
-    reached = F.explode(F.sequence(first_range("key"), last_range("key")))
-    rows = probes.withColumn("range", first_range("key")).unionByName(
+    def range_of(keys: pa.Array) -> pa.Array:
+        places = shared.value.searchsorted(keys.to_numpy(zero_copy_only=False), side="right")
+        return pa.array(places, pa.int32())
+
+    # A prefix goes to every range that its interval reaches into. UTF-8 has no byte as high as FF.
+    key = F.col("key").cast("binary")
+    reached = F.explode(F.sequence(range_of(key), range_of(F.concat(key, F.lit(b"\xff")))))
+    rows = probes.withColumn("range", range_of(key)).unionByName(
         prefixes.withColumn("range", reached), allowMissingColumns=True
     )
     merged = rows.repartitionById(len(bounds) + 1, "range").drop("range")
@@ -59,10 +57,6 @@ def _range_bounds(keys: DataFrame) -> list[str]:
     return sorted(set(ordered[step::step]))
 
 
-def _last_range(bounds: list[str], prefix: str) -> int:
-    return bisect_right(bounds, prefix, key=lambda bound: bound[: len(prefix)])
-
-
 def _sweep(batches: Batches) -> Batches:
     stack: list[tuple[str, str]] = []
     for batch in batches:

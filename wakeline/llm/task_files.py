@@ -9,36 +9,21 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
-from wakeline.storage import Location
+from wakeline.storage import resolve_in_task
 
 BUFFER_BYTES = 2**20
 
 
-def make_folder(location: Location) -> str:
-    """Create a folder, and return its address in the form that tasks need."""
-    filesystem, path = location.resolve()
-    filesystem.mkdirs(path)
-    return full_address(location)
-
-
-def full_address(location: Location) -> str:
-    """The address with its scheme and authority, which tasks cannot take from Spark's settings."""
-    filesystem, path = location.resolve()
-    return filesystem.makeQualified(path).toString()
-
-
 @contextmanager
 def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that appears under its name only when it is whole.
 
     A lost attempt leaves at most a hidden file, and a repeated one replaces the earlier result.
     """
-    filesystem, path = _resolve(folder)
+    filesystem, path = resolve_in_task(folder)
     pending = posixpath.join(path, f"_pending-{uuid.uuid4().hex}")
     with filesystem.open_output_stream(pending, None, BUFFER_BYTES) as stream:
         yield stream
@@ -47,9 +32,5 @@ def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(address: str) -> io.BufferedReader:
     """A buffered, seekable stream of a file's bytes."""
-    filesystem, path = _resolve(address)
+    filesystem, path = resolve_in_task(address)
     return io.BufferedReader(filesystem.open_input_file(path), BUFFER_BYTES)
-
-
-def _resolve(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(address, safe="/:@"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.batches import Batches, by_size, offsets_of
 from wakeline.llm.simple8b import BLOCK_IDS, Packed, pack, unpack
-from wakeline.llm.task_files import full_address, make_folder, open_file, publish
+from wakeline.llm.task_files import open_file, publish
 from wakeline.llm.tokenizing import TextEncoder
 from wakeline.storage import Location
 from wakeline.workspace import materialize
@@ -70,7 +70,7 @@ def write_token_files(
     texts = docs.selectExpr(doc_id, "ifnull(text, '') AS text")
 
     with Location(spark, path).new_version() as version:
-        folder = make_folder(version)
+        folder = version.make_folder()
 
         def write(batches: Batches) -> Batches:
             tokenized = _tokenized(batches, _worker_encoder(tokenizer.value), end_id)
@@ -96,7 +96,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     version = Location(spark, path).current()
     if version is None:
         raise FileNotFoundError(f"no complete token files at {path}")
-    folder = full_address(version)
+    folder = version.address()
 
     def read(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wakeline.limits import BROADCAST_BYTES
 from wakeline.llm.batches import Batches, by_size, from_rows
 from wakeline.llm.joins import salted_join
-from wakeline.llm.task_files import make_folder, open_file, publish
+from wakeline.llm.task_files import open_file, publish
 from wakeline.llm.warc_records import Chunk, base32, read_chunks, write_record
 from wakeline.operators.skew import lookup_join
 from wakeline.storage import Location
@@ -30,6 +31,9 @@ from wakeline.workspace import materialize
 CHUNK_BYTES = 2**20
 BATCH_BYTES = 8 * 2**20
 
+# What a payload's digest and the id of its response record take in a broadcast, at most.
+HOLDER_BYTES = 256
+
 # The field, beyond those of the standard, that says which page a record holds.
 PAGE_FIELD = "Page-ID"
 
@@ -71,12 +75,10 @@ def write_archives(
     repeated ones too. An empty table gives no archive.
     """
     date = f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    records = _records(pages)
-    heads = _heads(records, min_revisit_bytes)
-    rows = heads.unionByName(_chunks(records, chunk_bytes), allowMissingColumns=True)
+    rows = record_table(pages, min_revisit_bytes, chunk_bytes)
 
     with Location(pages.sparkSession, path).new_version() as version:
-        folder = make_folder(version)
+        folder = version.make_folder()
 
         def write(batches: Batches) -> Batches:
             slices = by_size(batches, "data", BATCH_BYTES)
@@ -98,6 +100,21 @@ def write_archives(
     return version.uri
 
 
+def record_table(
+    pages: DataFrame, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows that ``write_archives`` sends to its writers, by ``record_id`` and ``chunk_no``.
+
+    Number -1 is a record's ``head``, and the others have its ``data``. A revisit needs only a head.
+    """
+    records = _records(pages)
+    measured = records.withColumns({"n_bytes": F.length("payload"), "sha1": F.sha1("payload")})
+    facts = materialize(measured.drop("payload"))
+    repeated = materialize(_repeated_payloads(facts.where(F.col("n_bytes") >= min_revisit_bytes)))
+    chunks = _chunks(_without_heavy_revisits(records, repeated), chunk_bytes)
+    return _heads(facts, repeated).unionByName(chunks, allowMissingColumns=True)
+
+
 def read_archive_chunks(
     spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -168,13 +185,32 @@ def _records(pages: DataFrame) -> DataFrame:
     return records.withColumn("record_id", uuid)
 
 
-def _heads(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Per record, a row that sorts before its chunks and has the facts for its header."""
-    measured = records.withColumns({"n_bytes": F.length("payload"), "sha1": F.sha1("payload")})
-    facts = materialize(measured.drop("payload"))
+def _repeated_payloads(facts: DataFrame) -> DataFrame:
+    """Each ``content`` of several records, with the ``first`` one and the others' bytes."""
     rank = F.struct(F.isnull("page_id"), "page_id", "record_id", "url")
-    repeated = facts.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("content")
-    repeated = repeated.agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
+    spare = F.expr("sum(n_bytes) - max(n_bytes) AS spare_bytes")
+    counted = facts.groupBy("content").agg(F.min(rank).alias("first"), spare, F.count("*"))
+    return counted.where("`count(1)` > 1").select("content", "first", "spare_bytes")
+
+
+def _without_heavy_revisits(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Leave out, where they are read, the revisits that would weigh most in the writers' shuffle.
+
+    At most n payloads each have an n-th of all spare bytes, which bounds the broadcast. Copies of
+    the other payloads do travel, and the writers pass over them.
+    """
+    [total] = repeated.agg(F.sum("spare_bytes")).first()
+    n_holders = BROADCAST_BYTES.of(records.sparkSession) // HOLDER_BYTES
+    if not (total and n_holders):
+        return records
+    heavy = repeated.where(F.col("spare_bytes") >= total / n_holders)
+    holders = heavy.selectExpr("content", "first.record_id AS holder")
+    marked = records.join(F.broadcast(holders), "content", "left")
+    return marked.where("holder IS NULL OR holder = record_id").drop("holder")
+
+
+def _heads(facts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per record, a row that sorts before its chunks and has the facts for its header."""
     original = F.when(F.col("first.record_id") != F.col("record_id"), F.col("first"))
     head = F.struct(
         "page_id",

@@ -6,14 +6,13 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.limits import WHOLE_FILE_BYTES
 from wakeline.operators.skew import with_position
 from wakeline.operators.track_lines import split_lines, without_header
-from wakeline.storage import Location
+from wakeline.storage import Location, resolve_in_task
 from wakeline.workspace import materialize
 
 # The subfolder for labelled and for unlabelled files.
@@ -84,14 +83,13 @@ def lay_out_deliveries(deliveries: DataFrame, folder: Location) -> DataFrame:
     Files are named by id because a vessel's file name repeats when it is delivered again. The
     deliveries' other columns are stored in the table ``manifest``, which is returned.
     """
-    filesystem, path = folder.resolve()
-    root = filesystem.makeQualified(path).toUri().toASCIIString()
+    root = folder.address()
     for name in FOLDERS.values():
-        filesystem.mkdirs((folder / name).resolve()[1])
+        (folder / name).make_folder()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark's writers cannot name their files, so each task writes its own through Arrow.
-        target, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        target, base = resolve_in_task(root)
         for batch in batches:
             files = zip(batch["file_id"], batch["labelled"], batch["content"])
             for file_id, kind, content in files:

@@ -14,8 +14,10 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,9 @@ MARKER = "_COMPLETE"
 
 _ANY_VERSION = "v" + "[0-9]" * 6
 
+# Hadoop's schemes for the file systems that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 # The folders that this run has made and not yet removed.
 _MADE: set[str] = set()
 
@@ -50,6 +55,17 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def address(self) -> str:
+        """The path with its scheme and authority, which tasks cannot take from Spark's settings."""
+        filesystem, path = self.resolve()
+        return filesystem.makeQualified(path).toString()
+
+    def make_folder(self) -> str:
+        """Create this folder, and return its ``address``."""
+        filesystem, path = self.resolve()
+        filesystem.mkdirs(path)
+        return self.address()
+
     def exists(self) -> bool:
         """Whether there is anything here."""
         filesystem, path = self.resolve()
@@ -165,6 +181,20 @@ class Location:
         return self.write_table(build(), origin, per)
 
 
+def arrow_uri(address: str) -> str:
+    """A ``Location.address`` as Arrow spells it: with its own scheme, and percent-encoded."""
+    scheme, _, rest = address.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+def resolve_in_task(address: str) -> tuple[FileSystem, str]:
+    """The file system and path of a ``Location.address``, for a Python task, which has no Hadoop.
+
+    Arrow takes its credentials from the executor's environment, not from Hadoop's settings.
+    """
+    return FileSystem.from_uri(arrow_uri(address))
+
+
 def expire(unreachable: Iterable[Location]) -> None:
     """Remove those of the folders that this run has made, or that are a part of one it has made."""
     for folder in unreachable:
