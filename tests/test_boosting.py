@@ -246,7 +246,8 @@ def test_no_task_sees_more_than_a_shard(vessels, monkeypatch, set_limit, shard_r
     monkeypatch.setattr(kind, "mapInArrow", watched)
     set_limit(limits.SHARD_ROWS, shard_rows)
     fit = fit_boosted(vessels, [Fit(0, 0, Boosting(rounds=2, depth=2))]).first()
-    assert len(n_passes) == 6 and fit.n_train + fit.n_valid == 600 and fit.error_rate[-1] < 0.15
+    # Two rounds of two levels; the leaves take no pass of their own.
+    assert len(n_passes) == 4 and fit.n_train + fit.n_valid == 600 and fit.error_rate[-1] < 0.15
 
 
 def test_large_models_are_scored_in_groups(vessels, set_limit):

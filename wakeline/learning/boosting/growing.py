@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.learning.boosting.forests import NODE_SCHEMA, Forest, join_forests, to_node_rows
+from wakeline.learning.boosting.gradients import COUNT
 from wakeline.learning.boosting.histograms import Cut, Histogram, add_histograms, best_cut, sides_of
 from wakeline.learning.boosting.outlines import Node, Outline, children_of, parent_of
 from wakeline.learning.boosting.settings import Boosting
