@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -63,6 +64,34 @@ def test_encoder_equals_the_library_on_whole_texts(name, monkeypatch):
     assert encoder.encode(pa.array([""]))[1].tolist() == [0, 0]
 
 
+def spelled(pieces: pa.Array) -> pa.ListArray:
+    return pa.array([list(piece.encode()) for piece in pieces.to_pylist()], pa.list_(pa.uint32()))
+
+
+def test_remembering_more_pieces_takes_no_more_memory():
+    memory = tokenizing.PieceMemory()
+    batches = [pa.array([f"{batch}-{n}" for n in range(1000)]) for batch in range(100)]
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for pieces in batches:
+            memory.ids_of(pieces, spelled)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak + pa.total_allocated_bytes() - in_arrow < 2**20
+
+
+@pytest.mark.parametrize("n_bytes", [64, 2_000, 2**20])
+def test_a_full_memory_still_gives_every_piece_its_ids(n_bytes, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", n_bytes)
+    memory, draw = tokenizing.PieceMemory(), random.Random(0)
+    words = ["", "é" * 500, *map(str, range(100))]
+    for _ in range(200):
+        pieces = pa.array(draw.choices(words, k=draw.randrange(20)), pa.string())
+        assert memory.ids_of(pieces, spelled) == spelled(pieces)
+
+
 def test_odd_rows_come_back_in_id_order(spark, tmp_path):
     docs = [(None, "no id"), (-5, None), (0, ""), (3, "twice"), (3, "twice")]
     docs += [(n, " ".join(prose(n, seed=n))) for n in range(4, 200)]

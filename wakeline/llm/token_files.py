@@ -23,11 +23,12 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import Batches, by_size, offsets_of
+from wakeline.llm.batches import Batches, by_size, list_offsets, offsets_of
 from wakeline.llm.simple8b import BLOCK_IDS, Packed, pack, unpack
 from wakeline.llm.task_files import open_file, publish
 from wakeline.llm.tokenizing import TextEncoder
@@ -41,8 +42,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Stands in a file for the id of a document that has none.
 NO_ID = -(2**63)
 
-# Texts are tokenized this many bytes at a time, and ids are coded this many at a time.
-SLICE_BYTES, SLICE_IDS = 4 * 2**20, 1024 * BLOCK_IDS
+# Texts are tokenized this many bytes at a time, and ids are coded this many at a time. The work on
+# a slice takes many times its size.
+SLICE_BYTES, SLICE_IDS = 2**20, 256 * BLOCK_IDS
 
 _HEADER = "<8s4q"
 _WRITTEN_SCHEMA = "file STRING, n_docs LONG, n_ids LONG"
@@ -173,6 +175,8 @@ def _tokenized(batches: Batches, encoder: TextEncoder, end_id: int) -> Batches:
         ended = np.insert(ids, offsets[1:], end_id)
         lists = pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
         yield pa.record_batch({"doc_id": batch["doc_id"].to_numpy().copy(), "ids": lists})
+        # Arrow would keep the freed pages, in a worker that lives as long as its executor.
+        pa.default_memory_pool().release_unused()
 
 
 def _gathered(batches: Batches, n_ids: int) -> Iterator[pa.Table]:
@@ -187,15 +191,15 @@ def _gathered(batches: Batches, n_ids: int) -> Iterator[pa.Table]:
 
 
 def _write_file(stream: BinaryIO, documents: pa.Table) -> int:
-    lists = documents["ids"].combine_chunks()
-    ids = lists.values.to_numpy()
-    parts = [pack(ids[at : at + SLICE_IDS]) for at in range(0, len(ids), SLICE_IDS)]
+    lists = documents["ids"]
+    ids = pc.list_flatten(lists)
+    parts = [pack(ids[at : at + SLICE_IDS].to_numpy()) for at in range(0, len(ids), SLICE_IDS)]
     word_offsets = offsets_of(np.concatenate([np.diff(part.word_offsets) for part in parts]))
     escape_offsets = offsets_of(np.concatenate([np.diff(part.escape_offsets) for part in parts]))
 
     counts = len(lists), len(ids), word_offsets[-1], escape_offsets[-1]
     stream.write(struct.pack(_HEADER, MAGIC, *counts))
-    indexes = documents["doc_id"], lists.offsets, word_offsets, escape_offsets
+    indexes = documents["doc_id"], list_offsets(lists), word_offsets, escape_offsets
     stream.writelines(np.asarray(index).astype("<i8").tobytes() for index in indexes)
     stream.writelines(part.words.astype("<u8").tobytes() for part in parts)
     stream.writelines(part.escapes.astype("<u4").tobytes() for part in parts)

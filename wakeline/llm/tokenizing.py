@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wakeline.llm.batches import offsets_of
 
-# A worker forgets the pieces that it has encoded once they take this many bytes.
+# A worker has this many bytes for the pieces that it has encoded, and forgets them when it is full.
 MEMORY_BYTES = 64 * 2**20
 
 # Pieces that the library is given at a time; it keeps some hundred bytes for each token.
@@ -107,39 +107,83 @@ class TextEncoder:
 
 
 class PieceMemory:
-    """The ids of pieces that were encoded before, found by their hashes and then compared."""
+    """The ids of pieces that were encoded before, found by their hashes and then compared.
+
+    Its buffers are made once and filled in place. Growing them by copies would leave the allocator
+    holding several times their size. A piece that loses its slot to another is encoded again.
+    """
 
     def __init__(self) -> None:
-        self._forget()
+        # Per piece there are 4 slots, 2 offsets, 12 bytes of text and 7 ids.
+        n_pieces = MEMORY_BYTES // 64
+        self._places = np.zeros(4 * n_pieces, np.int32)
+        self._pieces = _Lists(np.uint8, n_pieces, 12 * n_pieces)
+        self._ids = _Lists(np.uint32, n_pieces, 7 * n_pieces)
 
     def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """Each piece's ids. Only distinct pieces that are not remembered go to ``encode``."""
-        if self._pieces.nbytes + self._ids.nbytes + 12 * len(self._hashes) > MEMORY_BYTES:
-            self._forget()
         coded = pieces.dictionary_encode()
         spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        by_hash = hashes.argsort()
-        slots = self._hashes.searchsorted(hashes[by_hash])
-        places = np.empty(len(hashes), np.int32)
-        places[by_hash] = self._places[slots]
-
-        differs = pc.not_equal(self._pieces.take(places), coded.dictionary)
-        is_new = differs.to_numpy(zero_copy_only=False)[by_hash]
-        new, fresh = by_hash[is_new], coded.dictionary.take(by_hash[is_new])
-        starts = range(0, len(fresh), PIECES_PER_CALL)
+        slots = hashes % len(self._places)
+        places = self._places[slots]
+
+        differs = pc.not_equal(self._pieces.as_texts().take(places), coded.dictionary)
+        new = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        fresh, starts = coded.dictionary.take(new), range(0, len(new), PIECES_PER_CALL)
         encoded = [encode(fresh.slice(start, PIECES_PER_CALL)) for start in starts]
-        places[new] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, fresh])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
-        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
-        self._places = np.insert(self._places, slots[is_new], places[new])
-        return self._ids.take(places).take(coded.indices)
+        ids = pa.concat_arrays([self._ids.as_lists().take(places), *encoded])
+        self._remember(slots[new], fresh, ids[len(places) :])
+        rows = np.arange(len(places))
+        rows[new] = len(places) + np.arange(len(new))
+        return ids.take(rows).take(coded.indices)
+
+    def _remember(self, slots: np.ndarray, pieces: pa.Array, ids: pa.ListArray) -> None:
+        text = np.frombuffer(b"".join(pieces.cast(pa.binary()).to_pylist()), np.uint8)
+        additions = [
+            (self._pieces, text, pc.binary_length(pieces).to_numpy()),
+            (self._ids, ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()),
+        ]
+
+        def fits() -> bool:
+            return all(lists.has_room(*added) for lists, *added in additions)
+
+        if not fits():
+            self._forget()
+        if fits():
+            self._places[slots] = self._pieces.count + np.arange(len(slots))
+            for lists, *added in additions:
+                lists.extend(*added)
 
     def _forget(self) -> None:
-        """Keep only the empty piece, under the highest hash, where every search can end."""
-        self._pieces, self._ids = pa.array([""]), pa.array([[]], _IDS)
-        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        """Keep only the empty piece, to which every free slot points."""
+        self._places.fill(0)
+        self._pieces.count = self._ids.count = 1
+
+
+class _Lists:
+    """``count`` lists, of which the first is empty, in buffers of a fixed size."""
+
+    def __init__(self, kind: type, n_lists: int, n_values: int) -> None:
+        self._offsets, self._values = np.zeros(n_lists + 2, np.int32), np.zeros(n_values, kind)
+        self.count = 1
+
+    def has_room(self, values: np.ndarray, lengths: np.ndarray) -> bool:
+        n_values = int(self._offsets[self.count]) + len(values)
+        return self.count + len(lengths) < len(self._offsets) and n_values <= len(self._values)
+
+    def extend(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        start = self._offsets[self.count]
+        self._values[start:][: len(values)] = values
+        self._offsets[self.count + 1 :][: len(lengths)] = start + lengths.cumsum()
+        self.count += len(lengths)
+
+    def as_lists(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self._offsets[: self.count + 1], self._values)
+
+    def as_texts(self) -> pa.StringArray:
+        buffers = map(pa.py_buffer, (self._offsets, self._values))
+        return pa.StringArray.from_buffers(self.count, *buffers)
 
 
 def _is_among(content: np.ndarray, members: bytes | set[int]) -> np.ndarray:

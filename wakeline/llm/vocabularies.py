@@ -76,7 +76,7 @@ class PieceVocabulary:
     """
 
     def __init__(self, model: bytes) -> None:
-        self._model, self._memory = model, PieceMemory()
+        self._model = model
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -106,6 +106,10 @@ class PieceVocabulary:
         ids = self._memory.ids_of(stretches, self._encode_stretches)
         return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(bounds)), ids.values)
 
+    @cached_property
+    def _memory(self) -> PieceMemory:
+        return PieceMemory()
+
     @cached_property
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
