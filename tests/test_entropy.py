@@ -1,10 +1,12 @@
 """Entropies of tables that take many tasks."""
 
+import math
 import re
 
 import pytest
 
-from tests.helpers import physical_plan, points_frame, track
+from tests.helpers import by_key, physical_plan, points_frame, track
+from wakeline import limits
 from wakeline.operators import entropy
 
 
@@ -20,3 +22,17 @@ def test_more_reports_are_counted_by_more_tasks(spark, monkeypatch, n_ships, n_t
     found = entropy.entropies(points, ["ship"], entropy.signal_variables("xyvd"))
     assert counting_tasks(found) == [n_tasks] and physical_plan(found).count("Exchange") == 1
     assert sorted(map(tuple, found.collect())) == [(n, 1.5, 0, 0, 0) for n in range(n_ships)]
+
+
+def test_the_positions_of_a_hot_track_are_counted_by_many_tasks(spark, set_limit, monkeypatch):
+    set_limit(limits.GROUP_ROWS, 10)
+    monkeypatch.setattr(entropy, "TASK_VALUES", 15)
+    hot = track(1, x=[0.0, -0.0, 1.0, 1.0, 2.0] * 20, y=[1.0, 2.0, 3.0, 3.0, None] * 20)
+    others = track(2, x=[1.0, 2.0, 3.0]), track(3, x=[None]), track(None, y=[1.0, 2.0])
+    points = points_frame(spark, hot, *others)
+    found = entropy.entropies(points, ["ship"], entropy.POSITION_VARIABLES)
+    assert counting_tasks(found) == [8, 20]
+    expected = {1: (1, 1.5, 1.5), 2: (math.log2(3), 0, math.log2(3)), 3: (None,) * 3}
+    expected[None] = 0, 1, 1
+    bits = {ship: row[1:] for ship, row in by_key(found, "ship").items()}
+    assert bits == {ship: pytest.approx(own, abs=1e-12) for ship, own in expected.items()}
