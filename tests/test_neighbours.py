@@ -10,8 +10,10 @@ from tests.helpers import by_key, csv_rows, frame
 from wakeline import limits
 from wakeline.functions.arrays import from_matrix, to_matrix
 from wakeline.functions.gear import GEAR_CLASSES
+from wakeline.learning import neighbour_votes
 from wakeline.learning.draws import bootstrap_copies
 from wakeline.learning.neighbour_votes import Bagging, bagged_neighbour_fold_scores
+from wakeline.operators import cell_index, packs
 from wakeline.operators.cell_index import LEAF_ROWS, CellIndex
 from wakeline.operators.feature_sets import BASIC
 from wakeline.operators.neighbours import EXACT_LEAF_ROWS, NeighbourIndex, nearest_neighbours
@@ -118,6 +120,25 @@ def test_real_features_need_a_falling_share_of_distances(spark, real_features):
     assert 0 < 2 * shares[1] < shares[0] < 0.05
 
 
+def test_the_exact_search_stores_no_row_per_reachable_leaf(spark, monkeypatch):
+    # Without any structure in the features, every query reaches nearly every leaf.
+    points, others = np.split(np.random.default_rng(5).normal(size=(1_100, 30)), [100])
+    index = NeighbourIndex.build(vectors(spark, "neighbour", others), 5, 200)
+    materialize, stored = cell_index.materialize, []
+
+    def counting(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(cell_index, "materialize", counting)
+    monkeypatch.setattr(packs, "PACK_ROWS", 400)
+    found = index.exact(vectors(spark, "ship", points)).toPandas().sort_values(["ship", "rank"])
+    expected = [by_distance(point, others, np.arange(len(others)))[0][:5] for point in points]
+    assert found.neighbour.tolist() == np.concatenate(expected).tolist()
+    assert max(stored) <= 3 * len(points)
+
+
 def test_calibrated_probes_reach_their_recall_on_all_queries(spark, real_features):
     points, _, others = real_features
     queries = vectors(spark, "ship", points)
@@ -199,3 +220,13 @@ def test_bagged_votes_equal_a_search_of_each_whole_sample(spark):
             nearest = members[by_distance(point, values[members], members)[0][:5]]
             votes += np.bincount(labels[nearest], minlength=3)
         np.testing.assert_allclose([row.p0, row.p1, row.p2], votes / 20)
+
+
+def test_neighbours_from_the_own_fold_need_no_copies_of_the_candidates(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [("train", n, n % 3, n % 2, rng.normal(100 * (n % 2), size=2)) for n in range(100)]
+    schema = "source STRING, ship BIGINT, label INT, fold INT, features ARRAY<DOUBLE>"
+    vessels = frame(spark, rows, schema)
+    monkeypatch.delattr(neighbour_votes, "_nearest_in_samples")
+    short, whole = (bagged_neighbour_fold_scores(vessels, depth=depth) for depth in (40, 100))
+    assert sorted(short.collect()) == sorted(whole.collect()) and whole.count() == 100

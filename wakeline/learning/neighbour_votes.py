@@ -50,8 +50,10 @@ def bagged_neighbour_fold_scores(
 
     A sample only says how many copies of each vessel it holds, so one search for ``depth``
     neighbours serves all folds and samples: each walks down a vessel's list until it has met k
-    copies. Where a walk runs off the list, each of that fold's samples is searched for its own k
-    nearest, so the result is that of searching every whole sample and no list is ever longer.
+    copies. Where a walk runs off the list, the vessel gets a new one without its fold's held-out
+    vessels. Only if that is too short as well, each of that fold's samples is searched for its own
+    k nearest, which takes a copy of the candidates per sample. So the result is that of searching
+    every whole sample, and no list grows with the fleet.
     """
     folds = fold_numbers(vessels)
     # Hashed ids break ties evenly between folds, which may follow the order of the real ids.
@@ -63,17 +65,34 @@ def bagged_neighbour_fold_scores(
     scoring = with_fit_folds(vessels, folds)
     walked = materialize(_walk_samples(scoring, found, VESSEL, depth, bagging))
     short, keys = walked.where("NOT complete"), [*VESSEL, "fit_fold"]
+    if short.isEmpty():
+        return walked.drop("complete")
+
+    waiting = materialize(scoring.join(short, keys, "left_semi"))
+    nearest = _nearest_in_other_folds(waiting, candidates, folds, depth)
+    again = materialize(_walk_samples(waiting, nearest, keys, depth, bagging))
+    walked, short = walked.where("complete").unionByName(again), again.where("NOT complete")
     unfinished = [row.fit_fold for row in short.select("fit_fold").distinct().collect()]
     if not unfinished:
         return walked.drop("complete")
 
-    waiting = materialize(scoring.join(short, keys, "left_semi"))
+    waiting = materialize(waiting.join(short, keys, "left_semi"))
     nearest = _nearest_in_samples(waiting, candidates, unfinished, bagging)
     # A walk that is still short has a sample of fewer than k vessels, all of which have voted.
     rest = _walk_samples(waiting, nearest, keys, bagging.k * bagging.n_samples, bagging)
     return walked.where("complete").unionByName(rest).drop("complete")
 
 
+def _nearest_in_other_folds(
+    waiting: DataFrame, candidates: DataFrame, folds: Sequence[int], depth: int
+) -> DataFrame:
+    """Per vessel and ``fit_fold``, the ``depth`` nearest members of each other fold."""
+    other = F.explode(F.lit(list(folds))).alias("searched")
+    queries = waiting.select(*VESSEL, "fit_fold", "features", other).where("searched != fit_fold")
+    members = candidates.withColumn("searched", F.col("neighbour_fold"))
+    return nearest_neighbours(queries, members, depth, within="searched")
+
+
 def _nearest_in_samples(
     waiting: DataFrame, candidates: DataFrame, folds: Sequence[int], bagging: Bagging
 ) -> DataFrame:

@@ -106,13 +106,14 @@ def meet_in_cells(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     cut_others: bool = True,
+    block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Run ``work`` on each cell's ``rows`` together with its ``others``, which may be none.
 
-    Rows that are too many for a task are cut into lanes, and with ``cut_others`` the others into
+    More than ``block_rows`` rows are cut into lanes, and with ``cut_others`` the others into
     blocks. Every lane of a cell meets every block.
     """
-    block_rows = min(GROUP_ROWS.of(rows.sparkSession), MAX_BLOCK_ROWS)
+    block_rows = min(GROUP_ROWS.of(rows.sparkSession), block_rows)
     sides = rows.selectExpr("cell", "true AS is_row")
     if cut_others:
         sides = sides.union(others.selectExpr("cell", "false"))

@@ -7,13 +7,16 @@ most k rows leave a meeting per query.
 The approximate search probes the leaves nearest to a query. The exact one takes three steps:
 
 1. The query's nearest leaves give it a radius that holds k candidates.
-2. Its key, sketch and radius, but not its vector, go to the cells whose border lies within that
-   radius (Lu, Shen, Chen and Ooi, 2012), and come back from those where a sketch does too.
-3. Its vector goes to these few leaves only.
+2. Queries and candidates are stored in packs of neighbouring leaves, and every two packs meet in a
+   task. Nothing is shuffled per leaf that a query reaches, as that number grows with the index.
+3. There a query skips the leaves that lie beyond its radius, and only pairs within it come out.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,15 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wakeline.operators.cell_index import (
     LEAF_ROWS,
+    MAX_BLOCK_ROWS,
+    ROUNDING,
     CellIndex,
     meet_in_cells,
     points_of,
     row_chunks,
-    squared_distances,
     squared_norms,
 )
+from wakeline.operators.packs import meet_in_packs
 from wakeline.operators.sketches import Projection, sketch_radii
 from wakeline.workspace import materialize
 
@@ -44,6 +49,11 @@ EXACT_LEAF_ROWS = 16_384
 # A query without a radius gets one from this many times k candidates with the lowest bounds.
 _SHORTLIST = 2
 
+# Row numbers among some queries and among some candidates, and the distance between the two.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_NO_PAIRS = np.empty(0, int), np.empty(0, int), np.empty(0)
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -78,20 +88,21 @@ class NeighbourIndex:
         eligible = materialize(eligible)
         n_candidates = eligible.count()
         projection = Projection.fit(eligible, n_candidates)
-        cells = CellIndex.build(_sketched(eligible, projection), leaf_rows)
+        members = _sketched(eligible, projection).withColumn("_root", F.col("cell"))
+        cells = CellIndex.build(members, leaf_rows)
         counters = (candidates.sparkSession.sparkContext.accumulator(0) for _ in range(2))
         return cls(k, within, n_candidates, projection, cells, *counters)
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """Each query's ``k`` nearest candidates."""
         keys, asked = queries.drop("features").columns, self._asked(queries)
-        found = self._probe(asked, keys, FIRST_PROBES)
+        found = self._probe(asked, keys, FIRST_PROBES, EXACT_LEAF_ROWS)
         if not self.cells.levels:
             return found
-        radii = found.groupBy(*keys).agg(F.max("distance").alias("radius"))
-        asked = materialize(asked.join(radii, keys))
-        promising = self._screen(self.cells.leaves_within(asked.drop("vector")), keys)
-        return self._search(materialize(promising.join(asked.drop("cell"), keys)), keys)
+        home = F.min_by("cell", "rank").alias("cell")
+        radii = found.groupBy(*keys).agg(F.max("distance").alias("radius"), home)
+        asked = materialize(asked.withColumnRenamed("cell", "_root").join(radii, keys))
+        return self._search(asked, keys, meet_in_packs, _pairs_within_radius)
 
     def approximate(self, queries: DataFrame, probes: int) -> DataFrame:
         """Each query's ``k`` nearest candidates in the ``probes`` leaves that are nearest to it."""
@@ -105,45 +116,37 @@ class NeighbourIndex:
     def _asked(self, queries: DataFrame) -> DataFrame:
         return _sketched(_with_root(queries, self.within), self.projection)
 
-    def _probe(self, asked: DataFrame, keys: list[str], probes: int) -> DataFrame:
+    def _probe(
+        self, asked: DataFrame, keys: list[str], probes: int, block_rows: int = MAX_BLOCK_ROWS
+    ) -> DataFrame:
         visits = asked
         if self.cells.levels:
             sketches = asked.drop("vector").withColumn("probes", F.lit(probes))
             leaves = self.cells.nearest_leaves(sketches, self.k).drop("probes")
             visits = leaves.join(asked.select(*keys, "vector"), keys, "left")
-        return self._search(visits.withColumn("radius", F.lit(math.inf)), keys)
-
-    def _screen(self, visits: DataFrame, keys: list[str]) -> DataFrame:
-        """The keys and cells of those visits that have a member's sketch within their radius."""
-        n_bounds = self.n_bounds
-
-        def screen(asked: pa.Table, block: pa.Table) -> pa.Table:
-            if len(block) == 0:
-                return asked[:0]
-            sketches, others = points_of(asked), points_of(block)
-            chunks = row_chunks(len(asked), len(block))
-            lowest = [squared_distances(sketches[rows], others).min(axis=1) for rows in chunks]
-            n_bounds.add(len(asked) * len(block))
-            radii = sketch_radii(sketches, asked["radius"].to_numpy())
-            return asked.filter(np.concatenate(lowest) <= np.square(radii))
-
-        members = self.cells.members.select("cell", "features")
-        return meet_in_cells(visits, members, screen, visits[*keys, "cell"].schema).distinct()
-
-    def _search(self, visits: DataFrame, keys: list[str]) -> DataFrame:
-        """Per query, the ``k`` best within its ``radius`` in the cells that it visits."""
+        meet = partial(meet_in_cells, block_rows=block_rows)
+        return self._search(visits.withColumn("radius", F.lit(math.inf)), keys, meet, _best_pairs)
+
+    def _search(
+        self,
+        visits: DataFrame,
+        keys: list[str],
+        meet: Callable[..., DataFrame],
+        find_pairs: Callable[..., _Pairs],
+    ) -> DataFrame:
+        """Per query, the ``k`` best within its ``radius`` of the candidates that it meets."""
         k, counters = self.k, (self.n_bounds, self.n_distances)
-        carried = self.cells.members.drop("features", "vector").schema
+        carried = self.cells.members.drop("features", "vector", "_root").schema
         schema = StructType([*visits[keys].schema, *carried, StructField("distance", DoubleType())])
 
         def match(asked: pa.Table, block: pa.Table) -> pa.Table:
-            query, candidate, distance = _best_pairs(asked, block, k, *counters)
+            query, candidate, distance = find_pairs(asked, block, k, *counters)
             sides = [asked.select(keys).take(query), block.select(carried.names).take(candidate)]
             columns = [column for side in sides for column in side.columns]
             return pa.table([*columns, pa.array(distance)], schema.names)
 
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", "neighbour"))
-        matches = meet_in_cells(visits, self.cells.members, match, schema)
+        matches = meet(visits, self.cells.members, match, schema)
         return matches.withColumn("rank", rank).where(f"rank <= {k}")
 
 
@@ -169,13 +172,40 @@ def _sketched(rows: DataFrame, projection: Projection) -> DataFrame:
     return renamed.withColumn("features", projection.sketch("vector"))
 
 
+def _pairs_within_radius(
+    asked: pa.Table, block: pa.Table, k: int, *counters: Accumulator
+) -> _Pairs:
+    """``_best_pairs`` for a block of several leaves. Both sides are ordered by their ``cell``.
+
+    Along any direction, a query is no nearer to a leaf's members than to the foremost of them. The
+    direction tried is that from the middle of the query's cell to the middle of the leaf.
+    """
+    sketches, radii = points_of(asked), asked["radius"].to_numpy()
+    reach, pairs = sketch_radii(sketches, radii), [_NO_PAIRS]
+    _, firsts, homes, sizes = np.unique(asked["cell"].to_numpy(), True, True, True)
+    middles = np.add.reduceat(sketches, firsts) / sizes[:, None]
+    _, starts = np.unique(block["cell"].to_numpy(), return_index=True)
+    for start, end in pairwise([*starts, len(block)]):
+        members = points_of(block[start:end])
+        directions = members.mean(axis=0) - middles
+        chunks = row_chunks(len(directions), len(members))
+        foremost = np.concatenate([(directions[own] @ members.T).min(axis=1) for own in chunks])
+        gaps = foremost[homes] - np.einsum("qd,qd->q", sketches, directions[homes])
+        near = np.flatnonzero(~(gaps > reach * np.linalg.norm(directions, axis=1)[homes]))
+        if len(near):
+            query, member, distance = _best_pairs(asked.take(near), block[start:end], k, *counters)
+            inside = distance <= radii[near[query]] * (1 + ROUNDING)
+            pairs.append((near[query[inside]], start + member[inside], distance[inside]))
+    return _first_pairs(*map(np.concatenate, zip(*pairs)), block["neighbour"].to_numpy(), k)
+
+
 def _best_pairs(
     asked: pa.Table, block: pa.Table, k: int, n_bounds: Accumulator, n_distances: Accumulator
-) -> tuple[np.ndarray, ...]:
-    """Row numbers in both tables and the distance, for each query's best candidates."""
-    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+) -> _Pairs:
+    """Each query's best candidates."""
+    pairs = [_NO_PAIRS]
     if len(block) == 0:
-        return pairs[0]
+        return _NO_PAIRS
     sketches, vectors = points_of(asked), points_of(asked, "vector")
     their_sketches, their_vectors = points_of(block), points_of(block, "vector")
     all_radii, ids = asked["radius"].to_numpy(), block["neighbour"].to_numpy()
@@ -186,17 +216,25 @@ def _best_pairs(
         return np.sqrt(squared_norms(vectors[query] - their_vectors[candidate]))
 
     n_bounds.add(len(asked) * len(block))
+    # With these two more columns, a matrix product alone gives the squared distances.
+    own = np.column_stack([-2 * sketches, squared_norms(sketches), np.ones(len(asked))])
+    theirs = np.vstack([their_sketches.T, np.ones(len(block)), squared_norms(their_sketches)])
     for rows in row_chunks(len(asked), len(block)):
-        bounds, radii = squared_distances(sketches[rows], their_sketches), all_radii[rows]
+        bounds, radii = own[rows] @ theirs, all_radii[rows]
         if np.isinf(radii).any() and len(block) > _SHORTLIST * k:
             listed = bounds.argpartition(_SHORTLIST * k, axis=1)[:, : _SHORTLIST * k]
             distances = measure(rows.repeat(_SHORTLIST * k), listed.ravel()).reshape(listed.shape)
             radii = np.sort(distances, axis=1)[:, k - 1]
         limits = np.square(sketch_radii(sketches[rows], radii))
-        query, candidate = np.nonzero(bounds <= limits[:, None])
-        query = rows[query]
-        distance = measure(query, candidate)
-        order = np.lexsort((ids[candidate], distance, query))
-        kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        pairs.append((query[kept], candidate[kept], distance[kept]))
+        query, candidate = np.divmod(np.flatnonzero(bounds <= limits[:, None]), len(block))
+        pairs.append(_first_pairs(rows[query], candidate, measure(rows[query], candidate), ids, k))
     return tuple(np.concatenate(part) for part in zip(*pairs))
+
+
+def _first_pairs(
+    query: np.ndarray, candidate: np.ndarray, distance: np.ndarray, ids: np.ndarray, k: int
+) -> _Pairs:
+    """Each query's ``k`` nearest of these pairs; the lowest of the candidates' ``ids`` on ties."""
+    order = np.lexsort((ids[candidate], distance, query))
+    kept = order[np.arange(len(query)) - np.searchsorted(query[order], query[order]) < k]
+    return query[kept], candidate[kept], distance[kept]
