@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,10 @@ from wakeline import limits
 from wakeline.functions.scores import argmax, class_columns, class_names
 from wakeline.learning import presets
 from wakeline.learning.boosting import growing, shard_sums, shards, training
-from wakeline.learning.boosting.binning import Binning, bin_numbers, find_thresholds
+from wakeline.learning.boosting.binning import SLOTS, Binning, bin_numbers, find_thresholds
 from wakeline.learning.boosting.fitted import as_of_round, list_nodes
+from wakeline.learning.boosting.gradients import vessel_sums
+from wakeline.learning.boosting.outlines import Outline
 from wakeline.learning.boosting.scoring import Scorer, score_boosted
 from wakeline.learning.boosting.settings import Boosting, Fit, every_fit
 from wakeline.learning.boosting.training import fit_boosted
@@ -147,6 +150,30 @@ def test_shards_count_only_the_smaller_sibling_and_need_no_pass_for_the_leaves(
     assert Location(spark, shared_folder(spark)).names("histograms-*") == []
 
 
+@pytest.mark.parametrize("n_vessels", [300, 10_000])
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_histograms_are_exact_with_two_sums_per_addition(monkeypatch, n_vessels, n_classes):
+    rng, settings, added = np.random.default_rng(6), Boosting(), []
+    bins = rng.integers(0, SLOTS, (n_vessels, 40), np.uint8)
+    labels, scores = rng.integers(0, n_classes, n_vessels), rng.normal(size=(n_vessels, n_classes))
+    ships, held_out = np.arange(n_vessels), np.zeros(n_vessels, bool)
+    shard = shard_sums.Shard(settings, n_vessels, ships, labels, held_out, bins, scores)
+
+    def counting(totals, places, values):
+        added.append(len(places))
+        np.add.at(totals, places, values)
+
+    watched = vars(np) | {"add": SimpleNamespace(at=counting)}
+    monkeypatch.setattr(shard_sums, "np", SimpleNamespace(**watched))
+    found = shard_sums.RoundSums(shard, 0).histogram((0, 1), Outline(settings, n_classes, 0, True))
+    cells = (bins + np.arange(40) * SLOTS).ravel()
+    [sums] = vessel_sums(scores, labels, settings, n_vessels)
+    expected = np.array([np.bincount(cells, own.repeat(40)) for own in sums])
+    np.testing.assert_array_equal(found.cells, np.unique(cells))
+    np.testing.assert_array_equal(found.sums, expected[:, found.cells])
+    assert sum(added) <= 3 * bins.size
+
+
 def test_fits_depend_neither_on_blocks_nor_on_kept_histograms(vessels, monkeypatch):
     learners = [replace(own, rounds=12, metric="macro_f1", patience=4) for own in VARIED_LEARNERS]
     in_one_block = fit_all(vessels, *learners)
