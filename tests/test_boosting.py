@@ -18,6 +18,7 @@ from wakeline.learning.boosting import growing, shard_sums, shards, training
 from wakeline.learning.boosting.binning import SLOTS, Binning, bin_numbers, find_thresholds
 from wakeline.learning.boosting.fitted import as_of_round, list_nodes
 from wakeline.learning.boosting.gradients import vessel_sums
+from wakeline.learning.boosting.histograms import best_split
 from wakeline.learning.boosting.outlines import Outline
 from wakeline.learning.boosting.scoring import Scorer, score_boosted
 from wakeline.learning.boosting.settings import Boosting, Fit, every_fit
@@ -393,3 +394,60 @@ def test_draws_are_uniform_independent_and_tied_to_ids():
     np.testing.assert_array_equal(uniform(ids[::-1], 0, 1), first[::-1])
     copies = bootstrap_copies(ids, 5)
     assert (copies.mean(), np.mean(copies == 0)) == pytest.approx((1, np.exp(-1)), abs=0.02)
+
+
+def random_shard(settings, n_vessels, n_features, n_classes=3, spread=1.0):
+    """Vessels with random scores. Every other feature repeats its neighbour, so that cuts tie."""
+    rng = np.random.default_rng(7)
+    bins = rng.integers(0, SLOTS, (n_vessels, n_features // 2), np.uint8).repeat(2, axis=1)
+    labels = (bins[:, 0] // 100 + (rng.random(n_vessels) < 0.2) * bins[:, 2]) % n_classes
+    scores, held_out = spread * rng.normal(size=(n_vessels, n_classes)), np.zeros(n_vessels, bool)
+    arrays = np.arange(n_vessels), labels, held_out, bins, scores
+    return shard_sums.Shard(settings, n_vessels, *arrays)
+
+
+@pytest.mark.parametrize(("n_classes", "spread"), [(2, 1), (3, 0), (3, 1), (3, 30), (7, 1)])
+@pytest.mark.parametrize(
+    "learner",
+    [
+        *VARIED_LEARNERS,
+        Boosting(l2=0.0, min_leaf_weight=0.0),
+        Boosting(l1=5.0, l2=20.0, node_classes=2),
+    ],
+)
+def test_rating_only_the_contenders_finds_the_split_of_a_full_search(learner, n_classes, spread):
+    weights = learner.class_weights and (learner.class_weights * 3)[:n_classes]
+    settings = replace(learner, depth=5, leaves=None, class_weights=weights)
+    sums = shard_sums.RoundSums(random_shard(settings, 1500, 8, n_classes, spread), 0)
+    outline = Outline(settings, n_classes, 0, True)
+    found = dict(sums.splits(outline))
+    while outline.wanted:
+        full = {n: best_split(sums.histogram(n, outline), settings) for n in outline.wanted}
+        full = {node: split for node, split in full.items() if split}
+        for node, split in full.items():
+            cut, sides = found.pop(node)
+            assert cut == split.cut and sides.tolist() == split.sides.tolist()
+        outline.record({node: split.cut for node, split in full.items()})
+    assert not found
+
+
+def test_a_deep_wide_tree_counts_only_smaller_siblings_and_rates_few_cells(monkeypatch):
+    counted, rated = [], []
+    count, best_among = shard_sums.RoundSums._count, shard_sums.best_among
+
+    def counting(sums, node, *arguments):
+        counted.append(node[1])
+        return count(sums, node, *arguments)
+
+    def rating(cells, *arguments):
+        rated.append(len(cells))
+        return best_among(cells, *arguments)
+
+    monkeypatch.setattr(shard_sums.RoundSums, "_count", counting)
+    monkeypatch.setattr(shard_sums, "best_among", rating)
+    totals = growing._WithinShard(0, random_shard(presets.DEEP, 4000, 290))
+    [nodes] = growing._grow(totals, {0: range(1)}, [presets.DEEP], 3)
+    sizes = dict(zip(nodes["node"].to_pylist(), nodes["n_vessels"].to_pylist()))
+    assert len(sizes) > 200 and len({node // 2 for node in counted}) == len(counted)
+    assert all(sizes[node] <= sizes[node ^ 1] for node in counted[1:])
+    assert np.median(rated) < 20
