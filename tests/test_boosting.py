@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tests.helpers import by_key, frame
 from wakeline import limits
 from wakeline.functions.scores import argmax, class_columns, class_names
 from wakeline.learning import presets
-from wakeline.learning.boosting import growing, shard_sums, shards, training
+from wakeline.learning.boosting import forests, growing, shard_sums, shards, training
 from wakeline.learning.boosting.binning import SLOTS, Binning, bin_numbers, find_thresholds
 from wakeline.learning.boosting.fitted import as_of_round, list_nodes
 from wakeline.learning.boosting.gradients import vessel_sums
@@ -451,3 +452,26 @@ def test_a_deep_wide_tree_counts_only_smaller_siblings_and_rates_few_cells(monke
     assert len(sizes) > 200 and len({node // 2 for node in counted}) == len(counted)
     assert all(sizes[node] <= sizes[node ^ 1] for node in counted[1:])
     assert np.median(rated) < 20
+
+
+def test_a_round_of_few_classes_is_tallied_without_sorting(monkeypatch):
+    shard = replace(random_shard(Boosting(), 500, 4), held_out=np.arange(500) < 3)
+    monkeypatch.setattr(shard_sums, "np", SimpleNamespace(**vars(np) | {"unique": None}))
+    keys = ["held_out", "label", "pred_class"]
+    found = pd.DataFrame(shard.tallies())[[*keys, "n", "loss"]]
+    rows = pd.DataFrame(dict(zip(keys, (shard.held_out, shard.labels, shard.scores.argmax(1)))))
+    rows["loss"] = np.log(np.exp(shard.scores).sum(1)) - shard.scores[np.arange(500), shard.labels]
+    expected = rows.groupby(keys).loss.agg(["size", "sum"]).reset_index()
+    np.testing.assert_allclose(found.to_numpy(float), expected.to_numpy(float), atol=1e-9)
+
+
+def test_vessels_reach_the_same_leaves_in_chunks_of_any_size(monkeypatch):
+    learner = Boosting(depth=4)
+    shard = random_shard(learner, 500, 4)
+    [nodes] = growing._grow(growing._WithinShard(0, shard), {0: range(3)}, [learner], 3)
+    trees = forests.from_node_rows(pa.table(nodes))
+    at_once = forests.find_leaves(trees, shard.bins)
+    monkeypatch.setattr(forests, "_CHUNK_BYTES", 150)
+    np.testing.assert_array_equal(forests.find_leaves(trees, shard.bins), at_once)
+    sizes = np.where(trees["gain"] > 0, 0, trees["n_vessels"])
+    np.testing.assert_array_equal(np.bincount(at_once.ravel()), sizes)
