@@ -475,3 +475,18 @@ def test_vessels_reach_the_same_leaves_in_chunks_of_any_size(monkeypatch):
     np.testing.assert_array_equal(forests.find_leaves(trees, shard.bins), at_once)
     sizes = np.where(trees["gain"] > 0, 0, trees["n_vessels"])
     np.testing.assert_array_equal(np.bincount(at_once.ravel()), sizes)
+
+
+@pytest.mark.parametrize(
+    ("shard_rows", "n_fits", "n_shards"), [(600, 1, 1), (300, 1, 8), (300, 4, 2), (300, 5, 3)]
+)
+def test_a_fleet_of_several_shards_keeps_all_cores_busy(
+    vessels, set_limit, monkeypatch, shard_rows, n_fits, n_shards
+):
+    def stopping(table, _):
+        raise InterruptedError(table.rows.select("fit", "shard").distinct().count())
+
+    set_limit(limits.SHARD_ROWS, shard_rows)
+    monkeypatch.setattr(training, "grow_block", stopping)
+    with pytest.raises(InterruptedError, match=f"^{n_fits * n_shards}$"):
+        fit_all(vessels, *[Boosting()] * n_fits)
