@@ -490,3 +490,30 @@ def test_a_fleet_of_several_shards_keeps_all_cores_busy(
     monkeypatch.setattr(training, "grow_block", stopping)
     with pytest.raises(InterruptedError, match=f"^{n_fits * n_shards}$"):
         fit_all(vessels, *[Boosting()] * n_fits)
+
+
+@pytest.mark.parametrize(("shard_rows", "n_passes"), [(500, 4), (150, 16)])
+def test_small_subtrees_are_finished_in_one_pass(
+    vessels, set_limit, monkeypatch, shard_rows, n_passes
+):
+    learners = [replace(own, rounds=2) for own in (*VARIED_LEARNERS, presets.LEAFY)]
+    whole, passes = fit_all(vessels, *learners), []
+    run_pass, subtree = shards.ShardTable.map, growing._subtree
+
+    def recording(table, work, active, schema):
+        passes.append(schema)
+        return run_pass(table, work, active, schema)
+
+    def guarded(fit, pieces, outline):
+        n_features = len(pieces["drawn"][0].as_py()) // 8
+        if sum(map(len, pieces["bins"].to_pylist())) > shard_rows * n_features:
+            raise AssertionError("a task was given more vessels than a shard may have")
+        return subtree(fit, pieces, outline)
+
+    set_limit(limits.SHARD_ROWS, shard_rows)
+    monkeypatch.setattr(shards.ShardTable, "map", recording)
+    monkeypatch.setattr(growing, "_subtree", guarded)
+    monkeypatch.setattr(growing, "ROW_BYTES", 1000)
+    assert fit_all(vessels, *learners) == whole and min(whole[0].forest.depths) == 10
+    # A pass per level would make 20.
+    assert len(passes) == n_passes and passes.count(growing._VESSELS) == 2
