@@ -5,6 +5,7 @@ class Spark jobs of its own. Here they all share their passes over the vessels.
 
     binning   candidate thresholds, shared by all shards of a fit
     shards    the table of binned vessels and their scores
+    teams     tasks that keep a fit's vessels for many rounds, and exchange their sums
     growing   splits and leaves, from sums over all shards
     training  blocks of rounds, learning curves and stopping
     scoring   probabilities from fitted trees
