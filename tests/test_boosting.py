@@ -517,3 +517,15 @@ def test_small_subtrees_are_finished_in_one_pass(
     assert fit_all(vessels, *learners) == whole and min(whole[0].forest.depths) == 10
     # A pass per level would make 20.
     assert len(passes) == n_passes and passes.count(growing._VESSELS) == 2
+
+
+def test_wide_rows_are_counted_exactly_and_from_narrow_bands():
+    settings = Boosting()
+    shard = random_shard(settings, 2000, 290)
+    found = shard_sums.RoundSums(shard, 0).histogram((0, 1), Outline(settings, 3, 0, True))
+    cells = (shard.bins + np.arange(290) * SLOTS).ravel()
+    [sums] = vessel_sums(shard.scores, shard.labels, settings, 2000)
+    expected = np.array([np.bincount(cells, own.repeat(290)) for own in sums])
+    np.testing.assert_array_equal(found.cells, np.unique(cells))
+    np.testing.assert_array_equal(found.sums, expected[:, found.cells])
+    assert max(column.strides[0] for column in shard_sums._columns(shard.bins)) <= 64
