@@ -107,3 +107,10 @@ def test_tasks_that_cannot_meet_take_a_pass_per_level(vessels, set_limit, monkey
     set_limit(limits.SHARD_ROWS, 300)
     monkeypatch.setattr(Location, "make_folder", lambda folder: f"unknown:/{folder.name}")
     assert fit_all(vessels, *learners) == whole and len(passes) == 20
+
+
+def test_idle_cores_join_a_fit_of_one_large_shard(vessels, monkeypatch, passes):
+    learner = replace(presets.SAMPLED_WIDE, rounds=12)
+    alone = fit_all(vessels, learner)
+    monkeypatch.setattr(shards, "MEMBER_ROWS", 200)
+    assert fit_all(vessels, learner) == alone and passes == [growing.NODE_SCHEMA, shards._SHARE]
