@@ -114,3 +114,11 @@ def test_idle_cores_join_a_fit_of_one_large_shard(vessels, monkeypatch, passes):
     alone = fit_all(vessels, learner)
     monkeypatch.setattr(shards, "MEMBER_ROWS", 200)
     assert fit_all(vessels, learner) == alone and passes == [growing.NODE_SCHEMA, shards._SHARE]
+
+
+def test_teams_of_concurrent_jobs_take_turns_on_the_cores(vessels, set_limit, monkeypatch, passes):
+    learners = [replace(presets.LEAFY, rounds=rounds) for rounds in (9, 10)]
+    whole = fit_all(vessels, *learners)
+    set_limit(limits.SHARD_ROWS, 120)
+    monkeypatch.setattr("wakeline.learning.boosting.training.FITS_IN_STEP", 1)
+    assert fit_all(vessels, *learners) == whole and passes[1:] == [shards._SHARE] * 2
