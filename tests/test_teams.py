@@ -132,3 +132,24 @@ def test_teams_stop_at_the_same_rounds_with_equal_curves(vessels, set_limit, mon
     monkeypatch.setattr("wakeline.learning.boosting.training.BLOCK_ROUNDS", 15)
     assert fit_all(vessels, *learners) == whole and passes[1:] == [shards._SHARE] * 2
     assert len(whole[0].log_loss) <= 15 < len(whole[1].log_loss)
+
+
+def test_a_team_rates_the_many_nodes_of_deep_trees_in_few_calls(assert_team_agrees, monkeypatch):
+    rated, contenders = [], team_sums.contenders_of_nodes
+
+    def rating(lefts, *arguments):
+        rated.append(len(lefts))
+        return contenders(lefts, *arguments)
+
+    monkeypatch.setattr(team_sums, "contenders_of_nodes", rating)
+    assert_team_agrees(random_shard(presets.DEEP_PER_CLASS, 20_000, 6), 2)
+    assert sum(rated) > 1000 and np.mean(rated) > 10
+
+
+@pytest.mark.parametrize(("n_classes", "spread"), [(2, 1), (3, 0), (3, 30), (11, 1)])
+@pytest.mark.parametrize("learner", [presets.SAMPLED, Boosting(l2=0.0, min_leaf_weight=0.0)])
+def test_a_team_rates_wide_nodes_in_parts(
+    assert_team_agrees, monkeypatch, learner, n_classes, spread
+):
+    monkeypatch.setattr(team_sums, "_RATED_BYTES", 30_000)
+    assert_team_agrees(random_shard(learner, 3000, 54, n_classes, spread), 3)
