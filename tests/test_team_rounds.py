@@ -1,12 +1,13 @@
 """A team's round does no work that its trees do not need."""
 
 import math
+from dataclasses import replace
 
 import pytest
 
 from tests.test_boosting import random_shard
 from wakeline.learning import presets
-from wakeline.learning.boosting import forests, growing, team_sums, teams
+from wakeline.learning.boosting import forests, growing, running_sums, team_sums, teams
 
 
 def grow(totals, shard):
@@ -39,3 +40,23 @@ def test_a_team_opens_few_nodes_that_the_leaf_limit_displaces(team, monkeypatch)
     by_level.most_wanted = math.inf
     counted.clear()
     assert grow(by_level, shard) == found and n_counted < 0.85 * len(counted)
+
+
+def test_a_wide_node_is_rated_in_parts_against_one_bound(team, monkeypatch):
+    shard = random_shard(replace(presets.SAMPLED_WIDE, depth=1), 5000, 300)
+    parts, rated = [], []
+    roughly, exactly = running_sums._rate_roughly, team_sums.saved_by_cuts
+
+    def rate_roughly(sums, *arguments):
+        parts.append(sums.nbytes)
+        roughly(sums, *arguments)
+
+    def rate_exactly(left, *arguments):
+        rated.append(left.shape[1])
+        return exactly(left, *arguments)
+
+    monkeypatch.setattr(running_sums, "_rate_roughly", rate_roughly)
+    monkeypatch.setattr(team_sums, "saved_by_cuts", rate_exactly)
+    found = grow(growing._WithinTeam(0, shard, team), shard)
+    assert found == grow(growing._WithinShard(0, shard), shard)
+    assert max(parts) <= 2**19 and sum(rated) < len(parts)
