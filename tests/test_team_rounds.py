@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tests.test_boosting import random_shard
@@ -60,3 +61,17 @@ def test_a_wide_node_is_rated_in_parts_against_one_bound(team, monkeypatch):
     found = grow(growing._WithinTeam(0, shard, team), shard)
     assert found == grow(growing._WithinShard(0, shard), shard)
     assert max(parts) <= 2**19 and sum(rated) < len(parts)
+
+
+def test_features_with_equal_bins_are_counted_once(team, monkeypatch):
+    shard, counted = random_shard(presets.SHALLOW, 2000, 10), []
+    count_nodes = team_sums.count_nodes
+
+    def counting(totals, *arguments):
+        counted.append(totals.shape[1])
+        count_nodes(totals, *arguments)
+
+    monkeypatch.setattr(team_sums, "count_nodes", counting)
+    found = grow(growing._WithinTeam(0, shard, team), shard)
+    assert found == grow(growing._WithinShard(0, shard), shard)
+    assert set(counted) == {np.unique(shard.bins, axis=1).shape[1]} == {5}

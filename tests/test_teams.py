@@ -153,3 +153,9 @@ def test_a_team_rates_wide_nodes_in_parts(
 ):
     monkeypatch.setattr(team_sums, "_RATED_BYTES", 30_000)
     assert_team_agrees(random_shard(learner, 3000, 54, n_classes, spread), 3)
+
+
+def test_features_that_are_equal_for_only_one_member_are_both_rated(assert_team_agrees):
+    shard = random_shard(Boosting(depth=4), 3000, 6)
+    shard.bins[1::2, 1] = 100 * shard.labels[1::2]
+    assert_team_agrees(shard, 2)
