@@ -159,3 +159,14 @@ def test_features_that_are_equal_for_only_one_member_are_both_rated(assert_team_
     shard = random_shard(Boosting(depth=4), 3000, 6)
     shard.bins[1::2, 1] = 100 * shard.labels[1::2]
     assert_team_agrees(shard, 2)
+
+
+def test_fits_that_fill_no_last_wave_get_larger_teams(vessels, set_limit, monkeypatch, passes):
+    assert teams.plan_teams(range(2, 13), 10, 12) == {2: 6, 3: 4}
+    assert teams.plan_teams(range(2, 13), 5, 12) == {2: 5}
+    assert teams.plan_teams(range(2, 2), 5, 0) == {1: 5}
+    learners = [replace(presets.SAMPLED, rounds=rounds) for rounds in (9, 13, 10, 11, 12)]
+    whole = fit_all(vessels, *learners)
+    set_limit(limits.SHARD_ROWS, 300)
+    monkeypatch.setattr(shards, "MEMBER_ROWS", 100)
+    assert fit_all(vessels, *learners) == whole and passes[1:] == [shards._SHARE] * 2
